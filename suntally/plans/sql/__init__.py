@@ -1,0 +1,22 @@
+"""What the jobs return, stated a second time in plain DuckDB SQL, so that tests can check one against the other.
+
+Each file is named for what it computes and reads the input tables by their names. ``{{name}}`` stands for the query in
+another file and ``[[name]]`` for a list of columns in one. The files in ``steps`` are parts that several jobs share.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained query."""
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = re.sub(r"\{\{([\w/]+)\}\}", r"(\n[[\1]])", text)
+    return re.sub(r"\[\[([\w/]+)\]\]", lambda included: statement(included[1]), text)

@@ -1,0 +1 @@
+SELECT * FROM {{overlay_updates}}

@@ -1,0 +1,30 @@
+"""Findings: what a job rejected or wants a person to look at, in one layout for all jobs."""
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FINDINGS_SCHEMA = "subject STRING, subject_id BIGINT, problem STRING, detail STRING"
+
+
+class Parsed(NamedTuple):
+    """The rows that a reader accepted and the findings about the rest. Both are lazy."""
+
+    rows: DataFrame
+    findings: DataFrame
+
+
+def finding(rows: DataFrame, problem: Column | str, *detail: str, subject: str = "file_id") -> DataFrame:
+    """One finding per row. ``subject`` is the id column it is about; the ``detail`` columns are kept as JSON."""
+    return rows.select(
+        F.lit(subject).alias("subject"),
+        F.col(subject).alias("subject_id"),
+        F.lit(problem).alias("problem"),
+        F.to_json(F.struct(*detail), {"timeZone": "UTC"}).alias("detail"),
+    )
+
+
+def together(*findings: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, findings)
