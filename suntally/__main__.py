@@ -8,6 +8,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from suntally.catalog import JOBS
+from suntally.operators.replay import SCHEDULES
+from suntally.plans.studies import resolve_portfolios
 from suntally.session import build_session
 
 
@@ -25,7 +27,11 @@ OPTIONS = {
     "train_before": {"type": date.fromisoformat, "help": "the first day that is held out"},
     "updated_utc": {"type": utc_time, "help": "the update time to record"},
     "sites": {"nargs": "+", "metavar": "NAME", "help": "plant names"},
-    "schedules": {"nargs": "+", "metavar": "NAME"},
+    "portfolio": {"metavar": "NAME"},
+    "schedule": {"choices": list(SCHEDULES)},
+    "schedules": {"nargs": "+", "choices": list(SCHEDULES)},
+    "in_euros": {"action": "store_true", "help": "convert at each month's rate"},
+    "inbox_dir": {"help": "folder of delivered files"},
     "revisions": {"nargs": "+", "type": int, "metavar": "N", "help": "in order of preference"},
     "horizon": {"help": "1_hah for hour-ahead, 1_dah for day-ahead"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
@@ -43,16 +49,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--out", dest="out_dir", required=True, help="folder for everything that jobs write")
         command.add_argument("--save", metavar="FOLDER", help="also write the returned rows to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print the first N returned rows")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **OPTIONS[option.name])
+        options = [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
+        for option in options:
+            presence = {"required": True} if option.default is option.empty else {"default": option.default}
+            group = command.add_mutually_exclusive_group() if option.name == "sites" else command
+            group.add_argument(f"--{option.name.replace('_', '-')}", **presence, **OPTIONS[option.name])
+            if option.name == "sites":
+                group.add_argument("--sites-of", metavar="PORTFOLIO", help="the plants of a portfolio")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if portfolio := options.pop("sites_of", None):
+        options["sites"] = resolve_portfolios(spark, options["data_dir"], options["out_dir"], portfolio=portfolio)
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     if show:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.operators.joins import stack
+from suntally.operators.joins import SITE_MONTH, stack, to_long
+from suntally.operators.metering import REVISIONS, SETTLEMENT_REVISIONS, net_energy
 
 USUAL_DAY = 24
 
@@ -18,6 +19,26 @@ def audit_day_length(days: DataFrame) -> DataFrame:
     )
 
 
+def revision_completeness(metering_months: DataFrame) -> DataFrame:
+    """Per plant, month and revision: its ``n_hours`` against the month's, and whether settlement takes it.
+
+    The counts come from the packed lists, so nothing is exploded or shuffled.
+    """
+    month_end = clock.local_instant(F.add_months("month_start", 1))
+    length = (F.unix_seconds(month_end) - F.unix_seconds(clock.local_instant("month_start"))) / clock.HOUR
+    counts = {f"hours_v{n}": F.size(F.array_compact(net_energy(n))) for n in REVISIONS}
+    used = F.coalesce(*(F.when(F.col(f"hours_v{n}") > 0, n) for n in SETTLEMENT_REVISIONS))
+    months = metering_months.withColumns({"expected_hours": length.cast("int"), **counts})
+    return to_long(months, "revision", "n_hours", {n: F.col(f"hours_v{n}") for n in REVISIONS}).select(
+        *SITE_MONTH,
+        "revision",
+        "n_hours",
+        "expected_hours",
+        (F.col("expected_hours") - F.col("n_hours")).alias("missing_hours"),
+        F.col("revision").eqNullSafe(used).alias("is_settled"),
+    )
+
+
 def audit_duplicates(*series: DataFrame) -> DataFrame:
     """The times that a source has more than once, in rows of ``series``, ``source_id``, ``ts_utc`` and ``value``.
 

@@ -66,7 +66,8 @@ def scenario_naive(metering_months: DataFrame, lag: int = NAIVE_LAG) -> DataFram
 
     earlier = Window.partitionBy("site_id").orderBy("month_start").rowsBetween(-lag, -1)
     months = months.withColumn("lead_in", F.flatten(F.collect_list(last_values(F.col("yields"))).over(earlier)))
-    return _unpack(months, yield_kwh=F.col("yields"), naive_kwh=F.concat(last_values(F.col("lead_in")), "yields"))
+    shifted = F.concat(last_values(F.array_compact("lead_in")), "yields")
+    return _unpack(months, yield_kwh=F.col("yields"), naive_kwh=shifted)
 
 
 def with_dependent_months(changed: DataFrame, metering_months: DataFrame, lag: int = NAIVE_LAG) -> DataFrame:

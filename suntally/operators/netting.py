@@ -4,21 +4,28 @@ One owner may hold much of the fleet. Its plants are only ever summed, and each
 shuffle, so the owner's key receives one row per task and hour however many plants there are.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions.numbers import fleet_sum, to_exact_uah
 from suntally.operators import settlement
-from suntally.operators.joins import SITE_MONTH
+from suntally.operators.joins import SITE_MONTH, to_long
 from suntally.operators.prices import attach_prices
+from suntally.operators.scenarios import Scenarios, named
+from suntally.session import spread
+
+OWNER_DAY = ["legal_entity", "month_start", "local_date"]
 
 
-def settle_by_entity(settled: DataFrame, prices: DataFrame, terms: DataFrame) -> DataFrame:
+def settle_by_entity(hours: DataFrame, prices: DataFrame, terms: DataFrame, scenarios: Scenarios) -> DataFrame:
     """Daily figures of the netted hours per ``legal_entity`` and scenario. Revenue is at each plant's own tariff."""
-    netted = _net_hours(settled, prices, terms, "local_date", F.sum(settlement.revenue_mkop()).alias("revenue_mkop"))
+    priced = attach_prices(hours.where(F.col("yield_kwh").isNotNull()), prices)
+    netted = _net_hours(priced, prices, terms, scenarios, "local_date", {"revenue_mkop": settlement.revenue_mkop()})
     days = settlement.accuracy_metrics(
         netted,
-        ["legal_entity", "scenario", "month_start", "local_date"],
+        [*OWNER_DAY, "scenario"],
         *settlement.cost_totals(),
         F.sum("revenue_mkop").alias("revenue_mkop"),
         F.sum("new_sites").alias("n_sites"),
@@ -26,9 +33,10 @@ def settle_by_entity(settled: DataFrame, prices: DataFrame, terms: DataFrame) ->
     return settlement.with_cost_figures(days)
 
 
-def netting_benefit(settled: DataFrame, prices: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per owner and month, the cost of its plants one by one beside their cost as a group."""
-    netted = _net_hours(settled, prices, terms, "month_start", F.sum("cost_net_mkop").alias("separate_mkop"))
+def netting_benefit(settled_real: DataFrame, prices: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per owner and month, the cost of the real forecast plant by plant beside its cost as a group."""
+    own_costs = {"separate_mkop": F.col("cost_net_mkop")}
+    netted = _net_hours(settled_real, prices, terms, named("real"), "month_start", own_costs)
     separate, together = fleet_sum("separate_mkop"), fleet_sum("cost_net_mkop")
     return netted.groupBy("legal_entity", "month_start").agg(
         F.sum("new_sites").alias("n_sites"),
@@ -38,22 +46,35 @@ def netting_benefit(settled: DataFrame, prices: DataFrame, terms: DataFrame) ->
     )
 
 
-def _net_hours(settled: DataFrame, prices: DataFrame, terms: DataFrame, period: str, further: Column) -> DataFrame:
-    """Sum the plants of each owner per hour and settle the sums.
+def _net_hours(
+    hours: DataFrame,
+    prices: DataFrame,
+    terms: DataFrame,
+    scenarios: Scenarios,
+    period: str,
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Per owner, scenario and hour, sum the energies and ``amounts`` of the plants present, and settle the sums.
 
     ``new_sites`` counts the plants whose first hour of the period this is. Adding it up gives the number of distinct
-    plants without a shuffle that has to keep them apart.
+    plants without a shuffle that has to keep them apart. The scenarios travel side by side and fan out last.
     """
-    first_hour = F.min("ts_utc").over(Window.partitionBy(*SITE_MONTH, "scenario", period))
-    owned = settled.join(terms.where(F.col("legal_entity").isNotNull()), SITE_MONTH)
-    sums = (
-        owned.withColumn("first_hour", first_hour)
-        .groupBy("legal_entity", "scenario", "month_start", "ts_utc")
-        .agg(
-            F.sum("yield_kwh").alias("yield_kwh"),
-            F.sum("forecast_kwh").alias("forecast_kwh"),
-            F.count_if(F.col("ts_utc") == F.col("first_hour")).alias("new_sites"),
-            further,
-        )
+    site_period = Window.partitionBy(*SITE_MONTH, period)
+    owned = hours.join(terms.where(F.col("legal_entity").isNotNull()), SITE_MONTH).withColumns(
+        {f"{name}_start": F.min(_if_forecast(kwh, F.col("ts_utc"))).over(site_period) for name, kwh in scenarios.items()}
     )
-    return settlement.imbalance_costs(attach_prices(sums, prices))
+
+    def sums(name: str, kwh: Column) -> Column:
+        parts = {"yield_kwh": F.col("yield_kwh"), "forecast_kwh": kwh, **amounts}
+        totals = (F.sum(_if_forecast(kwh, value)).alias(part) for part, value in parts.items())
+        new_sites = F.count_if(F.col("ts_utc") == F.col(f"{name}_start")).alias("new_sites")
+        return F.when(F.count(kwh) > 0, F.struct(*totals, new_sites)).alias(name)
+
+    summed = owned.groupBy(*OWNER_DAY, "ts_utc").agg(*(sums(name, kwh) for name, kwh in scenarios.items()))
+    priced = spread(attach_prices(summed.drop("local_date"), prices), *OWNER_DAY)
+    netted = to_long(priced, "scenario", "sums", {name: F.col(name) for name in scenarios})
+    return settlement.imbalance_costs(netted.select("*", "sums.*"))
+
+
+def _if_forecast(forecast: Column, value: Column) -> Column:
+    return F.when(forecast.isNotNull(), value)

@@ -20,11 +20,6 @@ def resolve_portfolios(members: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def filter_portfolio(rows: DataFrame, membership: DataFrame, portfolio: str) -> DataFrame:
-    """The rows of the plants in one resolved portfolio."""
-    return rows.join(membership.where(F.col("portfolio") == portfolio), "site_id", "semi")
-
-
 def portfolio_costs(site_months: DataFrame, membership: DataFrame) -> DataFrame:
     """Add up the plants' own monthly figures per portfolio. Joining months, not hours, keeps the fan-out small."""
     totals = (

@@ -91,21 +91,29 @@ def asof_vintage(
     return answered.select(*cutoffs.columns, "newest.vintage_id")
 
 
-def replay_forecast(days: DataFrame, vintages: DataFrame, schedules: Schedules = SCHEDULES) -> DataFrame:
+def replay_forecast(
+    days: DataFrame, vintages: DataFrame, schedules: Schedules = SCHEDULES, gate: int = GATE_CLOSURE
+) -> DataFrame:
     """Per plant, schedule and hour, ``forecast_kwh`` from the last cutoff whose vintage has a value for that hour.
 
     A day whose first cutoff finds no vintage is left out. Only the files that some cutoff chose are parsed, each once.
     """
-    offers = checkpoint(_offers(asof_vintage(days, vintages, schedules)))
+    offers = checkpoint(_offers(asof_vintage(days, vintages, schedules, gate)))
     chosen = spread(vintages, "vintage_id").join(offers.select("vintage_id").hint("shuffle_hash"), "vintage_id", "semi")
     values = ingest_vendor_hourly(chosen).rows.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
 
     affected = (F.col("ts_utc") >= F.col("first_ts_utc")) & (F.col("ts_utc") < F.col("day_end"))
     offered = values.select("vintage_id", "ts_utc", "value_kwh").join(offers.hint("merge"), "vintage_id").where(affected)
-    in_time = F.filter("cutoffs", lambda each: each["first_ts_utc"] <= F.col("ts_utc"))
-    offered = offered.withColumns({"cutoff_utc": F.array_max(in_time["cutoff_utc"]), "forecast_kwh": F.col("value_kwh")})
-    winners = (F.max_by(name, "last_cutoff").alias(name) for name in ("cutoff_utc", "vintage_id", "forecast_kwh"))
-    return spread(offered, *SITE_MONTH).groupBy(*SITE_MONTH, "local_date", "schedule", "ts_utc").agg(*winners)
+    winners = (
+        spread(offered, *SITE_MONTH)
+        .groupBy(*SITE_MONTH, "local_date", "schedule", "ts_utc")
+        .agg(
+            F.max("last_cutoff").alias("last_cutoff"),
+            F.max_by("vintage_id", "last_cutoff").alias("vintage_id"),
+            F.max_by("value_kwh", "last_cutoff").alias("forecast_kwh"),
+        )
+    )
+    return winners.withColumn("cutoff_utc", F.least("last_cutoff", _last_cutoff_in_time(schedules, gate))).drop("last_cutoff")
 
 
 def add_base_load(replayed: DataFrame, days: DataFrame, sites: DataFrame, known_on: Column) -> DataFrame:
@@ -127,24 +135,28 @@ def add_base_load(replayed: DataFrame, days: DataFrame, sites: DataFrame, known_
 
 
 def _offers(choices: DataFrame) -> DataFrame:
-    """One row per schedule-day and chosen vintage, with the cutoffs that chose it.
+    """One row per schedule-day and chosen vintage, for the days whose first cutoff has one.
 
-    A later cutoff never goes back to an older vintage, so ``last_cutoff`` ranks the vintages for all hours of the day.
+    A later cutoff can choose from everything an earlier one could. So the cutoffs that choose a vintage are
+    consecutive, ``last_cutoff`` ranks the vintages for all hours of the day, and only leading cutoffs can lack one.
     """
-    opening = F.min_by("vintage_id", "cutoff_utc").over(Window.partitionBy(*SCHEDULE_DAY))
-    return (
-        choices.withColumn("opening_vintage", opening)
-        .dropna(subset=["opening_vintage", "vintage_id"])
-        .groupBy(*SCHEDULE_DAY, "vintage_id")
-        .agg(
-            F.min("first_ts_utc").alias("first_ts_utc"),
-            F.max("cutoff_utc").alias("last_cutoff"),
-            F.collect_list(F.struct("first_ts_utc", "cutoff_utc")).alias("cutoffs"),
-        )
-        .withColumns(
-            {"month_start": clock.month_of("local_date"), "day_end": clock.local_instant(F.date_add("local_date", 1))}
-        )
+    runs = choices.groupBy(*SCHEDULE_DAY, "vintage_id").agg(
+        F.min("first_ts_utc").alias("first_ts_utc"), F.max("cutoff_utc").alias("last_cutoff")
     )
+    is_opened = F.bool_and(F.col("vintage_id").isNotNull()).over(Window.partitionBy(*SCHEDULE_DAY))
+    day = {"month_start": clock.month_of("local_date"), "day_end": clock.local_instant(F.date_add("local_date", 1))}
+    return runs.withColumn("is_opened", is_opened).where("is_opened").drop("is_opened").withColumns(day)
+
+
+def _last_cutoff_in_time(schedules: Schedules, gate: int) -> Column:
+    """The last cutoff of a row's schedule that affects its stamp."""
+    elapsed = F.unix_seconds("ts_utc") - F.unix_seconds(clock.utc_instant("local_date"))
+    latest = F.lit(None)
+    for name, cutoffs in schedules.items():
+        (first, _), *later = _reaches(cutoffs, gate)
+        in_time = F.coalesce(*(F.when(elapsed >= reach, at) for at, reach in reversed(later)), F.lit(first))
+        latest = F.when(F.col("schedule") == name, in_time).otherwise(latest)
+    return clock.utc_instant("local_date", latest)
 
 
 def _reaches(cutoffs: Sequence[int], gate: int) -> list[tuple[int, int | None]]:

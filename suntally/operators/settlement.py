@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions import clock, imbalance
+from suntally.functions import clock, day_slots, imbalance
 from suntally.functions.numbers import KWH_PER_MWH, MKOP_PER_UAH, move_point, percent, to_uah
 from suntally.operators import scenarios as what_if
 from suntally.operators.joins import SITE_MONTH
@@ -77,19 +77,21 @@ def with_revenue(rows: DataFrame, terms: DataFrame) -> DataFrame:
     return rows.join(terms, SITE_MONTH).withColumn("revenue_mkop", revenue_mkop())
 
 
-def accuracy_metrics(errors: DataFrame, keys: Sequence[Column | str], *further: Column) -> DataFrame:
+def accuracy_metrics(errors: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """``ACCURACY_FIGURES`` per group of hours, along with any further aggregates.
 
     The exact median holds a group's errors in memory. A group is a day or a month of one series, so at most 745.
     """
-    actual, forecast, error = F.col("yield_kwh"), F.col("forecast_kwh"), F.abs("error_kwh")
+    actual, forecast, error = F.col("yield_kwh"), F.col("forecast_kwh"), F.col("abs_error_kwh")
+    errors = errors.withColumns({"abs_error_kwh": F.abs("error_kwh"), "slot": day_slots.slot("ts_utc")})
+    median = day_slots.median("abs_error_kwh", "slot") if "local_date" in keys else F.median(error)
     totals = errors.groupBy(*keys).agg(
         F.count("*").alias("n_hours"),
         *(F.sum(name).alias(name) for name in ("yield_kwh", "forecast_kwh", "excess_kwh", "shortage_kwh")),
         F.max(actual).alias("max_yield_kwh"),
         F.max(forecast).alias("max_forecast_kwh"),
         F.max(error).alias("max_error_kwh"),
-        F.median(error).alias("median_ae"),
+        median.alias("median_ae"),
         F.avg(F.pow(error, 2)).alias("mse"),
         F.var_pop(actual).alias("yield_variance"),
         F.count_if(~F.col("charged")).alias("in_band_hours"),

@@ -1,5 +1,6 @@
 """Batch jobs. Each is a function of ``(spark, data_dir, out_dir=None, **options)`` that returns its result.
 
-Common options are ``year`` and ``month``, or ``first_date`` and ``last_date``, and ``sites``, a list of plant names.
+Common options are ``year`` and ``month``, or ``first_date`` and ``last_date``, and ``sites``: a list of plant names,
+or a DataFrame with a ``site_id`` column such as ``resolve_portfolios(..., portfolio=name)`` returns.
 Whatever is left out is not restricted. ``suntally.warehouse`` describes the two folders.
 """

@@ -22,6 +22,11 @@ def audit_day_length(spark, data_dir, out_dir=None, *, year=None, month=None, si
     return audits.audit_day_length(days.select("site_id", "scenario", "local_date", "n_hours"))
 
 
+def revision_completeness(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
+    """How many hours each metering revision still lacks, and which one is settled: the list of what to chase."""
+    return audits.revision_completeness(Run(spark, data_dir, out_dir, period(year, month), sites).metering_months())
+
+
 def audit_duplicates(spark, data_dir, out_dir=None) -> DataFrame:
     """Repeated times in the delivered prices, the telemetry and the first submissions, and whether they conflict."""
     run = Run(spark, data_dir, out_dir)

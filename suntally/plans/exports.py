@@ -8,7 +8,6 @@ from suntally.operators.joins import densify
 from suntally.operators.metering import NEWEST_REVISION_FIRST, flag_curtailed_days, yield_version
 from suntally.operators.sites import enrich_sites
 from suntally.plans.run import Run
-from suntally.plans.settle import curtailment
 from suntally.scope import period
 from suntally.sinks.files import read_csv_like, write_csv, write_lines
 from suntally.sinks.schedule import DOCUMENT, schedule_lines
@@ -56,7 +55,7 @@ def export_flagged_yield(spark, data_dir, out_dir=None, *, year=None, month=None
 def export_curtailment(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Write the curtailment of each plant and month that has any as a full series over the month's priced hours."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    series = densify(curtailment(run), run.prices(), "curtailed_kwh")
+    series = densify(run.curtailment(), run.prices(), "curtailed_kwh")
     rows = enrich_sites(series, run.sites()).select("site_id", "ts_utc", "site", "curtailed_kwh", "month_start")
     write_csv(rows, run.export_folder("curtailment"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
     return rows.drop("month_start")

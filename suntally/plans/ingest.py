@@ -1,4 +1,4 @@
-"""Jobs that parse one kind of delivered file and report what they reject. They change no stored table."""
+"""Jobs that take in delivered files, parse one kind each and report what they reject."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from suntally.functions import clock
 from suntally.operators import metering, meters
 from suntally.plans.run import Run
 from suntally.session import checkpoint
+from suntally.sinks import folders
 from suntally.sources import (
     buyer,
     curtailment,
+    folder,
     meter_files,
     metering_csv,
     metering_hub,
@@ -23,12 +25,31 @@ from suntally.sources import (
 from suntally.sources.inbox import below_folder
 
 
+def land_files(spark, data_dir, out_dir=None, *, inbox_dir) -> DataFrame:
+    """Append the new and changed files below ``inbox_dir`` to the ``landed_files`` table, and list them.
+
+    This is the one job that writes to ``data_dir``: it produces the input that the loads and streams read. The files
+    themselves stay where they are.
+    """
+    table = f"{data_dir}/landed_files.parquet"
+    files = folder.list_files(spark, str(inbox_dir))
+    if folders.exists(spark, table):
+        files = files.join(Run(spark, data_dir, out_dir).inbox(), "file_id", "anti")
+    files = checkpoint(files)
+    folder.as_landed_files(files).write.mode("append").parquet(table)
+    return files.drop("content")
+
+
 def ingest_vendor_hourly(spark, data_dir, out_dir=None, *, sites=None) -> DataFrame:
     """The supplier archive as one table of values by issue and hour, stored by month of issue."""
     run = Run(spark, data_dir, out_dir, sites=sites)
-    values = run.accept("ingest_vendor_hourly", vendor_hourly.ingest_vendor_hourly(run.vintages()))
-    values = values.withColumn("issue_month", clock.month_of(clock.utc_date("issued_utc")))
-    return run.publish("ingest_vendor_hourly", values, ["issue_month"]).drop("issue_month")
+    parsed = vendor_hourly.ingest_vendor_hourly(run.vintages())
+    values = parsed.rows.withColumn("issue_month", clock.month_of(clock.utc_date("issued_utc")))
+    stored, _ = run.concurrently(
+        lambda: run.publish("ingest_vendor_hourly", values, ["issue_month"], compact=False),
+        lambda: run.report("ingest_vendor_hourly", parsed.findings),
+    )
+    return stored.drop("issue_month")
 
 
 def ingest_vendor_hour_ending(spark, data_dir, out_dir=None, *, sites=None) -> DataFrame:

@@ -87,8 +87,12 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
     ``year`` and ``month`` narrow the statement; the loads always take the whole inbox.
     """
     run = Run(spark, data_dir, out_dir, period(year, month))
-    for apply_files in (apply_price_files, apply_tariff_files, apply_metering_csv_files, apply_metering_hub_files):
-        apply_files(run, run.inbox())
+    inbox = run.inbox()
+    run.concurrently(
+        lambda: apply_price_files(run, inbox),
+        lambda: apply_tariff_files(run, inbox),
+        lambda: (apply_metering_csv_files(run, inbox), apply_metering_hub_files(run, inbox)),
+    )
 
     before_loads = Run(spark, data_dir, dates=period(year, month))
     previous = settlement.period_totals(before_loads.settled_real())
@@ -109,24 +113,30 @@ def apply_price_files(run: Run, inbox: DataFrame) -> None:
         all_deliveries = deliveries.read()
         months = all_deliveries.join(files, "file_id", "semi").select("month_start")
         replayed = prices.upsert_prices_guarded(run.input("price_months"), all_deliveries.join(months, "month_start", "semi"))
-        run.store("price_months").upsert(replayed.rows, ["month_start"])
-        run.report("load_market_prices", together(parsed.findings, replayed.findings))
+        run.concurrently(
+            lambda: run.store("price_months").upsert(replayed.rows, ["month_start"]),
+            lambda: run.report("load_market_prices", together(parsed.findings, replayed.findings)),
+        )
 
 
 def apply_metering_csv_files(run: Run, inbox: DataFrame) -> None:
     with run.loading("metering_csv", below_folder(inbox, metering_csv.FOLDER)) as files:
         parsed = metering_csv.ingest_metering_csv(files)
         matched = match_sites(checkpoint(metering.pack_metering_months(parsed.rows)), run.table("sites"))
-        run.store("metering_months").merge(matched.rows, metering.upsert_metering_month)
-        run.report("load_metering_csv", together(parsed.findings, matched.findings))
+        run.concurrently(
+            lambda: run.store("metering_months").merge(matched.rows, metering.upsert_metering_month),
+            lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
+        )
 
 
 def apply_metering_hub_files(run: Run, inbox: DataFrame) -> None:
     with run.loading("metering_hub", in_folder(inbox, *metering_hub.REVISION_OF_FOLDER)) as files:
         parsed = metering_hub.ingest_metering_wide(files)
         matched = match_sites(checkpoint(parsed.rows), run.table("sites"), on="zv_code")
-        run.store("metering_months").merge(matched.rows, metering.upsert_metering_revision)
-        run.report("load_metering_hub", together(parsed.findings, matched.findings))
+        run.concurrently(
+            lambda: run.store("metering_months").merge(matched.rows, metering.upsert_metering_revision),
+            lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
+        )
 
 
 def apply_tariff_files(run: Run, inbox: DataFrame) -> None:

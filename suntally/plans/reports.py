@@ -33,7 +33,8 @@ def report_metered_ratios(spark, data_dir, out_dir=None, *, first_date=None, las
     hours = hours.dropna(subset=["yield_kwh"]).dropna(how="all", subset=["real_kwh", "raw_kwh"])
     rows = _labelled(run, reports.correction_factor(reports.realisation_ratio(hours)), *reports.RATIOS, "month_start")
     own_rows = run.scope.instants("ts_utc") & run.scope.plants() if first_date or last_date else None
-    return run.publish("report_metered_ratios", rows, ["month_start"], own_rows=own_rows).drop("month_start")
+    stored = run.publish("report_metered_ratios", rows, ["month_start"], own_rows=own_rows, compact=False)
+    return stored.drop("month_start")
 
 
 def report_intraday_accuracy(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, sites=None) -> DataFrame:
@@ -84,7 +85,8 @@ def pivot_time_by_site(spark, data_dir, out_dir=None, *, first_date=None, last_d
     live = run.live_yield(POWER_METER).select(*SITE_HOUR, "live_kwh")
     hours = stitch_actuals(align(run.metered(), live, run.forecast("real", "raw")))
     ratios = reports.correction_factor(reports.realisation_ratio(hours.dropna(how="all", subset=["real_kwh", "raw_kwh"])))
-    headers = sorted(set(sites)) if sites else [f"plant_{n:02}" for n in range(1, reports.PLANTS_PER_PAGE + 1)]
+    numbered = [f"plant_{number:02}" for number in range(1, reports.PLANTS_PER_PAGE + 1)]
+    headers = sorted(set(sites)) if isinstance(sites, list | tuple | set) and sites else numbered
     return reports.pivot_time_by_site(ratios, reports.page_plants(run.sites(), len(headers)), headers)
 
 
@@ -95,4 +97,4 @@ def _labelled(run: Run, hours: DataFrame, *columns: str) -> DataFrame:
 
 def _publish_as_of(run: Run, job: str, rows: DataFrame, as_of: date) -> DataFrame:
     dated = rows.withColumn("as_of", F.lit(as_of))
-    return run.publish(job, dated, ["as_of"], partitions=F.col("as_of") == as_of).drop("as_of")
+    return run.publish(job, dated, ["as_of"], partitions=F.col("as_of") == as_of, compact=False).drop("as_of")

@@ -1,6 +1,6 @@
 """One run of a job: the warehouse seen through a scope, and the series that most jobs start from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,12 @@ from suntally.operators.scenarios import named
 from suntally.operators.settlement import settle_hours
 from suntally.operators.sites import enrich_sites, tariff_lookup
 from suntally.scope import Scope
+from suntally.session import checkpoint, concurrently
+from suntally.sources import buyer
+from suntally.sources.curtailment import ingest_curtailment
 from suntally.sources.findings import Parsed, finding
+from suntally.sources.inbox import below_folder
+from suntally.sources.workbooks import decode_workbooks
 from suntally.warehouse import Warehouse
 
 # "Today" for the jobs that take an as_of date. It is fixed so that a run never depends on the wall clock.
@@ -31,11 +36,11 @@ class Run(Warehouse):
         data_dir: str,
         out_dir: str | None = None,
         dates: tuple[date | None, date | None] = (None, None),
-        sites: Iterable[str] | None = None,
+        sites: Iterable[str] | DataFrame | None = None,
         run_label: str | None = None,
     ):
         super().__init__(spark, data_dir, out_dir, run_label)
-        self.scope = Scope(*dates, site_ids=None if sites is None else self._site_ids(set(sites)))
+        self.scope = Scope(*dates, site_ids=None if sites is None else self._site_ids(sites))
 
     def sites(self) -> DataFrame:
         return self.table("sites").where(self.scope.plants())
@@ -98,6 +103,15 @@ class Run(Warehouse):
         """Replayed schedules in whole kWh, each in the column that ``columns`` names for it."""
         return to_wide(self.replay(*columns), "schedule", nearest_whole("forecast_kwh"), columns)
 
+    def curtailment(self) -> DataFrame:
+        return ingest_curtailment(self.inbox(), self.sites()).rows.where(self.scope.months())
+
+    def buyer_series(self) -> DataFrame:
+        """The buyer's forecasts, each scenario in its ``<scenario>_kwh`` column."""
+        recorded = buyer.ingest_buyer_forecast(decode_workbooks(below_folder(self.inbox(), buyer.FOLDER)), self.sites())
+        columns = {scenario: f"{scenario}_kwh" for scenario in buyer.SCENARIOS}
+        return to_wide(recorded.rows.where(self.scope.months()), "scenario", F.col("forecast_kwh"), columns)
+
     def device_hours(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
         samples = self.table("telemetry").where((scope or self.scope).instants("time_metric"))
         devices = telemetry.select_devices(self.table("devices"), *kinds)
@@ -106,6 +120,9 @@ class Run(Warehouse):
     def live_yield(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
         return telemetry.site_live_yield(self.device_hours(*kinds, scope=scope), self.sites())
 
+    def concurrently(self, *steps: Callable[[], object]) -> list:
+        return concurrently(self.spark, *steps)
+
     def accept(self, job: str, parsed: Parsed) -> DataFrame:
         """Report what a reader rejected and go on with the rest."""
         self.report(job, parsed.findings)
@@ -122,13 +139,14 @@ class Run(Warehouse):
         partition_by: Sequence[str],
         partitions: Column | None = None,
         own_rows: Column | None = None,
+        compact: bool = True,
     ) -> DataFrame:
         """Store a result in place of what earlier runs wrote for the same scope, and return it as stored.
 
         ``partitions`` selects the partitions that the run covers, by default the scope's months. If it covers only
         part of them, ``own_rows`` selects that part, by default the scope's plants, and the other rows are kept.
         """
-        table = self.results(job, rows.schema, partition_by)
+        table = self.results(job, rows.schema, partition_by, compact)
         covered = self.scope.months() if partitions is None else partitions
         if own_rows is None and self.scope.site_ids is not None and "site_id" in rows.columns:
             own_rows = self.scope.plants()
@@ -136,11 +154,15 @@ class Run(Warehouse):
             table.overwrite(rows, covered)
         else:
             covered &= own_rows
-            table.merge(rows, lambda stored, new: stored.where(~covered).unionByName(new), table.read().where(covered))
+            others = ~F.coalesce(covered, F.lit(False))
+            table.merge(rows, lambda stored, new: stored.where(others).unionByName(new), table.read().where(covered))
         return table.read().where(covered)
 
-    def _site_ids(self, names: set[str]) -> tuple[int, ...]:
+    def _site_ids(self, sites: Iterable[str] | DataFrame) -> list[int] | DataFrame:
+        if isinstance(sites, DataFrame):
+            return checkpoint(sites.select("site_id"))
+        names = {sites} if isinstance(sites, str) else set(sites)
         found = dict(self.table("sites").where(F.col("site").isin(*names)).select("site", "site_id").collect())
         if unknown := names - found.keys():
             raise ValueError(f"Unknown sites: {', '.join(sorted(unknown))}")
-        return tuple(sorted(found.values()))
+        return sorted(found.values())

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.operators import forecasts, metering, telemetry
-from suntally.operators.joins import stack
+from suntally.functions.numbers import convert_currency
+from suntally.operators import forecasts, mart, metering, telemetry
+from suntally.operators.joins import SITE_HOUR, SITE_MONTH, align, stack
 from suntally.operators.scenarios import named, union_scenarios
+from suntally.operators.sites import asof_base_load, enrich_sites
 from suntally.plans.run import Run
 from suntally.scope import period
 from suntally.sinks.files import write_csv
@@ -14,12 +16,15 @@ from suntally.sinks.files import write_csv
 PRICE_COLUMNS = ["dam", "idm", "imsp", "positive_price", "negative_price"]
 
 
-def price_history(spark, data_dir, out_dir=None, *, year=None, month=None) -> DataFrame:
-    """All market prices and the two imbalance prices per hour, in UAH/MWh. Exported in time order, a file per month."""
+def price_history(spark, data_dir, out_dir=None, *, year=None, month=None, in_euros=False) -> DataFrame:
+    """All market prices and the two imbalance prices per hour and MWh. Exported in time order, a file per month."""
     run = Run(spark, data_dir, out_dir, period(year, month))
-    hour_no = clock.hour_no("ts_utc").alias("hour_no")
-    history = run.prices().select("ts_utc", "local_date", hour_no, *PRICE_COLUMNS, "month_start")
-    write_csv(history, run.export_folder("price_history"), file_per=["month_start"], order_by=["ts_utc"])
+    prices = (
+        convert_currency(F.col(name), F.col("uah_per_eur")).alias(name) if in_euros else name for name in PRICE_COLUMNS
+    )
+    history = run.prices().select("ts_utc", "local_date", clock.hour_no("ts_utc").alias("hour_no"), *prices, "month_start")
+    folder = run.export_folder("price_history_eur" if in_euros else "price_history")
+    write_csv(history, folder, file_per=["month_start"], order_by=["ts_utc"])
     return history.drop("month_start")
 
 
@@ -43,6 +48,14 @@ def tariff_lookup(spark, data_dir, out_dir=None, *, year=None, month=None, sites
     return Run(spark, data_dir, out_dir, period(year, month), sites).tariffs()
 
 
+def base_load_lookup(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
+    """The own use per idle hour that replays assume for each plant and forecast month; 0 if none is on record."""
+    run = Run(spark, data_dir, out_dir, period(year, month), sites)
+    months = run.forecast_rows().select("site_id", clock.month_of("local_date").alias("month_start")).distinct()
+    load = asof_base_load(F.col("month_start"), F.month("month_start"))
+    return enrich_sites(months, run.sites(), "base_loads").select(*SITE_MONTH, load.alias("base_load_kwh"))
+
+
 def forecast_scenarios(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """The real, raw, zero and naive forecasts as one long table. No hourly row is shuffled."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
@@ -80,5 +93,13 @@ def site_live_yield(spark, data_dir, out_dir=None, *, first_date=None, last_date
     return live.select("site_id", "kind", "ts_utc", "n_devices", F.col("live_kwh").alias("yield_kwh"))
 
 
+def stitch_actuals(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
+    """The best yield known for each hour and its ``source``: a metering revision, or else the live power meters."""
+    run = Run(spark, data_dir, out_dir, period(year, month), sites)
+    live = run.live_yield(telemetry.POWER_METER).select(*SITE_HOUR, "live_kwh")
+    source = F.coalesce(metering.yield_version(), F.lit(telemetry.POWER_METER)).alias("source")
+    return mart.stitch_actuals(align(run.metered(), live)).select("site_id", "ts_utc", source, "yield_kwh")
+
+
 def _updates(run: Run) -> DataFrame:
     return run.table("forecast_updates").where(run.scope.days() & run.scope.plants())

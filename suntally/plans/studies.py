@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from suntally.functions import clock
 from suntally.functions.numbers import convert_currency
 from suntally.operators import calibration, corrections, metering, netting, portfolios, prices, settlement, studies
-from suntally.operators.joins import align, to_long, to_wide
+from suntally.operators.joins import align, to_long
 from suntally.operators.replay import SCHEDULES
 from suntally.operators.scenarios import STANDARD, named
 from suntally.operators.settlement import ACCURACY_FIGURES, align_actual_forecast
@@ -16,9 +16,7 @@ from suntally.operators.sites import enrich_sites
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import period
 from suntally.sources import buyer
-from suntally.sources.inbox import below_folder
 from suntally.sources.portfolio_lists import ingest_portfolio_members
-from suntally.sources.workbooks import decode_workbooks
 
 DEFAULT_TRAIN_BEFORE = date(2024, 3, 25)
 
@@ -43,7 +41,7 @@ def accuracy_daily(spark, data_dir, out_dir=None, *, year=None, month=None, site
 def buyer_forecast_accuracy(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Daily accuracy of the forecast on the buyer's books, and in how many hours it is not the one submitted."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    pairs = align_actual_forecast(align(run.metered(), run.forecast("real"), buyer_series(run)), named(*buyer.SCENARIOS))
+    pairs = align_actual_forecast(align(run.metered(), run.forecast("real"), run.buyer_series()), named(*buyer.SCENARIOS))
     differing = F.count_if(~F.col("forecast_kwh").eqNullSafe(F.col("real_kwh"))).alias("differing_hours")
     return (
         settlement.accuracy_daily(pairs, differing)
@@ -104,16 +102,17 @@ def correction_benefit(spark, data_dir, out_dir=None, *, sites=None) -> DataFram
     return corrections.correction_benefit(windows, settlement.settle_hours(hours, run.prices(), named("real", "raw")))
 
 
-def resolve_portfolios(spark, data_dir, out_dir=None) -> DataFrame:
-    """Every plant of every portfolio, through any depth of nesting and despite cycles."""
-    return membership(Run(spark, data_dir, out_dir))
+def resolve_portfolios(spark, data_dir, out_dir=None, *, portfolio=None) -> DataFrame:
+    """Every plant of every portfolio, or of just one, through any depth of nesting and despite cycles."""
+    resolved = _membership(Run(spark, data_dir, out_dir))
+    return resolved if portfolio is None else resolved.where(F.col("portfolio") == portfolio)
 
 
 def portfolio_costs(spark, data_dir, out_dir=None, *, year=None, month=None) -> DataFrame:
     """Monthly yield, revenue and imbalance cost of the real forecast for every portfolio."""
     run = Run(spark, data_dir, out_dir, period(year, month))
     site_months = settlement.with_revenue(settlement.period_totals(run.settled_real()), run.tariffs())
-    return portfolios.portfolio_costs(site_months, membership(run))
+    return portfolios.portfolio_costs(site_months, _membership(run))
 
 
 def price_spreads(spark, data_dir, out_dir=None, *, year=None, month=None) -> DataFrame:
@@ -139,7 +138,8 @@ def learn_forecast_correction(
 
     def publish(part: str, rows: DataFrame) -> DataFrame:
         dated, this_fit = rows.withColumn("train_before", F.lit(train_before)), F.col("train_before") == train_before
-        return run.publish(f"learn_forecast_correction/{part}", dated, ["train_before"], this_fit).drop("train_before")
+        stored = run.publish(f"learn_forecast_correction/{part}", dated, ["train_before"], this_fit, compact=False)
+        return stored.drop("train_before")
 
     model = publish("model", calibration.fit_correction(pairs.where(is_training)))
     predictions = publish("predictions", calibration.apply_correction(pairs.where(~is_training), model))
@@ -147,13 +147,7 @@ def learn_forecast_correction(
     return predictions
 
 
-def buyer_series(run: Run) -> DataFrame:
-    recorded = buyer.ingest_buyer_forecast(decode_workbooks(below_folder(run.inbox(), buyer.FOLDER)), run.sites()).rows
-    columns = {scenario: f"{scenario}_kwh" for scenario in buyer.SCENARIOS}
-    return to_wide(recorded.where(run.scope.months()), "scenario", F.col("forecast_kwh"), columns)
-
-
-def membership(run: Run) -> DataFrame:
+def _membership(run: Run) -> DataFrame:
     return portfolios.resolve_portfolios(ingest_portfolio_members(run.inbox()), run.sites())
 
 

@@ -4,7 +4,7 @@ import calendar
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.clock import local_instant
@@ -29,12 +29,13 @@ def period(year: int | None, month: int | None) -> tuple[date | None, date | Non
 class Scope:
     """An inclusive range of local dates and a set of plants. ``None`` leaves that side open.
 
-    The predicates compare stored columns with literals, so they reach the Parquet scan.
+    The predicates compare stored columns with literals, so they reach the Parquet scan. A set of plants that is too
+    large to list, such as a portfolio, is given as a DataFrame of ids and becomes a semi join.
     """
 
     first_date: date | None = None
     last_date: date | None = None
-    site_ids: tuple[int, ...] | None = None
+    site_ids: list[int] | DataFrame | None = None
 
     def days(self) -> Column:
         return _between("local_date", self.first_date, self.last_date)
@@ -53,7 +54,7 @@ class Scope:
         return inside
 
     def plants(self) -> Column:
-        return F.lit(True) if self.site_ids is None else F.col("site_id").isin(*self.site_ids)
+        return F.lit(True) if self.site_ids is None else F.col("site_id").isin(self.site_ids)
 
     def with_history(self) -> "Scope":
         """The same plants from the beginning of time up to the same last day."""

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,10 +57,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of work that is far larger than they are.
 
     The count is explicit because adaptive execution would merge the partitions by their size before the fan-out.
     Later windows, aggregates and joins on the same keys need no further shuffle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    setting = rows.sparkSession.conf.get
+    count = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(count or setting("spark.sql.shuffle.partitions")), *keys)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that share no output at the same time, so that small writes do not leave the cluster idle.
+
+    All of them finish before the first failure, if there is one, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -23,12 +23,12 @@ CSV_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: Sequence[str]) -> None:
-    _ordered_writer(rows, file_per, order_by).options(**CSV_OPTIONS).csv(folder)
+    partition_writer(_in_file_order(rows, file_per, order_by), file_per).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_csv_parts(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """CSV for folders that grow with the fleet: every task writes its own part."""
-    partition_writer(rows.hint("rebalance", *partition_by), partition_by).options(**CSV_OPTIONS).csv(folder)
+    partition_writer(rows, partition_by).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_like(written: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +38,14 @@ def read_csv_like(written: DataFrame, folder: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: str, text: str) -> None:
-    ordered = spread(rows, *file_per).sortWithinPartitions(*file_per, order_by)
-    partition_writer(ordered.select(*file_per, F.col(text)), file_per).text(folder, lineSep="\r\n")
+    lines = _in_file_order(rows, file_per, [order_by]).select(*file_per, text)
+    partition_writer(lines, file_per).text(folder, lineSep="\r\n")
 
 
-def _ordered_writer(rows: DataFrame, file_per: Sequence[str], order_by: Sequence[str]) -> DataFrameWriter:
-    return partition_writer(spread(rows, *file_per).sortWithinPartitions(*file_per, *order_by), file_per)
+def _in_file_order(rows: DataFrame, file_per: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Bring each file's rows into one task, in order.
+
+    The shuffle is on a hash of the keys. Spark drops a shuffle on the keys themselves after a join on the same keys,
+    and may then split or broadcast that join, which would scatter a file over several tasks.
+    """
+    return spread(rows, F.xxhash64(*file_per)).sortWithinPartitions(*file_per, *order_by)

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark reports it for the files below it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)

@@ -11,6 +11,7 @@ from suntally.sources.schemas import INPUT_SCHEMAS
 class Layout(NamedTuple):
     schema: str
     partition_by: str
+    compact: bool = True
 
 
 _DELIVERY = "STRUCT<modified_utc: TIMESTAMP, file_id: BIGINT>"
@@ -35,7 +36,7 @@ LAYOUTS = {
         delivery_v1 {_DELIVERY}, delivery_v2 {_DELIVERY}, delivery_v3 {_DELIVERY}""",
         "month_start",
     ),
-    "forecasts": Layout(f"{INPUT_SCHEMAS['forecasts']}, month_start DATE", "month_start"),
+    "forecasts": Layout(f"{INPUT_SCHEMAS['forecasts']}, month_start DATE", "month_start", compact=False),
     "tariffs": Layout(f"{INPUT_SCHEMAS['tariffs']}, file_id BIGINT, load_no INT", "load_no"),
     "meter_points": Layout(f"{INPUT_SCHEMAS['meter_points']}, load_no INT", "load_no"),
     "meter_facts": Layout(
@@ -48,10 +49,10 @@ LAYOUTS = {
         level_kw BIGINT, correction_date DATE, from_utc TIMESTAMP, to_utc TIMESTAMP, is_valid BOOLEAN, load_no INT""",
         "load_no",
     ),
-    "mart": Layout(f"{_MART}, month_start DATE", "month_start"),
-    "live_mart": Layout(f"{_MART}, local_date DATE", "local_date"),
-    "device_hours": Layout(_SAMPLE_TOTALS, "local_date"),
-    "power_meter_hours": Layout(_SAMPLE_TOTALS, "local_date"),
+    "mart": Layout(f"{_MART}, month_start DATE", "month_start", compact=False),
+    "live_mart": Layout(f"{_MART}, local_date DATE", "local_date", compact=False),
+    "device_hours": Layout(_SAMPLE_TOTALS, "local_date", compact=False),
+    "power_meter_hours": Layout(_SAMPLE_TOTALS, "local_date", compact=False),
     "current_forecasts": Layout(
         "site_id BIGINT, ts_utc TIMESTAMP, local_date DATE, update_version INT, forecast_kwh BIGINT", "local_date"
     ),

@@ -33,6 +33,9 @@ class StoredTable:
 
     The first column outside ``partition_by`` must never be null, and the partition columns must have few values
     (months, days, scenarios), because the list of touched partitions is collected.
+
+    ``compact`` rebalances the rows before writing, which merges small partitions into few files and splits large ones.
+    Hourly tables turn it off: their tasks already hold enough for a file each, and the shuffle would be the widest one.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str]
     opening: Callable[[], DataFrame] | None = None
+    compact: bool = True
 
     def exists(self) -> bool:
         return folders.exists(self.spark, f"{self.path}/_CREATED")
@@ -118,9 +122,9 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Rebalancing merges the small partitions into few files and splits a large one over many tasks."""
-        rows = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        partition_writer(rows, self.partition_by).parquet(folder)
+        if self.compact:
+            rows = rows.hint("rebalance", *self.partition_by)
+        partition_writer(rows.select(*self.schema.names), self.partition_by).parquet(folder)
 
     def _swap_in(self, staged: str) -> None:
         partition_writer(self._scan(staged), self.partition_by).parquet(self.path)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from suntally.session import spread
 from suntally.sources.findings import Parsed, finding
@@ -24,18 +25,22 @@ from suntally.sources.findings import Parsed, finding
 # Tasks carry the decoder with them, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_TYPE = "ARRAY<STRUCT<sheet: STRING, row_no: INT, col_no: INT, text_value: STRING, number_value: DOUBLE>>"
-ARROW_CELLS_TYPE = pa.list_(
+CELLS_TYPE = pa.list_(
     pa.struct(
         {
+            "sheet_no": pa.int32(),
             "sheet": pa.string(),
             "row_no": pa.int32(),
             "col_no": pa.int32(),
             "text_value": pa.string(),
             "number_value": pa.float64(),
+            "is_date": pa.bool_(),
         }
     )
 )
+
+# The built-in number formats that show a date.
+DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -51,14 +56,14 @@ DAMAGE = (
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """The files that have ``xlsx`` bytes, each with its non-empty ``cells``; null if the bytes are no workbook."""
     files = files.where(F.col("xlsx").isNotNull()).select("file_id", "folder", "file_name", "modified_utc", "xlsx")
-    schema = files.drop("xlsx").withColumn("cells", F.lit(None).cast(CELLS_TYPE)).schema
+    schema = files.drop("xlsx").withColumn("cells", F.lit(None).cast(from_arrow_type(CELLS_TYPE))).schema
     return spread(files, "file_id").mapInArrow(_decode_batches, schema)
 
 
 def ingest_workbook_cells(workbooks: DataFrame) -> Parsed:
     """One row per cell of the decoded workbooks."""
     unreadable = finding(workbooks.where(F.col("cells").isNull()), "unreadable workbook", "file_name")
-    return Parsed(workbooks.select("file_id", F.inline("cells")), unreadable)
+    return Parsed(workbooks.select("file_id", F.inline("cells")).drop("sheet_no", "is_date"), unreadable)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +73,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 cells = list(_workbook_cells(content.as_py()))
             except DAMAGE:
                 cells = None
-            yield batch.slice(index, 1).drop_columns("xlsx").append_column("cells", pa.array([cells], ARROW_CELLS_TYPE))
+            yield batch.slice(index, 1).drop_columns("xlsx").append_column("cells", pa.array([cells], CELLS_TYPE))
 
 
 def _workbook_cells(content: bytes) -> Iterator[tuple]:
@@ -77,16 +82,19 @@ def _workbook_cells(content: bytes) -> Iterator[tuple]:
         def part(target: str) -> ElementTree.Element:
             return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")))
 
+        def parts_of_type(kind: str) -> list[ElementTree.Element]:
+            return [part(link["Target"]) for link in links.values() if link["Type"].endswith(f"/{kind}")]
+
         links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
-        string_parts = [link["Target"] for link in links.values() if link["Type"].endswith("/sharedStrings")]
-        shared = [_text(item) for target in string_parts for item in part(target).iterfind("{*}si")]
-        for tab in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+        shared = [_text(item) for strings in parts_of_type("sharedStrings") for item in strings.iterfind("{*}si")]
+        date_styles = {style for styles in parts_of_type("styles") for style in _date_styles(styles)}
+        for sheet_no, tab in enumerate(part("workbook.xml").iterfind("{*}sheets/{*}sheet"), 1):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
-            for cell in _sheet_cells(part(links[attributes["id"]]["Target"]), shared):
-                yield attributes["name"], *cell
+            for cell in _sheet_cells(part(links[attributes["id"]]["Target"]), shared, date_styles):
+                yield sheet_no, attributes["name"], *cell
 
 
-def _sheet_cells(sheet: ElementTree.Element, shared: list[str]) -> Iterator[tuple]:
+def _sheet_cells(sheet: ElementTree.Element, shared: list[str], date_styles: set[str]) -> Iterator[tuple]:
     """A row or cell without an address follows the one before it."""
     row_no = 0
     for row in sheet.iterfind("{*}sheetData/{*}row"):
@@ -97,8 +105,16 @@ def _sheet_cells(sheet: ElementTree.Element, shared: list[str]) -> Iterator[tupl
             value = "".join(map(_text, cell.iterfind("{*}is"))) if kind == "inlineStr" else cell.findtext("{*}v")
             if value and kind == "s":
                 value = shared[int(value)]
-            if value:
-                yield (row_no, col_no, None, float(value)) if kind in ("n", "b") else (row_no, col_no, value, None)
+            if value and kind in ("n", "b"):
+                yield row_no, col_no, None, float(value), cell.get("s") in date_styles
+            elif value:
+                yield row_no, col_no, value, None, False
+
+
+def _date_styles(styles: ElementTree.Element) -> Iterator[str]:
+    custom = styles.iterfind("{*}numFmts/{*}numFmt")
+    dated = DATE_FORMAT_IDS | {each.get("numFmtId") for each in custom if "yy" in each.get("formatCode", "").lower()}
+    return (str(index) for index, xf in enumerate(styles.iterfind("{*}cellXfs/{*}xf")) if xf.get("numFmtId") in dated)
 
 
 def _position(address: str) -> tuple[int, int]:

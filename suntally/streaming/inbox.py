@@ -39,8 +39,9 @@ def stream_revisions(spark, data_dir, out_dir=None, *, every=None, files_per_bat
     results = replace(run.results("settle_daily", opening.schema, BY_MONTH_AND_SCENARIO), opening=lambda: opening)
 
     def restate(batch_run: Run, batch: DataFrame, _batch_no: int) -> None:
-        apply_price_files(batch_run, batch)
-        apply_metering_hub_files(batch_run, batch)
+        batch_run.concurrently(
+            lambda: apply_price_files(batch_run, batch), lambda: apply_metering_hub_files(batch_run, batch)
+        )
         _restate(batch_run, results, checkpoint(_affected_months(batch_run, batch)))
 
     inbox = read_stream(run, "landed_files", files_per_batch).drop("body", "xlsx")
@@ -57,6 +58,7 @@ def _affected_months(run: Run, files: DataFrame) -> DataFrame:
     sources = F.array(*(f"delivery_v{revision}.file_id" for revision in metering.SETTLEMENT_REVISIONS))
     remetered = months.select(*SITE_MONTH, F.explode(sources).alias("file_id")).join(files, "file_id", "semi")
     repriced = in_folder(files, *price_sheets.FOLDERS).select(month_of_file("file_name").alias("month_start"))
+    repriced = repriced.join(run.input("price_months").where("completed"), "month_start", "anti")
     return (
         metering.with_dependent_months(remetered.select(*SITE_MONTH).distinct(), months)
         .unionByName(months.join(repriced, "month_start", "semi").select(*SITE_MONTH))

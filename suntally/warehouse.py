@@ -1,7 +1,6 @@
 """The two folders that a job works with.
 
-``data_dir`` holds the input tables as ``<name>.parquet`` and is never written to. ``out_dir`` holds everything that
-jobs produce::
+``data_dir`` holds the input tables as ``<name>.parquet``. ``out_dir`` holds everything that jobs make of them::
 
     tables/<name>/          tables that loads and streams keep up to date
     results/<job>/          settlement results and reports, as Parquet
@@ -17,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,8 @@ from suntally.sources.schemas import INPUT_SCHEMAS
 
 ARCHIVE_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP"
 
+_parse_schema = cache(StructType.fromDDL)
+
 
 class Warehouse:
     """Without an ``out_dir``, output goes to a new folder inside the cluster's shared checkpoint folder."""
@@ -40,14 +41,9 @@ class Warehouse:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.run_label = run_label or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self._out_dir = out_dir and str(out_dir).rstrip("/")
+        self.out_dir = str(out_dir).rstrip("/") if out_dir else fresh_folder(spark)
         self._inputs: dict[str, DataFrame] = {}
 
-    @property
-    def out_dir(self) -> str:
-        self._out_dir = self._out_dir or fresh_folder(self.spark)
-        return self._out_dir
-
     def input(self, name: str) -> DataFrame:
         """An input table as it was given."""
         if name not in self._inputs:
@@ -59,17 +55,18 @@ class Warehouse:
         return self.store(name).read() if self.has_stored(name) else self.input(name)
 
     def has_stored(self, name: str) -> bool:
-        return self._out_dir is not None and name in LAYOUTS and self.store(name).exists()
+        return name in LAYOUTS and self.store(name).exists()
 
     def store(self, name: str, opening: Callable[[], DataFrame] | None = None) -> StoredTable:
         """A maintained table. It starts from ``opening``, or else from the input of the same name, or else empty."""
-        schema, partition = LAYOUTS[name]
+        schema, partition, compact = LAYOUTS[name]
         if opening is None and name in INPUT_SCHEMAS:
             opening = partial(self._partitioned_input, name, partition)
-        return StoredTable(self.spark, f"{self.out_dir}/tables/{name}", StructType.fromDDL(schema), [partition], opening)
+        path = f"{self.out_dir}/tables/{name}"
+        return StoredTable(self.spark, path, _parse_schema(schema), [partition], opening, compact)
 
-    def results(self, job: str, schema: StructType, partition_by: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.out_dir}/results/{job}", schema, partition_by)
+    def results(self, job: str, schema: StructType, partition_by: Sequence[str], compact: bool = True) -> StoredTable:
+        return StoredTable(self.spark, f"{self.out_dir}/results/{job}", schema, partition_by, compact=compact)
 
     def export_folder(self, job: str) -> str:
         return f"{self.out_dir}/exports/{job}"
