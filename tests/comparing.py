@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from suntally.plans import sql
 from suntally.sources.schemas import INPUT_SCHEMAS
@@ -51,6 +52,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def without_placeholder_ids(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Blank any ``metering_point_id`` that a load has handed out, since which channel gets which id is open."""
+    if "metering_point_id" not in rows.columns:
+        return rows
+    last_registered = max(values(rows.sparkSession.read.parquet(f"{data_dir}/meter_points.parquet"), "point_id"))
+    point = F.col("metering_point_id")
+    assert rows.where(point.isNull()).isEmpty()
+    return rows.withColumn("metering_point_id", F.when(point <= last_registered, point))
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
     return table.sort_by([(name, "ascending") for name in exact])

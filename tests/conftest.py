@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from suntally.session import build_session
+from tests.builders import write_tables
+from tests.messy_fleet import MessyFleet
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # The tests plan hundreds of queries over little data, which the quick compiler alone does fastest.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -33,3 +37,13 @@ def small_fleet() -> str:
 @pytest.fixture(scope="session")
 def fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_tables() -> dict[str, list[dict]]:
+    return MessyFleet(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def messy_fleet(spark, messy_tables, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables)
