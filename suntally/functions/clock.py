@@ -30,6 +30,11 @@ def local_instant(day: Column | str, seconds: Column | int = 0) -> Column:
     return F.to_utc_timestamp(utc_instant(day, seconds), ZONE)
 
 
+def day_end(day: Column | str) -> Column:
+    """The local midnight that ends a day."""
+    return local_instant(F.date_add(day, 1))
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
@@ -52,12 +57,8 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def local_month(instant: Column | str) -> Column:
-    return month_of(local_date(instant))
-
-
 def hours_in_day(day: Column | str) -> Column:
-    length = F.unix_seconds(local_instant(F.date_add(day, 1))) - F.unix_seconds(local_instant(day))
+    length = F.unix_seconds(day_end(day)) - F.unix_seconds(local_instant(day))
     return (length / HOUR).cast("int")
 
 
@@ -89,7 +90,7 @@ def clock_hour_stamp(day: Column | str, clock_hour: Column) -> Column:
 
 def day_calendar(first_day: Column | str, last_day: Column | str | None = None) -> Column:
     """The array of all stamps of a local day, or of an inclusive range of days."""
-    end = local_instant(F.date_add(first_day if last_day is None else last_day, 1))
+    end = day_end(first_day if last_day is None else last_day)
     return F.sequence(shift(local_instant(first_day), HALF_HOUR), end, F.expr("INTERVAL 1 HOUR"))
 
 

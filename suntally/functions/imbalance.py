@@ -35,5 +35,5 @@ def cost_dual_price(energy: Column, charged: Column, dam: Column, imbalance_pric
 
 
 def cost_single_price(energy: Column, charged: Column, dam: Column, imsp: Column) -> Column:
-    """The "star" cost: the same loss at the one settlement price, counted only if the price gap is against the plant."""
+    """The "star" cost: the same loss at the one settlement price, counted only where it is a loss and not a gain."""
     return F.greatest(cost_dual_price(energy, charged, dam, imsp), F.lit(0))

@@ -24,11 +24,9 @@ def revision_completeness(metering_months: DataFrame) -> DataFrame:
 
     The counts come from the packed lists, so nothing is exploded or shuffled.
     """
-    month_end = clock.local_instant(F.add_months("month_start", 1))
-    length = (F.unix_seconds(month_end) - F.unix_seconds(clock.local_instant("month_start"))) / clock.HOUR
     counts = {f"hours_v{n}": F.size(F.array_compact(net_energy(n))) for n in REVISIONS}
     used = F.coalesce(*(F.when(F.col(f"hours_v{n}") > 0, n) for n in SETTLEMENT_REVISIONS))
-    months = metering_months.withColumns({"expected_hours": length.cast("int"), **counts})
+    months = metering_months.withColumns({"expected_hours": F.size(clock.month_calendar("month_start")), **counts})
     return to_long(months, "revision", "n_hours", {n: F.col(f"hours_v{n}") for n in REVISIONS}).select(
         *SITE_MONTH,
         "revision",
@@ -55,8 +53,9 @@ def audit_duplicates(*series: DataFrame) -> DataFrame:
 
 def idle_consumption(mart: DataFrame) -> DataFrame:
     """Mean yield and forecast per plant over the hours in which it produced nothing and was forecast to consume."""
-    return (
-        mart.where((F.col("yield_kwh") <= 0) & (F.col("forecast_kwh") < 0))
-        .groupBy("site")
-        .agg(F.count("*").alias("n_hours"), *(F.avg(name).alias(f"mean_{name}") for name in ("yield_kwh", "forecast_kwh")))
+    idle = mart.where((F.col("yield_kwh") <= 0) & (F.col("forecast_kwh") < 0))
+    return idle.groupBy("site").agg(
+        F.count("*").alias("n_hours"),
+        F.avg("yield_kwh").alias("mean_yield_kwh"),
+        F.avg("forecast_kwh").alias("mean_forecast_kwh"),
     )

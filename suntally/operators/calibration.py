@@ -23,9 +23,12 @@ def fit_correction(pairs: DataFrame) -> DataFrame:
     hours is pulled toward no correction, as if it had ``PRIOR_HOURS`` more in which the forecast was right.
     """
     raw, actual = F.col("raw_kwh"), F.col("yield_kwh")
-    step = F.least(F.greatest(whole_quotient(actual * STEPS_PER_UNIT, raw), F.lit(0)), F.lit(MAX_SCALE * STEPS_PER_UNIT))
+    step = whole_quotient(actual * STEPS_PER_UNIT, raw)
+    step = F.least(F.greatest(step, F.lit(0)), F.lit(MAX_SCALE * STEPS_PER_UNIT))
     histogram = pairs.groupBy("site_id", F.when(raw > 0, step).alias("step")).agg(
-        F.count("*").alias("n_hours"), F.sum(F.greatest(raw, F.lit(0))).alias("weight"), F.sum(actual - raw).alias("gap")
+        F.count("*").alias("n_hours"),
+        F.sum(F.greatest(raw, F.lit(0))).alias("weight"),
+        F.sum(actual - raw).alias("gap"),
     )
 
     plant = Window.partitionBy("site_id")

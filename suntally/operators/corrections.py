@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.numbers import to_exact_uah
 from suntally.operators.joins import SITE_MONTH
 from suntally.operators.ranking import assign_ids
-from suntally.sources.findings import Parsed, finding
 
 # The part of each day that a correction over several days covers: 06:00 to 18:00.
 DAYLIGHT_START = 6 * clock.HOUR

@@ -71,7 +71,7 @@ def extend_forecast(real: DataFrame, updates: DataFrame, days: int = EXTENSION_D
     coming_days = last_days.select(
         "site_id", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", days))).alias("local_date")
     )
-    coming = overlay_updates(coming_days.join(updates, SITE_DAY, "left")).select(
+    coming = overlay_updates(stack(updates.join(coming_days, SITE_DAY, "semi"), coming_days)).select(
         "site_id", clock.month_of("local_date").alias("month_start"), "ts_utc", "forecast_kwh"
     )
     return stack(

@@ -73,7 +73,7 @@ def scenario_naive(metering_months: DataFrame, lag: int = NAIVE_LAG) -> DataFram
 def with_dependent_months(changed: DataFrame, metering_months: DataFrame, lag: int = NAIVE_LAG) -> DataFrame:
     """The changed plant-months, and the later ones whose naive forecast reaches back into or across one of them."""
     n_hours = F.coalesce(F.array_size(F.array_compact("yields")), F.lit(0))
-    months = select_revision(metering_months.join(changed, "site_id", "semi")).select(*SITE_MONTH, n_hours.alias("n_hours"))
+    months = select_revision(metering_months.join(changed, "site_id", "semi")).withColumn("n_hours", n_hours)
     so_far = Window.partitionBy("site_id").orderBy("month_start")
     hours_since_change = F.col("end") - F.col("n_hours") - F.max(F.when(F.col("is_changed"), F.col("end"))).over(so_far)
     return (
@@ -87,8 +87,8 @@ def with_dependent_months(changed: DataFrame, metering_months: DataFrame, lag: i
 
 def yield_per_revision(metering_months: DataFrame) -> DataFrame:
     """The hourly series of ``yield_v1`` to ``yield_v3``."""
-    hours = F.arrays_zip(F.col("timestamps_utc").alias("ts_utc"), *(net_energy(n).alias(f"yield_v{n}") for n in REVISIONS))
-    return metering_months.select(*SITE_MONTH, F.inline(hours))
+    yields = (net_energy(revision).alias(f"yield_v{revision}") for revision in REVISIONS)
+    return metering_months.select(*SITE_MONTH, F.inline(F.arrays_zip(F.col("timestamps_utc").alias("ts_utc"), *yields)))
 
 
 def flag_curtailed_days(hours: DataFrame, curtailed_days: DataFrame) -> DataFrame:

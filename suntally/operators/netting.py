@@ -60,9 +60,9 @@ def _net_hours(
     plants without a shuffle that has to keep them apart. The scenarios travel side by side and fan out last.
     """
     site_period = Window.partitionBy(*SITE_MONTH, period)
-    owned = hours.join(terms.where(F.col("legal_entity").isNotNull()), SITE_MONTH).withColumns(
-        {f"{name}_start": F.min(_if_forecast(kwh, F.col("ts_utc"))).over(site_period) for name, kwh in scenarios.items()}
-    )
+    owned = hours.join(terms.where(F.col("legal_entity").isNotNull()), SITE_MONTH)
+    starts = {f"{name}_start": F.min(_if_forecast(kwh, F.col("ts_utc"))) for name, kwh in scenarios.items()}
+    owned = owned.withColumns({name: start.over(site_period) for name, start in starts.items()})
 
     def sums(name: str, kwh: Column) -> Column:
         parts = {"yield_kwh": F.col("yield_kwh"), "forecast_kwh": kwh, **amounts}

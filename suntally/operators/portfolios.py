@@ -6,18 +6,29 @@ from pyspark.sql import functions as F
 from suntally.functions.numbers import KWH_PER_MWH, fleet_sum, to_uah
 from suntally.session import checkpoint
 
+SHORTCUT_BUDGET = 2_000_000
 
-def resolve_portfolios(members: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each portfolio with every ``site_id`` it reaches and the ``depth`` of the shortest way there, 1 if direct."""
+
+def resolve_portfolios(members: DataFrame, sites: DataFrame, shortcut_budget: int = SHORTCUT_BUDGET) -> DataFrame:
+    """Each portfolio with every ``site_id`` it reaches and the ``depth`` of the shortest way there, 1 if direct.
+
+    The search climbs from the plants through the portfolios that contain them, so it only ever holds pairs that belong
+    to the result. To get through deep nesting in few passes, the steps between portfolios are first doubled in length
+    for as long as that join stays within ``shortcut_budget`` rows. The budget changes the number of passes, never the
+    result. A cycle only repeats known pairs at a greater depth, which the minimum discards.
+    """
     members = checkpoint(members)
-    direct = members.join(sites.select("site_id", F.col("site").alias("member")), "member").select("portfolio", "site_id")
-    nested = _nesting(members).join(direct.withColumnRenamed("portfolio", "member"), "member")
-    return (
-        direct.withColumn("depth", F.lit(1))
-        .unionByName(nested.select("portfolio", "site_id", (F.col("depth") + 1).alias("depth")))
-        .groupBy("portfolio", "site_id")
-        .agg(F.min("depth").alias("depth"))
-    )
+    one_step = F.lit(1).alias("depth")
+    nested = members.join(members.select(F.col("portfolio").alias("member")).distinct(), "member")
+    steps, stride = nested.select("portfolio", F.col("member").alias("target"), one_step), 1
+    while 0 < _size_of_lengthening(steps, stride, steps) <= shortcut_budget:
+        steps, stride = _lengthen(steps, stride, steps), 2 * stride
+
+    direct = members.join(sites.select(F.col("site").alias("member"), F.col("site_id").alias("target")), "member")
+    paths, depth = direct.select("portfolio", "target", one_step), 1
+    while not _ends(paths, depth).isEmpty():
+        paths, depth = _lengthen(paths, depth, steps), depth + stride
+    return paths.withColumnRenamed("target", "site_id")
 
 
 def portfolio_costs(site_months: DataFrame, membership: DataFrame) -> DataFrame:
@@ -35,24 +46,19 @@ def portfolio_costs(site_months: DataFrame, membership: DataFrame) -> DataFrame:
     return totals.withColumn("cost_net_per_mwh", F.try_divide(F.col("cost_net_uah") * KWH_PER_MWH, "yield_kwh"))
 
 
-def _nesting(members: DataFrame) -> DataFrame:
-    """Each portfolio with every other portfolio inside it (``member``) and the fewest steps to it (``depth``).
+def _ends(paths: DataFrame, depth: int) -> DataFrame:
+    return paths.where(F.col("depth") == depth).select(F.col("portfolio").alias("via"), "target")
 
-    Once all distances up to ``reach`` are known, any shortest path of up to twice that length starts with one of
-    exactly ``reach`` steps. So every pass doubles the reach, and nesting n deep takes log2(n) passes. A cycle only
-    repeats known pairs at a greater depth, which the minimum discards. Plants stay out of the loop.
-    """
-    inner = members.join(members.select(F.col("portfolio").alias("member")), "member", "semi")
-    known = inner.where(F.col("portfolio") != F.col("member")).select("portfolio", "member", F.lit(1).alias("depth"))
-    reach = 1
-    while not (farthest := known.where(F.col("depth") == reach)).isEmpty():
-        onward = known.toDF("via", "member", "depth")
-        longer = farthest.select("portfolio", F.col("member").alias("via")).join(onward, "via")
-        known = checkpoint(
-            known.unionByName(longer.select("portfolio", "member", (F.col("depth") + reach).alias("depth")))
-            .where(F.col("portfolio") != F.col("member"))
-            .groupBy("portfolio", "member")
-            .agg(F.min("depth").alias("depth"))
-        )
-        reach *= 2
-    return known
+
+def _lengthen(paths: DataFrame, depth: int, steps: DataFrame) -> DataFrame:
+    """Given all shortest paths up to ``depth``, add the longer ones. Each ends in a path of exactly that depth."""
+    longer = steps.withColumnRenamed("target", "via").join(_ends(paths, depth), "via")
+    longer = longer.select("portfolio", "target", (F.col("depth") + depth).alias("depth"))
+    return checkpoint(paths.unionByName(longer).groupBy("portfolio", "target").agg(F.min("depth").alias("depth")))
+
+
+def _size_of_lengthening(paths: DataFrame, depth: int, steps: DataFrame) -> int:
+    """The number of rows that the join in ``_lengthen`` would have, from the counts on each side."""
+    arriving = steps.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("arriving"))
+    leaving = _ends(paths, depth).groupBy("via").agg(F.count("*").alias("leaving"))
+    return arriving.join(leaving, "via").agg(F.sum(F.col("arriving") * F.col("leaving"))).first()[0] or 0

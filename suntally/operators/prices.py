@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.imbalance import imbalance_prices
 from suntally.functions.numbers import price_in_mkop
 from suntally.operators.ranking import latest_per_key
-from suntally.sources.findings import Parsed, finding
 from suntally.sources.inbox import DELIVERY_ORDER
 
 MARKETS = ["dam", "idm", "imsp"]
@@ -77,7 +77,7 @@ def pack_price_deliveries(price_rows: DataFrame) -> DataFrame:
 
 
 def assemble_prices(deliveries: DataFrame) -> DataFrame:
-    """The month as it stands after each delivery: the hours for which the latest files of both kinds have all prices."""
+    """The month after each delivery: the latest prices of each market, and the stamps that have all three."""
     so_far = Window.partitionBy("month_start").orderBy(*DELIVERY_ORDER)
     from_grid = F.size("imsp") > 0
     source_of = {"dam": ~from_grid, "idm": ~from_grid, "imsp": from_grid}
@@ -87,7 +87,6 @@ def assemble_prices(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.withColumns(latest)
         .withColumn("timestamps_utc", common_hours)
-        .withColumns({name: _prices_at(F.col(name), F.col("timestamps_utc")) for name in MARKETS})
         .withColumn("completed", clock.reaches_month_end("timestamps_utc", "month_start"))
     )
 
@@ -102,8 +101,9 @@ def upsert_prices_guarded(price_months: DataFrame, deliveries: DataFrame) -> Par
     closed = F.coalesce(F.col("was_completed") | F.bool_or("completed").over(before), F.lit(False))
     versions = assemble_prices(deliveries).join(stored, "month_start", "left").withColumn("closed", closed)
     accepted = versions.where(~F.col("closed") & (F.size("timestamps_utc") > 0))
+    as_lists = {name: _prices_at(F.col(name), F.col("timestamps_utc")) for name in MARKETS}
     return Parsed(
-        latest_per_key(accepted, ["month_start"], DELIVERY_ORDER).select(*price_months.columns),
+        latest_per_key(accepted, ["month_start"], DELIVERY_ORDER).withColumns(as_lists).select(*price_months.columns),
         finding(versions.where("closed"), "refused: the month is completed", "month_start"),
     )
 

@@ -48,9 +48,8 @@ def cutoff_schedule(days: DataFrame, schedules: Schedules = SCHEDULES, gate: int
         for number, cutoffs in enumerate(schedules.values())
         for at, reach in _reaches(cutoffs, gate)
     )
-    bounded = days.withColumns(
-        {"day_first": clock.nth_stamp("local_date", F.lit(1)), "day_end": clock.local_instant(F.date_add("local_date", 1))}
-    )
+    day_first = clock.nth_stamp("local_date", F.lit(1))
+    bounded = days.withColumns({"day_first": day_first, "day_end": clock.day_end("local_date")})
     return (
         bounded.select("*", F.expr(f"inline(array({plan}))").alias("number", "at", "reach"))
         .withColumns(
@@ -103,7 +102,7 @@ def replay_forecast(
     values = ingest_vendor_hourly(chosen).rows.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
 
     affected = (F.col("ts_utc") >= F.col("first_ts_utc")) & (F.col("ts_utc") < F.col("day_end"))
-    offered = values.select("vintage_id", "ts_utc", "value_kwh").join(offers.hint("merge"), "vintage_id").where(affected)
+    offered = values.drop("site_id", "issued_utc").join(offers.hint("merge"), "vintage_id").where(affected)
     winners = (
         spread(offered, *SITE_MONTH)
         .groupBy(*SITE_MONTH, "local_date", "schedule", "ts_utc")
@@ -113,7 +112,8 @@ def replay_forecast(
             F.max_by("value_kwh", "last_cutoff").alias("forecast_kwh"),
         )
     )
-    return winners.withColumn("cutoff_utc", F.least("last_cutoff", _last_cutoff_in_time(schedules, gate))).drop("last_cutoff")
+    winning_cutoff = F.least("last_cutoff", _last_cutoff_in_time(schedules, gate))
+    return winners.withColumn("cutoff_utc", winning_cutoff).drop("last_cutoff")
 
 
 def add_base_load(replayed: DataFrame, days: DataFrame, sites: DataFrame, known_on: Column) -> DataFrame:
@@ -144,7 +144,7 @@ def _offers(choices: DataFrame) -> DataFrame:
         F.min("first_ts_utc").alias("first_ts_utc"), F.max("cutoff_utc").alias("last_cutoff")
     )
     is_opened = F.bool_and(F.col("vintage_id").isNotNull()).over(Window.partitionBy(*SCHEDULE_DAY))
-    day = {"month_start": clock.month_of("local_date"), "day_end": clock.local_instant(F.date_add("local_date", 1))}
+    day = {"month_start": clock.month_of("local_date"), "day_end": clock.day_end("local_date")}
     return runs.withColumn("is_opened", is_opened).where("is_opened").drop("is_opened").withColumns(day)
 
 

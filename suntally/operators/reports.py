@@ -23,7 +23,8 @@ def correction_factor(hours: DataFrame) -> DataFrame:
 
 def realisation_ratio(hours: DataFrame) -> DataFrame:
     """Add ``real_ratio`` and ``raw_ratio``, the yield over each forecast."""
-    return hours.withColumns({f"{kind}_ratio": ratio(F.col("yield_kwh"), F.col(f"{kind}_kwh")) for kind in ("real", "raw")})
+    actual = F.col("yield_kwh")
+    return hours.withColumns({f"{kind}_ratio": ratio(actual, F.col(f"{kind}_kwh")) for kind in ("real", "raw")})
 
 
 def intraday_accuracy(hours: DataFrame) -> DataFrame:

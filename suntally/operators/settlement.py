@@ -14,6 +14,7 @@ from suntally.operators.prices import SETTLEMENT_PRICES, attach_prices
 SCENARIO_MONTH = [*SITE_MONTH, "scenario"]
 SCENARIO_DAY = [*SCENARIO_MONTH, "local_date"]
 COSTS = ["cost_excess", "cost_shortage", "cost_net", "star_positive", "star_negative", "star"]
+TOTAL_COSTS = ["cost_net", "star"]
 
 ACCURACY_FIGURES = """
     n_hours yield_kwh forecast_kwh abs_error_kwh abs_error_pct max_yield_kwh max_error_kwh mae median_ae mse rmse r2
@@ -143,9 +144,7 @@ def period_totals(settled: DataFrame, *keys: str) -> DataFrame:
 def with_cost_figures(totals: DataFrame) -> DataFrame:
     """Show summed costs in UAH, as a share of the revenue and per MWh of yield."""
     shares = {f"{name}_pct": percent(F.col(f"{name}_mkop"), F.col("revenue_mkop")) for name in COSTS}
-    per_mwh = {
-        f"{name}_per_mwh": F.try_divide(F.col(f"{name}_uah") * KWH_PER_MWH, "yield_kwh") for name in ("cost_net", "star")
-    }
+    per_mwh = {f"{name}_per_mwh": F.try_divide(F.col(f"{name}_uah") * KWH_PER_MWH, "yield_kwh") for name in TOTAL_COSTS}
     return with_money_in_uah(totals).withColumns(shares | per_mwh)
 
 
@@ -161,9 +160,9 @@ def settle_hourly(hours: DataFrame, prices: DataFrame, terms: DataFrame) -> Data
     The hours are settled in tenths of a kWh, which keeps the arithmetic in integers, and converted back afterwards.
     """
     stored = {name: kwh * 10 for name, kwh in what_if.named("real", "raw", "zero").items()}
-    hours = with_revenue(hours, terms).withColumns(
-        {"whole_yield": F.col("yield_kwh"), "yield_kwh": F.col("yield_kwh") * 10, "local_time": clock.local_time("ts_utc")}
-    )
+    hours = with_revenue(hours, terms).withColumn("local_time", clock.local_time("ts_utc"))
+    hours = hours.withColumns({"whole_yield": F.col("yield_kwh"), "yield_kwh": F.col("yield_kwh") * 10})
+    in_tenths = ["forecast_kwh", "error_kwh", "excess_kwh", "shortage_kwh"]
     return settle_hours(hours, prices, stored | what_if.scenario_scaled_all()).withColumns(
         {
             "yield_kwh": F.col("whole_yield"),
@@ -171,7 +170,7 @@ def settle_hourly(hours: DataFrame, prices: DataFrame, terms: DataFrame) -> Data
             "error_pct": percent(F.col("error_kwh"), F.col("forecast_kwh")),
             "price_gap": to_uah(F.col("dam_mkop") - F.col("imsp_mkop")),
             **{name: to_uah(F.col(f"{name}_mkop")) for name in SETTLEMENT_PRICES},
-            **{name: move_point(F.col(name), 1) for name in ("forecast_kwh", "error_kwh", "excess_kwh", "shortage_kwh")},
+            **{name: move_point(F.col(name), 1) for name in in_tenths},
             **{f"{name}_uah": F.col(f"{name}_mkop") / (10 * MKOP_PER_UAH) for name in COSTS},
             **{f"{name}_flag": F.col(f"{name}_mkop") > 0 for name in ("star", "star_positive", "star_negative")},
         }

@@ -35,7 +35,7 @@ def asof_base_load(known_on: Column, month: Column) -> Column:
     """The plant's own use per idle hour of a calendar month, by the last entry of ``base_loads`` known on a date."""
 
     def if_known(entry: Column, position: Column) -> Column:
-        load = F.get(entry["loads_kwh"], month - 1).alias("kwh")
-        return F.when(entry["update_date"] <= known_on, F.struct(entry["update_date"], position.alias("position"), load))
+        updated, load = entry["update_date"], F.get(entry["loads_kwh"], month - 1)
+        return F.when(updated <= known_on, F.struct(updated, position.alias("position"), load.alias("kwh")))
 
     return F.coalesce(F.array_max(F.transform("base_loads", if_known))["kwh"], F.lit(0))

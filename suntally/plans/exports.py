@@ -36,7 +36,9 @@ def export_vendor_actuals(spark, data_dir, out_dir=None, *, year=None, month=Non
     """Write metered yield the way a supplier takes it, as mean watts by hour start, and return what the files hold."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     rows = enrich_sites(run.metered(), run.sites()).select(
-        clock.hour_start_label("ts_utc").alias("DateTime"), (F.col("yield_kwh") * WATTS_PER_KW).alias("PowerWatt"), "site_id"
+        clock.hour_start_label("ts_utc").alias("DateTime"),
+        (F.col("yield_kwh") * WATTS_PER_KW).alias("PowerWatt"),
+        "site_id",
     )
     written = enrich_sites(_file_per_plant(run, "vendor_actuals", rows, order_by="DateTime"), run.sites())
     return written.select("site", F.col("DateTime").alias("date_time"), F.col("PowerWatt").alias("power_watt"))

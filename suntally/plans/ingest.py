@@ -112,7 +112,8 @@ def pack_metering_months(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_metering_wide(spark, data_dir, out_dir=None) -> DataFrame:
     """Generation, consumption and their difference per hub workbook, plant code and hour."""
     run = Run(spark, data_dir, out_dir)
-    hours = run.accept("ingest_metering_wide", metering_hub.ingest_metering_wide(run.inbox())).select("*", F.inline("hours"))
+    months = run.accept("ingest_metering_wide", metering_hub.ingest_metering_wide(run.inbox()))
+    hours = months.select("*", F.inline("hours"))
     total = (F.col("generation_kwh") - F.col("consumption_kwh")).alias("total_kwh")
     return hours.select("file_id", "zv_code", "ts_utc", "revision", "generation_kwh", "consumption_kwh", total)
 
@@ -120,7 +121,8 @@ def ingest_metering_wide(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_curtailment(spark, data_dir, out_dir=None) -> DataFrame:
     """Curtailed energy per plant and hour, from the dispatcher's sheets."""
     run = Run(spark, data_dir, out_dir)
-    return run.accept("ingest_curtailment", curtailment.ingest_curtailment(run.inbox(), run.sites())).drop("month_start")
+    parsed = curtailment.ingest_curtailment(run.inbox(), run.sites())
+    return run.accept("ingest_curtailment", parsed).drop("month_start")
 
 
 def ingest_curtailment_days(spark, data_dir, out_dir=None) -> DataFrame:

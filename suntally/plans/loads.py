@@ -7,16 +7,16 @@ another order. So a load that stopped anywhere is simply run again. The ``apply_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import together
 from suntally.functions.numbers import to_uah
 from suntally.operators import corrections, metering, meters, prices, settlement
 from suntally.operators.joins import SITE_MONTH, stack
-from suntally.operators.ranking import assign_ids, highest
+from suntally.operators.ranking import assign_ids, highest, latest_per_key
 from suntally.plans.run import Run
 from suntally.plans.series import PRICE_COLUMNS
 from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets
-from suntally.sources.findings import together
 from suntally.sources.inbox import DELIVERY_ORDER, below_folder, in_folder, match_sites
 
 METERING_COLUMNS = "site_id revision ts_utc month_start generation_kwh consumption_kwh total_kwh completed".split()
@@ -110,9 +110,9 @@ def apply_price_files(run: Run, inbox: DataFrame) -> None:
         deliveries = run.store("price_deliveries")
         deliveries.upsert(prices.pack_price_deliveries(parsed.rows), ["file_id"])
 
-        all_deliveries = deliveries.read()
-        months = all_deliveries.join(files, "file_id", "semi").select("month_start")
-        replayed = prices.upsert_prices_guarded(run.input("price_months"), all_deliveries.join(months, "month_start", "semi"))
+        history = deliveries.read()
+        months = history.join(files, "file_id", "semi").select("month_start")
+        replayed = prices.upsert_prices_guarded(run.input("price_months"), history.join(months, "month_start", "semi"))
         run.concurrently(
             lambda: run.store("price_months").upsert(replayed.rows, ["month_start"]),
             lambda: run.report("load_market_prices", together(parsed.findings, replayed.findings)),
@@ -130,9 +130,11 @@ def apply_metering_csv_files(run: Run, inbox: DataFrame) -> None:
 
 
 def apply_metering_hub_files(run: Run, inbox: DataFrame) -> None:
+    """Plants can share a code, so superseded deliveries are dropped before the codes are matched to plants."""
     with run.loading("metering_hub", in_folder(inbox, *metering_hub.REVISION_OF_FOLDER)) as files:
         parsed = metering_hub.ingest_metering_wide(files)
-        matched = match_sites(checkpoint(parsed.rows), run.table("sites"), on="zv_code")
+        latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
+        matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
         run.concurrently(
             lambda: run.store("metering_months").merge(matched.rows, metering.upsert_metering_revision),
             lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),

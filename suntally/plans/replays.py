@@ -60,9 +60,8 @@ def restored_energy_daily(spark, data_dir, out_dir=None, *, year=None, month=Non
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     hours = align(run.metered(), run.replayed_series({"restored": "restored_kwh"}))
     days = enrich_sites(energy_daily(align_actual_forecast(hours, named("restored"))), run.sites(), "legal_entity")
-    days = days.select(
-        "site_id", "local_date", "site", "legal_entity", yield_version(), "n_hours", "yield_kwh", "forecast_kwh", "month_start"
-    )
+    figures = ["n_hours", "yield_kwh", "forecast_kwh"]
+    days = days.select("site_id", "local_date", "site", "legal_entity", yield_version(), *figures, "month_start")
     stored = run.publish("restored_energy_daily", days, ["month_start"]).drop("month_start")
     run.report_day_lengths("restored_energy_daily", stored)
     return stored

@@ -84,7 +84,7 @@ def pivot_time_by_site(spark, data_dir, out_dir=None, *, first_date=None, last_d
     run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
     live = run.live_yield(POWER_METER).select(*SITE_HOUR, "live_kwh")
     hours = stitch_actuals(align(run.metered(), live, run.forecast("real", "raw")))
-    ratios = reports.correction_factor(reports.realisation_ratio(hours.dropna(how="all", subset=["real_kwh", "raw_kwh"])))
+    ratios = reports.correction_factor(reports.realisation_ratio(hours))
     numbered = [f"plant_{number:02}" for number in range(1, reports.PLANTS_PER_PAGE + 1)]
     headers = sorted(set(sites)) if isinstance(sites, list | tuple | set) and sites else numbered
     return reports.pivot_time_by_site(ratios, reports.page_plants(run.sites(), len(headers)), headers)

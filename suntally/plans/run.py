@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.numbers import nearest_whole
 from suntally.operators import metering, replay, telemetry
@@ -20,7 +21,6 @@ from suntally.scope import Scope
 from suntally.session import checkpoint, concurrently
 from suntally.sources import buyer
 from suntally.sources.curtailment import ingest_curtailment
-from suntally.sources.findings import Parsed, finding
 from suntally.sources.inbox import below_folder
 from suntally.sources.workbooks import decode_workbooks
 from suntally.warehouse import Warehouse

@@ -22,7 +22,8 @@ def price_history(spark, data_dir, out_dir=None, *, year=None, month=None, in_eu
     prices = (
         convert_currency(F.col(name), F.col("uah_per_eur")).alias(name) if in_euros else name for name in PRICE_COLUMNS
     )
-    history = run.prices().select("ts_utc", "local_date", clock.hour_no("ts_utc").alias("hour_no"), *prices, "month_start")
+    hour_no = clock.hour_no("ts_utc").alias("hour_no")
+    history = run.prices().select("ts_utc", "local_date", hour_no, *prices, "month_start")
     folder = run.export_folder("price_history_eur" if in_euros else "price_history")
     write_csv(history, folder, file_per=["month_start"], order_by=["ts_utc"])
     return history.drop("month_start")

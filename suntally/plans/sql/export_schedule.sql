@@ -1,6 +1,7 @@
 WITH plant_lines AS (
     SELECT legal_entity, local_date, site_id, side,
-           '(' || w_code || '_' || side || '):' || sum(kwh) || ':' || string_agg(kwh, ':' ORDER BY ts_utc) || ':' AS text
+           '(' || w_code || '_' || side || '):' || sum(kwh) || ':'
+               || string_agg(kwh, ':' ORDER BY ts_utc) || ':' AS text
     FROM (
         SELECT *, unnest([1, 2]) AS side, unnest([greatest(-real_kwh, 0), greatest(real_kwh, 0)]) AS kwh
         FROM {{steps/real}}

@@ -7,7 +7,8 @@ headers AS (
 hours AS (
     SELECT *, try_cast(cells[1] AS DATE) AS local_date, try_cast(cells[2] AS DECIMAL(15,3)) - 1 AS clock_hour
     FROM grid
-    WHERE row_no > 1 AND regexp_full_match(cells[1], '\d{4}-\d\d-\d\d') AND regexp_full_match(cells[2], '\d+(\.\d{1,3})?')
+    WHERE row_no > 1 AND regexp_full_match(cells[1], '\d{4}-\d\d-\d\d')
+      AND regexp_full_match(cells[2], '\d+(\.\d{1,3})?')
 )
 SELECT site_id, ts_utc,
        coalesce(if(regexp_full_match(cells[col_no], '-?\d+(\.\d{1,3})?'),

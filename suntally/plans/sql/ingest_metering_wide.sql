@@ -1,4 +1,6 @@
-WITH grid AS (SELECT * FROM {{steps/sheet_rows}} WHERE regexp_full_match(folder, 'metering_hub/v[123]') AND sheet_no = 1),
+WITH grid AS (
+    SELECT * FROM {{steps/sheet_rows}} WHERE regexp_full_match(folder, 'metering_hub/v[123]') AND sheet_no = 1
+),
 labels AS (
     SELECT file_id, col_no, day, row_number() OVER (PARTITION BY file_id, day ORDER BY col_no) AS hour_no,
            count(*) OVER (PARTITION BY file_id, day) AS day_hours

@@ -9,7 +9,8 @@ arrivals AS (
            last_value(if(is_market, file_id, NULL) IGNORE NULLS) OVER so_far AS market_file,
            last_value(if(is_market, NULL, file_id) IGNORE NULLS) OVER so_far AS imbalance_file
     FROM (
-        SELECT file_id, month_start, true AS is_market FROM market UNION SELECT file_id, month_start, false FROM imbalance
+        SELECT file_id, month_start, true AS is_market FROM market
+        UNION SELECT file_id, month_start, false FROM imbalance
     ) AS f JOIN landed_files USING (file_id)
     WHERE month_start NOT IN (SELECT month_start FROM price_months WHERE completed)
     WINDOW so_far AS (PARTITION BY month_start ORDER BY modified_utc, file_id)

@@ -19,5 +19,6 @@ windows AS (
     FROM clock_windows
 )
 SELECT row_number() OVER (ORDER BY request_id, day) AS correction_id, request_id, site_id, correction_type, factor,
-       level_kw, timezone('UTC', bounds[1])::DATE AS correction_date, bounds[1] AS from_utc, bounds[2] AS to_utc, is_valid
+       level_kw, timezone('UTC', bounds[1])::DATE AS correction_date,
+       bounds[1] AS from_utc, bounds[2] AS to_utc, is_valid
 FROM windows

@@ -1,4 +1,6 @@
-WITH counts AS (SELECT site_id, month_start, revision, count(*)::INT AS found FROM {{steps/stored_readings}} GROUP BY ALL),
+WITH counts AS (
+    SELECT site_id, month_start, revision, count(*)::INT AS found FROM {{steps/stored_readings}} GROUP BY ALL
+),
 lengths AS (SELECT month_start, count(*)::INT AS expected_hours FROM {{steps/calendar}} GROUP BY ALL),
 used AS (SELECT DISTINCT site_id, month_start, yield_version FROM {{steps/yields}})
 SELECT site_id, month_start, revision, coalesce(found, 0) AS n_hours, expected_hours,

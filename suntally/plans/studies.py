@@ -41,7 +41,8 @@ def accuracy_daily(spark, data_dir, out_dir=None, *, year=None, month=None, site
 def buyer_forecast_accuracy(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Daily accuracy of the forecast on the buyer's books, and in how many hours it is not the one submitted."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    pairs = align_actual_forecast(align(run.metered(), run.forecast("real"), run.buyer_series()), named(*buyer.SCENARIOS))
+    hours = align(run.metered(), run.forecast("real"), run.buyer_series())
+    pairs = align_actual_forecast(hours, named(*buyer.SCENARIOS))
     differing = F.count_if(~F.col("forecast_kwh").eqNullSafe(F.col("real_kwh"))).alias("differing_hours")
     return (
         settlement.accuracy_daily(pairs, differing)

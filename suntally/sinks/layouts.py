@@ -41,7 +41,8 @@ LAYOUTS = {
     "meter_points": Layout(f"{INPUT_SCHEMAS['meter_points']}, load_no INT", "load_no"),
     "meter_facts": Layout(
         """date_id INT, serial_number STRING, channel INT, site_id BIGINT, metering_point_id BIGINT,
-        availability_utc TIMESTAMP, daily_total DECIMAL(15,3), sub_hourly_values ARRAY<DECIMAL(15,3)>, file_id BIGINT""",
+        availability_utc TIMESTAMP, daily_total DECIMAL(15,3), sub_hourly_values ARRAY<DECIMAL(15,3)>,
+        file_id BIGINT""",
         "date_id",
     ),
     "corrections": Layout(

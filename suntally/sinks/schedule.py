@@ -31,7 +31,8 @@ def schedule_lines(real: DataFrame, sites: DataFrame) -> DataFrame:
 
     consumption = _plant_line(CONSUMPTION_SUFFIX, F.transform("hours", lambda kwh: -split_by_sign(kwh)[1]))
     generation = _plant_line(GENERATION_SUFFIX, F.transform("hours", lambda kwh: split_by_sign(kwh)[0]))
-    body = plants.join(documents, DOCUMENT).select("*", F.posexplode(F.array(consumption, generation)).alias("side", "text"))
+    sides = F.posexplode(F.array(consumption, generation)).alias("side", "text")
+    body = plants.join(documents, DOCUMENT).select("*", sides)
     header = F.format_string(HEADER_FORMAT, F.month("local_date"), F.dayofmonth("local_date"), "legal_entity")
     return stack(
         _lines(documents, F.lit(1), header),

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from suntally.session import checkpoint
 from suntally.sinks import folders
@@ -19,6 +19,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves everything else in the folder alone."""
+    if not partition_by:
+        raise ValueError("Without partition columns, the writer would replace the whole folder")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
 
 
@@ -124,10 +126,16 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.compact:
             rows = rows.hint("rebalance", *self.partition_by)
-        partition_writer(rows.select(*self.schema.names), self.partition_by).parquet(folder)
+        self._writer(rows).parquet(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Computed figures rarely repeat, so building a dictionary for them would only cost time."""
+        figures = (field.name for field in self.schema if isinstance(field.dataType, DoubleType))
+        plain = {f"parquet.enable.dictionary#{name}": False for name in figures}
+        return partition_writer(rows.select(*self.schema.names), self.partition_by).options(**plain)
 
     def _swap_in(self, staged: str) -> None:
-        partition_writer(self._scan(staged), self.partition_by).parquet(self.path)
+        self._writer(self._scan(staged)).parquet(self.path)
         folders.touch(self.spark, f"{staged}/_SWAPPED")
 
     def _finish_interrupted_merge(self) -> None:
@@ -141,7 +149,8 @@ class StoredTable:
     def _file_per_partition(self, where: Column) -> set[tuple[tuple, str]]:
         """File names are unique to the job that wrote them, so an unchanged name means an unchanged partition."""
         files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_name")
-        return {(tuple(row[:-1]), row[-1]) for row in files.groupBy(*self.partition_by).agg(F.min("file_name")).collect()}
+        first_files = files.groupBy(*self.partition_by).agg(F.min("file_name")).collect()
+        return {(tuple(partition), name) for *partition, name in first_files}
 
     def _within(self, partitions: set[tuple]) -> Column:
         names = sorted("/".join(map(str, partition)) for partition in partitions)

@@ -30,10 +30,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def as_landed_files(files: DataFrame) -> DataFrame:
     """Listed files in the layout of ``landed_files``: text as ``body``, a workbook as both ``sheets`` and ``xlsx``."""
     name = F.col("file_name")
-    typed = files.withColumns(
-        {"body": F.when(name.rlike(TEXT_ENDINGS), _text()), "xlsx": F.when(name.rlike(WORKBOOK_ENDING), F.col("content"))}
-    )
-    sheets = _sheets(decode_workbooks(typed.where(name.rlike(WORKBOOK_ENDING))))
+    body, xlsx = F.when(name.rlike(TEXT_ENDINGS), _text()), F.when(name.rlike(WORKBOOK_ENDING), F.col("content"))
+    typed = files.withColumns({"body": body, "xlsx": xlsx})
+    sheets = _sheets(decode_workbooks(typed))
     return typed.join(sheets, "file_id", "left").select(
         "file_id", "folder", "file_name", "modified_utc", "body", "sheets", "xlsx"
     )

@@ -7,9 +7,9 @@ come from ``posexplode``, and the parallelism comes from the number of files.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.text import split_lines
-from suntally.sources.findings import Parsed, finding
 
 DELIVERY_ORDER = ["modified_utc", "file_id"]
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions.text import QUANTITY_PATTERN, is_blank, parse_date
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import body_lines, in_folder, with_parsed
 
 FOLDER = "meter"

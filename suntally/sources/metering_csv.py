@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import is_blank, leading_date, month_of_folder, parse_quantity, site_of_file
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import align_by_position, below_folder, body_lines, with_parsed
 
 FOLDER = "metering_csv"

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import is_blank, leading_date, lookup, parse_whole_or_zero
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, sheet_rows, with_parsed
 
 REVISION_OF_FOLDER = {"metering_hub/v1": 1, "metering_hub/v2": 2, "metering_hub/v3": 3}
@@ -34,8 +34,9 @@ def ingest_metering_wide(files: DataFrame) -> Parsed:
         )
         return F.struct(column["ts_utc"].alias("ts_utc"), *energies)
 
-    rows = spread(codes.rows.join(columns.rows, "file_id"), "file_id", "zv_code").select(
-        "file_id", "modified_utc", "revision", "zv_code", "month_start", F.transform("columns", read_hour).alias("hours")
+    code_months = spread(codes.rows.join(columns.rows.hint("shuffle_hash"), "file_id"), "file_id", "zv_code")
+    rows = code_months.withColumn("hours", F.transform("columns", read_hour)).select(
+        "file_id", "modified_utc", "revision", "zv_code", "month_start", "hours"
     )
     return Parsed(rows, together(columns.findings, codes.findings))
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import ISO_DATE, is_blank, lookup, month_of_file, parse_date, parse_price
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, sheet_rows, with_parsed
 
 MARKET_FOLDER = "market_prices"

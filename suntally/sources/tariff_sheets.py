@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions.clock import quarter_bounds
 from suntally.functions.text import parse_price
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import DELIVERY_ORDER, cell, in_folder, sheet_rows
 
 FOLDER = "tariffs"

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions.text import parse_quantity
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import in_folder, numbered, with_parsed
 
 FILE_PATTERN = r"^(\d+)_(\d+)_\d{8}\.json\z"

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import is_blank, parse_quantity
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import body_lines, with_parsed
 
 # Minutes to add to the times of a file that is not stamped mid-hour, under the two conventions in use.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import is_blank, month_of_folder, parse_quantity
 from suntally.operators.ranking import latest_per_key
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding, together
 from suntally.sources.inbox import DELIVERY_ORDER, below_folder, body_lines, match_sites, with_parsed
 
 LINE_SCHEMA = "start STRING, end STRING, power_kw STRING"
@@ -43,7 +43,8 @@ def ingest_vendor_quarter_hour(files: DataFrame, sites: DataFrame) -> Parsed:
         .groupBy(*SERIES, "ts_utc")
         .agg(F.coalesce(F.max("energy_kwh"), F.lit(0)).cast("decimal(18,5)").alias("forecast_kwh"))
     )
-    return Parsed(rows, together(matched.findings, finding(lines.where(~readable), "unreadable line", "line_no", "line")))
+    rejected = finding(lines.where(~readable), "unreadable line", "line_no", "line")
+    return Parsed(rows, together(matched.findings, rejected))
 
 
 def resample_quarter_hour(quarters: DataFrame) -> DataFrame:

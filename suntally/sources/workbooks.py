@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from suntally.findings import Parsed, finding
 from suntally.session import spread
-from suntally.sources.findings import Parsed, finding
 
 # Tasks carry the decoder with them, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

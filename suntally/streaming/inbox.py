@@ -52,7 +52,7 @@ def stream_revisions(spark, data_dir, out_dir=None, *, every=None, files_per_bat
 def _affected_months(run: Run, files: DataFrame) -> DataFrame:
     """The plant-months whose settlement these files can have changed.
 
-    They are read off the updated store, which names the file behind each revision, so a repeated batch finds them again.
+    The updated store names the file behind each revision, so a repeated batch finds the same months again.
     """
     months = run.metering_months()
     sources = F.array(*(f"delivery_v{revision}.file_id" for revision in metering.SETTLEMENT_REVISIONS))
@@ -74,4 +74,5 @@ def _restate(run: Run, results: StoredTable, affected: DataFrame) -> None:
     history = run.metering_months(run.scope.with_history()).join(affected, "site_id", "semi")
     series = (metering.scenario_naive(history), run.forecast("real", "raw"))
     hours = align(*(each.join(affected, SITE_MONTH, "semi") for each in series))
-    results.replace(daily_statement(hours, run.prices(), run.terms("legal_entity"), named(*STANDARD)), affected, SITE_MONTH)
+    days = daily_statement(hours, run.prices(), run.terms("legal_entity"), named(*STANDARD))
+    results.replace(days, affected, SITE_MONTH)

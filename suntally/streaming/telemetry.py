@@ -55,7 +55,8 @@ def refresh_live_mart(run: Run, samples: DataFrame, batch_no: int) -> None:
     real = scan_forecast(run.table("forecasts").where(on_touched_dates).join(touched, SITE_DAY, "semi"), "real")
     hours = align(live.select(*SITE_HOUR, "live_kwh"), real)
     rows = operations_mart(hours.withColumnsRenamed({"live_kwh": "yield_kwh", "real_kwh": "forecast_kwh"}), run.sites())
-    run.store("live_mart").replace(rows.withColumn("local_date", clock.local_date("ts_utc")), touched, ["site", "local_date"])
+    rows = rows.withColumn("local_date", clock.local_date("ts_utc"))
+    run.store("live_mart").replace(rows, touched, ["site", "local_date"])
 
 
 def _batch_totals(samples: DataFrame, batch_no: int) -> DataFrame:
@@ -65,7 +66,7 @@ def _batch_totals(samples: DataFrame, batch_no: int) -> DataFrame:
 
 
 def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add a batch's totals to the stored ones. Each hour names the last batch in it, so a repeated batch adds nothing."""
+    """Add a batch's totals to the stored ones. Each hour names its last batch, so a repeated one adds nothing."""
     unseen = new.join(stored, [*DEVICE_HOUR, "batch_no"], "anti")
     return (
         stored.unionByName(unseen)

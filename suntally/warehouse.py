@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from suntally.findings import FINDINGS_SCHEMA
 from suntally.session import fresh_folder
 from suntally.sinks import folders
 from suntally.sinks.layouts import LAYOUTS, OPENING_PARTITIONS
 from suntally.sinks.tables import StoredTable, partition_writer
-from suntally.sources.findings import FINDINGS_SCHEMA
 from suntally.sources.schemas import INPUT_SCHEMAS
 
 ARCHIVE_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP"

@@ -103,7 +103,9 @@ def update(site_id: int, day: date, version: int, hours: list | None, mwh: list
     return {"site_id": site_id, "local_date": day, "update_version": version, **lists}
 
 
-def vintage(vintage_id: int, issued: datetime, body: str | None, site_id: int = 1, from_date: date | None = None) -> dict:
+def vintage(
+    vintage_id: int, issued: datetime, body: str | None, site_id: int = 1, from_date: date | None = None
+) -> dict:
     names = {"supplier": "sunny", "file_name": f"{vintage_id}.csv"}
     times = {"from_date": from_date or issued.date(), "issued_utc": issued}
     return {"vintage_id": vintage_id, "site_id": site_id, **names, **times, "body": body}
@@ -196,9 +198,13 @@ def workbook(sheets: dict[str, list[list]], inline: bool = False) -> bytes:
 def workbook_from_xml(sheet_rows: dict[str, str], shared_strings: str = "") -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    parts = [("worksheet", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>") for rows in sheet_rows.values()]
+    parts = [
+        ("worksheet", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>") for rows in sheet_rows.values()
+    ]
     parts.append(("sharedStrings", f"<sst {main}>{shared_strings}</sst>"))
-    parts.append(("styles", f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'))
+    parts.append(
+        ("styles", f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+    )
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheet_rows))
     links = "".join(
         f'<Relationship Id="r{n}" Type="{relation}/{kind}" Target="part{n}.xml"/>' for n, (kind, _) in enumerate(parts)

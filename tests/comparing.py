@@ -63,5 +63,9 @@ def without_placeholder_ids(rows: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
+    exact = [
+        field.name
+        for field in table.schema
+        if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
+    ]
     return table.sort_by([(name, "ascending") for name in exact])

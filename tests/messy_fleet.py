@@ -19,6 +19,7 @@ NAMES = ["Alder", "alder", "Birch_2", "Явір", ' Elm, "old"', "Fir.1", "Oak"]
 UNREGISTERED = 99
 SITE_IDS = [*range(1, len(NAMES) + 1), UNREGISTERED]
 NOT_NUMBERS = [None, "", "-", "NaN", "1e3", " 5", "+5", "1.", ".5", "1.23456", "9" * 20, "n/a"]
+JUNK_LINES = ["", "# note", "#5;x;10:30;01.04.2024", "31.02.2024;10:00;5", "cut off"]
 SERIALS = ["11111111", "22222222", "01234567", "555"]
 
 
@@ -139,7 +140,9 @@ class MessyFleet:
             for data_type in (REAL, RAW, REAL.upper()):
                 for day in self.some(span, 0.9):
                     energies = self.holed([self.kwh() + self.pick(0, 0, 0.75, -0.5) for _ in range(25)])
-                    yield from self.some(make.forecast(site_id, day, energies, data_type, units=self.pick("MWh", None)), 0.97)
+                    yield from self.some(
+                        make.forecast(site_id, day, energies, data_type, units=self.pick("MWh", None)), 0.97
+                    )
 
     def forecast_updates(self):
         for _ in range(150):
@@ -150,7 +153,9 @@ class MessyFleet:
             yield make.update(self.pick(*SITE_IDS), day, self.pick(-1, 0, 0, 1, 1, 2), *self.holed([hours, mwh]))
 
     def vintages(self):
-        clock_times = [time(14, 15), time(14, 14, 59, 999999), time(22), time(22, 15), time(0), time(5, 20), time(10, 10)]
+        clock_times = [
+            time(14, 15), time(14, 14, 59, 999999), time(22), time(22, 15), time(0), time(5, 20), time(10, 10)
+        ]
         headers = [["Date", "Time", "PVOUT"]] * 6 + [["PVOUT", "X", "Time", "Date"], ["Date", "Time", "pvout"]]
         for vintage_id in self.shuffled(range(1, 330)):
             day = self.pick(*BUSY_DAYS) - timedelta(days=self.pick(0, 1, 2))
@@ -160,12 +165,14 @@ class MessyFleet:
                 at = start + timedelta(hours=hour, minutes=30 * self.chance(0.02))
                 fields = {"Date": f"{at:%d.%m.%Y}", "Time": f"{at:%H:%M}", "PVOUT": self.number_text() or ""}
                 lines.append(";".join(fields.get(name, "x") for name in header))
-            for junk in ["", "# note", "#5;x;10:30;01.04.2024", "31.02.2024;10:00;5", f"{day:%d.%m.%Y};24:00;5", "cut off"]:
+            for junk in [*JUNK_LINES, f"{day:%d.%m.%Y};24:00;5"]:
                 lines.insert(self.pick(0, 3, len(lines)), junk)
             body = self.text(["#Date;Time;PVOUT", "", ";".join(header), *lines, f"{day:%d.%m.%Y};09:30"])
             issued = datetime.combine(day, self.pick(*clock_times), timezone.utc)
             from_date = day + timedelta(days=self.pick(0, 0, 0, -1, 1, 2, 30))
-            yield make.vintage(vintage_id, issued, self.pick(None, "", *[body] * 15), self.pick(*SITE_IDS[1:]), from_date)
+            yield make.vintage(
+                vintage_id, issued, self.pick(None, "", *[body] * 15), self.pick(*SITE_IDS[1:]), from_date
+            )
 
     def devices(self):
         names = ["Inverter 1", "Inverter 2", "Meter out", "Meter out", "Inverter out", "inverter 3", "Meter out ", None]
@@ -226,7 +233,9 @@ class MessyFleet:
             rows = [[label, *(self.number_text() for _ in cells)] for label in self.shuffled(self.some(labels))]
             good = make.hub_file(0, self.pick(1, 1, 2, 2, 3, 3, 4), covered, rows)
             header, *body = good["sheets"][0]["grid"]
-            yield self.file(good["folder"], "hub.xlsx", {"Data": [self.holed(header, 0.005), None, *body], "Copy": [header]})
+            yield self.file(
+                good["folder"], "hub.xlsx", {"Data": [self.holed(header, 0.005), None, *body], "Copy": [header]}
+            )
 
     def price_files(self):
         for month in [*MONTHS, date(2023, 3, 1)] * 3:
@@ -244,10 +253,14 @@ class MessyFleet:
     def tariff_files(self):
         for quarter in ["1_2024", "1_2024", "2_2024", "4_2023", "5_2024"]:
             rows = [[self.pick(*NAMES, "Alder ", None), self.number_text(0.3)] for _ in range(9)]
-            yield self.file("tariffs", f"green_tariff_{quarter}.xlsx", {"Other": rows, "Sheet1": [*rows, None, ["Oak"]]})
+            yield self.file(
+                "tariffs", f"green_tariff_{quarter}.xlsx", {"Other": rows, "Sheet1": [*rows, None, ["Oak"]]}
+            )
 
     def curtailment_files(self):
-        dates = [*map(str, [make.LONG_DAY, make.SHORT_DAY, date(2023, 12, 31), *SPRING[:2]]), "2024-02-30", "later", None]
+        dates = [
+            *map(str, [make.LONG_DAY, make.SHORT_DAY, date(2023, 12, 31), *SPRING[:2]]), "2024-02-30", "later", None
+        ]
         for _ in range(4):
             names = [self.pick(*NAMES, "Ash", None) for _ in range(6)]
             sheets = {
@@ -274,7 +287,9 @@ class MessyFleet:
             yield self.file(folder, f"prognosis_{self.pick('Alder', 'Birch_2', 'Явір', 'Ash')} x.csv", body)
 
     def telemetry_files(self):
-        times = ["2024-03-30T10:05:00"] * 4 + ["2024-03-10T02:30:00", "2024-03-30 10:05:00", "2024-02-30T10:05:00", 5, None]
+        times = ["2024-03-30T10:05:00"] * 4 + [
+            "2024-03-10T02:30:00", "2024-03-30 10:05:00", "2024-02-30T10:05:00", 5, None
+        ]
         powers = [41.5, 7, -0.125, 1e-7, "41.5", "x", "1e3", None, True, [1], {"kW": 1}]
         for device_id in range(16):
             records = [{"time_metric": self.pick(*times), "Active power, kW": self.pick(*powers)} for _ in range(9)]
@@ -293,7 +308,10 @@ class MessyFleet:
             month = self.pick(MONTHS[0], MONTHS[-2])
             sheets = {
                 sheet: [["Plant", "Day"]]
-                + [["x", f"{day:%d.%m.%Y}", *self.ragged([self.kwh() / 1000 for _ in stamps(day)])] for day in _days_of(month)]
+                + [
+                    ["x", f"{day:%d.%m.%Y}", *self.ragged([self.kwh() / 1000 for _ in stamps(day)])]
+                    for day in _days_of(month)
+                ]
                 for sheet in ("Остаточний прогноз", "Остаточний прогноз з обмеженням")
             }
             content = make.workbook(sheets, inline=self.chance(0.5))[: self.pick(None, None, None, 300)]

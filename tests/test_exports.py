@@ -50,7 +50,8 @@ def test_exporting_one_range_keeps_the_files_of_another(spark, small_fleet, tmp_
 def test_prices_are_written_in_time_order_and_can_be_had_in_euros(spark, tmp_path):
     month = make.price_month(stamps(DAY), [2000] * 24, [1000] * 24, uah_per_eur=40)
     data = make.write_tables(tmp_path / "data", price_months=[month])
-    assert set(values(series.price_history(spark, data, tmp_path, in_euros=True), "dam", "positive_price")) == {(50, 23.75)}
+    in_euros = series.price_history(spark, data, tmp_path, in_euros=True)
+    assert set(values(in_euros, "dam", "positive_price")) == {(50, 23.75)}
     lines = only_file(tmp_path / "exports/price_history_eur/month_start=2024-03-01").read_text().splitlines()
     assert [row["ts_utc"] for row in csv.DictReader(lines)] == [str(at) for at in stamps(DAY)]
 

@@ -3,6 +3,8 @@
 import random
 from datetime import date
 
+import pytest
+
 from suntally.operators.joins import asof_join, valid_on
 from suntally.operators.portfolios import resolve_portfolios
 from suntally.operators.ranking import assign_ids
@@ -51,19 +53,33 @@ def test_interval_join(spark):
 
 
 def test_ids_are_consecutive_across_many_ranges(spark):
-    rows = spark.range(0, 200_000, numPartitions=5).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "xxhash64(id) AS tie")
+    rows = spark.range(0, 200_000, numPartitions=5).selectExpr(
+        "if(id % 3 = 0, 7, id % 50) AS key", "xxhash64(id) AS tie"
+    )
     numbered = assign_ids(rows, "id", ["key", "tie"], after=10)
     assert numbered.rdd.getNumPartitions() > 1
     assert [number for *_, number in values(numbered, "key", "tie", "id")] == list(range(11, 200_011))
     assert assign_ids(rows.limit(0), "id", ["key"]).count() == 0
 
 
-def test_portfolios_resolve_through_a_long_cycle_with_a_shortcut(spark):
+@pytest.mark.parametrize("budget", [200, 1_000_000])
+def test_portfolios_resolve_through_a_long_cycle_with_a_shortcut(spark, budget):
     length = 40
     ring = [(f"p{n}", f"p{(n + 1) % length}") for n in range(length)]
     members = [*ring, ("p2", "p30"), ("p5", "p5"), (f"p{length - 1}", "Alder"), ("empty", "nobody")]
     resolved = resolve_portfolios(
         spark.createDataFrame(members, "portfolio string, member string"),
         make.table(spark, "sites", [make.site(1, "Alder")]),
+        shortcut_budget=budget,
     )
-    assert dict(values(resolved, "portfolio", "depth")) == {f"p{n}": 13 - n if n <= 2 else length - n for n in range(length)}
+    assert dict(values(resolved, "portfolio", "depth")) == {
+        f"p{n}": 13 - n if n <= 2 else length - n for n in range(length)
+    }
+
+
+def test_a_hub_between_many_portfolios_does_not_pair_them_all(spark):
+    many = spark.range(50_000)
+    lines = ["concat('above', id), 'hub'", "'hub', concat('below', id)", "concat('below', id), 'Alder'"]
+    members = many.selectExpr(f"stack(3, {', '.join(lines)}) AS (portfolio, member)")
+    resolved = resolve_portfolios(members, make.table(spark, "sites", [make.site(1, "Alder")]))
+    assert values(resolved.groupBy("depth").count(), "depth", "count") == [(1, 50_000), (2, 1), (3, 50_000)]

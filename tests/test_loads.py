@@ -43,7 +43,9 @@ def test_instalments_in_any_order_with_a_stop_between_equal_one_load(spark, mess
     data = make.write_tables(tmp_path / "data", **messy_tables | {"landed_files": files[::2]})
 
     def load_all() -> list[DataFrame]:
-        return concurrently(spark, *(lambda load=load: load(spark, data, tmp_path / load.__name__) for load in STATEMENTS))
+        return concurrently(
+            spark, *(lambda load=load: load(spark, data, tmp_path / load.__name__) for load in STATEMENTS)
+        )
 
     with stopping_before_files_are_archived():
         load_all()
@@ -98,13 +100,16 @@ def test_placeholders_get_new_distinct_ids_once(spark, messy_tables, messy_fleet
 
 
 def test_meter_facts_of_the_realistic_fleet(spark, fleet):
-    assert_same_rows(without_placeholder_ids(loads.load_meter_facts(spark, fleet), fleet), from_sql("steps/meter_facts", fleet))
+    assert_same_rows(
+        without_placeholder_ids(loads.load_meter_facts(spark, fleet), fleet), from_sql("steps/meter_facts", fleet)
+    )
 
 
 def test_corrections_are_appended_once_and_can_be_withdrawn(spark, tmp_path):
     first = make.request(5, "Alder", "2024-01-01 10:00", "2024-01-03 12:00")
     second = make.request(2, "Alder", "2024-03-31 03:30", "2024-03-31 05:00")
-    for step, requests in enumerate([[first], [first | {"is_valid": False}, second, make.request(9, "Ash", None, None)]]):
+    misspelt = make.request(9, "Ash", None, None)
+    for step, requests in enumerate([[first], [first | {"is_valid": False}, second, misspelt]]):
         data = make.write_tables(tmp_path / f"data{step}", sites=[make.site(1, "Alder")], correction_requests=requests)
         stored = loads.record_corrections(spark, data, tmp_path)
     assert values(stored, "correction_id", "from_utc", "to_utc", "is_valid") == [

@@ -48,8 +48,9 @@ def test_fourteen_scenarios_share_one_scan_and_one_shuffle_of_the_hours(session,
 def test_the_scope_and_the_needed_columns_reach_the_scans(session, fleet):
     name = Run(session, fleet).sites().where("site_id = 3").first().site
     plan = plan_of(series.forecast_scenarios(session, fleet, year=2024, month=3, sites=[name]))
-    for pushed in ("GreaterThanOrEqual(local_date,2024-03-01)", "LessThanOrEqual(month_start,2024-03-31)", "In(data_type"):
-        assert pushed in plan
+    assert "GreaterThanOrEqual(local_date,2024-03-01)" in plan
+    assert "LessThanOrEqual(month_start,2024-03-31)" in plan
+    assert "In(data_type" in plan
     assert plan.count("EqualTo(site_id,3)") == 2
     assert "generation_v3" not in plan and "units" not in plan
 

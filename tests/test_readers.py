@@ -59,7 +59,9 @@ def test_meter_lines_without_a_channel_are_counted_off(spark):
     files = [make.meter_file(1, DAY, lines), make.landed(2, "meter", "meter310224000000.txt", "x")]
     parsed = ingest_meter_files(inbox(spark, *files, make.landed(3, "meter", "meter150324000000.txt", None)))
     assert values(parsed.rows, "line_no", "channel") == [(2, 1), (3, 2), (4, 3), (5, 4), (6, 1)]
-    assert problems(parsed) == [(1, "no such channel"), (1, "unreadable line"), (2, "unexpected file name"), (3, "empty file")]
+    assert problems(parsed) == [
+        (1, "no such channel"), (1, "unreadable line"), (2, "unexpected file name"), (3, "empty file")
+    ]
 
 
 def test_which_of_repeated_meter_lines_counts(spark):

@@ -42,8 +42,9 @@ def test_real_files_are_landed_once_per_delivery_and_can_be_read(spark, tmp_path
 
 def test_a_logbook_is_joined_to_the_archived_files(spark, tmp_path):
     put(tmp_path / "sunny" / "1.csv", b"text")
-    logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in (1, 2)]).drop("body")
-    assert values(as_vintages(logbook, list_files(spark, str(tmp_path))), "vintage_id", "body") == [(1, "text"), (2, None)]
+    logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in (1, 2)])
+    vintages = as_vintages(logbook.drop("body"), list_files(spark, str(tmp_path)))
+    assert values(vintages, "vintage_id", "body") == [(1, "text"), (2, None)]
 
 
 def test_the_command_line_runs_a_job(spark, messy_fleet, tmp_path, capsys):

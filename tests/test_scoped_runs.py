@@ -4,7 +4,6 @@ from datetime import date
 
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from suntally.plans import marts, reports, series, settle, studies
 from tests import builders as make
@@ -65,7 +64,9 @@ def test_a_date_range_can_cut_through_months(spark, messy_fleet):
 
 def test_the_mart_can_be_built_in_pieces(spark, messy_fleet, tmp_path):
     marts.mart_power_meter(spark, messy_fleet, tmp_path, year=2023)
-    assert_same_rows(marts.mart_power_meter(spark, messy_fleet, tmp_path, year=2024), from_sql("mart_power_meter", messy_fleet))
+    assert_same_rows(
+        marts.mart_power_meter(spark, messy_fleet, tmp_path, year=2024), from_sql("mart_power_meter", messy_fleet)
+    )
 
 
 def test_the_intraday_refresh_of_a_stored_mart_can_be_repeated(spark, messy_fleet, tmp_path):

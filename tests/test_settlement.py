@@ -78,7 +78,9 @@ def figures_of(spark, groups: list[list[tuple[int, int]]], **options) -> list:
         for stamp, (actual, forecast) in zip(stamps(make.LONG_DAY), pairs)
     ]
     pairs = spark.createDataFrame(rows, "id int, local_date date, ts_utc timestamp, yield_kwh long, forecast_kwh long")
-    return sorted(settlement.accuracy_metrics(settlement.forecast_error(pairs, **options), ["id", "local_date"]).collect())
+    return sorted(
+        settlement.accuracy_metrics(settlement.forecast_error(pairs, **options), ["id", "local_date"]).collect()
+    )
 
 
 def test_r2_where_the_formula_is_undefined_or_ill_conditioned(spark):
@@ -126,7 +128,9 @@ def test_a_revision_is_chosen_for_the_whole_month(spark):
 
 
 def test_the_naive_forecast_counts_rows_across_short_and_missing_months(spark):
-    spans = [stamps(*make.days(date(2023, 10, 1), 2)), stamps(date(2023, 11, 5))[:3], stamps(DAY, DAY + timedelta(days=1))]
+    spans = [
+        stamps(*make.days(date(2023, 10, 1), 2)), stamps(date(2023, 11, 5))[:3], stamps(DAY, DAY + timedelta(days=1))
+    ]
     counter = iter(range(1000))
     months = [make.metered(1, hours, v1=[next(counter) for _ in hours]) for hours in spans]
     naive = metering.scenario_naive(make.table(spark, "metering_months", months))

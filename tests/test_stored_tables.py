@@ -17,7 +17,9 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows) -> StoredTable:
-    stored = StoredTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["part"], lambda: rows((1, "a", 1), (2, "b", 1)))
+    stored = StoredTable(
+        spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["part"], lambda: rows((1, "a", 1), (2, "b", 1))
+    )
     stored.upsert(rows((3, "c", 2)), ["id"])
     return stored
 
@@ -60,5 +62,7 @@ def test_a_swap_that_stopped_halfway_is_completed(table, rows, tmp_path, monkeyp
 
 def test_a_merge_that_fails_while_computing_changes_nothing(table, rows):
     with pytest.raises(Exception, match="on purpose"):
-        table.merge(rows((2, "B", 1)), lambda stored, _: stored.withColumn("value", F.raise_error("on purpose").cast("string")))
+        table.merge(
+            rows((2, "B", 1)), lambda stored, _: stored.withColumn("value", F.raise_error("on purpose").cast("string"))
+        )
     assert content(table) == "abc"

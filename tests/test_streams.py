@@ -24,7 +24,7 @@ STREAMS = {
 
 @pytest.fixture(scope="module")
 def interrupted_streams(spark, messy_tables, tmp_path_factory):
-    """Each stream gets its rows shuffled into three batches and is stopped after the second, before that is recorded."""
+    """Each stream gets its rows in three shuffled batches and is stopped before the second is recorded as done."""
     stopped = set()
 
     def follow(run, job, stream, step, every):
@@ -48,7 +48,9 @@ def interrupted_streams(spark, messy_tables, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         for module in (forecasts, inbox, telemetry):
             patch.setattr(module, "follow", follow)
-        return {name: pool.submit(run_through, *case, tmp_path_factory.mktemp("stream")) for name, case in STREAMS.items()}
+        return {
+            name: pool.submit(run_through, *case, tmp_path_factory.mktemp("stream")) for name, case in STREAMS.items()
+        }
 
 
 @pytest.mark.parametrize("statement", STREAMS)

@@ -15,7 +15,9 @@ from tests.comparing import from_sql, values
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, fleet):
     regions = dict(values(spark.read.parquet(f"{fleet}/sites.parquet"), "site_id", "region"))
-    pairs = from_sql("forecast_scenarios", fleet).join(from_sql("steps/yields", fleet), ["site_id", "ts_utc"], join_type="inner")
+    pairs = from_sql("forecast_scenarios", fleet).join(
+        from_sql("steps/yields", fleet), ["site_id", "ts_utc"], join_type="inner"
+    )
     errors = defaultdict(list)
     for pair in pairs.to_pylist():
         group = regions[pair["site_id"]] or "unknown", pair["month_start"], pair["scenario"]
@@ -28,7 +30,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, fleet):
         n = len(exact)
         assert (row.n_hours, row.max_error_kwh) == (n, exact[-1])
         for q, value in [(0.5, row.p50_kwh), (0.9, row.p90_kwh), (0.99, row.p99_kwh)]:
-            assert exact[max(math.floor((q - 0.005) * n), 1) - 1] <= value <= exact[min(math.ceil((q + 0.005) * n), n - 1)]
+            lowest, highest = max(math.floor((q - 0.005) * n), 1), min(math.ceil((q + 0.005) * n) + 1, n)
+            assert exact[lowest - 1] <= value <= exact[highest - 1]
 
 
 def test_the_learned_correction_beats_the_raw_forecast_on_held_out_days(spark, fleet, tmp_path):
@@ -74,21 +77,28 @@ def matrix_cells(matrices, headers: list[str]) -> dict:
 
 
 def expected_cells(data_dir: str) -> dict:
-    return {(row["measure"], row["site"], row["ts_utc"]): row["ratio"] for row in from_sql("steps/ratio_cells", data_dir).to_pylist()}
+    return {
+        (row["measure"], row["site"], row["ts_utc"]): row["ratio"]
+        for row in from_sql("steps/ratio_cells", data_dir).to_pylist()
+    }
 
 
 def test_chosen_plants_head_the_columns_of_the_matrices(spark, messy_fleet):
     chosen = [' Elm, "old"', "Fir.1", "Явір"]
     matrices = reports.pivot_time_by_site(spark, messy_fleet, sites=chosen)
     assert matrices.columns == ["measure", "page_no", "ts_utc", "local_label", *chosen, "plants"]
-    assert matrix_cells(matrices, chosen) == {key: ratio for key, ratio in expected_cells(messy_fleet).items() if key[1] in chosen}
+    assert matrix_cells(matrices, chosen) == {
+        key: ratio for key, ratio in expected_cells(messy_fleet).items() if key[1] in chosen
+    }
 
 
 def test_a_fleet_wider_than_a_page_loses_no_plant(spark, tmp_path):
     data = make.write_tables(
         tmp_path,
         sites=[make.site(n, f"plant {n}") for n in range(60)],
-        forecasts=[row for n in range(60) for row in make.forecast(n, make.DAY, [n]) + make.forecast(n, make.DAY, [10], RAW)],
+        forecasts=[
+            row for n in range(60) for row in make.forecast(n, make.DAY, [n]) + make.forecast(n, make.DAY, [10], RAW)
+        ],
     )
     matrices = reports.pivot_time_by_site(spark, data)
     assert values(matrices, "page_no") == [1, 2, 3]

@@ -87,7 +87,9 @@ def test_the_buyers_forecast_comes_from_the_latest_readable_workbook(spark):
 
 def test_the_jobs_built_on_the_buyers_forecast_match_their_statements(spark, messy_fleet):
     hours = ingest.ingest_buyer_forecast(spark, messy_fleet).toArrow()
-    jobs = {"steps/buyer_accuracy": studies.buyer_forecast_accuracy, "steps/buyer_settlement": settle.settle_buyer_forecast}
+    jobs = {
+        "steps/buyer_accuracy": studies.buyer_forecast_accuracy, "steps/buyer_settlement": settle.settle_buyer_forecast
+    }
     for statement, job in jobs.items():
         expected = from_sql(statement, messy_fleet, buyer_hours=hours)
         assert expected.num_rows > 0
