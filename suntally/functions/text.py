@@ -62,8 +62,3 @@ def month_of_file(file_name: Column | str) -> Column:
 def month_of_folder(folder: Column | str, rest: str = "") -> Column:
     """The month of a folder like ``buyer/2024-03``; ``rest`` is a pattern for whatever follows the month."""
     return parse_date(F.regexp_extract(folder, rf"^[^/]+/(\d{{4}}-\d{{2}}){rest}\z", 1), "yyyy-MM")
-
-
-def lookup(table: dict, key: Column | str) -> Column:
-    """The entry of a short constant table; null for any other key."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.functions.text import lookup
+from suntally.functions.constants import lookup
 from suntally.operators.joins import valid_on
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
 from suntally.sources.inbox import DELIVERY_ORDER

@@ -8,6 +8,7 @@ from suntally.functions import clock
 from suntally.functions.imbalance import imbalance_prices
 from suntally.functions.numbers import price_in_mkop
 from suntally.operators.ranking import latest_per_key
+from suntally.session import broadcast_if_small
 from suntally.sources.inbox import DELIVERY_ORDER
 
 MARKETS = ["dam", "idm", "imsp"]
@@ -31,10 +32,10 @@ def scan_prices(price_months: DataFrame) -> DataFrame:
 def attach_prices(hours: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``local_date`` and the settlement prices in millikopecks per kWh. Hours without prices drop out.
 
-    A year has at most 8,784 prices, so Spark's own size check turns this into a broadcast join.
+    A year has at most 8,784 prices. Broadcasting them leaves the hours in their partitions.
     """
     in_mkop = (price_in_mkop(F.col(name)).alias(f"{name}_mkop") for name in SETTLEMENT_PRICES)
-    return hours.join(prices.select("ts_utc", "local_date", *in_mkop), "ts_utc")
+    return hours.join(broadcast_if_small(prices.select("ts_utc", "local_date", *in_mkop)), "ts_utc")
 
 
 def price_spreads(prices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from suntally.functions.constants import constant
 from suntally.session import checkpoint
 
 
@@ -30,7 +31,7 @@ def assign_ids(rows: DataFrame, name: str, order: Sequence[str], after: int = 0)
 
     starts = accumulate((part.size for part in ranges), initial=after + 1)
     offsets = {part["_range"]: start - part.first for part, start in zip(ranges, starts)}
-    by_range = F.expr(f"array({', '.join(f'{offsets.get(n, 0)}L' for n in range(max(offsets, default=0) + 1))})")
+    by_range = constant([offsets.get(number) for number in range(max(offsets, default=0) + 1)], "ARRAY<BIGINT>")
     return ranged.withColumn(name, F.col(name) + F.get(by_range, F.col("_range"))).drop("_range")
 
 

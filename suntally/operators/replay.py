@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.clock import DAY, HALF_HOUR, HOUR, MINUTE
+from suntally.functions.constants import constant
 from suntally.operators.joins import SITE_MONTH, asof_join
 from suntally.operators.sites import asof_base_load
 from suntally.session import checkpoint, spread
@@ -43,24 +44,23 @@ def cutoff_schedule(days: DataFrame, schedules: Schedules = SCHEDULES, gate: int
 
     A schedule's first cutoff fills the whole day. Later ones change only the stamps more than ``gate`` seconds away.
     """
-    plan = ", ".join(
-        f"struct({number}, {at}, {'CAST(NULL AS INT)' if reach is None else reach})"
-        for number, cutoffs in enumerate(schedules.values())
+    plan = [
+        {"schedule": name, "at": at, "reach": reach}
+        for name, cutoffs in schedules.items()
         for at, reach in _reaches(cutoffs, gate)
-    )
+    ]
     day_first = clock.nth_stamp("local_date", F.lit(1))
     bounded = days.withColumns({"day_first": day_first, "day_end": clock.day_end("local_date")})
     return (
-        bounded.select("*", F.expr(f"inline(array({plan}))").alias("number", "at", "reach"))
+        bounded.select("*", F.inline(constant(plan, "ARRAY<STRUCT<schedule: STRING, at: INT, reach: INT>>")))
         .withColumns(
             {
-                "schedule": F.get(F.lit(list(schedules)), F.col("number")),
                 "cutoff_utc": clock.utc_instant("local_date", F.col("at")),
                 "first_ts_utc": F.greatest("day_first", clock.utc_instant("local_date", F.col("reach"))),
             }
         )
         .where(F.col("first_ts_utc") < F.col("day_end"))
-        .select(*SCHEDULE_DAY, "cutoff_utc", "first_ts_utc")
+        .select(*days.columns, "schedule", "cutoff_utc", "first_ts_utc")
     )
 
 
@@ -96,6 +96,7 @@ def replay_forecast(
     """Per plant, schedule and hour, ``forecast_kwh`` from the last cutoff whose vintage has a value for that hour.
 
     A day whose first cutoff finds no vintage is left out. Only the files that some cutoff chose are parsed, each once.
+    Any further columns of ``days`` are carried through to its hours.
     """
     offers = checkpoint(_offers(asof_vintage(days, vintages, schedules, gate)))
     chosen = spread(vintages, "vintage_id").join(offers.select("vintage_id").hint("shuffle_hash"), "vintage_id", "semi")
@@ -105,7 +106,7 @@ def replay_forecast(
     offered = values.drop("site_id", "issued_utc").join(offers.hint("merge"), "vintage_id").where(affected)
     winners = (
         spread(offered, *SITE_MONTH)
-        .groupBy(*SITE_MONTH, "local_date", "schedule", "ts_utc")
+        .groupBy(*days.columns, "month_start", "schedule", "ts_utc")
         .agg(
             F.max("last_cutoff").alias("last_cutoff"),
             F.max_by("vintage_id", "last_cutoff").alias("vintage_id"),
@@ -116,22 +117,17 @@ def replay_forecast(
     return winners.withColumn("cutoff_utc", winning_cutoff).drop("last_cutoff")
 
 
-def add_base_load(replayed: DataFrame, days: DataFrame, sites: DataFrame, known_on: Column) -> DataFrame:
-    """Suppliers forecast generation only, so add the plant's own use to each hour in which there is none.
+def with_base_load(days: DataFrame, sites: DataFrame, known_on: Column) -> DataFrame:
+    """Give each plant-day the ``base_load_kwh`` that was on record on the date ``known_on``, or 0."""
+    load = asof_base_load(known_on, F.month("local_date")).alias("base_load_kwh")
+    return days.join(sites.select("site_id", "base_loads"), "site_id", "left").select(*days.columns, load)
 
-    ``known_on`` maps ``local_date`` to the date whose base load applies. The loads are looked up per day and joined
-    per month, which leaves the replayed hours in their partitions.
-    """
-    load = asof_base_load(known_on, F.month("local_date"))
-    loads = (
-        days.join(sites.select("site_id", "base_loads"), "site_id")
-        .groupBy("site_id", clock.month_of("local_date").alias("month_start"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("local_date", load))).alias("loads"))
-    )
+
+def add_base_load(replayed: DataFrame) -> DataFrame:
+    """Suppliers forecast generation only, so add the plant's own use to each hour in which there is none."""
     forecast = F.col("forecast_kwh")
-    idle_use = F.coalesce(F.when(forecast <= 0, F.try_element_at("loads", "local_date")), F.lit(0))
-    adjusted = replayed.join(loads, SITE_MONTH, "left")
-    return adjusted.withColumn("forecast_kwh", (forecast + idle_use).cast("decimal(15,3)")).drop("loads")
+    with_own_use = F.when(forecast <= 0, forecast + F.col("base_load_kwh")).otherwise(forecast)
+    return replayed.withColumn("forecast_kwh", with_own_use.cast("decimal(15,3)")).drop("base_load_kwh")
 
 
 def _offers(choices: DataFrame) -> DataFrame:
@@ -140,7 +136,7 @@ def _offers(choices: DataFrame) -> DataFrame:
     A later cutoff can choose from everything an earlier one could. So the cutoffs that choose a vintage are
     consecutive, ``last_cutoff`` ranks the vintages for all hours of the day, and only leading cutoffs can lack one.
     """
-    runs = choices.groupBy(*SCHEDULE_DAY, "vintage_id").agg(
+    runs = choices.groupBy(*choices.drop("cutoff_utc", "first_ts_utc").columns).agg(
         F.min("first_ts_utc").alias("first_ts_utc"), F.max("cutoff_utc").alias("last_cutoff")
     )
     is_opened = F.bool_and(F.col("vintage_id").isNotNull()).over(Window.partitionBy(*SCHEDULE_DAY))
@@ -150,13 +146,16 @@ def _offers(choices: DataFrame) -> DataFrame:
 
 def _last_cutoff_in_time(schedules: Schedules, gate: int) -> Column:
     """The last cutoff of a row's schedule that affects its stamp."""
-    elapsed = F.unix_seconds("ts_utc") - F.unix_seconds(clock.utc_instant("local_date"))
-    latest = F.lit(None)
-    for name, cutoffs in schedules.items():
-        (first, _), *later = _reaches(cutoffs, gate)
-        in_time = F.coalesce(*(F.when(elapsed >= reach, at) for at, reach in reversed(later)), F.lit(first))
-        latest = F.when(F.col("schedule") == name, in_time).otherwise(latest)
-    return clock.utc_instant("local_date", latest)
+    midnight_before = clock.utc_instant("local_date", -DAY)
+    hour = ((F.unix_seconds("ts_utc") - F.unix_seconds(midnight_before)) / HOUR).cast("int")
+    by_hour = {
+        name: [
+            max(at for at, reach in _reaches(cutoffs, gate) if reach is None or reach <= stamp)
+            for stamp in range(-DAY + HALF_HOUR, DAY, HOUR)
+        ]
+        for name, cutoffs in schedules.items()
+    }
+    return clock.utc_instant("local_date", constant(by_hour, "MAP<STRING, ARRAY<INT>>")[F.col("schedule")][hour])
 
 
 def _reaches(cutoffs: Sequence[int], gate: int) -> list[tuple[int, int | None]]:

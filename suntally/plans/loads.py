@@ -88,15 +88,18 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
     """
     run = Run(spark, data_dir, out_dir, period(year, month))
     inbox = run.inbox()
-    run.concurrently(
-        lambda: apply_price_files(run, inbox),
-        lambda: apply_tariff_files(run, inbox),
-        lambda: (apply_metering_csv_files(run, inbox), apply_metering_hub_files(run, inbox)),
-    )
 
-    before_loads = Run(spark, data_dir, dates=period(year, month))
-    previous = settlement.period_totals(before_loads.settled_real())
-    previous = previous.select(*SITE_MONTH, to_uah(F.col("cost_net_mkop")).alias("previous_cost_net_uah"))
+    def load_metering() -> None:
+        apply_metering_csv_files(run, inbox)
+        apply_metering_hub_files(run, inbox)
+
+    def settle_as_given() -> DataFrame:
+        totals = settlement.period_totals(Run(spark, data_dir, dates=period(year, month)).settled_real())
+        return checkpoint(totals.select(*SITE_MONTH, to_uah(F.col("cost_net_mkop")).alias("previous_cost_net_uah")))
+
+    previous, *_ = run.concurrently(
+        settle_as_given, load_metering, lambda: apply_price_files(run, inbox), lambda: apply_tariff_files(run, inbox)
+    )
     months = settlement.with_revenue(settlement.period_totals(run.settled_real(), "revision"), run.tariffs())
     figures = ["n_hours", "yield_kwh", "revenue_uah", "cost_net_uah", "star_uah"]
     statement = settlement.with_money_in_uah(months).select(*SITE_MONTH, metering.yield_version(), *figures)

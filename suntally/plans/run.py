@@ -94,10 +94,10 @@ class Run(Warehouse):
 
     def replay(self, *schedules: str, base_load_known_on: Column | None = None) -> DataFrame:
         """The replayed schedules with base load; by default the one in force on the first day of each month."""
-        days = self.forecast_days()
-        replayed = replay.replay_forecast(days, self.vintages(), {name: replay.SCHEDULES[name] for name in schedules})
         known_on = clock.month_of("local_date") if base_load_known_on is None else base_load_known_on
-        return replay.add_base_load(replayed, days, self.sites(), known_on)
+        days = replay.with_base_load(self.forecast_days(), self.sites(), known_on)
+        chosen = {name: replay.SCHEDULES[name] for name in schedules}
+        return replay.add_base_load(replay.replay_forecast(days, self.vintages(), chosen))
 
     def replayed_series(self, columns: dict[str, str]) -> DataFrame:
         """Replayed schedules in whole kWh, each in the column that ``columns`` names for it."""

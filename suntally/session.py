@@ -4,32 +4,50 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from suntally.sinks import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_BYTES = 8 * 2**20
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles more fragments than the default cache holds, so a stream would compile them anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Hourly series compress so well that one megabyte of shuffle output is already seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A row can be a whole file or a whole month, and the reader holds a batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A load compiles more fragments than the default cache holds, so a stream would compile them anew in every batch.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. They give the same results in any other session."""
-    builder = SparkSession.builder.appName("suntally").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs, which give the same results in any other.
+
+    ``TUNING`` yields to ``settings`` and to whatever the cluster or ``spark-submit`` has set.
+    """
+    builder = SparkSession.builder.appName("suntally").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism} if _is_local(spark) else {}
+    for key, value in (TUNING | per_core).items():
+        if not context.getConf().contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +58,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="suntally-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -70,6 +89,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(count or setting("spark.sql.shuffle.partitions")), *keys)
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Ask for a broadcast if the files behind the rows are within the limit; otherwise leave the join to Spark."""
+    files = rows.inputFiles()
+    sizes = accumulate(folders.size(rows.sparkSession, file) for file in files)
+    return F.broadcast(rows) if files and all(size <= limit for size in sizes) else rows
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that share no output at the same time, so that small writes do not leave the cluster idle.
 
@@ -78,3 +104,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -12,6 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, file_uri: str) -> int:
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(file_uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark reports it for the files below it."""
     file_system, location = _resolve(spark, path)
@@ -39,6 +44,6 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -52,7 +52,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            nothing = self.spark.range(0).select(*self._blank_columns(keep=[])).limit(0)
+            nothing = self.spark.range(1).select(*self._blank_columns(keep=[])).where(F.lit(False))
             return nothing.unionByName(self.opening(), allowMissingColumns=True) if self.opening else nothing
         self._finish_interrupted_merge()
         return self._scan(self.path).where(F.col(self._required_column).isNotNull()).select(*self.schema.names)

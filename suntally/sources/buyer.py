@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
+from suntally.functions.constants import lookup
 from suntally.functions.numbers import mwh_to_kwh
-from suntally.functions.text import DOTTED_DATE, lookup, month_of_folder, parse_date, site_of_file
+from suntally.functions.text import DOTTED_DATE, month_of_folder, parse_date, site_of_file
 from suntally.operators.joins import SITE_MONTH
 from suntally.operators.ranking import latest_per_key
 from suntally.sources.inbox import DELIVERY_ORDER, match_sites, numbered, wrong_day_length

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
-from suntally.functions.text import is_blank, leading_date, lookup, parse_whole_or_zero
+from suntally.functions.constants import lookup
+from suntally.functions.text import is_blank, leading_date, parse_whole_or_zero
 from suntally.session import spread
 from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, sheet_rows, with_parsed
 

@@ -12,7 +12,7 @@ from suntally.operators.scenarios import STANDARD, named
 from suntally.plans.loads import apply_meter_files, apply_metering_hub_files, apply_price_files
 from suntally.plans.run import Run
 from suntally.plans.settle import BY_MONTH_AND_SCENARIO, daily_statement
-from suntally.scope import Scope, month_end
+from suntally.scope import month_end
 from suntally.session import checkpoint
 from suntally.sinks.tables import StoredTable, distinct_values
 from suntally.sources import meter_files, metering_hub, price_sheets
@@ -70,7 +70,7 @@ def _restate(run: Run, results: StoredTable, affected: DataFrame) -> None:
     months = distinct_values(affected, "month_start")
     if not months:
         return
-    run.scope = Scope(min(months), month_end(max(months)))
+    run = Run(run.spark, run.data_dir, run.out_dir, (min(months), month_end(max(months))))
     history = run.metering_months(run.scope.with_history()).join(affected, "site_id", "semi")
     series = (metering.scenario_naive(history), run.forecast("real", "raw"))
     hours = align(*(each.join(affected, SITE_MONTH, "semi") for each in series))

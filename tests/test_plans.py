@@ -9,6 +9,7 @@ from suntally.operators.scenarios import STANDARD, named, scenario_scaled_positi
 from suntally.plans import series
 from suntally.plans.run import Run
 from suntally.plans.settle import daily_statement
+from suntally.session import broadcast_if_small
 from tests.builders import DAY
 
 LAZY_JOBS = """
@@ -29,11 +30,20 @@ def session(spark):
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)
-def test_a_job_needs_no_broadcast_product_single_task_or_python(session, fleet, job):
-    without_broadcasts = session.newSession()
-    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = plan_of(JOBS[job](without_broadcasts, fleet))
-    assert not re.findall(r"Broadcast\w+|CartesianProduct|SinglePartition|\w*Python\w*|\w*Arrow\w*", plan)
+def test_a_job_broadcasts_only_prices_and_has_no_product_single_task_or_python(session, fleet, job):
+    hints_only = session.newSession()
+    hints_only.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(JOBS[job](hints_only, fleet))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"ts_utc"}
+    assert not re.findall(r"NestedLoop|CartesianProduct|SinglePartition|Python|Arrow", plan)
+
+
+def test_the_broadcast_hint_depends_on_the_size(session, fleet):
+    prices = Run(session, fleet).prices()
+    assert broadcast_if_small(prices) is not prices
+    assert broadcast_if_small(prices, limit=1000) is prices
+    unknown_size = session.range(5)
+    assert broadcast_if_small(unknown_size) is unknown_size
 
 
 def test_fourteen_scenarios_share_one_scan_and_one_shuffle_of_the_hours(session, fleet):
