@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.operators.joins import SITE_MONTH, stack, to_long
-from suntally.operators.metering import REVISIONS, SETTLEMENT_REVISIONS, net_energy
+from suntally.operators.metering import SETTLEMENT_REVISIONS, net_energy
+from suntally.sources.schemas import REVISIONS
 
 USUAL_DAY = 24
 

@@ -9,15 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.functions.numbers import truncate
-from suntally.operators.joins import SITE_MONTH, stack
-from suntally.operators.ranking import latest_per_key
+from suntally.operators.joins import SITE_MONTH
 from suntally.session import spread
-from suntally.sources.inbox import DELIVERY_ORDER
-
-REVISIONS = (1, 2, 3)
-DIRECTIONS = ("generation", "consumption")
-READINGS = [f"{direction}_v{revision}" for direction in DIRECTIONS for revision in REVISIONS]
+from suntally.sources.schemas import DIRECTIONS, REVISIONS
 
 SETTLEMENT_REVISIONS = (2, 1)
 NEWEST_REVISION_FIRST = (3, 2, 1)
@@ -37,13 +31,12 @@ def select_revision(metering_months: DataFrame, preference: Sequence[int] = SETT
 
     Revisions are never mixed within a month. Both columns are null if none of them has an hour.
     """
-
-    def if_metered(revision: int) -> Column:
-        choice = F.array(F.struct(F.lit(revision).alias("revision"), net_energy(revision).alias("yields")))
-        return F.get(F.filter(choice, lambda candidate: F.array_max(candidate["yields"]).isNotNull()), 0)
-
-    chosen = F.coalesce(*map(if_metered, preference))
-    return metering_months.select(*SITE_MONTH, "timestamps_utc", F.inline(F.array(chosen)))
+    lists = metering_months.withColumns({f"v{revision}": net_energy(revision) for revision in preference})
+    candidates = (
+        F.when(F.array_max(f"v{n}").isNotNull(), F.struct(F.lit(n).alias("revision"), F.col(f"v{n}").alias("yields")))
+        for n in preference
+    )
+    return lists.select(*SITE_MONTH, "timestamps_utc", F.inline(F.array(F.coalesce(*candidates))))
 
 
 def scan_metered(metering_months: DataFrame, preference: Sequence[int] = SETTLEMENT_REVISIONS) -> DataFrame:
@@ -104,7 +97,7 @@ def yield_version() -> Column:
 
 def unpack_revisions(metering_months: DataFrame) -> DataFrame:
     """One row per plant, revision and hour that has a stamp and both directions."""
-    revisions = (F.struct(F.lit(n).alias("revision"), _stored_hours(n).alias("hours")) for n in REVISIONS)
+    revisions = (F.struct(F.lit(n).alias("revision"), stored_hours(n).alias("hours")) for n in REVISIONS)
     return (
         metering_months.select(*SITE_MONTH, "completed", F.inline(F.array(*revisions)))
         .select(*SITE_MONTH, "completed", "revision", F.inline("hours"))
@@ -113,87 +106,12 @@ def unpack_revisions(metering_months: DataFrame) -> DataFrame:
     )
 
 
-def pack_metering_months(readings: DataFrame) -> DataFrame:
-    """Pack the hours of each metering CSV, at most 745, into lists. One null voids its whole list."""
-    hour = F.struct("ts_utc", *(truncate(F.col(name)).alias(name) for name in READINGS))
-    packed = readings.groupBy("file_id", "modified_utc", "site", "month_start").agg(
-        F.sort_array(F.collect_list(hour)).alias("hours")
-    )
-    packed = packed.withColumn("timestamps_utc", F.col("hours.ts_utc"))
-    packed = packed.withColumns({name: _complete_or_empty(F.col("hours")[name]) for name in READINGS})
-    packed = packed.withColumns({f"total_v{n}": F.array_compact(net_energy(n)) for n in REVISIONS})
-    is_final = (F.size(f"total_v{REVISIONS[-1]}") > 0) & clock.reaches_month_end("timestamps_utc", "month_start")
-    return packed.withColumn("completed", is_final).drop("hours")
-
-
-def upsert_metering_month(stored: DataFrame, packed: DataFrame) -> DataFrame:
-    """Replace whole plant-months, completed or not, by the latest packed file that is newer than their last one."""
-    delivered = packed.select(
-        *SITE_MONTH, "completed", "timestamps_utc", *READINGS, F.struct(*DELIVERY_ORDER).alias("month_delivery")
-    )
-    both = stack(stored.withColumn("is_stored", F.lit(True)), delivered)
-    return latest_per_key(both, SITE_MONTH, ["month_delivery", "is_stored"]).drop("is_stored")
-
-
-def upsert_metering_revision(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Replace single revisions of plant-months by the ``hours`` of their latest delivery; other revisions stay.
-
-    Each revision remembers the delivery it came from, so the order in which deliveries are merged does not matter.
-    The latest delivery of any revision decides whether the month is completed.
-    """
-    delivery = F.struct(*DELIVERY_ORDER)
-    is_final = (F.col("revision") == REVISIONS[-1]) & clock.reaches_month_end("hours.ts_utc", "month_start")
-    offer = F.struct(delivery.alias("delivery"), "hours")
-    offers = deliveries.groupBy(*SITE_MONTH).agg(
-        F.max(F.struct(delivery.alias("delivery"), is_final.alias("completed"))).alias("latest"),
-        *(F.max_by(offer, F.when(F.col("revision") == n, delivery)).alias(f"offer_v{n}") for n in REVISIONS),
-    )
-
-    months = stored.join(offers, SITE_MONTH, "full")
-    sets_flag = _is_newer(F.col("latest.delivery"), F.greatest(*(f"delivery_v{n}" for n in REVISIONS)))
-    changes = {"completed": F.when(sets_flag, F.col("latest.completed")).otherwise(F.col("completed"))}
-    for n in REVISIONS:
-        offered, held = F.col(f"offer_v{n}"), F.col(f"delivery_v{n}")
-        hours = F.when(_is_newer(offered["delivery"], held), offered["hours"]).otherwise(_hours_with_a_reading(n))
-        changes |= {f"hours_v{n}": hours, f"delivery_v{n}": F.greatest(offered["delivery"], held)}
-    return _repack(months.withColumns(changes), only_if=F.col("latest").isNotNull()).select(*stored.columns)
+def stored_hours(revision: int) -> Column:
+    """A revision's lists zipped into one list of ``ts_utc``, ``generation_kwh`` and ``consumption_kwh``."""
+    sides = (F.coalesce(f"{side}_v{revision}", F.array()).alias(f"{side}_kwh") for side in DIRECTIONS)
+    return F.arrays_zip(F.coalesce("timestamps_utc", F.array()).alias("ts_utc"), *sides)
 
 
 def _unpack(months: DataFrame, **lists: Column) -> DataFrame:
     hours = F.arrays_zip(F.col("timestamps_utc").alias("ts_utc"), *(items.alias(name) for name, items in lists.items()))
     return months.select(*SITE_MONTH, "revision", F.inline(hours)).where(F.col("yield_kwh").isNotNull())
-
-
-def _stored_hours(revision: int) -> Column:
-    sides = (F.coalesce(f"{side}_v{revision}", F.array()).alias(f"{side}_kwh") for side in DIRECTIONS)
-    return F.arrays_zip(F.coalesce("timestamps_utc", F.array()).alias("ts_utc"), *sides)
-
-
-def _hours_with_a_reading(revision: int) -> Column:
-    return F.filter(
-        _stored_hours(revision),
-        lambda hour: hour["ts_utc"].isNotNull() & F.coalesce(*(hour[f"{side}_kwh"] for side in DIRECTIONS)).isNotNull(),
-    )
-
-
-def _repack(months: DataFrame, only_if: Column) -> DataFrame:
-    """Turn ``hours_v1`` to ``hours_v3``, which may cover different stamps, back into lists along common stamps."""
-    all_stamps = F.sort_array(F.array_distinct(F.concat(*(f"hours_v{n}.ts_utc" for n in REVISIONS))))
-    months = months.withColumn("all_stamps", all_stamps)
-    lists = {"timestamps_utc": F.col("all_stamps")}
-    for n in REVISIONS:
-        hours = F.col(f"hours_v{n}")
-        no_values = (F.array().cast("array<long>").alias(f"{side}_kwh") for side in DIRECTIONS)
-        gaps = F.arrays_zip(F.array_except("all_stamps", hours["ts_utc"]).alias("ts_utc"), *no_values)
-        padded = F.when(F.size(hours) > 0, F.sort_array(F.concat(hours, gaps))).otherwise(hours)
-        months = months.withColumn(f"hours_v{n}", padded)
-        lists |= {f"{side}_v{n}": hours[f"{side}_kwh"] for side in DIRECTIONS}
-    return months.withColumns({name: F.when(only_if, items).otherwise(F.col(name)) for name, items in lists.items()})
-
-
-def _is_newer(offered: Column, held: Column) -> Column:
-    return offered.isNotNull() & (held.isNull() | (offered > held))
-
-
-def _complete_or_empty(values: Column) -> Column:
-    return F.when(F.exists(values, lambda value: value.isNull()), F.array()).otherwise(values)

@@ -9,7 +9,7 @@ from suntally.functions import clock
 from suntally.functions.constants import lookup
 from suntally.operators.joins import valid_on
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
-from suntally.sources.inbox import DELIVERY_ORDER
+from suntally.sources.schemas import DELIVERY_ORDER
 
 CHANNEL = ["serial_number", "channel"]
 FACT_KEY = ["date_id", "site_id", "metering_point_id", "channel"]

@@ -9,7 +9,7 @@ from suntally.functions.imbalance import imbalance_prices
 from suntally.functions.numbers import price_in_mkop
 from suntally.operators.ranking import latest_per_key
 from suntally.session import broadcast_if_small
-from suntally.sources.inbox import DELIVERY_ORDER
+from suntally.sources.schemas import DELIVERY_ORDER
 
 MARKETS = ["dam", "idm", "imsp"]
 SETTLEMENT_PRICES = ["dam", "imsp", "positive_price", "negative_price"]

@@ -99,7 +99,7 @@ def replay_forecast(
     Any further columns of ``days`` are carried through to its hours.
     """
     offers = checkpoint(_offers(asof_vintage(days, vintages, schedules, gate)))
-    chosen = spread(vintages, "vintage_id").join(offers.select("vintage_id").hint("shuffle_hash"), "vintage_id", "semi")
+    chosen = vintages.join(offers.select("vintage_id").hint("shuffle_hash"), "vintage_id", "semi")
     values = ingest_vendor_hourly(chosen).rows.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
 
     affected = (F.col("ts_utc") >= F.col("first_ts_utc")) & (F.col("ts_utc") < F.col("day_end"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.operators import metering, meters
+from suntally.operators import metering_updates, meters
 from suntally.plans.run import Run
 from suntally.session import checkpoint
 from suntally.sinks import folders
@@ -23,6 +23,7 @@ from suntally.sources import (
     workbooks,
 )
 from suntally.sources.inbox import below_folder
+from suntally.sources.schemas import READINGS, REVISIONS
 
 
 def land_files(spark, data_dir, out_dir=None, *, inbox_dir) -> DataFrame:
@@ -34,7 +35,7 @@ def land_files(spark, data_dir, out_dir=None, *, inbox_dir) -> DataFrame:
     table = f"{data_dir}/landed_files.parquet"
     files = folder.list_files(spark, str(inbox_dir))
     if folders.exists(spark, table):
-        files = files.join(Run(spark, data_dir, out_dir).inbox(), "file_id", "anti")
+        files = folder.not_yet_landed(files, Run(spark, data_dir, out_dir).inbox())
     files = checkpoint(files)
     folder.as_landed_files(files).write.mode("append").parquet(table)
     return files.drop("content")
@@ -97,15 +98,15 @@ def ingest_metering_csv(spark, data_dir, out_dir=None) -> DataFrame:
     """The three revisions of generation and consumption per metering CSV and hour."""
     run = Run(spark, data_dir, out_dir)
     readings = run.accept("ingest_metering_csv", metering_csv.ingest_metering_csv(run.inbox()))
-    return readings.select("file_id", "ts_utc", "site", "month_start", *metering.READINGS)
+    return readings.select("file_id", "ts_utc", "site", "month_start", *READINGS)
 
 
 def pack_metering_months(spark, data_dir, out_dir=None) -> DataFrame:
     """Each metering CSV in the packed form of the store, with incomplete revisions voided."""
     readings = metering_csv.ingest_metering_csv(Run(spark, data_dir, out_dir).inbox()).rows
-    totals = (f"total_v{revision}" for revision in metering.REVISIONS)
-    return metering.pack_metering_months(readings).select(
-        "file_id", "site", "month_start", "completed", "timestamps_utc", *metering.READINGS, *totals
+    totals = (f"total_v{revision}" for revision in REVISIONS)
+    return metering_updates.pack_metering_months(readings).select(
+        "file_id", "site", "month_start", "completed", "timestamps_utc", *READINGS, *totals
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from suntally.findings import together
 from suntally.functions.numbers import to_uah
-from suntally.operators import corrections, metering, meters, prices, settlement
+from suntally.operators import corrections, metering, metering_updates, meters, prices, settlement
 from suntally.operators.joins import SITE_MONTH, stack
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
 from suntally.plans.run import Run
@@ -17,7 +17,8 @@ from suntally.plans.series import PRICE_COLUMNS
 from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets
-from suntally.sources.inbox import DELIVERY_ORDER, below_folder, in_folder, match_sites
+from suntally.sources.inbox import below_folder, in_folder, match_sites
+from suntally.sources.schemas import DELIVERY_ORDER
 
 METERING_COLUMNS = "site_id revision ts_utc month_start generation_kwh consumption_kwh total_kwh completed".split()
 
@@ -125,9 +126,9 @@ def apply_price_files(run: Run, inbox: DataFrame) -> None:
 def apply_metering_csv_files(run: Run, inbox: DataFrame) -> None:
     with run.loading("metering_csv", below_folder(inbox, metering_csv.FOLDER)) as files:
         parsed = metering_csv.ingest_metering_csv(files)
-        matched = match_sites(checkpoint(metering.pack_metering_months(parsed.rows)), run.table("sites"))
+        matched = match_sites(checkpoint(metering_updates.pack_metering_months(parsed.rows)), run.table("sites"))
         run.concurrently(
-            lambda: run.store("metering_months").merge(matched.rows, metering.upsert_metering_month),
+            lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_month),
             lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
         )
 
@@ -139,7 +140,7 @@ def apply_metering_hub_files(run: Run, inbox: DataFrame) -> None:
         latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
         matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
         run.concurrently(
-            lambda: run.store("metering_months").merge(matched.rows, metering.upsert_metering_revision),
+            lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_revision),
             lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
         )
 

@@ -30,6 +30,11 @@ DEFAULT_AS_OF = date(2024, 4, 4)
 
 
 class Run(Warehouse):
+    """``dates`` is an inclusive range of local days and ``sites`` a choice of plants; together they are the scope.
+
+    The series are lazy and already cut to the scope. Hourly ones have the key that ``align`` expects.
+    """
+
     def __init__(
         self,
         spark: SparkSession,

@@ -17,6 +17,7 @@ from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import period
 from suntally.sources import buyer
 from suntally.sources.portfolio_lists import ingest_portfolio_members
+from suntally.sources.schemas import REVISIONS
 
 DEFAULT_TRAIN_BEFORE = date(2024, 3, 25)
 
@@ -76,7 +77,7 @@ def revision_impact(spark, data_dir, out_dir=None, *, year=None, month=None, sit
     """How each metering revision restates a plant's monthly yield and imbalance cost."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     hours = align(metering.yield_per_revision(run.metering_months()), run.forecast("real"))
-    revisions = to_long(hours, "revision", "yield_kwh", {n: F.col(f"yield_v{n}") for n in metering.REVISIONS})
+    revisions = to_long(hours, "revision", "yield_kwh", {n: F.col(f"yield_v{n}") for n in REVISIONS})
     return studies.revision_impact(settlement.settle_hours(revisions, run.prices(), named("real")))
 
 

@@ -1,11 +1,10 @@
-"""Partitioned Parquet tables that can be merged into. Any Parquet reader can open them.
+"""Partitioned Parquet tables that jobs can merge into, since ``MERGE INTO`` does not work on plain Parquet.
 
 A merge reads and rewrites only the partitions that its changes touch. Each table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,11 @@ from suntally.sinks import folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Empty marker files: the table's first write is complete; a staged copy is complete; it has been swapped in.
+CREATED = "_CREATED"
+STAGED = "_STAGED"
+SWAPPED = "_SWAPPED"
+
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves everything else in the folder alone."""
@@ -48,14 +52,18 @@ class StoredTable:
     compact: bool = True
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, f"{self.path}/_CREATED")
+        return self._is_marked(self.path, CREATED)
 
     def read(self) -> DataFrame:
+        """The current rows. Partitions of a merge that was interrupted are read from its staged copy."""
         if not self.exists():
-            nothing = self.spark.range(1).select(*self._blank_columns(keep=[])).where(F.lit(False))
+            nothing = self.spark.range(1).select(*self._null_columns(keep=[])).where(F.lit(False))
             return nothing.unionByName(self.opening(), allowMissingColumns=True) if self.opening else nothing
-        self._finish_interrupted_merge()
-        return self._scan(self.path).where(F.col(self._required_column).isNotNull()).select(*self.schema.names)
+        rows = self._scan(self.path)
+        for staged in map(self._scan, self._unfinished_swaps()):
+            rows = rows.where(~self._within(self._partitions(staged))).unionByName(staged)
+        required = next(name for name in self.schema.names if name not in self.partition_by)
+        return rows.where(F.col(required).isNotNull()).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of any stored rows with the same key."""
@@ -74,23 +82,24 @@ class StoredTable:
         """Replace the partitions that ``changes`` and ``also_touch`` fall in by ``combine(stored rows, changes)``.
 
         The merged partitions are first written to a staging folder. Swapping partitions is not atomic, so if the job
-        stops halfway, the next use of the table completes the swap from that copy and no stored row is lost.
+        stops halfway, the next write completes the swap from that copy and no stored row is lost.
         """
         if not self.exists():
             self._create(combine(self.read(), changes))
             return
+        self._finish_swaps()
         changes = checkpoint(changes)
         filled = self._partitions(changes)
-        at_risk = self._partitions(also_touch) - filled if also_touch is not None else set()
-        if not filled and not at_risk:
+        may_empty = set() if also_touch is None else self._partitions(also_touch) - filled
+        if not filled and not may_empty:
             return
-        merged = combine(self.read().where(self._within(filled | at_risk)), changes).select(*self.schema.names)
-        if at_risk:
+        merged = combine(self.read().where(self._within(filled | may_empty)), changes).select(*self.schema.names)
+        if may_empty:
             merged = checkpoint(merged)
-            merged = merged.unionByName(self._blanks(at_risk - self._partitions(merged)))
+            merged = merged.unionByName(self._blanks(may_empty - self._partitions(merged)))
         with folders.scratch_folder(self.spark, self._staging) as staged:
             self._write(merged, staged)
-            folders.touch(self.spark, f"{staged}/_STAGED")
+            self._mark(staged, STAGED)
             self._swap_in(staged)
 
     def overwrite(self, rows: DataFrame, where: Column) -> None:
@@ -101,32 +110,21 @@ class StoredTable:
         if not self.exists():
             self._create(rows)
             return
-        self._finish_interrupted_merge()
+        self._finish_swaps()
         before = self._file_per_partition(where)
         self._write(rows, self.path)
-        left_over = {partition for partition, _ in before & self._file_per_partition(where)}
-        if left_over:
+        if left_over := {partition for partition, _ in before & self._file_per_partition(where)}:
             self._write(self._blanks(left_over), self.path)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
-    @cached_property
-    def _required_column(self) -> str:
-        return next(name for name in self.schema.names if name not in self.partition_by)
-
     def _create(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
-        folders.touch(self.spark, f"{self.path}/_CREATED")
+        self._mark(self.path, CREATED)
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.compact:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._writer(rows).parquet(folder)
+        self._writer(rows.hint("rebalance", *self.partition_by) if self.compact else rows).parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Computed figures rarely repeat, so building a dictionary for them would only cost time."""
@@ -134,34 +132,47 @@ class StoredTable:
         plain = {f"parquet.enable.dictionary#{name}": False for name in figures}
         return partition_writer(rows.select(*self.schema.names), self.partition_by).options(**plain)
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staging"
+
+    def _mark(self, folder: str, marker: str) -> None:
+        folders.touch(self.spark, f"{folder}/{marker}")
+
+    def _is_marked(self, folder: str, marker: str) -> bool:
+        return folders.exists(self.spark, f"{folder}/{marker}")
+
     def _swap_in(self, staged: str) -> None:
         self._writer(self._scan(staged)).parquet(self.path)
-        folders.touch(self.spark, f"{staged}/_SWAPPED")
+        self._mark(staged, SWAPPED)
+
+    def _unfinished_swaps(self) -> list[str]:
+        copies = folders.children(self.spark, self._staging)
+        return [copy for copy in copies if self._is_marked(copy, STAGED) and not self._is_marked(copy, SWAPPED)]
 
-    def _finish_interrupted_merge(self) -> None:
-        for staged in folders.children(self.spark, self._staging):
-            if folders.exists(self.spark, f"{staged}/_STAGED") and not folders.exists(self.spark, f"{staged}/_SWAPPED"):
-                self._swap_in(staged)
+    def _finish_swaps(self) -> None:
+        for staged in self._unfinished_swaps():
+            self._swap_in(staged)
 
     def _partitions(self, rows: DataFrame) -> set[tuple]:
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
+    def _within(self, partitions: set[tuple]) -> Column:
+        names = sorted("/".join(map(str, partition)) for partition in partitions)
+        return F.concat_ws("/", *self.partition_by).isin(names)
+
     def _file_per_partition(self, where: Column) -> set[tuple[tuple, str]]:
         """File names are unique to the job that wrote them, so an unchanged name means an unchanged partition."""
         files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_name")
         first_files = files.groupBy(*self.partition_by).agg(F.min("file_name")).collect()
         return {(tuple(partition), name) for *partition, name in first_files}
 
-    def _within(self, partitions: set[tuple]) -> Column:
-        names = sorted("/".join(map(str, partition)) for partition in partitions)
-        return F.concat_ws("/", *self.partition_by).isin(names)
-
     def _blanks(self, partitions: set[tuple]) -> DataFrame:
         """A row of nulls per partition, which ``read`` hides. Spark replaces only partitions that receive a row."""
         keys = StructType([self.schema[name] for name in self.partition_by])
-        return self.spark.createDataFrame(sorted(partitions), keys).select(*self._blank_columns(keep=self.partition_by))
+        return self.spark.createDataFrame(sorted(partitions), keys).select(*self._null_columns(keep=self.partition_by))
 
-    def _blank_columns(self, keep: Sequence[str]) -> list[Column | str]:
+    def _null_columns(self, keep: Sequence[str]) -> list[Column | str]:
         return [
             field.name if field.name in keep else F.lit(None).cast(field.dataType.simpleString()).alias(field.name)
             for field in self.schema

@@ -10,7 +10,8 @@ from suntally.functions.numbers import mwh_to_kwh
 from suntally.functions.text import DOTTED_DATE, month_of_folder, parse_date, site_of_file
 from suntally.operators.joins import SITE_MONTH
 from suntally.operators.ranking import latest_per_key
-from suntally.sources.inbox import DELIVERY_ORDER, match_sites, numbered, wrong_day_length
+from suntally.sources.inbox import match_sites, numbered, wrong_day_length
+from suntally.sources.schemas import DELIVERY_ORDER
 from suntally.sources.workbooks import ingest_workbook_cells
 
 FOLDER = "buyer"

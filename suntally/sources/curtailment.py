@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import ISO_DATE, is_blank, parse_date, parse_quantity, parse_whole_or_zero
-from suntally.sources.inbox import DELIVERY_ORDER, cell, in_folder, match_sites, numbered, with_parsed
+from suntally.sources.inbox import cell, in_folder, match_sites, numbered, with_parsed
+from suntally.sources.schemas import DELIVERY_ORDER
 
 MONTH_SHEET_PATTERN = r"^\d{4}_\d{2}\z"
 LABEL_COLUMNS = 2

@@ -27,6 +27,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def not_yet_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """A first look at the listing alone finds the oldest new file, so that nothing older is opened."""
+    (oldest,) = files.join(landed, "file_id", "anti").agg(F.unix_micros(F.min("modified_utc"))).first()
+    return files.where(F.col("modified_utc") >= F.timestamp_micros(F.lit(oldest))).join(landed, "file_id", "anti")
+
+
 def as_landed_files(files: DataFrame) -> DataFrame:
     """Listed files in the layout of ``landed_files``: text as ``body``, a workbook as both ``sheets`` and ``xlsx``."""
     name = F.col("file_name")

@@ -11,8 +11,6 @@ from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.text import split_lines
 
-DELIVERY_ORDER = ["modified_utc", "file_id"]
-
 
 def in_folder(files: DataFrame, *folders: str) -> DataFrame:
     return files.where(F.col("folder").isin(*folders))

@@ -8,9 +8,9 @@ from suntally.functions import clock
 from suntally.functions.text import is_blank, leading_date, month_of_folder, parse_quantity, site_of_file
 from suntally.session import spread
 from suntally.sources.inbox import align_by_position, below_folder, body_lines, with_parsed
+from suntally.sources.schemas import READINGS
 
 FOLDER = "metering_csv"
-READINGS = [f"{direction}_v{revision}" for direction in ("generation", "consumption") for revision in (1, 2, 3)]
 LINE_SCHEMA = ", ".join(f"{name} STRING" for name in ["period", *READINGS])
 
 # The thousands separator is a no-break space, and a wrong encoding puts a Cyrillic Ve in front of it.

@@ -1,5 +1,12 @@
 """The input tables. Every read states its schema, so nothing is inferred from the files."""
 
+REVISIONS = (1, 2, 3)
+DIRECTIONS = ("generation", "consumption")
+READINGS = [f"{direction}_v{revision}" for direction in DIRECTIONS for revision in REVISIONS]
+
+# Of two delivered files, the later one is the greater in these columns.
+DELIVERY_ORDER = ["modified_utc", "file_id"]
+
 INPUT_SCHEMAS = {
     "sites": """
         site_id BIGINT, site STRING, legal_entity BIGINT, coordinates STRING, region STRING, cluster_no INT,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from suntally.findings import Parsed, finding, together
 from suntally.functions.clock import quarter_bounds
 from suntally.functions.text import parse_price
-from suntally.sources.inbox import DELIVERY_ORDER, cell, in_folder, sheet_rows
+from suntally.sources.inbox import cell, in_folder, sheet_rows
+from suntally.sources.schemas import DELIVERY_ORDER
 
 FOLDER = "tariffs"
 FILE_PATTERN = r"^green_tariff_([1-4])_(\d{4})\.xlsx\z"

@@ -8,7 +8,8 @@ from suntally.functions import clock
 from suntally.functions.text import is_blank, month_of_folder, parse_quantity
 from suntally.operators.ranking import latest_per_key
 from suntally.session import spread
-from suntally.sources.inbox import DELIVERY_ORDER, below_folder, body_lines, match_sites, with_parsed
+from suntally.sources.inbox import below_folder, body_lines, match_sites, with_parsed
+from suntally.sources.schemas import DELIVERY_ORDER
 
 LINE_SCHEMA = "start STRING, end STRING, power_kw STRING"
 NAME_PREFIX = "prognosis_"

@@ -1,5 +1,7 @@
 """Streams of power samples."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def stream_mart_refresh(spark, data_dir, out_dir=None, *, every=None, files_per_
 
 
 def update_device_hours(run: Run, samples: DataFrame, batch_no: int) -> None:
-    run.store("device_hours").merge(_batch_totals(samples, batch_no), _add_once)
+    run.store("device_hours").merge(_batch_totals(samples, batch_no), partial(_add_once, batch_no))
 
 
 def refresh_live_mart(run: Run, samples: DataFrame, batch_no: int) -> None:
@@ -43,7 +45,7 @@ def refresh_live_mart(run: Run, samples: DataFrame, batch_no: int) -> None:
     power_meters = telemetry.select_devices(run.table("devices"), POWER_METER)
     new_totals = checkpoint(_batch_totals(samples, batch_no).join(power_meters, DEVICE, "semi"))
     totals = run.store("power_meter_hours")
-    totals.merge(new_totals, _add_once)
+    totals.merge(new_totals, partial(_add_once, batch_no))
 
     code_days = new_totals.join(power_meters, DEVICE).select("w_code", "local_date").distinct()
     touched = checkpoint(code_days.join(run.sites().select("site_id", "site", "w_code"), "w_code"))
@@ -65,9 +67,9 @@ def _batch_totals(samples: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
-def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _add_once(batch_no: int, stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add a batch's totals to the stored ones. Each hour names its last batch, so a repeated one adds nothing."""
-    unseen = new.join(stored, [*DEVICE_HOUR, "batch_no"], "anti")
+    unseen = new.join(stored.where(F.col("batch_no") == batch_no), DEVICE_HOUR, "anti")
     return (
         stored.unionByName(unseen)
         .groupBy(*DEVICE_HOUR, "local_date")

@@ -62,10 +62,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It stays hidden until it is whole, as a running stream requires."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def site(site_id: int, name: str, **attributes) -> dict:

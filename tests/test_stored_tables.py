@@ -55,6 +55,7 @@ def test_a_swap_that_stopped_halfway_is_completed(table, rows, tmp_path, monkeyp
         patch.setattr(StoredTable, "_swap_in", lose_a_partition_and_stop)
         table.upsert(rows((2, "B", 1)), ["id"])
     assert content(table) == "aBc"
+    assert not (tmp_path / "part=1").exists(), "reading must not write"
 
     table.upsert(rows((2, "X", 1)), ["id"])
     assert content(table) == "aXc"

@@ -1,5 +1,6 @@
 """Streams end up where their batch definitions do, whatever the order, the batches and the restarts."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
@@ -71,6 +72,28 @@ def test_a_meter_that_reports_late_removes_hours_from_the_mart(spark, tmp_path):
     assert values(telemetry.stream_mart_refresh(spark, data, tmp_path), "yield_kwh") == []
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    noon = stamps(DAY)[12]
+    data = make.write_tables(tmp_path / "data", telemetry=[make.sample(1, noon, 10.0)])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"streams/device_hourly/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(telemetry.stream_device_hourly, spark, data, tmp_path, every="1 second")
+        try:
+            wait_for_batch(0)
+            make.deliver(data, "telemetry", [make.sample(1, noon, 20.0)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "n_samples", "mean_kw") == [(2, 15)]
+
+
 def test_an_older_file_moves_the_placeholder_back_instead_of_adding_one(spark, tmp_path):
     data = make.write_tables(tmp_path / "data", landed_files=[make.meter_file(2, DAY, [("123456781", 5)])])
     inbox.stream_meter_files(spark, data, tmp_path)
