@@ -80,12 +80,15 @@ def extend_forecast(real: DataFrame, updates: DataFrame, days: int = EXTENSION_D
     )
 
 
-def upsert_forecast(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Insert or update rows of the forecast table by ``FORECAST_KEY``. An updated row keeps its ``units``."""
+def upsert_forecast(stored: DataFrame, new: DataFrame, data_type: str) -> DataFrame:
+    """Insert or update the rows of one data type by ``FORECAST_KEY``. An updated row keeps its ``units``.
+
+    The other data types go around the join and its shuffle.
+    """
     values = [name for name in stored.columns if name not in FORECAST_KEY]
-    old, fresh = F.col("old"), F.col("fresh")
-    both = stored.select(*FORECAST_KEY, F.struct(*values).alias("old")).join(
-        new.select(*FORECAST_KEY, F.struct(*values).alias("fresh")), FORECAST_KEY, "full"
-    )
+    is_type, old, fresh = F.col("data_type") == data_type, F.col("old"), F.col("fresh")
+    old_rows = stored.where(is_type).select(*FORECAST_KEY, F.struct(*values).alias("old"))
+    both = old_rows.join(new.select(*FORECAST_KEY, F.struct(*values).alias("fresh")), FORECAST_KEY, "full")
     updated = F.when(old.isNotNull(), fresh.withField("units", old["units"]))
-    return both.select(*FORECAST_KEY, F.coalesce(updated, fresh, old).alias("row")).select(*FORECAST_KEY, "row.*")
+    merged = both.withColumn("row", F.coalesce(updated, fresh, old)).select(*FORECAST_KEY, "row.*")
+    return stored.where(~is_type).unionByName(merged)

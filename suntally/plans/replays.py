@@ -1,6 +1,7 @@
 """Jobs that rebuild past forecasts from the supplier archive, using only what was known at the time."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,5 +85,5 @@ def backfill_raw_forecast(
         "month_start",
     )
     table = run.store("forecasts")
-    table.merge(restored, upsert_forecast)
+    table.merge(restored, partial(upsert_forecast, data_type=DATA_TYPES["raw"]))
     return table.read().drop("month_start")

@@ -72,7 +72,9 @@ class Run(Warehouse):
 
     def forecast_rows(self, scope: Scope | None = None) -> DataFrame:
         scope = scope or self.scope
-        return self.table("forecasts").where(scope.days() & scope.plants())
+        rows = self.table("forecasts").where(scope.days() & scope.plants())
+        is_partitioned = "month_start" in rows.columns
+        return rows.where(scope.months()) if is_partitioned else rows
 
     def forecast(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
         return scan_forecast(self.forecast_rows(scope), *kinds)

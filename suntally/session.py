@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from suntally.sinks import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 STARTUP_SETTINGS = {
@@ -43,7 +44,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("suntally").config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism} if _is_local(spark) else {}
+    per_core = {PARTITIONS_SETTING: context.defaultParallelism} if _is_local(spark) else {}
     for key, value in (TUNING | per_core).items():
         if not context.getConf().contains(key) and key not in (settings or {}):
             spark.conf.set(key, value)
@@ -84,9 +85,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The count is explicit because adaptive execution would merge the partitions by their size before the fan-out.
     Later windows, aggregates and joins on the same keys need no further shuffle.
     """
-    setting = rows.sparkSession.conf.get
-    count = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(count or setting("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -106,5 +105,13 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number. On one machine, Spark's default of 200 would only multiply tasks and files."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if initial is None and spark.conf.get(PARTITIONS_SETTING, None) is None and _is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(initial or spark.conf.get(PARTITIONS_SETTING))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

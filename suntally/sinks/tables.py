@@ -81,8 +81,8 @@ class StoredTable:
     def merge(self, changes: DataFrame, combine: Combine, also_touch: DataFrame | None = None) -> None:
         """Replace the partitions that ``changes`` and ``also_touch`` fall in by ``combine(stored rows, changes)``.
 
-        The merged partitions are first written to a staging folder. Swapping partitions is not atomic, so if the job
-        stops halfway, the next write completes the swap from that copy and no stored row is lost.
+        Swapping partitions is not atomic, so where stored rows are at stake the result goes to a staging folder first.
+        If the job stops halfway, the next write completes the swap from that copy and no row is lost.
         """
         if not self.exists():
             self._create(combine(self.read(), changes))
@@ -93,7 +93,11 @@ class StoredTable:
         may_empty = set() if also_touch is None else self._partitions(also_touch) - filled
         if not filled and not may_empty:
             return
-        merged = combine(self.read().where(self._within(filled | may_empty)), changes).select(*self.schema.names)
+        stored = self.read().where(self._within(filled | may_empty))
+        merged = combine(stored, changes).select(*self.schema.names)
+        if stored.isEmpty():
+            self._write(merged, self.path)
+            return
         if may_empty:
             merged = checkpoint(merged)
             merged = merged.unionByName(self._blanks(may_empty - self._partitions(merged)))
