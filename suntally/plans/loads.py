@@ -4,7 +4,10 @@ Every load takes only the files that it has not archived yet, and gives the same
 another order. So a load that stopped anywhere is simply run again. The ``apply_*`` steps are shared with the streams.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.findings import together
@@ -17,9 +20,11 @@ from suntally.plans.series import PRICE_COLUMNS
 from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets
-from suntally.sources.inbox import below_folder, in_folder, match_sites
+from suntally.sources.inbox import match_sites
 from suntally.sources.schemas import DELIVERY_ORDER
 
+LoadStep = Callable[[Run, DataFrame], None]
+
 METERING_COLUMNS = "site_id revision ts_utc month_start generation_kwh consumption_kwh total_kwh completed".split()
 
 
@@ -48,7 +53,8 @@ def load_tariffs(spark, data_dir, out_dir=None) -> DataFrame:
     """Append the quarterly tariff workbooks to the tariff table. ``is_new`` marks the rows that came from a file."""
     run = Run(spark, data_dir, out_dir)
     apply_tariff_files(run, run.inbox())
-    return run.table("tariffs").withColumn("is_new", F.col("file_id").isNotNull()).drop("file_id", "load_no")
+    stored = run.store("tariffs").read()
+    return stored.withColumn("is_new", F.col("file_id").isNotNull()).drop("file_id", "load_no")
 
 
 def load_meter_facts(spark, data_dir, out_dir=None) -> DataFrame:
@@ -107,63 +113,83 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
     return run.publish("month_end_close", statement.join(previous, SITE_MONTH, "left"), ["month_start"])
 
 
-def apply_price_files(run: Run, inbox: DataFrame) -> None:
+def _once_per_file(load: str, is_its_file: Callable[[Column], Column]) -> Callable[[LoadStep], LoadStep]:
+    """Hand a step only the inbox files of its folders that are not archived, and archive them once it has succeeded.
+
+    A job that stops in between meets the same files again, so each step must also be safe to repeat.
+    """
+
+    def decorate(step: LoadStep) -> LoadStep:
+        @wraps(step)
+        def on_new_files(run: Run, inbox: DataFrame) -> None:
+            files = run.pending(load, inbox.where(is_its_file(F.col("folder"))))
+            if not files.isEmpty():
+                step(run, files)
+                run.archive(load, files)
+
+        return on_new_files
+
+    return decorate
+
+
+@_once_per_file("prices", lambda folder: folder.isin(*price_sheets.FOLDERS))
+def apply_price_files(run: Run, files: DataFrame) -> None:
     """A month's prices pair files of two kinds that arrive apart, so all its deliveries are kept and replayed."""
-    with run.loading("prices", in_folder(inbox, *price_sheets.FOLDERS)) as files:
-        parsed = price_sheets.ingest_prices(files)
-        deliveries = run.store("price_deliveries")
-        deliveries.upsert(prices.pack_price_deliveries(parsed.rows), ["file_id"])
-
-        history = deliveries.read()
-        months = history.join(files, "file_id", "semi").select("month_start")
-        replayed = prices.upsert_prices_guarded(run.input("price_months"), history.join(months, "month_start", "semi"))
-        run.concurrently(
-            lambda: run.store("price_months").upsert(replayed.rows, ["month_start"]),
-            lambda: run.report("load_market_prices", together(parsed.findings, replayed.findings)),
-        )
-
-
-def apply_metering_csv_files(run: Run, inbox: DataFrame) -> None:
-    with run.loading("metering_csv", below_folder(inbox, metering_csv.FOLDER)) as files:
-        parsed = metering_csv.ingest_metering_csv(files)
-        matched = match_sites(checkpoint(metering_updates.pack_metering_months(parsed.rows)), run.table("sites"))
-        run.concurrently(
-            lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_month),
-            lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
-        )
-
-
-def apply_metering_hub_files(run: Run, inbox: DataFrame) -> None:
+    parsed = price_sheets.ingest_prices(files)
+    deliveries = run.store("price_deliveries")
+    deliveries.upsert(prices.pack_price_deliveries(parsed.rows), ["file_id"])
+
+    history = deliveries.read()
+    months = history.join(files, "file_id", "semi").select("month_start")
+    replayed = prices.upsert_prices_guarded(run.input("price_months"), history.join(months, "month_start", "semi"))
+    run.concurrently(
+        lambda: run.store("price_months").upsert(replayed.rows, ["month_start"]),
+        lambda: run.report("load_market_prices", together(parsed.findings, replayed.findings)),
+    )
+
+
+@_once_per_file("metering_csv", lambda folder: folder.startswith(f"{metering_csv.FOLDER}/"))
+def apply_metering_csv_files(run: Run, files: DataFrame) -> None:
+    parsed = metering_csv.ingest_metering_csv(files)
+    matched = match_sites(checkpoint(metering_updates.pack_metering_months(parsed.rows)), run.table("sites"))
+    run.concurrently(
+        lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_month),
+        lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
+    )
+
+
+@_once_per_file("metering_hub", lambda folder: folder.isin(*metering_hub.REVISION_OF_FOLDER))
+def apply_metering_hub_files(run: Run, files: DataFrame) -> None:
     """Plants can share a code, so superseded deliveries are dropped before the codes are matched to plants."""
-    with run.loading("metering_hub", in_folder(inbox, *metering_hub.REVISION_OF_FOLDER)) as files:
-        parsed = metering_hub.ingest_metering_wide(files)
-        latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
-        matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
-        run.concurrently(
-            lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_revision),
-            lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
-        )
+    parsed = metering_hub.ingest_metering_wide(files)
+    latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
+    matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
+    run.concurrently(
+        lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_revision),
+        lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
+    )
 
 
-def apply_tariff_files(run: Run, inbox: DataFrame) -> None:
+@_once_per_file("tariffs", lambda folder: folder == tariff_sheets.FOLDER)
+def apply_tariff_files(run: Run, files: DataFrame) -> None:
     """Each load appends a partition of its own, and each row names its file, so that no file is appended twice."""
-    with run.loading("tariffs", in_folder(inbox, tariff_sheets.FOLDER)) as files:
-        table = run.store("tariffs")
-        stored = table.read()
-        parsed = tariff_sheets.ingest_tariffs(files, run.table("sites"))
-        rows = run.accept("load_tariffs", parsed).join(stored.select("file_id").distinct(), "file_id", "anti")
-        last_id, last_load = highest(stored, "tariff_id", "load_no")
-        new = assign_ids(rows, "tariff_id", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_id)
-        table.upsert(new.withColumn("load_no", F.lit(last_load + 1)), ["tariff_id"])
-
-
-def apply_meter_files(run: Run, inbox: DataFrame) -> None:
-    with run.loading("meter", in_folder(inbox, meter_files.FOLDER)) as files:
-        readings = run.accept("load_meter_facts", meter_files.ingest_meter_files(files))
-        latest = meters.latest_delivery(meters.dedupe_meter_readings(readings))
-        looked_up = checkpoint(meters.meter_point_lookup(latest, run.table("meter_points")))
-        facts = meters.meter_fact(looked_up, _add_placeholders(run, looked_up))
-        run.store("meter_facts").merge(facts, meters.upsert_meter_fact)
+    table = run.store("tariffs")
+    stored = table.read()
+    parsed = tariff_sheets.ingest_tariffs(files, run.table("sites"))
+    rows = run.accept("load_tariffs", parsed).join(stored.select("file_id").distinct(), "file_id", "anti")
+    last_id, last_load = highest(stored, "tariff_id", "load_no")
+    new = assign_ids(rows, "tariff_id", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_id)
+    table.upsert(new.withColumn("load_no", F.lit(last_load + 1)), ["tariff_id"])
+
+
+@_once_per_file("meter", lambda folder: folder == meter_files.FOLDER)
+def apply_meter_files(run: Run, files: DataFrame) -> None:
+    """The placeholders are stored before the facts, so no fact ever points to a point that does not exist."""
+    readings = run.accept("load_meter_facts", meter_files.ingest_meter_files(files))
+    latest = meters.latest_delivery(meters.dedupe_meter_readings(readings))
+    looked_up = checkpoint(meters.meter_point_lookup(latest, run.table("meter_points")))
+    facts = meters.meter_fact(looked_up, _add_placeholders(run, looked_up))
+    run.store("meter_facts").merge(facts, meters.upsert_meter_fact)
 
 
 def _add_placeholders(run: Run, looked_up: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ Once a load has written an input table to ``out_dir``, jobs with that ``out_dir`
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import cache, partial
 
@@ -80,21 +79,19 @@ class Warehouse:
         return self.spark.read.schema(f"{FINDINGS_SCHEMA}, run STRING").parquet(f"{self.out_dir}/findings/{job}")
 
     def archived(self, load: str) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self._archive(load))
+        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self._archive_folder(load))
 
-    @contextmanager
-    def loading(self, load: str, files: DataFrame) -> Iterator[DataFrame]:
-        """Yield the files that a load has not archived yet, and archive them once the block has succeeded.
+    def pending(self, load: str, files: DataFrame) -> DataFrame:
+        """Those of the files that a load has not archived yet."""
+        has_archive = folders.exists(self.spark, self._archive_folder(load))
+        return files.join(self.archived(load), "file_id", "anti") if has_archive else files
 
-        A job that stops in between meets the same files again, so each load must also be safe to repeat.
-        """
-        if folders.exists(self.spark, self._archive(load)):
-            files = files.join(self.archived(load), "file_id", "anti")
-        yield files
+    def archive(self, load: str, files: DataFrame) -> None:
+        """Record that a load has finished with the files. They stay where they are."""
         entries = files.select("file_id", "folder", "file_name", "modified_utc")
-        entries.hint("rebalance").write.mode("append").parquet(self._archive(load))
+        entries.hint("rebalance").write.mode("append").parquet(self._archive_folder(load))
 
-    def _archive(self, load: str) -> str:
+    def _archive_folder(self, load: str) -> str:
         return f"{self.out_dir}/archived_files/{load}"
 
     def _partitioned_input(self, name: str, partition: str) -> DataFrame:

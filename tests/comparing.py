@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.plans import sql
+from suntally import statements
 from suntally.sources.schemas import INPUT_SCHEMAS
 
 
@@ -20,7 +20,7 @@ def from_sql(name: str, data_dir: str, **further_tables: pa.Table) -> pa.Table:
                 connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for table, rows in further_tables.items():
             connection.register(table, rows)
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statements.statement(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -25,16 +25,11 @@ STATEMENTS = {
 
 @contextmanager
 def stopping_before_files_are_archived():
-    original = Warehouse.loading
-
-    @contextmanager
-    def loading(self, load, files):
-        with original(self, load, files) as pending:
-            yield pending
-            raise InterruptedError
+    def stop(*_):
+        raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "loading", loading)
+        patch.setattr(Warehouse, "archive", stop)
         yield
 
 
