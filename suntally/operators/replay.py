@@ -67,7 +67,7 @@ def cutoff_schedule(days: DataFrame, schedules: Schedules = SCHEDULES, gate: int
 def asof_vintage(
     days: DataFrame, vintages: DataFrame, schedules: Schedules = SCHEDULES, gate: int = GATE_CLOSURE
 ) -> DataFrame:
-    """``cutoff_schedule`` with the ``vintage_id`` that each cutoff takes, null if there is none.
+    """``cutoff_schedule`` with ``vintage_id`` and ``issued_utc`` of the vintage that each cutoff takes, if any.
 
     That is the last vintage issued strictly before the cutoff whose ``from_date`` is not after the UTC date of the
     first affected stamp. That date is the cutoff's own date plus a small ``lead``, and for a given lead both conditions
@@ -87,7 +87,7 @@ def asof_vintage(
     cutoffs = cutoff_schedule(days, schedules, gate)
     probes = cutoffs.withColumn("lead", F.datediff(clock.utc_date("first_ts_utc"), clock.utc_date("cutoff_utc")))
     answered = asof_join(probes, usable, ["site_id", "lead"], time="cutoff_utc", value="newest")
-    return answered.select(*cutoffs.columns, "newest.vintage_id")
+    return answered.select(*cutoffs.columns, "newest.vintage_id", "newest.issued_utc")
 
 
 def replay_forecast(
@@ -99,8 +99,8 @@ def replay_forecast(
     Any further columns of ``days`` are carried through to its hours.
     """
     offers = checkpoint(_offers(asof_vintage(days, vintages, schedules, gate)))
-    chosen = vintages.join(offers.select("vintage_id").hint("shuffle_hash"), "vintage_id", "semi")
-    values = ingest_vendor_hourly(chosen).rows.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
+    values = ingest_vendor_hourly(_chosen(vintages, offers)).rows
+    values = values.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
 
     affected = (F.col("ts_utc") >= F.col("first_ts_utc")) & (F.col("ts_utc") < F.col("day_end"))
     offered = values.drop("site_id", "issued_utc").join(offers.hint("merge"), "vintage_id").where(affected)
@@ -144,6 +144,14 @@ def _offers(choices: DataFrame) -> DataFrame:
     return runs.withColumn("is_opened", is_opened).where("is_opened").drop("is_opened").withColumns(day)
 
 
+def _chosen(vintages: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offered vintages. Their span of issue times reaches the scan, so one month does not read years of files."""
+    issued = F.unix_micros("issued_utc")
+    span = (F.timestamp_micros(F.lit(time)) for time in offers.agg(F.min(issued), F.max(issued)).first())
+    ids = offers.select("vintage_id").hint("shuffle_hash")
+    return vintages.where(F.col("issued_utc").between(*span)).join(ids, "vintage_id", "semi")
+
+
 def _last_cutoff_in_time(schedules: Schedules, gate: int) -> Column:
     """The last cutoff of a row's schedule that affects its stamp."""
     midnight_before = clock.utc_instant("local_date", -DAY)

@@ -27,7 +27,7 @@ DEFAULT_UPDATE_TIME = datetime(2024, 4, 5, tzinfo=timezone.utc)
 def asof_vintage(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """For every cutoff of the six update schedules, the supplier file that was the newest one known."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    return replay.asof_vintage(run.forecast_days(), run.vintages())
+    return replay.asof_vintage(run.forecast_days(), run.vintages()).drop("issued_utc")
 
 
 def replay_forecast(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.numbers import nearest_whole
+from suntally.functions.text import month_of_folder
 from suntally.operators import metering, replay, telemetry
 from suntally.operators.audits import audit_day_length
 from suntally.operators.forecasts import SITE_DAY, scan_forecast
@@ -115,9 +116,10 @@ class Run(Warehouse):
 
     def buyer_series(self) -> DataFrame:
         """The buyer's forecasts, each scenario in its ``<scenario>_kwh`` column."""
-        recorded = buyer.ingest_buyer_forecast(decode_workbooks(below_folder(self.inbox(), buyer.FOLDER)), self.sites())
+        files = below_folder(self.inbox(), buyer.FOLDER).withColumn("month_start", month_of_folder("folder"))
+        recorded = buyer.ingest_buyer_forecast(decode_workbooks(files.where(self.scope.months())), self.sites())
         columns = {scenario: f"{scenario}_kwh" for scenario in buyer.SCENARIOS}
-        return to_wide(recorded.rows.where(self.scope.months()), "scenario", F.col("forecast_kwh"), columns)
+        return to_wide(recorded.rows, "scenario", F.col("forecast_kwh"), columns)
 
     def device_hours(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
         samples = self.table("telemetry").where((scope or self.scope).instants("time_metric"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from suntally.findings import Parsed, finding, together
 from suntally.functions import clock
 from suntally.functions.text import ISO_DATE, is_blank, parse_date, parse_quantity, parse_whole_or_zero
+from suntally.session import spread
 from suntally.sources.inbox import cell, in_folder, match_sites, numbered, with_parsed
 from suntally.sources.schemas import DELIVERY_ORDER
 
@@ -28,10 +29,12 @@ def ingest_curtailment(files: DataFrame, sites: DataFrame) -> Parsed:
     entry = F.struct(
         *DELIVERY_ORDER, "sheet_no", "row_no", "col_no", parse_whole_or_zero(cell(F.col("col_no"))).alias("kwh")
     )
+    entries = values.select("site", clock.month_of("local_date").alias("month_start"), "ts_utc", entry.alias("entry"))
     rows = (
-        match_sites(values.select("file_id", "site", "local_date", "ts_utc", entry.alias("entry")), sites)
-        .rows.groupBy("site_id", clock.month_of("local_date").alias("month_start"), "ts_utc")
+        entries.groupBy("site", "month_start", "ts_utc")
         .agg(F.max("entry")["kwh"].alias("curtailed_kwh"))
+        .join(sites.select("site_id", "site"), "site")
+        .select("site_id", "month_start", "ts_utc", "curtailed_kwh")
     )
 
     rejected = hours.where(F.col("ts_utc").isNull()).withColumns({"date": cell(1), "time": cell(2)})
@@ -58,7 +61,9 @@ def _headed_sheets(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _rows_below_header(sheets: DataFrame) -> DataFrame:
-    return numbered(sheets, "grid", "row_no", "cells").drop("grid").where(F.col("row_no") > 1)
+    """A sheet may have a column for much of the fleet, so its rows are dealt out before they fan out into cells."""
+    rows = numbered(sheets, "grid", "row_no", "cells").drop("grid").where(F.col("row_no") > 1)
+    return spread(rows, "file_id", "sheet_no", "row_no")
 
 
 def _site_columns(rows: DataFrame, after: int = 0) -> DataFrame:

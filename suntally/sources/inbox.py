@@ -1,7 +1,8 @@
 """Steps that the readers of the inbox (``landed_files``) share.
 
-Most formats depend on the order of lines, which a scan of split files does not keep. So a file is one row, positions
-come from ``posexplode``, and the parallelism comes from the number of files.
+Most formats depend on the order of lines, which a scan of split files does not keep. So a file is one row and
+positions come from ``posexplode``. A file about one plant is then read by one task; a file about many is dealt out by
+line or row.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -12,25 +12,30 @@ FOLDER = "meter"
 SLOTS = 50
 SERIAL_DIGITS = 8
 CHANNELS = 4
-READING_PATTERN = rf"^\((\d+)\):(?:{QUANTITY_PATTERN}:){{{SLOTS + 1}}}\z"
+CODE_PATTERN = r"^\((\d+)\):"
+READING_PATTERN = rf"{CODE_PATTERN}(?:{QUANTITY_PATTERN}:){{{SLOTS + 1}}}\z"
 ENVELOPE_PATTERN = r"^(?:\(\(//|==\)\))"
+METER_IN_FILE = ["file_id", "serial_number"]
 
 
 def ingest_meter_files(files: DataFrame) -> Parsed:
-    """One row per reading line, repeated codes and repeated deliveries included."""
+    """One row per reading line, repeated codes and repeated deliveries included.
+
+    One file may list much of the fleet, so its lines are dealt out by meter before they are checked and read.
+    """
     named = in_folder(files, FOLDER).withColumn("file_date", parse_date(F.substring("file_name", 6, 6), "ddMMyy"))
-    file_problem = (
-        F.when(F.col("file_date").isNull() | ~F.col("file_name").endswith(".txt"), "unexpected file name")
-        .when(is_blank("body"), "empty file")
-    )
+    is_misnamed = F.col("file_date").isNull() | ~F.col("file_name").endswith(".txt")
+    file_problem = F.when(is_misnamed, "unexpected file name").when(is_blank("body"), "empty file")
     about_file = ["file_id", "modified_utc", "file_date"]
-    lines = body_lines(spread(named.where(file_problem.isNull()).select(*about_file, "body"), "file_id"))
-    lines = with_parsed(lines, code=F.regexp_extract("line", READING_PATTERN, 1))
+    lines = body_lines(named.where(file_problem.isNull()).select(*about_file, "body"))
+    lines = meter_codes(lines.where(~(is_blank("line") | F.col("line").rlike(ENVELOPE_PATTERN))))
 
-    has_channel = (F.length("code") == SERIAL_DIGITS) | F.col("code").rlike(rf"[1-{CHANNELS}]\z")
+    is_unreadable, is_no_channel = ~F.col("line").rlike(READING_PATTERN), ~F.col("channel").between(1, CHANNELS)
+    problem = F.when(is_unreadable, "unreadable line").when(is_no_channel, "no such channel")
+    lines = with_parsed(spread(lines, *METER_IN_FILE), problem=problem)
     figures = F.slice(F.split("line", ":"), 2, SLOTS + 1).cast("array<decimal(15,3)>")
     rows = (
-        repair_channel_ids(lines.where(has_channel))
+        repair_channel_ids(lines.where(F.col("problem").isNull()))
         .withColumn("figures", figures)
         .select(
             *about_file,
@@ -41,26 +46,26 @@ def ingest_meter_files(files: DataFrame) -> Parsed:
             F.slice("figures", 2, SLOTS).alias("sub_hourly_values"),
         )
     )
-
-    rejected = lines.where(~(has_channel | is_blank("line") | F.col("line").rlike(ENVELOPE_PATTERN)))
-    line_problem = F.when(F.col("code") == "", "unreadable line").otherwise("no such channel")
     findings = together(
         finding(named.where(file_problem.isNotNull()), file_problem, "file_name"),
-        finding(rejected, line_problem, "line_no", "line"),
+        finding(lines.where(F.col("problem").isNotNull()), F.col("problem"), "line_no", "line"),
     )
     return Parsed(rows, findings)
 
 
-def repair_channel_ids(readings: DataFrame) -> DataFrame:
-    """Split ``code`` into ``serial_number`` and ``channel``.
-
-    Some meters send only their serial, but always list their channels in order, so the lines are counted off.
-    """
-    is_bare = F.length("code") == SERIAL_DIGITS
-    turn = F.row_number().over(Window.partitionBy("file_id", "code").orderBy("line_no"))
-    return readings.withColumns(
+def meter_codes(lines: DataFrame) -> DataFrame:
+    """Split each line's code into ``serial_number`` and ``channel``, which is null for a bare serial."""
+    code = F.col("code")
+    has_channel = F.length(code) != SERIAL_DIGITS
+    return with_parsed(lines, code=F.regexp_extract("line", CODE_PATTERN, 1)).withColumns(
         {
-            "serial_number": F.when(is_bare, F.col("code")).otherwise(F.left("code", F.length("code") - 1)),
-            "channel": F.when(is_bare, (turn - 1) % CHANNELS + 1).otherwise(F.right("code", F.lit(1)).cast("int")),
+            "serial_number": F.when(has_channel, F.left(code, F.length(code) - 1)).otherwise(code),
+            "channel": F.when(has_channel, F.right(code, F.lit(1)).try_cast("int")),
         }
     )
+
+
+def repair_channel_ids(readings: DataFrame) -> DataFrame:
+    """Some meters send only their serial, but always list their channels in order, so those lines are counted off."""
+    turn = F.row_number().over(Window.partitionBy(*METER_IN_FILE, "channel").orderBy("line_no"))
+    return readings.withColumn("channel", F.coalesce("channel", (turn - 1) % CHANNELS + 1))

@@ -26,10 +26,8 @@ def ingest_telemetry(files: DataFrame) -> Parsed:
         device_id=device_id,
         elements=_json_elements(F.col("body")),
     )
-    file_problem = (
-        F.when(F.col("station_id").isNull() | F.col("device_id").isNull(), "unexpected file name")
-        .when(F.col("elements").isNull(), "not a complete JSON array")
-    )
+    is_misnamed, is_no_array = F.col("station_id").isNull() | F.col("device_id").isNull(), F.col("elements").isNull()
+    file_problem = F.when(is_misnamed, "unexpected file name").when(is_no_array, "not a complete JSON array")
 
     records = numbered(responses.where(file_problem.isNull()), "elements", "record_no", "element")
     records = records.withColumn("sample", F.from_json("element", SAMPLE_SCHEMA, STRICT_JSON))

@@ -125,3 +125,16 @@ def test_a_revision_restates_its_month_and_those_whose_naive_forecast_it_feeds(s
         [24, 24],
     ]
     assert set(september.rglob("*")) == untouched
+
+
+def test_prices_alone_restate_a_month_and_days_that_lose_their_prices_disappear(spark, tmp_path):
+    first, second = make.days(date(2024, 4, 1), 2)
+    data = make.write_tables(
+        tmp_path / "data",
+        sites=[make.site(1, "Alder")],
+        price_months=[make.price_month(stamps(second), [10] * 24, [10] * 24)],
+        metering_months=[make.metered(1, stamps(first, second), v1=[1] * 48)],
+        forecasts=make.forecast(1, first, [1]) + make.forecast(1, second, [1]),
+        landed_files=[make.market_file(1, first, [["20"] * 24]), make.imbalance_file(2, first, {first: ["20"] * 24})],
+    )
+    assert set(values(inbox.stream_revisions(spark, data, tmp_path), "local_date")) == {first}
