@@ -2,6 +2,7 @@
 
 Money is counted in integer millikopecks (``_mkop``, 0.00001 UAH). A price in kopecks per MWh is a price in
 millikopecks per kWh, so costs are exact integer products whose sums do not depend on the order of addition.
+A 64-bit amount holds 9e13 UAH; sums over many plants and a whole month go through ``fleet_sum``.
 """
 
 from decimal import Decimal

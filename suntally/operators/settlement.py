@@ -70,6 +70,7 @@ def revenue_mkop() -> Column:
 
 
 def with_money_in_uah(rows: DataFrame) -> DataFrame:
+    """Add a ``_uah`` column for the revenue and for each cost."""
     return rows.withColumns({f"{name}_uah": to_uah(F.col(f"{name}_mkop")) for name in ["revenue", *COSTS]})
 
 
@@ -128,6 +129,7 @@ def energy_daily(pairs: DataFrame) -> DataFrame:
 
 
 def cost_totals() -> list[Column]:
+    """The aggregates that sum each of ``COSTS``."""
     return [F.sum(f"{name}_mkop").alias(f"{name}_mkop") for name in COSTS]
 
 

@@ -85,6 +85,7 @@ class Run(Warehouse):
         return align(self.metered_with_naive(), self.forecast("real", "raw"), *further)
 
     def settled_real(self) -> DataFrame:
+        """The hourly costs of the real forecast."""
         return settle_hours(align(self.metered(), self.forecast("real")), self.prices(), named("real"))
 
     def tariffs(self) -> DataFrame:
@@ -95,6 +96,7 @@ class Run(Warehouse):
         return enrich_sites(self.tariffs(), self.sites(), *site_columns)
 
     def forecast_days(self) -> DataFrame:
+        """The plant-days that have any stored forecast, which are the ones that replays cover."""
         return self.forecast_rows().select(*SITE_DAY).distinct()
 
     def vintages(self) -> DataFrame:
