@@ -36,16 +36,16 @@ def cut_spans(docs: DataFrame, facts: DataFrame) -> DataFrame:
         lambda data: F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start)),
     ).cast("ARRAY<STRING>")
     rows = attach(docs, facts).withColumn("removed_spans", F.coalesce(spans, F.array().cast(SPANS_TYPE)))
-    return rows.withColumns(
+    measured = rows.withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("long"),
             "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
             "kept_bytes": F.array_join(pieces, "").cast("binary"),
-            "text": F.when(F.size(spans) == 0, F.col("text")).otherwise(
-                F.array_join(F.transform(pieces, _whole_characters), "")
-            ),
         }
     )
+    # The text is replaced in a step of its own: lambdas in the same projection would read the new one.
+    mended = F.array_join(F.transform(pieces, _whole_characters), "")
+    return measured.withColumn("text", F.when(F.size(spans) == 0, F.col("text")).otherwise(mended))
 
 
 def _whole_characters(piece: Column) -> Column:
