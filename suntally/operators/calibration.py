@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from suntally.functions.numbers import whole_quotient
 
 STEPS_PER_UNIT = 200
-MAX_SCALE = 4
 PRIOR_HOURS = 6
 
 
@@ -24,7 +23,6 @@ def fit_correction(pairs: DataFrame) -> DataFrame:
     """
     raw, actual = F.col("raw_kwh"), F.col("yield_kwh")
     step = whole_quotient(actual * STEPS_PER_UNIT, raw)
-    step = F.least(F.greatest(step, F.lit(0)), F.lit(MAX_SCALE * STEPS_PER_UNIT))
     histogram = pairs.groupBy("site_id", F.when(raw > 0, step).alias("step")).agg(
         F.count("*").alias("n_hours"),
         F.sum(F.greatest(raw, F.lit(0))).alias("weight"),
