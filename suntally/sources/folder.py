@@ -1,13 +1,17 @@
 """Folders of real files as rows of the inbox and of the supplier archive."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.sinks import folders
+from suntally.sources import price_sheets, tariff_sheets
 from suntally.sources.workbooks import decode_workbooks
 
 TEXT_ENDINGS = r"(?i)\.(csv|txt|json)\z"
 WORKBOOK_ENDING = r"(?i)\.xlsx\z"
+PRICE_FOLDERS = (*price_sheets.FOLDERS, tariff_sheets.FOLDER)
 
 # Workbooks store a date as the number of days since this one.
 SERIAL_DAY_ZERO = "1899-12-30"
@@ -57,12 +61,12 @@ def _text() -> Column:
 def _sheets(workbooks: DataFrame) -> DataFrame:
     """Each workbook's cells as grids of text, with numbers in plain notation and dates as yyyy-MM-dd."""
     number = F.col("number_value")
-    plain = F.regexp_replace(number.try_cast("decimal(30,6)").cast("string"), r"\.?0*\z", "")
+    plain = F.regexp_replace(_within_reader_precision(number).cast("string"), r"\.?0*\z", "")
     day = F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), number.try_cast("int")).cast("string")
     text = F.coalesce("text_value", F.when(F.col("is_date"), day), plain)
     sheet = ["file_id", "sheet_no", "sheet"]
     return (
-        workbooks.select("file_id", F.inline("cells"))
+        workbooks.select("file_id", "folder", F.inline("cells"))
         .groupBy(*sheet, "row_no")
         .agg(_in_position("col_no", text).alias("row"))
         .groupBy(*sheet)
@@ -72,6 +76,16 @@ def _sheets(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _within_reader_precision(number: Column) -> Column:
+    """A cell with no more decimals than its folder's reader accepts: a price is rounded to 2, anything else cut to 3.
+
+    Rounding to 9 decimals first takes off the noise of binary fractions.
+    """
+    exact = number.try_cast("decimal(30,9)")
+    cut = exact - exact % F.lit(Decimal("0.001"))
+    return F.when(F.col("folder").isin(*PRICE_FOLDERS), F.bround(exact, 2)).otherwise(cut).cast("decimal(30,3)")
+
+
 def _in_position(number: str, value: Column) -> Column:
     """Aggregate values into an array at their positions, counted from 1, with nulls in the gaps."""
     found = F.map_from_entries(F.collect_list(F.struct(number, value)))
