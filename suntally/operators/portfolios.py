@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.numbers import KWH_PER_MWH, fleet_sum, to_uah
+from suntally.operators.joins import stack
 from suntally.session import checkpoint
 
 SHORTCUT_BUDGET = 2_000_000
+PAIR = ["portfolio", "target"]
 
 
 def resolve_portfolios(members: DataFrame, sites: DataFrame, shortcut_budget: int = SHORTCUT_BUDGET) -> DataFrame:
@@ -15,19 +17,23 @@ def resolve_portfolios(members: DataFrame, sites: DataFrame, shortcut_budget: in
     The search climbs from the plants through the portfolios that contain them, so it only ever holds pairs that belong
     to the result. To get through deep nesting in few passes, the steps between portfolios are first doubled in length
     for as long as that join stays within ``shortcut_budget`` rows. The budget changes the number of passes, never the
-    result. A cycle only repeats known pairs at a greater depth, which the minimum discards.
+    result. Each pass stores only the pairs that are new, so a cycle ends the search like any dead end.
     """
     members = checkpoint(members)
     one_step = F.lit(1).alias("depth")
     nested = members.join(members.select(F.col("portfolio").alias("member")).distinct(), "member")
-    steps, stride = nested.select("portfolio", F.col("member").alias("target"), one_step), 1
-    while 0 < _size_of_lengthening(steps, stride, steps) <= shortcut_budget:
-        steps, stride = _lengthen(steps, stride, steps), 2 * stride
+    steps = newest = nested.select("portfolio", F.col("member").alias("target"), one_step)
+    stride = 1
+    while 0 < _size_of_lengthening(newest, stride, steps) <= shortcut_budget:
+        newest = _lengthen(newest, stride, steps, known=steps)
+        steps, stride = stack(steps, newest), 2 * stride
 
     direct = members.join(sites.select(F.col("site").alias("member"), F.col("site_id").alias("target")), "member")
-    paths, depth = direct.select("portfolio", "target", one_step), 1
-    while not _ends(paths, depth).isEmpty():
-        paths, depth = _lengthen(paths, depth, steps), depth + stride
+    paths = newest = checkpoint(direct.select(*PAIR, one_step))
+    depth = 1
+    while not _ends(newest, depth).isEmpty():
+        newest = _lengthen(newest, depth, steps, known=paths)
+        paths, depth = stack(paths, newest), depth + stride
     return paths.withColumnRenamed("target", "site_id")
 
 
@@ -50,11 +56,11 @@ def _ends(paths: DataFrame, depth: int) -> DataFrame:
     return paths.where(F.col("depth") == depth).select(F.col("portfolio").alias("via"), "target")
 
 
-def _lengthen(paths: DataFrame, depth: int, steps: DataFrame) -> DataFrame:
-    """Given all shortest paths up to ``depth``, add the longer ones. Each ends in a path of exactly that depth."""
+def _lengthen(paths: DataFrame, depth: int, steps: DataFrame, known: DataFrame) -> DataFrame:
+    """The shortest paths beyond those ``known`` up to ``depth``. Each is a step onto a path of exactly that depth."""
     longer = steps.withColumnRenamed("target", "via").join(_ends(paths, depth), "via")
-    longer = longer.select("portfolio", "target", (F.col("depth") + depth).alias("depth"))
-    return checkpoint(paths.unionByName(longer).groupBy("portfolio", "target").agg(F.min("depth").alias("depth")))
+    shortest = longer.groupBy(*PAIR).agg((F.min("depth") + depth).alias("depth"))
+    return checkpoint(shortest.join(known, PAIR, "anti"))
 
 
 def _size_of_lengthening(paths: DataFrame, depth: int, steps: DataFrame) -> int:
