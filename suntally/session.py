@@ -1,6 +1,5 @@
 """The Spark session, the cluster's shared folder and the ways in which jobs spread and pin their work."""
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -54,14 +53,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a folder in Spark's warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="suntally-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_suntally"
     folder = folder.rstrip("/")
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
@@ -88,11 +87,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast if the files behind the rows are within the limit; otherwise leave the join to Spark."""
+def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows come from files whose sizes add up to no more than the limit."""
     files = rows.inputFiles()
     sizes = accumulate(folders.size(rows.sparkSession, file) for file in files)
-    return F.broadcast(rows) if files and all(size <= limit for size in sizes) else rows
+    return bool(files) and all(size <= limit for size in sizes)
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Ask for a broadcast if the files behind the rows are within the limit; otherwise leave the join to Spark."""
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

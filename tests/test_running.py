@@ -40,6 +40,16 @@ def test_real_files_are_landed_once_per_delivery_and_can_be_read(spark, tmp_path
     assert values(ingest.ingest_imbalance_prices(spark, data), "imsp") == [*[Decimal("0.3")] * 23, 1000]
 
 
+def test_landed_numbers_have_no_more_decimals_than_their_reader_accepts(spark, tmp_path):
+    inbox, data = tmp_path / "inbox", make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")])
+    hub = make.hub_file(0, 1, [make.DAY], [["Z1 IN", 812.3456, 7.9999, 0.1 * 3 * 10 - 1e-15], ["Z1 OUT"]])
+    put(inbox / "metering_hub/v1/hub.xlsx", make.workbook({"Sheet1": hub["sheets"][0]["grid"]}))
+    put(inbox / "tariffs/green_tariff_1_2024.xlsx", make.workbook({"Sheet1": [["Plant"], ["Alder", 412.349]]}))
+    ingest.land_files(spark, data, inbox_dir=inbox)
+    assert values(ingest.ingest_metering_wide(spark, data), "generation_kwh")[-4:] == [0, 3, 7, 812]
+    assert values(ingest.ingest_tariffs(spark, data), "tariff_kop") == [Decimal("412.35")]
+
+
 def test_a_logbook_is_joined_to_the_archived_files(spark, tmp_path):
     put(tmp_path / "sunny" / "1.csv", b"text")
     logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in (1, 2)])
@@ -63,6 +73,12 @@ def test_output_goes_to_the_shared_folder_by_default(spark):
     assert fresh_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_a_single_machine_without_a_shared_folder_uses_the_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/lake"})
+    assert shared_folder(session) == "file:/lake/_suntally"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
