@@ -61,9 +61,8 @@ class StoredTable:
             return nothing.unionByName(self.opening(), allowMissingColumns=True) if self.opening else nothing
         rows = self._scan(self.path)
         for staged in map(self._scan, self._unfinished_swaps()):
-            rows = rows.where(~self._within(self._partitions(staged))).unionByName(staged)
-        required = next(name for name in self.schema.names if name not in self.partition_by)
-        return rows.where(F.col(required).isNotNull()).select(*self.schema.names)
+            rows = rows.where(~self._within(self._partitions(staged))).unionByName(staged.where(~self._is_blank))
+        return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of any stored rows with the same key."""
@@ -98,13 +97,15 @@ class StoredTable:
         if stored.isEmpty():
             self._write(merged, self.path)
             return
+        emptied = set()
         if may_empty:
             merged = checkpoint(merged)
-            merged = merged.unionByName(self._blanks(may_empty - self._partitions(merged)))
+            emptied = may_empty - self._partitions(merged)
+            merged = merged.unionByName(self._blanks(emptied))
         with folders.scratch_folder(self.spark, self._staging) as staged:
             self._write(merged, staged)
             self._mark(staged, STAGED)
-            self._swap_in(staged)
+            self._swap_in(staged, emptied)
 
     def overwrite(self, rows: DataFrame, where: Column) -> None:
         """Make the rows the whole content of the partitions that satisfy ``where``.
@@ -117,8 +118,7 @@ class StoredTable:
         self._finish_swaps()
         before = self._file_per_partition(where)
         self._write(rows, self.path)
-        if left_over := {partition for partition, _ in before & self._file_per_partition(where)}:
-            self._write(self._blanks(left_over), self.path)
+        self._clear(before & self._file_per_partition(where))
 
     def _create(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
@@ -146,8 +146,10 @@ class StoredTable:
     def _is_marked(self, folder: str, marker: str) -> bool:
         return folders.exists(self.spark, f"{folder}/{marker}")
 
-    def _swap_in(self, staged: str) -> None:
-        self._writer(self._scan(staged)).parquet(self.path)
+    def _swap_in(self, staged: str, emptied: set[tuple]) -> None:
+        self._writer(self._scan(staged).where(~self._is_blank)).parquet(self.path)
+        if emptied:
+            self._clear(self._file_per_partition(self._within(emptied)))
         self._mark(staged, SWAPPED)
 
     def _unfinished_swaps(self) -> list[str]:
@@ -156,7 +158,7 @@ class StoredTable:
 
     def _finish_swaps(self) -> None:
         for staged in self._unfinished_swaps():
-            self._swap_in(staged)
+            self._swap_in(staged, self._partitions(self._scan(staged).where(self._is_blank)))
 
     def _partitions(self, rows: DataFrame) -> set[tuple]:
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
@@ -165,14 +167,23 @@ class StoredTable:
         names = sorted("/".join(map(str, partition)) for partition in partitions)
         return F.concat_ws("/", *self.partition_by).isin(names)
 
-    def _file_per_partition(self, where: Column) -> set[tuple[tuple, str]]:
+    def _file_per_partition(self, where: Column) -> set[str]:
         """File names are unique to the job that wrote them, so an unchanged name means an unchanged partition."""
-        files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_name")
-        first_files = files.groupBy(*self.partition_by).agg(F.min("file_name")).collect()
-        return {(tuple(partition), name) for *partition, name in first_files}
+        files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_path")
+        return {row[-1] for row in files.groupBy(*self.partition_by).agg(F.min("file_path")).collect()}
+
+    def _clear(self, files: set[str]) -> None:
+        """Write no rows over the partitions that hold these files. The partition writer only visits those with rows."""
+        nothing = self.spark.range(0, numPartitions=1).select(*self._null_columns(keep=[])).drop(*self.partition_by)
+        for file in files:
+            nothing.write.mode("overwrite").parquet(folders.parent(self.spark, file))
+
+    @property
+    def _is_blank(self) -> Column:
+        return F.isnull(next(name for name in self.schema.names if name not in self.partition_by))
 
     def _blanks(self, partitions: set[tuple]) -> DataFrame:
-        """A row of nulls per partition, which ``read`` hides. Spark replaces only partitions that receive a row."""
+        """A row of nulls per partition. It says in a staged copy that the partition is to be cleared, and stays there."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         return self.spark.createDataFrame(sorted(partitions), keys).select(*self._null_columns(keep=self.partition_by))
 

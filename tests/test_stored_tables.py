@@ -39,11 +39,25 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows, tmp_path
 def test_a_group_can_be_replaced_by_nothing_even_if_that_empties_its_partition(table, rows):
     table.replace(rows(), groups=rows((1, None, 1), (3, None, 2)), key=["id"])
     assert content(table) == "b"
+    assert values(table.spark.read.parquet(table.path), "value") == ["b"]
 
 
 def test_overwriting_clears_covered_partitions_that_get_no_rows_and_spares_the_rest(table, rows):
     table.overwrite(rows((5, "e", 3)), where=F.col("part") >= 2)
     assert content(table) == "abe"
+    assert values(table.spark.read.parquet(table.path), "value") == ["a", "b", "e"]
+
+
+def test_a_partition_is_emptied_even_if_the_swap_stops_first(table, rows, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_clear", stop)
+        table.replace(rows(), groups=rows((3, None, 2)), key=["id"])
+    assert content(table) == "ab"
+    table.upsert(rows((4, "d", 3)), ["id"])
+    assert values(table.spark.read.parquet(table.path), "value") == ["a", "b", "d"]
 
 
 def test_a_swap_that_stopped_halfway_is_completed(table, rows, tmp_path, monkeypatch):
