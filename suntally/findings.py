@@ -1,5 +1,6 @@
 """Findings: what a job rejected or wants a person to look at, in one layout for all jobs."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,23 +9,51 @@ from pyspark.sql import functions as F
 
 FINDINGS_SCHEMA = "subject STRING, subject_id BIGINT, problem STRING, detail STRING"
 
+# What a reader does with its parsed records before it tells rows from findings. A job that wants both passes
+# ``checkpoint``, so that the files are read once.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Parsed(NamedTuple):
-    """The rows that a reader accepted and the findings about the rest. Both are lazy."""
+    """The rows that a reader accepted and the findings about the rest."""
 
     rows: DataFrame
     findings: DataFrame
 
 
+def lazily(records: DataFrame) -> DataFrame:
+    return records
+
+
+def objection(problem: Column | str, *detail: str) -> Column:
+    """A problem with the ``detail`` columns as JSON, or null where the problem is null."""
+    described = F.struct(F.lit(problem).alias("problem"), _as_json(detail).alias("detail"))
+    return F.when(F.lit(problem).isNotNull(), described)
+
+
+def sort_out(
+    records: DataFrame, rejection: Column, columns: Sequence[Column | str], keep: Keep, subject: str = "file_id"
+) -> Parsed:
+    """The columns of the records whose ``rejection``, an ``objection``, is null, and a finding for each other one."""
+    kept = keep(records.select(*columns, rejection.alias("rejection")))
+    rejected = kept.where(F.col("rejection").isNotNull())
+    findings = rejected.select(F.lit(subject).alias("subject"), F.col(subject).alias("subject_id"), "rejection.*")
+    return Parsed(kept.where(F.col("rejection").isNull()).drop("rejection"), findings)
+
+
 def finding(rows: DataFrame, problem: Column | str, *detail: str, subject: str = "file_id") -> DataFrame:
     """One finding per row. ``subject`` is the id column it is about; the ``detail`` columns are kept as JSON."""
     return rows.select(
         F.lit(subject).alias("subject"),
         F.col(subject).alias("subject_id"),
         F.lit(problem).alias("problem"),
-        F.to_json(F.struct(*detail), {"timeZone": "UTC"}).alias("detail"),
+        _as_json(detail).alias("detail"),
     )
 
 
 def together(*findings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
+
+
+def _as_json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"timeZone": "UTC"})

@@ -12,6 +12,9 @@ from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.text import split_lines
 
+WRONG_DAY_LENGTH = "day of the wrong length"
+ABOUT_DAY = ("local_date", "n_hours", "expected_hours")
+
 
 def in_folder(files: DataFrame, *folders: str) -> DataFrame:
     return files.where(F.col("folder").isin(*folders))
@@ -21,14 +24,20 @@ def below_folder(files: DataFrame, parent: str) -> DataFrame:
     return files.where(F.col("folder").startswith(f"{parent}/"))
 
 
-def numbered(rows: DataFrame, items: Column | str, number: str, item: str) -> DataFrame:
-    """One row per element of an array, with its position counted from 1."""
-    return rows.select("*", F.posexplode(items).alias(number, item)).withColumn(number, F.col(number) + 1)
+def numbered(rows: DataFrame, items: Column | str, number: str, item: str, unless: Column | None = None) -> DataFrame:
+    """One row per element of an array, with its position counted from 1.
+
+    A row for which ``unless`` holds gives a single null element instead, so that it can be reported further on.
+    """
+    elements = F.col(items) if isinstance(items, str) else items
+    if unless is not None:
+        elements = F.when(unless, F.array(F.lit(None))).otherwise(elements)
+    return rows.select("*", F.posexplode(elements).alias(number, item)).withColumn(number, F.col(number) + 1)
 
 
-def body_lines(files: DataFrame) -> DataFrame:
+def body_lines(files: DataFrame, unless: Column | None = None) -> DataFrame:
     """Replace ``body`` by one row per ``line_no`` and ``line``."""
-    return numbered(files, split_lines("body"), "line_no", "line").drop("body")
+    return numbered(files, split_lines("body"), "line_no", "line", unless).drop("body")
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -52,11 +61,11 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def align_by_position(rows: DataFrame, order: str) -> Parsed:
-    """Give the n-th row of each file and ``local_date`` the stamp ``ts_utc`` of that day's n-th hour.
+def count_off_hours(rows: DataFrame, order: str) -> DataFrame:
+    """Give the n-th row of each file and ``local_date`` its ``hour_no`` and the stamp ``ts_utc`` of that hour.
 
-    Senders label the hours around a clock change in many ways, but they all list them in order. A day with too few or
-    too many rows cannot be placed and is reported instead.
+    Senders label the hours around a clock change in many ways, but they all list them in order. A day whose ``n_hours``
+    are not its ``expected_hours`` cannot be placed, and has null stamps.
     """
     day = Window.partitionBy("file_id", "local_date").orderBy(order)
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -68,12 +77,18 @@ def align_by_position(rows: DataFrame, order: str) -> Parsed:
         }
     )
     fits = F.col("n_hours") == F.col("expected_hours")
-    placed = counted.where(fits).select(*rows.columns, clock.nth_stamp("local_date", F.col("hour_no")).alias("ts_utc"))
-    return Parsed(placed, wrong_day_length(counted.where(~fits & (F.col("hour_no") == 1))))
+    return counted.withColumn("ts_utc", F.when(fits, clock.nth_stamp("local_date", F.col("hour_no"))))
+
+
+def align_by_position(rows: DataFrame, order: str) -> Parsed:
+    """The rows that ``count_off_hours`` can place, with ``ts_utc``, and a finding for each other day."""
+    counted, is_placed = count_off_hours(rows, order), F.col("ts_utc").isNotNull()
+    unplaced_days = counted.where(~is_placed & (F.col("hour_no") == 1))
+    return Parsed(counted.where(is_placed).select(*rows.columns, "ts_utc"), wrong_day_length(unplaced_days))
 
 
 def wrong_day_length(days: DataFrame, *detail: str) -> DataFrame:
-    return finding(days, "day of the wrong length", *detail, "local_date", "n_hours", "expected_hours")
+    return finding(days, WRONG_DAY_LENGTH, *detail, *ABOUT_DAY)
 
 
 def match_sites(rows: DataFrame, sites: DataFrame, on: str = "site") -> Parsed:

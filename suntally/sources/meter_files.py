@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, lazily, objection, sort_out
 from suntally.functions.text import QUANTITY_PATTERN, is_blank, parse_date
 from suntally.session import spread
 from suntally.sources.inbox import body_lines, in_folder, with_parsed
@@ -18,7 +18,7 @@ ENVELOPE_PATTERN = r"^(?:\(\(//|==\)\))"
 METER_IN_FILE = ["file_id", "serial_number"]
 
 
-def ingest_meter_files(files: DataFrame) -> Parsed:
+def ingest_meter_files(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """One row per reading line, repeated codes and repeated deliveries included.
 
     One file may list much of the fleet, so its lines are dealt out by meter before they are checked and read.
@@ -27,30 +27,25 @@ def ingest_meter_files(files: DataFrame) -> Parsed:
     is_misnamed = F.col("file_date").isNull() | ~F.col("file_name").endswith(".txt")
     file_problem = F.when(is_misnamed, "unexpected file name").when(is_blank("body"), "empty file")
     about_file = ["file_id", "modified_utc", "file_date"]
-    lines = body_lines(named.where(file_problem.isNull()).select(*about_file, "body"))
-    lines = meter_codes(lines.where(~(is_blank("line") | F.col("line").rlike(ENVELOPE_PATTERN))))
+    named = with_parsed(named, file_objection=objection(file_problem, "file_name"))
+    lines = body_lines(named.select(*about_file, "file_objection", "body"), unless=F.isnotnull("file_objection"))
+    is_content = ~(is_blank("line") | F.col("line").rlike(ENVELOPE_PATTERN))
+    lines = meter_codes(lines.where(F.isnull("line") | is_content))
 
     is_unreadable, is_no_channel = ~F.col("line").rlike(READING_PATTERN), ~F.col("channel").between(1, CHANNELS)
     problem = F.when(is_unreadable, "unreadable line").when(is_no_channel, "no such channel")
     lines = with_parsed(spread(lines, *METER_IN_FILE), problem=problem)
-    figures = F.slice(F.split("line", ":"), 2, SLOTS + 1).cast("array<decimal(15,3)>")
-    rows = (
-        repair_channel_ids(lines.where(F.col("problem").isNull()))
-        .withColumn("figures", figures)
-        .select(
-            *about_file,
-            "line_no",
-            "serial_number",
-            "channel",
-            F.get("figures", 0).alias("daily_total"),
-            F.slice("figures", 2, SLOTS).alias("sub_hourly_values"),
-        )
-    )
-    findings = together(
-        finding(named.where(file_problem.isNotNull()), file_problem, "file_name"),
-        finding(lines.where(F.col("problem").isNotNull()), F.col("problem"), "line_no", "line"),
-    )
-    return Parsed(rows, findings)
+    figures = F.when(F.isnull("problem"), F.slice(F.split("line", ":"), 2, SLOTS + 1).cast("array<decimal(15,3)>"))
+    columns = [
+        *about_file,
+        "line_no",
+        "serial_number",
+        "channel",
+        F.get("figures", 0).alias("daily_total"),
+        F.slice("figures", 2, SLOTS).alias("sub_hourly_values"),
+    ]
+    rejection = F.coalesce("file_objection", objection(F.col("problem"), "line_no", "line"))
+    return sort_out(repair_channel_ids(lines).withColumn("figures", figures), rejection, columns, keep)
 
 
 def meter_codes(lines: DataFrame) -> DataFrame:
@@ -65,7 +60,10 @@ def meter_codes(lines: DataFrame) -> DataFrame:
     )
 
 
-def repair_channel_ids(readings: DataFrame) -> DataFrame:
-    """Some meters send only their serial, but always list their channels in order, so those lines are counted off."""
-    turn = F.row_number().over(Window.partitionBy(*METER_IN_FILE, "channel").orderBy("line_no"))
-    return readings.withColumn("channel", F.coalesce("channel", (turn - 1) % CHANNELS + 1))
+def repair_channel_ids(lines: DataFrame) -> DataFrame:
+    """Some meters send only their serial, but always list their channels in order, so those lines are counted off.
+
+    Lines with a ``problem`` do not take a turn.
+    """
+    turn = F.row_number().over(Window.partitionBy(*METER_IN_FILE, "channel", "problem").orderBy("line_no"))
+    return lines.withColumn("channel", F.coalesce("channel", (turn - 1) % CHANNELS + 1))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, lazily, objection, sort_out
 from suntally.functions import clock
 from suntally.functions.text import is_blank, leading_date, month_of_folder, parse_quantity, site_of_file
 from suntally.session import spread
-from suntally.sources.inbox import align_by_position, below_folder, body_lines, with_parsed
+from suntally.sources.inbox import ABOUT_DAY, WRONG_DAY_LENGTH, below_folder, body_lines, count_off_hours, with_parsed
 from suntally.sources.schemas import READINGS
 
 FOLDER = "metering_csv"
@@ -17,25 +17,28 @@ LINE_SCHEMA = ", ".join(f"{name} STRING" for name in ["period", *READINGS])
 NUMBER_NOISE = "\N{NO-BREAK SPACE}\N{CYRILLIC CAPITAL LETTER VE}"
 
 
-def ingest_metering_csv(files: DataFrame) -> Parsed:
+def ingest_metering_csv(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """The six readings per file and hour, with the ``site`` name and ``month_start`` that the file's path gives."""
     named = below_folder(files, FOLDER).withColumns(
         {"site": site_of_file("file_name"), "month_start": month_of_folder("folder")}
     )
     expected = F.col("month_start").isNotNull() & F.col("file_name").endswith(".csv")
     about_file = ["file_id", "modified_utc", "site", "month_start"]
-    lines = body_lines(spread(named.where(expected).select(*about_file, "body"), "file_id"))
-    lines = with_parsed(lines.where((F.col("line_no") > 1) & ~is_blank("line")), local_date=leading_date("line"))
+    misnamed = objection(F.when(~expected, "unexpected file name"), "folder", "file_name").alias("file_objection")
+    named = spread(named.select(*about_file, misnamed, "body"), "file_id")
+    lines = body_lines(named, unless=F.isnotnull("file_objection"))
+    lines = lines.where(F.isnull("line") | ((F.col("line_no") > 1) & ~is_blank("line")))
+    counted = count_off_hours(with_parsed(lines, local_date=leading_date("line")), "line_no")
 
-    in_month = clock.month_of("local_date").eqNullSafe(F.col("month_start"))
-    placed = align_by_position(lines.where(in_month), "line_no")
     record = F.from_csv(F.translate("line", "," + NUMBER_NOISE, "."), LINE_SCHEMA, {"sep": ";", "quote": ""})
     readings = {name: parse_quantity(F.col("record")[name]) for name in READINGS}
-    rows = with_parsed(placed.rows.withColumn("record", record), **readings).dropna(how="all", subset=READINGS)
-
-    findings = together(
-        finding(named.where(~expected), "unexpected file name", "folder", "file_name"),
-        finding(lines.where(~in_month), "date unreadable or outside the month", "line_no", "line"),
-        placed.findings,
+    is_stray = ~clock.month_of("local_date").eqNullSafe(F.col("month_start"))
+    rejection = F.coalesce(
+        "file_objection",
+        objection(F.when(is_stray, "date unreadable or outside the month"), "line_no", "line"),
+        objection(F.when(F.isnull("ts_utc") & (F.col("hour_no") == 1), WRONG_DAY_LENGTH), *ABOUT_DAY),
     )
-    return Parsed(rows.select(*about_file, "ts_utc", *READINGS), findings)
+    records = with_parsed(counted.withColumn("record", record), rejection=rejection, **readings)
+    has_reading = F.isnotnull("ts_utc") & F.coalesce(*READINGS).isNotNull()
+    records = records.where(has_reading | F.isnotnull("rejection"))
+    return sort_out(records, F.col("rejection"), [*about_file, "ts_utc", *READINGS], keep)

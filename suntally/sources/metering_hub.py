@@ -3,30 +3,40 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, finding, lazily, together
 from suntally.functions import clock
 from suntally.functions.constants import lookup
 from suntally.functions.text import is_blank, leading_date, parse_whole_or_zero
 from suntally.session import spread
-from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, sheet_rows, with_parsed
+from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, with_parsed
 
 REVISION_OF_FOLDER = {"metering_hub/v1": 1, "metering_hub/v2": 2, "metering_hub/v3": 3}
 LABEL_COLUMNS = 4
 CONSUMPTION_SUFFIX = "OUT"
+ROWS_PER_SHARE = 32
+SHARE = ["file_id", "share"]
 
 
-def ingest_metering_wide(files: DataFrame) -> Parsed:
+def ingest_metering_wide(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """One row per file, ``zv_code`` and month, whose ``hours`` list holds stamp, generation and consumption.
 
-    The header is resolved to stamps once per file and then applied to each code's cells in place, so no shuffle ever
-    carries a row per hour. ``inline(hours)`` gives the hourly table.
+    A workbook may list the whole fleet, so its codes are dealt into small shares. The header is resolved to stamps once
+    per file, sent to each share and applied to the cells in place, so no shuffle ever carries a row per hour.
+    ``inline(hours)`` gives the hourly table.
     """
+    grid = F.get("sheets", 0)["grid"]
     workbooks = in_folder(files, *REVISION_OF_FOLDER).select(
-        "file_id", "modified_utc", lookup(REVISION_OF_FOLDER, "folder").alias("revision"), "sheets"
+        "file_id",
+        "modified_utc",
+        lookup(REVISION_OF_FOLDER, "folder").alias("revision"),
+        grid.alias("grid"),
+        F.ceil(F.size(grid) / ROWS_PER_SHARE).alias("n_shares"),
     )
-    sheet = sheet_rows(workbooks).where(F.col("sheet_no") == 1)
+    sheet = numbered(workbooks, "grid", "row_no", "cells").drop("grid")
+    sheet = sheet.withColumn("zv_code", F.substring_index(cell(1), " ", 1))
+    sheet = keep(sheet.withColumn("share", F.pmod(F.xxhash64("zv_code"), "n_shares")))
     columns = _hour_columns(sheet.where(F.col("row_no") == 1))
-    codes = _pair_directions(sheet.where(F.col("row_no") > 1))
+    codes = _pair_directions(spread(sheet.where((F.col("row_no") > 1) & (F.col("zv_code") != "")), *SHARE))
 
     def read_hour(column: Column) -> Column:
         energies = (
@@ -35,7 +45,8 @@ def ingest_metering_wide(files: DataFrame) -> Parsed:
         )
         return F.struct(column["ts_utc"].alias("ts_utc"), *energies)
 
-    code_months = spread(codes.rows.join(columns.rows.hint("shuffle_hash"), "file_id"), "file_id", "zv_code")
+    headers = columns.rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    code_months = codes.rows.join(spread(headers, *SHARE).hint("shuffle_hash"), SHARE)
     rows = code_months.withColumn("hours", F.transform("columns", read_hour)).select(
         "file_id", "modified_utc", "revision", "zv_code", "month_start", "hours"
     )
@@ -48,7 +59,7 @@ def _hour_columns(headers: DataFrame) -> Parsed:
     labels = labels.where((F.col("col_no") > LABEL_COLUMNS) & ~is_blank("label"))
     labels = with_parsed(labels, local_date=leading_date("label"))
     placed = align_by_position(labels.where(F.col("local_date").isNotNull()), "col_no")
-    rows = placed.rows.groupBy("file_id", clock.month_of("local_date").alias("month_start")).agg(
+    rows = placed.rows.groupBy("file_id", "n_shares", clock.month_of("local_date").alias("month_start")).agg(
         F.sort_array(F.collect_list(F.struct("ts_utc", "col_no"))).alias("columns")
     )
     undated = finding(labels.where(F.col("local_date").isNull()), "unreadable column header", "col_no", "label")
@@ -58,14 +69,9 @@ def _hour_columns(headers: DataFrame) -> Parsed:
 def _pair_directions(rows: DataFrame) -> Parsed:
     """Per file and code, the cells of its first generation row and of its first consumption row."""
     is_consumption = F.substring_index(cell(1), " ", -1) == CONSUMPTION_SUFFIX
-    codes = (
-        rows.withColumn("zv_code", F.substring_index(cell(1), " ", 1))
-        .where(F.col("zv_code") != "")
-        .groupBy("file_id", "modified_utc", "revision", "zv_code")
-        .agg(
-            F.min_by("cells", F.when(~is_consumption, F.col("row_no"))).alias("generation"),
-            F.min_by("cells", F.when(is_consumption, F.col("row_no"))).alias("consumption"),
-        )
+    codes = rows.groupBy(*SHARE, "modified_utc", "revision", "zv_code").agg(
+        F.min_by("cells", F.when(~is_consumption, F.col("row_no"))).alias("generation"),
+        F.min_by("cells", F.when(is_consumption, F.col("row_no"))).alias("consumption"),
     )
     has_both = F.col("generation").isNotNull() & F.col("consumption").isNotNull()
     return Parsed(codes.where(has_both), finding(codes.where(~has_both), "code with one direction", "zv_code"))

@@ -3,50 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, lazily, objection, sort_out
 from suntally.functions.text import parse_quantity
 from suntally.session import spread
 from suntally.sources.inbox import in_folder, numbered, with_parsed
 
-FILE_PATTERN = r"^(\d+)_(\d+)_\d{8}\.json\z"
+FOLDER = "telemetry"
+FILE_PATTERN = r"^(\d+)_(\d+)_(\d{8})\.json\z"
 POWER_FIELD = "Active power, kW"
 SAMPLE_SCHEMA = f"time_metric STRING, `{POWER_FIELD}` VARIANT"
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
-def ingest_telemetry(files: DataFrame) -> Parsed:
+def ingest_telemetry(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """One sample per array element with a readable time.
 
     The elements are parsed one by one, so that a stray number or string among them costs only itself.
     """
     station_id, device_id = (F.regexp_extract("file_name", FILE_PATTERN, n).try_cast("long") for n in (1, 2))
     responses = with_parsed(
-        spread(in_folder(files, "telemetry").select("file_id", "file_name", "body"), "file_id"),
+        spread(in_folder(files, FOLDER).select("file_id", "file_name", "body"), "file_id"),
         station_id=station_id,
         device_id=device_id,
         elements=_json_elements(F.col("body")),
     )
     is_misnamed, is_no_array = F.col("station_id").isNull() | F.col("device_id").isNull(), F.col("elements").isNull()
     file_problem = F.when(is_misnamed, "unexpected file name").when(is_no_array, "not a complete JSON array")
+    responses = responses.withColumn("file_objection", objection(file_problem, "file_name"))
 
-    records = numbered(responses.where(file_problem.isNull()), "elements", "record_no", "element")
+    records = numbered(responses, "elements", "record_no", "element", unless=F.isnotnull("file_objection"))
     records = records.withColumn("sample", F.from_json("element", SAMPLE_SCHEMA, STRICT_JSON))
     time_text = F.concat("sample.time_metric", F.lit("Z"))
     records = with_parsed(records, time_metric=F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-    rows = records.where(F.col("time_metric").isNotNull()).select(
-        "file_id",
-        "record_no",
-        "station_id",
-        "device_id",
-        "time_metric",
-        _number(F.col("sample")[POWER_FIELD]).alias("active_power_kw"),
-    )
+    untimed = objection(F.when(F.isnull("time_metric"), "unreadable time"), "record_no", "element")
+    power = _number(F.col("sample")[POWER_FIELD]).alias("active_power_kw")
+    columns = ["file_id", "record_no", "station_id", "device_id", "time_metric", power]
+    return sort_out(records, F.coalesce("file_objection", untimed), columns, keep)
 
-    findings = together(
-        finding(responses.where(file_problem.isNotNull()), file_problem, "file_name"),
-        finding(records.where(F.col("time_metric").isNull()), "unreadable time", "record_no", "element"),
-    )
-    return Parsed(rows, findings)
+
+def polled_day(file_name: str) -> Column:
+    """The day that a response was asked for, as the integer yyyymmdd."""
+    return F.regexp_extract(file_name, FILE_PATTERN, 3).try_cast("int")
 
 
 def _json_elements(body: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, lazily, objection, sort_out
 from suntally.functions import clock
 from suntally.functions.text import is_blank, parse_quantity
 from suntally.session import spread
@@ -17,7 +17,7 @@ HEADER_PATTERN = r"(?md)^(?!#)(?=.*\S)(.*?)\r?$"
 HEADER_NAMES = {"date_at": "Date", "time_at": "Time", "value_at": "PVOUT"}
 
 
-def ingest_vendor_hourly(vintages: DataFrame, off_grid_minutes: int = HOUR_STARTING_UTC) -> Parsed:
+def ingest_vendor_hourly(vintages: DataFrame, off_grid_minutes: int = HOUR_STARTING_UTC, keep: Keep = lazily) -> Parsed:
     """One row per ``vintage_id`` and ``ts_utc``, with ``value_kwh`` null where the file has no number.
 
     The first readable line decides for the whole file whether its times are stamps already or have to move by
@@ -25,27 +25,24 @@ def ingest_vendor_hourly(vintages: DataFrame, off_grid_minutes: int = HOUR_START
     """
     files = _with_header(spread(vintages, "vintage_id"))
     has_header = F.coalesce(F.least(*HEADER_NAMES) >= 0, F.lit(False))
-    lines = _read_lines(files.where(has_header))
+    headless = objection(F.when(~has_header, "no Date, Time and PVOUT header"), "file_name")
+    lines = _read_lines(with_parsed(files, file_objection=headless))
+    unreadable = objection(F.when(F.isnull("written_time"), "unreadable line"), "line_no", "line")
+    lines = lines.withColumn("rejection", F.coalesce("file_objection", unreadable))
 
     by_time = Window.partitionBy("vintage_id").orderBy("written_time", "line_no")
     whole_file = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    accepted = lines.where(F.col("written_time").isNotNull()).withColumns(
+    readable_line_no = F.when(F.isnotnull("written_time"), F.col("line_no"))
+    placed = lines.withColumns(
         {
-            "first_time": F.min_by("written_time", "line_no").over(whole_file),
+            "first_time": F.min_by("written_time", readable_line_no).over(whole_file),
             "next_time": F.lead("written_time").over(by_time),
         }
     )
+    counting = placed.where(F.isnull("written_time") | ~F.col("next_time").eqNullSafe(F.col("written_time")))
     offset = F.when(clock.is_stamp("first_time"), 0).otherwise(off_grid_minutes * clock.MINUTE)
-    rows = accepted.where(~F.col("next_time").eqNullSafe(F.col("written_time"))).select(
-        "vintage_id", clock.shift("written_time", offset).alias("ts_utc"), "site_id", "issued_utc", "value_kwh"
-    )
-
-    unreadable = lines.where(F.col("written_time").isNull())
-    findings = together(
-        finding(files.where(~has_header), "no Date, Time and PVOUT header", "file_name", subject="vintage_id"),
-        finding(unreadable, "unreadable line", "line_no", "line", subject="vintage_id"),
-    )
-    return Parsed(rows, findings)
+    columns = ["vintage_id", clock.shift("written_time", offset).alias("ts_utc"), "site_id", "issued_utc", "value_kwh"]
+    return sort_out(counting, F.col("rejection"), columns, keep, subject="vintage_id")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -57,7 +54,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _read_lines(files: DataFrame) -> DataFrame:
     line = F.col("line")
-    lines = body_lines(files).where(~(line.startswith("#") | is_blank(line) | (line == F.col("header"))))
+    is_content = ~(line.startswith("#") | is_blank(line) | (line == F.col("header")))
+    lines = body_lines(files, unless=F.isnotnull("file_objection")).where(line.isNull() | is_content)
     time_text = F.concat(_field("date_at"), F.lit(" "), _field("time_at"), F.lit("Z"))
     return with_parsed(
         lines.withColumn("fields", F.split(line, ";")),
