@@ -32,6 +32,11 @@ OPTIONS = {
     "schedules": {"nargs": "+", "choices": list(SCHEDULES)},
     "in_euros": {"action": "store_true", "help": "convert at each month's rate"},
     "inbox_dir": {"help": "folder of delivered files"},
+    "archive_dir": {"help": "folder with a subfolder of files per supplier"},
+    "logbook": {"metavar": "PARQUET", "help": "table of the suppliers' issues"},
+    "hours": {"metavar": "PARQUET", "help": "table of site_id, ts_utc and forecast_kwh"},
+    "data_type": {"metavar": "NAME"},
+    "look_back_days": {"type": int, "metavar": "N"},
     "revisions": {"nargs": "+", "type": int, "metavar": "N", "help": "in order of preference"},
     "horizon": {"help": "1_hah for hour-ahead, 1_dah for day-ahead"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},

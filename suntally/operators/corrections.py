@@ -1,12 +1,14 @@
 """Operators' corrections of the forecast: a factor or a cap for a span of local time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.numbers import to_exact_uah
-from suntally.operators.joins import SITE_MONTH
+from suntally.operators.joins import SITE_HOUR, SITE_MONTH
 from suntally.operators.ranking import assign_ids
 
 # The part of each day that a correction over several days covers: 06:00 to 18:00.
@@ -50,6 +52,28 @@ def with_changed_validity(corrections: DataFrame, requests: DataFrame) -> DataFr
     return changed.withColumn("is_valid", F.col("valid_now")).drop("valid_now")
 
 
+def corrections_in_force(corrections: DataFrame) -> DataFrame:
+    """The hourly series of the valid window with the highest ``correction_id``, with its ``factor`` or ``level_kw``."""
+    kind, factor = F.col("correction_type"), F.col("factor")
+    terms = {
+        "factor": F.when((kind == "factor") & (F.abs(factor) < math.inf), factor),
+        "level_kw": F.when(kind == "cut", F.col("level_kw")),
+    }
+    usable = corrections.where("is_valid").withColumns(terms).dropna(how="all", subset=list(terms))
+    day = clock.local_date("from_utc")
+    stamps = usable.withColumn("month_start", clock.month_of(day)).withColumn("ts_utc", F.explode(clock.day_calendar(day)))
+    covered = stamps.where((F.col("ts_utc") >= F.col("from_utc")) & (F.col("ts_utc") < F.col("to_utc")))
+    winning_terms = (F.max_by(name, "correction_id").alias(name) for name in terms)
+    return covered.groupBy(*SITE_HOUR).agg(F.max("correction_id").alias("correction_id"), *winning_terms)
+
+
+def corrected_kwh() -> Column:
+    """``raw_kwh`` under the terms of ``corrections_in_force``. A factor counts to 6 decimals; ties round to even."""
+    scaled = F.col("raw_kwh").cast("decimal(13,0)") * F.col("factor").try_cast("decimal(24,6)")
+    capped = F.least("raw_kwh", "level_kw")
+    return F.when(F.isnull("factor"), capped).otherwise(F.bround(scaled, 0).try_cast("long"))
+
+
 def list_corrections(corrections: DataFrame, as_of: Column) -> DataFrame:
     """The valid corrections from a date on; ``on_date`` marks those of the date itself."""
     coming = corrections.where(F.col("is_valid") & (F.col("correction_date") >= as_of))

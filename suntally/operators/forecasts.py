@@ -1,16 +1,20 @@
 """Stored forecasts and their intraday updates.
 
-The *raw* forecast is the supplier's; the *real* one is what was submitted after the operators' corrections.
+The *raw* forecast is the supplier's; the *real* one is what was submitted after the operators' corrections. The
+*proposed* one is the raw forecast with the corrections as they are on record now.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.numbers import mwh_to_kwh, truncate
-from suntally.operators.joins import stack
+from suntally.operators.joins import lay_over, row_version, stack
 
-DATA_TYPES = {"real": "forecast_applied_corrected", "raw": "forecast_applied_raw"}
+DATA_TYPES = {"real": "forecast_applied_corrected", "raw": "forecast_applied_raw", "proposed": "forecast_proposed"}
+UNITS = "kWh"
 FORECAST_KEY = ["site_id", "data_type", "local_date", "hour_no"]
 SITE_DAY = ["site_id", "local_date"]
 EXTENSION_DAYS = 3
@@ -65,9 +69,14 @@ def highest_update(*hours: DataFrame) -> DataFrame:
     return stack(*hours).groupBy(*SITE_DAY, "ts_utc").agg(best).select("site_id", "ts_utc", "local_date", "best.*")
 
 
-def extend_forecast(real: DataFrame, updates: DataFrame, days: int = EXTENSION_DAYS) -> DataFrame:
-    """``forecast_kwh`` and its ``origin``: the real forecast, then the updates for the days after its last day."""
-    last_days = real.groupBy("site_id").agg(clock.local_date(F.max("ts_utc")).alias("last_day"))
+def forecast_spans(forecast: DataFrame) -> DataFrame:
+    """Each plant's first and last forecast hour."""
+    return forecast.groupBy("site_id").agg(F.min("ts_utc").alias("first_ts_utc"), F.max("ts_utc").alias("last_ts_utc"))
+
+
+def extend_forecast(real: DataFrame, spans: DataFrame, updates: DataFrame, days: int = EXTENSION_DAYS) -> DataFrame:
+    """``forecast_kwh`` and its ``origin``: the real hours, then the updates for the days after each plant's span."""
+    last_days = spans.select("site_id", clock.local_date("last_ts_utc").alias("last_day"))
     coming_days = last_days.select(
         "site_id", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", days))).alias("local_date")
     )
@@ -80,15 +89,30 @@ def extend_forecast(real: DataFrame, updates: DataFrame, days: int = EXTENSION_D
     )
 
 
-def upsert_forecast(stored: DataFrame, new: DataFrame, data_type: str) -> DataFrame:
-    """Insert or update the rows of one data type by ``FORECAST_KEY``. An updated row keeps its ``units``.
+def upsert_forecast(given: DataFrame, hours: DataFrame, data_type: str, updated_utc: datetime) -> DataFrame:
+    """The rows to store so that the hours' ``forecast_kwh`` is inserted into the given forecasts or updates them.
 
-    The other data types go around the join and its shuffle.
+    An updated row keeps its ``units``.
     """
-    values = [name for name in stored.columns if name not in FORECAST_KEY]
-    is_type, old, fresh = F.col("data_type") == data_type, F.col("old"), F.col("fresh")
-    old_rows = stored.where(is_type).select(*FORECAST_KEY, F.struct(*values).alias("old"))
-    both = old_rows.join(new.select(*FORECAST_KEY, F.struct(*values).alias("fresh")), FORECAST_KEY, "full")
-    updated = F.when(old.isNotNull(), fresh.withField("units", old["units"]))
-    merged = both.withColumn("row", F.coalesce(updated, fresh, old)).select(*FORECAST_KEY, "row.*")
-    return stored.where(~is_type).unionByName(merged)
+    old = F.struct("units", row_version(given).alias("version")).alias("old")
+    matched = hours.select("site_id", "ts_utc", "forecast_kwh").join(
+        given.where(F.col("data_type") == data_type).select("site_id", "ts_utc", old), ["site_id", "ts_utc"], "left"
+    )
+    return matched.withColumn("local_date", clock.local_date("ts_utc")).select(
+        "site_id",
+        F.lit(data_type).alias("data_type"),
+        "local_date",
+        clock.hour_no("ts_utc").alias("hour_no"),
+        "ts_utc",
+        F.col("forecast_kwh").try_cast("decimal(15,3)").alias("value_kwh"),
+        F.when(F.isnull("old"), UNITS).otherwise(F.col("old.units")).alias("units"),
+        F.lit(updated_utc).alias("updated_utc"),
+        F.col("old.version").alias("replaces"),
+        clock.month_of("local_date").alias("month_start"),
+    )
+
+
+def overlay_forecasts(given: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The given forecasts with the rows of ``upsert_forecast`` laid over them, and ``month_start`` to prune by."""
+    versioned = given.withColumns({"version": row_version(given), "month_start": clock.month_of("local_date")})
+    return lay_over(versioned, loaded, [*FORECAST_KEY, "month_start"])

@@ -72,3 +72,19 @@ def asof_join(probes: DataFrame, events: DataFrame, by: Sequence[str], time: str
     timeline = stack(probes.withColumn("_is_probe", F.lit(True)), marks.withColumn("_is_probe", F.lit(False)))
     so_far = Window.partitionBy(*by).orderBy(time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
     return spread(timeline, by[0]).withColumn(value, F.max(value).over(so_far)).where("_is_probe").drop("_is_probe")
+
+
+def row_version(given: DataFrame) -> Column:
+    """A hash of a whole input row. A load stores it in ``replaces`` with the row that it puts in its place."""
+    return F.xxhash64(*given.columns)
+
+
+def lay_over(versioned: DataFrame, loaded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Input rows, with their ``version``, and loaded rows as one table in which the later writer of a key wins.
+
+    A loaded row holds until the input has a row for its key other than the one that it ``replaces``. Filters on the key
+    reach the scans of both sides.
+    """
+    current, replaced = (F.max(name).over(Window.partitionBy(*key)) for name in ("version", "replaces"))
+    rows = stack(versioned, loaded).withColumn("load_holds", current.isNull() | current.eqNullSafe(replaced))
+    return rows.where(F.isnull("version") == F.col("load_holds")).drop("version", "replaces", "load_holds")

@@ -15,10 +15,10 @@ def stitch_actuals(hours: DataFrame) -> DataFrame:
     return hours.withColumn("yield_kwh", F.coalesce("yield_kwh", "live_kwh"))
 
 
-def trim_to_forecast_start(hours: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Keep each plant's hours from its first forecast hour on; a plant without a forecast keeps none."""
-    starts = forecast.groupBy("site_id").agg(F.min("ts_utc").alias("forecast_start"))
-    return hours.join(starts, "site_id").where(F.col("ts_utc") >= F.col("forecast_start")).drop("forecast_start")
+def trim_to_forecast_start(hours: DataFrame, spans: DataFrame) -> DataFrame:
+    """Keep each plant's hours from the start of its ``forecast_spans`` on; a plant without a forecast keeps none."""
+    started = hours.join(spans.select("site_id", "first_ts_utc"), "site_id")
+    return started.where(F.col("ts_utc") >= F.col("first_ts_utc")).drop("first_ts_utc")
 
 
 def operations_mart(hours: DataFrame, sites: DataFrame) -> DataFrame:
@@ -39,5 +39,5 @@ def operations_mart(hours: DataFrame, sites: DataFrame) -> DataFrame:
         negative.alias("error_negative"),
         F.abs(error).alias("error_abs"),
         F.when(error < 0, "negative").otherwise("positive").alias("error_type"),
-        "month_start",
+        clock.local_date("ts_utc").alias("local_date"),
     )

@@ -1,4 +1,8 @@
-"""Merging delivered metering into the packed plant-months: whole months from CSV, single revisions from the hub."""
+"""Delivered metering: whole plant-months from CSV files, and single revisions from the hub.
+
+Loads keep one packed row per plant-month, with its latest CSV and the hub's latest delivery of each revision. Reading
+applies them to the given metering, the CSV first, so it does not matter when or in which order anything arrived.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +11,10 @@ from suntally.functions import clock
 from suntally.functions.numbers import truncate
 from suntally.operators.joins import SITE_MONTH, stack
 from suntally.operators.metering import net_energy, stored_hours
-from suntally.operators.ranking import latest_per_key
 from suntally.sources.schemas import DELIVERY_ORDER, DIRECTIONS, READINGS, REVISIONS
 
+MONTH_CONTENT = ["completed", "timestamps_utc", *READINGS]
+
 
 def pack_metering_months(readings: DataFrame) -> DataFrame:
     """Pack the hours of each metering CSV, at most 745, into lists. One null voids its whole list."""
@@ -24,37 +29,46 @@ def pack_metering_months(readings: DataFrame) -> DataFrame:
     return packed.withColumn("completed", is_final).drop("hours")
 
 
-def upsert_metering_month(stored: DataFrame, packed: DataFrame) -> DataFrame:
-    """Replace whole plant-months, completed or not, by the latest packed file that is newer than their last one."""
-    delivered = packed.select(
-        *SITE_MONTH, "completed", "timestamps_utc", *READINGS, F.struct(*DELIVERY_ORDER).alias("month_delivery")
-    )
-    both = stack(stored.withColumn("is_stored", F.lit(True)), delivered)
-    return latest_per_key(both, SITE_MONTH, ["month_delivery", "is_stored"]).drop("is_stored")
+def csv_deliveries(packed: DataFrame) -> DataFrame:
+    return packed.select(*SITE_MONTH, F.struct(_delivery(), *MONTH_CONTENT).alias("csv"))
+
+
+def hub_deliveries(revisions: DataFrame) -> DataFrame:
+    offer = F.struct(_delivery(), "hours")
+    return revisions.select(*SITE_MONTH, *(F.when(F.col("revision") == n, offer).alias(f"hub_v{n}") for n in REVISIONS))
+
+
+def latest_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per plant-month, with the latest delivery of each kind."""
+    kinds = (name for name in stored.columns if name not in SITE_MONTH)
+    return stack(stored, new).groupBy(*SITE_MONTH).agg(*(F.max_by(kind, f"{kind}.delivery").alias(kind) for kind in kinds))
+
 
+def overlay_metering(given: DataFrame, delivered: DataFrame) -> DataFrame:
+    updated = upsert_metering_revision(upsert_metering_month(delivered.join(given, SITE_MONTH, "left")))
+    return given.join(delivered, SITE_MONTH, "anti").unionByName(updated.select(*given.columns))
 
-def upsert_metering_revision(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Replace single revisions of plant-months by the ``hours`` of their latest delivery; other revisions stay.
 
-    Each revision remembers the delivery it came from, so the order in which deliveries are merged does not matter.
+def upsert_metering_month(months: DataFrame) -> DataFrame:
+    """Replace each plant-month that has a ``csv`` by it, with all revisions and even if it was completed."""
+    csv = F.col("csv")
+    return months.withColumns({name: F.when(csv.isNull(), F.col(name)).otherwise(csv[name]) for name in MONTH_CONTENT})
+
+
+def upsert_metering_revision(months: DataFrame) -> DataFrame:
+    """Replace each revision that the hub has delivered by its ``hours``; the month's other revisions stay.
+
     The latest delivery of any revision decides whether the month is completed.
     """
-    delivery = F.struct(*DELIVERY_ORDER)
-    is_final = (F.col("revision") == REVISIONS[-1]) & clock.reaches_month_end("hours.ts_utc", "month_start")
-    offer = F.struct(delivery.alias("delivery"), "hours")
-    offers = deliveries.groupBy(*SITE_MONTH).agg(
-        F.max(F.struct(delivery.alias("delivery"), is_final.alias("completed"))).alias("latest"),
-        *(F.max_by(offer, F.when(F.col("revision") == n, delivery)).alias(f"offer_v{n}") for n in REVISIONS),
-    )
+    latest, final = F.greatest(*(f"hub_v{n}.delivery" for n in REVISIONS)), F.col(f"hub_v{REVISIONS[-1]}")
+    is_final = latest.eqNullSafe(final["delivery"]) & clock.reaches_month_end(final["hours"]["ts_utc"], "month_start")
+    changes = {f"hours_v{n}": F.coalesce(f"hub_v{n}.hours", _hours_with_a_reading(n)) for n in REVISIONS}
+    changes["completed"] = F.when(latest.isNull(), F.col("completed")).otherwise(is_final)
+    return _repack(months.withColumns(changes), only_if=latest.isNotNull())
 
-    months = stored.join(offers, SITE_MONTH, "full")
-    sets_flag = _is_newer(F.col("latest.delivery"), F.greatest(*(f"delivery_v{n}" for n in REVISIONS)))
-    changes = {"completed": F.when(sets_flag, F.col("latest.completed")).otherwise(F.col("completed"))}
-    for n in REVISIONS:
-        offered, held = F.col(f"offer_v{n}"), F.col(f"delivery_v{n}")
-        hours = F.when(_is_newer(offered["delivery"], held), offered["hours"]).otherwise(_hours_with_a_reading(n))
-        changes |= {f"hours_v{n}": hours, f"delivery_v{n}": F.greatest(offered["delivery"], held)}
-    return _repack(months.withColumns(changes), only_if=F.col("latest").isNotNull()).select(*stored.columns)
+
+def _delivery() -> Column:
+    return F.struct(*DELIVERY_ORDER).alias("delivery")
 
 
 def _hours_with_a_reading(revision: int) -> Column:
@@ -79,9 +93,5 @@ def _repack(months: DataFrame, only_if: Column) -> DataFrame:
     return months.withColumns({name: F.when(only_if, items).otherwise(F.col(name)) for name, items in lists.items()})
 
 
-def _is_newer(offered: Column, held: Column) -> Column:
-    return offered.isNotNull() & (held.isNull() | (offered > held))
-
-
 def _complete_or_empty(values: Column) -> Column:
     return F.when(F.exists(values, lambda value: value.isNull()), F.array()).otherwise(values)

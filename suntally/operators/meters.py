@@ -1,5 +1,6 @@
 """Meter readings and the register of metering points, one point per meter channel and span of validity."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,15 +8,19 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.constants import lookup
-from suntally.operators.joins import valid_on
+from suntally.operators.joins import SITE_HOUR, stack, valid_on
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
 from suntally.sources.schemas import DELIVERY_ORDER
 
 CHANNEL = ["serial_number", "channel"]
-FACT_KEY = ["date_id", "site_id", "metering_point_id", "channel"]
+FACT_KEY = ["date_id", *CHANNEL]
+
+# Placeholders are numbered from here on, far above any id that the register will reach.
+PLACEHOLDER_IDS_AFTER = 10**15
 
 # What a meter's channels measure: active and reactive energy, in each direction.
 PARAMETER_OF_CHANNEL = {1: "A+", 2: "A-", 3: "R+", 4: "R-"}
+CHANNEL_OF_DIRECTION = {"generation": 2, "consumption": 1}
 
 # The entry for a channel that reports before anyone has registered it.
 PLACEHOLDER = {
@@ -52,21 +57,22 @@ def meter_point_lookup(readings: DataFrame, points: DataFrame) -> DataFrame:
     return valid_on(readings, channels, CHANNEL, "file_date", tie_break="point_id").drop("valid_from", "valid_to")
 
 
-def register_meter_points(looked_up: DataFrame, points: DataFrame) -> DataFrame:
-    """The placeholders that give every reading a point: one per channel, valid from its earliest unknown day.
+def register_meter_points(looked_up: DataFrame, registered: DataFrame, placeholders: DataFrame) -> DataFrame:
+    """The placeholders to store so that every reading has a point: one per channel, from its earliest unknown day.
 
-    A channel that got a placeholder in an earlier load (``load_no`` above 0) keeps it, with its start moved back.
-    Only the other channels get new ids.
+    A channel that has a placeholder keeps it, and comes up here only if its start has to move back.
     """
-    earlier = points.where(F.col("load_no") > 0).select("serial_number", "parameter_number", "point_id", "load_no")
+    channel = ["serial_number", "parameter_number"]
+    earlier = placeholders.select(*channel, "point_id", "load_no", F.col("valid_from").alias("covered_from"))
     unknown = (
         looked_up.where(F.col("point_id").isNull())
         .groupBy("serial_number", F.col("channel").alias("parameter_number"))
         .agg(F.min("file_date").alias("valid_from"))
-        .join(earlier, ["serial_number", "parameter_number"], "left")
+        .join(earlier, channel, "left")
+        .where(F.isnull("covered_from") | (F.col("valid_from") < F.col("covered_from")))
     )
-    last_id, last_load = highest(points, "point_id", "load_no")
-    numbered = assign_ids(unknown, "new_id", ["point_id", "serial_number", "parameter_number"], after=last_id)
+    last_id, last_load = highest(stack(registered, placeholders), "point_id", "load_no")
+    numbered = assign_ids(unknown, "new_id", ["point_id", *channel], after=max(last_id, PLACEHOLDER_IDS_AFTER))
     return numbered.withColumns(
         {
             "point_id": F.coalesce("point_id", "new_id"),
@@ -74,15 +80,11 @@ def register_meter_points(looked_up: DataFrame, points: DataFrame) -> DataFrame:
             "parameter_name": lookup(PARAMETER_OF_CHANNEL, "parameter_number"),
             **{name: F.lit(value) for name, value in PLACEHOLDER.items()},
         }
-    ).to(points.schema)
+    ).to(placeholders.schema)
 
 
 def meter_fact(looked_up: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """Fact rows, with the channel's placeholder standing in where the lookup found no point.
-
-    A placeholder starts on a day that no registered point covers, so any point that covers a later day starts later
-    and wins over it. The readings that found a point therefore need no second lookup.
-    """
+    """Fact rows, with the channel's placeholder standing in only where the lookup found no registered point."""
     stand_ins = placeholders.select(
         "serial_number", F.col("parameter_number").alias("channel"), F.struct("point_id", "site_id").alias("stand_in")
     )
@@ -99,5 +101,26 @@ def meter_fact(looked_up: DataFrame, placeholders: DataFrame) -> DataFrame:
 
 
 def upsert_meter_fact(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The later delivery wins per ``FACT_KEY``, even if it was loaded first."""
+    """The later delivery of a channel's day wins, even if it was loaded first or is booked to another point."""
     return latest_per_key(stored.unionByName(new), FACT_KEY, ["availability_utc", "file_id"])
+
+
+def border_energy(facts: DataFrame, points: DataFrame) -> DataFrame:
+    """Per plant and hour, the weighted generation and consumption on its border meters, and their ``n_channels``.
+
+    An hour is two successive slots, and the slots beyond the day's last hour are ignored.
+    """
+    factor = F.col("weight_factor")
+    weight = F.when(F.abs(factor) < math.inf, factor).otherwise(1).try_cast("decimal(20,6)")
+    borders = points.where("is_border").select(F.col("point_id").alias("metering_point_id"), weight.alias("weight"))
+    taken = facts.where(F.col("channel").isin(*CHANNEL_OF_DIRECTION.values())).join(borders, "metering_point_id")
+    days = taken.withColumn("local_date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+    hours = days.select("*", F.posexplode(clock.day_calendar("local_date")).alias("position", "ts_utc"))
+    first_half, second_half = (F.get("sub_hourly_values", 2 * F.col("position") + half) for half in (0, 1))
+    energy = (first_half + second_half) * F.col("weight")
+    sums = (
+        F.sum(F.when(F.col("channel") == channel, energy).otherwise(0)).try_cast("decimal(28,9)").alias(f"{side}_kwh")
+        for side, channel in CHANNEL_OF_DIRECTION.items()
+    )
+    by_hour = hours.withColumn("month_start", clock.month_of("local_date")).groupBy(*SITE_HOUR)
+    return by_hour.agg(F.count("*").alias("n_channels"), *sums)

@@ -7,6 +7,7 @@ from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.imbalance import imbalance_prices
 from suntally.functions.numbers import price_in_mkop
+from suntally.operators.joins import lay_over, row_version
 from suntally.operators.ranking import latest_per_key
 from suntally.session import broadcast_if_small
 from suntally.sources.schemas import DELIVERY_ORDER
@@ -97,16 +98,23 @@ def upsert_prices_guarded(price_months: DataFrame, deliveries: DataFrame) -> Par
 
     A month is closed once it is completed, whether in ``price_months`` or by an earlier delivery.
     """
-    stored = price_months.select("month_start", F.col("completed").alias("was_completed"), "uah_per_eur")
+    given = price_months.drop("uah_per_eur")
+    stored = given.select("month_start", F.col("completed").alias("was_completed"), row_version(given).alias("replaces"))
     before = Window.partitionBy("month_start").orderBy(*DELIVERY_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     closed = F.coalesce(F.col("was_completed") | F.bool_or("completed").over(before), F.lit(False))
     versions = assemble_prices(deliveries).join(stored, "month_start", "left").withColumn("closed", closed)
     accepted = versions.where(~F.col("closed") & (F.size("timestamps_utc") > 0))
     as_lists = {name: _prices_at(F.col(name), F.col("timestamps_utc")) for name in MARKETS}
-    return Parsed(
-        latest_per_key(accepted, ["month_start"], DELIVERY_ORDER).withColumns(as_lists).select(*price_months.columns),
-        finding(versions.where("closed"), "refused: the month is completed", "month_start"),
-    )
+    latest = latest_per_key(accepted, ["month_start"], DELIVERY_ORDER).withColumns(as_lists)
+    refused = finding(versions.where("closed"), "refused: the month is completed", "month_start")
+    return Parsed(latest.select(*given.columns, "replaces"), refused)
+
+
+def overlay_prices(price_months: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The given months with those of ``upsert_prices_guarded`` laid over them. Exchange rates are always as given."""
+    given = price_months.drop("uah_per_eur")
+    months = lay_over(given.withColumn("version", row_version(given)), loaded, ["month_start"])
+    return months.join(price_months.select("month_start", "uah_per_eur"), "month_start", "left")
 
 
 def _price_map(entries: Column) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from suntally.functions import clock
 from suntally.functions.clock import DAY, HALF_HOUR, HOUR, MINUTE
 from suntally.functions.constants import constant
+from suntally.operators.archive import archived_values, logbook
 from suntally.operators.joins import SITE_MONTH, asof_join
 from suntally.operators.sites import asof_base_load
 from suntally.session import checkpoint, spread
-from suntally.sources.vendor_hourly import ingest_vendor_hourly
 
 Schedules = Mapping[str, Sequence[int]]
 
@@ -91,19 +91,28 @@ def asof_vintage(
 
 
 def replay_forecast(
-    days: DataFrame, vintages: DataFrame, schedules: Schedules = SCHEDULES, gate: int = GATE_CLOSURE
+    days: DataFrame,
+    vintages: DataFrame,
+    schedules: Schedules = SCHEDULES,
+    gate: int = GATE_CLOSURE,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """Per plant, schedule and hour, ``forecast_kwh`` from the last cutoff whose vintage has a value for that hour.
 
-    A day whose first cutoff finds no vintage is left out. Only the files that some cutoff chose are parsed, each once.
-    Any further columns of ``days`` are carried through to its hours.
+    A day whose first cutoff finds no vintage is left out. Only the files that some cutoff chose are parsed, each once,
+    and none that is among the ``loaded`` entries. A value meets only the offers for its own day, so a long file that
+    many days fall back on costs no more than its lines. Any further columns of ``days`` are carried to its hours.
     """
-    offers = checkpoint(_offers(asof_vintage(days, vintages, schedules, gate)))
-    values = ingest_vendor_hourly(_chosen(vintages, offers)).rows
+    offers = checkpoint(_offers(asof_vintage(days, logbook(vintages, loaded), schedules, gate)))
+    # The span of the chosen issue times reaches the scans, so one month does not read years of files.
+    issued = F.unix_micros("issued_utc")
+    span = (F.timestamp_micros(F.lit(time)) for time in offers.agg(F.min(issued), F.max(issued)).first())
+    values = archived_values(vintages, loaded, offers, F.col("issued_utc").between(*span))
     values = values.where(F.col("value_kwh").isNotNull() & clock.is_stamp("ts_utc"))
 
-    affected = (F.col("ts_utc") >= F.col("first_ts_utc")) & (F.col("ts_utc") < F.col("day_end"))
-    offered = values.drop("site_id", "issued_utc").join(offers.hint("merge"), "vintage_id").where(affected)
+    dated = values.withColumn("local_date", clock.local_date("ts_utc"))
+    offered = dated.join(offers.hint("merge"), ["vintage_id", "local_date"])
+    offered = offered.where(F.col("ts_utc") >= F.col("first_ts_utc"))
     winners = (
         spread(offered, *SITE_MONTH)
         .groupBy(*days.columns, "month_start", "schedule", "ts_utc")
@@ -140,16 +149,8 @@ def _offers(choices: DataFrame) -> DataFrame:
         F.min("first_ts_utc").alias("first_ts_utc"), F.max("cutoff_utc").alias("last_cutoff")
     )
     is_opened = F.bool_and(F.col("vintage_id").isNotNull()).over(Window.partitionBy(*SCHEDULE_DAY))
-    day = {"month_start": clock.month_of("local_date"), "day_end": clock.day_end("local_date")}
-    return runs.withColumn("is_opened", is_opened).where("is_opened").drop("is_opened").withColumns(day)
-
-
-def _chosen(vintages: DataFrame, offers: DataFrame) -> DataFrame:
-    """The offered vintages. Their span of issue times reaches the scan, so one month does not read years of files."""
-    issued = F.unix_micros("issued_utc")
-    span = (F.timestamp_micros(F.lit(time)) for time in offers.agg(F.min(issued), F.max(issued)).first())
-    ids = offers.select("vintage_id").hint("shuffle_hash")
-    return vintages.where(F.col("issued_utc").between(*span)).join(ids, "vintage_id", "semi")
+    opened = runs.withColumn("is_opened", is_opened).where("is_opened").drop("is_opened")
+    return opened.withColumn("month_start", clock.month_of("local_date"))
 
 
 def _last_cutoff_in_time(schedules: Schedules, gate: int) -> Column:

@@ -61,6 +61,13 @@ def pivot_site_by_day(days: DataFrame, *keys: str) -> DataFrame:
     return measures.groupBy(*SITE_MONTH, *keys, "measure").agg(*cells)
 
 
+def matrix_cells(ratios: DataFrame) -> DataFrame:
+    """A ``value`` per ``matrix``, plant and forecast hour; the two yield ratios only for hours that have a yield."""
+    cells = F.inline(F.array(*(F.struct(F.lit(name).alias("matrix"), F.col(name).alias("value")) for name in RATIOS)))
+    listed = ratios.select("site_id", "site", "ts_utc", "yield_kwh", cells)
+    return listed.where((F.col("matrix") == "factor") | F.isnotnull("yield_kwh")).drop("yield_kwh")
+
+
 def page_plants(sites: DataFrame, width: int = PLANTS_PER_PAGE) -> DataFrame:
     """Deal the plants, by name, into pages of a fixed width: a ``page_no`` and a ``column_no`` each, both from 1."""
     position = F.col("position") - 1

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.text import site_coordinates
-from suntally.operators.joins import SITE_MONTH, valid_on
+from suntally.operators.joins import SITE_MONTH, stack, valid_on
 
 KOPECKS_PER_UAH = 100
 ATTRIBUTES = ["latitude", "longitude", "region", "cluster_no", "capacity_dc", "grid_capacity"]
@@ -26,11 +26,25 @@ def with_site_attributes(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def tariff_lookup(site_months: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per plant and month, the tariff valid on the month's first day, in UAH/kWh; null if there is none."""
-    found = valid_on(site_months.select(*SITE_MONTH), tariffs, ["site_id"], "month_start", tie_break="tariff_id")
+    last_entered = "entry_order" if "entry_order" in tariffs.columns else "tariff_id"
+    found = valid_on(site_months.select(*SITE_MONTH), tariffs, ["site_id"], "month_start", tie_break=last_entered)
     tariff = (F.col("tariff_kop") / KOPECKS_PER_UAH).cast("decimal(14,4)")
     return found.select(*SITE_MONTH, "tariff_id", tariff.alias("tariff_uah"))
 
 
+def overlay_tariffs(given: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The given tariffs followed by the loaded ones, whose ids count on from the highest id that is given now.
+
+    So the two never share an id, and the loaded ids move up when the input grows. ``entry_order`` keeps the order in
+    which the rows really came: a loaded row follows the id that was highest when it was loaded.
+    """
+    highest_id = given.agg(F.coalesce(F.max("tariff_id"), F.lit(0))).scalar()
+    return stack(
+        given.withColumn("entry_order", F.array("tariff_id", F.lit(0))),
+        loaded.withColumns({"tariff_id": highest_id + F.col("number"), "entry_order": F.array("follows_id", "number")}),
+    ).select(*given.columns, "file_id", "entry_order")
+
+
 def asof_base_load(known_on: Column, month: Column) -> Column:
     """The plant's own use per idle hour of a calendar month, by the last entry of ``base_loads`` known on a date."""
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.numbers import nearest_whole
+from suntally.operators.joins import stack
+from suntally.session import is_small
 
 INVERTER = "inverter"
 POWER_METER = "power_meter"
 KINDS = (INVERTER, POWER_METER)
 DEVICE = ["station_id", "device_id"]
 DEVICE_HOUR = [*DEVICE, "ts_utc"]
+MAX_LISTED_STATIONS = 1000
 
 
 def select_devices(devices: DataFrame, *kinds: str) -> DataFrame:
@@ -25,6 +28,31 @@ def select_devices(devices: DataFrame, *kinds: str) -> DataFrame:
     return devices.select(*DEVICE, "w_code", F.explode(matches).alias("kind"))
 
 
+def samples_of(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
+    """Drop other devices' samples early, if that needs no shuffle. Otherwise they drop out once they are totalled."""
+    return telemetry.join(F.broadcast(devices.select(*DEVICE)), DEVICE, "semi") if is_small(devices) else telemetry
+
+
+def from_stations_of(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
+    """Name the devices' stations in a filter that reaches the scan, if they are few enough to list."""
+    stations = [row[0] for row in devices.select("station_id").distinct().take(MAX_LISTED_STATIONS + 1)]
+    return telemetry.where(F.col("station_id").isin(stations)) if len(stations) <= MAX_LISTED_STATIONS else telemetry
+
+
+def latest_polls(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Of the samples from responses with one file name, those of the latest. One that is loaded again counts once."""
+    both = stack(stored, new.withColumn("is_new", F.lit(True)))
+    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, ["received_utc", "file_id", "is_new"]))
+    return both.withColumn("place", F.rank().over(newest_first)).where(F.col("place") == 1).drop("place", "is_new")
+
+
+def overlay_telemetry(given: DataFrame, landed: DataFrame) -> DataFrame:
+    """The given samples, and with their ``file_id`` the landed ones of a device and time that is not given."""
+    first, last = (landed.agg(bound("time_metric")).scalar() for bound in (F.min, F.max))
+    added = landed.join(given.where(F.col("time_metric").between(first, last)), [*DEVICE, "time_metric"], "anti")
+    return stack(given, added).select(*given.columns, "file_id")
+
+
 def sample_totals(telemetry: DataFrame) -> DataFrame:
     """Count and sum of the powers per device and hour. An hour whose samples all lack a power has a row too."""
     return (
@@ -81,3 +109,36 @@ def site_live_yield(device_hours: DataFrame, sites: DataFrame) -> DataFrame:
         .join(sites.select("site_id", "w_code"), "w_code")
         .select("site_id", clock.month_of("local_date").alias("month_start"), "ts_utc", "kind", "n_devices", "live_kwh")
     )
+
+
+def inverter_outages(device_hours: DataFrame, inverters: DataFrame) -> DataFrame:
+    """The maximal runs of a station's working hours in which an inverter did not produce.
+
+    A working hour is one in which some inverter of the station produces, and what an idle inverter missed in it is
+    their median. The working hours are numbered, so that outages are the gaps between an inverter's own numbers, and no
+    join ever pairs all of a station's inverters with all of its hours.
+    """
+    producing = device_hours.where(F.round("mean_kw", 6) > 0)
+    station = Window.partitionBy("station_id")
+    working = (
+        producing.groupBy("station_id", "ts_utc")
+        .agg(F.median("mean_kw").alias("typical_kw"))
+        .withColumn("number", F.row_number().over(station.orderBy("ts_utc")))
+    )
+    ends = working.groupBy("station_id").agg((F.max("number") + 1).alias("number"), F.lit(True).alias("is_ongoing"))
+    marks = stack(producing.join(working, ["station_id", "ts_utc"]), inverters.join(ends, "station_id"))
+    previous = F.lag("number", default=0).over(Window.partitionBy(*DEVICE).orderBy("number"))
+    gaps = marks.withColumn("opens", previous + 1).where(F.col("opens") < F.col("number"))
+    idle = F.explode(F.sequence("opens", F.col("number") - 1)).alias("number")
+    return (
+        gaps.select(*DEVICE, "opens", F.isnotnull("is_ongoing").alias("is_ongoing"), idle)
+        .join(working, ["station_id", "number"])
+        .groupBy(*DEVICE, "opens", "is_ongoing")
+        .agg(
+            F.min("ts_utc").alias("first_ts_utc"),
+            F.max("ts_utc").alias("last_ts_utc"),
+            F.count("*").alias("n_hours"),
+            F.sum("typical_kw").alias("missing_kwh"),
+        )
+        .select("device_id", "first_ts_utc", "station_id", "last_ts_utc", "n_hours", "missing_kwh", "is_ongoing")
+    )

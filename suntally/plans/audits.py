@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.operators import audits, studies
+from suntally.operators import audits, meters, studies, telemetry
 from suntally.operators.forecasts import scan_forecast_packed
-from suntally.operators.joins import align, to_long, to_wide
+from suntally.operators.joins import SITE_HOUR, align, to_long, to_wide
 from suntally.operators.scenarios import STANDARD, named
 from suntally.operators.settlement import period_totals, settle_hours
-from suntally.operators.telemetry import KINDS
+from suntally.operators.telemetry import INVERTER, KINDS
+from suntally.plans.loads import apply_meter_files
 from suntally.plans.marts import metered_mart_rows
 from suntally.plans.run import Run
 from suntally.scope import period
+from suntally.session import checkpoint
 from suntally.sources.price_sheets import ingest_prices
 
 
@@ -52,5 +54,29 @@ def reconcile_live_metered(spark, data_dir, out_dir=None, *, year=None, month=No
     return studies.reconcile_live_metered(to_long(hours, "kind", "live_kwh", {kind: F.col(kind) for kind in KINDS}))
 
 
+def meter_hourly_energy(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
+    """Hourly net energy on each plant's own border meters, and its gap to the market metering.
+
+    New meter files are loaded into the fact table first.
+    """
+    run = Run(spark, data_dir, out_dir, period(year, month), sites)
+    apply_meter_files(run, run.inbox())
+    facts = run.store("meter_facts").read().where(run.scope.date_ids() & run.scope.plants())
+    hours = meters.border_energy(facts, run.input("meter_points")).join(run.metered(), SITE_HOUR, "left")
+    net = (F.col("generation_kwh") - F.col("consumption_kwh")).try_cast("decimal(28,9)")
+    return hours.select(
+        *("site_id", "ts_utc", "n_channels", "generation_kwh", "consumption_kwh"),
+        net.alias("net_kwh"),
+        F.col("yield_kwh").alias("metered_kwh"),
+        (net - F.col("yield_kwh")).try_cast("decimal(28,9)").alias("gap_kwh"),
+    )
+
+
+def inverter_outages(spark, data_dir, out_dir=None, *, first_date=None, last_date=None) -> DataFrame:
+    """The stretches in which an inverter was silent or idle while its station produced, and the energy it missed."""
+    run = Run(spark, data_dir, out_dir, (first_date, last_date))
+    return telemetry.inverter_outages(checkpoint(run.device_hours(INVERTER)), run.devices(INVERTER))
+
+
 def _series(rows: DataFrame, name: Column, source: Column, time: str, value: str) -> DataFrame:
     return rows.select(name, source, time, value).toDF("series", "source_id", "ts_utc", "value")

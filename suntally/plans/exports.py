@@ -1,4 +1,7 @@
-"""Files for the market, for forecast suppliers and for the plants' owners."""
+"""Files for the market, for forecast suppliers and for the plants' owners.
+
+Every run writes a new version under its own choice of dates and plants; ``Run.latest_export`` finds the newest.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +12,8 @@ from suntally.operators.metering import NEWEST_REVISION_FIRST, flag_curtailed_da
 from suntally.operators.sites import enrich_sites
 from suntally.plans.run import Run
 from suntally.scope import period
-from suntally.sinks.files import read_csv_like, write_csv, write_lines
-from suntally.sinks.schedule import DOCUMENT, schedule_lines
+from suntally.sinks.files import read_csv_like, write_csv
+from suntally.sinks.schedule import write_schedules
 from suntally.sources.curtailment import ingest_curtailment_days
 
 WATTS_PER_KW = 1000
@@ -19,9 +22,7 @@ WATTS_PER_KW = 1000
 def export_schedule(spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None) -> DataFrame:
     """Write each owner's daily schedule of generation and consumption for the market, and return its lines."""
     run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
-    lines = schedule_lines(run.forecast("real"), run.sites())
-    write_lines(lines, run.export_folder("schedule"), file_per=DOCUMENT, order_by="line_no", text="line_text")
-    return lines
+    return write_schedules(run.forecast("real"), "real_kwh", run.sites(), run.new_export("schedule"))
 
 
 def export_site_forecasts(spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None) -> DataFrame:
@@ -47,27 +48,23 @@ def export_vendor_actuals(spark, data_dir, out_dir=None, *, year=None, month=Non
 def export_flagged_yield(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Write the newest revision of the yield with curtailed days flagged, so a supplier can calibrate without them."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    days = ingest_curtailment_days(run.inbox(), run.sites()).rows
+    days = run.accept("export_flagged_yield", ingest_curtailment_days(run.inbox(), run.table("sites")))
     rows = enrich_sites(flag_curtailed_days(run.metered(NEWEST_REVISION_FIRST), days), run.sites())
     rows = rows.select("site", "ts_utc", "yield_kwh", yield_version(), "is_curtailed", "site_id")
-    write_csv(rows, _folder(run, "flagged_yield"), file_per=["site_id"], order_by=["ts_utc"])
+    write_csv(rows, run.new_export("flagged_yield"), file_per=["site_id"], order_by=["ts_utc"])
     return rows.drop("site_id")
 
 
 def export_curtailment(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Write the curtailment of each plant and month that has any as a full series over the month's priced hours."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    series = densify(run.curtailment(), run.prices(), "curtailed_kwh")
+    series = densify(run.curtailment("export_curtailment"), run.prices(), "curtailed_kwh")
     rows = enrich_sites(series, run.sites()).select("site_id", "ts_utc", "site", "curtailed_kwh", "month_start")
-    write_csv(rows, run.export_folder("curtailment"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
+    write_csv(rows, run.new_export("curtailment"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
     return rows.drop("month_start")
 
 
-def _folder(run: Run, name: str) -> str:
-    """Each range of dates has its own folder, so exporting one month does not replace the files of another."""
-    return run.export_folder(f"{name}/{run.scope.first_date or 'start'}_to_{run.scope.last_date or 'end'}")
-
-
 def _file_per_plant(run: Run, name: str, rows: DataFrame, order_by: str) -> DataFrame:
-    write_csv(rows, _folder(run, name), file_per=["site_id"], order_by=[order_by])
-    return read_csv_like(rows, _folder(run, name)).where(run.scope.plants())
+    folder = run.new_export(name)
+    write_csv(rows, folder, file_per=["site_id"], order_by=[order_by])
+    return read_csv_like(rows, folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.operators import metering_updates, meters
+from suntally.plans.loads import apply_vendor_files
 from suntally.plans.run import Run
 from suntally.session import checkpoint
 from suntally.sinks import folders
@@ -42,21 +43,16 @@ def land_files(spark, data_dir, out_dir=None, *, inbox_dir) -> DataFrame:
 
 
 def ingest_vendor_hourly(spark, data_dir, out_dir=None, *, sites=None) -> DataFrame:
-    """The supplier archive as one table of values by issue and hour, stored by month of issue."""
+    """The supplier archive as one table of values by issue and hour, stored by month of issue for the replays."""
     run = Run(spark, data_dir, out_dir, sites=sites)
-    parsed = vendor_hourly.ingest_vendor_hourly(run.vintages())
-    values = parsed.rows.withColumn("issue_month", clock.month_of(clock.utc_date("issued_utc")))
-    stored, _ = run.concurrently(
-        lambda: run.publish("ingest_vendor_hourly", values, ["issue_month"], compact=False),
-        lambda: run.report("ingest_vendor_hourly", parsed.findings),
-    )
-    return stored.drop("issue_month")
+    values = apply_vendor_files(run, run.vintages(), "ingest_vendor_hourly").select("*", F.inline("hours"))
+    return values.select("vintage_id", "ts_utc", "site_id", "issued_utc", "value_kwh")
 
 
 def ingest_vendor_hour_ending(spark, data_dir, out_dir=None, *, sites=None) -> DataFrame:
     """The supplier archive under the other convention, in which times off the grid are hour ends in fixed UTC+2."""
     run = Run(spark, data_dir, out_dir, sites=sites)
-    parsed = vendor_hourly.ingest_vendor_hourly(run.vintages(), vendor_hourly.HOUR_ENDING_UTC_PLUS_2)
+    parsed = vendor_hourly.ingest_vendor_hourly(run.vintages(), vendor_hourly.HOUR_ENDING_UTC_PLUS_2, keep=checkpoint)
     return run.accept("ingest_vendor_hour_ending", parsed)
 
 
@@ -97,7 +93,7 @@ def ingest_imbalance_prices(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_metering_csv(spark, data_dir, out_dir=None) -> DataFrame:
     """The three revisions of generation and consumption per metering CSV and hour."""
     run = Run(spark, data_dir, out_dir)
-    readings = run.accept("ingest_metering_csv", metering_csv.ingest_metering_csv(run.inbox()))
+    readings = run.accept("ingest_metering_csv", metering_csv.ingest_metering_csv(run.inbox(), keep=checkpoint))
     return readings.select("file_id", "ts_utc", "site", "month_start", *READINGS)
 
 
@@ -113,7 +109,7 @@ def pack_metering_months(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_metering_wide(spark, data_dir, out_dir=None) -> DataFrame:
     """Generation, consumption and their difference per hub workbook, plant code and hour."""
     run = Run(spark, data_dir, out_dir)
-    months = run.accept("ingest_metering_wide", metering_hub.ingest_metering_wide(run.inbox()))
+    months = run.accept("ingest_metering_wide", metering_hub.ingest_metering_wide(run.inbox(), keep=checkpoint))
     hours = months.select("*", F.inline("hours"))
     total = (F.col("generation_kwh") - F.col("consumption_kwh")).alias("total_kwh")
     return hours.select("file_id", "zv_code", "ts_utc", "revision", "generation_kwh", "consumption_kwh", total)
@@ -141,7 +137,7 @@ def ingest_tariffs(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_meter_files(spark, data_dir, out_dir=None) -> DataFrame:
     """Every reading in the daily meter files, with missing channel digits restored."""
     run = Run(spark, data_dir, out_dir)
-    return run.accept("ingest_meter_files", meter_files.ingest_meter_files(run.inbox())).select(
+    return run.accept("ingest_meter_files", meter_files.ingest_meter_files(run.inbox(), keep=checkpoint)).select(
         "file_id", "line_no", "file_date", "serial_number", "channel", "daily_total", "sub_hourly_values"
     )
 
@@ -157,7 +153,7 @@ def dedupe_meter_readings(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_telemetry(spark, data_dir, out_dir=None) -> DataFrame:
     """Power samples from the landed responses of the monitoring service."""
     run = Run(spark, data_dir, out_dir)
-    return run.accept("ingest_telemetry", telemetry_json.ingest_telemetry(run.inbox()))
+    return run.accept("ingest_telemetry", telemetry_json.ingest_telemetry(run.inbox(), keep=checkpoint))
 
 
 def _decoded_once(files: DataFrame) -> DataFrame:

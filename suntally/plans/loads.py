@@ -1,30 +1,38 @@
 """Loads: jobs that merge what has been delivered into the stored tables and return those tables.
 
-Every load takes only the files that it has not archived yet, and gives the same store if it meets them again or in
-another order. So a load that stopped anywhere is simply run again. The ``apply_*`` steps are shared with the streams.
+A load from the inbox takes only the files that it has not archived yet, and gives the same store if it meets them again
+or in another order. A load that stopped anywhere is simply run again. Other jobs share the ``apply_*`` steps.
 """
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import together
+from suntally.findings import finding, together
+from suntally.functions import clock
 from suntally.functions.numbers import to_uah
-from suntally.operators import corrections, metering, metering_updates, meters, prices, settlement
+from suntally.operators import archive, corrections, metering, metering_updates, meters, prices, settlement, telemetry
+from suntally.operators.forecasts import DATA_TYPES, FORECAST_KEY, overlay_updates, upsert_forecast
 from suntally.operators.joins import SITE_MONTH, stack
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
+from suntally.operators.sites import overlay_tariffs
 from suntally.plans.run import Run
 from suntally.plans.series import PRICE_COLUMNS
 from suntally.scope import period
 from suntally.session import checkpoint
-from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets
+from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets, telemetry_json
+from suntally.sources.folder import as_vintages
 from suntally.sources.inbox import match_sites
 from suntally.sources.schemas import DELIVERY_ORDER
+from suntally.sources.vendor_hourly import ingest_vendor_hourly
 
 LoadStep = Callable[[Run, DataFrame], None]
 
+# The update time of loaded forecast rows. It is fixed so that repeating a load changes nothing.
+DEFAULT_UPDATE_TIME = datetime(2024, 4, 5, tzinfo=timezone.utc)
 METERING_COLUMNS = "site_id revision ts_utc month_start generation_kwh consumption_kwh total_kwh completed".split()
 
 
@@ -53,8 +61,9 @@ def load_tariffs(spark, data_dir, out_dir=None) -> DataFrame:
     """Append the quarterly tariff workbooks to the tariff table. ``is_new`` marks the rows that came from a file."""
     run = Run(spark, data_dir, out_dir)
     apply_tariff_files(run, run.inbox())
-    stored = run.store("tariffs").read()
-    return stored.withColumn("is_new", F.col("file_id").isNotNull()).drop("file_id", "load_no")
+    given = run.input("tariffs")
+    tariffs = overlay_tariffs(given, run.store("tariffs").read())
+    return tariffs.select(*given.columns, F.isnotnull("file_id").alias("is_new"))
 
 
 def load_meter_facts(spark, data_dir, out_dir=None) -> DataFrame:
@@ -68,7 +77,7 @@ def register_meter_points(spark, data_dir, out_dir=None) -> DataFrame:
     """Add a placeholder point for each channel that reports without a valid one, and return those placeholders."""
     run = Run(spark, data_dir, out_dir)
     channel_days = meter_files.ingest_meter_files(run.inbox()).rows.select("file_date", *meters.CHANNEL).distinct()
-    looked_up = meters.meter_point_lookup(channel_days, run.table("meter_points"))
+    looked_up = meters.meter_point_lookup(channel_days, run.input("meter_points"))
     placeholders = _add_placeholders(run, looked_up).drop("load_no")
     channel = ["serial_number", "parameter_number"]
     return placeholders.select(*channel, *placeholders.drop(*channel).columns)
@@ -77,14 +86,66 @@ def register_meter_points(spark, data_dir, out_dir=None) -> DataFrame:
 def record_corrections(spark, data_dir, out_dir=None) -> DataFrame:
     """Append a window per day for each new correction request, and carry withdrawals over to the stored windows."""
     run = Run(spark, data_dir, out_dir)
-    table, requests = run.store("corrections"), run.input("correction_requests")
-    stored = table.read()
-    last_id, last_load = highest(stored, "correction_id", "load_no")
-    expanded = corrections.expand_corrections(requests.join(stored, "request_id", "anti"), run.sites())
-    new = corrections.number_corrections(run.accept("record_corrections", expanded), after=last_id)
-    new = new.withColumn("load_no", F.lit(last_load + 1)).select(*stored.columns)
-    table.upsert(stack(new, corrections.with_changed_validity(stored, requests)), ["correction_id"])
-    return table.read().drop("load_no")
+    apply_correction_requests(run)
+    return run.store("corrections").read().drop("load_no")
+
+
+def load_forecast(
+    spark, data_dir, out_dir=None, *, hours=None, data_type=DATA_TYPES["real"], updated_utc=DEFAULT_UPDATE_TIME
+) -> DataFrame:
+    """Upsert an hourly forecast of any data type into the forecast table, and return the whole table.
+
+    ``hours`` is a DataFrame or a Parquet path with ``site_id``, ``ts_utc`` and ``forecast_kwh``; by default it is the
+    hours that the submitted updates fill. Rows without a plant or a mid-hour stamp are reported, and of several values
+    for one hour the greatest counts.
+    """
+    if not data_type:
+        raise ValueError("A forecast needs a data type")
+    run = Run(spark, data_dir, out_dir)
+    if hours is None:
+        hours = overlay_updates(run.table("forecast_updates")).where(F.isnotnull("update_version"))
+    hours = checkpoint(_as_table(run, hours).select(F.col("site_id").cast("long"), "ts_utc", "forecast_kwh"))
+    is_hour = F.isnotnull("site_id") & F.isnotnull("ts_utc") & clock.is_stamp("ts_utc")
+    run.report("load_forecast", finding(hours.where(~is_hour), "no plant or no stamp", "ts_utc", subject="site_id"))
+
+    batch = hours.where(is_hour).groupBy("site_id", "ts_utc").agg(F.max("forecast_kwh").alias("forecast_kwh"))
+    dates = hours.agg(*(clock.local_date(bound("ts_utc")) for bound in (F.min, F.max))).first()
+    apply_forecast(Run(spark, data_dir, run.out_dir, tuple(dates)), batch, data_type, updated_utc)
+    return run.table("forecasts").drop("month_start")
+
+
+def load_telemetry(spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None) -> DataFrame:
+    """Load the landed monitoring responses into the telemetry, and return the plants' live hourly yield from all of it.
+
+    A repeated poll replaces the earlier one, unless it has no samples. ``n_landed`` counts the samples of an hour that
+    the telemetry table lacks. The dates and plants narrow the yield; the load always takes the whole inbox.
+    """
+    run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
+    apply_telemetry_files(run, run.inbox())
+    samples = telemetry.overlay_telemetry(run.input("telemetry"), run.store("telemetry").read())
+    landed = samples.where(F.isnotnull("file_id") & run.scope.instants("time_metric"))
+    per_device = landed.groupBy(*telemetry.DEVICE, clock.stamp_of("time_metric").alias("ts_utc")).count()
+    key = ["site_id", "kind", "ts_utc"]
+    counts = per_device.join(run.devices(*telemetry.KINDS), telemetry.DEVICE).join(run.sites(), "w_code")
+    live = run.live_yield(*telemetry.KINDS).join(counts.groupBy(*key).agg(F.sum("count").alias("count")), key, "left")
+    return live.select(*key, "n_devices", F.col("live_kwh").alias("yield_kwh"), F.zeroifnull("count").alias("n_landed"))
+
+
+def load_vendor_archive(
+    spark, data_dir, out_dir=None, *, logbook=None, archive_dir=None, year=None, month=None, sites=None
+) -> DataFrame:
+    """Parse the suppliers' files into the stored archive, which the replays then read, and account for each of them.
+
+    ``logbook`` is a DataFrame or a Parquet path, by default the ``vintages`` table. Each entry's file is looked up in
+    ``archive_dir`` as ``<supplier>/<file_name>``, or without that folder is the entry's own ``body``. ``year`` and
+    ``month`` choose the entries by their time of issue. Loading an entry again replaces what was stored for it.
+    """
+    run = Run(spark, data_dir, out_dir, period(year, month), sites)
+    chosen = run.scope.instants("issued_utc") & run.scope.plants()
+    entries = (run.input("vintages") if logbook is None else _as_table(run, logbook)).where(chosen)
+    if archive_dir is not None:
+        entries = checkpoint(as_vintages(entries.drop("body"), str(archive_dir)))
+    return archive.account_for(apply_vendor_files(run, entries, "load_vendor_archive").where(chosen))
 
 
 def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) -> DataFrame:
@@ -113,6 +174,38 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
     return run.publish("month_end_close", statement.join(previous, SITE_MONTH, "left"), ["month_start"])
 
 
+def apply_forecast(run: Run, hours: DataFrame, data_type: str, updated_utc: datetime) -> None:
+    """The hours must lie in the run's scope, which spares reading the rest of the given forecasts."""
+    given = run.input("forecasts").where(run.scope.days() & run.scope.plants())
+    run.store("forecasts").upsert(upsert_forecast(given, hours, data_type, updated_utc), FORECAST_KEY)
+
+
+def apply_correction_requests(run: Run) -> None:
+    table, requests = run.store("corrections"), run.input("correction_requests")
+    stored = table.read()
+    last_id, last_load = highest(stored, "correction_id", "load_no")
+    expanded = corrections.expand_corrections(requests.join(stored, "request_id", "anti"), run.table("sites"))
+    new = corrections.number_corrections(run.accept("record_corrections", expanded), after=last_id)
+    new = new.withColumn("load_no", F.lit(last_load + 1)).select(*stored.columns)
+    table.upsert(stack(new, corrections.with_changed_validity(stored, requests)), ["correction_id"])
+
+
+def apply_vendor_files(run: Run, vintages: DataFrame, job: str) -> DataFrame:
+    """Store the entries with their parsed values, and return them as stored."""
+    parsed = ingest_vendor_hourly(vintages.where(F.isnotnull("body")), keep=checkpoint)
+    missing = finding(vintages.where(F.isnull("body")), "missing file", "supplier", "file_name", subject="vintage_id")
+    table = run.store("vendor_archive")
+    run.concurrently(
+        lambda: table.upsert(archive.pack_entries(vintages, parsed.rows), ["vintage_id"]),
+        lambda: run.report(job, together(parsed.findings, missing)),
+    )
+    return table.read().join(vintages, "vintage_id", "semi")
+
+
+def _as_table(run: Run, source: DataFrame | str) -> DataFrame:
+    return source if isinstance(source, DataFrame) else run.spark.read.parquet(str(source))
+
+
 def _once_per_file(load: str, is_its_file: Callable[[Column], Column]) -> Callable[[LoadStep], LoadStep]:
     """Hand a step only the inbox files of its folders that are not archived, and archive them once it has succeeded.
 
@@ -150,10 +243,11 @@ def apply_price_files(run: Run, files: DataFrame) -> None:
 
 @_once_per_file("metering_csv", lambda folder: folder.startswith(f"{metering_csv.FOLDER}/"))
 def apply_metering_csv_files(run: Run, files: DataFrame) -> None:
-    parsed = metering_csv.ingest_metering_csv(files)
+    parsed = metering_csv.ingest_metering_csv(files, keep=checkpoint)
     matched = match_sites(checkpoint(metering_updates.pack_metering_months(parsed.rows)), run.table("sites"))
+    deliveries = metering_updates.csv_deliveries(matched.rows)
     run.concurrently(
-        lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_month),
+        lambda: run.store("metering_months").merge(deliveries, metering_updates.latest_deliveries),
         lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
     )
 
@@ -161,11 +255,12 @@ def apply_metering_csv_files(run: Run, files: DataFrame) -> None:
 @_once_per_file("metering_hub", lambda folder: folder.isin(*metering_hub.REVISION_OF_FOLDER))
 def apply_metering_hub_files(run: Run, files: DataFrame) -> None:
     """Plants can share a code, so superseded deliveries are dropped before the codes are matched to plants."""
-    parsed = metering_hub.ingest_metering_wide(files)
+    parsed = metering_hub.ingest_metering_wide(files, keep=checkpoint)
     latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
     matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
+    deliveries = metering_updates.hub_deliveries(matched.rows)
     run.concurrently(
-        lambda: run.store("metering_months").merge(matched.rows, metering_updates.upsert_metering_revision),
+        lambda: run.store("metering_months").merge(deliveries, metering_updates.latest_deliveries),
         lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
     )
 
@@ -177,23 +272,42 @@ def apply_tariff_files(run: Run, files: DataFrame) -> None:
     stored = table.read()
     parsed = tariff_sheets.ingest_tariffs(files, run.table("sites"))
     rows = run.accept("load_tariffs", parsed).join(stored.select("file_id").distinct(), "file_id", "anti")
-    last_id, last_load = highest(stored, "tariff_id", "load_no")
-    new = assign_ids(rows, "tariff_id", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_id)
-    table.upsert(new.withColumn("load_no", F.lit(last_load + 1)), ["tariff_id"])
+    last_id, last_number, last_load = highest(stack(run.input("tariffs"), stored), "tariff_id", "number", "load_no")
+    new = assign_ids(rows, "number", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_number)
+    new = new.withColumns({"follows_id": F.lit(last_id).cast("long"), "load_no": F.lit(last_load + 1)})
+    table.upsert(new, ["number"])
 
 
 @_once_per_file("meter", lambda folder: folder == meter_files.FOLDER)
 def apply_meter_files(run: Run, files: DataFrame) -> None:
     """The placeholders are stored before the facts, so no fact ever points to a point that does not exist."""
-    readings = run.accept("load_meter_facts", meter_files.ingest_meter_files(files))
-    latest = meters.latest_delivery(meters.dedupe_meter_readings(readings))
-    looked_up = checkpoint(meters.meter_point_lookup(latest, run.table("meter_points")))
-    facts = meters.meter_fact(looked_up, _add_placeholders(run, looked_up))
-    run.store("meter_facts").merge(facts, meters.upsert_meter_fact)
+    parsed = meter_files.ingest_meter_files(files, keep=checkpoint)
+
+    def store_facts() -> None:
+        latest = meters.latest_delivery(meters.dedupe_meter_readings(parsed.rows))
+        looked_up = checkpoint(meters.meter_point_lookup(latest, run.input("meter_points")))
+        _add_placeholders(run, looked_up)
+        facts = meters.meter_fact(looked_up, run.store("meter_points").read())
+        run.store("meter_facts").merge(facts, meters.upsert_meter_fact)
+
+    run.concurrently(store_facts, lambda: run.report("load_meter_facts", parsed.findings))
+
+
+@_once_per_file("telemetry", lambda folder: folder == telemetry_json.FOLDER)
+def apply_telemetry_files(run: Run, files: DataFrame) -> None:
+    """All polls of one name are for the same day, so replacing one rewrites a single partition."""
+    samples = run.accept("load_telemetry", telemetry_json.ingest_telemetry(files, keep=checkpoint))
+    polls = files.select(
+        "file_id",
+        "file_name",
+        F.col("modified_utc").alias("received_utc"),
+        telemetry_json.polled_day("file_name").alias("polled_day"),
+    )
+    run.store("telemetry").merge(samples.drop("record_no").join(polls, "file_id"), telemetry.latest_polls)
 
 
 def _add_placeholders(run: Run, looked_up: DataFrame) -> DataFrame:
-    points = run.store("meter_points")
-    placeholders = meters.register_meter_points(looked_up, points.read())
-    points.upsert(placeholders, ["point_id"])
+    table = run.store("meter_points")
+    placeholders = meters.register_meter_points(looked_up, run.input("meter_points"), table.read())
+    table.upsert(placeholders, ["point_id"])
     return placeholders

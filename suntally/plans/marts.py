@@ -4,12 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from suntally.operators.forecasts import extend_forecast
+from suntally.functions import clock
+from suntally.operators.forecasts import extend_forecast, forecast_spans
 from suntally.operators.joins import SITE_HOUR, align
 from suntally.operators.mart import MART_KEY, operations_mart, stitch_actuals, trim_to_forecast_start
 from suntally.operators.telemetry import INVERTER, POWER_METER
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import month_end, period
+from suntally.session import checkpoint
 from suntally.sinks.files import write_csv_parts
 
 DAYS_PAST_MONTH_END = 7
@@ -24,19 +26,19 @@ def mart_metered(spark, data_dir, out_dir=None, *, year=None, month=None, sites=
 def mart_inverter(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """As ``mart_metered``, with the metering continued by live inverter data and the forecast by three more days."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    return _refresh(run, _live_mart_rows(run, INVERTER))
+    return _refresh(run, live_mart_rows(run, INVERTER))
 
 
 def mart_power_meter(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """As ``mart_inverter``, with live data from the plants' power meters."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    return _refresh(run, _live_mart_rows(run, POWER_METER))
+    return _refresh(run, live_mart_rows(run, POWER_METER))
 
 
 def mart_today(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, sites=None) -> DataFrame:
     """The intraday refresh: upsert today's power meter yield and the coming forecast, and return the whole mart.
 
-    If there is no mart yet, it starts from the metered history.
+    Only the days from ``as_of`` on are rewritten. If there is no mart yet, it starts from the metered history.
     """
     run = Run(spark, data_dir, out_dir, (as_of, as_of), sites)
     last_day = month_end(as_of) + timedelta(days=DAYS_PAST_MONTH_END)
@@ -45,30 +47,32 @@ def mart_today(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, si
     hours = hours.withColumnsRenamed({"live_kwh": "yield_kwh", "real_kwh": "forecast_kwh"})
 
     mart = run.store("mart", opening=lambda: metered_mart_rows(Run(spark, data_dir, out_dir)))
-    mart.upsert(operations_mart(trim_to_forecast_start(hours, coming), run.sites()), MART_KEY)
-    return mart.read().drop("month_start")
+    mart.upsert(operations_mart(trim_to_forecast_start(hours, forecast_spans(coming)), run.sites()), MART_KEY)
+    return mart.read().drop("local_date")
 
 
 def metered_mart_rows(run: Run) -> DataFrame:
     hours = align(run.metered(), run.forecast("real").withColumnRenamed("real_kwh", "forecast_kwh"))
-    return operations_mart(trim_to_forecast_start(hours, _whole_forecast(run)), run.sites())
+    return operations_mart(trim_to_forecast_start(hours, _whole_spans(run)), run.sites())
 
 
-def _live_mart_rows(run: Run, kind: str) -> DataFrame:
-    real = _whole_forecast(run)
-    extended = extend_forecast(real, run.table("forecast_updates")).where(run.scope.months()).drop("origin")
+def live_mart_rows(run: Run, kind: str) -> DataFrame:
+    spans = checkpoint(_whole_spans(run))
+    updates = run.table("forecast_updates").where(run.scope.days() & run.scope.plants())
+    extended = extend_forecast(run.forecast("real"), spans, updates).where(run.scope.months()).drop("origin")
     hours = stitch_actuals(align(run.metered(), run.live_yield(kind).select(*SITE_HOUR, "live_kwh"), extended))
-    return operations_mart(trim_to_forecast_start(hours, real), run.sites())
+    return operations_mart(trim_to_forecast_start(hours, spans), run.sites())
 
 
-def _whole_forecast(run: Run) -> DataFrame:
+def _whole_spans(run: Run) -> DataFrame:
     """Where a plant's forecast starts and ends does not depend on the months being refreshed."""
-    return run.forecast("real", scope=run.scope.between(None, None))
+    return forecast_spans(run.forecast("real", scope=run.scope.between(None, None)))
 
 
 def _refresh(run: Run, rows: DataFrame) -> DataFrame:
     mart = run.store("mart")
     mart.upsert(rows, MART_KEY)
     stored = mart.read()
-    write_csv_parts(stored.where(run.scope.months()), run.export_folder("mart"), ["month_start"])
-    return stored.drop("month_start")
+    refreshed = stored.where(run.scope.days()).withColumn("month_start", clock.month_of("local_date"))
+    write_csv_parts(refreshed.drop("local_date"), run.export_folder("mart"), ["month_start"])
+    return stored.drop("local_date")

@@ -1,33 +1,32 @@
 """Jobs that rebuild past forecasts from the supplier archive, using only what was known at the time."""
 
-from datetime import datetime, timezone
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions import clock
 from suntally.functions.numbers import truncate
 from suntally.operators import replay
-from suntally.operators.forecasts import DATA_TYPES, upsert_forecast
+from suntally.operators.archive import logbook
+from suntally.operators.corrections import corrected_kwh, corrections_in_force
+from suntally.operators.forecasts import DATA_TYPES
 from suntally.operators.joins import align
 from suntally.operators.metering import yield_version
 from suntally.operators.scenarios import named
 from suntally.operators.settlement import align_actual_forecast, energy_daily
 from suntally.operators.sites import enrich_sites
+from suntally.plans.loads import DEFAULT_UPDATE_TIME, apply_correction_requests, apply_forecast
 from suntally.plans.run import Run
 from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sinks.files import write_csv
-
-# The update time of backfilled rows. It is fixed so that repeating a backfill changes nothing.
-DEFAULT_UPDATE_TIME = datetime(2024, 4, 5, tzinfo=timezone.utc)
+from suntally.sinks.schedule import write_schedules
 
 
 def asof_vintage(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """For every cutoff of the six update schedules, the supplier file that was the newest one known."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    return replay.asof_vintage(run.forecast_days(), run.vintages()).drop("issued_utc")
+    return replay.asof_vintage(run.forecast_days(), logbook(run.vintages(), run.loaded_vintages())).drop("issued_utc")
 
 
 def replay_forecast(
@@ -41,7 +40,8 @@ def replay_forecast(
 def replay_two_day_ahead(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """The supplier's forecast as known at 22:00 UTC two days before delivery, without base load."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    replayed = replay.replay_forecast(run.forecast_days(), run.vintages(), replay.TWO_DAYS_AHEAD_EVENING)
+    schedule = replay.TWO_DAYS_AHEAD_EVENING
+    replayed = replay.replay_forecast(run.forecast_days(), run.vintages(), schedule, loaded=run.loaded_vintages())
     return replayed.select("site_id", "ts_utc", "local_date", "vintage_id", "forecast_kwh")
 
 
@@ -52,7 +52,7 @@ def compare_forecasts(spark, data_dir, out_dir=None, *, year=None, month=None, s
     hours = align(run.metered(), run.forecast("real"), replayed).dropna(subset=["yield_kwh", "real_kwh"])
     columns = ["site_id", "ts_utc", "site", "yield_kwh", "real_kwh", "day_ahead_kwh", "restored_kwh"]
     rows = checkpoint(enrich_sites(hours, run.sites()).select(*columns, "month_start"))
-    write_csv(rows, run.export_folder("compare_forecasts"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
+    write_csv(rows, run.new_export("compare_forecasts"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
     return rows.select(*columns)
 
 
@@ -73,17 +73,36 @@ def backfill_raw_forecast(
 ) -> DataFrame:
     """Rebuild the raw forecast from the archive, upsert it into the forecast table and return the whole table."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    restored = run.replay("restored", base_load_known_on=F.col("local_date")).select(
-        "site_id",
-        F.lit(DATA_TYPES["raw"]).alias("data_type"),
-        "local_date",
-        clock.hour_no("ts_utc").alias("hour_no"),
-        "ts_utc",
-        truncate(F.col("forecast_kwh")).cast("decimal(15,3)").alias("value_kwh"),
-        F.lit("kWh").alias("units"),
-        F.lit(updated_utc).alias("updated_utc"),
-        "month_start",
+    _rebuild_raw_forecast(run, updated_utc)
+    return run.table("forecasts").drop("month_start")
+
+
+def produce_forecast(
+    spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None, updated_utc=DEFAULT_UPDATE_TIME
+) -> DataFrame:
+    """From supplier archive to market schedule: rebuild the raw forecast, correct it, store it and write its documents.
+
+    The result is stored as the proposed forecast, and ``change_kwh`` is its distance from the real one, which stays as
+    it is. Where corrections overlap, the one recorded last counts.
+    """
+    run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
+    run.concurrently(lambda: _rebuild_raw_forecast(run, updated_utc), lambda: apply_correction_requests(run))
+    windows = run.store("corrections").read().where(run.scope.instants("from_utc") & run.scope.plants())
+    hours = align(run.forecast("real", "raw"), corrections_in_force(windows)).dropna(subset=["raw_kwh"])
+    change = (F.col("forecast_kwh") - F.col("real_kwh")).alias("change_kwh")
+    proposed = checkpoint(
+        hours.withColumn("forecast_kwh", corrected_kwh()).select(
+            "site_id", "ts_utc", "raw_kwh", "correction_id", "forecast_kwh", change
+        )
     )
-    table = run.store("forecasts")
-    table.merge(restored, partial(upsert_forecast, data_type=DATA_TYPES["raw"]))
-    return table.read().drop("month_start")
+    run.concurrently(
+        lambda: apply_forecast(run, proposed, DATA_TYPES["proposed"], updated_utc),
+        lambda: write_schedules(proposed, "forecast_kwh", run.sites(), run.new_export("proposed_schedule")),
+    )
+    return proposed
+
+
+def _rebuild_raw_forecast(run: Run, updated_utc: datetime) -> None:
+    restored = run.replay("restored", base_load_known_on=F.col("local_date"))
+    whole = restored.withColumn("forecast_kwh", truncate(F.col("forecast_kwh")))
+    apply_forecast(run, whole, DATA_TYPES["raw"], updated_utc)

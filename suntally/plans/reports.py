@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.operators import reports
+from suntally.operators.forecasts import forecast_spans
 from suntally.operators.joins import SITE_HOUR, align
 from suntally.operators.mart import stitch_actuals, trim_to_forecast_start
 from suntally.operators.scenarios import named, union_scenarios
@@ -14,8 +15,11 @@ from suntally.operators.sites import ATTRIBUTES, enrich_sites, with_site_attribu
 from suntally.operators.telemetry import POWER_METER
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import period
+from suntally.session import checkpoint
+from suntally.sinks.matrices import read_matrices, write_matrices
 
 LOOK_BACK_DAYS = 31
+MAX_NAMED_COLUMNS = 2000
 
 
 def report_correction_factors(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, sites=None) -> DataFrame:
@@ -41,7 +45,8 @@ def report_intraday_accuracy(spark, data_dir, out_dir=None, *, as_of: date = DEF
     """Today's power meter yield in percent of the real and raw forecasts, with yesterday's forecasts for context."""
     run = Run(spark, data_dir, out_dir, (as_of - timedelta(days=1), as_of), sites)
     today = run.live_yield(POWER_METER, scope=run.scope.between(as_of, as_of))
-    live = trim_to_forecast_start(today, run.forecast("real")).select(*SITE_HOUR, F.col("live_kwh").alias("yield_kwh"))
+    today = trim_to_forecast_start(today, forecast_spans(run.forecast("real")))
+    live = today.select(*SITE_HOUR, F.col("live_kwh").alias("yield_kwh"))
     hours = reports.intraday_accuracy(align(live, run.forecast("real", "raw")))
     rows = with_site_attributes(hours, run.sites()).select(
         "site_id",
@@ -77,19 +82,47 @@ def report_forecast_totals(spark, data_dir, out_dir=None, *, year=None, month=No
 def pivot_time_by_site(spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None) -> DataFrame:
     """The correction factor and both yield ratios as matrices, with a row per hour and a column per plant.
 
-    Yield is metered where it can be and from the power meters otherwise. Chosen ``sites`` share one page and head
-    their columns by name. Without a choice the whole fleet is laid out on pages of 25 numbered columns, and ``plants``
-    says which plant is in which.
+    Yield is metered where it can be and from the power meters otherwise. The matrices are exported with every plant's
+    name over its column. In the returned rows, chosen ``sites`` share one page and head their columns too; more than
+    2,000 are an error. Without a choice the whole fleet is laid out on pages of 25 numbered columns, and ``plants`` says
+    which plant is in which.
     """
     run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
+    headers = _column_headers(run)
     live = run.live_yield(POWER_METER).select(*SITE_HOUR, "live_kwh")
     hours = stitch_actuals(align(run.metered(), live, run.forecast("real", "raw")))
-    ratios = reports.correction_factor(reports.realisation_ratio(hours))
-    numbered = [f"plant_{number:02}" for number in range(1, reports.PLANTS_PER_PAGE + 1)]
-    headers = sorted(set(sites)) if isinstance(sites, list | tuple | set) and sites else numbered
+    ratios = checkpoint(_ratios(run, hours))
+    write_matrices(reports.matrix_cells(ratios), reports.RATIOS, run.new_export("time_by_site"))
     return reports.pivot_time_by_site(ratios, reports.page_plants(run.sites(), len(headers)), headers)
 
 
+def export_operator_matrices(
+    spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, look_back_days=LOOK_BACK_DAYS, sites=None
+) -> DataFrame:
+    """Write the day's hour-by-plant matrices of correction factors and metered yield ratios, and return their cells.
+
+    They cover ``as_of`` and the days before it, and replace those of the same date and choice of plants.
+    """
+    run = Run(spark, data_dir, out_dir, (as_of - timedelta(days=look_back_days), as_of), sites)
+    ratios = _ratios(run, align(run.metered(), run.forecast("real", "raw")))
+    folder = run.export_folder(f"operator_matrices/{as_of}/{run.plants_label}")
+    write_matrices(reports.matrix_cells(ratios), reports.RATIOS, folder)
+    return read_matrices(spark, folder)
+
+
+def _ratios(run: Run, hours: DataFrame) -> DataFrame:
+    forecast = hours.dropna(how="all", subset=["real_kwh", "raw_kwh"])
+    return enrich_sites(reports.correction_factor(reports.realisation_ratio(forecast)), run.sites())
+
+
+def _column_headers(run: Run) -> list[str]:
+    chosen = [] if run.scope.site_ids is None else run.sites().select("site").take(MAX_NAMED_COLUMNS + 1)
+    if len(chosen) > MAX_NAMED_COLUMNS:
+        raise ValueError(f"At most {MAX_NAMED_COLUMNS} plants can head columns; export_operator_matrices takes any number")
+    numbered = [f"plant_{number:02}" for number in range(1, reports.PLANTS_PER_PAGE + 1)]
+    return sorted(plant.site for plant in chosen) or numbered
+
+
 def _labelled(run: Run, hours: DataFrame, *columns: str) -> DataFrame:
     label = clock.local_label("ts_utc").alias("local_label")
     return enrich_sites(hours, run.sites()).select("site_id", "ts_utc", "site", label, *columns)

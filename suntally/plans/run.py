@@ -1,7 +1,9 @@
 """One run of a job: the warehouse seen through a scope, and the series that most jobs start from."""
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from suntally.operators.settlement import settle_hours
 from suntally.operators.sites import enrich_sites, tariff_lookup
 from suntally.scope import Scope
 from suntally.session import checkpoint, concurrently
+from suntally.sinks import folders
 from suntally.sources import buyer
 from suntally.sources.curtailment import ingest_curtailment
 from suntally.sources.inbox import below_folder
@@ -51,6 +54,24 @@ class Run(Warehouse):
     def sites(self) -> DataFrame:
         return self.table("sites").where(self.scope.plants())
 
+    @cached_property
+    def plants_label(self) -> str:
+        """A folder name for the choice of plants, the same however they were chosen."""
+        if self.scope.site_ids is None:
+            return "all_plants"
+        n_plants, digest = self.sites().agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("site_id")))).first()
+        return f"{n_plants}_plants_{digest or 0}"
+
+    def new_export(self, job: str) -> str:
+        """The folder for the next version of an export. Each choice of dates and plants has versions of its own."""
+        numbers = (int(version.rpartition("/v")[2]) for version in self._export_versions(job))
+        return f"{self._scope_folder(job)}/v{max(numbers, default=0) + 1:06}"
+
+    def latest_export(self, job: str) -> str | None:
+        """The folder of the newest version that was written to its end, if there is one."""
+        newest_first = sorted(self._export_versions(job), reverse=True)
+        return next((folder for folder in newest_first if folders.exists(self.spark, f"{folder}/_SUCCESS")), None)
+
     def inbox(self) -> DataFrame:
         return self.input("landed_files")
 
@@ -102,31 +123,44 @@ class Run(Warehouse):
     def vintages(self) -> DataFrame:
         return self.table("vintages").where(self.scope.plants())
 
+    def loaded_vintages(self) -> DataFrame | None:
+        """The supplier files that have been parsed into the stored archive, if any have."""
+        has_any = self.has_stored("vendor_archive")
+        return self.store("vendor_archive").read().where(self.scope.plants()) if has_any else None
+
     def replay(self, *schedules: str, base_load_known_on: Column | None = None) -> DataFrame:
         """The replayed schedules with base load; by default the one in force on the first day of each month."""
         known_on = clock.month_of("local_date") if base_load_known_on is None else base_load_known_on
         days = replay.with_base_load(self.forecast_days(), self.sites(), known_on)
         chosen = {name: replay.SCHEDULES[name] for name in schedules}
-        return replay.add_base_load(replay.replay_forecast(days, self.vintages(), chosen))
+        return replay.add_base_load(replay.replay_forecast(days, self.vintages(), chosen, loaded=self.loaded_vintages()))
 
     def replayed_series(self, columns: dict[str, str]) -> DataFrame:
         """Replayed schedules in whole kWh, each in the column that ``columns`` names for it."""
         return to_wide(self.replay(*columns), "schedule", nearest_whole("forecast_kwh"), columns)
 
-    def curtailment(self) -> DataFrame:
-        return ingest_curtailment(self.inbox(), self.sites()).rows.where(self.scope.months())
+    def curtailment(self, job: str) -> DataFrame:
+        """The curtailed energy. What the dispatcher's sheets have wrong is reported under the job's name."""
+        return self.accept(job, ingest_curtailment(self.inbox(), self.table("sites"))).where(self._in_scope())
 
-    def buyer_series(self) -> DataFrame:
-        """The buyer's forecasts, each scenario in its ``<scenario>_kwh`` column."""
+    def buyer_series(self, job: str) -> DataFrame:
+        """The buyer's forecasts, each scenario in its ``<scenario>_kwh`` column. Damaged workbooks are reported."""
         files = below_folder(self.inbox(), buyer.FOLDER).withColumn("month_start", month_of_folder("folder"))
-        recorded = buyer.ingest_buyer_forecast(decode_workbooks(files.where(self.scope.months())), self.sites())
+        workbooks = checkpoint(decode_workbooks(files.where(self.scope.months())))
+        recorded = self.accept(job, buyer.ingest_buyer_forecast(workbooks, self.table("sites"))).where(self._in_scope())
         columns = {scenario: f"{scenario}_kwh" for scenario in buyer.SCENARIOS}
-        return to_wide(recorded.rows, "scenario", F.col("forecast_kwh"), columns)
+        return to_wide(recorded, "scenario", F.col("forecast_kwh"), columns)
+
+    def devices(self, *kinds: str) -> DataFrame:
+        devices = telemetry.select_devices(self.table("devices"), *kinds)
+        return devices if self.scope.site_ids is None else devices.join(self.sites(), "w_code", "semi")
 
     def device_hours(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
+        devices = self.devices(*kinds)
         samples = self.table("telemetry").where((scope or self.scope).instants("time_metric"))
-        devices = telemetry.select_devices(self.table("devices"), *kinds)
-        return telemetry.device_hourly_mean(telemetry.sample_totals(samples), devices)
+        if self.scope.site_ids is not None:
+            samples = telemetry.from_stations_of(samples, devices)
+        return telemetry.device_hourly_mean(telemetry.sample_totals(telemetry.samples_of(samples, devices)), devices)
 
     def live_yield(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
         return telemetry.site_live_yield(self.device_hours(*kinds, scope=scope), self.sites())
@@ -169,6 +203,17 @@ class Run(Warehouse):
             table.merge(rows, lambda stored, new: stored.where(others).unionByName(new), table.read().where(covered))
         return table.read().where(covered)
 
+    def _in_scope(self) -> Column:
+        return self.scope.months() & self.scope.plants()
+
+    def _scope_folder(self, job: str) -> str:
+        dates = f"{self.scope.first_date or 'start'}_to_{self.scope.last_date or 'end'}"
+        return self.export_folder(f"{job}/{dates}/{self.plants_label}")
+
+    def _export_versions(self, job: str) -> list[str]:
+        entries = folders.children(self.spark, self._scope_folder(job))
+        return [entry for entry in entries if re.search(r"/v\d+$", entry)]
+
     def _site_ids(self, sites: Iterable[str] | DataFrame) -> list[int] | DataFrame:
         if isinstance(sites, DataFrame):
             return checkpoint(sites.select("site_id"))

@@ -24,7 +24,7 @@ def price_history(spark, data_dir, out_dir=None, *, year=None, month=None, in_eu
     )
     hour_no = clock.hour_no("ts_utc").alias("hour_no")
     history = run.prices().select("ts_utc", "local_date", hour_no, *prices, "month_start")
-    folder = run.export_folder("price_history_eur" if in_euros else "price_history")
+    folder = run.new_export("price_history_eur" if in_euros else "price_history")
     write_csv(history, folder, file_per=["month_start"], order_by=["ts_utc"])
     return history.drop("month_start")
 
@@ -78,7 +78,8 @@ def overlay_updates(spark, data_dir, out_dir=None, *, year=None, month=None, sit
 def extend_forecast(spark, data_dir, out_dir=None, *, sites=None) -> DataFrame:
     """Each plant's real forecast, continued for three more days from the submitted updates."""
     run = Run(spark, data_dir, out_dir, sites=sites)
-    extended = forecasts.extend_forecast(run.forecast("real"), _updates(run))
+    real = run.forecast("real")
+    extended = forecasts.extend_forecast(real, forecasts.forecast_spans(real), _updates(run))
     return extended.select("site_id", "ts_utc", "origin", "forecast_kwh")
 
 

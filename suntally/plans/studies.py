@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from suntally.functions import clock
 from suntally.functions.numbers import convert_currency
 from suntally.operators import calibration, corrections, metering, netting, portfolios, prices, settlement, studies
+from suntally.operators.archive import accuracy_by_lead, archived_values, logbook
 from suntally.operators.joins import align, to_long
 from suntally.operators.replay import SCHEDULES
 from suntally.operators.scenarios import STANDARD, named
@@ -42,7 +43,7 @@ def accuracy_daily(spark, data_dir, out_dir=None, *, year=None, month=None, site
 def buyer_forecast_accuracy(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Daily accuracy of the forecast on the buyer's books, and in how many hours it is not the one submitted."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    hours = align(run.metered(), run.forecast("real"), run.buyer_series())
+    hours = align(run.metered(), run.forecast("real"), run.buyer_series("buyer_forecast_accuracy"))
     pairs = align_actual_forecast(hours, named(*buyer.SCENARIOS))
     differing = F.count_if(~F.col("forecast_kwh").eqNullSafe(F.col("real_kwh"))).alias("differing_hours")
     return (
@@ -52,6 +53,18 @@ def buyer_forecast_accuracy(spark, data_dir, out_dir=None, *, year=None, month=N
     )
 
 
+def vendor_accuracy_by_lead(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
+    """How each supplier's error for a plant grows with the hours from the issue of a file to the hour it forecasts.
+
+    Every issue counts, superseded or not. ``year`` and ``month`` choose the issues, not the hours.
+    """
+    run = Run(spark, data_dir, out_dir, period(year, month), sites)
+    issued, vintages, loaded = run.scope.instants("issued_utc"), run.vintages(), run.loaded_vintages()
+    entries = logbook(vintages, loaded).where(issued)
+    metered = metering.scan_metered(run.metering_months(run.scope.between(run.scope.first_date, None)))
+    return accuracy_by_lead(entries, archived_values(vintages, loaded, entries, issued), metered)
+
+
 def error_quantiles(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """The median and the tail of the hourly error per region, month and scenario, from mergeable sketches."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)

@@ -40,6 +40,10 @@ class Scope:
     def days(self) -> Column:
         return _between("local_date", self.first_date, self.last_date)
 
+    def date_ids(self) -> Column:
+        """The same for a ``date_id``, which is a day as the integer yyyymmdd."""
+        return _between("date_id", *(day and int(f"{day:%Y%m%d}") for day in (self.first_date, self.last_date)))
+
     def months(self) -> Column:
         """True for a ``month_start`` whose month overlaps the range."""
         return _between("month_start", self.first_date and self.first_date.replace(day=1), self.last_date)
@@ -64,7 +68,7 @@ class Scope:
         return replace(self, first_date=first_date, last_date=last_date)
 
 
-def _between(day: str, first: date | None, last: date | None) -> Column:
+def _between(day: str, first: date | int | None, last: date | int | None) -> Column:
     inside = F.lit(True)
     if first is not None:
         inside &= F.col(day) >= first

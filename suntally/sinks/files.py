@@ -2,6 +2,8 @@
 
 A file's rows stream through a sort that can spill; they are never gathered in memory. Folders are named by ids and
 dates rather than by plant names, which not every file system can hold.
+
+Such an export always goes to a new folder, so it holds nothing from an earlier run and destroys nothing that was sent.
 """
 
 from collections.abc import Sequence
@@ -23,11 +25,11 @@ CSV_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: Sequence[str]) -> None:
-    partition_writer(_in_file_order(rows, file_per, order_by), file_per).options(**CSV_OPTIONS).csv(folder)
+    _in_file_order(rows, file_per, order_by).write.partitionBy(*file_per).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_csv_parts(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """CSV for folders that grow with the fleet: every task writes its own part."""
+    """A CSV copy of a table, kept up to date in place. It grows with the fleet, so every task writes its own part."""
     partition_writer(rows, partition_by).options(**CSV_OPTIONS).csv(folder)
 
 
@@ -39,7 +41,7 @@ def read_csv_like(written: DataFrame, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: str, text: str) -> None:
     lines = _in_file_order(rows, file_per, [order_by]).select(*file_per, text)
-    partition_writer(lines, file_per).text(folder, lineSep="\r\n")
+    lines.write.partitionBy(*file_per).text(folder, lineSep="\r\n")
 
 
 def _in_file_order(rows: DataFrame, file_per: Sequence[str], order_by: Sequence[str]) -> DataFrame:

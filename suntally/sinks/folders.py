@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +38,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{entry.getPath().getName()}" for entry in entries]
 
 
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).toDF("uri")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder and remove it once the block has succeeded. After a failure it stays, for recovery."""

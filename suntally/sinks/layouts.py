@@ -1,63 +1,86 @@
 """The tables that loads and streams keep up to date: their columns and how they are partitioned.
 
-A table with the name of an input starts as a copy of that input and adds the bookkeeping that makes loads repeatable.
+A table with the name of an input holds only what loads have added to that input, which is never copied.
 """
 
 from typing import NamedTuple
 
-from suntally.sources.schemas import INPUT_SCHEMAS
+from suntally.sources.schemas import INPUT_SCHEMAS, READINGS
 
 
 class Layout(NamedTuple):
     schema: str
-    partition_by: str
+    partition_by: tuple[str, ...]
     compact: bool = True
 
 
 _DELIVERY = "STRUCT<modified_utc: TIMESTAMP, file_id: BIGINT>"
+_CSV_MONTH = f"""STRUCT<
+    delivery: {_DELIVERY}, completed: BOOLEAN, timestamps_utc: ARRAY<TIMESTAMP>,
+    {", ".join(f"{name}: ARRAY<BIGINT>" for name in READINGS)}>"""
+_HUB_REVISION = f"""STRUCT<
+    delivery: {_DELIVERY}, hours: ARRAY<STRUCT<ts_utc: TIMESTAMP, generation_kwh: BIGINT, consumption_kwh: BIGINT>>>"""
 _PRICES = "MAP<TIMESTAMP, DECIMAL(12,2)>"
 _MART = """
     site STRING, utc_date DATE, utc_hour INT, latitude DECIMAL(9,6), longitude DECIMAL(9,6), region STRING,
     cluster_no INT, capacity_dc INT, grid_capacity INT, ts_utc TIMESTAMP, datetime_tz STRING, yield_kwh BIGINT,
     forecast_kwh BIGINT, error_kwh BIGINT, error_positive BIGINT, error_negative BIGINT, error_abs BIGINT,
-    error_type STRING"""
+    error_type STRING, local_date DATE"""
 _SAMPLE_TOTALS = """
     station_id BIGINT, device_id BIGINT, ts_utc TIMESTAMP, n_samples BIGINT, sum_kw DOUBLE,
     last_received_utc TIMESTAMP, batch_no BIGINT, local_date DATE"""
 
+BY_DAY, BY_MONTH, BY_LOAD = ("local_date",), ("month_start",), ("load_no",)
+
 LAYOUTS = {
-    "price_months": Layout(INPUT_SCHEMAS["price_months"], "month_start"),
+    "price_months": Layout(
+        """month_start DATE, completed BOOLEAN, timestamps_utc ARRAY<TIMESTAMP>,
+        dam ARRAY<DECIMAL(12,2)>, idm ARRAY<DECIMAL(12,2)>, imsp ARRAY<DECIMAL(12,2)>, replaces BIGINT""",
+        BY_MONTH,
+    ),
     "price_deliveries": Layout(
         f"file_id BIGINT, modified_utc TIMESTAMP, month_start DATE, dam {_PRICES}, idm {_PRICES}, imsp {_PRICES}",
-        "month_start",
+        BY_MONTH,
     ),
     "metering_months": Layout(
-        f"""{INPUT_SCHEMAS["metering_months"]}, month_delivery {_DELIVERY},
-        delivery_v1 {_DELIVERY}, delivery_v2 {_DELIVERY}, delivery_v3 {_DELIVERY}""",
-        "month_start",
+        f"""site_id BIGINT, month_start DATE, csv {_CSV_MONTH},
+        hub_v1 {_HUB_REVISION}, hub_v2 {_HUB_REVISION}, hub_v3 {_HUB_REVISION}""",
+        BY_MONTH,
+    ),
+    "forecasts": Layout(
+        f"{INPUT_SCHEMAS['forecasts']}, replaces BIGINT, month_start DATE", (*BY_MONTH, "data_type"), compact=False
+    ),
+    "tariffs": Layout(
+        """number BIGINT, follows_id BIGINT, site_id BIGINT, valid_from DATE, valid_to DATE, tariff_kop DECIMAL(12,2),
+        file_id BIGINT, load_no INT""",
+        BY_LOAD,
+    ),
+    "meter_points": Layout(f"{INPUT_SCHEMAS['meter_points']}, load_no INT", BY_LOAD),
+    "telemetry": Layout(
+        f"{INPUT_SCHEMAS['telemetry']}, file_id BIGINT, file_name STRING, polled_day INT", ("polled_day",), compact=False
+    ),
+    "vendor_archive": Layout(
+        """vintage_id BIGINT, site_id BIGINT, supplier STRING, file_name STRING, from_date DATE, issued_utc TIMESTAMP,
+        status STRING, hours ARRAY<STRUCT<ts_utc: TIMESTAMP, value_kwh: DECIMAL(15,3)>>, issue_month DATE""",
+        ("issue_month",),
+        compact=False,
     ),
-    "forecasts": Layout(f"{INPUT_SCHEMAS['forecasts']}, month_start DATE", "month_start", compact=False),
-    "tariffs": Layout(f"{INPUT_SCHEMAS['tariffs']}, file_id BIGINT, load_no INT", "load_no"),
-    "meter_points": Layout(f"{INPUT_SCHEMAS['meter_points']}, load_no INT", "load_no"),
     "meter_facts": Layout(
         """date_id INT, serial_number STRING, channel INT, site_id BIGINT, metering_point_id BIGINT,
         availability_utc TIMESTAMP, daily_total DECIMAL(15,3), sub_hourly_values ARRAY<DECIMAL(15,3)>,
         file_id BIGINT""",
-        "date_id",
+        ("date_id",),
     ),
     "corrections": Layout(
         """correction_id BIGINT, request_id BIGINT, site_id BIGINT, correction_type STRING, factor DOUBLE,
         level_kw BIGINT, correction_date DATE, from_utc TIMESTAMP, to_utc TIMESTAMP, is_valid BOOLEAN, load_no INT""",
-        "load_no",
+        BY_LOAD,
     ),
-    "mart": Layout(f"{_MART}, month_start DATE", "month_start", compact=False),
-    "live_mart": Layout(f"{_MART}, local_date DATE", "local_date", compact=False),
-    "device_hours": Layout(_SAMPLE_TOTALS, "local_date", compact=False),
-    "power_meter_hours": Layout(_SAMPLE_TOTALS, "local_date", compact=False),
+    "mart": Layout(_MART, BY_DAY),
+    "live_mart": Layout(_MART, BY_DAY, compact=False),
+    "device_hours": Layout(_SAMPLE_TOTALS, BY_DAY, compact=False),
+    "power_meter_hours": Layout(_SAMPLE_TOTALS, BY_DAY, compact=False),
     "current_forecasts": Layout(
-        "site_id BIGINT, ts_utc TIMESTAMP, local_date DATE, update_version INT, forecast_kwh BIGINT", "local_date"
+        "site_id BIGINT, ts_utc TIMESTAMP, local_date DATE, update_version INT, forecast_kwh BIGINT", BY_DAY
     ),
 }
-
-# The partition of an input's rows, where the input has no such column.
-OPENING_PARTITIONS = {"month_start": "trunc(local_date, 'month')", "load_no": "0"}

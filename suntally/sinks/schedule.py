@@ -7,6 +7,8 @@ from suntally.functions import clock
 from suntally.functions.imbalance import split_by_sign
 from suntally.operators.joins import stack
 from suntally.operators.ranking import assign_ids
+from suntally.session import checkpoint
+from suntally.sinks.files import write_lines
 
 # The document's first line, from the month, the day and the sender, and its last line.
 HEADER_FORMAT = "((//30817:%02d%02d:%d:++"
@@ -16,18 +18,27 @@ GENERATION_SUFFIX = "_2"
 DOCUMENT = ["legal_entity", "local_date"]
 
 
-def schedule_lines(real: DataFrame, sites: DataFrame) -> DataFrame:
-    """``line_no`` and ``line_text`` of one document per owner and day, from the hourly ``real_kwh``.
+def write_schedules(hours: DataFrame, energy: str, sites: DataFrame, folder: str) -> DataFrame:
+    """Write one document per owner and day, and return their lines."""
+    lines = schedule_lines(hours, energy, sites)
+    write_lines(lines, folder, file_per=DOCUMENT, order_by="line_no", text="line_text")
+    return lines
+
+
+def schedule_lines(hours: DataFrame, energy: str, sites: DataFrame) -> DataFrame:
+    """``line_no`` and ``line_text`` of one document per owner and day, from a column of whole kWh.
 
     One owner may hold much of the fleet, so no task sees a whole document here. All plant-days are numbered in one
     distributed sort, and a plant's place is its distance from the first number of its document.
     """
     senders = sites.select("site_id", "legal_entity", "w_code").dropna()
-    days = real.groupBy("site_id", clock.local_date("ts_utc").alias("local_date")).agg(
-        F.sort_array(F.collect_list(F.struct("ts_utc", "real_kwh")))["real_kwh"].alias("hours")
+    days = hours.groupBy("site_id", clock.local_date("ts_utc").alias("local_date")).agg(
+        F.sort_array(F.collect_list(F.struct("ts_utc", energy)))[energy].alias("hours")
     )
     plants = assign_ids(days.join(senders, "site_id"), "position", [*DOCUMENT, "site_id"])
     documents = plants.groupBy(*DOCUMENT).agg(F.min("position").alias("first"), F.count("*").alias("n_plants"))
+    # Once the documents are stored, Spark can split the join for a large owner over several tasks.
+    documents = checkpoint(documents)
 
     consumption = _plant_line(CONSUMPTION_SUFFIX, F.transform("hours", lambda kwh: -split_by_sign(kwh)[1]))
     generation = _plant_line(GENERATION_SUFFIX, F.transform("hours", lambda kwh: split_by_sign(kwh)[0]))

@@ -20,12 +20,10 @@ SERIAL_DAY_ZERO = "1899-12-30"
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` with its ``content``. The same path at a new time is a new delivery, with a new id."""
     root = folders.qualified(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    below_root = F.substr("path", F.lit(len(root) + 2))
-    return files.select(
+    below_root = _below(root, F.col("path"))
+    return _scan(spark, root).select(
         F.shiftrightunsigned(F.xxhash64(below_root, "modificationTime"), 1).alias("file_id"),
-        F.regexp_extract(below_root, r"^(.*)/", 1).alias("folder"),
-        F.substring_index(below_root, "/", -1).alias("file_name"),
+        *_folder_and_name(below_root),
         F.col("modificationTime").alias("modified_utc"),
         "content",
     )
@@ -48,10 +46,30 @@ def as_landed_files(files: DataFrame) -> DataFrame:
     )
 
 
-def as_vintages(logbook: DataFrame, files: DataFrame) -> DataFrame:
-    """A logbook of supplier issues with the ``body`` of each, from an archive that has a folder per supplier."""
-    bodies = files.select(F.col("folder").alias("supplier"), "file_name", _text().alias("body"))
-    return logbook.join(bodies, ["supplier", "file_name"], "left").select(*logbook.columns, "body")
+def as_vintages(logbook: DataFrame, archive_dir: str) -> DataFrame:
+    """A logbook of supplier issues with the ``body`` of each, from an archive that has a folder per supplier.
+
+    The body of a missing file is null. Spark's scan skips empty files, so those are told from the listing.
+    """
+    root = folders.qualified(logbook.sparkSession, archive_dir)
+    files, key = _scan(logbook.sparkSession, root), ["supplier", "file_name"]
+    bodies = files.select(*_folder_and_name(_below(root, F.col("path"))), _text()).toDF(*key, "text")
+    paths = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = folders.listing(files).select(*_folder_and_name(_below(root, paths)), F.lit("")).toDF(*key, "if_empty")
+    found = logbook.join(bodies, key, "left").join(listed, key, "left")
+    return found.select(*logbook.columns, F.coalesce("text", "if_empty").alias("body"))
+
+
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+
+
+def _below(root: str, path: Column) -> Column:
+    return F.substr(F.replace(path, F.lit(":///"), F.lit(":/")), F.lit(len(root) + 2))
+
+
+def _folder_and_name(path: Column) -> tuple[Column, Column]:
+    return F.regexp_extract(path, r"^(.*)/", 1).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")
 
 
 def _text() -> Column:

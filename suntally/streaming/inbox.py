@@ -54,9 +54,9 @@ def _affected_months(run: Run, files: DataFrame) -> DataFrame:
 
     The updated store names the file behind each revision, so a repeated batch finds the same months again.
     """
-    months = run.store("metering_months").read()
-    sources = F.array(*(f"delivery_v{revision}.file_id" for revision in metering.SETTLEMENT_REVISIONS))
-    remetered = months.select(*SITE_MONTH, F.explode(sources).alias("file_id")).join(files, "file_id", "semi")
+    months, delivered = run.table("metering_months"), run.store("metering_months").read()
+    sources = F.array(*(f"hub_v{revision}.delivery.file_id" for revision in metering.SETTLEMENT_REVISIONS))
+    remetered = delivered.select(*SITE_MONTH, F.explode(sources).alias("file_id")).join(files, "file_id", "semi")
     repriced = in_folder(files, *price_sheets.FOLDERS).select(month_of_file("file_name").alias("month_start"))
     repriced = repriced.join(run.input("price_months").where("completed"), "month_start", "anti")
     return (

@@ -57,7 +57,6 @@ def refresh_live_mart(run: Run, samples: DataFrame, batch_no: int) -> None:
     real = scan_forecast(run.table("forecasts").where(on_touched_dates).join(touched, SITE_DAY, "semi"), "real")
     hours = align(live.select(*SITE_HOUR, "live_kwh"), real)
     rows = operations_mart(hours.withColumnsRenamed({"live_kwh": "yield_kwh", "real_kwh": "forecast_kwh"}), run.sites())
-    rows = rows.withColumn("local_date", clock.local_date("ts_utc"))
     run.store("live_mart").replace(rows, touched, ["site", "local_date"])
 
 

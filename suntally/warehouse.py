@@ -4,32 +4,48 @@
 
     tables/<name>/          tables that loads and streams keep up to date
     results/<job>/          settlement results and reports, as Parquet
-    exports/<job>/          CSV and text files
+    exports/<job>/          CSV and text files, below that by choice of dates and plants, then by version
     findings/<job>/         what each run rejected or flagged
     archived_files/<load>/  the inbox files that a load has finished with
     streams/<job>/          streaming checkpoints
 
-Once a load has written an input table to ``out_dir``, jobs with that ``out_dir`` read the updated table instead.
+Loads store only what they add to an input table. Jobs with the same ``out_dir`` read the input as it is at that moment,
+with those additions laid over it.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from suntally.findings import FINDINGS_SCHEMA
+from suntally.operators.forecasts import overlay_forecasts
+from suntally.operators.joins import stack
+from suntally.operators.metering_updates import overlay_metering
+from suntally.operators.prices import overlay_prices
+from suntally.operators.sites import overlay_tariffs
+from suntally.operators.telemetry import overlay_telemetry
 from suntally.session import fresh_folder
 from suntally.sinks import folders
-from suntally.sinks.layouts import LAYOUTS, OPENING_PARTITIONS
+from suntally.sinks.layouts import LAYOUTS
 from suntally.sinks.tables import StoredTable, partition_writer
 from suntally.sources.schemas import INPUT_SCHEMAS
 
 ARCHIVE_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP"
 
+OVERLAYS = {
+    "forecasts": overlay_forecasts,
+    "meter_points": stack,
+    "metering_months": overlay_metering,
+    "price_months": overlay_prices,
+    "tariffs": overlay_tariffs,
+    "telemetry": overlay_telemetry,
+}
+
 _parse_schema = cache(StructType.fromDDL)
 
 
@@ -50,19 +66,18 @@ class Warehouse:
         return self._inputs[name]
 
     def table(self, name: str) -> DataFrame:
-        """An input table as the loads have left it."""
-        return self.store(name).read() if self.has_stored(name) else self.input(name)
+        """An input table with what loads have added to it."""
+        given = self.input(name)
+        return OVERLAYS[name](given, self.store(name).read()) if self.has_stored(name) else given
 
     def has_stored(self, name: str) -> bool:
         return name in LAYOUTS and self.store(name).exists()
 
     def store(self, name: str, opening: Callable[[], DataFrame] | None = None) -> StoredTable:
-        """A maintained table. It starts from ``opening``, or else from the input of the same name, or else empty."""
-        schema, partition, compact = LAYOUTS[name]
-        if opening is None and name in INPUT_SCHEMAS:
-            opening = partial(self._partitioned_input, name, partition)
+        """A maintained table. It starts from ``opening``, or else empty."""
+        schema, partition_by, compact = LAYOUTS[name]
         path = f"{self.out_dir}/tables/{name}"
-        return StoredTable(self.spark, path, _parse_schema(schema), [partition], opening, compact)
+        return StoredTable(self.spark, path, _parse_schema(schema), partition_by, opening, compact)
 
     def results(self, job: str, schema: StructType, partition_by: Sequence[str], compact: bool = True) -> StoredTable:
         return StoredTable(self.spark, f"{self.out_dir}/results/{job}", schema, partition_by, compact=compact)
@@ -93,7 +108,3 @@ class Warehouse:
 
     def _archive_folder(self, load: str) -> str:
         return f"{self.out_dir}/archived_files/{load}"
-
-    def _partitioned_input(self, name: str, partition: str) -> DataFrame:
-        rows = self.input(name)
-        return rows if partition in rows.columns else rows.withColumn(partition, F.expr(OPENING_PARTITIONS[partition]))
