@@ -191,7 +191,11 @@ class MessyFleet:
     def meter_points(self):
         for point_id in self.shuffled(range(10, 40)):
             span = self.pick(*SPRING), self.pick(*SPRING, date(9999, 12, 31))
-            yield make.meter_point(point_id, self.pick(*SERIALS), self.pick(1, 2, 3, 4), *span, self.pick(1, 2, 100000))
+            channel = self.pick(*SERIALS), self.pick(1, 2, 3, 4)
+            yield make.meter_point(point_id, *channel, *span, self.pick(1, 2, 100000)) | {
+                "is_border": (True, True, False, None)[point_id % 4],
+                "weight_factor": (1.0, 1 / 3, -2.5, None, float("inf"))[point_id % 5],
+            }
 
     def correction_requests(self):
         for request_id in self.shuffled(range(-5, 90)):

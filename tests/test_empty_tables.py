@@ -9,6 +9,7 @@ from tests import builders as make
 EAGER_JOBS = """
     settle_daily backfill_raw_forecast month_end_close load_tariffs register_meter_points record_corrections mart_today
     export_schedule export_vendor_actuals resolve_portfolios pivot_time_by_site stream_revisions stream_mart_refresh
+    produce_forecast load_forecast load_telemetry load_vendor_archive meter_hourly_energy inverter_outages
     """.split()
 
 

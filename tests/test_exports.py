@@ -2,25 +2,34 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from suntally.plans import exports, marts, series
+from suntally.plans.run import Run
 from tests import builders as make
 from tests.builders import DAY, stamps
 from tests.comparing import from_sql, values
 
+FIRST_OF_ALL = "start_to_end/all_plants/v000001"
+OWNERS_DAY = "legal_entity=7/local_date=2024-03-15"
+
 
 def only_file(folder: Path) -> Path:
     (file,) = folder.glob("part-*")
     return file
 
 
-def test_the_schedule_document(spark, tmp_path):
+def test_the_schedule_document_survives_a_run_for_some_of_its_plants(spark, tmp_path):
     data = make.write_tables(
         tmp_path / "data",
         sites=[make.site(n, f"plant {n}", legal_entity=7, w_code=code) for n, code in [(10, "A"), (9, "B"), (8, None)]],
         forecasts=[row for n in (8, 9, 10) for row in make.forecast(n, DAY, [-3.7, None, 12.9, n])],
     )
     exports.export_schedule(spark, data, tmp_path)
-    assert only_file(tmp_path / "exports/schedule/legal_entity=7/local_date=2024-03-15").read_bytes() == (
+    assert exports.export_schedule(spark, data, tmp_path, sites=["plant 9"]).count() == 4
+    part = Run(spark, data, tmp_path, sites=["plant 9"]).latest_export("schedule")
+    assert b"(A_1)" not in only_file(Path(part) / OWNERS_DAY).read_bytes()
+    assert only_file(tmp_path / f"exports/schedule/{FIRST_OF_ALL}/{OWNERS_DAY}").read_bytes() == (
         b"((//30817:0315:7:++\r\n"
         b"(B_1):3:3:0:0:\r\n(B_2):21:0:12:9:\r\n"
         b"(A_1):3:3:0:0:\r\n(A_2):22:0:12:10:\r\n"
@@ -32,7 +41,7 @@ def test_each_plant_gets_one_file_in_time_order(spark, fleet, tmp_path):
     exports.export_vendor_actuals(spark, fleet, tmp_path)
     expected = from_sql("export_vendor_actuals", fleet).sort_by("date_time").to_pylist()
     names = dict(values(spark.read.parquet(f"{fleet}/sites.parquet"), "site_id", "site"))
-    folders = list((tmp_path / "exports/vendor_actuals/start_to_end").glob("site_id=*"))
+    folders = list((tmp_path / f"exports/vendor_actuals/{FIRST_OF_ALL}").glob("site_id=*"))
     assert len(folders) == len({row["site"] for row in expected})
     for folder in folders:
         name = names[int(folder.name.partition("=")[2])]
@@ -40,6 +49,21 @@ def test_each_plant_gets_one_file_in_time_order(spark, fleet, tmp_path):
         assert only_file(folder).read_text().splitlines() == ["DateTime,PowerWatt", *lines]
 
 
+@pytest.mark.parametrize("export", ["site_forecasts", "vendor_actuals"])
+def test_a_plant_that_has_lost_its_values_has_no_row_and_no_file_in_the_next_export(spark, tmp_path, export):
+    for plants in ([1, 2], [1]):
+        data = make.write_tables(
+            tmp_path / f"data{len(plants)}",
+            sites=[make.site(1, "Alder"), make.site(2, "Birch")],
+            forecasts=[row for n in plants for row in make.forecast(n, DAY, [5])],
+            metering_months=[make.metered(n, stamps(DAY)[:1], v1=[5]) for n in plants],
+        )
+        written = getattr(exports, f"export_{export}")(spark, data, tmp_path)
+    assert values(written, "site") == ["Alder"]
+    latest = Path(Run(spark, data, tmp_path).latest_export(export))
+    assert latest.name == "v000002" and [folder.name for folder in latest.glob("site_id=*")] == ["site_id=1"]
+
+
 def test_exporting_one_range_keeps_the_files_of_another(spark, small_fleet, tmp_path):
     for day in (DAY, date(2024, 3, 16)):
         written = exports.export_site_forecasts(spark, small_fleet, tmp_path, first_date=day, last_date=day)
@@ -52,7 +76,8 @@ def test_prices_are_written_in_time_order_and_can_be_had_in_euros(spark, tmp_pat
     data = make.write_tables(tmp_path / "data", price_months=[month])
     in_euros = series.price_history(spark, data, tmp_path, in_euros=True)
     assert set(values(in_euros, "dam", "positive_price")) == {(50, 23.75)}
-    lines = only_file(tmp_path / "exports/price_history_eur/month_start=2024-03-01").read_text().splitlines()
+    march = tmp_path / f"exports/price_history_eur/{FIRST_OF_ALL}/month_start=2024-03-01"
+    lines = only_file(march).read_text().splitlines()
     assert [row["ts_utc"] for row in csv.DictReader(lines)] == [str(at) for at in stamps(DAY)]
 
 

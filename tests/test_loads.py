@@ -1,5 +1,6 @@
 """Loads give the same stores when they are stopped, repeated, or fed their files in instalments."""
 
+import json
 from contextlib import contextmanager
 from datetime import date
 
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.operators.prices import pack_price_deliveries
-from suntally.plans import loads, replays
+from suntally.plans import loads, replays, series, settle
 from suntally.session import concurrently
 from suntally.sources.price_sheets import ingest_prices
 from suntally.warehouse import Warehouse
 from tests import builders as make
+from tests.builders import DAY, stamps, utc
 from tests.comparing import assert_same_rows, from_sql, values, without_placeholder_ids
 
 STATEMENTS = {
@@ -120,3 +122,85 @@ def test_backfilling_a_month_and_then_everything_equals_one_backfill(spark, smal
     replays.backfill_raw_forecast(spark, small_fleet, tmp_path, year=2024, month=3)
     stored = replays.backfill_raw_forecast(spark, small_fleet, tmp_path)
     assert_same_rows(stored, from_sql("backfill_raw_forecast", small_fleet))
+
+
+def test_the_close_does_not_depend_on_whether_the_csv_or_the_hub_file_came_first(spark, tmp_path):
+    csv = make.metering_csv(1, "Alder", [(DAY, "10;f;f;0;f;f")] * 24)
+    hub = make.hub_file(2, 2, [DAY], [["Z1 IN", *["50"] * 24], ["Z1 OUT"]])
+
+    def close(name: str, *instalments: list[dict]) -> list:
+        data = make.write_tables(
+            tmp_path / name / "data",
+            sites=[make.site(1, "Alder", zv_code="Z1")],
+            price_months=[make.price_month(stamps(DAY)[:1], [2000], [2000])],
+            forecasts=make.forecast(1, DAY, [100]),
+        )
+        for files in instalments:
+            make.deliver(data, "landed_files", files)
+            statement = loads.month_end_close(spark, data, tmp_path / name)
+        return values(statement, "yield_version", "yield_kwh", "cost_net_uah")
+
+    outcomes = concurrently(spark, lambda: close("a", [csv], [hub]), lambda: close("b", [hub], [csv]))
+    assert outcomes == [[("v2", 50, 5)]] * 2
+
+
+def test_a_damaged_buyer_workbook_is_reported_by_the_settlement(spark, tmp_path):
+    damaged = make.landed(4, "buyer/2024-03", "Alder_032024.xlsx", b"made up for the test: not a workbook")
+    data = make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")], landed_files=[damaged])
+    settle.settle_buyer_forecast(spark, data, tmp_path)
+    assert values(Warehouse(spark, data, tmp_path).findings("settle_buyer_forecast"), "subject_id") == [4]
+
+
+def test_a_forecast_of_any_type_is_upserted_and_keeps_its_units(spark, tmp_path):
+    given = make.forecast(1, DAY, [1.5, 2], "trial/b", units="MWh") + make.forecast(1, DAY, [7])
+    data, (_, second, third) = make.write_tables(tmp_path / "data", forecasts=given), stamps(DAY)[:3]
+    batch = [(1, second, 20.25), (1, third, 30.0), (1, third, 29.0), (1, utc("2024-03-15 10:00"), 9.0)]
+    hours = spark.createDataFrame(batch, "site_id int, ts_utc timestamp, forecast_kwh double")
+    for _ in range(2):
+        table = loads.load_forecast(spark, data, tmp_path, hours=hours, data_type="trial/b", updated_utc=utc("2024-05-01"))
+        assert values(table, "data_type", "hour_no", "value_kwh", "units", "updated_utc") == [
+            (make.REAL, 1, 7, None, None),
+            ("trial/b", 1, 1.5, "MWh", None),
+            ("trial/b", 2, 20.25, "MWh", "2024-05-01 00:00"),
+            ("trial/b", 3, 30, "kWh", "2024-05-01 00:00"),
+        ]
+    assert set(values(Warehouse(spark, data, tmp_path).findings("load_forecast"), "problem")) == {"no plant or no stamp"}
+
+
+def test_only_the_latest_poll_with_samples_reaches_the_live_yield_in_any_order(spark, tmp_path):
+    def poll(file_id: int, powers: dict[str, float]) -> dict:
+        samples = [{"time_metric": f"2024-03-15T10:{minute}:00", "Active power, kW": kw} for minute, kw in powers.items()]
+        return make.landed(file_id, "telemetry", "1_1_20240315.json", json.dumps(samples))
+
+    data = make.write_tables(
+        tmp_path / "data",
+        sites=[make.site(1, "Alder", w_code="W1")],
+        devices=[make.device(1, "Meter out")],
+        telemetry=[make.sample(1, utc("2024-03-15 10:00"), 10.0)],
+        landed_files=[poll(2, {"00": 999, "05": 20, "10": 60})],
+    )
+    with stopping_before_files_are_archived():
+        loads.load_telemetry(spark, data, tmp_path)
+    make.deliver(data, "landed_files", [poll(1, {"15": 500}), poll(3, {})])
+    assert values(loads.load_telemetry(spark, data, tmp_path), "yield_kwh", "n_landed") == [(30, 2)]
+
+    make.deliver(data, "telemetry", [make.sample(1, utc("2024-03-15 10:10"), 30.0)])
+    assert values(series.site_live_yield(spark, data, tmp_path), "yield_kwh") == [20]
+
+
+def test_an_archive_folder_is_loaded_by_its_logbook_and_then_feeds_the_replays(spark, tmp_path):
+    first, second = stamps(DAY)[:2]
+    (tmp_path / "archive/sunny").mkdir(parents=True)
+    (tmp_path / "archive/sunny/3.csv").write_text(make.supplier_file({first: 1.5, second: "NaN"}))
+    (tmp_path / "archive/sunny/2.csv").write_text("")
+    logbook = [make.vintage(n, utc("2024-03-12"), None) for n in (1, 2, 3)]
+    data = make.write_tables(tmp_path / "data", vintages=logbook, forecasts=make.forecast(1, DAY, [0]))
+    for _ in range(2):
+        accounts = loads.load_vendor_archive(spark, data, tmp_path, archive_dir=tmp_path / "archive")
+        assert values(accounts, "vintage_id", "status", "n_stamps", "n_values", "total_kwh") == [
+            (1, "missing", 0, 0, None),
+            (2, "rejected", 0, 0, None),
+            (3, "loaded", 2, 1, 1.5),
+        ]
+    assert set(values(Warehouse(spark, data, tmp_path).findings("load_vendor_archive"), "subject_id")) == {1, 2}
+    assert values(replays.replay_two_day_ahead(spark, data, tmp_path), "vintage_id", "forecast_kwh") == [(3, 1.5)]

@@ -6,16 +6,23 @@ import pytest
 
 from suntally.catalog import JOBS
 from suntally.operators.scenarios import STANDARD, named, scenario_scaled_positive
-from suntally.plans import series
+from suntally.operators.telemetry import POWER_METER
+from suntally.plans import loads, marts, series
 from suntally.plans.run import Run
 from suntally.plans.settle import daily_statement
-from suntally.session import broadcast_if_small
+from suntally.scope import period
+from suntally.session import broadcast_if_small, checkpoint
+from suntally.sources.meter_files import ingest_meter_files
+from suntally.sources.metering_csv import ingest_metering_csv
+from suntally.sources.metering_hub import ingest_metering_wide
+from suntally.sources.telemetry_json import ingest_telemetry
+from suntally.sources.vendor_hourly import ingest_vendor_hourly
 from tests.builders import DAY
 
 LAZY_JOBS = """
     imbalance_costs accuracy_daily forecast_scenarios extend_forecast site_live_yield asof_vintage replay_forecast
     netting_benefit revision_impact best_scaling_factor correction_benefit error_quantiles dedupe_meter_readings
-    pack_metering_months audit_duplicates idle_consumption""".split()
+    pack_metering_months audit_duplicates idle_consumption vendor_accuracy_by_lead inverter_outages""".split()
 
 
 def plan_of(rows) -> str:
@@ -30,11 +37,11 @@ def session(spark):
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)
-def test_a_job_broadcasts_only_prices_and_has_no_product_single_task_or_python(session, fleet, job):
+def test_a_job_broadcasts_only_prices_or_devices_and_has_no_product_single_task_or_python(session, fleet, job):
     hints_only = session.newSession()
     hints_only.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(JOBS[job](hints_only, fleet))
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"ts_utc"}
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"ts_utc", "station_id"}
     assert not re.findall(r"NestedLoop|CartesianProduct|SinglePartition|Python|Arrow", plan)
 
 
@@ -66,3 +73,45 @@ def test_the_scope_and_the_needed_columns_reach_the_scans(session, fleet):
 
     assert "LessThan(time_metric" in plan_of(series.site_live_yield(session, fleet, first_date=DAY, last_date=DAY))
     assert "body" not in plan_of(JOBS["asof_vintage"](session, fleet))
+
+
+def test_a_month_of_the_mart_reads_the_forecast_history_once_and_its_hours_by_date(session, fleet, monkeypatch):
+    stored_first = []
+    monkeypatch.setattr(marts, "checkpoint", lambda rows: stored_first.append(plan_of(rows)) or checkpoint(rows))
+    plan = plan_of(marts.live_mart_rows(Run(session, fleet, dates=period(2024, 3)), POWER_METER))
+    (hourly_scan,) = (line for line in plan.splitlines() if "forecasts.parquet" in line)
+    assert "GreaterThanOrEqual(local_date,2024-03-01)" in hourly_scan
+    assert "".join(stored_first).count("forecasts.parquet") == 1
+
+
+def test_samples_are_cut_to_the_wanted_devices_before_they_are_totalled(session, fleet):
+    name = Run(session, fleet).sites().where("site_id = 3").first().site
+    plan = plan_of(series.site_live_yield(session, fleet, sites=[name]))
+    below_totals = plan.partition("partial_count(active_power_kw")[2].partition("telemetry.parquet")
+    assert "LeftSemi" in below_totals[0]
+    assert re.search(r"PushedFilters: \[[^\n]*(?:In|EqualTo)\(station_id", below_totals[2])
+
+
+def test_the_scope_reaches_both_the_given_and_the_loaded_forecasts(session, small_fleet, tmp_path):
+    loads.load_forecast(session, small_fleet, tmp_path)
+    plan = plan_of(Run(session, small_fleet, tmp_path, period(2024, 3)).forecast("real"))
+    assert plan.count("GreaterThanOrEqual(local_date,2024-03-01)") == 2
+    assert re.search(r"PartitionFilters: \[[^\]]*month_start[^\]]*forecast_applied_corrected", plan)
+
+
+def test_no_exchange_gathers_the_plants_of_a_hub_workbook(session, fleet):
+    plan = plan_of(ingest_metering_wide(Run(session, fleet).inbox()).rows)
+    exchanges = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)]
+    assert sorted(exchanges) == [["file_id"], ["file_id", "share"], ["file_id", "share"]]
+    headers = re.split(r"Exchange hashpartitioning\(file_id#\w+, \d", plan)[1]
+    assert re.search(r"row_no#\w+ \+ 1\) = 1", headers)
+
+
+@pytest.mark.parametrize(
+    "reader", [ingest_meter_files, ingest_metering_csv, ingest_metering_wide, ingest_telemetry, ingest_vendor_hourly]
+)
+def test_rows_and_findings_come_from_one_scan(session, small_fleet, reader):
+    kept = []
+    files = Run(session, small_fleet).input("vintages" if reader is ingest_vendor_hourly else "landed_files")
+    parsed = reader(files, keep=lambda records: kept.append(plan_of(records)) or checkpoint(records))
+    assert [plan.count("FileScan") for plan in (*kept, *map(plan_of, parsed))] == [1, 0, 0]

@@ -11,7 +11,7 @@ from suntally.__main__ import build_parser, main
 from suntally.catalog import JOBS
 from suntally.plans import ingest
 from suntally.session import CHECKPOINT_SETTING, fresh_folder, shared_folder
-from suntally.sources.folder import as_vintages, list_files
+from suntally.sources.folder import as_vintages
 from suntally.warehouse import Warehouse
 from tests import builders as make
 from tests.comparing import values
@@ -51,10 +51,12 @@ def test_landed_numbers_have_no_more_decimals_than_their_reader_accepts(spark, t
 
 
 def test_a_logbook_is_joined_to_the_archived_files(spark, tmp_path):
-    put(tmp_path / "sunny" / "1.csv", b"text")
-    logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in (1, 2)])
-    vintages = as_vintages(logbook.drop("body"), list_files(spark, str(tmp_path)))
-    assert values(vintages, "vintage_id", "body") == [(1, "text"), (2, None)]
+    archive = tmp_path / "old + new 100%"
+    put(archive / "sunny" / "1.csv", b"text")
+    put(archive / "sunny" / "3.csv", b"")
+    logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in (1, 2, 3)])
+    vintages = as_vintages(logbook.drop("body"), str(archive))
+    assert values(vintages, "vintage_id", "body") == [(1, "text"), (2, None), (3, "")]
 
 
 def test_the_command_line_runs_a_job(spark, messy_fleet, tmp_path, capsys):

@@ -20,7 +20,7 @@ def test_one_month_still_sees_the_history_that_the_naive_forecast_needs(spark, f
 
 def test_a_rerun_replaces_exactly_what_it_covers(spark, messy_tables, messy_fleet, tmp_path):
     def stored() -> list:
-        results = spark.read.parquet(f"{tmp_path}/results/report_forecast_totals").dropna(subset=["site_id"])
+        results = spark.read.parquet(f"{tmp_path}/results/report_forecast_totals")
         return values(results, "site", "scenario", "month_start")
 
     reports.report_forecast_totals(spark, messy_fleet, tmp_path)
@@ -55,6 +55,22 @@ def test_settling_all_plants_of_one_owner_keeps_the_other_owners(spark, messy_ta
     assert spark.read.parquet(f"{tmp_path}/results/settle_by_entity").count() == everything.num_rows > part.count()
 
 
+def test_settling_part_of_an_owner_leaves_the_full_settlement_alone(spark, tmp_path):
+    hour = stamps(make.DAY)[:1]
+    data = make.write_tables(
+        tmp_path / "data",
+        sites=[make.site(1, "Alder", legal_entity=7), make.site(2, "Birch", legal_entity=7)],
+        price_months=[make.price_month(hour, [2000], [1000])],
+        metering_months=[make.metered(1, hour, v1=[120]), make.metered(2, hour, v1=[80])],
+        forecasts=make.forecast(1, make.DAY, [100]) + make.forecast(2, make.DAY, [100]),
+    )
+    settle.settle_by_entity(spark, data, tmp_path)
+    part = settle.settle_by_entity(spark, data, tmp_path, sites=["Alder"])
+    full = spark.read.parquet(f"{tmp_path}/results/settle_by_entity")
+    figures = [values(days.where("scenario = 'real'"), "n_sites", "yield_kwh", "cost_net_uah") for days in (part, full)]
+    assert figures == [[(1, 120, 21)], [(2, 200, 0)]]
+
+
 def test_a_date_range_can_cut_through_months(spark, messy_fleet):
     first, last = date(2023, 10, 29), date(2023, 11, 1)
     inside = pc.field("ts_utc").isin(stamps(*make.days(first, 4)))
@@ -69,10 +85,15 @@ def test_the_mart_can_be_built_in_pieces(spark, messy_fleet, tmp_path):
     )
 
 
-def test_the_intraday_refresh_of_a_stored_mart_can_be_repeated(spark, messy_fleet, tmp_path):
+def test_the_intraday_refresh_can_be_repeated_and_rewrites_no_earlier_day(spark, messy_fleet, tmp_path):
+    def earlier_files() -> set:
+        return {file for file in tmp_path.glob("tables/mart/*/*.parquet") if file.parent.name < "local_date=2024-04-04"}
+
     marts.mart_metered(spark, messy_fleet, tmp_path)
+    before = earlier_files()
     for _ in range(2):
         assert_same_rows(marts.mart_today(spark, messy_fleet, tmp_path), from_sql("mart_today", messy_fleet))
+    assert earlier_files() == before and any("2024-04-03" in str(file) for file in before)
 
 
 def test_a_misspelt_plant_is_an_error(spark, messy_fleet):

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from suntally.operators.meters import PLACEHOLDER_IDS_AFTER
 from suntally.plans.settle import settle_daily
 from suntally.streaming import forecasts, inbox, runner, telemetry
 from suntally.warehouse import Warehouse
@@ -99,9 +100,10 @@ def test_an_older_file_moves_the_placeholder_back_instead_of_adding_one(spark, t
     inbox.stream_meter_files(spark, data, tmp_path)
     make.deliver(data, "landed_files", [make.meter_file(1, date(2024, 3, 1), [("123456781", 4)])])
     facts = inbox.stream_meter_files(spark, data, tmp_path)
-    assert values(facts, "date_id", "metering_point_id") == [(20240301, 1), (20240315, 1)]
+    placeholder = PLACEHOLDER_IDS_AFTER + 1
+    assert values(facts, "date_id", "metering_point_id") == [(20240301, placeholder), (20240315, placeholder)]
     points = Warehouse(spark, data, tmp_path).table("meter_points")
-    assert values(points, "point_id", "valid_from") == [(1, date(2024, 3, 1))]
+    assert values(points, "point_id", "valid_from") == [(placeholder, date(2024, 3, 1))]
 
 
 def test_a_revision_restates_its_month_and_those_whose_naive_forecast_it_feeds(spark, tmp_path):

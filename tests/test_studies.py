@@ -4,12 +4,15 @@ import math
 import statistics
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from suntally.plans import reports, studies
+from suntally.plans.run import Run
+from suntally.sinks.matrices import read_matrices
 from tests import builders as make
-from tests.builders import RAW, stamps
+from tests.builders import DAY, LONG_DAY, RAW, stamps
 from tests.comparing import from_sql, values
 
 
@@ -67,6 +70,17 @@ def test_the_model_ignores_outages_and_held_out_yield_and_copes_with_new_plants(
     assert predictions(later_yield=5) == predictions(later_yield=5000) == pytest.approx([84, 100])
 
 
+def test_a_plant_with_ten_times_its_forecast_is_learned(spark, tmp_path):
+    week = make.days(date(2024, 3, 18), 8)
+    data = make.write_tables(
+        tmp_path,
+        metering_months=[make.metered(1, stamps(*week), v1=[1000] * 192)],
+        forecasts=[row for day in week for row in make.forecast(1, day, [100] * 24, RAW)],
+    )
+    (predicted,) = set(values(studies.learn_forecast_correction(spark, data), "predicted_kwh"))
+    assert predicted == pytest.approx(100 + 900 * 168 / (168 + 6))
+
+
 def matrix_cells(matrices, headers: list[str]) -> dict:
     return {
         (row["measure"], plant, row["ts_utc"]): row[header]
@@ -76,30 +90,63 @@ def matrix_cells(matrices, headers: list[str]) -> dict:
     }
 
 
-def expected_cells(data_dir: str) -> dict:
-    return {
-        (row["measure"], row["site"], row["ts_utc"]): row["ratio"]
-        for row in from_sql("steps/ratio_cells", data_dir).to_pylist()
-    }
+CHOSEN = [' Elm, "old"', "Fir.1", "Явір"]
 
 
-def test_chosen_plants_head_the_columns_of_the_matrices(spark, messy_fleet):
-    chosen = [' Elm, "old"', "Fir.1", "Явір"]
-    matrices = reports.pivot_time_by_site(spark, messy_fleet, sites=chosen)
-    assert matrices.columns == ["measure", "page_no", "ts_utc", "local_label", *chosen, "plants"]
-    assert matrix_cells(matrices, chosen) == {
-        key: ratio for key, ratio in expected_cells(messy_fleet).items() if key[1] in chosen
-    }
+@pytest.fixture(scope="module")
+def four_plants(spark, tmp_path_factory) -> str:
+    """In one hour, all forecast 100 raw and 80 real. The first is metered, the second has a power meter."""
+    hour = stamps(DAY)[0]
+    return make.write_tables(
+        tmp_path_factory.mktemp("plants"),
+        sites=[make.site(n, name, w_code=f"W{n}") for n, name in enumerate([*CHOSEN, "Oak"])],
+        forecasts=[row for n in range(4) for row in make.forecast(n, DAY, [80]) + make.forecast(n, DAY, [100], RAW)],
+        metering_months=[make.metered(0, [hour], v1=[50])],
+        devices=[make.device(1, "Meter out", "W1"), make.device(2, "Meter out", "W0")],
+        telemetry=[make.sample(1, hour, 30.0), make.sample(2, hour, 999.0)],
+    )
+
+
+def test_chosen_plants_head_the_columns_of_the_matrices(spark, four_plants, tmp_path):
+    matrices = reports.pivot_time_by_site(spark, four_plants, tmp_path, sites=CHOSEN)
+    assert matrices.columns == ["measure", "page_no", "ts_utc", "local_label", *CHOSEN, "plants"]
+    ratios = {"factor": ["0.8", "0.8", "0.8"], "real_ratio": ["0.62", "0.38"], "raw_ratio": ["0.5", "0.3"]}
+    cells = [(name, plant, Decimal(ratio)) for name, line in ratios.items() for plant, ratio in zip(CHOSEN, line)]
+    assert matrix_cells(matrices, CHOSEN) == {(name, plant, stamps(DAY)[0]): ratio for name, plant, ratio in cells}
+    stored = read_matrices(spark, Run(spark, four_plants, tmp_path, sites=CHOSEN).latest_export("time_by_site"))
+    assert values(stored, "matrix", "site", "cell_value") == sorted(cells)
+
+
+def test_a_plant_chosen_by_its_bare_name_or_by_a_table_heads_its_column_too(spark, four_plants):
+    for choice in ("Oak", spark.range(3, 4).toDF("site_id")):
+        assert reports.pivot_time_by_site(spark, four_plants, sites=choice).columns[4:-1] == ["Oak"]
+
+
+def wide_fleet(folder, n_plants: int) -> str:
+    """Plant n has the factor n / 10."""
+    hours = [row for n in range(n_plants) for row in make.forecast(n, DAY, [n]) + make.forecast(n, DAY, [10], RAW)]
+    return make.write_tables(folder, sites=[make.site(n, f"plant {n}") for n in range(n_plants)], forecasts=hours)
 
 
 def test_a_fleet_wider_than_a_page_loses_no_plant(spark, tmp_path):
-    data = make.write_tables(
-        tmp_path,
-        sites=[make.site(n, f"plant {n}") for n in range(60)],
-        forecasts=[
-            row for n in range(60) for row in make.forecast(n, make.DAY, [n]) + make.forecast(n, make.DAY, [10], RAW)
-        ],
-    )
-    matrices = reports.pivot_time_by_site(spark, data)
+    matrices = reports.pivot_time_by_site(spark, wide_fleet(tmp_path, 60))
     assert values(matrices, "page_no") == [1, 2, 3]
-    assert matrix_cells(matrices, matrices.columns[4:-1]) == expected_cells(data)
+    expected = {("factor", f"plant {n}", stamps(DAY)[0]): Decimal(n) / 10 for n in range(60)}
+    assert matrix_cells(matrices, matrices.columns[4:-1]) == expected
+
+
+def test_exported_matrices_span_several_files_and_a_rerun_leaves_no_stale_cell(spark, tmp_path):
+    for n_plants, n_files in [(230, 3), (2, 1), (0, 1)]:
+        data = wide_fleet(tmp_path / str(n_plants), n_plants)
+        cells = reports.export_operator_matrices(spark, data, tmp_path, as_of=DAY)
+        expected = [(n + 1, f"plant {n}", Decimal(n) / 10) for n in range(n_plants)]
+        assert values(cells, "col_no", "site", "cell_value") == expected
+        assert len(list(tmp_path.glob("exports/operator_matrices/*/*/matrix=factor/part-*"))) == n_files
+
+
+def test_the_repeated_autumn_hour_has_two_lines_and_a_null_is_blank(spark, tmp_path):
+    hours = make.forecast(1, LONG_DAY, [None, None, None, 0, 5]) + make.forecast(1, LONG_DAY, [None, None, None, 4], RAW)
+    data = make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")], forecasts=hours)
+    reports.export_operator_matrices(spark, data, tmp_path, as_of=LONG_DAY, look_back_days=0)
+    (file,) = tmp_path.glob("exports/operator_matrices/2023-10-29/all_plants/matrix=factor/part-*")
+    assert file.read_text() == 'page,row,local time,"Alder"\n1,1,2023-10-29 03:30,0.00\n1,2,2023-10-29 03:30,\n'
