@@ -11,7 +11,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``vertex`` and ``component`` for the ends ``a`` and ``b`` of the edges. A component is named by one of its vertices.
+    """Each ``vertex`` at an end ``a`` or ``b`` of an edge, with one vertex of its ``component`` to name that.
 
     Each step deals the edges out evenly, hubs included, joins up what each share connects, and merges every vertex into
     the one of lowest random rank that it met. A constant share of the vertices goes in every step, so even a long chain

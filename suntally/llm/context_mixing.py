@@ -79,7 +79,8 @@ class ContextMixingModel:
             costs = np.empty(len(column))
             for part in text_chunks(column, CHUNK_BYTES):
                 grams, counts, owners = _sorted_grams(Texts.of(column[part]))
-                costs[part] = np.bincount(owners, np.repeat(mixer.cost_in_bits(counters.value, table_bits, grams), counts))
+                per_gram = mixer.cost_in_bits(counters.value, table_bits, grams)
+                costs[part] = np.bincount(owners, np.repeat(per_gram, counts))
             return pa.array(costs)
 
         scored = docs.withColumn("bits", cost_in_bits(whole_text()))

@@ -45,8 +45,8 @@ def map_with_totals(
     """Run ``finish(context, totals)`` on each shard of keyed texts, with a total for each key that ``find`` gave.
 
     ``find`` runs twice per shard and must give the same keys in any order of the rows. A 32-bit ``key_type`` halves the
-    traffic; about one key in 10,000 then shares its total with another, so totals may be too high but never too low, and
-    equal keys still get equal totals. Totals stop at the largest value of ``total_type``.
+    traffic; about one key in 10,000 then shares its total with another, so totals may be too high but never too low,
+    and equal keys still get equal totals. Totals stop at the largest value of ``total_type``.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism

@@ -25,8 +25,8 @@ LEXICON_BROADCAST_BYTES = 32 * 2**20
 def build_lexicon(docs: DataFrame, *, min_idf: float = 1.3, max_idf: float = 4.0) -> DataFrame:
     """``term`` and ``idf``, the log10 of rows per row with the term, for the terms inside the band.
 
-    Terms are lower-cased runs of letters and digits. The default band is 1 document in 20 to 1 in 10,000, so the lexicon
-    stops growing with the corpus. Every row counts, also a repeated one or one without text.
+    Terms are lower-cased runs of letters and digits. The default band is 1 document in 20 to 1 in 10,000, so the
+    lexicon stops growing with the corpus. Every row counts, also a repeated one or one without text.
     """
     idf = F.log10(F.lit(docs.count()) / F.col("count"))
     frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
@@ -42,8 +42,8 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str])
     """The keys and the ``fingerprint`` of each distinct pair of keys and ``text``.
 
     A fingerprint lists, in hexadecimal, a subset's number and signature for each subset in which the text has a term.
-    Number 00 comes first and is the whole lexicon. A text without any lexicon term, such as a null or empty one, has only
-    that entry, made from its whole content, so that it is like no text but its equals. Rows that are already
+    Number 00 comes first and is the whole lexicon. A text without any lexicon term, such as a null or empty one, has
+    only that entry, made from its whole content, so that it is like no text but its equals. Rows that are already
     partitioned by one of the keys are not shuffled again, as long as the lexicon is small enough to broadcast.
     """
     own = [f"key_{position}" for position in range(len(keys))]

@@ -38,8 +38,8 @@ def jaccard_components(
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the lowest id reachable by links) and ``component_size``.
 
-    Words are split at ASCII white space, with A-Z in lower case. A document's set is its distinct shingles, or its whole
-    text if that has fewer words. Two documents are linked if the Jaccard similarity of their sets is at least the
+    Words are split at ASCII white space, with A-Z in lower case. A document's set is its distinct shingles, or its
+    whole text if that has fewer words. Two documents are linked if the Jaccard similarity of their sets is at least the
     threshold. A null or blank text has an empty set and no link; a component of null ids only has a null id.
     ``class_limits`` and ``block_weight`` shape the work, not the result.
     """
@@ -121,8 +121,9 @@ def prefix_signatures(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The owner and the hash of each token combination in the extended prefixes of sorted sets.
 
-    The number of groups per class grows with the size of a set, which keeps the combinations linear in it. Partners must
-    agree on that number, so it is fixed per power of two, and a set also signs at the levels of its smaller partners.
+    The number of groups per class grows with the size of a set, which keeps the combinations linear in it. Partners
+    must agree on that number, so it is fixed per power of two, and a set also signs at the levels of its smaller
+    partners.
     """
     by_rarity = grouped_order(owners << 16 | frequencies)
     firsts, sizes = runs(owners)

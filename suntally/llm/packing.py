@@ -28,9 +28,9 @@ def bucket_batches(
     """Place every token of the documents in a batch of equally padded sequences.
 
     A document longer than ``max_length`` is cut into several sequences. There is one row per sequence: ``doc_id``,
-    ``piece``, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, all counted from 0.
-    A batch holds as many sequences of one bucket as fit in ``token_budget`` with their padding, in a random order that
-    depends on the seed alone; only a bucket's last batch is not full.
+    ``piece``, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, all counted from
+    0. A batch holds as many sequences of one bucket as fit in ``token_budget`` with their padding, in a random order
+    that depends on the seed alone; only a bucket's last batch is not full.
 
     A document with a null or non-positive length has no sequence. Null ids and repeated rows are placed like any other,
     and other columns are dropped.
@@ -89,7 +89,7 @@ def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
 
 
 def _numbered_in_buckets(sequences: DataFrame, order: Column) -> DataFrame:
-    """Number the rows of each bucket from 0, in parallel: the top bits of the order cut it into a fixed set of lanes."""
+    """Number each bucket's rows from 0, in parallel: the top bits of the order cut it into a fixed set of lanes."""
     laned = sequences.withColumns({"order": order, "lane": F.shiftright(order, 64 - LANE_BITS)})
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("bucket", "lane").count().select("bucket", "lane", before.alias("before"))

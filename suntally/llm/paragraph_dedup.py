@@ -34,7 +34,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The longest bands, which collide least by chance, that still find a pair at the threshold with this recall."""
+        """The longest bands, which collide least by chance, that find a pair at the threshold with this recall."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).collision_chance(threshold) >= recall:
@@ -102,8 +102,8 @@ def remove_repeated_paragraphs(
 def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
     """The band keys of the lines, followed by the hashes of the probes.
 
-    A probe is the ``min_words`` words at a landmark. It weighs a random number of its document's, so two probes have the
-    same total if the same documents hold them.
+    A probe is the ``min_words`` words at a landmark. It weighs a random number of its document's, so two probes have
+    the same total if the same documents hold them.
     """
     shard = distinct_documents(shard)
     texts = Texts.of(shard["text"])

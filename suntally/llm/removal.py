@@ -25,9 +25,9 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def cut_spans(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Attach the facts, whose ``removed_spans`` come from ``merge_spans``, and take those spans out of ``text``.
 
-    Adds ``n_bytes`` (before the cut), ``n_removed`` and ``kept_bytes``, which are exactly the remaining bytes. A cut may
-    fall inside a character; ``text`` then loses the rest of that character too, so that it stays valid UTF-8. A null
-    text stays null.
+    Adds ``n_bytes`` (before the cut), ``n_removed`` and ``kept_bytes``, which are exactly the remaining bytes. A cut
+    may fall inside a character; ``text`` then loses the rest of that character too, so that it stays valid UTF-8. A
+    null text stays null.
     """
     spans = F.col("removed_spans")
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(whole_text()))

@@ -1,4 +1,4 @@
-"""What some of the queries return, stated a second time in plain DuckDB SQL, so that tests can check them against it."""
+"""What some of the queries return, stated a second time in plain DuckDB SQL, for tests to check them against."""
 
 _WORDS = r"""
     regexp_extract_all(
@@ -37,9 +37,12 @@ SELECT doc_id, n_shingles, component_id, count(*) OVER (PARTITION BY component_i
 FROM sizes JOIN components USING (doc_id)
 """
 
+# DuckDB has no CRC-32, so a table `folds` has to say which documents are held out.
 UNIGRAM_SCORES = f"""
 WITH
-tokens AS (SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)
+),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT

@@ -8,7 +8,7 @@ broadcast, so either side may be of any size.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import changes, flat_lists, runs
@@ -24,7 +24,7 @@ def quantize(rows: DataFrame, id_column: str, vector_column: str, *, scale: int
 
     A vector that is null or holds a null or non-finite component has no row.
     """
-    dense = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("ARRAY<DOUBLE>").alias("x"))
+    dense = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("ARRAY<DOUBLE>")).toDF("id", "x")
     finite = dense.where(F.forall("x", lambda x: F.abs(x) < float("inf")))
     whole = finite.select("id", F.transform("x", lambda x: F.floor(scale * x)).alias("weights"))
     return whole.select(
@@ -40,9 +40,9 @@ def top_k(
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
     Ranks count from 1, and ties go to the lower id. A term that a vector lacks weighs 0, so an empty vector scores 0
-    with every other. With ``exclude_self``, no query meets the row of its own id. Rows with a null anywhere or with lists
-    of unequal length take no part, and of rows with one id only one does, chosen by its content. Scores are exact, and
-    stop at the ends of the long range.
+    with every other. With ``exclude_self``, no query meets the row of its own id. Rows with a null anywhere or with
+    lists of unequal length take no part, and of rows with one id only one does, chosen by its content. Scores are
+    exact, and stop at the ends of the long range.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import list_array, mix, offsets_of, owners_of, runs, sorted_sets
+from suntally.llm.arrays import list_array, mix, owners_of, runs, sorted_sets
 from suntally.llm.frames import DOC_KEY, keyed_texts, materialize, whole_text, with_fields
 from suntally.llm.texts import Texts, Words, span_hashes, text_chunks
 
@@ -153,7 +153,7 @@ def _words_and_stems(column: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents that no earlier one of their class shares a MinHash value with."""
+    """``text`` and ``toxic`` of the examples that share no MinHash value with an earlier one of their class."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def sketch(column: pa.Array) -> pa.Array:
@@ -227,7 +227,7 @@ def _fit_extremes(words: WordScores, clean: DataFrame) -> ToxicityModel:
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Platt's method, whose softened targets keep them finite when the classes do not overlap."""
+    """Intercept and slope by Platt's method, whose softened targets keep them finite for separable classes."""
     n_toxic, n_clean = counts @ toxic, counts @ (1 - toxic)
     if not n_toxic:
         return -math.log(n_clean + 2), 0.0

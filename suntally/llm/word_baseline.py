@@ -21,10 +21,10 @@ SUMS_SCHEMA = (
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, learned from the rows marked for training.
 
-    Tokens are the words, with A-Z in lower case, and one end mark, which is all that a null or empty text has. The score
-    is the sum of ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``, where c is the token's count among the N training tokens,
-    of which V are distinct. A null mark is false, and a repeated row is counted each time. The vocabulary is never
-    gathered in one place, so it may be of any size.
+    Tokens are the words, with A-Z in lower case, and one end mark, which is all that a null or empty text has. The
+    score is the sum of ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``, where c is the token's count among the N training
+    tokens, of which V are distinct. A null mark is false, and a repeated row is counted each time. The vocabulary is
+    never gathered in one place, so it may be of any size.
     """
     texts = keyed_texts(docs, is_training=F.coalesce(is_training, F.lit(False)))
     sums = materialize(map_with_totals(texts, _find_tokens, _sum_documents, SUMS_SCHEMA))

@@ -11,7 +11,8 @@ from tests.llm.corpora import assert_other_columns_kept, documents, edited, pros
 
 DICE = random.Random(16)
 PASSAGE = prose(DICE, 60)
-CLEAN = {number: prose(DICE, 150) for number in range(60)} | {60: f"{prose(DICE, 150)} {PASSAGE}", None: prose(DICE, 9000)}
+CLEAN = {number: prose(DICE, 150) for number in range(60)}
+CLEAN |= {60: f"{prose(DICE, 150)} {PASSAGE}", None: prose(DICE, 9000)}
 TOXIC = {number: f"{prose(DICE, 70)} grelk {prose(DICE, 70)}" for number in range(100, 120)}
 LETTERLESS = {200: None, 201: "", 202: "12 34"}
 COPIES = {300: CLEAN[1], 301: edited(DICE, CLEAN[2], 1)}
@@ -40,7 +41,8 @@ def stages(spark, tmp_path_factory) -> dict:
 
 def test_each_stage_drops_what_it_is_there_for(stages):
     ids = [set(values(result, "doc_id")) for result in stages.values()]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [*map(set, (TOXIC, LETTERLESS, COPIES)), {401}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [*map(set, (TOXIC, LETTERLESS, COPIES)), {401}, set()]
 
 
 def test_documents_keep_their_columns_until_they_are_packed(stages):

@@ -61,8 +61,8 @@ def test_texts_without_lexicon_terms_are_like_their_equals_only(fingerprints):
 
 def test_likeness_falls_as_more_is_replaced(spark, fingerprints):
     names = ["base", "a tenth new", "half new", "unrelated", "empty"]
-    scores = spark.range(1).select(*(likeness(F.lit(fingerprints["base"]), F.lit(fingerprints[name])) for name in names))
-    same, tenth, half, unrelated, empty = scores.first()
+    scores = (likeness(F.lit(fingerprints["base"]), F.lit(fingerprints[name])) for name in names)
+    same, tenth, half, unrelated, empty = spark.range(1).select(*scores).first()
     assert 1 == same > tenth > half > unrelated == empty == 0
 
 

@@ -74,7 +74,8 @@ def brute_force_links(texts: list[str | None]) -> list[tuple[int, int]]:
 
 
 def test_components_equal_brute_force_when_cells_are_cut_into_blocks(spark, texts):
-    found = jaccard_components(documents(spark, enumerate(texts)), shingle_words=3, class_limits=(2, 8), block_weight=2000)
+    docs = documents(spark, enumerate(texts))
+    found = jaccard_components(docs, shingle_words=3, class_limits=(2, 8), block_weight=2000)
     components = lowest_reachable(range(len(texts)), brute_force_links(texts))
     assert values(found, "doc_id", "n_shingles", "component_id", "component_size") == [
         (number, len(shingle_set(text, 3)), components[number], list(components.values()).count(components[number]))

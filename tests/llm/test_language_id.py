@@ -79,5 +79,6 @@ def test_an_empty_table_gives_a_model_that_knows_no_language(spark):
 
 def test_accuracy_on_held_out_documents(spark, corpus):
     truth = spark.read.parquet(f"{corpus}/documents.parquet")
-    outcomes = values(queries.document_languages(spark, corpus).where("held_out").join(truth, "doc_id"), "lang", "lang_pred")
+    held_out = queries.document_languages(spark, corpus).where("held_out")
+    outcomes = values(held_out.join(truth, "doc_id"), "lang", "lang_pred")
     assert len(outcomes) > 300 and np.mean([lang == predicted for lang, predicted in outcomes]) >= 0.97

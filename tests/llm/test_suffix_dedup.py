@@ -26,7 +26,8 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, int]]
             if data[start : start + length] in seen:
                 removed[start : start + length] = b"\x01" * length
             seen.add(data[start : start + length])
-        results.append((bytes(byte for byte, gone in zip(data, removed) if not gone), len(re.findall(b"\x01+", removed))))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results.append((kept, len(re.findall(b"\x01+", removed))))
     return results
 
 

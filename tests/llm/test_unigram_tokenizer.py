@@ -58,7 +58,8 @@ def test_viterbi_finds_the_best_segmentation_ties_included(spark, tokenizer):
 def test_odd_ids_decode_to_something_defined(spark, tokenizer):
     word = next(number for number, piece in enumerate(PIECES) if piece[0] == MARKER and piece[1:].isalpha())
     lists = [None, [], [1], [1, word, word], [0, None, -1, 10**6], [2 + 0xC3]]
-    decoded = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>").withColumn("text", tokenizer.decode("ids"))
+    rows = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>")
+    decoded = rows.withColumn("text", tokenizer.decode("ids"))
     surface = PIECES[word][1:]
     expected = [None, "", "", f"{surface} {surface}", UNKNOWN_SURFACE * 4, "\N{REPLACEMENT CHARACTER}"]
     assert values(decoded, "n", "text") == list(enumerate(expected))
