@@ -13,7 +13,8 @@ MISSING, REJECTED, LOADED = "missing", "rejected", "loaded"
 
 def pack_entries(vintages: DataFrame, values: DataFrame) -> DataFrame:
     """Each logbook entry with its ``status``, its parsed values as ``hours`` and its ``issue_month``."""
-    hours = values.groupBy("vintage_id").agg(F.sort_array(F.collect_list(F.struct("ts_utc", "value_kwh"))).alias("hours"))
+    hour = F.struct("ts_utc", "value_kwh")
+    hours = values.groupBy("vintage_id").agg(F.sort_array(F.collect_list(hour)).alias("hours"))
     entries = vintages.select(*LOGBOOK, F.isnull("body").alias("is_missing")).join(hours, "vintage_id", "left")
     status = F.when(F.col("is_missing"), MISSING).when(F.isnull("hours"), REJECTED).otherwise(LOADED)
     issue_month = clock.month_of(clock.utc_date("issued_utc"))

@@ -61,7 +61,7 @@ def corrections_in_force(corrections: DataFrame) -> DataFrame:
     }
     usable = corrections.where("is_valid").withColumns(terms).dropna(how="all", subset=list(terms))
     day = clock.local_date("from_utc")
-    stamps = usable.withColumn("month_start", clock.month_of(day)).withColumn("ts_utc", F.explode(clock.day_calendar(day)))
+    stamps = usable.withColumns({"month_start": clock.month_of(day), "ts_utc": F.explode(clock.day_calendar(day))})
     covered = stamps.where((F.col("ts_utc") >= F.col("from_utc")) & (F.col("ts_utc") < F.col("to_utc")))
     winning_terms = (F.max_by(name, "correction_id").alias(name) for name in terms)
     return covered.groupBy(*SITE_HOUR).agg(F.max("correction_id").alias("correction_id"), *winning_terms)

@@ -40,8 +40,8 @@ def hub_deliveries(revisions: DataFrame) -> DataFrame:
 
 def latest_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """One row per plant-month, with the latest delivery of each kind."""
-    kinds = (name for name in stored.columns if name not in SITE_MONTH)
-    return stack(stored, new).groupBy(*SITE_MONTH).agg(*(F.max_by(kind, f"{kind}.delivery").alias(kind) for kind in kinds))
+    latest = (F.max_by(kind, f"{kind}.delivery").alias(kind) for kind in stored.columns if kind not in SITE_MONTH)
+    return stack(stored, new).groupBy(*SITE_MONTH).agg(*latest)
 
 
 def overlay_metering(given: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def upsert_prices_guarded(price_months: DataFrame, deliveries: DataFrame) -> Par
     A month is closed once it is completed, whether in ``price_months`` or by an earlier delivery.
     """
     given = price_months.drop("uah_per_eur")
-    stored = given.select("month_start", F.col("completed").alias("was_completed"), row_version(given).alias("replaces"))
+    version = row_version(given).alias("replaces")
+    stored = given.select("month_start", F.col("completed").alias("was_completed"), version)
     before = Window.partitionBy("month_start").orderBy(*DELIVERY_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     closed = F.coalesce(F.col("was_completed") | F.bool_or("completed").over(before), F.lit(False))
     versions = assemble_prices(deliveries).join(stored, "month_start", "left").withColumn("closed", closed)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions import clock
 from suntally.operators import metering_updates, meters
 from suntally.plans.loads import apply_vendor_files
 from suntally.plans.run import Run

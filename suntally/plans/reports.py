@@ -84,8 +84,8 @@ def pivot_time_by_site(spark, data_dir, out_dir=None, *, first_date=None, last_d
 
     Yield is metered where it can be and from the power meters otherwise. The matrices are exported with every plant's
     name over its column. In the returned rows, chosen ``sites`` share one page and head their columns too; more than
-    2,000 are an error. Without a choice the whole fleet is laid out on pages of 25 numbered columns, and ``plants`` says
-    which plant is in which.
+    2,000 are an error. Without a choice the whole fleet is laid out on pages of 25 numbered columns, and ``plants``
+    says which plant is in which.
     """
     run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
     headers = _column_headers(run)
@@ -118,7 +118,7 @@ def _ratios(run: Run, hours: DataFrame) -> DataFrame:
 def _column_headers(run: Run) -> list[str]:
     chosen = [] if run.scope.site_ids is None else run.sites().select("site").take(MAX_NAMED_COLUMNS + 1)
     if len(chosen) > MAX_NAMED_COLUMNS:
-        raise ValueError(f"At most {MAX_NAMED_COLUMNS} plants can head columns; export_operator_matrices takes any number")
+        raise ValueError(f"At most {MAX_NAMED_COLUMNS} plants can head columns; use export_operator_matrices")
     numbered = [f"plant_{number:02}" for number in range(1, reports.PLANTS_PER_PAGE + 1)]
     return sorted(plant.site for plant in chosen) or numbered
 

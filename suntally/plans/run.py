@@ -133,7 +133,8 @@ class Run(Warehouse):
         known_on = clock.month_of("local_date") if base_load_known_on is None else base_load_known_on
         days = replay.with_base_load(self.forecast_days(), self.sites(), known_on)
         chosen = {name: replay.SCHEDULES[name] for name in schedules}
-        return replay.add_base_load(replay.replay_forecast(days, self.vintages(), chosen, loaded=self.loaded_vintages()))
+        replayed = replay.replay_forecast(days, self.vintages(), chosen, loaded=self.loaded_vintages())
+        return replay.add_base_load(replayed)
 
     def replayed_series(self, columns: dict[str, str]) -> DataFrame:
         """Replayed schedules in whole kWh, each in the column that ``columns`` names for it."""

@@ -3,7 +3,8 @@ WITH ratios AS (
     WHERE left(local_label, 10)::DATE BETWEEN DATE '2024-04-04' - 31 AND DATE '2024-04-04'
 ),
 cells AS (
-    SELECT 'factor' AS matrix, site_id, ts_utc, local_label, site, factor AS cell_value FROM {{report_correction_factors}}
+    SELECT 'factor' AS matrix, site_id, ts_utc, local_label, site, factor AS cell_value
+    FROM {{report_correction_factors}}
     UNION ALL SELECT 'real_ratio', site_id, ts_utc, local_label, site, real_ratio FROM ratios
     UNION ALL SELECT 'raw_ratio', site_id, ts_utc, local_label, site, raw_ratio FROM ratios
 )

@@ -4,7 +4,8 @@ WITH raw AS (
 ),
 usable AS (
     SELECT * FROM {{record_corrections}}
-    WHERE is_valid AND (correction_type = 'factor' AND isfinite(factor) OR correction_type = 'cut' AND level_kw NOT NULL)
+    WHERE is_valid
+      AND (correction_type = 'factor' AND isfinite(factor) OR correction_type = 'cut' AND level_kw IS NOT NULL)
 ),
 corrected AS (
     SELECT raw.*, correction_id,

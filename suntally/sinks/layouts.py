@@ -57,7 +57,9 @@ LAYOUTS = {
     ),
     "meter_points": Layout(f"{INPUT_SCHEMAS['meter_points']}, load_no INT", BY_LOAD),
     "telemetry": Layout(
-        f"{INPUT_SCHEMAS['telemetry']}, file_id BIGINT, file_name STRING, polled_day INT", ("polled_day",), compact=False
+        f"{INPUT_SCHEMAS['telemetry']}, file_id BIGINT, file_name STRING, polled_day INT",
+        ("polled_day",),
+        compact=False,
     ),
     "vendor_archive": Layout(
         """vintage_id BIGINT, site_id BIGINT, supplier STRING, file_name STRING, from_date DATE, issued_utc TIMESTAMP,

@@ -183,7 +183,7 @@ class StoredTable:
         return F.isnull(next(name for name in self.schema.names if name not in self.partition_by))
 
     def _blanks(self, partitions: set[tuple]) -> DataFrame:
-        """A row of nulls per partition. It says in a staged copy that the partition is to be cleared, and stays there."""
+        """A row of nulls per partition, which marks it in a staged copy as one to clear. It is never published."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         return self.spark.createDataFrame(sorted(partitions), keys).select(*self._null_columns(keep=self.partition_by))
 

@@ -45,7 +45,8 @@ def test_a_later_tariff_keeps_its_id_and_outranks_a_loaded_one(spark, tmp_path):
     assert values(series.tariff_lookup(spark, data, tmp_path), "tariff_id", "tariff_uah") == [(2, 2)]
     make.deliver(data, "tariffs", [make.tariff(2, 1, *quarter, 300)])
     assert values(series.tariff_lookup(spark, data, tmp_path), "tariff_id", "tariff_uah") == [(2, 3)]
-    assert values(loads.load_tariffs(spark, data, tmp_path), "tariff_id", "tariff_kop") == [(1, 100), (2, 300), (3, 200)]
+    tariffs = loads.load_tariffs(spark, data, tmp_path)
+    assert values(tariffs, "tariff_id", "tariff_kop") == [(1, 100), (2, 300), (3, 200)]
 
 
 def test_metering_shows_new_months_and_new_revisions_beside_a_delivered_one(spark, tmp_path):

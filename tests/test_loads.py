@@ -156,20 +156,22 @@ def test_a_forecast_of_any_type_is_upserted_and_keeps_its_units(spark, tmp_path)
     data, (_, second, third) = make.write_tables(tmp_path / "data", forecasts=given), stamps(DAY)[:3]
     batch = [(1, second, 20.25), (1, third, 30.0), (1, third, 29.0), (1, utc("2024-03-15 10:00"), 9.0)]
     hours = spark.createDataFrame(batch, "site_id int, ts_utc timestamp, forecast_kwh double")
+    options = {"hours": hours, "data_type": "trial/b", "updated_utc": utc("2024-05-01")}
     for _ in range(2):
-        table = loads.load_forecast(spark, data, tmp_path, hours=hours, data_type="trial/b", updated_utc=utc("2024-05-01"))
+        table = loads.load_forecast(spark, data, tmp_path, **options)
         assert values(table, "data_type", "hour_no", "value_kwh", "units", "updated_utc") == [
             (make.REAL, 1, 7, None, None),
             ("trial/b", 1, 1.5, "MWh", None),
             ("trial/b", 2, 20.25, "MWh", "2024-05-01 00:00"),
             ("trial/b", 3, 30, "kWh", "2024-05-01 00:00"),
         ]
-    assert set(values(Warehouse(spark, data, tmp_path).findings("load_forecast"), "problem")) == {"no plant or no stamp"}
+    findings = Warehouse(spark, data, tmp_path).findings("load_forecast")
+    assert set(values(findings, "problem")) == {"no plant or no stamp"}
 
 
 def test_only_the_latest_poll_with_samples_reaches_the_live_yield_in_any_order(spark, tmp_path):
     def poll(file_id: int, powers: dict[str, float]) -> dict:
-        samples = [{"time_metric": f"2024-03-15T10:{minute}:00", "Active power, kW": kw} for minute, kw in powers.items()]
+        samples = [{"time_metric": f"2024-03-15T10:{at}:00", "Active power, kW": kw} for at, kw in powers.items()]
         return make.landed(file_id, "telemetry", "1_1_20240315.json", json.dumps(samples))
 
     data = make.write_tables(

@@ -145,7 +145,7 @@ def test_exported_matrices_span_several_files_and_a_rerun_leaves_no_stale_cell(s
 
 
 def test_the_repeated_autumn_hour_has_two_lines_and_a_null_is_blank(spark, tmp_path):
-    hours = make.forecast(1, LONG_DAY, [None, None, None, 0, 5]) + make.forecast(1, LONG_DAY, [None, None, None, 4], RAW)
+    hours = make.forecast(1, LONG_DAY, [*[None] * 3, 0, 5]) + make.forecast(1, LONG_DAY, [*[None] * 3, 4], RAW)
     data = make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")], forecasts=hours)
     reports.export_operator_matrices(spark, data, tmp_path, as_of=LONG_DAY, look_back_days=0)
     (file,) = tmp_path.glob("exports/operator_matrices/2023-10-29/all_plants/matrix=factor/part-*")

@@ -226,7 +226,8 @@ def test_a_correction_covers_the_stamp_at_its_start_but_not_at_its_end(result):
 
 def test_a_plant_counts_once_in_a_portfolio_and_without_a_tariff_adds_no_revenue(result):
     figures = "portfolio", "n_sites", "n_hours", "yield_kwh", "revenue_uah", "cost_net_uah", "star_uah"
-    assert values(result("portfolio_costs"), *figures) == [("all", 2, 4, 306, 1220, 45, 40), ("south", 1, 3, 305, 1220, 44, 40)]
+    expected = [("all", 2, 4, 306, 1220, 45, 40), ("south", 1, 3, 305, 1220, 44, 40)]
+    assert values(result("portfolio_costs"), *figures) == expected
 
 
 def test_prices_correlate_unless_the_day_ahead_price_is_constant(result):
