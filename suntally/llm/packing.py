@@ -82,9 +82,10 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int)
 
 
 def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
+    """There is no filter on the length, because Spark would count the tokens a second time for it."""
     length = F.col("length").cast("long")
-    starts = F.posexplode(F.sequence(F.lit(0).cast("long"), length - 1, F.lit(max_length).cast("long")))
-    pieces = docs.where(length > 0).select("doc_id", "length", starts.alias("piece", "token_start"))
+    starts = F.when(length > 0, F.sequence(F.lit(0).cast("long"), length - 1, F.lit(max_length).cast("long")))
+    pieces = docs.select("doc_id", "length", F.posexplode(starts).alias("piece", "token_start"))
     return pieces.withColumn("n_tokens", F.least(length - F.col("token_start"), F.lit(max_length))).drop("length")
 
 
