@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.frames import DOC_KEY, attach, let, whole_text
+from suntally.session import broadcast_if_small
 
 SPANS_TYPE = "ARRAY<STRUCT<start: INT, end: INT>>"
 
@@ -28,6 +29,8 @@ def cut_spans(docs: DataFrame, facts: DataFrame) -> DataFrame:
     Adds ``n_bytes`` (before the cut), ``n_removed`` and ``kept_bytes``, which are exactly the remaining bytes. A cut
     may fall inside a character; ``text`` then loses the rest of that character too, so that it stays valid UTF-8. A
     null text stays null.
+
+    ``facts`` is a written table. While its files are small it goes to the texts; beyond that, the texts are shuffled.
     """
     spans = F.col("removed_spans")
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(whole_text()))
@@ -35,7 +38,8 @@ def cut_spans(docs: DataFrame, facts: DataFrame) -> DataFrame:
         whole_text().cast("binary"),
         lambda data: F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start)),
     ).cast("ARRAY<STRING>")
-    rows = attach(docs, facts).withColumn("removed_spans", F.coalesce(spans, F.array().cast(SPANS_TYPE)))
+    rows = attach(docs, broadcast_if_small(facts))
+    rows = rows.withColumn("removed_spans", F.coalesce(spans, F.array().cast(SPANS_TYPE)))
     measured = rows.withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("long"),

@@ -2,7 +2,7 @@
 
 The input has ``tokens``, a sorted list of distinct hashes, and ``signatures``, which must follow from the tokens.
 
-1. Equal sets are reduced to one.
+1. Equal sets are reduced to one, and only those that share a signature with another keep their tokens.
 2. Each signature elects one of its sets, and each set is verified against the best-ranked set that any of its
    signatures elected, its anchor. The sets that match one anchor are connected, so they need not meet each other: a
    group of near copies costs one comparison per member.
@@ -43,13 +43,8 @@ def similarity_classes(items: DataFrame, threshold: Fraction, block_weight: int
     Items have the same class if a chain of links joins them. ``items`` is read twice, so it should be a stored table.
     """
     sets = _distinct_sets(items)
-    anchor_tokens = sets.select(F.col("set_id").alias("anchor"), F.col("tokens").alias("anchor_tokens"))
-    common = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
-    matches = _similar(common, F.col("size"), F.size("anchor_tokens"), threshold)
-    anchored = _anchors(sets).join(sets.select("set_id", "tokens"), "set_id").join(anchor_tokens, "anchor")
-    members = _cells(anchored, matches)
-
-    forests = _compare_cells(sets, members, threshold, block_weight, _spanning_forest)
+    members = _cells(_match_anchors(_candidates(items, sets), threshold))
+    forests = _compare_cells(members, threshold, block_weight, _spanning_forest)
     followed = members.where(F.col("label") != F.col("set_id")).select(F.col("set_id").alias("a"), "label")
     leaders = followed.select(F.col("label").alias("a")).distinct()
     chained = followed.withColumnRenamed("label", "b").join(leaders, "a", "semi")
@@ -63,8 +58,8 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The items that have a signature with their ``set_id``, and every link ``a`` < ``b`` between different sets."""
     sets = _distinct_sets(items)
-    members = _cells(_anchors(sets), F.lit(False))
-    links = _compare_cells(sets, members, threshold, block_weight, lambda a, b: pa.table({"a": a, "b": b}))
+    members = _cells(_candidates(items, sets).withColumn("matches", F.lit(False)))
+    links = _compare_cells(members, threshold, block_weight, lambda a, b: pa.table({"a": a, "b": b}))
     pairs = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     numbered = _with_digest(items).drop("tokens", "signatures").join(sets.select("digest", "set_id"), "digest")
     return numbered.drop("digest"), pairs.distinct()
@@ -81,36 +76,39 @@ def _with_digest(items: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(items: DataFrame) -> DataFrame:
-    sets = _with_digest(items).select("digest", "tokens", "signatures").dropDuplicates(["digest"])
-    return materialize(
-        sets.withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("tokens").cast("long")})
-    )
+    sets = _with_digest(items).select("digest", "signatures").dropDuplicates(["digest"])
+    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _anchors(sets: DataFrame) -> DataFrame:
-    """The sets that share a signature, each with its ``anchor`` and only the ``signatures`` that it shares."""
-    postings = sets.select("set_id", "size", F.explode("signatures").alias("signature"))
+def _candidates(items: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share a signature, each with its tokens, its ``anchor`` and the ``signatures`` that it shares."""
+    postings = sets.select("set_id", F.explode("signatures").alias("signature"))
     elected = F.min_by("set_id", F.xxhash64("set_id")).alias("anchor")
     elections = postings.groupBy("signature").agg(elected, F.count("*").alias("n_sets"))
     shared = postings.join(materialize(elections.where(F.col("n_sets") > 1).drop("n_sets")), "signature")
-    return shared.groupBy("set_id").agg(
-        F.max("size").alias("size"),
-        F.min_by("anchor", F.xxhash64("anchor")).alias("anchor"),
-        F.collect_list("signature").alias("signatures"),
+    anchors = shared.groupBy("set_id").agg(
+        F.min_by("anchor", F.xxhash64("anchor")).alias("anchor"), F.collect_list("signature").alias("signatures")
     )
+    tokens = _with_digest(items).select("digest", "tokens").dropDuplicates(["digest"])
+    candidates = anchors.join(sets.select("set_id", "digest"), "set_id").join(tokens, "digest").drop("digest")
+    return materialize(candidates.withColumn("size", F.size("tokens").cast("long")))
 
 
-def _cells(anchored: DataFrame, matches: Column) -> DataFrame:
+def _match_anchors(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    is_own_anchor = F.col("set_id") == F.col("anchor")
+    anchor_tokens = candidates.select(F.col("set_id").alias("anchor"), F.col("tokens").alias("anchor_tokens"))
+    common = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
+    matches = _similar(common, F.col("size"), F.size("anchor_tokens"), threshold)
+    compared = candidates.where(~is_own_anchor).join(anchor_tokens, "anchor").withColumn("matches", matches)
+    own = candidates.where(is_own_anchor).withColumn("matches", F.lit(True))
+    return own.unionByName(compared.drop("anchor_tokens"))
+
+
+def _cells(matched: DataFrame) -> DataFrame:
     """Cells of matching sets have odd numbers. A set's ``label`` is a set that it is known to be connected to."""
-    return materialize(
-        anchored.withColumn("matches", matches).select(
-            "set_id",
-            "size",
-            "signatures",
-            (F.col("anchor") * 2 + F.col("matches").cast("long")).alias("cell"),
-            F.when(F.col("matches"), F.col("anchor")).otherwise(F.col("set_id")).alias("label"),
-        )
-    )
+    cell = F.col("anchor") * 2 + F.col("matches").cast("long")
+    label = F.when(F.col("matches"), F.col("anchor")).otherwise(F.col("set_id"))
+    return materialize(matched.withColumns({"cell": cell, "label": label}).drop("anchor", "matches"))
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -128,7 +126,7 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _compare_cells(
-    sets: DataFrame, members: DataFrame, threshold: Fraction, block_weight: int, to_edges: Callable[..., pa.Table]
+    members: DataFrame, threshold: Fraction, block_weight: int, to_edges: Callable[..., pa.Table]
 ) -> DataFrame:
     """Edges from a grid of tasks per host: each block of the host against each block of all its guests."""
 
@@ -150,7 +148,6 @@ def _compare_cells(
 
     return (
         members.join(seats, "cell")
-        .join(sets.select("set_id", "tokens"), "set_id")
         .withColumn("host_block", own_or_all("host_blocks", F.col("is_host")))
         .withColumn("guest_block", own_or_all("guest_blocks", ~F.col("is_host")))
         .select("host", "host_block", "guest_block", "is_host", "label", "size", "tokens", "signatures")
