@@ -17,10 +17,6 @@ def size(spark: SparkSession, file_uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def parent(spark: SparkSession, file_uri: str) -> str:
-    return _resolve(spark, spark._jvm.java.net.URI(file_uri))[1].getParent().toString()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark reports it for the files below it."""
     file_system, location = _resolve(spark, path)

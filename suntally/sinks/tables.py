@@ -3,6 +3,7 @@
 A merge reads and rewrites only the partitions that its changes touch. Each table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -118,7 +119,7 @@ class StoredTable:
         self._finish_swaps()
         before = self._file_per_partition(where)
         self._write(rows, self.path)
-        self._clear(before & self._file_per_partition(where))
+        self._write_nothing({partition for partition, _ in before & self._file_per_partition(where)})
 
     def _create(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
@@ -148,8 +149,7 @@ class StoredTable:
 
     def _swap_in(self, staged: str, emptied: set[tuple]) -> None:
         self._writer(self._scan(staged).where(~self._is_blank)).parquet(self.path)
-        if emptied:
-            self._clear(self._file_per_partition(self._within(emptied)))
+        self._write_nothing(emptied)
         self._mark(staged, SWAPPED)
 
     def _unfinished_swaps(self) -> list[str]:
@@ -167,23 +167,30 @@ class StoredTable:
         names = sorted("/".join(map(str, partition)) for partition in partitions)
         return F.concat_ws("/", *self.partition_by).isin(names)
 
-    def _file_per_partition(self, where: Column) -> set[str]:
+    def _file_per_partition(self, where: Column) -> set[tuple[tuple, str]]:
         """File names are unique to the job that wrote them, so an unchanged name means an unchanged partition."""
-        files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_path")
-        return {row[-1] for row in files.groupBy(*self.partition_by).agg(F.min("file_path")).collect()}
-
-    def _clear(self, files: set[str]) -> None:
-        """Write no rows over the partitions that hold these files. The partition writer only visits those with rows."""
-        nothing = self.spark.range(0, numPartitions=1).select(*self._null_columns(keep=[])).drop(*self.partition_by)
-        for file in files:
-            nothing.write.mode("overwrite").parquet(folders.parent(self.spark, file))
+        files = self._scan(self.path).where(where).select(*self.partition_by, "_metadata.file_name")
+        first_files = files.groupBy(*self.partition_by).agg(F.min("file_name")).collect()
+        return {(tuple(partition), name) for *partition, name in first_files}
+
+    def _write_nothing(self, partitions: set[tuple]) -> None:
+        """Replace partitions by no rows. The writer visits only partitions with rows, so SQL has to name these."""
+        named = ", ".join(f"{name} = :{name}" for name in self.partition_by)
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
+        for partition in partitions:
+            rows, table = self._scan(self.path), f"table_{uuid.uuid4().hex}"
+            if not rows.where(self._within({partition})).isEmpty():
+                rows.createTempView(table)
+                values = dict(zip(self.partition_by, map(str, partition)))
+                self.spark.sql(f"INSERT OVERWRITE {table} PARTITION ({named}) SELECT {nulls} WHERE false", values)
+                self.spark.catalog.dropTempView(table)
 
     @property
     def _is_blank(self) -> Column:
         return F.isnull(next(name for name in self.schema.names if name not in self.partition_by))
 
     def _blanks(self, partitions: set[tuple]) -> DataFrame:
-        """A row of nulls per partition, which marks it in a staged copy as one to clear. It is never published."""
+        """A row of nulls per partition, which marks it in a staged copy as one to empty. It is never published."""
         keys = StructType([self.schema[name] for name in self.partition_by])
         return self.spark.createDataFrame(sorted(partitions), keys).select(*self._null_columns(keep=self.partition_by))
 

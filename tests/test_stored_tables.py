@@ -53,7 +53,7 @@ def test_a_partition_is_emptied_even_if_the_swap_stops_first(table, rows, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_clear", stop)
+        patch.setattr(StoredTable, "_write_nothing", stop)
         table.replace(rows(), groups=rows((3, None, 2)), key=["id"])
     assert content(table) == "ab"
     table.upsert(rows((4, "d", 3)), ["id"])
