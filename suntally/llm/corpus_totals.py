@@ -48,9 +48,10 @@ def map_with_totals(
     traffic; about one key in 10,000 then shares its total with another, so totals may be too high but never too low,
     and equal keys still get equal totals. Totals stop at the largest value of ``total_type``.
     """
+    spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, -(-n_bytes // (SHARD_BYTES * SHARDS_PER_TASK)))
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(cores, min(partitions, -(-n_bytes // (SHARD_BYTES * SHARDS_PER_TASK))))
     n_shards = n_tasks * max(1, -(-n_bytes // (SHARD_BYTES * n_tasks)))
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:

@@ -40,7 +40,7 @@ def exact_share(threshold: float) -> Fraction:
 def similarity_classes(items: DataFrame, threshold: Fraction, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """The items that have a signature, with an arbitrary ``class_id`` in place of tokens and signatures.
 
-    Items have the same class if a chain of links joins them. ``items`` is read twice, so it should be a stored table.
+    Items have the same class if a chain of links joins them. ``items`` is read several times, so it should be stored.
     """
     sets = _distinct_sets(items)
     members = _cells(_match_anchors(_candidates(items, sets), threshold))
