@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.llm.context_mixing import fit_context_mixing
+from suntally.llm.frames import with_fields
 from suntally.llm.jaccard_join import jaccard_components
 from suntally.llm.language_id import fit_language_id
 from suntally.llm.packing import bucket_batches, word_tokens
@@ -101,9 +102,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text. The model defaults to one in TOKENIZER_DIR."""
     tokenizer = UnigramTokenizer.from_model_file(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = read_table(spark, data_dir, "documents").withColumn("ids", tokenizer.encode("text"))
-    round_trip = tokenizer.decode("ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    encoded = with_fields(read_table(spark, data_dir, "documents"), tokenizer.encode_and_verify("text"))
+    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "round_trip")
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,6 +102,20 @@ class UnigramTokenizer:
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and of ``round_trip``, which says whether they decode to the text."""
+
+        def verified(column: pa.Array) -> pa.Array:
+            ids = self._encode(column)
+            round_trip = pc.equal(self._decode(ids), column.cast(pa.binary())).fill_null(column.is_null())
+            return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        @F.arrow_udf("STRUCT<ids: ARRAY<INT>, round_trip: BOOLEAN>")
+        def encode_and_decode(column: pa.Array) -> pa.Array:
+            return pa.concat_arrays([verified(column[part]) for part in text_chunks(column)])
+
+        return encode_and_decode(text)
+
     def _encode(self, column: pa.Array) -> pa.Array:
         """No piece spans two bytes that are not joinable, so the distinct stretches between them are searched apart."""
         texts = Texts.of(column)
