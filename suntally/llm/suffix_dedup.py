@@ -53,7 +53,8 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, route_s
         key_type=np.uint32,
         total_type=np.uint32,
     )
-    routed = excerpts.repartition("route").sortWithinPartitions("route")
+    # In text order the overlapping excerpts compress well, and storing them frees the shuffled texts before the sort.
+    routed = materialize(excerpts).repartition("route").sortWithinPartitions("route")
     repeats = routed.mapInArrow(partial(_find_repeats, triggers, min_bytes), SPAN_SCHEMA)
     return cut_spans(docs, materialize(merge_spans(repeats)))
 
