@@ -12,6 +12,7 @@ from suntally.operators.metering import NEWEST_REVISION_FIRST, flag_curtailed_da
 from suntally.operators.sites import enrich_sites
 from suntally.plans.run import Run
 from suntally.scope import period
+from suntally.session import checkpoint
 from suntally.sinks.files import read_csv_like, write_csv
 from suntally.sinks.schedule import write_schedules
 from suntally.sources.curtailment import ingest_curtailment_days
@@ -48,7 +49,7 @@ def export_vendor_actuals(spark, data_dir, out_dir=None, *, year=None, month=Non
 def export_flagged_yield(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Write the newest revision of the yield with curtailed days flagged, so a supplier can calibrate without them."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    days = run.accept("export_flagged_yield", ingest_curtailment_days(run.inbox(), run.table("sites")))
+    days = run.accept("export_flagged_yield", ingest_curtailment_days(run.inbox(), run.table("sites"), keep=checkpoint))
     rows = enrich_sites(flag_curtailed_days(run.metered(NEWEST_REVISION_FIRST), days), run.sites())
     rows = rows.select("site", "ts_utc", "yield_kwh", yield_version(), "is_curtailed", "site_id")
     write_csv(rows, run.new_export("flagged_yield"), file_per=["site_id"], order_by=["ts_utc"])

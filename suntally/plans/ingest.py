@@ -58,7 +58,7 @@ def ingest_vendor_hour_ending(spark, data_dir, out_dir=None, *, sites=None) -> D
 def ingest_vendor_quarter_hour(spark, data_dir, out_dir=None) -> DataFrame:
     """The second supplier's 15-minute power forecasts as complete months of hourly energy."""
     run = Run(spark, data_dir, out_dir)
-    parsed = vendor_quarter_hour.ingest_vendor_quarter_hour(run.inbox(), run.sites())
+    parsed = vendor_quarter_hour.ingest_vendor_quarter_hour(run.inbox(), run.sites(), keep=checkpoint)
     return run.accept("ingest_vendor_quarter_hour", parsed).drop("month_start")
 
 
@@ -78,14 +78,14 @@ def ingest_buyer_forecast(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_market_prices(spark, data_dir, out_dir=None) -> DataFrame:
     """Day-ahead and intraday prices per delivered file and hour."""
     run = Run(spark, data_dir, out_dir)
-    prices = run.accept("ingest_market_prices", price_sheets.ingest_market_prices(run.inbox()))
+    prices = run.accept("ingest_market_prices", price_sheets.ingest_market_prices(run.inbox(), keep=checkpoint))
     return prices.select("file_id", "market", "ts_utc", "month_start", "price")
 
 
 def ingest_imbalance_prices(spark, data_dir, out_dir=None) -> DataFrame:
     """Imbalance settlement prices per delivered file and hour."""
     run = Run(spark, data_dir, out_dir)
-    prices = run.accept("ingest_imbalance_prices", price_sheets.ingest_imbalance_prices(run.inbox()))
+    prices = run.accept("ingest_imbalance_prices", price_sheets.ingest_imbalance_prices(run.inbox(), keep=checkpoint))
     return prices.select("file_id", "ts_utc", "month_start", F.col("price").alias("imsp"))
 
 
@@ -117,20 +117,22 @@ def ingest_metering_wide(spark, data_dir, out_dir=None) -> DataFrame:
 def ingest_curtailment(spark, data_dir, out_dir=None) -> DataFrame:
     """Curtailed energy per plant and hour, from the dispatcher's sheets."""
     run = Run(spark, data_dir, out_dir)
-    parsed = curtailment.ingest_curtailment(run.inbox(), run.sites())
+    parsed = curtailment.ingest_curtailment(run.inbox(), run.sites(), keep=checkpoint)
     return run.accept("ingest_curtailment", parsed).drop("month_start")
 
 
 def ingest_curtailment_days(spark, data_dir, out_dir=None) -> DataFrame:
     """The days on which each plant was curtailed, from the dispatcher's lists."""
     run = Run(spark, data_dir, out_dir)
-    return run.accept("ingest_curtailment_days", curtailment.ingest_curtailment_days(run.inbox(), run.sites()))
+    parsed = curtailment.ingest_curtailment_days(run.inbox(), run.sites(), keep=checkpoint)
+    return run.accept("ingest_curtailment_days", parsed)
 
 
 def ingest_tariffs(spark, data_dir, out_dir=None) -> DataFrame:
     """The rows that the tariff workbooks would add, for a look before loading them."""
     run = Run(spark, data_dir, out_dir)
-    return run.accept("ingest_tariffs", tariff_sheets.ingest_tariffs(run.inbox(), run.sites())).drop("modified_utc")
+    parsed = tariff_sheets.ingest_tariffs(run.inbox(), run.sites(), keep=checkpoint)
+    return run.accept("ingest_tariffs", parsed).drop("modified_utc")
 
 
 def ingest_meter_files(spark, data_dir, out_dir=None) -> DataFrame:

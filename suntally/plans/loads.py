@@ -228,7 +228,7 @@ def _once_per_file(load: str, is_its_file: Callable[[Column], Column]) -> Callab
 @_once_per_file("prices", lambda folder: folder.isin(*price_sheets.FOLDERS))
 def apply_price_files(run: Run, files: DataFrame) -> None:
     """A month's prices pair files of two kinds that arrive apart, so all its deliveries are kept and replayed."""
-    parsed = price_sheets.ingest_prices(files)
+    parsed = price_sheets.ingest_prices(files, keep=checkpoint)
     deliveries = run.store("price_deliveries")
     deliveries.upsert(prices.pack_price_deliveries(parsed.rows), ["file_id"])
 
@@ -270,7 +270,7 @@ def apply_tariff_files(run: Run, files: DataFrame) -> None:
     """Each load appends a partition of its own, and each row names its file, so that no file is appended twice."""
     table = run.store("tariffs")
     stored = table.read()
-    parsed = tariff_sheets.ingest_tariffs(files, run.table("sites"))
+    parsed = tariff_sheets.ingest_tariffs(files, run.table("sites"), keep=checkpoint)
     rows = run.accept("load_tariffs", parsed).join(stored.select("file_id").distinct(), "file_id", "anti")
     last_id, last_number, last_load = highest(stack(run.input("tariffs"), stored), "tariff_id", "number", "load_no")
     new = assign_ids(rows, "number", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_number)

@@ -142,7 +142,8 @@ class Run(Warehouse):
 
     def curtailment(self, job: str) -> DataFrame:
         """The curtailed energy. What the dispatcher's sheets have wrong is reported under the job's name."""
-        return self.accept(job, ingest_curtailment(self.inbox(), self.table("sites"))).where(self._in_scope())
+        parsed = ingest_curtailment(self.inbox(), self.table("sites"), keep=checkpoint)
+        return self.accept(job, parsed).where(self._in_scope())
 
     def buyer_series(self, job: str) -> DataFrame:
         """The buyer's forecasts, each scenario in its ``<scenario>_kwh`` column. Damaged workbooks are reported."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, finding, lazily, together
 from suntally.functions import clock
 from suntally.functions.text import ISO_DATE, is_blank, parse_date, parse_quantity, parse_whole_or_zero
 from suntally.session import spread
@@ -14,7 +14,7 @@ MONTH_SHEET_PATTERN = r"^\d{4}_\d{2}\z"
 LABEL_COLUMNS = 2
 
 
-def ingest_curtailment(files: DataFrame, sites: DataFrame) -> Parsed:
+def ingest_curtailment(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> Parsed:
     """``curtailed_kwh`` per plant and hour, from sheets with a date, a clock hour from 1 to 24 and a column per plant.
 
     Where an hour is given more than once, the latest file wins, and within it the last sheet, row and column.
@@ -22,8 +22,9 @@ def ingest_curtailment(files: DataFrame, sites: DataFrame) -> Parsed:
     sheets = _headed_sheets(files, "curtailment").where(F.col("sheet").rlike(MONTH_SHEET_PATTERN))
     time = parse_quantity(cell(2))
     clock_hour = F.when(time.between(1, 24) & (time == F.floor(time)), time.cast("int") - 1)
-    hours = with_parsed(_rows_below_header(sheets), local_date=parse_date(cell(1), ISO_DATE), clock_hour=clock_hour)
-    hours = with_parsed(hours, ts_utc=clock.clock_hour_stamp("local_date", F.col("clock_hour")))
+    records = with_parsed(_dealt_rows(sheets), local_date=parse_date(cell(1), ISO_DATE), clock_hour=clock_hour)
+    records = keep(with_parsed(records, ts_utc=clock.clock_hour_stamp("local_date", F.col("clock_hour"))))
+    headers, hours = records.where(F.col("row_no") == 1), records.where(F.col("row_no") > 1)
 
     values = _site_columns(hours.where(F.col("ts_utc").isNotNull()), after=LABEL_COLUMNS)
     entry = F.struct(
@@ -40,16 +41,17 @@ def ingest_curtailment(files: DataFrame, sites: DataFrame) -> Parsed:
     rejected = hours.where(F.col("ts_utc").isNull()).withColumns({"date": cell(1), "time": cell(2)})
     findings = together(
         finding(rejected, "no such date and hour", "sheet", "row_no", "date", "time"),
-        match_sites(_site_columns(sheets, after=LABEL_COLUMNS), sites).findings,
+        match_sites(_site_columns(headers, after=LABEL_COLUMNS), sites).findings,
     )
     return Parsed(rows, findings)
 
 
-def ingest_curtailment_days(files: DataFrame, sites: DataFrame) -> Parsed:
+def ingest_curtailment_days(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> Parsed:
     """Each ``curtailed_date`` of each plant once, from sheets that list dates below the plant's name."""
     sheets = _headed_sheets(files, "curtailment_days").where(F.col("sheet_no") == 1)
-    entries = _site_columns(_rows_below_header(sheets)).withColumn("text", cell(F.col("col_no")))
+    entries = _site_columns(_dealt_rows(sheets).where(F.col("row_no") > 1)).withColumn("text", cell(F.col("col_no")))
     entries = with_parsed(entries.where(~is_blank("text")), curtailed_date=parse_date("text", ISO_DATE))
+    entries = keep(entries.select("file_id", "row_no", "site", "text", "curtailed_date"))
     matched = match_sites(entries.where(F.col("curtailed_date").isNotNull()), sites)
     remarks = finding(entries.where(F.col("curtailed_date").isNull()), "unreadable date", "site", "row_no", "text")
     return Parsed(matched.rows.select("site_id", "curtailed_date").distinct(), together(remarks, matched.findings))
@@ -60,10 +62,9 @@ def _headed_sheets(files: DataFrame, folder: str) -> DataFrame:
     return sheets.select(*DELIVERY_ORDER, "sheet_no", "tab.*").withColumn("header", F.get("grid", 0))
 
 
-def _rows_below_header(sheets: DataFrame) -> DataFrame:
+def _dealt_rows(sheets: DataFrame) -> DataFrame:
     """A sheet may have a column for much of the fleet, so its rows are dealt out before they fan out into cells."""
-    rows = numbered(sheets, "grid", "row_no", "cells").drop("grid").where(F.col("row_no") > 1)
-    return spread(rows, "file_id", "sheet_no", "row_no")
+    return spread(numbered(sheets, "grid", "row_no", "cells").drop("grid"), "file_id", "sheet_no", "row_no")
 
 
 def _site_columns(rows: DataFrame, after: int = 0) -> DataFrame:

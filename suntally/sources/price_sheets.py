@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, finding, lazily, together
 from suntally.functions import clock
 from suntally.functions.constants import lookup
 from suntally.functions.text import ISO_DATE, is_blank, month_of_file, parse_date, parse_price
@@ -19,7 +19,7 @@ HEADER_ROWS = 3
 COLUMNS = ["file_id", "modified_utc", "month_start", "market", "ts_utc", "price"]
 
 
-def ingest_market_prices(files: DataFrame) -> Parsed:
+def ingest_market_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """``price`` per file, ``market`` and hour. A cell's place in the day-by-hour grid alone says which hour it is."""
     body = _rows_below_header(files, MARKET_FOLDER)
     days = (
@@ -29,7 +29,7 @@ def ingest_market_prices(files: DataFrame) -> Parsed:
         .withColumn("expected_hours", clock.hours_in_day("local_date"))
     )
     hour_cells = F.slice(F.coalesce("cells", F.array()), 2, F.col("expected_hours"))
-    days = with_parsed(days, prices=F.transform(hour_cells, parse_price))
+    days = keep(with_parsed(days, prices=F.transform(hour_cells, parse_price)).drop("cells"))
 
     rows = (
         numbered(days, "prices", "hour_no", "price")
@@ -41,7 +41,7 @@ def ingest_market_prices(files: DataFrame) -> Parsed:
     return Parsed(rows.select(*COLUMNS), together(body.findings, gaps))
 
 
-def ingest_imbalance_prices(files: DataFrame) -> Parsed:
+def ingest_imbalance_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """``price`` per file and hour, as market ``imsp``. The sheet has a row per hour and dates only a day's first."""
     body = _rows_below_header(files, IMBALANCE_FOLDER)
     down_the_sheet = Window.partitionBy("file_id").orderBy("row_no")
@@ -51,14 +51,14 @@ def ingest_imbalance_prices(files: DataFrame) -> Parsed:
         .withColumns({"local_date": parse_date(date_text, ISO_DATE), "price": parse_price(cell(3))})
         .where(F.col("price").isNotNull() & (clock.month_of("local_date") == F.col("month_start")))
     )
-    placed = align_by_position(priced, "row_no")
+    placed = align_by_position(keep(priced.drop("cells")), "row_no")
     rows = placed.rows.withColumn("market", F.lit("imsp")).select(*COLUMNS)
     return Parsed(rows, together(body.findings, placed.findings))
 
 
-def ingest_prices(files: DataFrame) -> Parsed:
+def ingest_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
     """All three prices from both kinds of workbook."""
-    market, imbalance = ingest_market_prices(files), ingest_imbalance_prices(files)
+    market, imbalance = ingest_market_prices(files, keep), ingest_imbalance_prices(files, keep)
     return Parsed(market.rows.unionByName(imbalance.rows), together(market.findings, imbalance.findings))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, finding, lazily, objection, sort_out, together
 from suntally.functions.clock import quarter_bounds
 from suntally.functions.text import parse_price
 from suntally.sources.inbox import cell, in_folder, sheet_rows
@@ -12,9 +12,10 @@ from suntally.sources.schemas import DELIVERY_ORDER
 FOLDER = "tariffs"
 FILE_PATTERN = r"^green_tariff_([1-4])_(\d{4})\.xlsx\z"
 SHEET = "Sheet1"
+COLUMNS = [*DELIVERY_ORDER, "row_no", "site_id", "valid_from", "valid_to", "tariff_kop"]
 
 
-def ingest_tariffs(files: DataFrame, sites: DataFrame) -> Parsed:
+def ingest_tariffs(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> Parsed:
     """``tariff_kop`` per file and sheet row, valid for the quarter that the file's name gives."""
     workbooks = in_folder(files, FOLDER)
     expected = F.col("file_name").rlike(FILE_PATTERN)
@@ -29,9 +30,6 @@ def ingest_tariffs(files: DataFrame, sites: DataFrame) -> Parsed:
         .join(sites.select("site_id", "site"), "site", "left")
     )
     problem = F.when(F.col("site_id").isNull(), "unknown site").when(F.col("tariff_kop").isNull(), "unreadable tariff")
-    rows = entries.where(problem.isNull())
-    findings = together(
-        finding(workbooks.where(~expected), "unexpected file name", "file_name"),
-        finding(entries.where(problem.isNotNull()), problem, "row_no", "site", "tariff"),
-    )
-    return Parsed(rows.select(*DELIVERY_ORDER, "row_no", "site_id", "valid_from", "valid_to", "tariff_kop"), findings)
+    tariffs = sort_out(entries, objection(problem, "row_no", "site", "tariff"), COLUMNS, keep)
+    strays = finding(workbooks.where(~expected), "unexpected file name", "file_name")
+    return Parsed(tariffs.rows, together(strays, tariffs.findings))

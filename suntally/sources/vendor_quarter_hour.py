@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.findings import Parsed, finding, together
+from suntally.findings import Keep, Parsed, lazily, objection, sort_out, together
 from suntally.functions import clock
 from suntally.functions.text import is_blank, month_of_folder, parse_quantity
 from suntally.operators.ranking import latest_per_key
@@ -17,7 +17,7 @@ QUARTERS_PER_HOUR = 4
 SERIES = ["site_id", "horizon", "month_start"]
 
 
-def ingest_vendor_quarter_hour(files: DataFrame, sites: DataFrame) -> Parsed:
+def ingest_vendor_quarter_hour(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> Parsed:
     """``forecast_kwh`` for every hour of each plant, horizon and month, from the latest file alone; 0 without lines."""
     named = below_folder(files, "quarter_hour").withColumns(
         {
@@ -35,17 +35,17 @@ def ingest_vendor_quarter_hour(files: DataFrame, sites: DataFrame) -> Parsed:
         start=F.try_to_timestamp(F.concat("record.start", F.lit("Z")), F.lit("yyyy-MM-dd HH:mmX")),
         power_kw=parse_quantity(F.col("record.power_kw")),
     )
-    readable = F.col("start").isNotNull() & F.col("power_kw").isNotNull()
+    unreadable = objection(F.when(F.isnull("start") | F.isnull("power_kw"), "unreadable line"), "line_no", "line")
+    quarters = sort_out(lines, unreadable, ["file_id", *SERIES, "start", "power_kw"], keep)
 
     all_hours = latest.select(*SERIES, F.explode(clock.month_calendar("month_start")).alias("ts_utc"))
     rows = (
-        resample_quarter_hour(lines.where(readable))
+        resample_quarter_hour(quarters.rows)
         .unionByName(all_hours, allowMissingColumns=True)
         .groupBy(*SERIES, "ts_utc")
         .agg(F.coalesce(F.max("energy_kwh"), F.lit(0)).cast("decimal(18,5)").alias("forecast_kwh"))
     )
-    rejected = finding(lines.where(~readable), "unreadable line", "line_no", "line")
-    return Parsed(rows, together(matched.findings, rejected))
+    return Parsed(rows, together(matched.findings, quarters.findings))
 
 
 def resample_quarter_hour(quarters: DataFrame) -> DataFrame:

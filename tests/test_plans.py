@@ -12,11 +12,15 @@ from suntally.plans.run import Run
 from suntally.plans.settle import daily_statement
 from suntally.scope import period
 from suntally.session import broadcast_if_small, checkpoint
+from suntally.sources.curtailment import ingest_curtailment, ingest_curtailment_days
 from suntally.sources.meter_files import ingest_meter_files
 from suntally.sources.metering_csv import ingest_metering_csv
 from suntally.sources.metering_hub import ingest_metering_wide
+from suntally.sources.price_sheets import ingest_imbalance_prices, ingest_market_prices
+from suntally.sources.tariff_sheets import ingest_tariffs
 from suntally.sources.telemetry_json import ingest_telemetry
 from suntally.sources.vendor_hourly import ingest_vendor_hourly
+from suntally.sources.vendor_quarter_hour import ingest_vendor_quarter_hour
 from tests.builders import DAY
 
 LAZY_JOBS = """
@@ -115,3 +119,22 @@ def test_rows_and_findings_come_from_one_scan(session, small_fleet, reader):
     files = Run(session, small_fleet).input("vintages" if reader is ingest_vendor_hourly else "landed_files")
     parsed = reader(files, keep=lambda records: kept.append(plan_of(records)) or checkpoint(records))
     assert [plan.count("FileScan") for plan in (*kept, *map(plan_of, parsed))] == [1, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("reader", "tables"),
+    [
+        (ingest_market_prices, ["landed_files"]),
+        (ingest_imbalance_prices, ["landed_files"]),
+        (ingest_curtailment, ["landed_files", "sites"]),
+        (ingest_curtailment_days, ["landed_files", "sites"]),
+        (ingest_tariffs, ["landed_files", "sites"]),
+        (ingest_vendor_quarter_hour, ["landed_files", "sites"]),
+    ],
+)
+def test_a_reader_that_looks_at_names_again_reads_the_content_once(session, small_fleet, reader, tables):
+    kept = []
+    inputs = map(Run(session, small_fleet).input, tables)
+    parsed = reader(*inputs, keep=lambda records: kept.append(plan_of(records)) or checkpoint(records))
+    content_scan = re.compile(r"ReadSchema: .*\b(?:body|sheets):")
+    assert [len(content_scan.findall(plan)) for plan in (*kept, *map(plan_of, parsed))] == [1, 0, 0]
