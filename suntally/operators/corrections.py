@@ -10,11 +10,14 @@ from suntally.functions import clock
 from suntally.functions.numbers import to_exact_uah
 from suntally.operators.joins import SITE_HOUR, SITE_MONTH
 from suntally.operators.ranking import assign_ids
+from suntally.session import spread
 
 # The part of each day that a correction over several days covers: 06:00 to 18:00.
 DAYLIGHT_START = 6 * clock.HOUR
 DAYLIGHT_END = 18 * clock.HOUR
 
+DAYS_PER_SHARE = 32
+
 
 def expand_corrections(requests: DataFrame, sites: DataFrame) -> Parsed:
     """One window from ``from_utc`` to ``to_utc`` per request and local day."""
@@ -31,8 +34,7 @@ def expand_corrections(requests: DataFrame, sites: DataFrame) -> Parsed:
     opens = F.when(repeats | (day == first_day), clock.seconds_of_day(start)).otherwise(DAYLIGHT_START)
     closes = F.when(repeats | (day == last_day), clock.seconds_of_day(end)).otherwise(DAYLIGHT_END)
     windows = (
-        matched.where(problem.isNull())
-        .withColumn("local_date", F.explode(F.sequence(first_day, last_day)))
+        _each_day(matched.where(problem.isNull()), first_day, last_day)
         .withColumns({"from_utc": clock.local_instant(day, opens), "to_utc": clock.local_instant(day, closes)})
         .withColumn("correction_date", clock.utc_date("from_utc"))
         .drop("site")
@@ -109,3 +111,12 @@ def correction_benefit(corrections: DataFrame, settled: DataFrame) -> DataFrame:
         to_exact_uah(F.col("raw")).alias("raw_cost_uah"),
         to_exact_uah(F.col("raw") - F.col("real")).alias("saving_uah"),
     )
+
+
+def _each_day(requests: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """A row per ``local_date``. A request may run for centuries, so its span is dealt out in shares first."""
+    offsets = F.sequence(F.lit(0), F.date_diff(last_day, first_day), F.lit(DAYS_PER_SHARE))
+    shares = spread(requests.withColumn("days_before", F.explode(offsets)), "request_id", "days_before")
+    opening = F.date_add(first_day, "days_before")
+    days = F.sequence(opening, F.least(F.date_add(opening, DAYS_PER_SHARE - 1), last_day))
+    return shares.withColumn("local_date", F.explode(days)).drop("days_before")
