@@ -5,6 +5,7 @@ The *raw* forecast is the supplier's; the *real* one is what was submitted after
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ UNITS = "kWh"
 FORECAST_KEY = ["site_id", "data_type", "local_date", "hour_no"]
 SITE_DAY = ["site_id", "local_date"]
 EXTENSION_DAYS = 3
+# More than any two longs differ by, so that a version always outweighs a value.
+VERSION_WEIGHT = Decimal(10**20)
 
 
 def scan_forecast(forecasts: DataFrame, *kinds: str) -> DataFrame:
@@ -63,10 +66,12 @@ def overlay_updates(updates: DataFrame) -> DataFrame:
 def highest_update(*hours: DataFrame) -> DataFrame:
     """Per plant and hour, the highest version and within it the larger value.
 
-    A maximum is indifferent to order and repetition, so this also folds new hours into stored ones.
+    A maximum is indifferent to order and repetition, so this also folds new hours into stored ones. Version and value
+    are ranked as one number, because Spark has to sort the rows to take the maximum of a struct.
     """
-    best = F.max(F.struct("update_version", "forecast_kwh")).alias("best")
-    return stack(*hours).groupBy(*SITE_DAY, "ts_utc").agg(best).select("site_id", "ts_utc", "local_date", "best.*")
+    rank = F.zeroifnull("update_version") * F.lit(VERSION_WEIGHT) + F.col("forecast_kwh")
+    best = F.max("update_version").alias("update_version"), F.max_by("forecast_kwh", rank).alias("forecast_kwh")
+    return stack(*hours).groupBy("site_id", "ts_utc", "local_date").agg(*best)
 
 
 def forecast_spans(forecast: DataFrame) -> DataFrame:
