@@ -47,9 +47,11 @@ def map_with_totals(
     ``find`` runs twice per shard and must give the same keys in any order of the rows. A 32-bit ``key_type`` halves the
     traffic; about one key in 10,000 then shares its total with another, so totals may be too high but never too low,
     and equal keys still get equal totals. Totals stop at the largest value of ``total_type``.
+
+    Equal rows share a shard and may have been merged; ``copies`` is the number of rows that a shard's row stands for.
     """
     spark = texts.sparkSession
-    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    texts, n_bytes = _with_copies(texts)
     cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(cores, min(partitions, -(-n_bytes // (SHARD_BYTES * SHARDS_PER_TASK))))
     n_shards = n_tasks * max(1, -(-n_bytes // (SHARD_BYTES * n_tasks)))
@@ -101,6 +103,20 @@ def distinct_documents(shard: pa.Table) -> pa.Table:
     return shard.filter(changes(*(shard[name].to_numpy() for name in DOC_KEY)))
 
 
+def _with_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with ``copies``, and their size in bytes. No document's repeats weigh more than a shard afterwards.
+
+    Merging equal rows shuffles the texts once more, so their keys and sizes alone are looked at first.
+    """
+    size = F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES
+    documents = texts.groupBy(*DOC_KEY).agg(F.max(size).alias("once"), F.sum(size).alias("in_all"))
+    figures = documents.agg(F.sum("once"), F.sum("in_all"), F.max(F.col("in_all") - F.col("once"))).first()
+    distinct_bytes, all_bytes, heaviest_repeats = (figure or 0 for figure in figures)
+    if heaviest_repeats > SHARD_BYTES:
+        return texts.groupBy(*texts.columns).agg(F.count("*").alias("copies")), distinct_bytes
+    return texts.withColumn("copies", F.lit(1).cast("long")), all_bytes
+
+
 def _sums_by_key(keys: np.ndarray, weights: np.ndarray | int, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the number of each given key among them, and their sums."""
     distinct, numbers = np.unique(keys, return_inverse=True)

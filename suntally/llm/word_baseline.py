@@ -38,7 +38,7 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
 def _find_tokens(shard: pa.Table) -> Occurrences:
     words = Words.of(Texts.of(shard["text"]))
     owners = owners_of(words.counts + 1)
-    trained = shard["is_training"].to_numpy()[owners]
+    trained = (shard["is_training"].to_numpy() * shard["copies"].to_numpy())[owners]
     return Occurrences(np.insert(words.hashes, words.offsets[1:], END_OF_TEXT), trained, (shard, owners, trained))
 
 
@@ -51,7 +51,7 @@ def _sum_documents(context: tuple, counts: np.ndarray) -> pa.Table:
         "log_counts": np.bincount(owners, np.log10(counts + SMOOTHING)),
     }
     of_row = {
-        "trained_tokens": np.bincount(owners[trained], minlength=len(shard)),
+        "trained_tokens": np.bincount(owners, trained).astype(np.int64),
         "trained_types": np.bincount(owners, trained / np.maximum(counts, 1)),
     }
     rows = pa.table({name: shard[name] for name in DOC_KEY} | of_text | of_row)
