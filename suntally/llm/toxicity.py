@@ -104,10 +104,10 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. Other and null labels are ignored, and an id
-    with both counts as toxic. Copies and near copies count once, and so does a word within a document. ``prior`` is the
-    Dirichlet pseudo-count per word, shared between the classes by their sizes. A word, or failing that its stem, gets a
-    score of its own if its counts differ from chance by ``min_deviance`` in a likelihood-ratio test and it is among the
-    ``max_words`` clearest. Without toxic examples the model finds nothing toxic.
+    with both counts as toxic. Repeated rows, copies and near copies count once, and so does a word within a document.
+    ``prior`` is the Dirichlet pseudo-count per word, shared between the classes by their sizes. A word, or failing that
+    its stem, gets a score of its own if its counts differ from chance by ``min_deviance`` in a likelihood-ratio test
+    and it is among the ``max_words`` clearest. Without toxic examples the model finds nothing toxic.
     """
     examples = _distinct_examples(docs, labels, max_examples)
     words = _word_scores(examples, prior, min_deviance, max_words)
@@ -168,7 +168,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
     wins = firsts.select("toxic", "first.*").groupBy("toxic", *DOC_KEY).count()
     distinct = wins.where(F.col("count") == SKETCH_HASHES).groupBy("doc_order", "toxic").agg(F.min("text_hash"))
     distinct = materialize(distinct.toDF("doc_order", "toxic", "text_hash"))
-    return texts.join(F.broadcast(distinct), DOC_KEY).select("text", "toxic")
+    return materialize(texts.join(F.broadcast(distinct), DOC_KEY).dropDuplicates(DOC_KEY).select("text", "toxic"))
 
 
 def _sketch(column: pa.Array) -> pa.Array:

@@ -67,6 +67,18 @@ def test_the_same_word_counts_for_less_in_a_longer_text(spark, model):
     assert short > long
 
 
+def test_a_repeated_row_teaches_no_more_than_one(spark):
+    dice = random.Random(11)
+    rows = [(number, f"{prose(dice, 30)} {'grelk' * (number < 20)}") for number in range(100)]
+    repeated = [(100, f"{prose(dice, 30)} bystander grelk")] * 50
+    labels = spark.createDataFrame([(number, int(not 20 <= number < 100)) for number in range(101)], LABELS)
+    once, often = (fit_toxicity(documents(spark, rows + more), labels) for more in (repeated[:1], repeated))
+    asked = documents(spark, [(1, "bystander"), (2, "grelk")])
+    scores = values(often.score(asked), "doc_id", "toxicity")
+    assert scores == values(once.score(asked), "doc_id", "toxicity")
+    assert [toxicity >= 0.5 for _, toxicity in scores] == [False, True]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, [])).count() == 0
