@@ -9,6 +9,7 @@ from suntally.llm.frames import materialize, whole_text
 from suntally.llm.texts import WORD_PATTERN
 
 LANE_BITS = 12
+RUN_ROWS = 1024
 
 
 def word_tokens() -> Column:
@@ -37,8 +38,9 @@ def bucket_batches(
     """
     if not 0 < max_length <= token_budget or n_buckets < 1:
         raise ValueError("Expected 0 < max_length <= token_budget and at least one bucket")
-    sequences = materialize(_sequences(docs.select("doc_id", n_tokens).toDF("doc_id", "length"), max_length))
-    histogram = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2)
+    sequences = _sequences(docs.select("doc_id", n_tokens).toDF("doc_id", "length"), max_length)
+    runs = materialize(_equal_runs(sequences))
+    histogram = np.array(sorted(runs.groupBy("n_tokens").sum("count").collect()), np.int64).reshape(-1, 2)
     lengths, counts = histogram.T
     boundaries = optimal_boundaries(lengths, counts, n_buckets)
     capacities = token_budget // boundaries
@@ -49,7 +51,7 @@ def bucket_batches(
         return F.get(_longs(values), F.col("bucket"))
 
     bucket = F.size(F.filter(_longs(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    numbered = _numbered_in_buckets(sequences.withColumn("bucket", bucket), F.xxhash64(F.lit(seed), "doc_id", "piece"))
+    numbered = _numbered_in_buckets(runs.withColumn("bucket", bucket), seed)
     return numbered.select(
         *sequences.columns,
         "bucket",
@@ -89,13 +91,24 @@ def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
     return pieces.withColumn("n_tokens", F.least(length - F.col("token_start"), F.lit(max_length))).drop("length")
 
 
-def _numbered_in_buckets(sequences: DataFrame, order: Column) -> DataFrame:
-    """Number each bucket's rows from 0, in parallel: the top bits of the order cut it into a fixed set of lanes."""
-    laned = sequences.withColumns({"order": order, "lane": F.shiftright(order, 64 - LANE_BITS)})
+def _equal_runs(sequences: DataFrame) -> DataFrame:
+    """Equal rows, as null or repeated ids give them, counted and cut into runs that can go to different tasks."""
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(RUN_ROWS).cast("long"))
+    runs = sequences.groupBy(*sequences.columns).count().withColumn("run", F.explode(firsts))
+    return runs.withColumn("count", F.least(F.col("count") - F.col("run"), F.lit(RUN_ROWS)))
+
+
+def _numbered_in_buckets(runs: DataFrame, seed: int) -> DataFrame:
+    """Number each bucket's sequences from 0, in parallel: the top bits of a random order cut it into fixed lanes."""
+    key = "doc_id", "piece", "n_tokens", "run"
+    order = F.xxhash64(F.lit(seed), *key)
+    laned = runs.withColumns({"order": order, "lane": F.shiftright(order, 64 - LANE_BITS)})
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
-    lanes = laned.groupBy("bucket", "lane").count().select("bucket", "lane", before.alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("order", "doc_id", "piece", "n_tokens"))
-    return laned.join(lanes, ["bucket", "lane"]).withColumn("number", F.col("before") + in_lane - 1)
+    sizes = laned.groupBy("bucket", "lane").agg(F.sum("count").alias("count"))
+    placed = laned.join(sizes.select("bucket", "lane", before.alias("before")), ["bucket", "lane"])
+    end = F.col("before") + F.sum("count").over(Window.partitionBy("bucket", "lane").orderBy("order", *key))
+    numbers = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1)
+    return placed.withColumn("end", end).withColumn("number", F.explode(numbers))
 
 
 def _longs(values: np.ndarray) -> Column:

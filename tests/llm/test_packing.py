@@ -1,13 +1,14 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from suntally.llm.packing import bucket_batches, optimal_boundaries, word_tokens
+from suntally.llm.packing import RUN_ROWS, bucket_batches, optimal_boundaries, word_tokens
 from tests.comparing import values
 from tests.llm.corpora import documents
 
@@ -51,6 +52,16 @@ def test_every_token_is_placed_once_and_batches_are_full_within_the_budget(spark
     assert set(bucket_batches(docs.repartition(5), "n_tokens", **options).collect()) == set(rows)
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_its_bucket(spark, hot_id):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_id)
+    placed = bucket_batches(spark.range(60_000).select(doc_id.alias("doc_id")), F.lit(8), max_length=8, token_budget=80)
+    rows = values(placed, "batch_id", "slot", "doc_id")
+    assert [(batch, slot) for batch, slot, _ in rows] == [divmod(number, 10) for number in range(60_000)]
+    stretches = [len(list(stretch)) for owner, stretch in groupby(row[2] for row in rows) if owner == hot_id]
+    assert sum(stretches) == 20_000 and max(stretches) <= 2 * RUN_ROWS
+
+
 def test_a_text_without_words_is_its_end_mark(spark):
     docs = documents(spark, enumerate([None, "", " a\tb\n"]))
     assert values(bucket_batches(docs, word_tokens()), "doc_id", "n_tokens") == [(0, 1), (1, 1), (2, 3)]
