@@ -46,7 +46,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, corpus = _complete_rows(queries), _complete_rows(corpus)
+    queries, corpus = (_one_per_id(_complete_rows(rows)) for rows in (queries, corpus))
     query_blocks = queries.count() // block_rows + 1
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     corpus_blocks = max(corpus.count() // block_rows + 1, -(-cores // query_blocks))
@@ -71,14 +71,19 @@ def _complete_rows(rows: DataFrame) -> DataFrame:
     lists = [F.col(name).cast("ARRAY<BIGINT>").alias(name) for name in ("terms", "weights")]
     present = F.size(F.array_compact(F.concat("terms", "weights")))
     typed = rows.select(F.col("id").cast("long").alias("id"), *lists).dropna()
-    complete = typed.where((F.size("terms") == F.size("weights")) & (present == 2 * F.size("terms")))
-    return complete.withColumn("content", F.xxhash64("terms", "weights"))
+    return typed.where((F.size("terms") == F.size("weights")) & (present == 2 * F.size("terms")))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Blocks are cut by id, so an id's rows are reduced before they are shuffled and cannot overfill a block."""
+    chosen = F.min_by(F.struct("terms", "weights"), F.xxhash64("terms", "weights"))
+    return rows.groupBy("id").agg(chosen.alias("vector")).select("id", "vector.*")
 
 
 def _search_block(queries: pa.Table, corpus: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(corpus):
-        queries, corpus = _one_per_id(queries), _one_per_id(corpus)
+        queries, corpus = queries.sort_by("id"), corpus.sort_by("id")
         ids, dtype = corpus["id"].to_numpy(), _score_type(queries, corpus)
         index = _postings(corpus, dtype)
         tile_rows = max(1, SCORES_PER_TILE // len(corpus))
@@ -98,11 +103,6 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, exclude_self: boo
     return pa.table(list(hits[:, hits[0] != hits[1]] if exclude_self else hits), ["query_id", "id", "score"])
 
 
-def _one_per_id(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("id", "ascending"), ("content", "ascending")])
-    return rows.filter(changes(rows["id"].to_numpy()))
-
-
 def _score_type(queries: pa.Table, corpus: pa.Table) -> type:
     """The narrowest type in which no sum can overflow."""
     bound = 1.0

@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from suntally.llm import queries, statements
+from suntally.llm import top_k as search
 from suntally.llm.top_k import quantize, top_k
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpora import from_sql
@@ -39,6 +41,21 @@ def test_odd_rows_and_scores_beyond_the_range_of_a_long(spark):
     assert values(found, "rank", "id", "score") == [(1, 1, 2**63 - 1), (2, 2, 3 * 2**40), (3, 3, 0)]
 
 
+def test_an_id_that_most_rows_share_does_not_overfill_a_block(spark, monkeypatch):
+    search_block = search._search_block
+
+    def search_small_block(asking, searched, *options):
+        if max(len(asking), len(searched)) > 100:
+            raise MemoryError("The block is too large")
+        return search_block(asking, searched, *options)
+
+    monkeypatch.setattr(search, "_search_block", search_small_block)
+    vector = {"terms": F.array(F.lit(0)), "weights": F.array(F.col("id") + 1)}
+    corpus = spark.range(5000).withColumns(vector).withColumn("id", F.least("id", F.lit(99)))
+    found = top_k(corpus.where("id >= 98"), corpus, 2, block_rows=50)
+    assert values(found, "query_id", "rank", "id") == [(98, 1, 99), (98, 2, 98), (99, 1, 99), (99, 2, 98)]
+
+
 def test_quantizing_rounds_down_and_leaves_out_broken_vectors(spark):
     dense = [[0.5, 0.001, -0.001], None, [1.0, None], [float("nan")], [float("-inf")], []]
     vectors = quantize(spark.createDataFrame(list(enumerate(dense)), "n int, x array<float>"), "n", "x")
