@@ -23,7 +23,10 @@ from suntally.llm.frames import DOC_KEY, attach, doc_id_of, keep_listed, keyed_t
 from suntally.llm.set_join import BLOCK_WEIGHT, exact_share, similar_pairs, similarity_classes
 from suntally.llm.texts import Texts, Words
 
-SETS_SCHEMA = "doc_order BIGINT, text_hash BIGINT, n_shingles BIGINT, tokens ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+SETS_SCHEMA = (
+    "doc_order BIGINT, text_hash BIGINT, n_shingles BIGINT, "
+    "n_shared BIGINT, tokens ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+)
 # Shingles in up to 32 documents are indexed singly, those in up to 1,024 in pairs, and the rest in triples.
 CLASS_LIMITS = (32, 1024)
 
@@ -110,6 +113,7 @@ def _sign_sets(share: Fraction, limits: tuple[int, ...], context: tuple, frequen
     signers, signatures = prefix_signatures(owners, tokens, frequencies, share, limits)
     columns = {
         "n_shingles": sizes,
+        "n_shared": n_shared,
         "tokens": list_array(tokens, owners, len(shard)),
         "signatures": list_array(signatures, signers, len(shard)),
     }

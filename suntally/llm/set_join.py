@@ -1,16 +1,18 @@
 """Linking sets that share a signature and reach a Jaccard threshold, without listing the pairs of a large group.
 
-The input has ``tokens``, a sorted list of distinct hashes, and ``signatures``, which must follow from the tokens.
+The input has ``tokens``, a sorted list of distinct hashes, and ``signatures``, which must follow from the tokens. It
+may have ``n_shared``, an upper bound on how many of a set's tokens any other set holds.
 
 1. Equal sets are reduced to one, and only those that share a signature with another keep their tokens.
-2. Each signature elects one of its sets, and each set is verified against the best-ranked set that any of its
-   signatures elected, its anchor. The sets that match one anchor are connected, so they need not meet each other: a
-   group of near copies costs one comparison per member.
+2. Each signature elects one of its sets at random, and each set joins the family of the best-ranked set that any of its
+   signatures elected. A family's anchor is the member whose signatures are shared most, which among edited copies is
+   the original. The sets that match one anchor are connected, so they need not meet each other: a group of near copies
+   costs one comparison per member.
 3. The sets that match an anchor form a cell, and those that do not form another. Cells that share a signature are
-   compared in full, and so is a cell of the second kind with itself. Large cells are cut into blocks for this, and a
-   task returns only a spanning forest of what it finds.
+   compared, and so is a cell of the second kind with itself. Large cells are cut into blocks in order of set size for
+   this, a set goes only to the blocks whose sizes it could match, and a task returns only a spanning forest.
 
-So every pair with a common signature is either verified or already known to be connected.
+So every pair with a common signature is verified, ruled out by its sizes, or already known to be connected.
 """
 
 from collections.abc import Callable
@@ -18,16 +20,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import flat_lists, grouped_order, offsets_of, ranges
 from suntally.llm.components import connected_components, lowest_connected, relabel
 from suntally.llm.frames import materialize
+from suntally.session import broadcast_if_small
 
 # A set weighs its size plus the overhead, so that a block holds at most about 2,000 sets or 250,000 tokens.
 BLOCK_WEIGHT = 250_000
 SET_OVERHEAD = 128
+SET_COLUMNS = ("tokens", "signatures", "n_shared")
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -50,7 +54,7 @@ def similarity_classes(items: DataFrame, threshold: Fraction, block_weight: int
     chained = followed.withColumnRenamed("label", "b").join(leaders, "a", "semi")
     classes = relabel(members.select("set_id", "label"), "label", connected_components(forests.unionByName(chained)))
     by_digest = sets.join(classes, "set_id", "left").select("digest", F.coalesce("label", "set_id").alias("class_id"))
-    return _with_digest(items).drop("tokens", "signatures").join(by_digest, "digest").drop("digest")
+    return _with_digest(items).drop(*SET_COLUMNS).join(by_digest, "digest").drop("digest")
 
 
 def similar_pairs(
@@ -58,10 +62,11 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The items that have a signature with their ``set_id``, and every link ``a`` < ``b`` between different sets."""
     sets = _distinct_sets(items)
-    members = _cells(_candidates(items, sets).withColumn("matches", F.lit(False)))
+    candidates = _candidates(items, sets).withColumnRenamed("family", "anchor")
+    members = _cells(candidates.withColumn("matches", F.lit(False)))
     links = _compare_cells(members, threshold, block_weight, lambda a, b: pa.table({"a": a, "b": b}))
     pairs = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    numbered = _with_digest(items).drop("tokens", "signatures").join(sets.select("digest", "set_id"), "digest")
+    numbered = _with_digest(items).drop(*SET_COLUMNS).join(sets.select("digest", "set_id"), "digest")
     return numbered.drop("digest"), pairs.distinct()
 
 
@@ -81,40 +86,45 @@ def _distinct_sets(items: DataFrame) -> DataFrame:
 
 
 def _candidates(items: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that share a signature, each with its tokens, its ``anchor`` and the ``signatures`` that it shares."""
+    """The sets that share a signature, with their ``family``, shared ``signatures`` and the ``popularity`` of those."""
     postings = sets.select("set_id", F.explode("signatures").alias("signature"))
-    elected = F.min_by("set_id", F.xxhash64("set_id")).alias("anchor")
+    elected = F.min_by("set_id", F.xxhash64("set_id")).alias("family")
     elections = postings.groupBy("signature").agg(elected, F.count("*").alias("n_sets"))
-    shared = postings.join(materialize(elections.where(F.col("n_sets") > 1).drop("n_sets")), "signature")
-    anchors = shared.groupBy("set_id").agg(
-        F.min_by("anchor", F.xxhash64("anchor")).alias("anchor"), F.collect_list("signature").alias("signatures")
+    shared = postings.join(materialize(elections.where(F.col("n_sets") > 1)), "signature")
+    families = shared.groupBy("set_id").agg(
+        F.min_by("family", F.xxhash64("family")).alias("family"),
+        F.collect_list("signature").alias("signatures"),
+        F.sum("n_sets").alias("popularity"),
     )
-    tokens = _with_digest(items).select("digest", "tokens").dropDuplicates(["digest"])
-    candidates = anchors.join(sets.select("set_id", "digest"), "set_id").join(tokens, "digest").drop("digest")
-    return materialize(candidates.withColumn("size", F.size("tokens").cast("long")))
+    size = F.size("tokens").cast("long")
+    n_shared = F.col("n_shared") if "n_shared" in items.columns else size
+    tokens = _with_digest(items).select("digest", "tokens", n_shared.alias("n_shared")).dropDuplicates(["digest"])
+    candidates = families.join(sets.select("set_id", "digest"), "set_id").join(tokens, "digest").drop("digest")
+    return materialize(candidates.withColumn("size", size))
 
 
 def _match_anchors(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    is_own_anchor = F.col("set_id") == F.col("anchor")
-    anchor_tokens = candidates.select(F.col("set_id").alias("anchor"), F.col("tokens").alias("anchor_tokens"))
-    common = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
-    matches = _similar(common, F.col("size"), F.size("anchor_tokens"), threshold)
-    compared = candidates.where(~is_own_anchor).join(anchor_tokens, "anchor").withColumn("matches", matches)
-    own = candidates.where(is_own_anchor).withColumn("matches", F.lit(True))
-    return own.unionByName(compared.drop("anchor_tokens"))
+    """The anchors are stored, because a task that is run again could break a tie differently."""
+    anchors = materialize(candidates.groupBy("family").agg(F.max_by("set_id", "popularity").alias("anchor")))
+    contents = candidates.select(F.col("set_id").alias("anchor"), F.struct("tokens", "signatures").alias("other"))
+    common = F.size(F.array_intersect("tokens", "other.tokens")).cast("long")
+    similar = _similar(common, F.col("size"), F.size("other.tokens"), threshold)
+    matches = (F.col("set_id") == F.col("anchor")) | (similar & F.arrays_overlap("signatures", "other.signatures"))
+    compared = candidates.join(broadcast_if_small(anchors).join(contents, "anchor"), "family")
+    return compared.withColumn("matches", matches).drop("family", "other")
 
 
 def _cells(matched: DataFrame) -> DataFrame:
     """Cells of matching sets have odd numbers. A set's ``label`` is a set that it is known to be connected to."""
     cell = F.col("anchor") * 2 + F.col("matches").cast("long")
     label = F.when(F.col("matches"), F.col("anchor")).otherwise(F.col("set_id"))
-    return materialize(matched.withColumns({"cell": cell, "label": label}).drop("anchor", "matches"))
+    return materialize(matched.withColumns({"cell": cell, "label": label}).drop("anchor", "matches", "popularity"))
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of cells to compare. The lighter cell is the guest, so a large cell moves once for many small ones."""
-    weight = F.sum(F.col("size") + SET_OVERHEAD).alias("weight")
-    cells = materialize(members.groupBy("cell").agg(weight, F.min("size").alias("least"), F.max("size").alias("most")))
+    sizes = F.min("size").alias("least"), F.max("size").alias("most")
+    cells = materialize(members.groupBy("cell").agg(_weight(), *sizes))
     cell, host, guest = F.struct("weight", "cell", "least", "most"), F.col("host"), F.col("guest")
     postings = members.select("cell", F.explode("signatures").alias("signature")).distinct().join(cells, "cell")
     hosts, guests = (postings.select("signature", cell.alias(side)) for side in ("host", "guest"))
@@ -122,34 +132,56 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     others = hosts.join(guests, "signature").where((host > guest) & _similar(smaller, smaller, larger, threshold))
     unsettled = cells.where((F.col("cell") % 2 == 0) & (F.col("weight") > F.col("most") + SET_OVERHEAD))
     selves = unsettled.select(cell.alias("host"), cell.alias("guest"))
-    return materialize(others.select("host", "guest").distinct().unionByName(selves))
+    visits = others.select("host", "guest").unionByName(selves)
+    return materialize(visits.select(host.cell.alias("host"), guest.cell.alias("cell")).distinct())
 
 
-def _compare_cells(
-    members: DataFrame, threshold: Fraction, block_weight: int, to_edges: Callable[..., pa.Table]
-) -> DataFrame:
-    """Edges from a grid of tasks per host: each block of the host against each block of all its guests."""
+def _weight(size: str = "size") -> Column:
+    return F.sum(F.col(size) + SET_OVERHEAD).alias("weight")
+
+
+def _seats(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
+    """Where each set sits in the grid of a ``host`` cell: its ``host_block`` and its range of ``guest_blocks``.
 
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_weight)
+    The sets of a host are laid out by size, each size on a stretch as long as its weight, and cut into blocks. A guest
+    visits the blocks of the sizes that it would match if they held all of its shared tokens.
+    """
+
+    def block_at(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(block_weight))
 
     visits = _visits(members, threshold)
-    grids = visits.groupBy(F.col("host.cell").alias("host")).agg(
-        blocks(F.max("host.weight")).alias("host_blocks"), blocks(F.sum("guest.weight")).alias("guest_blocks")
+    hosts = members.select("set_id", F.col("cell").alias("host"), F.col("size").alias("host_size"))
+    stretches = hosts.groupBy("host", "host_size").agg(_weight("host_size")).join(visits, "host", "semi")
+    end = F.sum("weight").over(Window.partitionBy("host").orderBy("host_size"))
+    stretches = materialize(stretches.withColumns({"start": end - F.col("weight"), "end": end}).drop("weight"))
+
+    kind, block = ["cell", "size", "n_shared"], ["host", "host_block"]
+    may_match = _similar(F.least("n_shared", "host_size"), F.col("size"), F.col("host_size"), threshold)
+    reachable = members.groupBy(*kind).agg(_weight()).join(visits, "cell").join(stretches, "host").where(may_match)
+    blocks = F.sequence(block_at(F.min("start")), block_at(F.max("end") - 1)).alias("host_block")
+    calls = reachable.groupBy("host", *kind, "weight").agg(blocks)
+    calls = materialize(calls.withColumn("host_block", F.explode("host_block")))
+    grids = materialize(calls.groupBy(*block).agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
+
+    draw = F.xxhash64("set_id", "host")
+    own_block = block_at(F.col("start") + F.pmod(draw, F.col("end") - F.col("start")))
+    hosts = hosts.join(stretches, ["host", "host_size"]).withColumn("host_block", own_block)
+    guests = members.select("set_id", *kind).join(calls, kind)
+    seats = hosts.select("set_id", *block, F.lit(True).alias("is_host")).unionByName(
+        guests.select("set_id", *block, F.lit(False).alias("is_host"))
     )
-    grids = materialize(grids)
-    hosts = grids.withColumns({"cell": F.col("host"), "is_host": F.lit(True)})
-    guests = visits.select(F.col("host.cell").alias("host"), "guest.cell", F.lit(False).alias("is_host"))
-    seats = hosts.unionByName(guests.join(grids, "host"))
+    every, own = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod(draw, F.col("n_blocks")))
+    return seats.join(grids, block).withColumn("guest_blocks", F.when(F.col("is_host"), every).otherwise(own))
 
-    def own_or_all(n_blocks: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("set_id", "host"), F.col(n_blocks)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
 
+def _compare_cells(
+    members: DataFrame, threshold: Fraction, block_weight: int, to_edges: Callable[..., pa.Table]
+) -> DataFrame:
+    """Edges from a grid of tasks per host: each block of the host against each block of the guests that visit it."""
     return (
-        members.join(seats, "cell")
-        .withColumn("host_block", own_or_all("host_blocks", F.col("is_host")))
-        .withColumn("guest_block", own_or_all("guest_blocks", ~F.col("is_host")))
+        members.join(_seats(members, threshold, block_weight), "set_id")
+        .withColumn("guest_block", F.explode("guest_blocks"))
         .select("host", "host_block", "guest_block", "is_host", "label", "size", "tokens", "signatures")
         .groupBy("host", "host_block", "guest_block")
         .applyInArrow(lambda block: to_edges(*_links(block, threshold)), "a BIGINT, b BIGINT")

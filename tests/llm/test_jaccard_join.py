@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from suntally.llm import queries, statements
+from suntally.llm import queries, set_join, statements
 from suntally.llm.arrays import mix, owners_of, sorted_sets
 from suntally.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links, prefix_signatures
 from tests.comparing import assert_same_rows, values
@@ -84,6 +84,38 @@ def test_components_equal_brute_force_when_cells_are_cut_into_blocks(spark, text
     assert_other_columns_kept(found)
 
 
+def test_copies_of_many_sizes_are_linked_across_the_blocks_of_their_cells(spark):
+    dice = random.Random(5)
+    words = prose(dice, 90).split(" ")
+    cuts = (" ".join(words[dice.randrange(12) : dice.randrange(66, 91)]) for _ in range(300))
+    texts = [edited(dice, cut, dice.choice([1, 2, 2, 3, 3, 3, 4, 4, 5])) for cut in cuts]
+    found = jaccard_components(documents(spark, enumerate(texts)), shingle_words=3, block_weight=1500)
+    components = lowest_reachable(range(len(texts)), brute_force_links(texts))
+    assert 10 < len(set(components.values())) < 290
+    assert values(found, "doc_id", "component_id") == sorted(components.items())
+
+
+def test_edited_copies_that_match_only_their_original_do_not_meet_each_other(spark, monkeypatch):
+    compared, links = spark.sparkContext.accumulator(0), set_join._links
+
+    def counted_links(block, threshold):
+        n_hosts = int(block["is_host"].to_numpy().sum())
+        compared.add(n_hosts * (len(block) - n_hosts))
+        return links(block, threshold)
+
+    def copy_of(words: list[str], number: int) -> str:
+        changed = dice.sample(range(3, 97, 3), 1 + number % 2)
+        return " ".join(f"edit{number}" if place in changed else word for place, word in enumerate(words))
+
+    monkeypatch.setattr(set_join, "_links", counted_links)
+    dice = random.Random(6)
+    original = prose(dice, 100)
+    texts = [original] + [copy_of(original.split(" "), number) for number in range(1, 2000)]
+    found = jaccard_components(documents(spark, enumerate(texts)), shingle_words=3, threshold=0.9)
+    assert values(found, "doc_id", "component_id") == [(number, number % 2 * number) for number in range(2000)]
+    assert compared.value < len(texts)
+
+
 def test_no_link_between_different_sets_is_lost(spark, texts):
     sets = [shingle_set(text, 3) for text in texts]
     first = [sets.index(each) for each in sets]
