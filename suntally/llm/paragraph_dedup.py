@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.llm.arrays import GOLDEN, landmarks, list_array, mix, offsets_of, owners_of, ranges, runs, sorted_sets
@@ -23,7 +23,8 @@ from suntally.llm.set_join import exact_share, similarity_classes
 from suntally.llm.texts import Texts, Words, span_hashes
 
 PARAGRAPH_SCHEMA = (
-    "doc_order BIGINT, text_hash BIGINT, start INT, end INT, tokens ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+    "doc_order BIGINT, text_hash BIGINT, start INT, end INT, first_word INT, end_word INT, doc_words INT, "
+    "is_line BOOLEAN, tokens ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
 )
 
 
@@ -71,15 +72,21 @@ def remove_repeated_paragraphs(
     threshold: float = 0.8,
     min_words: int = 32,
     passage_words: int = 50,
+    boilerplate_words: int = 20,
+    boilerplate_docs: int = 3,
     recall: float = 0.999,
     max_hashes: int = 64,
 ) -> DataFrame:
     """Cut out the paragraphs whose component of similar paragraphs reaches into an earlier document.
 
-    The result has the cut ``text``, the columns of ``cut_spans``, and ``n_repeated``: how many of the document's
-    paragraphs are similar to one in another document, whether they were cut or were the first.
+    The result has the cut ``text``, the columns of ``cut_spans``, and ``n_repeated``: how many of the document's lines,
+    and of its passages apart from those, are similar to one in another document, whether cut or the first.
 
-    Paragraphs under ``min_words`` are left alone, and so are null and empty texts and repeats within one document only.
+    Lines of every length are compared; one under ``shingle_words`` is a single shingle. Such a line is boilerplate, and
+    so is one under ``boilerplate_words`` whose component spans ``boilerplate_docs`` documents. Boilerplate is cut and
+    counted only where it adjoins another repeat or is all that a document has; ``boilerplate_words=0`` spares none.
+
+    Null and empty texts are left alone, and so are repeats within one document only.
     A pair right at the threshold is found with the chance ``recall``, closer pairs with a higher one, and no pair below
     it is ever linked. A verbatim passage of ``passage_words`` or more is found wherever it stands; if it is not a line
     of its own, up to ``passage_words - min_words`` words may stay at either end.
@@ -92,13 +99,34 @@ def remove_repeated_paragraphs(
     classed = materialize(similarity_classes(paragraphs, exact_share(threshold)))
 
     key = F.struct(*DOC_KEY)
-    classes = classed.groupBy("class_id").agg(F.min(key).alias("first"), F.max(key).alias("last"))
-    repeated = classed.join(materialize(classes.where(F.col("first") != F.col("last")).drop("last")), "class_id")
-    counts = repeated.groupBy(*DOC_KEY).agg(F.count("*").alias("n_repeated"))
-    facts = counts.join(merge_spans(repeated.where(key != F.col("first"))), DOC_KEY, "left")
+    holders = classed.select("class_id", key.alias("key")).distinct()
+    classes = holders.groupBy("class_id").agg(F.min("key").alias("first"), F.count("*").alias("n_docs"))
+    repeated = classed.join(materialize(classes.where(F.col("n_docs") > 1)), "class_id")
+    n_words = F.col("end_word") - F.col("first_word")
+    commonplace = (n_words < shingle_words) | (F.col("n_docs") >= boilerplate_docs)
+    boilerplate = F.col("is_line") & (n_words < boilerplate_words) & commonplace
+    facts = _cuts(repeated.withColumns({"is_copy": key != F.col("first"), "boilerplate": boilerplate}))
     return cut_spans(docs, materialize(facts)).withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
 
 
+def _cuts(repeated: DataFrame) -> DataFrame:
+    """Each document's ``n_repeated`` and ``removed_spans``, without the runs of mere boilerplate amid other text."""
+    in_order = Window.partitionBy(*DOC_KEY, "is_copy").orderBy("first_word", "end_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    run = Window.partitionBy(*DOC_KEY, "is_copy", "run")
+    whole = F.max("end_word").over(run) - F.min("first_word").over(run) == F.col("doc_words")
+    counted = materialize(
+        repeated.withColumn("opens", F.coalesce(F.col("first_word") > reach, F.lit(True)))
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .withColumn("spared", F.bool_and("boilerplate").over(run) & ~whole)
+        .where(~F.col("spared"))
+        .select(*DOC_KEY, "is_copy", "run", "is_line", "start", "end")
+    )
+    per_run = counted.groupBy(*DOC_KEY, "is_copy", "run").agg(F.count_if("is_line").alias("n_lines"))
+    counts = per_run.groupBy(*DOC_KEY).agg(F.sum(F.greatest("n_lines", F.lit(1))).alias("n_repeated"))
+    return counts.join(merge_spans(counted.where("is_copy")), DOC_KEY, "left")
+
+
 def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
     """The band keys of the lines, followed by the hashes of the probes.
 
@@ -111,15 +139,16 @@ def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
     shingles = words.ngrams(rules.shingle_words)
 
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))), words.offsets)
-    long_enough = np.diff(breaks) >= rules.min_words
-    lines = np.column_stack([breaks[:-1], breaks[1:]])[long_enough]
+    lines = np.column_stack([breaks[:-1], breaks[1:]])
+    probes = landmarks(shingles, rules.passage_words - rules.min_words + 1)
+    firsts, ends = lines[np.diff(breaks) < rules.shingle_words].T
+    shingles[firsts] = _phrase_hashes(words, firsts, ends)
     bands = _band_keys(rules, shingles, lines)
 
-    probes = landmarks(shingles, rules.passage_words - rules.min_words + 1)
     owners = np.searchsorted(words.offsets, probes, "right") - 1
     inside = probes + rules.min_words <= words.offsets[owners + 1]
     probes, owners = probes[inside], owners[inside]
-    hashes = span_hashes(words.hashes.view(np.uint8), 8 * probes, 8 * (probes + rules.min_words))
+    hashes = _phrase_hashes(words, probes, probes + rules.min_words)
     marks = (mix(mix(shard["doc_order"].to_numpy()) + mix(shard["text_hash"].to_numpy()) * GOLDEN) >> 40) + 1
     weights = np.zeros(len(probes), np.uint64)
     once = np.unique(hashes + mix(owners), return_index=True)[1]
@@ -138,15 +167,19 @@ def _colliding_paragraphs(rules: _Rules, context: tuple, totals: np.ndarray) ->
     shared = probe_totals[firsts] > marks[probe_owners[firsts]]
     stretches = np.column_stack([probes[firsts], probes[firsts + lengths - 1] + rules.min_words])[shared]
 
-    paragraphs = np.unique(np.concatenate([lines, stretches]), axis=0)
+    paragraphs = np.concatenate([lines, stretches])
     firsts, ends = paragraphs.T
-    counts = ends - firsts - rules.shingle_words + 1
+    counts = np.maximum(ends - firsts - rules.shingle_words + 1, 1)
     token_owners, tokens = sorted_sets(owners_of(counts), shingles[ranges(firsts, counts)])
     band_owners = np.repeat(np.arange(len(paragraphs)), rules.banding.bands)
     owners = np.searchsorted(words.offsets, firsts, "right") - 1
     columns = {
         "start": (words.starts[firsts] - texts.offsets[owners]).astype(np.int32),
         "end": (words.ends[ends - 1] - texts.offsets[owners]).astype(np.int32),
+        "first_word": (firsts - words.offsets[owners]).astype(np.int32),
+        "end_word": (ends - words.offsets[owners]).astype(np.int32),
+        "doc_words": words.counts[owners].astype(np.int32),
+        "is_line": np.arange(len(paragraphs)) < len(lines),
         "tokens": list_array(tokens, token_owners, len(paragraphs)),
         "signatures": list_array(_band_keys(rules, shingles, paragraphs).ravel(), band_owners, len(paragraphs)),
     }
@@ -155,4 +188,8 @@ def _colliding_paragraphs(rules: _Rules, context: tuple, totals: np.ndarray) ->
 
 def _band_keys(rules: _Rules, shingles: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
     firsts, ends = paragraphs.T
-    return rules.banding.keys(shingles, firsts, ends - firsts - rules.shingle_words + 1)
+    return rules.banding.keys(shingles, firsts, np.maximum(ends - firsts - rules.shingle_words + 1, 1))
+
+
+def _phrase_hashes(words: Words, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return span_hashes(words.hashes.view(np.uint8), 8 * firsts, 8 * ends)

@@ -58,7 +58,7 @@ def test_the_tuned_bands_reach_their_recall():
 
 def test_later_members_of_a_component_go_even_if_only_a_chain_links_them(left):
     assert similarity(PARAGRAPH, NEARER_TO_THAT) < 0.8 <= similarity(NEAR, NEARER_TO_THAT)
-    assert [left[number] for number in (2, 3, None)] == [f"Title\n\n{FOOTER}", "", ""]
+    assert [left[number] for number in (2, 3, None)] == ["Title\n\n", "", ""]
 
 
 def test_first_occurrences_short_lines_and_dissimilar_paragraphs_stay(left):
@@ -83,5 +83,27 @@ def test_every_row_comes_back_with_its_counts(cut):
     assert_other_columns_kept(cut)
 
 
+def test_short_copies_go_and_only_lone_boilerplate_stays(spark):
+    dice = random.Random(6)
+    note, aside, remark, motto = (prose(dice, n_words) for n_words in (29, 24, 8, 9))
+    own = [prose(dice, 40) for _ in range(5)]
+    texts_and_left = [
+        (note, note),
+        (note, ""),
+        (f"{aside}\n{own[0]}\n{remark}\n{FOOTER}",) * 2,
+        (f"{own[1]}\n{with_new_words(aside, 23)}", f"{own[1]}\n"),
+        (f"{own[2]}\n{aside}\n{FOOTER}", f"{own[2]}\n\n"),
+        (f"{remark}\n{own[3]}", f"\n{own[3]}"),
+        (f"kalo mi\n{motto}",) * 2,
+        *[(f"kalo mi\n{motto}", "\n")] * 3,
+        (f"kalo mi\n{own[4]}\n{FOOTER}",) * 2,
+    ]
+    texts, expected = zip(*texts_and_left)
+    cut = remove_repeated_paragraphs(documents(spark, enumerate(texts)))
+    _, left, n_repeated = zip(*values(cut, "doc_id", "text", "n_repeated"))
+    assert left == expected
+    assert n_repeated == (1, 1, 3, 1, 2, 1, 2, 2, 2, 2, 0)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).count() == 0
