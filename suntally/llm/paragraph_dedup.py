@@ -1,9 +1,11 @@
 """Removing paragraphs that an earlier document has too, word for word or nearly, by MinHash banding.
 
 A paragraph is a line. Text is often pasted into the middle of a line, though, or over several short ones, and then no
-line is similar to any other. So a stretch that the same few documents have in common is cut out as a paragraph of its
-own. Both kinds are signed with banded MinHash values, joined where a band collides, verified by their exact Jaccard
-similarity and clustered into components. The first document of a component keeps its paragraphs; the others lose them.
+line is similar to any other. So a stretch that several places have in common is cut out as a paragraph of its own.
+Probes at landmarks rule out the text that cannot be shared, and every window of the rest is counted, so a stretch has
+the true ends of its repeat. Paragraphs are signed with banded MinHash values, joined where a band collides, verified by
+their exact Jaccard similarity and clustered into components. The first document of a component keeps its paragraphs;
+the others lose them.
 """
 
 import math
@@ -64,6 +66,16 @@ class _Rules:
     passage_words: int
     banding: Banding
 
+    @property
+    def gap(self) -> int:
+        """The widest spacing of landmarks at which every window of ``min_words`` holds a whole probe."""
+        return (self.min_words - self.shingle_words + 1) // 2
+
+    @property
+    def probe_words(self) -> int:
+        """A probe is the words that decide on its landmark, so equal windows hold equal probes."""
+        return self.gap + self.shingle_words
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
@@ -86,17 +98,15 @@ def remove_repeated_paragraphs(
     so is one under ``boilerplate_words`` whose component spans ``boilerplate_docs`` documents. Boilerplate is cut and
     counted only where it adjoins another repeat or is all that a document has; ``boilerplate_words=0`` spares none.
 
-    Null and empty texts are left alone, and so are repeats within one document only.
-    A pair right at the threshold is found with the chance ``recall``, closer pairs with a higher one, and no pair below
-    it is ever linked. A verbatim passage of ``passage_words`` or more is found wherever it stands; if it is not a line
-    of its own, up to ``passage_words - min_words`` words may stay at either end.
+    Null and empty texts are left alone, and so are repeats within one document only. A pair right at the threshold is
+    found with the chance ``recall``, closer pairs with a higher one, and no pair below it is ever linked. A verbatim
+    passage of ``min_words`` or more is cut from its first word to its last wherever it stands. A shared stretch of
+    ``passage_words`` or more is also linked to the paragraphs that are merely similar to it.
     """
-    if not shingle_words <= min_words <= passage_words < 2 * min_words - shingle_words:
-        raise ValueError("Expected shingle_words <= min_words <= passage_words < 2 * min_words - shingle_words")
+    if not shingle_words < min_words <= passage_words:
+        raise ValueError("Expected shingle_words < min_words <= passage_words")
     rules = _Rules(shingle_words, min_words, passage_words, Banding.tuned(threshold, recall, max_hashes))
-    find, finish = partial(_find_keys, rules), partial(_colliding_paragraphs, rules)
-    paragraphs = materialize(map_with_totals(keyed_texts(docs), find, finish, PARAGRAPH_SCHEMA, key_type=np.uint32))
-    classed = materialize(similarity_classes(paragraphs, exact_share(threshold)))
+    classed = materialize(similarity_classes(_paragraphs(docs, rules), exact_share(threshold)))
 
     key = F.struct(*DOC_KEY)
     holders = classed.select("class_id", key.alias("key")).distinct()
@@ -109,6 +119,18 @@ def remove_repeated_paragraphs(
     return cut_spans(docs, materialize(facts)).withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
 
 
+def _paragraphs(docs: DataFrame, rules: _Rules) -> DataFrame:
+    """The lines and stretches that may have a partner. The second count reads only the excerpts left by the first."""
+    find, finish = partial(_find_keys, rules), partial(_lines_and_excerpts, rules)
+    schema = f"{PARAGRAPH_SCHEMA}, text BINARY"
+    found = map_with_totals(keyed_texts(docs), find, finish, schema, key_type=np.uint32, total_type=np.uint8)
+    found = materialize(found)
+    excerpts = found.where(~F.col("is_line")).select(*DOC_KEY, "start", "first_word", "doc_words", "text")
+    find, finish = partial(_find_windows, rules), partial(_stretches, rules)
+    stretches = materialize(map_with_totals(excerpts, find, finish, PARAGRAPH_SCHEMA, total_type=np.uint32))
+    return found.where("is_line").drop("text").unionByName(stretches)
+
+
 def _cuts(repeated: DataFrame) -> DataFrame:
     """Each document's ``n_repeated`` and ``removed_spans``, without the runs of mere boilerplate amid other text."""
     in_order = Window.partitionBy(*DOC_KEY, "is_copy").orderBy("first_word", "end_word")
@@ -128,62 +150,124 @@ def _cuts(repeated: DataFrame) -> DataFrame:
 
 
 def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
-    """The band keys of the lines, followed by the hashes of the probes.
-
-    A probe is the ``min_words`` words at a landmark. It weighs a random number of its document's, so two probes have
-    the same total if the same documents hold them.
-    """
+    """The band keys of the lines, followed by the hashes of the probes, which count once per document."""
     shard = distinct_documents(shard)
     texts = Texts.of(shard["text"])
     words = Words.of(texts)
     shingles = words.ngrams(rules.shingle_words)
 
+    probes = landmarks(shingles, rules.gap)
+    owners = np.searchsorted(words.offsets, probes, "right") - 1
+    inside = probes + rules.probe_words <= words.offsets[owners + 1]
+    probes, owners = probes[inside], owners[inside]
+    hashes = _phrase_hashes(words, probes, probes + rules.probe_words)
+    weights = np.zeros(len(probes), np.uint64)
+    weights[np.unique(hashes + mix(owners), return_index=True)[1]] = 1
+
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))), words.offsets)
     lines = np.column_stack([breaks[:-1], breaks[1:]])
-    probes = landmarks(shingles, rules.passage_words - rules.min_words + 1)
     firsts, ends = lines[np.diff(breaks) < rules.shingle_words].T
     shingles[firsts] = _phrase_hashes(words, firsts, ends)
     bands = _band_keys(rules, shingles, lines)
 
-    owners = np.searchsorted(words.offsets, probes, "right") - 1
-    inside = probes + rules.min_words <= words.offsets[owners + 1]
-    probes, owners = probes[inside], owners[inside]
-    hashes = _phrase_hashes(words, probes, probes + rules.min_words)
-    marks = (mix(mix(shard["doc_order"].to_numpy()) + mix(shard["text_hash"].to_numpy()) * GOLDEN) >> 40) + 1
-    weights = np.zeros(len(probes), np.uint64)
-    once = np.unique(hashes + mix(owners), return_index=True)[1]
-    weights[once] = marks[owners[once]]
-
     keys, weights = np.concatenate([bands.ravel(), hashes]), np.concatenate([np.ones(bands.size, np.uint64), weights])
-    return Occurrences(keys, weights, (shard, texts, words, shingles, lines, bands, probes, owners, marks))
+    return Occurrences(keys, weights, (shard, texts, words, shingles, lines, bands, probes))
 
 
-def _colliding_paragraphs(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
-    """The lines that share a band with another, and the stretches of probes that the same documents share."""
-    shard, texts, words, shingles, lines, bands, probes, probe_owners, marks = context
+def _lines_and_excerpts(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
+    """The lines that share a band with another, and the ``text`` of the runs of windows whose probes are all shared."""
+    shard, texts, words, shingles, lines, bands, probes = context
     band_totals, probe_totals = np.split(totals, [bands.size])
     lines = lines[(band_totals.reshape(bands.shape) > 1).any(axis=1)]
-    firsts, lengths = runs(probe_owners, probe_totals)
-    shared = probe_totals[firsts] > marks[probe_owners[firsts]]
-    stretches = np.column_stack([probes[firsts], probes[firsts + lengths - 1] + rules.min_words])[shared]
 
-    paragraphs = np.concatenate([lines, stretches])
+    n_unshared = offsets_of(np.bincount(probes[probe_totals == 1], minlength=len(shingles)))
+    windows = _windows(rules, words)
+    windows = windows[n_unshared[windows + rules.min_words - rules.probe_words + 1] == n_unshared[windows]]
+    firsts, lengths = runs(windows - np.arange(len(windows)))
+    excerpts = _covered(rules, windows[firsts], lengths)
+    contents = texts.spans(words.starts[excerpts[:, 0]], words.ends[excerpts[:, 1] - 1])
+
+    zeros = np.zeros(len(shard), np.int32)
+    origins = {"start": zeros, "first_word": zeros, "doc_words": words.counts.astype(np.int32)}
+    locate = partial(_locate, pa.table({name: shard[name] for name in DOC_KEY} | origins), texts, words)
+    parts = [
+        pa.table(locate(lines, is_line=True) | _sign(rules, shingles, lines)),
+        pa.table(locate(excerpts, is_line=False) | {"text": contents.to_arrow()}),
+    ]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _find_windows(rules: _Rules, excerpts: pa.Table) -> Occurrences:
+    """The hash of every window of ``min_words``, followed by that of every step from one window to the next."""
+    texts = Texts.of(excerpts["text"])
+    words = Words.of(texts)
+    windows = _windows(rules, words)
+    hashes = words.ngrams(rules.min_words)[windows]
+    steps = np.flatnonzero(np.diff(windows) == 1)
+    keys = np.concatenate([hashes, mix(hashes[steps] * GOLDEN + hashes[steps + 1])])
+    return Occurrences(keys, 1, (excerpts, texts, words, windows, hashes, steps))
+
+
+def _stretches(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
+    """The runs of repeated windows that only ever occur together, and so have the same ends wherever they stand.
+
+    A run under ``passage_words`` is mostly its overlap with its neighbours. Likeness would chain it to them and on into
+    text that no earlier document has, so its one token is its first window, which links it to its equals alone.
+    """
+    excerpts, texts, words, windows, hashes, steps = context
+    counts, step_counts = np.split(totals, [len(windows)])
+    opens = np.ones(len(windows), bool)
+    opens[steps + 1] = (step_counts != counts[steps]) | (step_counts != counts[steps + 1])
+    firsts, lengths = runs(np.cumsum(opens))
+    # Periodic text is the same run again and again, which makes one stretch.
+    leaders, turns = runs(hashes[firsts], windows[firsts] - firsts)
+    firsts, lengths = firsts[leaders], lengths[leaders]
+    stretches = _covered(rules, windows[firsts], lengths * turns)
+
+    repeated, is_long = counts[firsts] > 1, lengths + rules.min_words > rules.passage_words
+    long, short = stretches[repeated & is_long], stretches[repeated & ~is_long]
+    names = list_array(hashes[firsts[repeated & ~is_long]], np.arange(len(short)), len(short))
+    locate = partial(_locate, excerpts, texts, words, is_line=False)
+    parts = [
+        pa.table(locate(long) | _sign(rules, words.ngrams(rules.shingle_words), long)),
+        pa.table(locate(short) | {"tokens": names, "signatures": names}),
+    ]
+    return pa.concat_tables(parts)
+
+
+def _windows(rules: _Rules, words: Words) -> np.ndarray:
+    return ranges(words.offsets[:-1], np.maximum(words.counts - rules.min_words + 1, 0))
+
+
+def _covered(rules: _Rules, firsts: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    return np.column_stack([firsts, firsts + n_windows + rules.min_words - 1])
+
+
+def _locate(origins: pa.Table, texts: Texts, words: Words, paragraphs: np.ndarray, is_line: bool) -> dict:
+    """Where ranges of words lie in their documents. ``origins`` says where each of the texts begins in its own."""
+    firsts, ends = paragraphs.T
+    owners = np.searchsorted(words.offsets, firsts, "right") - 1
+    byte_shift = origins["start"].to_numpy()[owners] - texts.offsets[owners]
+    word_shift = origins["first_word"].to_numpy()[owners] - words.offsets[owners]
+    return {name: origins[name].take(owners) for name in DOC_KEY} | {
+        "start": (words.starts[firsts] + byte_shift).astype(np.int32),
+        "end": (words.ends[ends - 1] + byte_shift).astype(np.int32),
+        "first_word": (firsts + word_shift).astype(np.int32),
+        "end_word": (ends + word_shift).astype(np.int32),
+        "doc_words": origins["doc_words"].take(owners),
+        "is_line": np.full(len(paragraphs), is_line),
+    }
+
+
+def _sign(rules: _Rules, shingles: np.ndarray, paragraphs: np.ndarray) -> dict:
     firsts, ends = paragraphs.T
     counts = np.maximum(ends - firsts - rules.shingle_words + 1, 1)
     token_owners, tokens = sorted_sets(owners_of(counts), shingles[ranges(firsts, counts)])
     band_owners = np.repeat(np.arange(len(paragraphs)), rules.banding.bands)
-    owners = np.searchsorted(words.offsets, firsts, "right") - 1
-    columns = {
-        "start": (words.starts[firsts] - texts.offsets[owners]).astype(np.int32),
-        "end": (words.ends[ends - 1] - texts.offsets[owners]).astype(np.int32),
-        "first_word": (firsts - words.offsets[owners]).astype(np.int32),
-        "end_word": (ends - words.offsets[owners]).astype(np.int32),
-        "doc_words": words.counts[owners].astype(np.int32),
-        "is_line": np.arange(len(paragraphs)) < len(lines),
+    return {
         "tokens": list_array(tokens, token_owners, len(paragraphs)),
         "signatures": list_array(_band_keys(rules, shingles, paragraphs).ravel(), band_owners, len(paragraphs)),
     }
-    return pa.table({name: shard[name].take(owners) for name in DOC_KEY} | columns)
 
 
 def _band_keys(rules: _Rules, shingles: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def test_the_tuned_bands_reach_their_recall():
 
 def test_later_members_of_a_component_go_even_if_only_a_chain_links_them(left):
     assert similarity(PARAGRAPH, NEARER_TO_THAT) < 0.8 <= similarity(NEAR, NEARER_TO_THAT)
-    assert [left[number] for number in (2, 3, None)] == ["Title\n\n", "", ""]
+    assert [left[number] for number in (2, 3, None)] == ["Title\n", "", ""]
 
 
 def test_first_occurrences_short_lines_and_dissimilar_paragraphs_stay(left):
@@ -67,12 +67,33 @@ def test_first_occurrences_short_lines_and_dissimilar_paragraphs_stay(left):
 
 
 def test_a_passage_inside_other_text_is_cut_and_the_text_around_it_stays(left):
-    middle = " ".join(PASSAGE.split()[18:32])
     for number in range(10, 40):
         words = TEXTS[number].split()
-        assert middle not in left[number]
-        assert left[number].split()[:40] == words[:40] and left[number].split()[-40:] == words[-40:]
-    assert len(left[9].split()) <= 18
+        assert left[number].split() == words[:40] + words[-40:]
+    assert left[9] == ""
+
+
+def test_exactly_the_windows_of_earlier_documents_go(spark):
+    dice = random.Random(7)
+    source = prose(dice, 1500).split()
+
+    def quote(n_words: int) -> str:
+        first = dice.randrange(len(source) - n_words)
+        return " ".join(source[first : first + n_words])
+
+    passages = [" ".join(source[:700])]
+    passages += [f"{quote(n_words)} {prose(dice, 3)} {quote(n_words)}" for n_words in range(30, 70)]
+    passages += [" ".join(source[first : first + 33]) for first in range(660, 730)]
+    passages += ["kalo " * 40, "kalo " * 90, "mi ren tus " * 30, "ren tus mi " * 12]
+    texts = [f"{prose(dice, 200)} {passage} {prose(dice, 200)}" for passage in passages]
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        windows = [tuple(words[at : at + 32]) for at in range(len(words) - 31)]
+        gone = {at + ahead for at, window in enumerate(windows) if window in seen for ahead in range(32)}
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+        seen.update(windows)
+    cut = remove_repeated_paragraphs(documents(spark, enumerate(texts)))
+    assert [text.split() for _, text in values(cut, "doc_id", "text")] == expected
 
 
 def test_every_row_comes_back_with_its_counts(cut):
