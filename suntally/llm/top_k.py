@@ -40,19 +40,19 @@ def top_k(
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
     Ranks count from 1, and ties go to the lower id. A term that a vector lacks weighs 0, so an empty vector scores 0
-    with every other. With ``exclude_self``, no query meets the row of its own id. Rows with a null anywhere or with
-    lists of unequal length take no part, and of rows with one id only one does, chosen by its content. Scores are
-    exact, and stop at the ends of the long range.
+    with every other. With ``exclude_self``, no query meets a row of its own id. Rows with a null anywhere or with lists
+    of unequal length take no part. Every other row does, even if it repeats an id or a whole row, and the queries of
+    one id share a ranking. Scores are exact, and stop at the ends of the long range.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, corpus = (_one_per_id(_complete_rows(rows)) for rows in (queries, corpus))
+    queries, corpus = (_with_copies(_complete_rows(rows)) for rows in (queries, corpus))
     query_blocks = queries.count() // block_rows + 1
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     corpus_blocks = max(corpus.count() // block_rows + 1, -(-cores // query_blocks))
 
     def in_grid(rows: DataFrame, own_blocks: int, own_step: int, other_blocks: int, other_step: int) -> GroupedData:
-        first = F.pmod(F.xxhash64("id"), F.lit(own_blocks)) * own_step
+        first = F.pmod(F.xxhash64("id", "terms", "weights"), F.lit(own_blocks)) * own_step
         cells = F.sequence(first, first + (other_blocks - 1) * other_step, F.lit(other_step).cast("long"))
         dealt = rows.withColumn("cell", F.explode(cells))
         dealt = dealt.withColumn("task", F.pmod("cell", F.lit(corpus_blocks)).cast("int"))
@@ -74,10 +74,9 @@ def _complete_rows(rows: DataFrame) -> DataFrame:
     return typed.where((F.size("terms") == F.size("weights")) & (present == 2 * F.size("terms")))
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    """Blocks are cut by id, so an id's rows are reduced before they are shuffled and cannot overfill a block."""
-    chosen = F.min_by(F.struct("terms", "weights"), F.xxhash64("terms", "weights"))
-    return rows.groupBy("id").agg(chosen.alias("vector")).select("id", "vector.*")
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Equal rows would share a block and could overfill it, so they travel as one with their number."""
+    return rows.groupBy("id", "terms", "weights").agg(F.count("*").alias("copies"))
 
 
 def _search_block(queries: pa.Table, corpus: pa.Table, k: int, exclude_self: bool) -> pa.Table:
@@ -85,7 +84,7 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, exclude_self: boo
     if len(queries) and len(corpus):
         queries, corpus = queries.sort_by("id"), corpus.sort_by("id")
         ids, dtype = corpus["id"].to_numpy(), _score_type(queries, corpus)
-        index = _postings(corpus, dtype)
+        index, copies = _postings(corpus, dtype), corpus["copies"].to_numpy()
         tile_rows = max(1, SCORES_PER_TILE // len(corpus))
         for first in range(0, len(queries), tile_rows):
             tile = queries.slice(first, tile_rows)
@@ -97,10 +96,12 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, exclude_self: boo
                     scores[asking[:, None] if both_sparse else asking, holding] += query_weights[:, None] * weights
             if dtype is object:
                 scores = np.clip(scores, LONGS.min, LONGS.max).astype(np.int64)
-            rows, columns = _best_columns(scores, k + exclude_self)
-            found.append(np.stack([tile["id"].to_numpy()[rows], ids[columns], scores[rows, columns]]))
-    hits = np.concatenate(found, axis=1)
-    return pa.table(list(hits[:, hits[0] != hits[1]] if exclude_self else hits), ["query_id", "id", "score"])
+            query_ids = tile["id"].to_numpy()
+            rows, columns = _best_columns(scores, k, (query_ids[:, None] == ids) & exclude_self)
+            n_pairs = np.minimum(tile["copies"].to_numpy()[rows], k) * np.minimum(copies[columns], k)
+            hits = np.stack([query_ids[rows], ids[columns], scores[rows, columns]])
+            found.append(np.repeat(hits, np.minimum(n_pairs, k), axis=1))
+    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
 
 
 def _score_type(queries: pa.Table, corpus: pa.Table) -> type:
@@ -130,10 +131,11 @@ def _postings(vectors: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray | sl
     return postings
 
 
-def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of the ``k`` highest scores of each row, taking equal scores from the left."""
+def _best_columns(scores: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the ``k`` highest scores of each row that are not barred, taking equal scores from the left."""
     k = min(k, scores.shape[1])
-    rows, columns = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    scores = np.where(barred, np.iinfo(scores.dtype).min, scores)
+    rows, columns = np.nonzero((scores >= np.partition(scores, -k, axis=1)[:, -k, None]) & ~barred)
     order = np.lexsort((columns, ~scores[rows, columns], rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return rows[best], columns[best]

@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def test_odd_rows_and_scores_beyond_the_range_of_a_long(spark):
     rows += [(None, [0], [1], None), (4, None, None, None), (5, [0], [None], None), (6, [0, 1], [1], None)]
     corpus = spark.createDataFrame(rows, VECTORS)
     found = top_k(corpus.where("id = 1"), corpus, 10)
-    assert values(found, "rank", "id", "score") == [(1, 1, 2**63 - 1), (2, 2, 3 * 2**40), (3, 3, 0)]
+    hits = [(1, 2**63 - 1)] * 4 + [(2, 3 * 2**40)] * 2 + [(3, 0)] * 2
+    assert values(found, "rank", "id", "score") == [(rank, *hit) for rank, hit in enumerate(hits, 1)]
 
 
 def test_an_id_that_most_rows_share_does_not_overfill_a_block(spark, monkeypatch):
@@ -53,7 +56,18 @@ def test_an_id_that_most_rows_share_does_not_overfill_a_block(spark, monkeypatch
     vector = {"terms": F.array(F.lit(0)), "weights": F.array(F.col("id") + 1)}
     corpus = spark.range(5000).withColumns(vector).withColumn("id", F.least("id", F.lit(99)))
     found = top_k(corpus.where("id >= 98"), corpus, 2, block_rows=50)
-    assert values(found, "query_id", "rank", "id") == [(98, 1, 99), (98, 2, 98), (99, 1, 99), (99, 2, 98)]
+    expected = [(98, 1, 99, 99 * 5000), (98, 2, 99, 99 * 4999), (99, 1, 99, 5000 * 5000), (99, 2, 99, 5000 * 4999)]
+    assert values(found, *found.columns) == expected
+
+
+def test_rows_that_share_an_id_are_all_scored(spark, tmp_path):
+    dice = random.Random(15)
+    ids = [0] * 200 + [dice.choice([1, 2, 3, 50, 100]) for _ in range(100)] + list(range(150, 1000, 50))
+    rows = [{"vec_id": number, "embedding": [dice.uniform(-1, 1) for _ in range(4)]} for number in ids]
+    pq.write_table(pa.Table.from_pylist(rows + rows[::4]), tmp_path / "embeddings.parquet")
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
+    folder = str(tmp_path)
+    assert_same_rows(queries.nearest_vectors(spark, folder), from_sql(statements.NEAREST_VECTORS, folder))
 
 
 def test_quantizing_rounds_down_and_leaves_out_broken_vectors(spark):
