@@ -30,6 +30,7 @@ CHUNK_BYTES = ROW_OVERHEAD_BYTES << OWNER_BITS
 GRAMS_PER_TASK = 1_000_000
 GRAMS_PER_STEP = 1024
 CELLS_PER_SLICE = 2**17
+MIN_TABLE_BITS = 21
 
 COUNT_PRIOR = np.float32(0.2)
 CONFIDENCE_LEVELS = 5
@@ -60,7 +61,7 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The counters are broadcast; ``table_bits`` fixes their size whatever the corpus."""
+    """The counters are broadcast; an order has up to ``2 ** table_bits`` pairs of them."""
 
     counters: Broadcast
     table_bits: int
@@ -87,16 +88,24 @@ class ContextMixingModel:
         return scored.withColumn("bits_per_byte", F.col("bits") / (F.octet_length(whole_text()) + 1))
 
 
-def fit_context_mixing(docs: DataFrame, *, table_bits: int = 21) -> ContextMixingModel:
+def fit_context_mixing(
+    docs: DataFrame, *, table_bits: int | None = None, max_table_bytes: int = 128 * 2**20
+) -> ContextMixingModel:
     """Learn from every byte of every row; a null text is an empty one. Without rows, each byte costs 8 bits.
 
     The grams are dealt into shares by context. Every share adds to the counters and then trains a mixer of its own, and
     the mixers are averaged (McDonald, Hall and Mann, 2010). The model does not depend on how the input is partitioned.
-    An order has up to ``2 ** table_bits`` pairs of counters, which come to 45 MB in all by default.
+
+    An order has up to ``2 ** table_bits`` pairs of counters. Unless it is given, ``table_bits`` grows until the highest
+    order has a pair for each bit of each distinct gram, or until the counters, which every worker holds, would exceed
+    ``max_table_bytes``. From there on ever more contexts share a pair.
     """
     counted = docs.select(whole_text().alias("text")).mapInArrow(_count_grams, "gram BIGINT, count BIGINT")
     grams = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
-    n_shares = grams.count() // GRAMS_PER_TASK + 1
+    n_grams = grams.count()
+    if table_bits is None:
+        table_bits = _table_bits_for(n_grams, max_table_bytes)
+    n_shares = n_grams // GRAMS_PER_TASK + 1
     share = F.pmod(F.xxhash64(F.shiftright("gram", 8)), F.lit(n_shares)).cast("int")
     shares = grams.withColumn("share", share).repartitionById(n_shares, "share").groupBy("share")
 
@@ -174,7 +183,16 @@ def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _table_offsets(table_bits: int) -> np.ndarray:
-    return offsets_of(1 << np.minimum(14 + 2 * np.arange(1, ORDERS + 1), table_bits))
+    order_bits = max(14, table_bits - 2 * ORDERS) + 2 * np.arange(1, ORDERS + 1)
+    return offsets_of(1 << np.minimum(order_bits, table_bits))
+
+
+def _table_bits_for(n_grams: int, max_bytes: int) -> int:
+    wanted = max(MIN_TABLE_BITS, (8 * n_grams - 1).bit_length())
+    for table_bits in range(wanted, 3, -1):
+        if 2 * _table_offsets(table_bits)[-1] * np.dtype(np.float32).itemsize <= max_bytes:
+            return table_bits
+    raise ValueError(f"{max_bytes} bytes cannot hold the counters")
 
 
 def _slots(grams: np.ndarray, table_bits: int) -> np.ndarray:
@@ -198,17 +216,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tally_bits(table_bits: int, rows: pa.Table) -> pa.Table:
     """What a share of the grams adds to the counters, slice by slice."""
-    tally = np.zeros(2 * _table_offsets(table_bits)[-1], np.int64)
+    dtype = np.uint32 if 8 * rows["count"].to_numpy().sum() < 2**32 else np.int64
+    tally = np.zeros(2 * _table_offsets(table_bits)[-1], dtype)
     for batch in rows.to_batches(GRAMS_PER_STEP):
         grams = batch["gram"].to_numpy()
         cells = 2 * _slots(grams, table_bits) + _bit_paths(grams)[1]
-        np.add.at(tally, cells.ravel(), np.tile(batch["count"].to_numpy(), 8 * ORDERS))
+        np.add.at(tally, cells.ravel(), np.tile(batch["count"].to_numpy().astype(dtype), 8 * ORDERS))
     slices = np.split(tally, np.arange(CELLS_PER_SLICE, len(tally), CELLS_PER_SLICE))
     return pa.table(
         {
             "slice": np.arange(len(slices), dtype=np.int32),
             "cells": [np.flatnonzero(counts).astype(np.int32).tobytes() for counts in slices],
-            "counts": [counts[counts > 0].tobytes() for counts in slices],
+            "counts": [counts[counts > 0].astype(np.int64).tobytes() for counts in slices],
         }
     )
 

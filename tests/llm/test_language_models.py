@@ -59,6 +59,16 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert np.array_equal(again.mixer.weights, model.mixer.weights)
 
 
+def test_the_counters_grow_with_the_distinct_grams_up_to_their_bound(spark):
+    dice = random.Random(12)
+    # Made-up noise, in which nearly every gram is new.
+    docs = documents(spark, [(number, dice.randbytes(5000).hex()) for number in range(30)])
+    grown, bounded = fit_context_mixing(docs), fit_context_mixing(docs, max_table_bytes=2**24)
+    assert (grown.table_bits, bounded.table_bits) == (22, 19)
+    assert bounded.counters.value.nbytes <= 2**24 < grown.counters.value.nbytes
+    assert grown.counters.value.sum(dtype=float) == bounded.counters.value.sum(dtype=float) == 5 * 8 * 30 * 10_001
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     untrained = fit_context_mixing(nothing, table_bits=16)
