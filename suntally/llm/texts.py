@@ -70,8 +70,7 @@ class Words:
     @classmethod
     def of(cls, texts: Texts) -> "Words":
         """The matches of ``WORD_PATTERN``, with A-Z in lower case."""
-        data = texts.data
-        return cls.where(texts.lower_ascii(), (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09))
+        return cls.where(texts.lower_ascii(), outside_white_space(texts.data))
 
     @classmethod
     def where(cls, texts: Texts, in_word: np.ndarray) -> "Words":
@@ -101,6 +100,11 @@ class Words:
         return owners_of(counts), self.ngrams(width)[ranges(self.offsets[:-1], counts)]
 
 
+def outside_white_space(data: np.ndarray) -> np.ndarray:
+    """True for the bytes that ``WORD_PATTERN`` matches."""
+    return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of whole rows that are small enough for arrays with an element per byte."""
     return bounded_slices(pc.binary_length(column).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, limit)
