@@ -14,6 +14,8 @@ from suntally.llm.context_mixing import fit_context_mixing
 from suntally.llm.frames import with_fields
 from suntally.llm.jaccard_join import jaccard_components
 from suntally.llm.language_id import fit_language_id
+from suntally.llm.license_rules import PHRASE
+from suntally.llm.licenses import scan_licenses
 from suntally.llm.packing import bucket_batches, word_tokens
 from suntally.llm.paragraph_dedup import remove_repeated_paragraphs
 from suntally.llm.suffix_dedup import remove_repeated_substrings
@@ -111,3 +113,20 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_repeated", "n_removed", F.size("removed_spans").cast("long").alias("n_spans"), "text"
     )
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and as their base the places of the stock phrases, suppressed or not."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("license_matches", lambda match: match["kind"] == PHRASE.name)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base["label"], "licenses")), ",").alias("labels"),
+        F.col("license_score").alias("score"),
+        "license_terms",
+    )
