@@ -54,9 +54,9 @@ def site_of_file(file_name: Column | str) -> Column:
     return F.translate(F.substring_index(file_name, "_", 1), "-", "_")
 
 
-def month_of_file(file_name: Column | str) -> Column:
-    """The month of a workbook whose name ends like ``03.2024.xlsx``."""
-    return parse_date(F.regexp_extract(file_name, r"(\d{2}\.\d{4})\.xlsx\z", 1), "MM.yyyy")
+def month_of_file(file_name: Column | str, ending: str = "xlsx") -> Column:
+    """The month of a file whose name ends like ``03.2024.xlsx``; ``ending`` is a pattern."""
+    return parse_date(F.regexp_extract(file_name, rf"(\d{{2}}\.\d{{4}})\.{ending}\z", 1), "MM.yyyy")
 
 
 def month_of_folder(folder: Column | str, rest: str = "") -> Column:

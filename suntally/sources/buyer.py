@@ -28,8 +28,10 @@ DATE_COLUMN = 2
 def ingest_buyer_forecast(workbooks: DataFrame, sites: DataFrame) -> Parsed:
     """``forecast_kwh`` per plant, ``scenario`` and hour, from the latest readable workbook of each plant and month."""
     named = workbooks.withColumns({"site": site_of_file("file_name"), "month_start": month_of_folder("folder")})
-    matched = match_sites(named.dropna(subset=["cells", "month_start"]), sites)
-    days = _day_rows(latest_per_key(matched.rows, SITE_MONTH, DELIVERY_ORDER))
+    readable = named.where(F.col("piece_no") == 0).dropna(subset=["cells", "month_start"]).drop("cells")
+    matched = match_sites(readable, sites)
+    latest = latest_per_key(matched.rows, SITE_MONTH, DELIVERY_ORDER).select("file_id", *SITE_MONTH)
+    days = _day_rows(workbooks.select("file_id", "cells").join(latest, "file_id"))
 
     in_month = clock.month_of("local_date").eqNullSafe(F.col("month_start"))
     fits = F.col("n_hours") == F.col("expected_hours")

@@ -1,32 +1,39 @@
 """Folders of real files as rows of the inbox and of the supplier archive."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from suntally.sinks import folders
-from suntally.sources import price_sheets, tariff_sheets
-from suntally.sources.workbooks import decode_workbooks
 
 TEXT_ENDINGS = r"(?i)\.(csv|txt|json)\z"
 WORKBOOK_ENDING = r"(?i)\.xlsx\z"
-PRICE_FOLDERS = (*price_sheets.FOLDERS, tariff_sheets.FOLDER)
-
-# Workbooks store a date as the number of days since this one.
-SERIAL_DAY_ZERO = "1899-12-30"
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its ``content``. The same path at a new time is a new delivery, with a new id."""
+    """Every file below ``root`` with its ``content``. The same path at a new time is a new delivery, with a new id.
+
+    Spark's scan skips empty files; see ``empty_files``.
+    """
     root = folders.qualified(spark, root)
-    below_root = _below(root, F.col("path"))
-    return _scan(spark, root).select(
-        F.shiftrightunsigned(F.xxhash64(below_root, "modificationTime"), 1).alias("file_id"),
-        *_folder_and_name(below_root),
-        F.col("modificationTime").alias("modified_utc"),
-        "content",
-    )
+    return _deliveries(_scan(spark, root), root)
+
+
+def stream_files(spark: SparkSession, reader: DataStreamReader, root: str) -> DataFrame:
+    """``list_files`` as a stream, in which each path comes up once, when it is first seen."""
+    root = folders.qualified(spark, root)
+    files = reader.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
+    return _deliveries(files, root)
+
+
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files without a byte, in the layout of ``list_files``. Only their paths are known, so their time is 0."""
+    root = folders.qualified(spark, root)
+    files = _scan(spark, root)
+    skipped = _listed_paths(files).subtract(files.select(_plain(F.col("path"))))
+    unknown = {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+    return _deliveries(skipped.withColumns(unknown), root)
 
 
 def not_yet_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
@@ -36,13 +43,13 @@ def not_yet_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def as_landed_files(files: DataFrame) -> DataFrame:
-    """Listed files in the layout of ``landed_files``: text as ``body``, a workbook as both ``sheets`` and ``xlsx``."""
+    """Listed files in the layout of ``landed_files``: text as ``body`` and a workbook as ``xlsx``."""
     name = F.col("file_name")
-    body, xlsx = F.when(name.rlike(TEXT_ENDINGS), _text()), F.when(name.rlike(WORKBOOK_ENDING), F.col("content"))
-    typed = files.withColumns({"body": body, "xlsx": xlsx})
-    sheets = _sheets(decode_workbooks(typed))
-    return typed.join(sheets, "file_id", "left").select(
-        "file_id", "folder", "file_name", "modified_utc", "body", "sheets", "xlsx"
+    return files.select(
+        *("file_id", "folder", "file_name", "modified_utc"),
+        F.when(name.rlike(TEXT_ENDINGS), _text()).alias("body"),
+        F.lit(None).cast("ARRAY<STRUCT<sheet: STRING, grid: ARRAY<ARRAY<STRING>>>>").alias("sheets"),
+        F.when(name.rlike(WORKBOOK_ENDING), F.col("content")).alias("xlsx"),
     )
 
 
@@ -53,9 +60,8 @@ def as_vintages(logbook: DataFrame, archive_dir: str) -> DataFrame:
     """
     root = folders.qualified(logbook.sparkSession, archive_dir)
     files, key = _scan(logbook.sparkSession, root), ["supplier", "file_name"]
-    bodies = files.select(*_folder_and_name(_below(root, F.col("path"))), _text()).toDF(*key, "text")
-    paths = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = folders.listing(files).select(*_folder_and_name(_below(root, paths)), F.lit("")).toDF(*key, "if_empty")
+    bodies = files.select(*_folder_and_name(_below(root)), _text()).toDF(*key, "text")
+    listed = _listed_paths(files).select(*_folder_and_name(_below(root)), F.lit("")).toDF(*key, "if_empty")
     found = logbook.join(bodies, key, "left").join(listed, key, "left")
     return found.select(*logbook.columns, F.coalesce("text", "if_empty").alias("body"))
 
@@ -64,48 +70,30 @@ def _scan(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
 
 
-def _below(root: str, path: Column) -> Column:
-    return F.substr(F.replace(path, F.lit(":///"), F.lit(":/")), F.lit(len(root) + 2))
-
+def _deliveries(files: DataFrame, root: str) -> DataFrame:
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64(_below(root), "modificationTime"), 1).alias("file_id"),
+        *_folder_and_name(_below(root)),
+        F.col("modificationTime").alias("modified_utc"),
+        "content",
+    )
 
-def _folder_and_name(path: Column) -> tuple[Column, Column]:
-    return F.regexp_extract(path, r"^(.*)/", 1).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    return folders.listing(files).select(_plain(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).alias("path"))
 
-def _text() -> Column:
-    return F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\N{BYTE ORDER MARK}", "")
 
+def _plain(path: Column) -> Column:
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
 
-def _sheets(workbooks: DataFrame) -> DataFrame:
-    """Each workbook's cells as grids of text, with numbers in plain notation and dates as yyyy-MM-dd."""
-    number = F.col("number_value")
-    plain = F.regexp_replace(_within_reader_precision(number).cast("string"), r"\.?0*\z", "")
-    day = F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), number.try_cast("int")).cast("string")
-    text = F.coalesce("text_value", F.when(F.col("is_date"), day), plain)
-    sheet = ["file_id", "sheet_no", "sheet"]
-    return (
-        workbooks.select("file_id", "folder", F.inline("cells"))
-        .groupBy(*sheet, "row_no")
-        .agg(_in_position("col_no", text).alias("row"))
-        .groupBy(*sheet)
-        .agg(_in_position("row_no", F.col("row")).alias("grid"))
-        .groupBy("file_id")
-        .agg(_in_position("sheet_no", F.struct("sheet", "grid")).alias("sheets"))
-    )
 
+def _below(root: str) -> Column:
+    return F.substr(_plain(F.col("path")), F.lit(len(root) + 2))
 
-def _within_reader_precision(number: Column) -> Column:
-    """A cell with no more decimals than its folder's reader accepts: a price is rounded to 2, anything else cut to 3.
 
-    Rounding to 9 decimals first takes off the noise of binary fractions.
-    """
-    exact = number.try_cast("decimal(30,9)")
-    cut = exact - exact % F.lit(Decimal("0.001"))
-    return F.when(F.col("folder").isin(*PRICE_FOLDERS), F.bround(exact, 2)).otherwise(cut).cast("decimal(30,3)")
+def _folder_and_name(path: Column) -> tuple[Column, Column]:
+    return F.regexp_extract(path, r"^(.*)/", 1).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")
 
 
-def _in_position(number: str, value: Column) -> Column:
-    """Aggregate values into an array at their positions, counted from 1, with nulls in the gaps."""
-    found = F.map_from_entries(F.collect_list(F.struct(number, value)))
-    positions = F.sequence(F.lit(1), F.max(number))
-    return F.transform(F.array(found), lambda values: F.transform(positions, lambda at: values[at]))[0]
+def _text() -> Column:
+    return F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\N{BYTE ORDER MARK}", "")

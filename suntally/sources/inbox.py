@@ -24,6 +24,10 @@ def below_folder(files: DataFrame, parent: str) -> DataFrame:
     return files.where(F.col("folder").startswith(f"{parent}/"))
 
 
+def without_content(files: DataFrame) -> DataFrame:
+    return files.drop("body", "sheets", "xlsx")
+
+
 def numbered(rows: DataFrame, items: Column | str, number: str, item: str, unless: Column | None = None) -> DataFrame:
     """One row per element of an array, with its position counted from 1.
 
@@ -40,12 +44,6 @@ def body_lines(files: DataFrame, unless: Column | None = None) -> DataFrame:
     return numbered(files, split_lines("body"), "line_no", "line", unless).drop("body")
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
-    """Replace ``sheets`` by one row per ``sheet_no``, ``sheet`` and ``row_no``, with its ``cells``."""
-    sheets = numbered(files, "sheets", "sheet_no", "tab").withColumn("sheet", F.col("tab.sheet"))
-    return numbered(sheets, "tab.grid", "row_no", "cells").drop("sheets", "tab")
-
-
 def cell(col_no: Column | int) -> Column:
     """A cell of a sheet row, counted from 1; null beyond the end of the row."""
     return F.get("cells", col_no - 1)

@@ -9,8 +9,10 @@ from suntally.functions.constants import lookup
 from suntally.functions.text import is_blank, leading_date, parse_whole_or_zero
 from suntally.session import spread
 from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, with_parsed
+from suntally.sources.sheets import as_quantity, sheet_rows
 
-REVISION_OF_FOLDER = {"metering_hub/v1": 1, "metering_hub/v2": 2, "metering_hub/v3": 3}
+FOLDER = "metering_hub"
+REVISION_OF_FOLDER = {f"{FOLDER}/v1": 1, f"{FOLDER}/v2": 2, f"{FOLDER}/v3": 3}
 LABEL_COLUMNS = 4
 CONSUMPTION_SUFFIX = "OUT"
 ROWS_PER_SHARE = 32
@@ -24,15 +26,10 @@ def ingest_metering_wide(files: DataFrame, keep: Keep = lazily) -> Parsed:
     per file, sent to each share and applied to the cells in place, so no shuffle ever carries a row per hour.
     ``inline(hours)`` gives the hourly table.
     """
-    grid = F.get("sheets", 0)["grid"]
-    workbooks = in_folder(files, *REVISION_OF_FOLDER).select(
-        "file_id",
-        "modified_utc",
-        lookup(REVISION_OF_FOLDER, "folder").alias("revision"),
-        grid.alias("grid"),
-        F.ceil(F.size(grid) / ROWS_PER_SHARE).alias("n_shares"),
-    )
-    sheet = numbered(workbooks, "grid", "row_no", "cells").drop("grid")
+    sheet = sheet_rows(in_folder(files, *REVISION_OF_FOLDER), as_quantity).where(F.col("sheet_no") == 1)
+    revision, n_shares = lookup(REVISION_OF_FOLDER, "folder"), F.ceil(F.col("last_row") / ROWS_PER_SHARE)
+    about_file = "file_id", "modified_utc", revision.alias("revision"), F.greatest(n_shares, F.lit(1)).alias("n_shares")
+    sheet = sheet.select(*about_file, "row_no", "cells")
     sheet = sheet.withColumn("zv_code", F.substring_index(cell(1), " ", 1))
     sheet = keep(sheet.withColumn("share", F.pmod(F.xxhash64("zv_code"), "n_shares")))
     columns = _hour_columns(sheet.where(F.col("row_no") == 1))

@@ -1,13 +1,20 @@
-"""The monthly price workbooks: day-ahead and intraday prices from the market, imbalance prices from the grid."""
+"""The monthly price workbooks: day-ahead and intraday prices from the market, imbalance prices from the grid.
 
-from pyspark.sql import DataFrame, Window
+Given a ``csv_delimiter``, the readers also take single sheets that were saved as CSV, in files that end like
+``03.2024.csv``. A market sheet has its tab's name, or ``dam`` or ``idm``, in the name of its file.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.findings import Keep, Parsed, finding, lazily, together
 from suntally.functions import clock
 from suntally.functions.constants import lookup
 from suntally.functions.text import ISO_DATE, is_blank, month_of_file, parse_date, parse_price
-from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, sheet_rows, with_parsed
+from suntally.operators.joins import stack
+from suntally.sources.csv_cells import csv_rows, is_csv
+from suntally.sources.inbox import align_by_position, cell, in_folder, numbered, with_parsed
+from suntally.sources.sheets import as_price, sheet_rows
 
 MARKET_FOLDER = "market_prices"
 IMBALANCE_FOLDER = "imbalance_prices"
@@ -19,9 +26,9 @@ HEADER_ROWS = 3
 COLUMNS = ["file_id", "modified_utc", "month_start", "market", "ts_utc", "price"]
 
 
-def ingest_market_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
+def ingest_market_prices(files: DataFrame, keep: Keep = lazily, csv_delimiter: str | None = None) -> Parsed:
     """``price`` per file, ``market`` and hour. A cell's place in the day-by-hour grid alone says which hour it is."""
-    body = _rows_below_header(files, MARKET_FOLDER)
+    body = _rows_below_header(files, MARKET_FOLDER, keep, csv_delimiter)
     days = (
         body.rows.withColumn("market", lookup(MARKET_OF_SHEET, "sheet"))
         .withColumn("local_date", F.date_add("month_start", F.col("row_no") - (HEADER_ROWS + 1)))
@@ -41,9 +48,9 @@ def ingest_market_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
     return Parsed(rows.select(*COLUMNS), together(body.findings, gaps))
 
 
-def ingest_imbalance_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
+def ingest_imbalance_prices(files: DataFrame, keep: Keep = lazily, csv_delimiter: str | None = None) -> Parsed:
     """``price`` per file and hour, as market ``imsp``. The sheet has a row per hour and dates only a day's first."""
-    body = _rows_below_header(files, IMBALANCE_FOLDER)
+    body = _rows_below_header(files, IMBALANCE_FOLDER, keep, csv_delimiter)
     down_the_sheet = Window.partitionBy("file_id").orderBy("row_no")
     date_text = F.last(F.when(~is_blank(cell(1)), cell(1)), ignorenulls=True).over(down_the_sheet)
     priced = (
@@ -56,15 +63,29 @@ def ingest_imbalance_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
     return Parsed(rows, together(body.findings, placed.findings))
 
 
-def ingest_prices(files: DataFrame, keep: Keep = lazily) -> Parsed:
+def ingest_prices(files: DataFrame, keep: Keep = lazily, csv_delimiter: str | None = None) -> Parsed:
     """All three prices from both kinds of workbook."""
-    market, imbalance = ingest_market_prices(files, keep), ingest_imbalance_prices(files, keep)
+    market, imbalance = (read(files, keep, csv_delimiter) for read in (ingest_market_prices, ingest_imbalance_prices))
     return Parsed(market.rows.unionByName(imbalance.rows), together(market.findings, imbalance.findings))
 
 
-def _rows_below_header(files: DataFrame, folder: str) -> Parsed:
-    dated = in_folder(files, folder).withColumn("month_start", month_of_file("file_name"))
-    has_month = F.col("month_start").isNotNull()
-    rows = sheet_rows(dated.where(has_month).select("file_id", "modified_utc", "month_start", "sheets"))
-    strays = finding(dated.where(~has_month), "unexpected file name", "file_name")
-    return Parsed(rows.where(F.col("row_no") > HEADER_ROWS), strays)
+def _rows_below_header(files: DataFrame, folder: str, keep: Keep, csv_delimiter: str | None) -> Parsed:
+    month = month_of_file("file_name")
+    if csv_delimiter is not None:
+        names_its_sheet = _sheet_of_csv().isNotNull() | (F.col("folder") == IMBALANCE_FOLDER)
+        month = F.coalesce(month, F.when(names_its_sheet, month_of_file("file_name", "(?i:csv)")))
+    named = in_folder(files, folder).withColumn("month_start", month)
+    dated = named.where(F.isnotnull("month_start"))
+    rows = sheet_rows(dated.where(~is_csv()), as_price)
+    findings = finding(named.where(F.isnull("month_start")), "unexpected file name", "file_name")
+    if csv_delimiter is not None:
+        saved = csv_rows(dated, csv_delimiter, keep)
+        rows = stack(rows, saved.rows.withColumns({"sheet_no": F.lit(1), "sheet": _sheet_of_csv()}))
+        findings = together(findings, saved.findings)
+    rows = rows.select("file_id", "modified_utc", "month_start", "sheet_no", "sheet", "row_no", "cells")
+    return Parsed(rows.where(F.col("row_no") > HEADER_ROWS), findings)
+
+
+def _sheet_of_csv() -> Column:
+    patterns = {sheet: rf"{sheet}|(?i)(?<![a-z]){market}(?![a-z])" for sheet, market in MARKET_OF_SHEET.items()}
+    return F.coalesce(*(F.when(F.col("file_name").rlike(pattern), sheet) for sheet, pattern in patterns.items()))

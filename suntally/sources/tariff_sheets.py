@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from suntally.findings import Keep, Parsed, finding, lazily, objection, sort_out, together
 from suntally.functions.clock import quarter_bounds
 from suntally.functions.text import parse_price
-from suntally.sources.inbox import cell, in_folder, sheet_rows
+from suntally.sources.inbox import cell, in_folder
 from suntally.sources.schemas import DELIVERY_ORDER
+from suntally.sources.sheets import as_price, sheet_rows
 
 FOLDER = "tariffs"
 FILE_PATTERN = r"^green_tariff_([1-4])_(\d{4})\.xlsx\z"
@@ -24,7 +25,7 @@ def ingest_tariffs(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> P
     quarters = workbooks.where(expected).withColumns({"valid_from": valid_from, "valid_to": valid_to})
 
     entries = (
-        sheet_rows(quarters)
+        sheet_rows(quarters, as_price)
         .where((F.col("sheet") == SHEET) & (F.col("row_no") > 1))
         .withColumns({"site": cell(1), "tariff": cell(2), "tariff_kop": parse_price(cell(2))})
         .join(sites.select("site_id", "site"), "site", "left")

@@ -20,7 +20,7 @@ def ingest_telemetry(files: DataFrame, keep: Keep = lazily) -> Parsed:
 
     The elements are parsed one by one, so that a stray number or string among them costs only itself.
     """
-    station_id, device_id = (F.regexp_extract("file_name", FILE_PATTERN, n).try_cast("long") for n in (1, 2))
+    station_id, device_id = polled_device("file_name")
     responses = with_parsed(
         spread(in_folder(files, FOLDER).select("file_id", "file_name", "body"), "file_id"),
         station_id=station_id,
@@ -41,6 +41,12 @@ def ingest_telemetry(files: DataFrame, keep: Keep = lazily) -> Parsed:
     return sort_out(records, F.coalesce("file_objection", untimed), columns, keep)
 
 
+def polled_device(file_name: str) -> list[Column]:
+    """The ``station_id`` and ``device_id`` that a response is about."""
+    groups = enumerate(("station_id", "device_id"), 1)
+    return [F.regexp_extract(file_name, FILE_PATTERN, group).try_cast("long").alias(name) for group, name in groups]
+
+
 def polled_day(file_name: str) -> Column:
     """The day that a response was asked for, as the integer yyyymmdd."""
     return F.regexp_extract(file_name, FILE_PATTERN, 3).try_cast("int")

@@ -11,6 +11,7 @@ from suntally.session import spread
 from suntally.sources.inbox import below_folder, body_lines, match_sites, with_parsed
 from suntally.sources.schemas import DELIVERY_ORDER
 
+FOLDER = "quarter_hour"
 LINE_SCHEMA = "start STRING, end STRING, power_kw STRING"
 NAME_PREFIX = "prognosis_"
 QUARTERS_PER_HOUR = 4
@@ -19,7 +20,7 @@ SERIES = ["site_id", "horizon", "month_start"]
 
 def ingest_vendor_quarter_hour(files: DataFrame, sites: DataFrame, keep: Keep = lazily) -> Parsed:
     """``forecast_kwh`` for every hour of each plant, horizon and month, from the latest file alone; 0 without lines."""
-    named = below_folder(files, "quarter_hour").withColumns(
+    named = below_folder(files, FOLDER).withColumns(
         {
             "month_start": month_of_folder("folder", rest="/[^/]+"),
             "horizon": F.substring_index("folder", "/", -1),

@@ -1,7 +1,8 @@
 """Binary ``.xlsx`` workbooks as a table of cells.
 
 Spark has no function that opens a zip archive, so this is the one place where Python runs on the executors. It only
-lists the cells; what they mean is worked out with DataFrame operations.
+lists the cells; what they mean is worked out with DataFrame operations. Sheets are unpacked and parsed a chunk at a
+time and leave in pieces, so a task holds the packed file, its shared texts and one piece, however many cells there are.
 """
 
 import io
@@ -10,17 +11,22 @@ import re
 import sys
 import zipfile
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain, islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from suntally.findings import Parsed, finding
 from suntally.session import spread
+from suntally.sources.inbox import without_content
 
 # Tasks carry the decoder with them, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +44,11 @@ CELLS_TYPE = pa.list_(
         }
     )
 )
+PIECE_SCHEMA = pa.schema({"piece_no": pa.int32(), "last_row": pa.int32(), "cells": CELLS_TYPE})
+CELLS_PER_PIECE = 20_000
+CHUNK_BYTES = 2**16
+MAX_ROWS = 10**7
+ADDRESS = re.compile(r"^([A-Z]{1,3})(\d{1,7})$")
 
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
@@ -53,11 +64,25 @@ DAMAGE = (
 )
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The files that have ``xlsx`` bytes, each with its non-empty ``cells``; null if the bytes are no workbook."""
-    files = files.where(F.col("xlsx").isNotNull()).select("file_id", "folder", "file_name", "modified_utc", "xlsx")
-    schema = files.drop("xlsx").withColumn("cells", F.lit(None).cast(from_arrow_type(CELLS_TYPE))).schema
-    return spread(files, "file_id").mapInArrow(_decode_batches, schema)
+def decode_workbooks(files: DataFrame, cells_per_piece: int = CELLS_PER_PIECE) -> DataFrame:
+    """The files that have ``xlsx`` bytes, as a row per ``piece_no`` with a bounded list of non-empty ``cells``.
+
+    ``last_row`` is the highest row number in the workbook. Bytes that are no workbook, wherever the damage lies, give
+    the one piece 0 with null cells.
+    """
+    about_file = without_content(files)
+    schema = StructType([*about_file.schema, *from_arrow_schema(PIECE_SCHEMA)])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, content in enumerate(batch.column("xlsx")):
+                about = batch.slice(index, 1).drop_columns("xlsx")
+                for piece in workbook_pieces(content.as_py(), cells_per_piece):
+                    columns = (pa.array([value], field.type) for value, field in zip(piece, PIECE_SCHEMA))
+                    yield pa.record_batch([*about.columns, *columns], names=schema.names)
+
+    binary = files.where(F.isnotnull("xlsx")).select(*about_file.columns, "xlsx")
+    return spread(binary, "file_id").mapInArrow(decode, schema)
 
 
 def ingest_workbook_cells(workbooks: DataFrame) -> Parsed:
@@ -66,43 +91,89 @@ def ingest_workbook_cells(workbooks: DataFrame) -> Parsed:
     return Parsed(workbooks.select("file_id", F.inline("cells")).drop("sheet_no", "is_date"), unreadable)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, content in enumerate(batch.column("xlsx")):
-            try:
-                cells = list(_workbook_cells(content.as_py()))
-            except DAMAGE:
-                cells = None
-            yield batch.slice(index, 1).drop_columns("xlsx").append_column("cells", pa.array([cells], CELLS_TYPE))
+def workbook_pieces(content: bytes, size: int) -> Iterator[tuple[int, int | None, list[tuple] | None]]:
+    """The pieces of one workbook. One that needs several is first read to its end, as a piece cannot be taken back."""
+    try:
+        cells = _workbook_cells(content)
+        first = list(islice(cells, size + 1))
+        last_row = max((row_no for _, _, row_no, *_ in chain(first, cells)), default=0)
+    except DAMAGE:
+        yield 0, None, None
+        return
+    if len(first) <= size:
+        yield 0, last_row, first
+        return
+    cells = _workbook_cells(content)
+    for piece_no, piece in enumerate(iter(lambda: list(islice(cells, size)), [])):
+        yield piece_no, last_row, piece
+
+
+class _SharedStrings:
+    """The workbook's table of texts, laid end to end, which takes a fraction of the memory of as many objects."""
+
+    def __init__(self, texts: Iterator[str]):
+        self.data, self.ends = bytearray(), array("q", [0])
+        for text in texts:
+            self.data += text.encode()
+            self.ends.append(len(self.data))
+
+    def __getitem__(self, number: int) -> str:
+        if number < 0:
+            raise IndexError(number)
+        return self.data[self.ends[number] : self.ends[number + 1]].decode()
 
 
 def _workbook_cells(content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
-        def part(target: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")))
+        def part(target: str) -> IO[bytes]:
+            return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
-        def parts_of_type(kind: str) -> list[ElementTree.Element]:
-            return [part(link["Target"]) for link in links.values() if link["Type"].endswith(f"/{kind}")]
+        def parts_of_type(kind: str) -> Iterator[IO[bytes]]:
+            return (part(link["Target"]) for link in links.values() if link["Type"].endswith(f"/{kind}"))
 
-        links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
-        shared = [_text(item) for strings in parts_of_type("sharedStrings") for item in strings.iterfind("{*}si")]
-        date_styles = {style for styles in parts_of_type("styles") for style in _date_styles(styles)}
-        for sheet_no, tab in enumerate(part("workbook.xml").iterfind("{*}sheets/{*}sheet"), 1):
+        links = {link.attrib["Id"]: link.attrib for link in _pull(part("_rels/workbook.xml.rels"), "Relationship")}
+        shared = _SharedStrings(_text(item) for table in parts_of_type("sharedStrings") for item in _pull(table, "si"))
+        styles = (ElementTree.parse(table).getroot() for table in parts_of_type("styles"))
+        date_styles = set(chain.from_iterable(map(_date_styles, styles)))
+        for sheet_no, tab in enumerate(list(_pull(part("workbook.xml"), "sheet", inside="sheets")), 1):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
-            for cell in _sheet_cells(part(links[attributes["id"]]["Target"]), shared, date_styles):
+            rows = _pull(part(links[attributes["id"]]["Target"]), "row", inside="sheetData")
+            for cell in _sheet_cells(rows, shared, date_styles):
                 yield sheet_no, attributes["name"], *cell
 
 
-def _sheet_cells(sheet: ElementTree.Element, shared: list[str], date_styles: set[str]) -> Iterator[tuple]:
+def _pull(source: IO[bytes], name: str, inside: str | None = None) -> Iterator[ElementTree.Element]:
+    """The elements of a name just below the root, or below its child ``inside``, as the text is unpacked.
+
+    After each chunk, all children but the last are complete. They are handed out and taken off the tree.
+    """
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with source:
+        for chunk in chain(iter(lambda: source.read(CHUNK_BYTES), b""), [None]):
+            if chunk is None:
+                parser.close()
+            else:
+                parser.feed(chunk)
+            for parent in document.findall("*" if inside is None else f"*/{{*}}{inside}"):
+                complete = parent[: None if chunk is None else -1]
+                del parent[: len(complete)]
+                yield from (child for child in complete if child.tag.rpartition("}")[2] == name)
+
+
+def _sheet_cells(rows: Iterator[ElementTree.Element], shared: _SharedStrings, date_styles: set[str]) -> Iterator[tuple]:
     """A row or cell without an address follows the one before it."""
     row_no = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no, col_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.iterfind("{*}c"):
-            row_no, col_no = _position(cell.attrib["r"]) if "r" in cell.attrib else (row_no, col_no + 1)
-            kind = cell.get("t", "n")
-            value = "".join(map(_text, cell.iterfind("{*}is"))) if kind == "inlineStr" else cell.findtext("{*}v")
+    for row in rows:
+        row_no, col_no, namespace = int(row.get("r", row_no + 1)), 0, row.tag.removesuffix("row")
+        if not 0 <= row_no < MAX_ROWS:
+            raise ValueError(f"No sheet has a row {row_no}")
+        for cell in row.findall(f"{namespace}c"):
+            address, kind = cell.get("r"), cell.get("t", "n")
+            row_no, col_no = (row_no, col_no + 1) if address is None else _position(address)
+            is_inline = kind == "inlineStr"
+            value = "".join(map(_text, cell.findall(f"{namespace}is"))) if is_inline else cell.findtext(f"{namespace}v")
             if value and kind == "s":
                 value = shared[int(value)]
             if value and kind in ("n", "b"):
@@ -118,8 +189,11 @@ def _date_styles(styles: ElementTree.Element) -> Iterator[str]:
 
 
 def _position(address: str) -> tuple[int, int]:
-    letters, digits = re.findall(r"^([A-Z]{1,3})(\d{1,7})$", address)[0]
-    return int(digits), sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(letters[::-1]))
+    ((letters, digits),) = ADDRESS.findall(address)
+    col_no = 0
+    for letter in letters:
+        col_no = 26 * col_no + ord(letter) - ord("A") + 1
+    return int(digits), col_no
 
 
 def _text(item: ElementTree.Element) -> str:

@@ -1,12 +1,14 @@
 """Binary workbooks, which SQL cannot open. The damaged files are made up for these tests."""
 
 import random
+import tracemalloc
 from datetime import date
 from decimal import Decimal
 
 from suntally.plans import ingest, settle, studies
 from suntally.sources.buyer import SCENARIO_OF_SHEET, ingest_buyer_forecast
-from suntally.sources.workbooks import decode_workbooks, ingest_workbook_cells
+from suntally.sources.sheets import as_price, sheet_rows
+from suntally.sources.workbooks import decode_workbooks, ingest_workbook_cells, workbook_pieces
 from tests import builders as make
 from tests.builders import SHORT_DAY, stamps
 from tests.comparing import assert_same_rows, from_sql, values
@@ -16,7 +18,7 @@ FINAL, CURTAILED = SCENARIO_OF_SHEET
 
 def decoded(spark, contents: list[bytes], name: str = "Birch-2_032024.xlsx"):
     files = [make.landed(file_id, "buyer/2024-03", name, content) for file_id, content in enumerate(contents, 1)]
-    return decode_workbooks(make.table(spark, "landed_files", files))
+    return decode_workbooks(make.table(spark, "landed_files", files), cells_per_piece=7)
 
 
 def test_cells_survive_a_round_trip(spark):
@@ -56,6 +58,34 @@ def test_a_damaged_workbook_gives_no_cells_and_is_reported(spark):
     assert values(parsed.findings, "subject_id") == list(range(2, len(damaged) + 2))
 
 
+def test_damage_behind_many_good_pieces_still_gives_no_cells(spark):
+    rows = "<row><c><v>1</v></c></row>" * 10_000
+    contents = [make.workbook_from_xml({"s": rows}), make.workbook_from_xml({"s": f"{rows}<row>"})]
+    parsed = ingest_workbook_cells(decoded(spark, contents))
+    assert values(parsed.rows, "file_id", "row_no") == [(1, row_no) for row_no in range(1, 10_001)]
+    assert values(parsed.findings, "subject_id") == [2]
+
+
+def test_memory_does_not_grow_with_the_number_of_cells():
+    def peak_bytes(n_rows: int) -> int:
+        content = make.workbook_from_xml({"s": f"<row>{'<c><v>1.5</v></c>' * 100}</row>" * n_rows})
+        tracemalloc.start()
+        sizes = {(last_row, len(cells)) for _, last_row, cells in workbook_pieces(content, 1000)}
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert sizes == {(n_rows, 1000)}
+        return peak
+
+    assert peak_bytes(2000) < 1.3 * peak_bytes(200)
+
+
+def test_the_rows_of_a_binary_workbook_keep_their_gaps_and_survive_a_repeated_address(spark):
+    row = '<c r="B3" s="1"><v>45366</v></c><c r="E3"><v>1.005</v></c><c r="E3"><v>2</v></c><c r="A3"><v>10</v></c>'
+    files = [make.landed(1, "tariffs", "t.xlsx", make.workbook_from_xml({"s": f"<row>{row}</row>"}))]
+    rows = sheet_rows(make.table(spark, "landed_files", files), as_price)
+    assert values(rows, "sheet", "row_no", "cells") == [("s", 3, ["10", "2024-03-15", None, None, "1"])]
+
+
 def test_the_buyers_forecast_comes_from_the_latest_readable_workbook(spark):
     header = ["Plant", "Day"]
     superseded = make.workbook({FINAL: [header, ["x", "01.03.2024", *[9] * 24]]})
