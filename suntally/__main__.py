@@ -32,6 +32,8 @@ OPTIONS = {
     "schedules": {"nargs": "+", "choices": list(SCHEDULES)},
     "in_euros": {"action": "store_true", "help": "convert at each month's rate"},
     "inbox_dir": {"help": "folder of delivered files"},
+    "delimiter": {"metavar": "CHARACTER"},
+    "csv_delimiter": {"metavar": "CHARACTER", "help": "also read price sheets saved as CSV with this delimiter"},
     "archive_dir": {"help": "folder with a subfolder of files per supplier"},
     "logbook": {"metavar": "PARQUET", "help": "table of the suppliers' issues"},
     "hours": {"metavar": "PARQUET", "help": "table of site_id, ts_utc and forecast_kwh"},

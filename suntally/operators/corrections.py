@@ -9,7 +9,7 @@ from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.numbers import to_exact_uah
 from suntally.operators.joins import SITE_HOUR, SITE_MONTH
-from suntally.operators.ranking import assign_ids
+from suntally.operators.ranking import assign_ids, highest
 from suntally.session import spread
 
 # The part of each day that a correction over several days covers: 06:00 to 18:00.
@@ -47,6 +47,15 @@ def number_corrections(windows: DataFrame, after: int = 0) -> DataFrame:
     return assign_ids(windows, "correction_id", ["request_id", "local_date"], after)
 
 
+def unrecorded_changes(recorded: DataFrame, requests: DataFrame, sites: DataFrame) -> Parsed:
+    """The windows of new requests, numbered on from the recorded ones, and the recorded ones that have changed."""
+    last_id, last_load = highest(recorded, "correction_id", "load_no")
+    expanded = expand_corrections(requests.join(recorded, "request_id", "anti"), sites)
+    new = number_corrections(expanded.rows, after=last_id).withColumn("load_no", F.lit(last_load + 1))
+    changes = new.select(*recorded.columns).unionByName(with_changed_validity(recorded, requests))
+    return Parsed(changes, expanded.findings)
+
+
 def with_changed_validity(corrections: DataFrame, requests: DataFrame) -> DataFrame:
     """The windows whose request has been withdrawn or reinstated since they were recorded, as they are now."""
     current = corrections.join(requests.select("request_id", F.col("is_valid").alias("valid_now")), "request_id")

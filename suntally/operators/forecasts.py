@@ -7,12 +7,13 @@ The *raw* forecast is the supplier's; the *real* one is what was submitted after
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.numbers import mwh_to_kwh, truncate
-from suntally.operators.joins import lay_over, row_version, stack
+from suntally.operators.bloom import mark_possible_partners
+from suntally.operators.joins import stack
 
 DATA_TYPES = {"real": "forecast_applied_corrected", "raw": "forecast_applied_raw", "proposed": "forecast_proposed"}
 UNITS = "kWh"
@@ -99,7 +100,7 @@ def upsert_forecast(given: DataFrame, hours: DataFrame, data_type: str, updated_
 
     An updated row keeps its ``units``.
     """
-    old = F.struct("units", row_version(given).alias("version")).alias("old")
+    old = F.struct("units", _row_version(given).alias("version")).alias("old")
     matched = hours.select("site_id", "ts_utc", "forecast_kwh").join(
         given.where(F.col("data_type") == data_type).select("site_id", "ts_utc", old), ["site_id", "ts_utc"], "left"
     )
@@ -118,6 +119,30 @@ def upsert_forecast(given: DataFrame, hours: DataFrame, data_type: str, updated_
 
 
 def overlay_forecasts(given: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The given forecasts with the rows of ``upsert_forecast`` laid over them, and ``month_start`` to prune by."""
-    versioned = given.withColumns({"version": row_version(given), "month_start": clock.month_of("local_date")})
-    return lay_over(versioned, loaded, [*FORECAST_KEY, "month_start"])
+    """The given forecasts with the rows of ``upsert_forecast`` laid over them.
+
+    Only the given rows that a load may have replaced are shuffled: those of the loaded data types and dates that also
+    pass a Bloom filter of the loaded plant-days. All others go straight through from the scan.
+    """
+    data_types, *dates = loaded.agg(F.collect_set("data_type"), F.min("local_date"), F.max("local_date")).first()
+    if not data_types:
+        return given
+    versioned = given.withColumn("version", _row_version(given))
+    marked = mark_possible_partners(versioned, loaded, [*SITE_DAY, "data_type"], "may_be_loaded")
+    contested = F.col("data_type").isin(data_types) & F.col("local_date").between(*dates) & F.col("may_be_loaded")
+    parts = marked.where(~contested), _later_writer(stack(marked.where(contested), loaded))
+    return stack(*(part.select(*given.columns) for part in parts))
+
+
+def _row_version(given: DataFrame) -> Column:
+    """A hash of a whole input row. A load stores it in ``replaces`` with the row that it puts in its place."""
+    return F.xxhash64(*given.columns)
+
+
+def _later_writer(rows: DataFrame) -> DataFrame:
+    """A loaded row holds until the input has another row than the one it ``replaces``, unless that is dated earlier."""
+    hour, is_loaded = Window.partitionBy(*FORECAST_KEY), F.isnull("version")
+    current, replaced = (F.max(name).over(hour) for name in ("version", "replaces"))
+    given_at, loaded_at = (F.max(F.when(side, F.col("updated_utc"))).over(hour) for side in (~is_loaded, is_loaded))
+    load_holds = F.coalesce(current.isNull() | (current == replaced) | (given_at < loaded_at), F.lit(False))
+    return rows.withColumn("load_holds", load_holds).where(is_loaded == F.col("load_holds"))

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from suntally.operators.ranking import latest_per_key
+from suntally.operators.timelines import sweep_ranges
 from suntally.session import spread
 
 SITE_MONTH = ["site_id", "month_start"]
@@ -51,14 +51,13 @@ def densify(series: DataFrame, grid: DataFrame, value: str) -> DataFrame:
 def valid_on(probes: DataFrame, dimension: DataFrame, on: Sequence[str], day: str, tie_break: str) -> DataFrame:
     """Left interval join: give each probe the one dimension row that is valid on its day, both ends inclusive.
 
-    The latest ``valid_from`` wins, then the greatest ``tie_break``. Probes are unique by ``on`` and ``day``. Rows with
-    the same range are reduced to their winner first, so copies of one entry never meet a probe.
+    The latest ``valid_from`` wins, then the greatest ``tie_break``. The ranges are flattened first and each probe takes
+    the last change before it, so it never meets a range that does not win, however many overlap.
     """
-    ranges = latest_per_key(dimension, [*on, "valid_from", "valid_to"], [tie_break])
-    ranges = ranges.withColumnsRenamed({name: f"_{name}" for name in on})
-    matches = [F.col(name) == F.col(f"_{name}") for name in on]
-    candidates = probes.join(ranges, [*matches, F.col(day).between(F.col("valid_from"), F.col("valid_to"))], "left")
-    return latest_per_key(candidates.drop(*(f"_{name}" for name in on)), [*on, day], ["valid_from", tie_break])
+    changes = sweep_ranges(dimension, on, tie_break)
+    changes = changes.select(*on, F.col("day").alias(day), F.struct("day", "winner").alias("_change"))
+    found = (F.col("_change.winner")[name].alias(name) for name in dimension.columns if name not in on)
+    return asof_join(probes, changes, on, day, "_change").select(*probes.columns, *found)
 
 
 def asof_join(probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
@@ -72,19 +71,3 @@ def asof_join(probes: DataFrame, events: DataFrame, by: Sequence[str], time: str
     timeline = stack(probes.withColumn("_is_probe", F.lit(True)), marks.withColumn("_is_probe", F.lit(False)))
     so_far = Window.partitionBy(*by).orderBy(time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
     return spread(timeline, by[0]).withColumn(value, F.max(value).over(so_far)).where("_is_probe").drop("_is_probe")
-
-
-def row_version(given: DataFrame) -> Column:
-    """A hash of a whole input row. A load stores it in ``replaces`` with the row that it puts in its place."""
-    return F.xxhash64(*given.columns)
-
-
-def lay_over(versioned: DataFrame, loaded: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Input rows, with their ``version``, and loaded rows as one table in which the later writer of a key wins.
-
-    A loaded row holds until the input has a row for its key other than the one that it ``replaces``. Filters on the key
-    reach the scans of both sides.
-    """
-    current, replaced = (F.max(name).over(Window.partitionBy(*key)) for name in ("version", "replaces"))
-    rows = stack(versioned, loaded).withColumn("load_holds", current.isNull() | current.eqNullSafe(replaced))
-    return rows.where(F.isnull("version") == F.col("load_holds")).drop("version", "replaces", "load_holds")

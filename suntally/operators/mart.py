@@ -8,6 +8,10 @@ from suntally.functions.imbalance import split_by_sign
 from suntally.operators.sites import ATTRIBUTES, with_site_attributes
 
 MART_KEY = ["site", "utc_date", "utc_hour"]
+MART_COLUMNS = [
+    *(*MART_KEY, *ATTRIBUTES, "ts_utc", "datetime_tz", "yield_kwh", "forecast_kwh"),
+    *("error_kwh", "error_positive", "error_negative", "error_abs", "error_type"),
+]
 
 
 def stitch_actuals(hours: DataFrame) -> DataFrame:
@@ -21,8 +25,11 @@ def trim_to_forecast_start(hours: DataFrame, spans: DataFrame) -> DataFrame:
     return started.where(F.col("ts_utc") >= F.col("first_ts_utc")).drop("first_ts_utc")
 
 
-def operations_mart(hours: DataFrame, sites: DataFrame) -> DataFrame:
-    """Mart rows from aligned ``yield_kwh`` and ``forecast_kwh``. An hour that lacks either shows no error."""
+def operations_mart(hours: DataFrame, sites: DataFrame, *further: str) -> DataFrame:
+    """Mart rows from aligned ``yield_kwh`` and ``forecast_kwh``. An hour that lacks either shows no error.
+
+    ``MART_COLUMNS`` are followed by the plant and day that the rows are stored by, and by further columns of the hours.
+    """
     error = F.coalesce(F.col("yield_kwh") - F.col("forecast_kwh"), F.lit(0))
     positive, negative = split_by_sign(error)
     return with_site_attributes(hours, sites).select(
@@ -39,5 +46,7 @@ def operations_mart(hours: DataFrame, sites: DataFrame) -> DataFrame:
         negative.alias("error_negative"),
         F.abs(error).alias("error_abs"),
         F.when(error < 0, "negative").otherwise("positive").alias("error_type"),
+        "site_id",
         clock.local_date("ts_utc").alias("local_date"),
+        *further,
     )

@@ -10,6 +10,7 @@ from suntally.functions import clock
 from suntally.functions.constants import lookup
 from suntally.operators.joins import SITE_HOUR, stack, valid_on
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
+from suntally.operators.timelines import VALIDITY
 from suntally.sources.schemas import DELIVERY_ORDER
 
 CHANNEL = ["serial_number", "channel"]
@@ -108,13 +109,17 @@ def upsert_meter_fact(stored: DataFrame, new: DataFrame) -> DataFrame:
 def border_energy(facts: DataFrame, points: DataFrame) -> DataFrame:
     """Per plant and hour, the weighted generation and consumption on its border meters, and their ``n_channels``.
 
-    An hour is two successive slots, and the slots beyond the day's last hour are ignored.
+    A reading belongs to the point that is valid on its day, whichever it was booked to when it was loaded. An hour is
+    two successive slots, and the slots beyond the day's last hour are ignored.
     """
     factor = F.col("weight_factor")
-    weight = F.when(F.abs(factor) < math.inf, factor).otherwise(1).try_cast("decimal(20,6)")
-    borders = points.where("is_border").select(F.col("point_id").alias("metering_point_id"), weight.alias("weight"))
-    taken = facts.where(F.col("channel").isin(*CHANNEL_OF_DIRECTION.values())).join(borders, "metering_point_id")
-    days = taken.withColumn("local_date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+    weight = F.when(F.abs(factor) < math.inf, factor).otherwise(1).try_cast("decimal(20,6)").alias("weight")
+    channel = F.col("parameter_number").alias("channel")
+    register = points.select("serial_number", channel, "point_id", "site_id", "is_border", weight, *VALIDITY)
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("local_date")
+    is_active_energy = F.col("channel").isin(*CHANNEL_OF_DIRECTION.values())
+    readings = facts.where(is_active_energy).select(*CHANNEL, day, "sub_hourly_values")
+    days = valid_on(readings, register.where(is_active_energy), CHANNEL, "local_date", "point_id").where("is_border")
     hours = days.select("*", F.posexplode(clock.day_calendar("local_date")).alias("position", "ts_utc"))
     first_half, second_half = (F.get("sub_hourly_values", 2 * F.col("position") + half) for half in (0, 1))
     energy = (first_half + second_half) * F.col("weight")

@@ -7,7 +7,7 @@ from suntally.findings import Parsed, finding
 from suntally.functions import clock
 from suntally.functions.imbalance import imbalance_prices
 from suntally.functions.numbers import price_in_mkop
-from suntally.operators.joins import lay_over, row_version
+from suntally.operators.joins import stack
 from suntally.operators.ranking import latest_per_key
 from suntally.session import broadcast_if_small
 from suntally.sources.schemas import DELIVERY_ORDER
@@ -68,26 +68,34 @@ def price_correlation(prices: DataFrame) -> DataFrame:
     )
 
 
-def pack_price_deliveries(price_rows: DataFrame) -> DataFrame:
-    """One row per price file, with a map from stamp to price per market. Fails if a file repeats a stamp."""
+def pack_price_deliveries(price_rows: DataFrame, single_sheets: bool = False) -> DataFrame:
+    """One row per price file, with a map from stamp to price per market. Fails if a file repeats a stamp.
+
+    A workbook that lacks a market has an empty map for it. A single sheet says nothing about the others and has nulls.
+    """
     entries = (
         F.collect_list(F.when(F.col("market") == market, F.struct("ts_utc", "price"))).alias(market)
         for market in MARKETS
     )
     packed = price_rows.groupBy("file_id", "modified_utc", "month_start").agg(*entries)
-    return packed.withColumns({market: _price_map(F.col(market)) for market in MARKETS})
+    is_stated = {market: F.size(market) > 0 if single_sheets else F.lit(True) for market in MARKETS}
+    return packed.withColumns({market: F.when(is_stated[market], _price_map(F.col(market))) for market in MARKETS})
 
 
 def assemble_prices(deliveries: DataFrame) -> DataFrame:
-    """The month after each delivery: the latest prices of each market, and the stamps that have all three."""
+    """The month after each delivery: each market's latest prices, their ``file_ids``, and the stamps with all three."""
     so_far = Window.partitionBy("month_start").orderBy(*DELIVERY_ORDER)
-    from_grid = F.size("imsp") > 0
+    from_grid = F.coalesce(F.array_size(F.map_keys("imsp")) > 0, F.lit(False))
     source_of = {"dam": ~from_grid, "idm": ~from_grid, "imsp": from_grid}
-    latest = {name: F.last(F.when(source_of[name], F.col(name)), ignorenulls=True).over(so_far) for name in MARKETS}
+
+    def latest(market: str, column: str) -> Column:
+        return F.last(F.when(source_of[market] & F.isnotnull(market), F.col(column)), ignorenulls=True).over(so_far)
+
+    sources = {"file_ids": F.array(*(latest(market, "file_id") for market in MARKETS))}
     dam_hours, idm_hours, imsp_hours = map(F.map_keys, MARKETS)
     common_hours = F.sort_array(F.array_intersect(F.array_intersect(dam_hours, idm_hours), imsp_hours))
     return (
-        deliveries.withColumns(latest)
+        deliveries.withColumns(sources | {market: latest(market, market) for market in MARKETS})
         .withColumn("timestamps_utc", common_hours)
         .withColumn("completed", clock.reaches_month_end("timestamps_utc", "month_start"))
     )
@@ -96,25 +104,29 @@ def assemble_prices(deliveries: DataFrame) -> DataFrame:
 def upsert_prices_guarded(price_months: DataFrame, deliveries: DataFrame) -> Parsed:
     """The month rows that result from applying the deliveries in order, and the deliveries that were refused.
 
-    A month is closed once it is completed, whether in ``price_months`` or by an earlier delivery.
+    A month is closed once it is completed, whether by an earlier delivery or in ``price_months``. The latter can change
+    after the load, so the rows do not depend on it and ``overlay_prices`` decides.
     """
-    given = price_months.drop("uah_per_eur")
-    version = row_version(given).alias("replaces")
-    stored = given.select("month_start", F.col("completed").alias("was_completed"), version)
     before = Window.partitionBy("month_start").orderBy(*DELIVERY_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    closed = F.coalesce(F.col("was_completed") | F.bool_or("completed").over(before), F.lit(False))
-    versions = assemble_prices(deliveries).join(stored, "month_start", "left").withColumn("closed", closed)
+    closed = F.coalesce(F.bool_or("completed").over(before), F.lit(False))
+    versions = assemble_prices(deliveries).withColumn("closed", closed)
     accepted = versions.where(~F.col("closed") & (F.size("timestamps_utc") > 0))
     as_lists = {name: _prices_at(F.col(name), F.col("timestamps_utc")) for name in MARKETS}
     latest = latest_per_key(accepted, ["month_start"], DELIVERY_ORDER).withColumns(as_lists)
-    refused = finding(versions.where("closed"), "refused: the month is completed", "month_start")
-    return Parsed(latest.select(*given.columns, "replaces"), refused)
+    given = price_months.select("month_start", F.col("completed").alias("was_completed"))
+    refused = versions.join(given, "month_start", "left").where("closed OR was_completed")
+    rows = latest.select(*price_months.drop("uah_per_eur").columns, "file_ids")
+    return Parsed(rows, finding(refused, "refused: the month is completed", "month_start"))
 
 
 def overlay_prices(price_months: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The given months with those of ``upsert_prices_guarded`` laid over them. Exchange rates are always as given."""
+    """The months of ``upsert_prices_guarded`` in place of the given ones that are not completed.
+
+    Exchange rates are always as given.
+    """
     given = price_months.drop("uah_per_eur")
-    months = lay_over(given.withColumn("version", row_version(given)), loaded, ["month_start"])
+    standing = F.when(F.isnotnull("file_ids"), 1).when(F.col("completed"), 2).otherwise(0)
+    months = latest_per_key(stack(given, loaded), ["month_start"], [standing]).select(*given.columns)
     return months.join(price_months.select("month_start", "uah_per_eur"), "month_start", "left")
 
 

@@ -26,12 +26,17 @@ def with_site_attributes(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def tariff_lookup(site_months: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per plant and month, the tariff valid on the month's first day, in UAH/kWh; null if there is none."""
-    last_entered = "entry_order" if "entry_order" in tariffs.columns else "tariff_id"
-    found = valid_on(site_months.select(*SITE_MONTH), tariffs, ["site_id"], "month_start", tie_break=last_entered)
+    entries = tariffs.withColumn("entry_order", entry_order(tariffs))
+    found = valid_on(site_months.select(*SITE_MONTH), entries, ["site_id"], "month_start", tie_break="entry_order")
     tariff = (F.col("tariff_kop") / KOPECKS_PER_UAH).cast("decimal(14,4)")
     return found.select(*SITE_MONTH, "tariff_id", tariff.alias("tariff_uah"))
 
 
+def entry_order(tariffs: DataFrame) -> Column:
+    """The order in which tariffs were entered, whether or not any have been loaded."""
+    return F.col("entry_order") if "entry_order" in tariffs.columns else F.array("tariff_id", F.lit(0))
+
+
 def overlay_tariffs(given: DataFrame, loaded: DataFrame) -> DataFrame:
     """The given tariffs followed by the loaded ones, whose ids count on from the highest id that is given now.
 
@@ -40,7 +45,7 @@ def overlay_tariffs(given: DataFrame, loaded: DataFrame) -> DataFrame:
     """
     highest_id = given.agg(F.coalesce(F.max("tariff_id"), F.lit(0))).scalar()
     return stack(
-        given.withColumn("entry_order", F.array("tariff_id", F.lit(0))),
+        given.withColumn("entry_order", entry_order(given)),
         loaded.withColumns({"tariff_id": highest_id + F.col("number"), "entry_order": F.array("follows_id", "number")}),
     ).select(*given.columns, "file_id", "entry_order")
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from suntally.operators import audits, meters, studies, telemetry
 from suntally.operators.forecasts import scan_forecast_packed
-from suntally.operators.joins import SITE_HOUR, align, to_long, to_wide
+from suntally.operators.joins import SITE_HOUR, align, stack, to_long, to_wide
 from suntally.operators.scenarios import STANDARD, named
 from suntally.operators.settlement import period_totals, settle_hours
+from suntally.operators.sites import entry_order
 from suntally.operators.telemetry import INVERTER, KINDS
+from suntally.operators.timelines import VALIDITY, flatten_ranges
 from suntally.plans.loads import apply_meter_files
 from suntally.plans.marts import metered_mart_rows
 from suntally.plans.run import Run
@@ -16,6 +18,8 @@ from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sources.price_sheets import ingest_prices
 
+POINT_IN_CHANNEL = ["serial_number", "parameter_number", "point_id"]
+
 
 def audit_day_length(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """The settled days that do not have 24 hours, telling clock changes from missing data."""
@@ -40,6 +44,27 @@ def audit_duplicates(spark, data_dir, out_dir=None) -> DataFrame:
     )
 
 
+def validity_timeline(spark, data_dir, out_dir=None) -> DataFrame:
+    """Which tariff and which metering point applies on which days, and where their ranges overlap or leave gaps.
+
+    A ``subject`` is a plant in the tariff register and a meter, with its ``channel``, in that of the points. There is a
+    row per longest stretch of days with one ``winner_id``, which is null in a gap. ``max_ranges`` above 1 shows that
+    other entries are hidden under the winner.
+    """
+    run = Run(spark, data_dir, out_dir)
+    tariffs, key = run.table("tariffs"), ["register", "subject", "channel"]
+
+    def entries(rows: DataFrame, register: str, *columns: Column | str) -> DataFrame:
+        return rows.select(F.lit(register), *columns, *VALIDITY).toDF(*key, "winner_id", "order", *VALIDITY)
+
+    ranges = stack(
+        entries(tariffs, "tariff", F.col("site_id").cast("string"), F.lit(0), "tariff_id", entry_order(tariffs)),
+        entries(run.input("meter_points"), "meter_point", *POINT_IN_CHANNEL, F.array("point_id")),
+    )
+    stretches = flatten_ranges(ranges, key, tie_break="order")
+    return stretches.select(*key, "first_date", "last_date", "winner.winner_id", "max_ranges")
+
+
 def idle_consumption(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Each plant's mean yield and mean forecast in idle hours. If they differ, its base load needs updating."""
     mart = metered_mart_rows(Run(spark, data_dir, out_dir, period(year, month), sites))
@@ -57,12 +82,15 @@ def reconcile_live_metered(spark, data_dir, out_dir=None, *, year=None, month=No
 def meter_hourly_energy(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """Hourly net energy on each plant's own border meters, and its gap to the market metering.
 
-    New meter files are loaded into the fact table first.
+    New meter files are loaded into the fact table first. The readings are booked by the register as it is now, so a
+    point that was entered after its readings counts too.
     """
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     apply_meter_files(run, run.inbox())
-    facts = run.store("meter_facts").read().where(run.scope.date_ids() & run.scope.plants())
-    hours = meters.border_energy(facts, run.input("meter_points")).join(run.metered(), SITE_HOUR, "left")
+    facts, points = run.store("meter_facts").read().where(run.scope.date_ids()), run.input("meter_points")
+    if sites is not None:
+        facts = facts.join(points.where(run.scope.plants()), "serial_number", "semi")
+    hours = meters.border_energy(facts, points).where(run.scope.plants()).join(run.metered(), SITE_HOUR, "left")
     net = (F.col("generation_kwh") - F.col("consumption_kwh")).try_cast("decimal(28,9)")
     return hours.select(
         *("site_id", "ts_utc", "n_channels", "generation_kwh", "consumption_kwh"),

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suntally.findings import together
 from suntally.operators import metering_updates, meters
+from suntally.operators.joins import stack
 from suntally.plans.loads import apply_vendor_files
 from suntally.plans.run import Run
 from suntally.session import checkpoint
 from suntally.sinks import folders
 from suntally.sources import (
     buyer,
+    csv_cells,
     curtailment,
     folder,
     meter_files,
@@ -68,6 +71,21 @@ def ingest_workbook_cells(spark, data_dir, out_dir=None) -> DataFrame:
     return run.accept("ingest_workbook_cells", workbooks.ingest_workbook_cells(_decoded_once(run.inbox())))
 
 
+def ingest_csv_cells(spark, data_dir, out_dir=None, *, delimiter=None, inbox_dir=None) -> DataFrame:
+    """Every non-empty cell of every CSV file in the inbox, or in the folder ``inbox_dir``, by row and column.
+
+    Without a ``delimiter``, the second supplier's files are split at commas and all others at semicolons. A file with
+    a quoted cell that is not closed properly gives no cells and is reported.
+    """
+    run = Run(spark, data_dir, out_dir)
+    files = run.inbox() if inbox_dir is None else folder.as_landed_files(folder.list_files(spark, str(inbox_dir)))
+    has_commas = F.col("folder").startswith(f"{vendor_quarter_hour.FOLDER}/")
+    groups = {",": files.where(has_commas), ";": files.where(~has_commas)} if delimiter is None else {delimiter: files}
+    rows, findings = zip(*(csv_cells.ingest_csv_cells(group, mark, checkpoint) for mark, group in groups.items()))
+    run.report("ingest_csv_cells", together(*findings))
+    return stack(*rows)
+
+
 def ingest_buyer_forecast(spark, data_dir, out_dir=None) -> DataFrame:
     """The energy buyer's final forecasts, with and without curtailment, in hourly kWh."""
     run = Run(spark, data_dir, out_dir)
@@ -75,17 +93,18 @@ def ingest_buyer_forecast(spark, data_dir, out_dir=None) -> DataFrame:
     return run.accept("ingest_buyer_forecast", parsed).drop("month_start")
 
 
-def ingest_market_prices(spark, data_dir, out_dir=None) -> DataFrame:
-    """Day-ahead and intraday prices per delivered file and hour."""
+def ingest_market_prices(spark, data_dir, out_dir=None, *, csv_delimiter=None) -> DataFrame:
+    """Day-ahead and intraday prices per delivered file and hour; with a ``csv_delimiter`` from CSV sheets too."""
     run = Run(spark, data_dir, out_dir)
-    prices = run.accept("ingest_market_prices", price_sheets.ingest_market_prices(run.inbox(), keep=checkpoint))
-    return prices.select("file_id", "market", "ts_utc", "month_start", "price")
+    parsed = price_sheets.ingest_market_prices(run.inbox(), checkpoint, csv_delimiter)
+    return run.accept("ingest_market_prices", parsed).select("file_id", "market", "ts_utc", "month_start", "price")
 
 
-def ingest_imbalance_prices(spark, data_dir, out_dir=None) -> DataFrame:
-    """Imbalance settlement prices per delivered file and hour."""
+def ingest_imbalance_prices(spark, data_dir, out_dir=None, *, csv_delimiter=None) -> DataFrame:
+    """Imbalance settlement prices per delivered file and hour; with a ``csv_delimiter`` from CSV sheets too."""
     run = Run(spark, data_dir, out_dir)
-    prices = run.accept("ingest_imbalance_prices", price_sheets.ingest_imbalance_prices(run.inbox(), keep=checkpoint))
+    parsed = price_sheets.ingest_imbalance_prices(run.inbox(), checkpoint, csv_delimiter)
+    prices = run.accept("ingest_imbalance_prices", parsed)
     return prices.select("file_id", "ts_utc", "month_start", F.col("price").alias("imsp"))
 
 

@@ -6,7 +6,7 @@ or in another order. A load that stopped anywhere is simply run again. Other job
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +19,30 @@ from suntally.operators.forecasts import DATA_TYPES, FORECAST_KEY, overlay_updat
 from suntally.operators.joins import SITE_MONTH, stack
 from suntally.operators.ranking import assign_ids, highest, latest_per_key
 from suntally.operators.sites import overlay_tariffs
+from suntally.plans.coverage import summarise_loaded_forecasts
 from suntally.plans.run import Run
 from suntally.plans.series import PRICE_COLUMNS
 from suntally.scope import period
 from suntally.session import checkpoint
 from suntally.sources import meter_files, metering_csv, metering_hub, price_sheets, tariff_sheets, telemetry_json
+from suntally.sources.csv_cells import is_csv
 from suntally.sources.folder import as_vintages
 from suntally.sources.inbox import match_sites
 from suntally.sources.schemas import DELIVERY_ORDER
 from suntally.sources.vendor_hourly import ingest_vendor_hourly
 
-LoadStep = Callable[[Run, DataFrame], None]
-
 # The update time of loaded forecast rows. It is fixed so that repeating a load changes nothing.
 DEFAULT_UPDATE_TIME = datetime(2024, 4, 5, tzinfo=timezone.utc)
 METERING_COLUMNS = "site_id revision ts_utc month_start generation_kwh consumption_kwh total_kwh completed".split()
 
 
-def load_market_prices(spark, data_dir, out_dir=None) -> DataFrame:
-    """Load both kinds of price workbook into the monthly price table. A completed month refuses changes."""
+def load_market_prices(spark, data_dir, out_dir=None, *, csv_delimiter=None) -> DataFrame:
+    """Load both kinds of price workbook into the monthly price table. A completed month refuses changes.
+
+    With a ``csv_delimiter``, sheets that were saved as CSV files are loaded too.
+    """
     run = Run(spark, data_dir, out_dir)
-    apply_price_files(run, run.inbox())
+    apply_price_files(run, run.inbox(), csv_delimiter)
     return run.prices().select("ts_utc", "month_start", *PRICE_COLUMNS, "completed")
 
 
@@ -111,7 +114,7 @@ def load_forecast(
     batch = hours.where(is_hour).groupBy("site_id", "ts_utc").agg(F.max("forecast_kwh").alias("forecast_kwh"))
     dates = hours.agg(*(clock.local_date(bound("ts_utc")) for bound in (F.min, F.max))).first()
     apply_forecast(Run(spark, data_dir, run.out_dir, tuple(dates)), batch, data_type, updated_utc)
-    return run.table("forecasts").drop("month_start")
+    return run.table("forecasts")
 
 
 def load_telemetry(spark, data_dir, out_dir=None, *, first_date=None, last_date=None, sites=None) -> DataFrame:
@@ -157,17 +160,12 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
     run = Run(spark, data_dir, out_dir, period(year, month))
     inbox = run.inbox()
 
-    def load_metering() -> None:
-        apply_metering_csv_files(run, inbox)
-        apply_metering_hub_files(run, inbox)
-
     def settle_as_given() -> DataFrame:
         totals = settlement.period_totals(Run(spark, data_dir, dates=period(year, month)).settled_real())
         return checkpoint(totals.select(*SITE_MONTH, to_uah(F.col("cost_net_mkop")).alias("previous_cost_net_uah")))
 
-    previous, *_ = run.concurrently(
-        settle_as_given, load_metering, lambda: apply_price_files(run, inbox), lambda: apply_tariff_files(run, inbox)
-    )
+    steps = (partial(step, run, inbox) for step in (apply_metering_files, apply_price_files, apply_tariff_files))
+    previous, *_ = run.concurrently(settle_as_given, *steps)
     months = settlement.with_revenue(settlement.period_totals(run.settled_real(), "revision"), run.tariffs())
     figures = ["n_hours", "yield_kwh", "revenue_uah", "cost_net_uah", "star_uah"]
     statement = settlement.with_money_in_uah(months).select(*SITE_MONTH, metering.yield_version(), *figures)
@@ -176,18 +174,17 @@ def month_end_close(spark, data_dir, out_dir=None, *, year=None, month=None) ->
 
 def apply_forecast(run: Run, hours: DataFrame, data_type: str, updated_utc: datetime) -> None:
     """The hours must lie in the run's scope, which spares reading the rest of the given forecasts."""
-    given = run.input("forecasts").where(run.scope.days() & run.scope.plants())
-    run.store("forecasts").upsert(upsert_forecast(given, hours, data_type, updated_utc), FORECAST_KEY)
+    in_scope = run.scope.days() & run.scope.plants() & (F.col("data_type") == data_type)
+    rows = run.with_bucket(upsert_forecast(run.input("forecasts").where(in_scope), hours, data_type, updated_utc))
+    run.store("forecasts").refresh(rows, FORECAST_KEY, in_scope & run.scope.months() & run.in_own_buckets)
+    if data_type == DATA_TYPES["real"]:
+        summarise_loaded_forecasts(run)
 
 
 def apply_correction_requests(run: Run) -> None:
-    table, requests = run.store("corrections"), run.input("correction_requests")
-    stored = table.read()
-    last_id, last_load = highest(stored, "correction_id", "load_no")
-    expanded = corrections.expand_corrections(requests.join(stored, "request_id", "anti"), run.table("sites"))
-    new = corrections.number_corrections(run.accept("record_corrections", expanded), after=last_id)
-    new = new.withColumn("load_no", F.lit(last_load + 1)).select(*stored.columns)
-    table.upsert(stack(new, corrections.with_changed_validity(stored, requests)), ["correction_id"])
+    table = run.store("corrections")
+    changes = corrections.unrecorded_changes(table.read(), run.input("correction_requests"), run.table("sites"))
+    table.upsert(run.accept("record_corrections", changes), ["correction_id"])
 
 
 def apply_vendor_files(run: Run, vintages: DataFrame, job: str) -> DataFrame:
@@ -206,43 +203,63 @@ def _as_table(run: Run, source: DataFrame | str) -> DataFrame:
     return source if isinstance(source, DataFrame) else run.spark.read.parquet(str(source))
 
 
-def _once_per_file(load: str, is_its_file: Callable[[Column], Column]) -> Callable[[LoadStep], LoadStep]:
+def _once_per_file(load: str, is_its_file: Callable[[Column], Column]) -> Callable:
     """Hand a step only the inbox files of its folders that are not archived, and archive them once it has succeeded.
 
-    A job that stops in between meets the same files again, so each step must also be safe to repeat.
+    The step returns the ``_tally`` of what it has read. A job that stops in between meets the same files again, so each
+    step must also be safe to repeat.
     """
 
-    def decorate(step: LoadStep) -> LoadStep:
+    def decorate(step: Callable[..., DataFrame]) -> Callable[..., None]:
         @wraps(step)
-        def on_new_files(run: Run, inbox: DataFrame) -> None:
+        def on_new_files(run: Run, inbox: DataFrame, *options) -> None:
             files = run.pending(load, inbox.where(is_its_file(F.col("folder"))))
             if not files.isEmpty():
-                step(run, files)
-                run.archive(load, files)
+                run.archive(load, files, step(run, files, *options))
 
         return on_new_files
 
     return decorate
 
 
-@_once_per_file("prices", lambda folder: folder.isin(*price_sheets.FOLDERS))
-def apply_price_files(run: Run, files: DataFrame) -> None:
-    """A month's prices pair files of two kinds that arrive apart, so all its deliveries are kept and replayed."""
-    parsed = price_sheets.ingest_prices(files, keep=checkpoint)
+def apply_price_files(run: Run, inbox: DataFrame, csv_delimiter: str | None = None) -> None:
+    """CSV files have an archive of their own, so a load that is not asked to read them does not use them up."""
+    if csv_delimiter is None:
+        _apply_price_workbooks(run, inbox)
+    else:
+        _apply_price_workbooks(run, inbox.where(~is_csv()))
+        _apply_price_csv_files(run, inbox.where(is_csv()), csv_delimiter)
+
+
+def _store_prices(run: Run, files: DataFrame, csv_delimiter: str | None = None) -> DataFrame:
+    """A month's prices pair files of several kinds that arrive apart, so all its deliveries are kept and replayed."""
+    parsed = price_sheets.ingest_prices(files, checkpoint, csv_delimiter)
     deliveries = run.store("price_deliveries")
-    deliveries.upsert(prices.pack_price_deliveries(parsed.rows), ["file_id"])
+    deliveries.upsert(prices.pack_price_deliveries(parsed.rows, single_sheets=csv_delimiter is not None), ["file_id"])
 
     history = deliveries.read()
     months = history.join(files, "file_id", "semi").select("month_start")
     replayed = prices.upsert_prices_guarded(run.input("price_months"), history.join(months, "month_start", "semi"))
+    findings = together(parsed.findings, replayed.findings)
     run.concurrently(
-        lambda: run.store("price_months").upsert(replayed.rows, ["month_start"]),
-        lambda: run.report("load_market_prices", together(parsed.findings, replayed.findings)),
+        lambda: run.store("price_months").replace(replayed.rows, months, ["month_start"]),
+        lambda: run.report("load_price_csv" if csv_delimiter else "load_market_prices", findings),
     )
+    return _tally(parsed.rows, F.col("month_start"))
+
+
+_apply_price_workbooks = _once_per_file("prices", lambda folder: folder.isin(*price_sheets.FOLDERS))(_store_prices)
+_apply_price_csv_files = _once_per_file("price_csv", lambda folder: folder.isin(*price_sheets.FOLDERS))(_store_prices)
+
+
+def apply_metering_files(run: Run, inbox: DataFrame) -> None:
+    """Both kinds of metering file, one after the other, since they share a table."""
+    apply_metering_csv_files(run, inbox)
+    apply_metering_hub_files(run, inbox)
 
 
 @_once_per_file("metering_csv", lambda folder: folder.startswith(f"{metering_csv.FOLDER}/"))
-def apply_metering_csv_files(run: Run, files: DataFrame) -> None:
+def apply_metering_csv_files(run: Run, files: DataFrame) -> DataFrame:
     parsed = metering_csv.ingest_metering_csv(files, keep=checkpoint)
     matched = match_sites(checkpoint(metering_updates.pack_metering_months(parsed.rows)), run.table("sites"))
     deliveries = metering_updates.csv_deliveries(matched.rows)
@@ -250,23 +267,26 @@ def apply_metering_csv_files(run: Run, files: DataFrame) -> None:
         lambda: run.store("metering_months").merge(deliveries, metering_updates.latest_deliveries),
         lambda: run.report("load_metering_csv", together(parsed.findings, matched.findings)),
     )
+    return _tally(parsed.rows, F.col("month_start"))
 
 
 @_once_per_file("metering_hub", lambda folder: folder.isin(*metering_hub.REVISION_OF_FOLDER))
-def apply_metering_hub_files(run: Run, files: DataFrame) -> None:
+def apply_metering_hub_files(run: Run, files: DataFrame) -> DataFrame:
     """Plants can share a code, so superseded deliveries are dropped before the codes are matched to plants."""
     parsed = metering_hub.ingest_metering_wide(files, keep=checkpoint)
-    latest = latest_per_key(parsed.rows, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
-    matched = match_sites(checkpoint(latest), run.table("sites"), on="zv_code")
+    code_months = checkpoint(parsed.rows)
+    latest = latest_per_key(code_months, ["zv_code", "month_start", "revision"], DELIVERY_ORDER)
+    matched = match_sites(latest, run.table("sites"), on="zv_code")
     deliveries = metering_updates.hub_deliveries(matched.rows)
     run.concurrently(
         lambda: run.store("metering_months").merge(deliveries, metering_updates.latest_deliveries),
         lambda: run.report("load_metering_hub", together(parsed.findings, matched.findings)),
     )
+    return _tally(code_months, F.col("month_start"), F.size("hours"))
 
 
 @_once_per_file("tariffs", lambda folder: folder == tariff_sheets.FOLDER)
-def apply_tariff_files(run: Run, files: DataFrame) -> None:
+def apply_tariff_files(run: Run, files: DataFrame) -> DataFrame:
     """Each load appends a partition of its own, and each row names its file, so that no file is appended twice."""
     table = run.store("tariffs")
     stored = table.read()
@@ -276,10 +296,11 @@ def apply_tariff_files(run: Run, files: DataFrame) -> None:
     new = assign_ids(rows, "number", [*DELIVERY_ORDER, "site_id", "row_no"], after=last_number)
     new = new.withColumns({"follows_id": F.lit(last_id).cast("long"), "load_no": F.lit(last_load + 1)})
     table.upsert(new, ["number"])
+    return _tally(parsed.rows, F.col("valid_from"))
 
 
 @_once_per_file("meter", lambda folder: folder == meter_files.FOLDER)
-def apply_meter_files(run: Run, files: DataFrame) -> None:
+def apply_meter_files(run: Run, files: DataFrame) -> DataFrame:
     """The placeholders are stored before the facts, so no fact ever points to a point that does not exist."""
     parsed = meter_files.ingest_meter_files(files, keep=checkpoint)
 
@@ -291,10 +312,11 @@ def apply_meter_files(run: Run, files: DataFrame) -> None:
         run.store("meter_facts").merge(facts, meters.upsert_meter_fact)
 
     run.concurrently(store_facts, lambda: run.report("load_meter_facts", parsed.findings))
+    return _tally(parsed.rows, F.col("file_date"))
 
 
 @_once_per_file("telemetry", lambda folder: folder == telemetry_json.FOLDER)
-def apply_telemetry_files(run: Run, files: DataFrame) -> None:
+def apply_telemetry_files(run: Run, files: DataFrame) -> DataFrame:
     """All polls of one name are for the same day, so replacing one rewrites a single partition."""
     samples = run.accept("load_telemetry", telemetry_json.ingest_telemetry(files, keep=checkpoint))
     polls = files.select(
@@ -304,6 +326,11 @@ def apply_telemetry_files(run: Run, files: DataFrame) -> None:
         telemetry_json.polled_day("file_name").alias("polled_day"),
     )
     run.store("telemetry").merge(samples.drop("record_no").join(polls, "file_id"), telemetry.latest_polls)
+    return _tally(samples, clock.local_date("time_metric"))
+
+
+def _tally(rows: DataFrame, day: Column, n_rows: Column | int = 1) -> DataFrame:
+    return rows.select("file_id", day.alias("day"), F.lit(n_rows).alias("n_rows"))
 
 
 def _add_placeholders(run: Run, looked_up: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from suntally.functions import clock
 from suntally.operators.forecasts import extend_forecast, forecast_spans
 from suntally.operators.joins import SITE_HOUR, align
-from suntally.operators.mart import MART_KEY, operations_mart, stitch_actuals, trim_to_forecast_start
+from suntally.operators.mart import MART_COLUMNS, MART_KEY, operations_mart, stitch_actuals, trim_to_forecast_start
 from suntally.operators.telemetry import INVERTER, POWER_METER
+from suntally.plans.coverage import real_spans
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import month_end, period
 from suntally.session import checkpoint
@@ -41,38 +42,35 @@ def mart_today(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, si
     Only the days from ``as_of`` on are rewritten. If there is no mart yet, it starts from the metered history.
     """
     run = Run(spark, data_dir, out_dir, (as_of, as_of), sites)
-    last_day = month_end(as_of) + timedelta(days=DAYS_PAST_MONTH_END)
-    coming = run.forecast("real", scope=run.scope.between(as_of, last_day))
+    ahead = run.scope.between(as_of, month_end(as_of) + timedelta(days=DAYS_PAST_MONTH_END))
+    coming = run.forecast("real", scope=ahead)
     hours = align(run.live_yield(POWER_METER).select(*SITE_HOUR, "live_kwh"), coming)
     hours = hours.withColumnsRenamed({"live_kwh": "yield_kwh", "real_kwh": "forecast_kwh"})
 
-    mart = run.store("mart", opening=lambda: metered_mart_rows(Run(spark, data_dir, out_dir)))
-    mart.upsert(operations_mart(trim_to_forecast_start(hours, forecast_spans(coming)), run.sites()), MART_KEY)
-    return mart.read().drop("local_date")
+    mart = run.store("mart", opening=lambda: run.with_bucket(metered_mart_rows(Run(spark, data_dir, run.out_dir))))
+    rows = operations_mart(trim_to_forecast_start(hours, forecast_spans(coming)), run.sites())
+    mart.refresh(run.with_bucket(rows), MART_KEY, ahead.days() & ahead.plants() & run.in_own_buckets)
+    return mart.read().select(*MART_COLUMNS)
 
 
 def metered_mart_rows(run: Run) -> DataFrame:
     hours = align(run.metered(), run.forecast("real").withColumnRenamed("real_kwh", "forecast_kwh"))
-    return operations_mart(trim_to_forecast_start(hours, _whole_spans(run)), run.sites())
+    return operations_mart(trim_to_forecast_start(hours, real_spans(run)), run.sites())
 
 
 def live_mart_rows(run: Run, kind: str) -> DataFrame:
-    spans = checkpoint(_whole_spans(run))
+    spans = checkpoint(real_spans(run))
     updates = run.table("forecast_updates").where(run.scope.days() & run.scope.plants())
     extended = extend_forecast(run.forecast("real"), spans, updates).where(run.scope.months()).drop("origin")
     hours = stitch_actuals(align(run.metered(), run.live_yield(kind).select(*SITE_HOUR, "live_kwh"), extended))
     return operations_mart(trim_to_forecast_start(hours, spans), run.sites())
 
 
-def _whole_spans(run: Run) -> DataFrame:
-    """Where a plant's forecast starts and ends does not depend on the months being refreshed."""
-    return forecast_spans(run.forecast("real", scope=run.scope.between(None, None)))
-
-
 def _refresh(run: Run, rows: DataFrame) -> DataFrame:
-    mart = run.store("mart")
-    mart.upsert(rows, MART_KEY)
+    """Only the days and buckets in which a row changes are rewritten. The CSV copy holds the run's own rows."""
+    mart, own_rows = run.store("mart"), run.scope.days() & run.scope.plants() & run.in_own_buckets
+    mart.refresh(run.with_bucket(rows), MART_KEY, own_rows)
     stored = mart.read()
-    refreshed = stored.where(run.scope.days()).withColumn("month_start", clock.month_of("local_date"))
-    write_csv_parts(refreshed.drop("local_date"), run.export_folder("mart"), ["month_start"])
-    return stored.drop("local_date")
+    refreshed = stored.where(own_rows).select(*MART_COLUMNS, clock.month_of("local_date").alias("month_start"))
+    write_csv_parts(refreshed, run.new_export("mart"), ["month_start"])
+    return stored.select(*MART_COLUMNS)

@@ -74,7 +74,7 @@ def backfill_raw_forecast(
     """Rebuild the raw forecast from the archive, upsert it into the forecast table and return the whole table."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     _rebuild_raw_forecast(run, updated_utc)
-    return run.table("forecasts").drop("month_start")
+    return run.table("forecasts")
 
 
 def produce_forecast(

@@ -14,8 +14,8 @@ from suntally.functions.numbers import nearest_whole
 from suntally.functions.text import month_of_folder
 from suntally.operators import metering, replay, telemetry
 from suntally.operators.audits import audit_day_length
-from suntally.operators.forecasts import SITE_DAY, scan_forecast
-from suntally.operators.joins import align, to_wide
+from suntally.operators.forecasts import DATA_TYPES, SITE_DAY, overlay_forecasts, scan_forecast
+from suntally.operators.joins import align, stack, to_wide
 from suntally.operators.prices import scan_prices
 from suntally.operators.scenarios import named
 from suntally.operators.settlement import settle_hours
@@ -23,6 +23,7 @@ from suntally.operators.sites import enrich_sites, tariff_lookup
 from suntally.scope import Scope
 from suntally.session import checkpoint, concurrently
 from suntally.sinks import folders
+from suntally.sinks.tables import distinct_values
 from suntally.sources import buyer
 from suntally.sources.curtailment import ingest_curtailment
 from suntally.sources.inbox import below_folder
@@ -62,6 +63,13 @@ class Run(Warehouse):
         n_plants, digest = self.sites().agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("site_id")))).first()
         return f"{n_plants}_plants_{digest or 0}"
 
+    @cached_property
+    def in_own_buckets(self) -> Column:
+        """True for the buckets of a stored table that hold a plant of the scope."""
+        if self.scope.site_ids is None:
+            return F.lit(True)
+        return F.col("bucket").isin(distinct_values(self.with_bucket(self.sites()), "bucket"))
+
     def new_export(self, job: str) -> str:
         """The folder for the next version of an export. Each choice of dates and plants has versions of its own."""
         numbers = (int(version.rpartition("/v")[2]) for version in self._export_versions(job))
@@ -92,14 +100,13 @@ class Run(Warehouse):
         """The naive forecast reaches back across any gap, so the months before the scope are read too."""
         return metering.scenario_naive(self.metering_months(self.scope.with_history())).where(self.scope.months())
 
-    def forecast_rows(self, scope: Scope | None = None) -> DataFrame:
-        scope = scope or self.scope
-        rows = self.table("forecasts").where(scope.days() & scope.plants())
-        is_partitioned = "month_start" in rows.columns
-        return rows.where(scope.months()) if is_partitioned else rows
-
-    def forecast(self, *kinds: str, scope: Scope | None = None) -> DataFrame:
-        return scan_forecast(self.forecast_rows(scope), *kinds)
+    def forecast(self, *kinds: str, scope: Scope | None = None, on: Sequence[date] | None = None) -> DataFrame:
+        """Both sides are cut to the kinds, the scope and any listed days first, so other loads cost nothing."""
+        wanted = F.col("data_type").isin(*(DATA_TYPES[kind] for kind in kinds))
+        if on is not None:
+            wanted &= F.col("local_date").isin(list(on))
+        given, *loaded = (rows.where(wanted) for rows in self._forecast_sources(scope or self.scope))
+        return scan_forecast(overlay_forecasts(given, *loaded) if loaded else given, *kinds)
 
     def standard_hours(self, *further: DataFrame) -> DataFrame:
         """The yield aligned with everything that the four standard scenarios need, and with any further series."""
@@ -118,7 +125,7 @@ class Run(Warehouse):
 
     def forecast_days(self) -> DataFrame:
         """The plant-days that have any stored forecast, which are the ones that replays cover."""
-        return self.forecast_rows().select(*SITE_DAY).distinct()
+        return stack(*(rows.select(*SITE_DAY) for rows in self._forecast_sources(self.scope))).distinct()
 
     def vintages(self) -> DataFrame:
         return self.table("vintages").where(self.scope.plants())
@@ -205,6 +212,11 @@ class Run(Warehouse):
             table.merge(rows, lambda stored, new: stored.where(others).unionByName(new), table.read().where(covered))
         return table.read().where(covered)
 
+    def _forecast_sources(self, scope: Scope) -> list[DataFrame]:
+        """The given forecasts within a scope, followed by the loaded ones if there are any."""
+        loaded = [self.store("forecasts").read().where(scope.months())] if self.has_stored("forecasts") else []
+        return [rows.where(scope.days() & scope.plants()) for rows in (self.input("forecasts"), *loaded)]
+
     def _in_scope(self) -> Column:
         return self.scope.months() & self.scope.plants()
 

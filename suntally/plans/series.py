@@ -52,7 +52,7 @@ def tariff_lookup(spark, data_dir, out_dir=None, *, year=None, month=None, sites
 def base_load_lookup(spark, data_dir, out_dir=None, *, year=None, month=None, sites=None) -> DataFrame:
     """The own use per idle hour that replays assume for each plant and forecast month; 0 if none is on record."""
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
-    months = run.forecast_rows().select("site_id", clock.month_of("local_date").alias("month_start")).distinct()
+    months = run.forecast_days().select("site_id", clock.month_of("local_date").alias("month_start")).distinct()
     load = asof_base_load(F.col("month_start"), F.month("month_start"))
     return enrich_sites(months, run.sites(), "base_loads").select(*SITE_MONTH, load.alias("base_load_kwh"))
 

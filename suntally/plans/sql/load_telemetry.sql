@@ -1,9 +1,4 @@
-WITH polled AS MATERIALIZED (
-    SELECT station_id, device_id, time_metric, active_power_kw, modified_utc AS received_utc
-    FROM {{ingest_telemetry}} AS s JOIN landed_files USING (file_id)
-    QUALIFY rank() OVER (PARTITION BY file_name ORDER BY modified_utc DESC, file_id DESC) = 1
-),
-added AS MATERIALIZED (SELECT * FROM polled ANTI JOIN telemetry USING (station_id, device_id, time_metric)),
+WITH added AS MATERIALIZED {{steps/added_samples}},
 whole AS (SELECT * FROM telemetry UNION ALL BY NAME SELECT * FROM added),
 live AS (WITH telemetry AS (SELECT * FROM whole) SELECT * FROM {{site_live_yield}}),
 landed AS (

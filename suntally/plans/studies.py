@@ -167,8 +167,10 @@ def _membership(run: Run) -> DataFrame:
 
 
 def _correction_windows(run: Run) -> DataFrame:
-    """The recorded windows, or before any have been recorded, those that recording the requests would give."""
-    if run.has_stored("corrections"):
-        return run.store("corrections").read()
-    expanded = corrections.expand_corrections(run.input("correction_requests"), run.table("sites"))
-    return corrections.number_corrections(expanded.rows)
+    """The windows as they would be if the requests were recorded now."""
+    requests, sites = run.input("correction_requests"), run.table("sites")
+    if not run.has_stored("corrections"):
+        return corrections.number_corrections(corrections.expand_corrections(requests, sites).rows)
+    recorded = run.store("corrections").read()
+    changes = corrections.unrecorded_changes(recorded, requests, sites).rows
+    return recorded.join(changes, "correction_id", "anti").unionByName(changes)

@@ -1,8 +1,10 @@
 """The Spark session, the cluster's shared folder and the ways in which jobs spread and pin their work."""
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import urlparse
 
@@ -14,6 +16,8 @@ from suntally.sinks import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BUCKETS_SETTING = "spark.suntally.buckets"
+SHUFFLE_PARTITIONS_PER_BUCKET = 64
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 STARTUP_SETTINGS = {
@@ -33,6 +37,19 @@ TUNING = {
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# A local disk is listed faster by the driver than by a job with a task per folder.
+LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+STREAM_SETTINGS = {
+    # State lies on the executors' disks instead of in their heaps, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired state gives no output, so it can wait for the next batch that has input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+_starting_a_stream = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,13 +60,33 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("suntally").config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    per_core = {PARTITIONS_SETTING: context.defaultParallelism} if _is_local(spark) else {}
-    for key, value in (TUNING | per_core).items():
+    local = LOCAL_TUNING | {PARTITIONS_SETTING: context.defaultParallelism} if _is_local(spark) else {}
+    for key, value in (TUNING | local).items():
         if not context.getConf().contains(key) and key not in (settings or {}):
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the ``STREAM_SETTINGS`` that the session leaves open while a stream starts, which copies them."""
+    with _starting_a_stream:
+        wanted = STREAM_SETTINGS | {PARTITIONS_SETTING: _shuffle_partitions(spark)}
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, wanted[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """The configured number of buckets for new tables, or else one that grows with the shuffle partitions."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or -(-_shuffle_partitions(spark) // SHUFFLE_PARTITIONS_PER_BUCKET))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

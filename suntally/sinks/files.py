@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suntally.session import spread
-from suntally.sinks.tables import partition_writer
 
 CSV_OPTIONS = {
     "header": True,
@@ -29,8 +28,8 @@ def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: S
 
 
 def write_csv_parts(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """A CSV copy of a table, kept up to date in place. It grows with the fleet, so every task writes its own part."""
-    partition_writer(rows, partition_by).options(**CSV_OPTIONS).csv(folder)
+    """A CSV copy of a table. It grows with the fleet, so every task writes its own part."""
+    rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_like(written: DataFrame, folder: str) -> DataFrame:

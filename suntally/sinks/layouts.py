@@ -1,6 +1,7 @@
 """The tables that loads and streams keep up to date: their columns and how they are partitioned.
 
-A table with the name of an input holds only what loads have added to that input, which is never copied.
+A table with the name of an input holds only what loads have added to that input, which is never copied. Large tables
+that are updated in place are also cut into buckets of plants or devices; see ``Warehouse.n_buckets``.
 """
 
 from typing import NamedTuple
@@ -25,17 +26,21 @@ _MART = """
     site STRING, utc_date DATE, utc_hour INT, latitude DECIMAL(9,6), longitude DECIMAL(9,6), region STRING,
     cluster_no INT, capacity_dc INT, grid_capacity INT, ts_utc TIMESTAMP, datetime_tz STRING, yield_kwh BIGINT,
     forecast_kwh BIGINT, error_kwh BIGINT, error_positive BIGINT, error_negative BIGINT, error_abs BIGINT,
-    error_type STRING, local_date DATE"""
-_SAMPLE_TOTALS = """
-    station_id BIGINT, device_id BIGINT, ts_utc TIMESTAMP, n_samples BIGINT, sum_kw DOUBLE,
-    last_received_utc TIMESTAMP, batch_no BIGINT, local_date DATE"""
+    error_type STRING, site_id BIGINT, local_date DATE"""
+_HOURLY_TOTALS = """
+    station_id BIGINT, device_id BIGINT, ts_utc TIMESTAMP, n_samples BIGINT, sum_kw DOUBLE, mean_kw DOUBLE,
+    last_received_utc TIMESTAMP, seconds ARRAY<SMALLINT>,
+    subtotals ARRAY<STRUCT<period: TIMESTAMP, n_samples: BIGINT, sum_kw: DOUBLE>>,
+    local_date DATE, hour_no INT, bucket INT"""
+_RUNS = "site_id BIGINT, data_type STRING, is_covered BOOLEAN, first_ts_utc TIMESTAMP, last_ts_utc TIMESTAMP"
 
 BY_DAY, BY_MONTH, BY_LOAD = ("local_date",), ("month_start",), ("load_no",)
+BY_HOUR_AND_BUCKET = ("local_date", "hour_no", "bucket")
 
 LAYOUTS = {
     "price_months": Layout(
         """month_start DATE, completed BOOLEAN, timestamps_utc ARRAY<TIMESTAMP>,
-        dam ARRAY<DECIMAL(12,2)>, idm ARRAY<DECIMAL(12,2)>, imsp ARRAY<DECIMAL(12,2)>, replaces BIGINT""",
+        dam ARRAY<DECIMAL(12,2)>, idm ARRAY<DECIMAL(12,2)>, imsp ARRAY<DECIMAL(12,2)>, file_ids ARRAY<BIGINT>""",
         BY_MONTH,
     ),
     "price_deliveries": Layout(
@@ -48,7 +53,9 @@ LAYOUTS = {
         BY_MONTH,
     ),
     "forecasts": Layout(
-        f"{INPUT_SCHEMAS['forecasts']}, replaces BIGINT, month_start DATE", (*BY_MONTH, "data_type"), compact=False
+        f"{INPUT_SCHEMAS['forecasts']}, replaces BIGINT, month_start DATE, bucket INT",
+        (*BY_MONTH, "data_type", "bucket"),
+        compact=False,
     ),
     "tariffs": Layout(
         """number BIGINT, follows_id BIGINT, site_id BIGINT, valid_from DATE, valid_to DATE, tariff_kop DECIMAL(12,2),
@@ -78,10 +85,22 @@ LAYOUTS = {
         level_kw BIGINT, correction_date DATE, from_utc TIMESTAMP, to_utc TIMESTAMP, is_valid BOOLEAN, load_no INT""",
         BY_LOAD,
     ),
-    "mart": Layout(_MART, BY_DAY),
-    "live_mart": Layout(_MART, BY_DAY, compact=False),
-    "device_hours": Layout(_SAMPLE_TOTALS, BY_DAY, compact=False),
-    "power_meter_hours": Layout(_SAMPLE_TOTALS, BY_DAY, compact=False),
+    "mart": Layout(f"{_MART}, bucket INT", (*BY_DAY, "bucket")),
+    "live_mart": Layout(f"{_MART}, hour_no INT, bucket INT", BY_HOUR_AND_BUCKET),
+    "live_operations": Layout(f"{_MART}, kind STRING, n_landed BIGINT, hour_no INT, bucket INT", BY_HOUR_AND_BUCKET),
+    "device_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
+    "power_meter_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
+    "operations_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
+    "forecast_runs": Layout(f"{_RUNS}, bucket INT", ("bucket",)),
+    "loaded_forecast_runs": Layout(f"{_RUNS}, month_start DATE, bucket INT", (*BY_MONTH, "bucket")),
+    "summarised_files": Layout(
+        "file_name STRING, file_size BIGINT, file_modification_time TIMESTAMP, input STRING", ("input",)
+    ),
+    "inbox_account": Layout(
+        """file_id BIGINT, source STRING, file_name STRING, status STRING, n_rows BIGINT, n_kept BIGINT,
+        folder STRING, modified_utc TIMESTAMP, utc_date DATE""",
+        ("utc_date",),
+    ),
     "current_forecasts": Layout(
         "site_id BIGINT, ts_utc TIMESTAMP, local_date DATE, update_version INT, forecast_kwh BIGINT", BY_DAY
     ),

@@ -39,7 +39,7 @@ class StoredTable:
     """A table at ``path``. Until it is first written, its content is what ``opening`` returns, or nothing.
 
     The first column outside ``partition_by`` must never be null, and the partition columns must have few values
-    (months, days, scenarios), because the list of touched partitions is collected.
+    (months, days, buckets), because the list of touched partitions is collected.
 
     ``compact`` rebalances the rows before writing, which merges small partitions into few files and splits large ones.
     Hourly tables turn it off: their tasks already hold enough for a file each, and the shuffle would be the widest one.
@@ -69,14 +69,37 @@ class StoredTable:
         """Insert the rows, in place of any stored rows with the same key."""
         self.merge(rows.select(*self.schema.names), lambda stored, new: _substitute(stored, new, new, key))
 
+    def refresh(self, rows: DataFrame, key: Sequence[str], where: Column) -> None:
+        """Upsert those of the rows that are not yet among the stored ones that satisfy ``where``.
+
+        A partition in which nothing changes is read but not written.
+        """
+        if self.exists():
+            self._finish_swaps()
+            rows = self._differences(rows, self.read().where(where)).where("_is_new")
+        self.upsert(rows, key)
+
     def replace(self, rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows in place of whole groups of stored rows. A group that gets no new rows disappears.
 
-        ``groups`` has the key of each group and the table's first partition column.
+        ``groups`` has the key of each group and at least one of the table's partition columns. Only partitions in which
+        a row changes are written.
         """
-        leading = self.partition_by[0]
-        stale = self.read().where(F.col(leading).isin(distinct_values(groups, leading))) if self.exists() else None
-        self.merge(rows.select(*self.schema.names), lambda stored, new: _substitute(stored, groups, new, key), stale)
+        if not self.exists():
+            self._create(_substitute(self.read(), groups, rows.select(*self.schema.names), key))
+            return
+        self._finish_swaps()
+        stored, known = self.read(), [name for name in self.partition_by if name in groups.columns]
+        for name, values in zip(known, groups.agg(*map(F.collect_set, known)).first()):
+            stored = stored.where(F.col(name).isin(values))
+        differences = checkpoint(self._differences(rows, stored.join(groups.select(*key), list(key), "semi")))
+        new, gone = (differences.where(F.col("_is_new") == side).drop("_is_new") for side in (True, False))
+
+        def exchange(current: DataFrame, incoming: DataFrame) -> DataFrame:
+            current, outgoing = (side.withColumn("_row", F.struct(*self.schema.names)) for side in (current, gone))
+            return current.join(outgoing, [*key, "_row"], "anti").drop("_row").unionByName(incoming)
+
+        self.merge(new, exchange, gone)
 
     def merge(self, changes: DataFrame, combine: Combine, also_touch: DataFrame | None = None) -> None:
         """Replace the partitions that ``changes`` and ``also_touch`` fall in by ``combine(stored rows, changes)``.
@@ -121,6 +144,13 @@ class StoredTable:
         self._write(rows, self.path)
         self._write_nothing({partition for partition, _ in before & self._file_per_partition(where)})
 
+    def _differences(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows that only one side has, with ``_is_new`` to say which."""
+        sides = (side.select(*self.schema.names, F.lit(side is rows).alias("_side")) for side in (rows, stored))
+        equals = DataFrame.union(*sides).groupBy(*self.schema.names)
+        compared = equals.agg(F.min("_side").alias("_is_new"), F.max("_side").alias("_side"))
+        return compared.where("_is_new = _side").drop("_side")
+
     def _create(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
         self._mark(self.path, CREATED)

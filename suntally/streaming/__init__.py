@@ -1,9 +1,9 @@
-"""Streaming jobs. Each follows an input table as files are added to it and keeps stored tables current.
+"""Streaming jobs. Each follows its inputs as files are added to them and keeps stored tables current.
 
 By default a job works off what has arrived, stops and returns its table; calling it again with the same ``out_dir``
 resumes where it left off. With ``every="5 minutes"`` it keeps running. ``files_per_batch`` limits a batch.
 
-Deliveries can be any amount late and none may be dropped, so there are no watermarks, and state that never expires does
-not belong in executor memory. It lives in the stored tables instead, and every batch is merged in a way that is safe to
-repeat and indifferent to order.
+Deliveries can be any amount late and none may be dropped. So whatever must be remembered for good lives in the stored
+tables, and every batch is merged in a way that is safe to repeat and indifferent to order. Spark's state store holds
+only the running totals of recent samples; see ``hourly_totals``.
 """

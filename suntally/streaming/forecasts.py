@@ -1,8 +1,10 @@
-"""The stream of intraday forecast updates."""
+"""Streams of forecasts and of their intraday updates."""
 
 from pyspark.sql import DataFrame
 
+from suntally.operators.coverage import runs_and_gaps
 from suntally.operators.forecasts import highest_update, overlay_updates
+from suntally.plans.coverage import absorb_forecasts, source_file
 from suntally.plans.run import Run
 from suntally.streaming.runner import follow, read_stream
 
@@ -14,5 +16,21 @@ def stream_forecast_updates(spark, data_dir, out_dir=None, *, every=None, files_
     return run.store("current_forecasts").read()
 
 
+def stream_forecast_coverage(spark, data_dir, out_dir=None, *, every=None, files_per_batch=None) -> DataFrame:
+    """Keep the unbroken runs of hours that each plant's forecasts of each data type cover, and the gaps between them.
+
+    An hour is covered if it has a value, and a late row that closes a gap joins two runs. The marts take where a real
+    forecast starts and ends from the same stored runs.
+    """
+    run = Run(spark, data_dir, out_dir)
+
+    def absorb(batch_run: Run, batch: DataFrame, _batch_no: int) -> None:
+        absorb_forecasts(batch_run, batch, batch.select("file.*").distinct())
+
+    hours = read_stream(run, "forecasts", files_per_batch)
+    follow(run, "coverage", hours.select("site_id", "data_type", "ts_utc", "value_kwh", source_file()), absorb, every)
+    return runs_and_gaps(run.store("forecast_runs").read())
+
+
 def lay_over_current(run: Run, updates: DataFrame, _batch_no: int) -> None:
     run.store("current_forecasts").merge(overlay_updates(updates), highest_update)

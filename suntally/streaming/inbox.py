@@ -1,30 +1,67 @@
 """Streams of delivered files."""
 
+import zlib
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.functions.text import month_of_file
 from suntally.operators import metering
 from suntally.operators.joins import SITE_MONTH, align
 from suntally.operators.scenarios import STANDARD, named
-from suntally.plans.loads import apply_meter_files, apply_metering_hub_files, apply_price_files
+from suntally.plans.accounts import update_account
+from suntally.plans.loads import (
+    apply_meter_files,
+    apply_metering_files,
+    apply_metering_hub_files,
+    apply_price_files,
+    apply_tariff_files,
+    apply_telemetry_files,
+)
 from suntally.plans.run import Run
 from suntally.plans.settle import BY_MONTH_AND_SCENARIO, daily_statement
 from suntally.scope import month_end
 from suntally.session import checkpoint
+from suntally.sinks import folders
 from suntally.sinks.tables import StoredTable, distinct_values
-from suntally.sources import meter_files, metering_hub, price_sheets
+from suntally.sources import folder, meter_files, metering_hub, price_sheets
 from suntally.sources.inbox import in_folder
-from suntally.streaming.runner import follow, read_stream
+from suntally.streaming.runner import file_reader, follow, on_written_batch, read_stream
 
 
-def stream_meter_files(spark, data_dir, out_dir=None, *, every=None, files_per_batch=None) -> DataFrame:
-    """Load meter files into the fact table as they land, registering placeholder points on the way."""
+def drain_inbox(
+    spark, data_dir, out_dir=None, *, inbox_dir=None, csv_delimiter=None, every=None, files_per_batch=None
+) -> DataFrame:
+    """Load every meter, telemetry, metering, price and tariff file as it lands, and account for each file.
+
+    The files come from the ``landed_files`` table, or straight from the folder ``inbox_dir``. ``n_rows`` is what a file
+    gave and ``n_kept`` how much of that no other delivery has displaced. Its ``status`` is ``loaded``, ``unused`` if
+    nothing is kept, ``rejected`` if it gave nothing, or ``ignored`` if no load reads its ``source``.
+    """
     run = Run(spark, data_dir, out_dir)
-    files = in_folder(read_stream(run, "landed_files", files_per_batch), meter_files.FOLDER).drop("sheets", "xlsx")
-    follow(run, "meter_files", files, lambda batch_run, batch, _: apply_meter_files(batch_run, batch), every)
+
+    def load(batch_run: Run, files: DataFrame) -> None:
+        steps = apply_meter_files, apply_telemetry_files, apply_metering_files, apply_tariff_files
+        load_prices = partial(apply_price_files, batch_run, files, csv_delimiter)
+        batch_run.concurrently(load_prices, *(partial(step, batch_run, files) for step in steps))
+        update_account(batch_run, files)
+
+    account = run.store("inbox_account")
+    _watch(run, "inbox", load, account.read, F.lit(True), inbox_dir, every, files_per_batch)
+    return account.read().select("file_id", "source", "file_name", "status", "n_rows", "n_kept")
+
+
+def stream_meter_files(spark, data_dir, out_dir=None, *, inbox_dir=None, every=None, files_per_batch=None) -> DataFrame:
+    """Load meter files into the fact table as they land, registering placeholder points on the way.
+
+    The files come from the ``landed_files`` table, or straight from the folder ``inbox_dir``.
+    """
+    run, wanted = Run(spark, data_dir, out_dir), F.col("folder") == meter_files.FOLDER
+    done = partial(run.archived, "meter")
+    _watch(run, "meter_files", apply_meter_files, done, wanted, inbox_dir, every, files_per_batch)
     return run.store("meter_facts").read().drop("file_id")
 
 
@@ -44,11 +81,42 @@ def stream_revisions(spark, data_dir, out_dir=None, *, every=None, files_per_bat
         )
         _restate(batch_run, results, checkpoint(_affected_months(batch_run, batch)))
 
-    inbox = read_stream(run, "landed_files", files_per_batch).drop("body", "xlsx")
+    inbox = read_stream(run, "landed_files", files_per_batch).drop("body")
     follow(run, "revisions", in_folder(inbox, *price_sheets.FOLDERS, *metering_hub.REVISION_OF_FOLDER), restate, every)
     return results.read().drop("month_start")
 
 
+def _watch(
+    run: Run,
+    job: str,
+    load: Callable[[Run, DataFrame], None],
+    done: Callable[[], DataFrame],
+    wanted: Column,
+    inbox_dir: str | None,
+    every: str | None,
+    files_per_batch: int | None,
+) -> None:
+    """Hand the wanted files of the inbox table or of a folder to ``load``. ``done`` lists those it has finished with.
+
+    Spark's file source shows a path only once and skips empty files. So a folder is also swept for what is not done:
+    files that were delivered again under the same name, and empty ones.
+    """
+    step = on_written_batch(lambda batch_run, files, _batch_no: load(batch_run, files))
+    if inbox_dir is None:
+        follow(run, job, read_stream(run, "landed_files", files_per_batch).where(wanted), step, every)
+        return
+    spark, root = run.spark, folders.qualified(run.spark, str(inbox_dir))
+
+    def sweep() -> None:
+        replaced = folder.not_yet_landed(folder.list_files(spark, root).where(wanted), done())
+        missed = replaced.unionByName(folder.empty_files(spark, root).where(wanted).join(done(), "file_id", "anti"))
+        if not missed.isEmpty():
+            step(Run(spark, run.data_dir, run.out_dir), folder.as_landed_files(missed), 0)
+
+    files = folder.stream_files(spark, file_reader(run, files_per_batch), root).where(wanted)
+    follow(run, f"{job}_{zlib.crc32(root.encode()):08x}", folder.as_landed_files(files), step, every, chore=sweep)
+
+
 def _affected_months(run: Run, files: DataFrame) -> DataFrame:
     """The plant-months whose settlement these files can have changed.
 

@@ -1,32 +1,98 @@
-"""Reading an input table as a stream and handing its batches to a function."""
+"""Reading inputs as streams and handing their batches to a function."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from suntally.operators.joins import stack
 from suntally.plans.run import Run
+from suntally.session import shared_folder, stream_defaults
+from suntally.sinks import folders
 from suntally.sources.schemas import INPUT_SCHEMAS
+from suntally.warehouse import ARCHIVE_SCHEMA
 
 BatchStep = Callable[[Run, DataFrame, int], None]
 
+CHORE_INTERVAL_SECONDS = 60
+
+
+def file_reader(run: Run, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files of any age."""
+    reader = run.spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
 
 def read_stream(run: Run, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The path is given as a pattern because only then does the file source take a single file as well as a folder."""
-    reader = run.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{run.data_dir}/{{{table}.parquet}}")
+    return file_reader(run, files_per_batch).schema(INPUT_SCHEMAS[table]).parquet(_as_pattern(run.input_path(table)))
+
+
+def read_archive_stream(run: Run, load: str) -> DataFrame:
+    """The files that a load finishes with, whichever job runs it. That makes the archive its store's change feed."""
+    return file_reader(run).schema(ARCHIVE_SCHEMA).parquet(_as_pattern(run.archive_folder(load)))
+
+
+def merge_feeds(**feeds: DataFrame) -> DataFrame:
+    """Streams with different columns as one, so that one checkpoint records how far all of them have been read."""
+    return stack(*(rows.select(F.struct("*").alias(name)) for name, rows in feeds.items()))
+
+
+def feed_of(batch: DataFrame, name: str) -> DataFrame:
+    """One feed's rows in a batch of ``merge_feeds``."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
-def follow(run: Run, job: str, stream: DataFrame, step: BatchStep, every: str | None = None) -> None:
-    """Call ``step`` for each batch, with a run that sees the static tables as they are at that moment."""
+def on_written_batch(step: BatchStep) -> BatchStep:
+    """Compute each batch once, into a table that is removed again when the step has succeeded.
+
+    A batch itself is computed anew and in all its columns for every use, and without adaptive execution if the stream
+    has state.
+    """
+
+    def write_and_step(run: Run, batch: DataFrame, batch_no: int) -> None:
+        with folders.scratch_folder(run.spark, shared_folder(run.spark)) as scratch:
+            batch.write.parquet(f"{scratch}/batch")
+            step(run, run.spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), batch_no)
+
+    return write_and_step
+
+
+def follow(
+    run: Run,
+    job: str,
+    stream: DataFrame,
+    step: BatchStep,
+    every: str | None = None,
+    chore: Callable[[], None] = lambda: None,
+) -> None:
+    """Call ``step`` for each batch, with a run that sees the static tables as they are at that moment.
+
+    ``chore`` is called once what had arrived is worked off, or else about once a minute, and never during a batch.
+    """
+    turn = threading.Lock()
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        step(Run(run.spark, run.data_dir, run.out_dir, run_label=f"{job}-{batch_no}"), batch, batch_no)
+        with turn:
+            step(Run(run.spark, run.data_dir, run.out_dir, run_label=f"{job}-{batch_no}"), batch, batch_no)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{run.out_dir}/streams/{job}")
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with stream_defaults(run.spark):
+        query = writer.option("checkpointLocation", f"{run.out_dir}/streams/{job}").start()
     try:
-        query.awaitTermination()
+        while every and not query.awaitTermination(CHORE_INTERVAL_SECONDS):
+            with turn:
+                chore()
+        if not every:
+            query.awaitTermination()
+            chore()
     finally:
         query.stop()
+
+
+def _as_pattern(path: str) -> str:
+    """Only by a pattern does the file source take a single file, or a folder that does not exist yet."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"

@@ -1,79 +1,77 @@
 """Streams of power samples."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suntally.functions import clock
-from suntally.operators import telemetry
-from suntally.operators.forecasts import SITE_DAY, scan_forecast
-from suntally.operators.joins import SITE_HOUR, align
-from suntally.operators.mart import operations_mart
-from suntally.operators.telemetry import DEVICE, DEVICE_HOUR, POWER_METER
+from suntally.operators.forecasts import DATA_TYPES, SITE_DAY
+from suntally.operators.joins import stack
+from suntally.operators.mart import MART_COLUMNS
+from suntally.operators.telemetry import DEVICE_HOUR, KINDS, POWER_METER
+from suntally.plans.loads import apply_telemetry_files
 from suntally.plans.run import Run
-from suntally.session import checkpoint
-from suntally.sinks.tables import distinct_values
-from suntally.streaming.runner import follow, read_stream
+from suntally.sources import telemetry_json
+from suntally.sources.inbox import in_folder
+from suntally.streaming.hourly_totals import running_totals, store_totals
+from suntally.streaming.live_mart import LiveMart
+from suntally.streaming.runner import feed_of, follow, merge_feeds, on_written_batch, read_archive_stream, read_stream
+
+POWER_METER_MART = LiveMart("live_mart", "power_meter_hours", [POWER_METER])
+OPERATIONS_MART = LiveMart("live_operations", "operations_hours", KINDS)
 
 
 def stream_device_hourly(spark, data_dir, out_dir=None, *, every=None, files_per_batch=None) -> DataFrame:
     """Keep the hourly mean power of every device current. A late sample revises its hour."""
     run = Run(spark, data_dir, out_dir)
-    follow(run, "device_hourly", read_stream(run, "telemetry", files_per_batch), update_device_hours, every)
-    mean = F.try_divide("sum_kw", "n_samples").alias("mean_kw")
-    return run.store("device_hours").read().select(*DEVICE_HOUR, "n_samples", mean, "last_received_utc")
+
+    @on_written_batch
+    def store(batch_run: Run, changed: DataFrame, _batch_no: int) -> None:
+        store_totals(batch_run, "device_hours", changed)
+
+    follow(run, "device_hourly", running_totals(read_stream(run, "telemetry", files_per_batch)), store, every)
+    return run.store("device_hours").read().select(*DEVICE_HOUR, "n_samples", "mean_kw", "last_received_utc")
 
 
 def stream_mart_refresh(spark, data_dir, out_dir=None, *, every=None, files_per_batch=None) -> DataFrame:
-    """Keep a mart of power meter yield against the real forecast current, for the days on which meters report."""
+    """Keep a mart of power meter yield against the real forecast current, for the days on which meters report.
+
+    It loads no polls itself, but takes in those that other jobs load into the same ``out_dir``.
+    """
     run = Run(spark, data_dir, out_dir)
-    follow(run, "mart_refresh", read_stream(run, "telemetry", files_per_batch), refresh_live_mart, every)
-    return run.store("live_mart").read().drop("local_date")
 
+    @on_written_batch
+    def refresh(batch_run: Run, batch: DataFrame, _batch_no: int) -> None:
+        POWER_METER_MART.update(batch_run, feed_of(batch, "totals"), feed_of(batch, "loaded"))
 
-def update_device_hours(run: Run, samples: DataFrame, batch_no: int) -> None:
-    run.store("device_hours").merge(_batch_totals(samples, batch_no), partial(_add_once, batch_no))
+    follow(run, "mart_refresh", merge_feeds(**_sample_feeds(run, files_per_batch)), refresh, every)
+    return run.store(POWER_METER_MART.table).read().select(*MART_COLUMNS)
 
 
-def refresh_live_mart(run: Run, samples: DataFrame, batch_no: int) -> None:
-    """Add the samples to the meters' hourly totals, then rebuild the plant-days that they touch.
+def stream_live_operations(spark, data_dir, out_dir=None, *, every=None, files_per_batch=None) -> DataFrame:
+    """Keep a mart of inverter and power meter yield current from telemetry, landed polls and forecasts at once.
 
-    A meter's first sample of a day can void hours that the plant's other meters had covered, so whole days are
-    replaced rather than single hours.
+    A plant has rows of a ``kind`` on the days on which such a device reports. A repeated poll withdraws the one before
+    it, and a telemetry sample displaces polled ones of its device and time, whichever comes first; ``n_landed`` counts
+    the polled samples that remain behind a yield. The polls go into the stored telemetry as in ``load_telemetry``.
     """
-    power_meters = telemetry.select_devices(run.table("devices"), POWER_METER)
-    new_totals = checkpoint(_batch_totals(samples, batch_no).join(power_meters, DEVICE, "semi"))
-    totals = run.store("power_meter_hours")
-    totals.merge(new_totals, partial(_add_once, batch_no))
-
-    code_days = new_totals.join(power_meters, DEVICE).select("w_code", "local_date").distinct()
-    touched = checkpoint(code_days.join(run.sites().select("site_id", "site", "w_code"), "w_code"))
-    on_touched_dates = F.col("local_date").isin(distinct_values(touched, "local_date"))
-    meter_hours = telemetry.device_hourly_mean(
-        totals.read().where(on_touched_dates), power_meters.join(touched, "w_code", "semi")
-    )
-    live = telemetry.site_live_yield(meter_hours.join(touched, ["w_code", "local_date"], "semi"), run.sites())
-    real = scan_forecast(run.table("forecasts").where(on_touched_dates).join(touched, SITE_DAY, "semi"), "real")
-    hours = align(live.select(*SITE_HOUR, "live_kwh"), real)
-    rows = operations_mart(hours.withColumnsRenamed({"live_kwh": "yield_kwh", "real_kwh": "forecast_kwh"}), run.sites())
-    run.store("live_mart").replace(rows, touched, ["site", "local_date"])
-
+    run = Run(spark, data_dir, out_dir)
 
-def _batch_totals(samples: DataFrame, batch_no: int) -> DataFrame:
-    return telemetry.sample_totals(samples).withColumns(
-        {"batch_no": F.lit(batch_no).cast("long"), "local_date": clock.local_date("ts_utc")}
+    @on_written_batch
+    def refresh(batch_run: Run, batch: DataFrame, _batch_no: int) -> None:
+        apply_telemetry_files(batch_run, feed_of(batch, "landed"))
+        polls = stack(*(feed_of(batch, name).select("file_name") for name in ("landed", "loaded")))
+        OPERATIONS_MART.update(batch_run, feed_of(batch, "totals"), polls, feed_of(batch, "forecasts"))
+
+    landed, forecasts = (read_stream(run, table, files_per_batch) for table in ("landed_files", "forecasts"))
+    feeds = merge_feeds(
+        **_sample_feeds(run, files_per_batch),
+        landed=in_folder(landed, telemetry_json.FOLDER).drop("sheets", "xlsx"),
+        forecasts=forecasts.where(F.col("data_type") == DATA_TYPES["real"]).select(*SITE_DAY),
     )
+    follow(run, "live_operations", feeds, refresh, every)
+    site, *figures = MART_COLUMNS
+    return run.store(OPERATIONS_MART.table).read().select(site, "kind", *figures, "n_landed")
 
 
-def _add_once(batch_no: int, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add a batch's totals to the stored ones. Each hour names its last batch, so a repeated one adds nothing."""
-    unseen = new.join(stored.where(F.col("batch_no") == batch_no), DEVICE_HOUR, "anti")
-    return (
-        stored.unionByName(unseen)
-        .groupBy(*DEVICE_HOUR, "local_date")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_samples", "sum_kw")),
-            *(F.max(name).alias(name) for name in ("last_received_utc", "batch_no")),
-        )
-    )
+def _sample_feeds(run: Run, files_per_batch: int | None) -> dict[str, DataFrame]:
+    totals = running_totals(read_stream(run, "telemetry", files_per_batch), with_seconds=True)
+    return {"totals": totals, "loaded": read_archive_stream(run, "telemetry").select("file_name")}

@@ -16,7 +16,7 @@ with those additions laid over it.
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +29,14 @@ from suntally.operators.metering_updates import overlay_metering
 from suntally.operators.prices import overlay_prices
 from suntally.operators.sites import overlay_tariffs
 from suntally.operators.telemetry import overlay_telemetry
-from suntally.session import fresh_folder
+from suntally.session import bucket_count, fresh_folder
 from suntally.sinks import folders
 from suntally.sinks.layouts import LAYOUTS
 from suntally.sinks.tables import StoredTable, partition_writer
 from suntally.sources.schemas import INPUT_SCHEMAS
 
-ARCHIVE_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP"
+ARCHIVE_SCHEMA = """
+    file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP, n_rows BIGINT, days ARRAY<DATE>"""
 
 OVERLAYS = {
     "forecasts": overlay_forecasts,
@@ -58,13 +59,21 @@ class Warehouse:
         self.run_label = run_label or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.out_dir = str(out_dir).rstrip("/") if out_dir else fresh_folder(spark)
         self._inputs: dict[str, DataFrame] = {}
+        self._buckets_folder = f"{self.out_dir}/tables/_buckets"
 
     def input(self, name: str) -> DataFrame:
         """An input table as it was given."""
         if name not in self._inputs:
-            self._inputs[name] = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+            self._inputs[name] = self.read_input(name)
         return self._inputs[name]
 
+    def read_input(self, name: str) -> DataFrame:
+        """The same with its files listed anew."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.input_path(name))
+
+    def input_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """An input table with what loads have added to it."""
         given = self.input(name)
@@ -77,8 +86,22 @@ class Warehouse:
         """A maintained table. It starts from ``opening``, or else empty."""
         schema, partition_by, compact = LAYOUTS[name]
         path = f"{self.out_dir}/tables/{name}"
+        compact = compact or ("bucket" in partition_by and self.n_buckets > 1)
         return StoredTable(self.spark, path, _parse_schema(schema), partition_by, opening, compact)
 
+    @cached_property
+    def n_buckets(self) -> int:
+        """Into how many parts large tables cut the fleet, so that a change to a few plants rewrites only theirs.
+
+        It is taken from the session until rows are first put in buckets, and from then on recorded in ``out_dir``.
+        """
+        recorded = folders.children(self.spark, self._buckets_folder)
+        return int(recorded[0].rpartition("/")[2]) if recorded else bucket_count(self.spark)
+
+    def with_bucket(self, rows: DataFrame, by: str = "site_id") -> DataFrame:
+        folders.touch(self.spark, f"{self._buckets_folder}/{self.n_buckets}")
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(by), F.lit(self.n_buckets)).cast("int"))
+
     def results(self, job: str, schema: StructType, partition_by: Sequence[str], compact: bool = True) -> StoredTable:
         return StoredTable(self.spark, f"{self.out_dir}/results/{job}", schema, partition_by, compact=compact)
 
@@ -94,17 +117,28 @@ class Warehouse:
         return self.spark.read.schema(f"{FINDINGS_SCHEMA}, run STRING").parquet(f"{self.out_dir}/findings/{job}")
 
     def archived(self, load: str) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self._archive_folder(load))
+        """The files that a load has finished with, each with the ``n_rows`` it gave and the ``days`` they are for."""
+        reader = self.spark.read.schema(ARCHIVE_SCHEMA)
+        return reader.parquet(self.archive_folder(load)) if self._has_archived(load) else reader.parquet().limit(0)
 
     def pending(self, load: str, files: DataFrame) -> DataFrame:
         """Those of the files that a load has not archived yet."""
-        has_archive = folders.exists(self.spark, self._archive_folder(load))
-        return files.join(self.archived(load), "file_id", "anti") if has_archive else files
+        return files.join(self.archived(load), "file_id", "anti") if self._has_archived(load) else files
+
+    def archive(self, load: str, files: DataFrame, rows: DataFrame) -> None:
+        """Record that a load has finished with the files, which stay where they are.
 
-    def archive(self, load: str, files: DataFrame) -> None:
-        """Record that a load has finished with the files. They stay where they are."""
-        entries = files.select("file_id", "folder", "file_name", "modified_utc")
-        entries.hint("rebalance").write.mode("append").parquet(self._archive_folder(load))
+        ``rows`` has the ``file_id``, ``day`` and ``n_rows`` of what was read from them.
+        """
+        tallies = rows.groupBy("file_id", "day").agg(F.sum("n_rows").alias("n_rows"))
+        about_file = ["folder", "file_name", "modified_utc"]
+        entries = stack(files.select("file_id", *about_file), tallies).groupBy("file_id")
+        figures = F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.collect_set("day").alias("days")
+        entries = entries.agg(*(F.max(name).alias(name) for name in about_file), *figures)
+        entries.write.mode("append").parquet(self.archive_folder(load))
 
-    def _archive_folder(self, load: str) -> str:
+    def archive_folder(self, load: str) -> str:
         return f"{self.out_dir}/archived_files/{load}"
+
+    def _has_archived(self, load: str) -> bool:
+        return folders.exists(self.spark, self.archive_folder(load))
