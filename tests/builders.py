@@ -1,6 +1,8 @@
 """Small input tables and files that tests put together. Every plant, code and figure in them is made up."""
 
 import io
+import json
+import os
 import zipfile
 from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
@@ -151,6 +153,22 @@ def meter_file(file_id: int, day: date, readings: list[tuple], modified: datetim
     return landed(file_id, "meter", f"meter{day:%d%m%y}050000.txt", body, modified)
 
 
+def poll(file_id: int, device_id: int, powers: dict[datetime, float | None], day: date = DAY) -> dict:
+    """A response of the monitoring service about a device of station 1."""
+    records = [{"time_metric": f"{at:%Y-%m-%dT%H:%M:%S}", "Active power, kW": kw} for at, kw in powers.items()]
+    return landed(file_id, "telemetry", f"1_{device_id}_{day:%Y%m%d}.json", json.dumps(records))
+
+
+def drop_file(inbox: Path, file: dict) -> None:
+    """Put a delivered file into a folder as a real one. It stays hidden until it is whole."""
+    grids = {tab["sheet"]: tab["grid"] for tab in file.get("sheets", [])}
+    hidden = inbox / file["folder"] / ".incoming"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    hidden.write_bytes(workbook(grids) if grids else file.get("xlsx") or file["body"].encode())
+    os.utime(hidden, (file["modified_utc"].timestamp(),) * 2)
+    hidden.replace(hidden.with_name(file["file_name"]))
+
+
 def metering_csv(file_id: int, name: str, lines: list[tuple[date, str]], modified: datetime | None = None) -> dict:
     body = "Period;a;b;c;d;e;f\n" + "".join(f"{day:%d.%m.%Y} 00:00 - 01:00;{readings}\n" for day, readings in lines)
     return landed(file_id, f"metering_csv/{lines[0][0]:%Y-%m}", f"{name}_x.csv", body, modified)

@@ -62,6 +62,15 @@ def without_placeholder_ids(rows: DataFrame, data_dir: str) -> DataFrame:
     return rows.withColumn("metering_point_id", F.when(point <= last_registered, point))
 
 
+def data_files(table: Path) -> set[Path]:
+    return set(table.rglob("*.parquet"))
+
+
+def rewritten(table: Path, files_before: set[Path]) -> list[str]:
+    """The partitions of a stored table whose files are not what they were."""
+    return sorted({file.parent.relative_to(table).as_posix() for file in data_files(table) ^ files_before})
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [
         field.name

@@ -10,6 +10,7 @@ EAGER_JOBS = """
     settle_daily backfill_raw_forecast month_end_close load_tariffs register_meter_points record_corrections mart_today
     export_schedule export_vendor_actuals resolve_portfolios pivot_time_by_site stream_revisions stream_mart_refresh
     produce_forecast load_forecast load_telemetry load_vendor_archive meter_hourly_energy inverter_outages
+    drain_inbox stream_live_operations stream_forecast_coverage stream_device_hourly ingest_csv_cells validity_timeline
     """.split()
 
 

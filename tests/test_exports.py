@@ -83,6 +83,6 @@ def test_prices_are_written_in_time_order_and_can_be_had_in_euros(spark, tmp_pat
 
 def test_the_csv_copy_of_the_mart_has_all_its_rows(spark, small_fleet, tmp_path):
     mart = marts.mart_metered(spark, small_fleet, tmp_path)
-    copy = spark.read.csv(f"{tmp_path}/exports/mart", header=True)
+    copy = spark.read.csv(f"{tmp_path}/exports/mart/start_to_end/all_plants/v000001", header=True)
     assert copy.columns == [*mart.columns, "month_start"]
     assert values(copy, "site", "datetime_tz") == values(mart, "site", "datetime_tz")

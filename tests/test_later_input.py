@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from suntally.plans import loads, replays, series
+from suntally.plans import audits, loads, replays, series, studies
+from suntally.warehouse import Warehouse
 from tests import builders as make
 from tests.builders import DAY, RAW, stamps, utc
-from tests.comparing import values
+from tests.comparing import assert_same_rows, from_sql, values
 
 NEXT_DAY, MARCH, APRIL = date(2024, 3, 16), date(2024, 3, 1), date(2024, 4, 1)
 ALDER = make.site(1, "Alder", zv_code="Z1")
@@ -64,3 +65,50 @@ def test_prices_show_new_months_beside_a_loaded_one(spark, tmp_path):
     loads.load_market_prices(spark, data, tmp_path)
     make.deliver(data, "price_months", [make.price_month(stamps(DAY)[:1], [10], [10])])
     assert values(series.price_history(spark, data, tmp_path), "dam") == [10, *[20] * 24]
+
+
+def test_an_input_row_dated_before_a_load_does_not_displace_it(spark, tmp_path):
+    data = make.write_tables(tmp_path / "data")
+    hours = spark.createDataFrame([(1, at, 50) for at in stamps(DAY)[:2]], ["site_id", "ts_utc", "forecast_kwh"])
+    loads.load_forecast(spark, data, tmp_path, hours=hours)
+    stale, fresh = (make.forecast(1, DAY, [None, 2], updated_utc=utc(day)) for day in ("2020-01-01", "2025-01-01"))
+    make.deliver(data, "forecasts", [stale[0], fresh[1]])
+    assert values(Warehouse(spark, data, tmp_path).table("forecasts"), "hour_no", "value_kwh") == [(1, 50), (2, 2)]
+
+
+def test_a_loaded_month_of_prices_yields_only_to_a_completed_one(spark, tmp_path):
+    files = [
+        file
+        for number, month in ((1, MARCH), (3, APRIL))
+        for file in (
+            make.market_file(number, month, [["20"] * 24]),
+            make.imbalance_file(number + 1, month, {month: ["20"] * 24}),
+        )
+    ]
+    data = make.write_tables(tmp_path / "data", landed_files=files)
+    loads.load_market_prices(spark, data, tmp_path)
+    late = [make.price_month(stamps(month)[:1], [10], [10], completed=month == MARCH) for month in (MARCH, APRIL)]
+    make.deliver(data, "price_months", late)
+    prices = loads.load_market_prices(spark, data, tmp_path)
+    assert values(prices, "month_start", "dam") == [(MARCH, 10), *[(APRIL, 20)] * 24]
+    assert_same_rows(prices, from_sql("load_market_prices", data))
+
+
+def test_requests_and_withdrawals_after_a_recording_are_listed(spark, tmp_path):
+    def requests(*valid: bool) -> list[dict]:
+        hours = "2024-04-05 08:00", "2024-04-05 12:00"
+        return [make.request(n, "Alder", *hours, factor=float(n), is_valid=flag) for n, flag in enumerate(valid, 1)]
+
+    before = make.write_tables(tmp_path / "before", sites=[ALDER], correction_requests=requests(True, True))
+    loads.record_corrections(spark, before, tmp_path)
+    after = make.write_tables(tmp_path / "after", sites=[ALDER], correction_requests=requests(False, True, True))
+    assert values(studies.list_corrections(spark, after, tmp_path), "correction_id", "factor") == [(2, 2), (3, 3)]
+
+
+def test_border_energy_counts_a_point_that_was_entered_after_its_readings(spark, tmp_path):
+    readings = make.meter_file(1, DAY, [("123456782", 5)])
+    data = make.write_tables(tmp_path / "data", sites=[ALDER], landed_files=[readings])
+    assert audits.meter_hourly_energy(spark, data, tmp_path).isEmpty()
+    make.deliver(data, "meter_points", [make.meter_point(1, "12345678", 2, MARCH, APRIL) | {"is_border": True}])
+    hours = audits.meter_hourly_energy(spark, data, tmp_path, sites=["Alder"])
+    assert values(hours, "site_id", "net_kwh") == [(1, 10)] * 24

@@ -7,7 +7,7 @@ import pytest
 from suntally.catalog import JOBS
 from suntally.operators.scenarios import STANDARD, named, scenario_scaled_positive
 from suntally.operators.telemetry import POWER_METER
-from suntally.plans import loads, marts, series
+from suntally.plans import coverage, loads, marts, series
 from suntally.plans.run import Run
 from suntally.plans.settle import daily_statement
 from suntally.scope import period
@@ -26,7 +26,8 @@ from tests.builders import DAY
 LAZY_JOBS = """
     imbalance_costs accuracy_daily forecast_scenarios extend_forecast site_live_yield asof_vintage replay_forecast
     netting_benefit revision_impact best_scaling_factor correction_benefit error_quantiles dedupe_meter_readings
-    pack_metering_months audit_duplicates idle_consumption vendor_accuracy_by_lead inverter_outages""".split()
+    pack_metering_months audit_duplicates idle_consumption vendor_accuracy_by_lead inverter_outages validity_timeline
+    ingest_csv_cells""".split()
 
 
 def plan_of(rows) -> str:
@@ -79,13 +80,14 @@ def test_the_scope_and_the_needed_columns_reach_the_scans(session, fleet):
     assert "body" not in plan_of(JOBS["asof_vintage"](session, fleet))
 
 
-def test_a_month_of_the_mart_reads_the_forecast_history_once_and_its_hours_by_date(session, fleet, monkeypatch):
+def test_a_month_of_the_mart_takes_its_spans_from_the_stored_runs_and_its_hours_by_date(session, fleet, monkeypatch):
     stored_first = []
-    monkeypatch.setattr(marts, "checkpoint", lambda rows: stored_first.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(coverage, "checkpoint", lambda rows: stored_first.append(plan_of(rows)) or checkpoint(rows))
     plan = plan_of(marts.live_mart_rows(Run(session, fleet, dates=period(2024, 3)), POWER_METER))
     (hourly_scan,) = (line for line in plan.splitlines() if "forecasts.parquet" in line)
     assert "GreaterThanOrEqual(local_date,2024-03-01)" in hourly_scan
-    assert "".join(stored_first).count("forecasts.parquet") == 1
+    (spans,) = stored_first
+    assert "forecast_runs" in spans and "forecasts.parquet" not in spans
 
 
 def test_samples_are_cut_to_the_wanted_devices_before_they_are_totalled(session, fleet):
@@ -99,7 +101,7 @@ def test_samples_are_cut_to_the_wanted_devices_before_they_are_totalled(session,
 def test_the_scope_reaches_both_the_given_and_the_loaded_forecasts(session, small_fleet, tmp_path):
     loads.load_forecast(session, small_fleet, tmp_path)
     plan = plan_of(Run(session, small_fleet, tmp_path, period(2024, 3)).forecast("real"))
-    assert plan.count("GreaterThanOrEqual(local_date,2024-03-01)") == 2
+    assert plan.count("GreaterThanOrEqual(local_date,2024-03-01)") == plan.count("FileScan") > 1
     assert re.search(r"PartitionFilters: \[[^\]]*month_start[^\]]*forecast_applied_corrected", plan)
 
 

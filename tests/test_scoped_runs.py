@@ -6,9 +6,10 @@ import pyarrow.compute as pc
 import pytest
 
 from suntally.plans import marts, reports, series, settle, studies
+from suntally.session import BUCKETS_SETTING
 from tests import builders as make
 from tests.builders import stamps
-from tests.comparing import assert_same_rows, from_sql, values
+from tests.comparing import assert_same_rows, data_files, from_sql, rewritten, values
 
 NOVEMBER = (pc.field("local_date") >= date(2023, 11, 1)) & (pc.field("local_date") <= date(2023, 11, 30))
 
@@ -87,7 +88,7 @@ def test_the_mart_can_be_built_in_pieces(spark, messy_fleet, tmp_path):
 
 def test_the_intraday_refresh_can_be_repeated_and_rewrites_no_earlier_day(spark, messy_fleet, tmp_path):
     def earlier_files() -> set:
-        return {file for file in tmp_path.glob("tables/mart/*/*.parquet") if file.parent.name < "local_date=2024-04-04"}
+        return {file for file in tmp_path.glob("tables/mart/*/*/*.parquet") if file.parts[-3] < "local_date=2024-04-04"}
 
     marts.mart_metered(spark, messy_fleet, tmp_path)
     before = earlier_files()
@@ -96,6 +97,24 @@ def test_the_intraday_refresh_can_be_repeated_and_rewrites_no_earlier_day(spark,
     assert earlier_files() == before and any("2024-04-03" in str(file) for file in before)
 
 
+def test_a_refresh_of_one_plant_rewrites_only_its_bucket_of_the_days_that_changed(spark, tmp_path):
+    session, (first, second) = spark.newSession(), make.days(make.DAY, 2)
+    plants = [make.site(number, f"Plant {number}") for number in range(12)]
+    hours = [hour for number in range(12) for day in (first, second) for hour in make.forecast(number, day, [5])]
+    data, table = make.write_tables(tmp_path / "data", sites=plants, forecasts=hours), tmp_path / "tables/mart"
+    session.conf.set(BUCKETS_SETTING, 4)
+    marts.mart_metered(session, data, tmp_path)
+    before = data_files(table)
+
+    make.deliver(data, "metering_months", [make.metered(3, stamps(second)[:1], v1=[7])])
+    mart = marts.mart_metered(spark, data, tmp_path, sites=["Plant 3"])
+    assert_same_rows(mart, from_sql("mart_metered", data))
+    (partition,) = rewritten(table, before)
+    assert partition.startswith(f"local_date={second}/bucket=") and len(before) == 8
+    (export,) = tmp_path.glob("exports/mart/*/1_plants_*/v*")
+    assert values(spark.read.csv(str(export), header=True), "site") == ["Plant 3"] * 2
+
+
 def test_a_misspelt_plant_is_an_error(spark, messy_fleet):
     with pytest.raises(ValueError, match="Unknown sites: OAK"):
         series.metered_yield(spark, messy_fleet, sites=["Oak", "OAK"])

@@ -21,6 +21,9 @@ STREAMS = {
     "stream_device_hourly": (telemetry.stream_device_hourly, "telemetry"),
     "stream_mart_refresh": (telemetry.stream_mart_refresh, "telemetry"),
     "stream_forecast_updates": (forecasts.stream_forecast_updates, "forecast_updates"),
+    "stream_forecast_coverage": (forecasts.stream_forecast_coverage, "forecasts"),
+    "stream_live_operations": (telemetry.stream_live_operations, "telemetry landed_files forecasts"),
+    "drain_inbox": (inbox.drain_inbox, "landed_files"),
 }
 
 
@@ -38,13 +41,17 @@ def interrupted_streams(spark, messy_tables, tmp_path_factory):
 
         runner.follow(run, job, stream, step_and_stop_once, every)
 
-    def run_through(stream, table: str, folder):
-        rows = messy_tables[table]
-        data = make.write_tables(folder / "data", **messy_tables | {table: rows[::3]})
-        make.deliver(data, table, rows[1::3])
+    def run_through(stream, feeds: str, folder):
+        def deliver(third: int) -> None:
+            for table in feeds.split():
+                make.deliver(data, table, messy_tables[table][third::3])
+
+        first_thirds = {table: messy_tables[table][::3] for table in feeds.split()}
+        data = make.write_tables(folder / "data", **messy_tables | first_thirds)
+        deliver(1)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             stream(spark, data, folder, files_per_batch=1)
-        make.deliver(data, table, rows[2::3])
+        deliver(2)
         return without_placeholder_ids(stream(spark, data, folder, files_per_batch=1), data)
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
