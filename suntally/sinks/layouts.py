@@ -35,7 +35,7 @@ _HOURLY_TOTALS = """
 _RUNS = "site_id BIGINT, data_type STRING, is_covered BOOLEAN, first_ts_utc TIMESTAMP, last_ts_utc TIMESTAMP"
 
 BY_DAY, BY_MONTH, BY_LOAD = ("local_date",), ("month_start",), ("load_no",)
-BY_HOUR_AND_BUCKET = ("local_date", "hour_no", "bucket")
+BY_BUCKET_AND_HOUR = ("bucket", "local_date", "hour_no")
 
 LAYOUTS = {
     "price_months": Layout(
@@ -54,7 +54,7 @@ LAYOUTS = {
     ),
     "forecasts": Layout(
         f"{INPUT_SCHEMAS['forecasts']}, replaces BIGINT, month_start DATE, bucket INT",
-        (*BY_MONTH, "data_type", "bucket"),
+        ("bucket", *BY_MONTH, "data_type"),
         compact=False,
     ),
     "tariffs": Layout(
@@ -85,14 +85,14 @@ LAYOUTS = {
         level_kw BIGINT, correction_date DATE, from_utc TIMESTAMP, to_utc TIMESTAMP, is_valid BOOLEAN, load_no INT""",
         BY_LOAD,
     ),
-    "mart": Layout(f"{_MART}, bucket INT", (*BY_DAY, "bucket")),
-    "live_mart": Layout(f"{_MART}, hour_no INT, bucket INT", BY_HOUR_AND_BUCKET),
-    "live_operations": Layout(f"{_MART}, kind STRING, n_landed BIGINT, hour_no INT, bucket INT", BY_HOUR_AND_BUCKET),
-    "device_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
-    "power_meter_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
-    "operations_hours": Layout(_HOURLY_TOTALS, BY_HOUR_AND_BUCKET),
+    "mart": Layout(f"{_MART}, bucket INT", ("bucket", *BY_DAY)),
+    "live_mart": Layout(f"{_MART}, hour_no INT, bucket INT", BY_BUCKET_AND_HOUR),
+    "live_operations": Layout(f"{_MART}, kind STRING, n_landed BIGINT, hour_no INT, bucket INT", BY_BUCKET_AND_HOUR),
+    "device_hours": Layout(_HOURLY_TOTALS, BY_BUCKET_AND_HOUR),
+    "power_meter_hours": Layout(_HOURLY_TOTALS, BY_BUCKET_AND_HOUR),
+    "operations_hours": Layout(_HOURLY_TOTALS, BY_BUCKET_AND_HOUR),
     "forecast_runs": Layout(f"{_RUNS}, bucket INT", ("bucket",)),
-    "loaded_forecast_runs": Layout(f"{_RUNS}, month_start DATE, bucket INT", (*BY_MONTH, "bucket")),
+    "loaded_forecast_runs": Layout(f"{_RUNS}, month_start DATE, bucket INT", ("bucket", *BY_MONTH)),
     "summarised_files": Layout(
         "file_name STRING, file_size BIGINT, file_modification_time TIMESTAMP, input STRING", ("input",)
     ),

@@ -23,7 +23,6 @@ def stream_device_hourly(spark, data_dir, out_dir=None, *, every=None, files_per
     """Keep the hourly mean power of every device current. A late sample revises its hour."""
     run = Run(spark, data_dir, out_dir)
 
-    @on_written_batch
     def store(batch_run: Run, changed: DataFrame, _batch_no: int) -> None:
         store_totals(batch_run, "device_hours", changed)
 

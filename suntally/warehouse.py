@@ -130,9 +130,8 @@ class Warehouse:
 
         ``rows`` has the ``file_id``, ``day`` and ``n_rows`` of what was read from them.
         """
-        tallies = rows.groupBy("file_id", "day").agg(F.sum("n_rows").alias("n_rows"))
         about_file = ["folder", "file_name", "modified_utc"]
-        entries = stack(files.select("file_id", *about_file), tallies).groupBy("file_id")
+        entries = stack(files.select("file_id", *about_file), rows).groupBy("file_id")
         figures = F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.collect_set("day").alias("days")
         entries = entries.agg(*(F.max(name).alias(name) for name in about_file), *figures)
         entries.write.mode("append").parquet(self.archive_folder(load))

@@ -26,7 +26,7 @@ def test_a_batch_writes_only_the_hours_it_changed_however_late_it_is(spark, tmp_
     make.deliver(data, "telemetry", [make.sample(1, NOON, 30.0), make.sample(1, utc("2001-01-01 10:00"), None)])
     hours = values(telemetry.stream_device_hourly(spark, data, tmp_path), "n_samples", "mean_kw")
     assert hours == [(0, None), *[(1, 10)] * 23, (2, 20)]
-    assert rewritten(table, before) == [f"local_date={day}/hour_no=13/bucket=0" for day in ("2001-01-01", DAY)]
+    assert rewritten(table, before) == [f"bucket=0/local_date={day}/hour_no=13" for day in ("2001-01-01", DAY)]
 
 
 def test_state_expires_and_a_later_sample_still_revises_its_hour(spark, tmp_path, monkeypatch):
@@ -59,7 +59,7 @@ def test_each_feed_revises_what_the_others_have_written(spark, tmp_path):
 
     before = data_files(table := tmp_path / "tables/live_operations")
     assert after("telemetry", [make.sample(1, NOON, 50.0)]) == [("power_meter", 40, 0, 1), *next_day]
-    assert rewritten(table, before) == [f"local_date={DAY}/hour_no=13/bucket=0"]
+    assert rewritten(table, before) == [f"bucket=0/local_date={DAY}/hour_no=13"]
 
     polls = [make.poll(2, 1, {NOON: 99.0, NOON + MINUTE: 70.0}), make.poll(3, 1, {}), make.poll(0, 1, {NOON + HOUR: 1})]
     assert after("landed_files", polls) == [("power_meter", 60, 0, 1)]

@@ -88,7 +88,7 @@ def test_the_mart_can_be_built_in_pieces(spark, messy_fleet, tmp_path):
 
 def test_the_intraday_refresh_can_be_repeated_and_rewrites_no_earlier_day(spark, messy_fleet, tmp_path):
     def earlier_files() -> set:
-        return {file for file in tmp_path.glob("tables/mart/*/*/*.parquet") if file.parts[-3] < "local_date=2024-04-04"}
+        return {file for file in data_files(tmp_path / "tables/mart") if file.parent.name < "local_date=2024-04-04"}
 
     marts.mart_metered(spark, messy_fleet, tmp_path)
     before = earlier_files()
@@ -110,7 +110,7 @@ def test_a_refresh_of_one_plant_rewrites_only_its_bucket_of_the_days_that_change
     mart = marts.mart_metered(spark, data, tmp_path, sites=["Plant 3"])
     assert_same_rows(mart, from_sql("mart_metered", data))
     (partition,) = rewritten(table, before)
-    assert partition.startswith(f"local_date={second}/bucket=") and len(before) == 8
+    assert partition.endswith(f"/local_date={second}") and len(before) == 8
     (export,) = tmp_path.glob("exports/mart/*/1_plants_*/v*")
     assert values(spark.read.csv(str(export), header=True), "site") == ["Plant 3"] * 2
 
