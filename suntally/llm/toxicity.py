@@ -99,18 +99,17 @@ def fit_toxicity(
     max_examples: int = 100_000,
     prior: float = 1.0,
     min_deviance: float = 15.0,
-    max_words: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id. Other and null labels are ignored, and an id
-    with both counts as toxic. Repeated rows, copies and near copies count once, and so does a word within a document.
-    ``prior`` is the Dirichlet pseudo-count per word, shared between the classes by their sizes. A word, or failing that
-    its stem, gets a score of its own if its counts differ from chance by ``min_deviance`` in a likelihood-ratio test
-    and it is among the ``max_words`` clearest. Without toxic examples the model finds nothing toxic.
+    At most ``max_examples`` of them are used, chosen by a hash of the id. Other and null labels are ignored, and so are
+    labels without a document; an id with both labels counts as toxic. Repeated rows, copies and near copies count once,
+    and so does a word within a document. ``prior`` is the Dirichlet pseudo-count per word, shared between the classes
+    by their sizes. Every word, or failing that its stem, whose counts differ from chance by ``min_deviance`` in a
+    likelihood-ratio test gets a score of its own. Without toxic examples the model finds nothing toxic.
     """
     examples = _distinct_examples(docs, labels, max_examples)
-    words = _word_scores(examples, prior, min_deviance, max_words)
+    words = _word_scores(examples, prior, min_deviance)
     scanned = materialize(with_fields(examples, words.scan(F.col("text"))).drop("text"))
     model = _fit_extremes(words, scanned.where(F.col("toxic") == 0))
     points = scanned.groupBy(F.round(model.evidence(), 3).alias("evidence"), "toxic").count().collect()
@@ -161,8 +160,9 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
 
     known = labels.select(F.col("doc_id").cast("long").alias("doc_order"), F.col("toxic").cast("int")).dropna()
     chosen = known.where(F.col("toxic").isin(0, 1)).groupBy("doc_order").agg(F.max("toxic").alias("toxic"))
-    chosen = materialize(chosen.orderBy(F.xxhash64("doc_order")).limit(limit))
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    chosen = chosen.join(texts.select("doc_order").distinct(), "doc_order", "semi")
+    chosen = materialize(chosen.orderBy(F.xxhash64("doc_order")).limit(limit))
     sketches = texts.join(F.broadcast(chosen), "doc_order").select(*DOC_KEY, "toxic", F.posexplode(sketch("text")))
     firsts = sketches.groupBy("toxic", "pos", "col").agg(F.min(F.struct(*DOC_KEY)).alias("first"))
     wins = firsts.select("toxic", "first.*").groupBy("toxic", *DOC_KEY).count()
@@ -192,7 +192,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["hash", "is_word", "clean", "toxic"])
 
 
-def _word_scores(examples: DataFrame, prior: float, min_deviance: float, max_words: int) -> WordScores:
+def _word_scores(examples: DataFrame, prior: float, min_deviance: float) -> WordScores:
     sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
     counted = examples.mapInArrow(_count_words, "hash BIGINT, is_word BOOLEAN, clean BIGINT, toxic BIGINT")
     counts = materialize(counted.groupBy("hash", "is_word").agg(*sums))
@@ -206,8 +206,7 @@ def _word_scores(examples: DataFrame, prior: float, min_deviance: float, max_wor
         F.coalesce(F.col(label) * F.log(F.col(label) / (total * share)), F.lit(0.0)) for label, share in shares.items()
     )
     log_odds = F.log(F.col("toxic") / shares["toxic"] + prior) - F.log(F.col("clean") / shares["clean"] + prior)
-    telling = counts.where(deviance >= min_deviance).orderBy(deviance.desc(), "hash").limit(max_words)
-    table = telling.withColumn("log_odds", log_odds).toArrow().sort_by("hash")
+    table = counts.where(deviance >= min_deviance).withColumn("log_odds", log_odds).toArrow().sort_by("hash")
 
     # The other words share the odds of not being a suspect word, so that clean text drifts downwards.
     suspect = table.filter(pc.field("is_word") & (pc.field("log_odds") > 0))

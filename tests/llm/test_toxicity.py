@@ -92,3 +92,11 @@ def test_accuracy_on_held_out_documents(spark, large_corpus):
     hits = outcomes.count((1, 1))
     assert hits / (hits + outcomes.count((1, 0))) >= 0.9
     assert hits / (hits + outcomes.count((0, 1))) >= 0.9
+
+
+def test_labels_without_a_document_do_not_use_up_the_examples(spark):
+    dice = random.Random(3)
+    docs = documents(spark, [(n, f"{prose(dice, 50)} {'grelk' * (n < 20)}") for n in range(60)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
+    scored = fit_toxicity(docs, labels, max_examples=60).score(docs)
+    assert values(scored.where("toxicity >= 0.5"), "doc_id") == list(range(20))
