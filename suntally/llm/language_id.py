@@ -20,7 +20,6 @@ from suntally.llm.texts import Texts, text_chunks
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 WINDOWS_PER_BATCH = 1024
-EXCERPT_CHARACTERS = 512
 TRAINING_WINDOW_BYTES = 48
 TRAINING_BATCH = 96
 PREDICTION_TYPE = "STRUCT<lang_pred: STRING, lang_score: DOUBLE, lang_share: DOUBLE>"
@@ -78,26 +77,28 @@ def fit_language_id(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a letter and a language.
 
-    The network is trained on one excerpt each of at most ``max_examples`` rows. They are drawn by hash from the whole
-    table, about equally many per language, so the model does not depend on how the table is partitioned. More than
-    ``max_languages`` different labels are an error. For dozens of languages, raise ``n_hidden`` and ``steps``.
+    The network is trained on at most ``max_examples`` rows, about equally many per language, in short windows that may
+    start anywhere in their texts. Rows and windows are drawn by hash, so the model does not depend on how the table is
+    partitioned. More than ``max_languages`` different labels are an error. For dozens of languages, raise ``n_hidden``
+    and ``steps``.
     """
-    sample = _balanced_excerpts(docs, max_examples, max_languages, seed).sort_by("lang")
+    sample = _balanced_windows(docs, max_examples, 2 * steps * TRAINING_BATCH, max_languages, seed)
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     if not len(sample):
         return LanguageModel((), None)
     languages, sizes = np.unique(np.array(sample["lang"].to_pylist(), object), return_counts=True)
-    texts, rng = _lower_case(sample["excerpt"]), np.random.default_rng(seed)
+    texts, rng = _lower_case(sample["window"]), np.random.default_rng(seed)
     network = Network.random(n_hidden, len(languages), rng)
     optimiser = Adam(network)
     for rate in np.linspace(0.04, 0.002, steps):
         labels = rng.integers(len(languages), size=TRAINING_BATCH)
         rows = offsets_of(sizes)[labels] + rng.integers(sizes[labels])
-        starts = texts.offsets[rows] + rng.integers(texts.lengths[rows])
-        optimiser.step(network.gradients(_windows(texts, rows, starts, TRAINING_WINDOW_BYTES), labels), float(rate))
+        windows = _windows(texts, rows, texts.offsets[rows], TRAINING_WINDOW_BYTES)
+        optimiser.step(network.gradients(windows, labels), float(rate))
     return LanguageModel(tuple(languages), network)
 
 
-def _balanced_excerpts(docs: DataFrame, limit: int, max_languages: int, seed: int) -> pa.Table:
+def _balanced_windows(docs: DataFrame, limit: int, n_windows: int, max_languages: int, seed: int) -> pa.Table:
     """A row's ticket is uniform up to the size of its language, so the lowest tickets come from all languages alike."""
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
@@ -107,11 +108,17 @@ def _balanced_excerpts(docs: DataFrame, limit: int, max_languages: int, seed: in
         raise ValueError(f"More than {max_languages} different languages")
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("MAP<STRING, DOUBLE>")
     ticket = (F.col("draw") / 2.0**64 + 0.5) * size_of[F.col("lang")]
-    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS))
-    drawn = labelled.where(ticket <= limit / max(len(sizes), 1))
-    rows = drawn.select(ticket.alias("ticket"), "lang", excerpt.alias("excerpt"))
-    return rows.orderBy(*rows.columns).limit(limit).toArrow()
+    share = 1 / max(len(sizes), 1)
+    n_each = F.ceil(n_windows * share / F.least(size_of[F.col("lang")], F.lit(limit * share)))
+
+    def window(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), "length").cast("int") + 1
+        return F.make_valid_utf8(F.substring("text", start, TRAINING_WINDOW_BYTES))
+
+    drawn = labelled.where(ticket <= limit * share).withColumn("length", F.length("text"))
+    windows = F.transform(F.sequence(F.lit(1), n_each), window)
+    rows = drawn.select(ticket.alias("ticket"), "lang", windows.alias("windows"))
+    return rows.orderBy(*rows.columns).limit(limit).select("lang", F.explode("windows").alias("window")).toArrow()
 
 
 def _has_letter() -> Column:

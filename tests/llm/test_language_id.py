@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from suntally.llm import queries
-from suntally.llm.language_id import fit_language_id
+from suntally.llm.language_id import LanguageModel, fit_language_id
 from suntally.llm.recurrent import PADDING, Network
 from tests.comparing import values
 from tests.llm.corpora import assert_other_columns_kept, documents, prose
@@ -82,3 +82,25 @@ def test_accuracy_on_held_out_documents(spark, corpus):
     held_out = queries.document_languages(spark, corpus).where("held_out")
     outcomes = values(held_out.join(truth, "doc_id"), "lang", "lang_pred")
     assert len(outcomes) > 300 and np.mean([lang == predicted for lang, predicted in outcomes]) >= 0.97
+
+
+def test_a_single_long_example_is_learned_from_end_to_end(spark):
+    """Each text changes its letters three times, so no excerpt of it shows more than two of its four parts."""
+    dice, alphabets = random.Random(4), ["abcdef", "ghijkl", "mnopqr", "stuvwx"]
+
+    def part(lang: str, letters: str, n_words: int) -> str:
+        return prose(dice, n_words, [letters[:3], letters[3:]])[:: 1 if lang == "fw" else -1]
+
+    examples = [(1, " ".join(part(lang, letters, 2000) for letters in alphabets), lang) for lang in LANGUAGES]
+    model = fit_language_id(documents(spark, examples, ", lang string"))
+    probes = [(1, part(lang, letters, 9), lang) for lang in LANGUAGES for letters in alphabets]
+    predicted = model.predict(documents(spark, probes, ", lang string"))
+    assert predicted.where("lang_pred = lang AND lang_score > 0.9").count() == len(probes)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    network = Network.random(2, 2, np.random.default_rng(0))
+    for parameters in network:
+        parameters *= 0
+    predicted = LanguageModel(("aa", "bb"), network).predict(documents(spark, [(1, "text")]))
+    assert values(predicted, "lang_pred", "lang_score") == [("aa", 0.5)]
