@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from suntally.llm.arrays import bounded_slices, changes, grouped_order, offsets_of, range_minima, ranges, runs
 from suntally.llm.corpus_totals import Occurrences, distinct_documents, map_with_totals
@@ -27,8 +28,9 @@ from suntally.llm.removal import cut_spans, merge_spans
 from suntally.llm.texts import Texts, sliding, span_hashes
 
 # Bit i of `windows` says that the window at `start + i` belongs to the excerpt. An excerpt without `content` is already
-# known to repeat an earlier one.
-EXCERPT_SCHEMA = "doc_order BIGINT, text_hash BIGINT, route INT, start INT, windows BIGINT, content BINARY"
+# known to repeat an earlier one. One that `is_common` has a phrase too frequent for a single route.
+EXCERPT_SCHEMA = """
+    doc_order BIGINT, text_hash BIGINT, route INT, start INT, windows BIGINT, content BINARY, is_common BOOLEAN"""
 SPAN_SCHEMA = "doc_order BIGINT, text_hash BIGINT, start INT, end INT"
 WINDOWS_PER_EXCERPT = 64
 EXCERPTS_PER_SORT = 2048
@@ -54,11 +56,25 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, route_s
         total_type=np.uint32,
     )
     # In text order the overlapping excerpts compress well, and storing them frees the shuffled texts before the sort.
-    routed = materialize(excerpts).repartition("route").sortWithinPartitions("route")
+    routed = _settle_common_excerpts(materialize(excerpts)).repartition("route").sortWithinPartitions("route")
     repeats = routed.mapInArrow(partial(_find_repeats, triggers, min_bytes), SPAN_SCHEMA)
     return cut_spans(docs, materialize(merge_spans(repeats)))
 
 
+def _settle_common_excerpts(excerpts: DataFrame) -> DataFrame:
+    """Equal excerpts share a route however it is salted, so a common passage would send it one from every shard.
+
+    Their earliest is found by an aggregate, which each task starts on its own rows, and the others travel no further.
+    """
+    place, common = F.struct(*DOC_KEY, "start"), excerpts.where("is_common")
+    earliest = materialize(common.groupBy("content").agg(F.min(place).alias("earliest")))
+    is_first = place == F.col("earliest")
+    route = F.when(is_first, F.col("route")).otherwise(F.hash(*DOC_KEY))
+    content = F.when(is_first, F.col("content"))
+    settled = common.join(earliest, "content").withColumns({"route": route, "content": content})
+    return excerpts.where(~F.col("is_common")).unionByName(settled.drop("earliest")).drop("is_common")
+
+
 def _find_phrases(triggers: Triggers, shard: pa.Table) -> Occurrences:
     shard = distinct_documents(shard)
     texts = Texts.of(shard["text"])
@@ -88,7 +104,9 @@ def _route_windows(length: int, route_size: int, context: tuple, counts: np.ndar
     stretches = np.cumsum(ranges(0, run_lengths) % WINDOWS_PER_EXCERPT == 0)
     excerpts = stretches * (int(salts.max(initial=0)) + 1) + salts.view(np.int64)
     order = grouped_order(excerpts)
-    return _excerpt_rows(shard, texts, length, excerpts[order], windows[order], (rarest + salts)[order])
+    rows = _excerpt_rows(shard, texts, length, excerpts[order], windows[order], (rarest + salts)[order])
+    is_frequent = rarest[order[changes(excerpts[order])]] >> 32 > route_size
+    return rows.append_column("is_common", pa.array(is_frequent & rows["content"].is_valid().to_numpy()))
 
 
 def _excerpt_rows(

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from suntally.llm import queries
+from suntally.llm import corpus_totals, queries, suffix_dedup
 from suntally.llm.prefix_free import Triggers, sort_suffixes
 from suntally.llm.suffix_dedup import remove_repeated_substrings
 from suntally.llm.texts import Texts
@@ -70,6 +70,23 @@ def test_null_ids_repeated_rows_and_cuts_inside_a_character(spark):
     assert [row[:2] for row in cut[5:]] == [(8, 0), (8, 15), (None, 12)]
 
 
+def test_the_routes_of_a_common_passage_do_not_grow_with_the_shards(spark, monkeypatch):
+    dice, settle, largest = random.Random(2), suffix_dedup._settle_common_excerpts, []
+    passage = prose(dice, 40)
+    texts = [f"{number}{passage}{number}" for number in range(600)]
+
+    def settle_and_measure(excerpts):
+        for rows in (excerpts, settled := settle(excerpts)):
+            largest.append(max(values(rows.where("content IS NOT NULL").groupBy("route").count(), "count")))
+        return settled
+
+    monkeypatch.setattr(suffix_dedup, "_settle_common_excerpts", settle_and_measure)
+    monkeypatch.setattr(corpus_totals, "SHARD_BYTES", 2000)
+    cut = remove_repeated_substrings(documents(spark, enumerate(texts)), route_size=8)
+    assert [kept for _, kept in values(cut, "doc_id", "kept_bytes")] == [kept for kept, _ in brute_force(texts, 100)]
+    assert largest[0] > 100 and largest[1] <= 24
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
 
