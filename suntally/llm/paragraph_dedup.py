@@ -1,7 +1,7 @@
 """Removing paragraphs that an earlier document has too, word for word or nearly, by MinHash banding.
 
-A paragraph is a line. Text is often pasted into the middle of a line, though, or over several short ones, and then no
-line is similar to any other. So a stretch that several places have in common is cut out as a paragraph of its own.
+A paragraph is a line, and so is a block of wrapped lines. Text is often pasted into the middle of one, though, and then
+no paragraph is like any other. So a stretch that several places have in common is cut out as a paragraph of its own.
 Probes at landmarks rule out the text that cannot be shared, and every window of the rest is counted, so a stretch has
 the true ends of its repeat. Paragraphs are signed with banded MinHash values, joined where a band collides, verified by
 their exact Jaccard similarity and clustered into components. The first document of a component keeps its paragraphs;
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from suntally.llm.arrays import GOLDEN, landmarks, list_array, mix, offsets_of, owners_of, ranges, runs, sorted_sets
 from suntally.llm.corpus_totals import Occurrences, distinct_documents, map_with_totals
 from suntally.llm.frames import DOC_KEY, keyed_texts, materialize
-from suntally.llm.removal import cut_spans, merge_spans
+from suntally.llm.removal import SPANS_TYPE, cut_spans, merge_spans
 from suntally.llm.set_join import exact_share, similarity_classes
 from suntally.llm.texts import Texts, Words, span_hashes
 
@@ -64,6 +64,7 @@ class _Rules:
     shingle_words: int
     min_words: int
     passage_words: int
+    wrap_bytes: int
     banding: Banding
 
     @property
@@ -84,6 +85,7 @@ def remove_repeated_paragraphs(
     threshold: float = 0.8,
     min_words: int = 32,
     passage_words: int = 50,
+    wrap_bytes: int = 200,
     boilerplate_words: int = 20,
     boilerplate_docs: int = 3,
     recall: float = 0.999,
@@ -93,6 +95,11 @@ def remove_repeated_paragraphs(
 
     The result has the cut ``text``, the columns of ``cut_spans``, and ``n_repeated``: how many of the document's lines,
     and of its passages apart from those, are similar to one in another document, whether cut or the first.
+    ``n_banded`` of the removed bytes lie in lines and blocks, which MinHash alone finds, and the rest only in shared
+    stretches. ``spared_spans`` lists the boilerplate that an earlier document has too but that was left in place.
+
+    Successive lines of up to ``wrap_bytes`` each, with no blank one between them, may be one wrapped paragraph. From
+    ``min_words`` on, such a block is compared as a whole too, so it does not matter where its lines break.
 
     Lines of every length are compared; one under ``shingle_words`` is a single shingle. Such a line is boilerplate, and
     so is one under ``boilerplate_words`` whose component spans ``boilerplate_docs`` documents. Boilerplate is cut and
@@ -105,7 +112,7 @@ def remove_repeated_paragraphs(
     """
     if not shingle_words < min_words <= passage_words:
         raise ValueError("Expected shingle_words < min_words <= passage_words")
-    rules = _Rules(shingle_words, min_words, passage_words, Banding.tuned(threshold, recall, max_hashes))
+    rules = _Rules(shingle_words, min_words, passage_words, wrap_bytes, Banding.tuned(threshold, recall, max_hashes))
     classed = materialize(similarity_classes(_paragraphs(docs, rules), exact_share(threshold)))
 
     key = F.struct(*DOC_KEY)
@@ -116,41 +123,54 @@ def remove_repeated_paragraphs(
     commonplace = (n_words < shingle_words) | (F.col("n_docs") >= boilerplate_docs)
     boilerplate = F.col("is_line") & (n_words < boilerplate_words) & commonplace
     facts = _cuts(repeated.withColumns({"is_copy": key != F.col("first"), "boilerplate": boilerplate}))
-    return cut_spans(docs, materialize(facts)).withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
+    defaults = {"n_repeated": F.lit(0), "n_banded": F.lit(0), "spared_spans": F.array().cast(SPANS_TYPE)}
+    cut = cut_spans(docs, materialize(facts))
+    return cut.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
 
 
 def _paragraphs(docs: DataFrame, rules: _Rules) -> DataFrame:
-    """The lines and stretches that may have a partner. The second count reads only the excerpts left by the first."""
+    """The lines, blocks and stretches that may have a partner. The second count reads only the first one's excerpts."""
     find, finish = partial(_find_keys, rules), partial(_lines_and_excerpts, rules)
     schema = f"{PARAGRAPH_SCHEMA}, text BINARY"
     found = map_with_totals(keyed_texts(docs), find, finish, schema, key_type=np.uint32, total_type=np.uint8)
     found = materialize(found)
-    excerpts = found.where(~F.col("is_line")).select(*DOC_KEY, "start", "first_word", "doc_words", "text")
+    excerpts = found.where(F.isnotnull("text")).select(*DOC_KEY, "start", "first_word", "doc_words", "text")
     find, finish = partial(_find_windows, rules), partial(_stretches, rules)
     stretches = materialize(map_with_totals(excerpts, find, finish, PARAGRAPH_SCHEMA, total_type=np.uint32))
-    return found.where("is_line").drop("text").unionByName(stretches)
+    banded = found.where(F.isnotnull("signatures")).drop("text").withColumn("is_banded", F.lit(True))
+    return banded.unionByName(stretches.withColumn("is_banded", F.lit(False)))
 
 
 def _cuts(repeated: DataFrame) -> DataFrame:
-    """Each document's ``n_repeated`` and ``removed_spans``, without the runs of mere boilerplate amid other text."""
+    """Each document's figures and spans. Runs of mere boilerplate amid other text are spared."""
     in_order = Window.partitionBy(*DOC_KEY, "is_copy").orderBy("first_word", "end_word")
-    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach, banded_reach = F.max("end_word").over(before), F.max(F.when(F.col("is_banded"), F.col("end"))).over(before)
     run = Window.partitionBy(*DOC_KEY, "is_copy", "run")
     whole = F.max("end_word").over(run) - F.min("first_word").over(run) == F.col("doc_words")
-    counted = materialize(
+    judged = materialize(
         repeated.withColumn("opens", F.coalesce(F.col("first_word") > reach, F.lit(True)))
+        .withColumn("n_new", F.greatest(F.col("end") - F.greatest("start", banded_reach), F.lit(0)))
         .withColumn("run", F.count_if("opens").over(in_order))
         .withColumn("spared", F.bool_and("boilerplate").over(run) & ~whole)
-        .where(~F.col("spared"))
-        .select(*DOC_KEY, "is_copy", "run", "is_line", "start", "end")
+        .select(*DOC_KEY, "is_copy", "run", "is_line", "is_banded", "spared", "start", "end", "n_new")
+    )
+    is_cut, is_left = (F.col("is_copy") & side for side in (~F.col("spared"), F.col("spared")))
+    per_run = judged.groupBy(*DOC_KEY, "is_copy", "run", "spared").agg(
+        F.count_if("is_line").alias("n_lines"),
+        F.sum(F.when(is_cut & F.col("is_banded"), F.col("n_new"))).alias("n_banded"),
+        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"),
+    )
+    counts = per_run.groupBy(*DOC_KEY).agg(
+        F.sum(F.when(~F.col("spared"), F.greatest("n_lines", F.lit(1)))).alias("n_repeated"),
+        F.sum("n_banded").alias("n_banded"),
+        F.sort_array(F.collect_list(F.when(is_left, F.col("span")))).alias("spared_spans"),
     )
-    per_run = counted.groupBy(*DOC_KEY, "is_copy", "run").agg(F.count_if("is_line").alias("n_lines"))
-    counts = per_run.groupBy(*DOC_KEY).agg(F.sum(F.greatest("n_lines", F.lit(1))).alias("n_repeated"))
-    return counts.join(merge_spans(counted.where("is_copy")), DOC_KEY, "left")
+    return counts.join(merge_spans(judged.where(is_cut)), DOC_KEY, "left")
 
 
 def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
-    """The band keys of the lines, followed by the hashes of the probes, which count once per document."""
+    """The band keys of the lines and blocks, followed by the hashes of the probes, which count once per document."""
     shard = distinct_documents(shard)
     texts = Texts.of(shard["text"])
     words = Words.of(texts)
@@ -167,18 +187,31 @@ def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))), words.offsets)
     lines = np.column_stack([breaks[:-1], breaks[1:]])
     firsts, ends = lines[np.diff(breaks) < rules.shingle_words].T
-    shingles[firsts] = _phrase_hashes(words, firsts, ends)
-    bands = _band_keys(rules, shingles, lines)
+    in_lines = shingles.copy()
+    in_lines[firsts] = _phrase_hashes(words, firsts, ends)
+    blocks = _wrapped_blocks(rules, texts, words, lines)
+    bands = np.concatenate([_band_keys(rules, in_lines, lines), _band_keys(rules, shingles, blocks)])
 
     keys, weights = np.concatenate([bands.ravel(), hashes]), np.concatenate([np.ones(bands.size, np.uint64), weights])
-    return Occurrences(keys, weights, (shard, texts, words, shingles, lines, bands, probes))
+    return Occurrences(keys, weights, (shard, texts, words, shingles, in_lines, lines, blocks, bands, probes))
+
+
+def _wrapped_blocks(rules: _Rules, texts: Texts, words: Words, lines: np.ndarray) -> np.ndarray:
+    """The ranges of words that two or more short lines in a row make up."""
+    starts, ends = words.starts[lines[:, 0]], words.ends[lines[:, 1] - 1]
+    n_blank_before = np.searchsorted(np.flatnonzero(texts.data == ord("\n")), starts) - np.arange(len(lines))
+    is_short = ends - starts <= rules.wrap_bytes
+    firsts, sizes = runs(texts.owners(starts), n_blank_before, is_short)
+    blocks = np.column_stack([lines[firsts, 0], lines[firsts + sizes - 1, 1]])
+    return blocks[is_short[firsts] & (sizes > 1) & (blocks[:, 1] - blocks[:, 0] >= rules.min_words)]
 
 
 def _lines_and_excerpts(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
-    """The lines that share a band with another, and the ``text`` of the runs of windows whose probes are all shared."""
-    shard, texts, words, shingles, lines, bands, probes = context
+    """The lines and blocks that share a band, and the ``text`` of the runs of windows whose probes are all shared."""
+    shard, texts, words, shingles, in_lines, lines, blocks, bands, probes = context
     band_totals, probe_totals = np.split(totals, [bands.size])
-    lines = lines[(band_totals.reshape(bands.shape) > 1).any(axis=1)]
+    collides = (band_totals.reshape(bands.shape) > 1).any(axis=1)
+    lines, blocks = lines[collides[: len(lines)]], blocks[collides[len(lines) :]]
 
     n_unshared = offsets_of(np.bincount(probes[probe_totals == 1], minlength=len(shingles)))
     windows = _windows(rules, words)
@@ -191,7 +224,8 @@ def _lines_and_excerpts(rules: _Rules, context: tuple, totals: np.ndarray) -> pa
     origins = {"start": zeros, "first_word": zeros, "doc_words": words.counts.astype(np.int32)}
     locate = partial(_locate, pa.table({name: shard[name] for name in DOC_KEY} | origins), texts, words)
     parts = [
-        pa.table(locate(lines, is_line=True) | _sign(rules, shingles, lines)),
+        pa.table(locate(lines, is_line=True) | _sign(rules, in_lines, lines)),
+        pa.table(locate(blocks, is_line=False) | _sign(rules, shingles, blocks)),
         pa.table(locate(excerpts, is_line=False) | {"text": contents.to_arrow()}),
     ]
     return pa.concat_tables(parts, promote_options="default")

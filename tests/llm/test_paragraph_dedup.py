@@ -1,8 +1,11 @@
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from suntally.llm import queries
 from suntally.llm.arrays import mix
 from suntally.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
 from tests.comparing import values
@@ -128,3 +131,37 @@ def test_short_copies_go_and_only_lone_boilerplate_stays(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).count() == 0
+
+
+def test_the_result_says_what_was_spared_and_which_path_cut_what(cut):
+    rows = {row.doc_id: row for row in cut.collect()}
+    assert [TEXTS[4].encode()[start:end] for start, end in rows[4].spared_spans] == [FOOTER.encode()]
+    assert rows[1].spared_spans == rows[2].spared_spans == []
+    assert rows[3].n_banded == rows[3].n_removed > 0 == rows[10].n_banded < rows[10].n_removed
+
+
+def test_a_near_copy_is_cut_wherever_its_lines_are_wrapped(spark):
+    def wrapped(text: str, width: int) -> str:
+        words = text.split(" ")
+        return "\r\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    texts = [wrapped(PARAGRAPH, 12), wrapped(NEAR, 9), wrapped(NEAR, 4), wrapped(FAR, 7)]
+    cut = remove_repeated_paragraphs(documents(spark, enumerate(f"Top{n}\n \n{text}" for n, text in enumerate(texts))))
+    assert values(cut, "doc_id", "n_banded") == [(n, len(texts[n].encode()) * (n in (1, 2))) for n in range(4)]
+
+
+def test_the_query_finds_the_lines_that_comparing_all_pairs_finds(spark, corpus):
+    result = {row.doc_id: row for row in queries.repeated_paragraphs(spark, corpus).collect()}
+    holders, found = defaultdict(set), Counter()
+    for doc_id, text in values(queries.read_table(spark, corpus, "documents"), "doc_id", "text"):
+        lines = {line.span(): shingle_set(line[0].decode(), 5) for line in re.finditer(rb"\S(?:.*\S)?", text.encode())}
+        spans = result[doc_id].removed_spans + result[doc_id].spared_spans
+        for (start, end), own in lines.items():
+            overlaps = Counter(other for shingle in own for other in holders[shingle])
+            best = max((n / (len(own) + len(other) - n) for other, n in overlaps.items()), default=0)
+            if best >= 0.8:
+                found["equal" if best == 1 else "near", any(a <= start and end <= b for a, b in spans)] += 1
+        for own in lines.values():
+            for shingle in own:
+                holders[shingle].add(own)
+    assert found.keys() == {("equal", True), ("near", True)}
