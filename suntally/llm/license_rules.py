@@ -127,7 +127,7 @@ _TEXTS = [
     ("bsd-3-clause-clear", "patent express", r"no express or implied licenses to any party\S*(?: s)? patent rights"),
     ("apache-2.0", "apache january", "apache license version 2 0 january 2004"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor license"),
-    ("apache-1.1", "apache acknowledgment", r"acknowledgment \S*this product includes software developed by the apache"),
+    ("apache-1.1", "acknowledgment", r"acknowledgment \S*this product includes software developed by the apache"),
     ("gpl-1.0", "foundation general", f"{GPL} {FSF} {V1}"),
     ("gpl-2.0", "foundation general", f"{GPL} {FSF} {V2}"),
     ("gpl-3.0", "foundation general", f"{GPL} {FSF} {V3}"),

@@ -1,8 +1,11 @@
 """Training batches with the least padding that a given number of length buckets allows."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from suntally.llm.arrays import offsets_of
 from suntally.llm.frames import materialize, whole_text
@@ -19,7 +22,7 @@ def word_tokens() -> Column:
 
 def bucket_batches(
     docs: DataFrame,
-    n_tokens: Column | str,
+    tokens: Column | str,
     *,
     max_length: int = 2048,
     n_buckets: int = 16,
@@ -28,37 +31,44 @@ def bucket_batches(
 ) -> DataFrame:
     """Place every token of the documents in a batch of equally padded sequences.
 
+    ``tokens`` is a list of ids, and then each sequence carries its own as ``ids``, or just a length, to plan with.
+
     A document longer than ``max_length`` is cut into several sequences. There is one row per sequence: ``doc_id``,
     ``piece``, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, all counted from
     0. A batch holds as many sequences of one bucket as fit in ``token_budget`` with their padding, in a random order
     that depends on the seed alone; only a bucket's last batch is not full.
 
-    A document with a null or non-positive length has no sequence. Null ids and repeated rows are placed like any other,
-    and other columns are dropped.
+    A document with a null or empty list, or a length below 1, has no sequence. Null ids and repeated rows are placed
+    like any other, and other columns are dropped.
     """
     if not 0 < max_length <= token_budget or n_buckets < 1:
         raise ValueError("Expected 0 < max_length <= token_budget and at least one bucket")
-    sequences = _sequences(docs.select("doc_id", n_tokens).toDF("doc_id", "length"), max_length)
-    runs = materialize(_equal_runs(sequences))
-    histogram = np.array(sorted(runs.groupBy("n_tokens").sum("count").collect()), np.int64).reshape(-1, 2)
-    lengths, counts = histogram.T
-    boundaries = optimal_boundaries(lengths, counts, n_buckets)
-    capacities = token_budget // boundaries
-    sizes = np.diff(offsets_of(counts)[np.searchsorted(lengths, boundaries, "right")], prepend=0)
-    first_batches = offsets_of(-(-sizes // capacities))
-
-    def of_bucket(values: np.ndarray) -> Column:
-        return F.get(_longs(values), F.col("bucket"))
-
-    bucket = F.size(F.filter(_longs(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    numbered = _numbered_in_buckets(runs.withColumn("bucket", bucket), seed)
-    return numbered.select(
-        *sequences.columns,
-        "bucket",
-        of_bucket(boundaries).alias("padded_length"),
-        (of_bucket(first_batches) + F.call_function("div", F.col("number"), of_bucket(capacities))).alias("batch_id"),
-        (F.col("number") % of_bucket(capacities)).alias("slot"),
-    )
+    place = partial(_place, n_buckets=n_buckets, token_budget=token_budget, seed=seed)
+    docs = docs.select("doc_id", tokens).toDF("doc_id", "ids")
+    if not isinstance(docs.schema["ids"].dataType, ArrayType):
+        return place(_sequences(docs.withColumnRenamed("ids", "length"), max_length))
+
+    # The ids wait in a table while a digest stands in for them, and then move once, to meet their places.
+    pieces = _sequences(docs.withColumn("length", F.array_size("ids")), max_length)
+    pieces = pieces.withColumn("ids", F.slice("ids", F.col("token_start") + 1, F.col("n_tokens")))
+    pieces = materialize(pieces.withColumn("digest", F.xxhash64("doc_id", "piece", "ids")))
+    contents, key = pieces.select("digest", F.hash("doc_id", "piece").alias("owner"), "ids"), ["digest", "owner"]
+    if not contents.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
+        contents = materialize(contents.dropDuplicates(key))
+    placed = place(pieces.drop("ids")).withColumn("owner", F.hash("doc_id", "piece"))
+    return placed.hint("shuffle_hash").join(contents, key).drop(*key)
+
+
+def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """One row per batch of ``bucket_batches``: ``input_ids`` as a rectangle, with ``lengths`` and ``doc_ids`` by slot.
+
+    A row holds no more than the token budget.
+    """
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    line = F.struct("slot", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
+    batches = sequences.groupBy("batch_id", "bucket").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    fields = {"doc_ids": "doc_id", "lengths": "n_tokens", "input_ids": "ids"}
+    return batches.withColumns({name: F.col("lines")[field] for name, field in fields.items()}).drop("lines")
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -83,11 +93,34 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int)
     return lengths[[end - 1 for end in reversed(ends) if end]]
 
 
+def _place(sequences: DataFrame, n_buckets: int, token_budget: int, seed: int) -> DataFrame:
+    runs = materialize(_equal_runs(sequences))
+    histogram = np.array(sorted(runs.groupBy("n_tokens").sum("count").collect()), np.int64).reshape(-1, 2)
+    lengths, counts = histogram.T
+    boundaries = optimal_boundaries(lengths, counts, n_buckets)
+    capacities = token_budget // boundaries
+    sizes = np.diff(offsets_of(counts)[np.searchsorted(lengths, boundaries, "right")], prepend=0)
+    first_batches = offsets_of(-(-sizes // capacities))
+
+    def of_bucket(values: np.ndarray) -> Column:
+        return F.get(_longs(values), F.col("bucket"))
+
+    bucket = F.size(F.filter(_longs(boundaries), lambda boundary: boundary < F.col("n_tokens")))
+    numbered = _numbered_in_buckets(runs.withColumn("bucket", bucket), seed)
+    return numbered.select(
+        *sequences.columns,
+        "bucket",
+        of_bucket(boundaries).alias("padded_length"),
+        (of_bucket(first_batches) + F.call_function("div", F.col("number"), of_bucket(capacities))).alias("batch_id"),
+        (F.col("number") % of_bucket(capacities)).alias("slot"),
+    )
+
+
 def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
     """There is no filter on the length, because Spark would count the tokens a second time for it."""
     length = F.col("length").cast("long")
     starts = F.when(length > 0, F.sequence(F.lit(0).cast("long"), length - 1, F.lit(max_length).cast("long")))
-    pieces = docs.select("doc_id", "length", F.posexplode(starts).alias("piece", "token_start"))
+    pieces = docs.select("*", F.posexplode(starts).alias("piece", "token_start"))
     return pieces.withColumn("n_tokens", F.least(length - F.col("token_start"), F.lit(max_length))).drop("length")
 
 
@@ -100,7 +133,7 @@ def _equal_runs(sequences: DataFrame) -> DataFrame:
 
 def _numbered_in_buckets(runs: DataFrame, seed: int) -> DataFrame:
     """Number each bucket's sequences from 0, in parallel: the top bits of a random order cut it into fixed lanes."""
-    key = "doc_id", "piece", "n_tokens", "run"
+    key = runs.drop("token_start", "count", "bucket").columns
     order = F.xxhash64(F.lit(seed), *key)
     laned = runs.withColumns({"order": order, "lane": F.shiftright(order, 64 - LANE_BITS)})
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")

@@ -16,7 +16,7 @@ from suntally.llm.jaccard_join import jaccard_components
 from suntally.llm.language_id import fit_language_id
 from suntally.llm.license_rules import PHRASE
 from suntally.llm.licenses import scan_licenses
-from suntally.llm.packing import bucket_batches, word_tokens
+from suntally.llm.packing import bucket_batches
 from suntally.llm.paragraph_dedup import remove_repeated_paragraphs
 from suntally.llm.suffix_dedup import remove_repeated_substrings
 from suntally.llm.top_k import quantize, top_k
@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_tokenizer(model_file: str | None = None) -> UnigramTokenizer:
+    """The model defaults to one in the folder that TOKENIZER_DIR names."""
+    return UnigramTokenizer.from_model_file(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -47,9 +52,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of up to 2,048 words, in 16 optimal length buckets."""
-    return bucket_batches(read_table(spark, data_dir, "documents"), word_tokens())
+def length_batches(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every sequence of up to 2,048 token ids with its batch and slot, in 16 optimal length buckets."""
+    return bucket_batches(read_table(spark, data_dir, "documents"), load_tokenizer(model_file).encode_document("text"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,16 +107,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Each document's piece ids, and whether they decode to its text. The model defaults to one in TOKENIZER_DIR."""
-    tokenizer = UnigramTokenizer.from_model_file(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """Each document's piece ids, and whether they decode to its text."""
+    tokenizer = load_tokenizer(model_file)
     encoded = with_fields(read_table(spark, data_dir, "documents"), tokenizer.encode_and_verify("text"))
     return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "round_trip")
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs that have a similarity of 0.8 to one in an earlier document."""
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_repeated", "n_removed", F.size("removed_spans").cast("long").alias("n_spans"), "text"
+        "doc_id", "n_repeated", "n_removed", n_spans, "text", "removed_spans", "n_banded", "spared_spans"
     )
 
 

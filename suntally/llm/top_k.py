@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from suntally.llm.arrays import changes, flat_lists, runs
+from suntally.llm.arrays import flat_lists, runs
 
 BLOCK_ROWS = 16_384
 SCORES_PER_TILE = 2**18

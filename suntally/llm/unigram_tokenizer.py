@@ -7,7 +7,7 @@ back exactly what was encoded.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ class UnigramTokenizer:
     joinable: np.ndarray
     surfaces: pa.Array
     opens_word: np.ndarray
+    end_ids: tuple[int, ...] = ()
 
     @classmethod
     def from_model_file(cls, path: str) -> "UnigramTokenizer":
@@ -51,7 +52,8 @@ class UnigramTokenizer:
             harmonic = sum(1 / (rank + 1) for rank in ids)
             scores = [-math.log((rank + 1) * harmonic) for rank in ids]
         silent = [number for number in ids if model.is_control(number) or model.is_unused(number)]
-        return cls.from_pieces(model.id_to_piece(ids), scores, unknown_id=model.unk_id(), control_ids=silent)
+        tokenizer = cls.from_pieces(model.id_to_piece(ids), scores, unknown_id=model.unk_id(), control_ids=silent)
+        return replace(tokenizer, end_ids=(model.eos_id(),)) if model.eos_id() >= 0 else tokenizer
 
     @classmethod
     def from_pieces(
@@ -89,6 +91,10 @@ class UnigramTokenizer:
 
         return encode_pieces(text)
 
+    def encode_document(self, text: Column | str) -> Column:
+        """The ids of a text, null counting as empty, followed by the vocabulary's end mark if it has one."""
+        return F.concat(self.encode(F.coalesce(text, F.lit(""))), F.lit(list(self.end_ids)).cast("ARRAY<INT>"))
+
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, without the marker before it; null for a null list.
 

@@ -1,15 +1,20 @@
 """Small corpora for the tests. All their text is made up from random syllables."""
 
+import os
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from suntally.llm.queries import PIECE_MODEL
+
 SYLLABLES = "ka lo mi ren tus bé ño ül dra vex so pin ost ega 字".split()
 
 # Names that the operators use on the way, as extra columns of the input.
@@ -38,6 +43,17 @@ def assert_other_columns_kept(result: DataFrame) -> None:
     assert [tuple(row) for row in result.select(*CLASHING_COLUMNS).distinct().collect()] == [tuple(CLASHING_COLUMNS)]
 
 
+def decoded_documents(sequences: DataFrame) -> dict:
+    """The texts of packed sequences by id, as the SentencePiece library reads them. Each must end in the end mark."""
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    ids = defaultdict(list)
+    for row in sequences.orderBy("piece").collect():
+        assert (row.token_start, row.n_tokens) == (len(ids[row.doc_id]), len(row.ids))
+        ids[row.doc_id] += row.ids
+    assert {each[-1] for each in ids.values()} == {model.eos_id()}
+    return {doc_id: model.decode(each) for doc_id, each in ids.items()}
+
+
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 

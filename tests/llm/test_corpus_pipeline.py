@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from suntally.llm.frames import materialize
 from tests.comparing import values
-from tests.llm.corpora import assert_other_columns_kept, documents, edited, prose
+from tests.llm.corpora import assert_other_columns_kept, decoded_documents, documents, edited, prose
 
 DICE = random.Random(16)
 PASSAGE = prose(DICE, 60)
@@ -56,9 +56,23 @@ def test_the_cut_texts_are_what_gets_packed(stages):
     expected = CLEAN | {400: "Quoted:"}
     found = values(stages["repeated_substrings"], "doc_id", "text", "n_chars")
     assert len(found) == len(expected) and set(found) == {(n, text, len(text)) for n, text in expected.items()}
-    packed = stages["packing"].groupBy("doc_id").sum("n_tokens")
-    assert dict(packed.collect()) == {number: len(text.split()) + 1 for number, text in expected.items()}
+    assert decoded_documents(stages["packing"]) == expected
+
+
+def test_a_text_that_mixes_three_languages_is_in_none_of_them(spark):
+    languages = {"aa": ["ab", "ba"], "bb": ["cd", "dc"], "cc": ["ef", "fe"]}
+    rows = [(number, prose(DICE, 200, syllables), lang) for number, (lang, syllables) in enumerate(languages.items())]
+    rows += [(3, " ".join(text for _, text, _ in rows), None), (4, rows[0][1], None)]
+    kept = corpus_pipeline.drop_unidentified(spark, documents(spark, rows, ", lang string"), "")
+    assert values(kept, "doc_id") == [0, 1, 2, 4]
+
+
+def test_without_any_language_label_no_document_is_lost(spark):
+    docs = documents(spark, [(1, CLEAN[1], None), (2, None, None)], ", lang string")
+    with pytest.warns(UserWarning, match="none is dropped"):
+        assert values(corpus_pipeline.drop_unidentified(spark, docs, ""), "doc_id") == [1, 2]
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
+    with pytest.warns(UserWarning, match="none is dropped"):
+        assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from suntally.llm.packing import RUN_ROWS, bucket_batches, optimal_boundaries, word_tokens
+from suntally.llm import queries
+from suntally.llm.packing import RUN_ROWS, bucket_batches, optimal_boundaries, padded_batches, word_tokens
 from tests.comparing import values
-from tests.llm.corpora import documents
+from tests.llm.corpora import decoded_documents, documents
 
 
 @settings(deadline=None, max_examples=300)
@@ -71,3 +72,22 @@ def test_an_empty_table_and_an_impossible_budget(spark):
     assert bucket_batches(documents(spark, []), word_tokens()).count() == 0
     with pytest.raises(ValueError, match="token_budget"):
         bucket_batches(documents(spark, []), word_tokens(), max_length=10, token_budget=9)
+
+
+def test_sequences_carry_their_own_ids_and_make_rectangles(spark):
+    rows = [(1, list(range(1, 11))), (2, []), (3, None), (None, [7]), (None, [8]), (4, [5, 6]), (4, [5, 6])]
+    docs = documents(spark, [(doc_id, "", ids) for doc_id, ids in rows], ", digest array<int>")
+    packed = bucket_batches(docs, "digest", max_length=4, n_buckets=2, token_budget=8).checkpoint()
+    assert values(packed, "doc_id", "token_start", "ids") == [
+        *[(1, 0, [1, 2, 3, 4]), (1, 4, [5, 6, 7, 8]), (1, 8, [9, 10])],
+        *[(4, 0, [5, 6]), (4, 0, [5, 6]), (None, 0, [7]), (None, 0, [8])],
+    ]
+    batches = [lines for _, lines in values(padded_batches(packed, pad_id=0), "batch_id", "input_ids")]
+    assert [np.shape(lines) for lines in batches] == [(4, 2), (1, 2), (2, 4)]
+    in_order = [ids for *_, ids in values(packed, "batch_id", "slot", "ids")]
+    assert [list(filter(None, line)) for lines in batches for line in lines] == in_order
+
+
+def test_the_batches_of_the_query_decode_to_the_documents(spark, small_corpus):
+    docs = queries.read_table(spark, small_corpus, "documents")
+    assert decoded_documents(queries.length_batches(spark, small_corpus)) == dict(values(docs, "doc_id", "text"))
