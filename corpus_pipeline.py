@@ -5,14 +5,16 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 treated as each stage's operator describes.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suntally.llm.frames import materialize
 from suntally.llm.jaccard_join import drop_near_duplicates
 from suntally.llm.language_id import fit_language_id
-from suntally.llm.packing import bucket_batches, word_tokens
-from suntally.llm.queries import read_table
+from suntally.llm.packing import bucket_batches
+from suntally.llm.queries import load_tokenizer, read_table
 from suntally.llm.suffix_dedup import remove_repeated_substrings
 from suntally.llm.toxicity import fit_toxicity
 
@@ -29,9 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are not clearly in one of the languages that ``lang`` names.
 
-    A document's own ``lang`` may be null or wrong; if all are null, no document is in a known language.
+    A document's own ``lang`` may be null or wrong; if there is no language to learn from, all stay, with a warning.
     """
-    predicted = fit_language_id(docs).predict(_boxed(docs))
+    model = fit_language_id(docs)
+    if not model.languages:
+        warnings.warn("No document has both a language and a letter, so none is dropped for its language", stacklevel=2)
+        return docs
+    predicted = model.predict(_boxed(docs))
     return predicted.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
@@ -50,8 +56,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every sequence of every document to a batch of its length bucket."""
-    return bucket_batches(docs, word_tokens())
+    """Tokenize the documents and return every sequence of ids with its place in a batch of its length bucket."""
+    return bucket_batches(docs, load_tokenizer().encode_document("text"))
 
 
 STAGES = [
