@@ -8,9 +8,12 @@ may have ``n_shared``, an upper bound on how many of a set's tokens any other se
    signatures elected. A family's anchor is the member whose signatures are shared most, which among edited copies is
    the original. The sets that match one anchor are connected, so they need not meet each other: a group of near copies
    costs one comparison per member.
-3. The sets that match an anchor form a cell, and those that do not form another. Cells that share a signature are
-   compared, and so is a cell of the second kind with itself. Large cells are cut into blocks in order of set size for
-   this, a set goes only to the blocks whose sizes it could match, and a task returns only a spanning forest.
+3. The sets that match an anchor form a connected cell, and those that do not form a loose one.
+4. Variants of a template may match each other but no one anchor. So a crowded loose cell is dealt into blocks at random
+   a few times, and what those blocks connect to a large component leaves it as a connected cell of its own.
+5. Cells that share a signature are compared, and so is a loose cell with itself. Large cells are cut into blocks in
+   order of set size for this, a set goes only to the blocks whose sizes it could match, and a task returns only a
+   spanning forest.
 
 So every pair with a common signature is verified, ruled out by its sizes, or already known to be connected.
 """
@@ -31,6 +34,7 @@ from suntally.session import broadcast_if_small
 # A set weighs its size plus the overhead, so that a block holds at most about 2,000 sets or 250,000 tokens.
 BLOCK_WEIGHT = 250_000
 SET_OVERHEAD = 128
+CROWD_DEALS = 3
 SET_COLUMNS = ("tokens", "signatures", "n_shared")
 
 
@@ -47,7 +51,7 @@ def similarity_classes(items: DataFrame, threshold: Fraction, block_weight: int
     Items have the same class if a chain of links joins them. ``items`` is read several times, so it should be stored.
     """
     sets = _distinct_sets(items)
-    members = _cells(_match_anchors(_candidates(items, sets), threshold))
+    members = _thin_crowds(_cells(_match_anchors(_candidates(items, sets), threshold)), threshold, block_weight)
     forests = _compare_cells(members, threshold, block_weight, _spanning_forest)
     followed = members.where(F.col("label") != F.col("set_id")).select(F.col("set_id").alias("a"), "label")
     leaders = followed.select(F.col("label").alias("a")).distinct()
@@ -121,6 +125,35 @@ def _cells(matched: DataFrame) -> DataFrame:
     return materialize(matched.withColumns({"cell": cell, "label": label}).drop("anchor", "matches", "popularity"))
 
 
+def _is_loose() -> Column:
+    return F.col("cell") % 2 == 0
+
+
+def _thin_crowds(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
+    """Move the large components that a few random deals reveal out of the loose cells. This only saves comparisons.
+
+    A deal costs each set one block, where the whole cell would cost it all blocks, so smaller cells are left alone. So
+    are the sets that share too few tokens to match one of their own size.
+    """
+    hopeful = members.where(_is_loose() & _similar(F.col("n_shared"), F.col("size"), F.col("size"), threshold))
+    crowds = hopeful.groupBy("cell").agg(_weight()).where(F.col("weight") > CROWD_DEALS * block_weight)
+    if crowds.isEmpty():
+        return members
+
+    def forest_within(block: pa.Table) -> pa.Table:
+        sides = (block.append_column("is_host", pa.repeat(side, len(block))) for side in (True, False))
+        return _spanning_forest(*_links(pa.concat_tables(sides), threshold))
+
+    dealt = hopeful.join(materialize(crowds), "cell").withColumn("deal", F.explode(F.lit(list(range(CROWD_DEALS)))))
+    block = F.pmod(F.xxhash64("set_id", "deal"), F.ceil(F.col("weight") / block_weight)).alias("block")
+    dealt = dealt.select("cell", "deal", block, "label", "size", "tokens", "signatures")
+    forests = dealt.groupBy("cell", "deal", "block").applyInArrow(forest_within, "a BIGINT, b BIGINT")
+    linked = relabel(members, "label", connected_components(forests))
+    large = linked.where(_is_loose()).groupBy("label").agg(_weight()).where(F.col("weight") > block_weight)
+    cell = F.when(F.isnull("weight"), F.col("cell")).otherwise(F.col("label") * 2 + 1)
+    return materialize(linked.join(materialize(large), "label", "left").withColumn("cell", cell).drop("weight"))
+
+
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of cells to compare. The lighter cell is the guest, so a large cell moves once for many small ones."""
     sizes = F.min("size").alias("least"), F.max("size").alias("most")
@@ -130,7 +163,7 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     hosts, guests = (postings.select("signature", cell.alias(side)) for side in ("host", "guest"))
     smaller, larger = F.least(host.most, guest.most), F.greatest(host.least, guest.least)
     others = hosts.join(guests, "signature").where((host > guest) & _similar(smaller, smaller, larger, threshold))
-    unsettled = cells.where((F.col("cell") % 2 == 0) & (F.col("weight") > F.col("most") + SET_OVERHEAD))
+    unsettled = cells.where(_is_loose() & (F.col("weight") > F.col("most") + SET_OVERHEAD))
     selves = unsettled.select(cell.alias("host"), cell.alias("guest"))
     visits = others.select("host", "guest").unionByName(selves)
     return materialize(visits.select(host.cell.alias("host"), guest.cell.alias("cell")).distinct())

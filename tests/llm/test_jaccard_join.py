@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from suntally.llm import queries, set_join, statements
 from suntally.llm.arrays import mix, owners_of, sorted_sets
+from suntally.llm.components import lowest_connected
 from suntally.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links, prefix_signatures
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpora import (
@@ -95,19 +96,42 @@ def test_copies_of_many_sizes_are_linked_across_the_blocks_of_their_cells(spark)
     assert values(found, "doc_id", "component_id") == sorted(components.items())
 
 
-def test_edited_copies_that_match_only_their_original_do_not_meet_each_other(spark, monkeypatch):
-    compared, links = spark.sparkContext.accumulator(0), set_join._links
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs of sets that meet in blocks."""
+    n_pairs, links = spark.sparkContext.accumulator(0), set_join._links
 
     def counted_links(block, threshold):
         n_hosts = int(block["is_host"].to_numpy().sum())
-        compared.add(n_hosts * (len(block) - n_hosts))
+        n_pairs.add(n_hosts * (len(block) - n_hosts))
         return links(block, threshold)
 
+    monkeypatch.setattr(set_join, "_links", counted_links)
+    return n_pairs
+
+
+def test_variants_of_a_template_meet_a_few_blocks_each_and_not_all_the_others(spark, compared):
+    dice, n_texts, per_block = random.Random(7), 3000, 100
+    template = list(enumerate(prose(dice, 60).split(" ")))
+    slots = [dice.sample(range(3, 57, 3), 3) for _ in range(n_texts)]
+    texts = [" ".join(f"v{n}" if at in own else word for at, word in template) for n, own in enumerate(slots)]
+    docs, block_weight = documents(spark, enumerate(texts)), per_block * (58 + set_join.SET_OVERHEAD)
+    found = jaccard_components(docs, shingle_words=3, threshold=0.65, block_weight=block_weight)
+
+    sets = [frozenset(map(hash, shingle_set(text, 3))) for text in texts]
+    common = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(n_texts), 2))
+    links = [(a, b) for a, b, n in common if 100 * n >= 65 * (len(sets[a]) + len(sets[b]) - n)]
+    assert len(links) < n_texts**2 / 20
+    roots = lowest_connected(n_texts, *np.array(links).T)
+    assert values(found, "doc_id", "component_id") == list(enumerate(roots.tolist()))
+    assert compared.value < n_texts**2 / 4
+
+
+def test_edited_copies_that_match_only_their_original_do_not_meet_each_other(spark, compared):
     def copy_of(words: list[str], number: int) -> str:
         changed = dice.sample(range(3, 97, 3), 1 + number % 2)
         return " ".join(f"edit{number}" if place in changed else word for place, word in enumerate(words))
 
-    monkeypatch.setattr(set_join, "_links", counted_links)
     dice = random.Random(6)
     original = prose(dice, 100)
     texts = [original] + [copy_of(original.split(" "), number) for number in range(1, 2000)]
