@@ -25,6 +25,8 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
 UNKNOWN_PENALTY = 10.0
 BYTE_PIECES = {f"<0x{byte:02X}>": byte for byte in range(256)}
+LONG_STRETCH_BYTES = 512
+STARTS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -136,10 +138,17 @@ class UnigramTokenizer:
         return pa.ListArray.from_arrays(bounds, encoded.values, mask=column.is_null())
 
     def _viterbi(self, texts: Texts) -> pa.ListArray:
-        """The best ids of non-empty texts, all of which advance a byte at a time with every open walk in the trie."""
+        """The best ids of non-empty texts, all of which advance a byte at a time with every open walk in the trie.
+
+        A long text would keep that going for itself alone, so it is searched apart.
+        """
         best = np.full(len(texts.data) + 1, -np.inf)
         best_start, best_node = np.zeros((2, len(best)), np.int64)
-        fresh, ends, reached = texts.offsets[:-1], texts.offsets[1:], np.zeros(len(texts))
+        firsts, ends, is_long = texts.offsets[:-1], texts.offsets[1:], texts.lengths > LONG_STRETCH_BYTES
+        for first, end in zip(firsts[is_long], ends[is_long]):
+            last_starts, best_node[first + 1 : end + 1] = self._last_pieces(texts.data[first:end])
+            best_start[first + 1 : end + 1] = first + last_starts
+        fresh, reached = firsts[~is_long], np.zeros(np.count_nonzero(~is_long))
         is_end = np.zeros(len(best), bool)
         is_end[ends] = True
         starts = positions = nodes = np.empty(0, np.int64)
@@ -160,6 +169,10 @@ class UnigramTokenizer:
             reached = best[fresh]
 
         chosen = np.zeros(len(best), bool)
+        for first, end in zip(firsts[is_long], ends[is_long]):
+            while end > first:
+                chosen[end], end = True, best_start[end]
+        ends = ends[~is_long]
         while len(ends):
             chosen[ends] = True
             ends = best_start[ends]
@@ -167,6 +180,27 @@ class UnigramTokenizer:
         bounds = pa.array(np.cumsum(chosen)[texts.offsets], pa.int32())
         return pa.ListArray.from_arrays(bounds, self.trie.values[best_node[chosen]])
 
+    def _last_pieces(self, data: np.ndarray) -> np.ndarray:
+        """The start and the trie node of the last piece on the best path to the end of each byte of one text."""
+        best, last = [0.0] + [-math.inf] * len(data), np.zeros((len(data), 2), np.int64)
+        for first in range(0, len(data), STARTS_AT_ONCE):
+            pieces = self._pieces_from(data, np.arange(first, min(first + STARTS_AT_ONCE, len(data))))
+            for start, end, node, score in zip(*pieces.tolist(), self.scores[pieces[2]].tolist()):
+                if (offer := best[start] + score) > best[end]:
+                    best[end], last[end - 1] = offer, (start, node)
+        return last.T
+
+    def _pieces_from(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The start, end and trie node of every piece that begins at one of these bytes, in order of start."""
+        found, ends, nodes = [], starts, np.full(len(starts), ROOT)
+        while len(starts):
+            alive, nodes = self.trie.step(nodes, data[ends])
+            walks = np.stack([starts[alive], ends[alive] + 1, nodes])
+            found.append(walks[:, np.isfinite(self.scores[nodes])])
+            starts, ends, nodes = walks[:, walks[1] < len(data)]
+        pieces = np.concatenate(found, axis=1)
+        return pieces[:, np.argsort(pieces[0], kind="stable")]
+
     def _decode(self, column: pa.Array) -> pa.Array:
         unknown = len(self.surfaces) - 1
         ids = column.flatten().fill_null(unknown).to_numpy()

@@ -1,18 +1,21 @@
 import os
 import random
+import struct
 from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from suntally.llm import queries
+from suntally.llm import queries, unigram_tokenizer
 from suntally.llm.double_array import NO_VALUE, ROOT, DoubleArray
 from suntally.llm.unigram_tokenizer import BYTE_PIECES, MARKER, UNKNOWN_SURFACE, UnigramTokenizer
 from tests.comparing import values
-from tests.llm.corpora import documents
+from tests.llm.corpora import assert_other_columns_kept, documents
 
 DICE = random.Random(15)
 WORD_PIECES = sorted({"".join(DICE.choices(f"ab{MARKER}é", k=DICE.randint(1, 4))) for _ in range(80)} - {"b"})
@@ -53,6 +56,42 @@ def test_viterbi_finds_the_best_segmentation_ties_included(spark, tokenizer):
     encoded = documents(spark, enumerate(texts)).withColumn("ids", tokenizer.encode("text"))
     expected = [best_segmentation(MARKER + text.replace(" ", MARKER))[1] for text in texts]
     assert values(encoded, "doc_id", "ids") == list(enumerate(expected))
+    assert_other_columns_kept(encoded)
+
+
+def test_long_stretches_are_segmented_like_short_ones(tokenizer, monkeypatch):
+    monkeypatch.setattr(unigram_tokenizer, "LONG_STRETCH_BYTES", 6)
+    monkeypatch.setattr(unigram_tokenizer, "STARTS_AT_ONCE", 5)
+    texts = ["".join(DICE.choices("aaaabbb ééx", k=DICE.randint(1, 60))) for _ in range(400)]
+    expected = [best_segmentation(MARKER + text.replace(" ", MARKER))[1] for text in texts]
+    assert tokenizer._encode(pa.array(texts)).to_pylist() == expected
+
+
+def unigram_model(scores: list[float]) -> bytes:
+    """``PIECES`` as a SentencePiece model file: a unigram model with byte fallback that keeps all white space."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    # The format's piece types: 1 is normal, 2 unknown, 3 control and 6 a byte.
+    kinds = [2, 3] + [6] * 256 + [1] * len(WORD_PIECES)
+    entries = (
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in zip(PIECES, scores, kinds)
+    )
+    byte_fallback, keep_spaces = b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(entries) + field(2, byte_fallback) + field(3, keep_spaces)
+
+
+def test_paths_score_as_high_as_those_of_the_sentencepiece_library(tmp_path):
+    scores = np.array([0] * 258 + [-DICE.randint(64, 640) / 64 for _ in WORD_PIECES])
+    (tmp_path / "pieces.model").write_bytes(unigram_model(scores.tolist()))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "pieces.model"))
+    texts = ["".join(DICE.choices("aaabb éx字", k=DICE.randint(1, 40))) for _ in range(300)]
+    ours = UnigramTokenizer.from_model_file(tmp_path / "pieces.model")._encode(pa.array(texts)).to_pylist()
+    theirs = library.encode(texts)
+    assert [scores[ids].sum() for ids in ours] == [scores[ids].sum() for ids in theirs]
+    assert sum(one == other for one, other in zip(ours, theirs)) > 0.95 * len(texts)
 
 
 def test_odd_ids_decode_to_something_defined(spark, tokenizer):
