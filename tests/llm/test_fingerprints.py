@@ -1,9 +1,10 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from suntally.llm.fingerprints import build_lexicon, likeness, with_fingerprints
@@ -76,3 +77,23 @@ def test_every_row_comes_back_and_no_python_runs(docs, lexicon):
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     assert with_fingerprints(nothing, build_lexicon(nothing)).count() == 0
+
+
+def spark_hash(*parts: str | int) -> int:
+    """Spark's ``xxhash64``, in which the hash of each part seeds the next."""
+    digest = 42
+    for part in parts:
+        data = part.encode() if isinstance(part, str) else part.to_bytes(8, "little", signed=True)
+        digest = xxhash.xxh64_intdigest(data, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def test_every_signature_equals_one_worked_out_term_by_term(docs, lexicon):
+    band = {row.term for row in lexicon.collect()}
+    for text, fingerprint in values(with_fingerprints(docs, lexicon), "text", "fingerprint"):
+        terms, subsets = sorted(map(spark_hash, band & set(re.findall(r"\w+", (text or "").lower())))), defaultdict(list)
+        for term in terms:
+            subsets[next((n for n in range(1, 96) if 0.5 - term / 2**64 > 0.93**n), 96)].append(term)
+        whole = spark_hash(*terms or [text or ""]) % 2**64
+        entries = (f"{number:02X}{spark_hash(*members) % 2**24:06X}" for number, members in sorted(subsets.items()))
+        assert fingerprint.split(" ") == [f"00{whole:016X}", *entries]

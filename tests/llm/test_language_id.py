@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from suntally.llm import queries
-from suntally.llm.language_id import LanguageModel, fit_language_id
+from suntally.llm.language_id import WINDOW_BYTES, LanguageModel, fit_language_id
 from suntally.llm.recurrent import PADDING, Network
 from tests.comparing import values
 from tests.llm.corpora import assert_other_columns_kept, documents, prose
@@ -55,6 +55,30 @@ def test_only_rows_with_a_letter_and_a_language_teach(model):
     assert model.languages == ("bw", "fw")
 
 
+def byte_by_byte(network: Network, window: bytes) -> np.ndarray:
+    """Each position's probabilities by the equations of a gated recurrent unit, without batches or padding."""
+    logits = np.tile(network.bias[:, 0].astype(float), (len(window), 1))
+    for direction, order in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(network.output.shape[2])
+        for at in order:
+            inputs, recalled = network.embedding[direction, :, window[at]], state @ network.recurrent[direction]
+            reset, keep = 1 / (1 + np.exp(-inputs[:2] - recalled[:2]))
+            state = keep * state + (1 - keep) * np.tanh(inputs[2] + reset * recalled[2])
+            logits[at] += network.output[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_the_mean_over_a_plain_run_of_the_network(spark, model):
+    dice, syllables = random.Random(22), [*LANGUAGES["fw"], *LANGUAGES["bw"], "Ñé"]
+    texts = [prose(dice, n_words, syllables) for n_words in (1, 2, 13, 14, 40, 90)]
+    for row in model.predict(documents(spark, enumerate(texts))).collect():
+        data = row.text.lower().encode()
+        windows = (data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES))
+        pooled = np.concatenate([byte_by_byte(model.network, window) for window in windows]).mean(axis=0)
+        assert row.lang_pred == model.languages[pooled.argmax()]
+        assert row.lang_score == pytest.approx(pooled.max(), abs=1e-4)
+
+
 def test_a_whole_long_text_decides_not_its_start(spark, model):
     dice = random.Random(13)
     text = prose(dice, 5000, LANGUAGES["fw"]) + " " + prose(dice, 15_000, LANGUAGES["bw"]).upper()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from suntally.llm import queries, statements
-from suntally.llm.context_mixing import Mixer, fit_context_mixing
+from suntally.llm.context_mixing import MAP_BUCKETS, Mixer, fit_context_mixing
 from suntally.llm.word_baseline import unigram_scores
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpora import assert_other_columns_kept, documents, from_sql, prose, words_of
@@ -44,6 +44,35 @@ def test_a_text_costs_the_sum_of_its_bytes_and_its_end(spark, model):
     assert_other_columns_kept(scored)
 
 
+def bits_of(text: str | None) -> list[tuple[bytes, str, int]]:
+    """Each bit of a text and of its end, after the five bytes before it and the earlier bits of its own byte."""
+    data = b"\xff" * 5 + (text or "").encode().lower() + b"\xff"
+    spelled = ((data[at - 5 : at], f"{data[at]:08b}") for at in range(5, len(data)))
+    return [(before, digits[:n], int(digits[n])) for before, digits in spelled for n in range(8)]
+
+
+def test_scores_equal_a_bit_by_bit_mix_of_exact_counts(spark):
+    dice = random.Random(21)
+    training, texts = ([prose(dice, 12, ["ka", "Lo", "é"]) for _ in range(n)] + [None] for n in (20, 5))
+    seen = (each for text in training for each in bits_of(text))
+    counts = Counter((before[-order:], path, bit) for before, path, bit in seen for order in range(1, 6))
+    model = fit_context_mixing(documents(spark, enumerate(training)), table_bits=20)
+
+    def cost_of(before: bytes, path: str, bit: int) -> float:
+        pairs = [[counts[before[-order:], path, value] + 0.2 for value in (0, 1)] for order in range(1, 6)]
+        gate = len(before.rpartition(b" ")[2]) * 8 + len(path)
+        for pair in (pairs[4], pairs[3]):
+            gate = gate * 5 + min(int(0.6 * math.log2(sum(pair) + 1.5)), 4)
+        weights = model.mixer.weights[:, gate].tolist()
+        mixed = sum(weight * math.log(ones / zeros) for weight, (zeros, ones) in zip(weights, pairs))
+        bucket = int(min(max(1.5 * mixed + MAP_BUCKETS / 2, 0), MAP_BUCKETS - 1))
+        refined = mixed + float(model.mixer.corrections[int("1" + path, 2) * MAP_BUCKETS + bucket])
+        return math.log2(1 + math.exp(-refined if bit else refined))
+
+    scores = [bits for _, bits in values(model.score(documents(spark, enumerate(texts))), "doc_id", "bits")]
+    assert scores == pytest.approx([sum(cost_of(*each) for each in bits_of(text)) for text in texts], rel=1e-3)
+
+
 def test_unseen_text_comes_close_to_its_entropy_and_learning_the_mixer_helps(spark, model):
     text = prose(DICE, 3000)
     entropy = 3000 * (math.log2(3) + 3 * math.log2(15))

@@ -76,6 +76,17 @@ def test_quantizing_rounds_down_and_leaves_out_broken_vectors(spark):
     assert values(vectors, "id", "terms", "weights") == [(0, [0, 2], [128, -1]), (5, [], [])]
 
 
+def test_extra_columns_with_the_names_used_on_the_way_change_nothing(spark):
+    def cluttered(rows, *more: str):
+        names = ["cell", "task", "copies", "count", "query_id", "rank", "score", "x", *more]
+        return rows.withColumns({name: F.lit(name) for name in names})
+
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [0.0, 3.0])], "vec_id long, v array<double>")
+    vectors = cluttered(quantize(cluttered(rows, "id", "terms", "weights"), "vec_id", "v", scale=1))
+    found = top_k(vectors, vectors, 1, exclude_self=True)
+    assert values(found, *found.columns) == [(1, 1, 2, 2), (2, 1, 3, 3), (3, 1, 2, 3)]
+
+
 def test_an_empty_side(spark):
     one, nothing = sparse_rows(spark, {1: {0: 1}}), sparse_rows(spark, {})
     assert top_k(one, nothing, 3).count() == top_k(nothing, one, 3).count() == 0

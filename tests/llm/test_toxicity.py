@@ -1,13 +1,16 @@
 """The "insults" here are nonsense words that are made up for the tests."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from suntally.llm import queries
+from suntally.llm.texts import Texts, Words
 from suntally.llm.toxicity import fit_toxicity, maximal_segments
 from tests.comparing import values
 from tests.llm.corpora import assert_other_columns_kept, documents, edited, prose
@@ -53,6 +56,22 @@ def test_every_toxic_passage_of_a_very_long_text_is_found(spark, model):
     assert [(passage.start, passage.end) for passage in scored.passages] == [(20_000, 20_003), (40_003, 40_007)]
 
 
+def test_scores_equal_a_search_of_all_segments_under_the_extreme_value_law(spark, model):
+    dice, vocabulary = random.Random(23), [*INSULTS, "kalo", "miren"]
+    learned = dict(zip(model.words.hashes.tolist(), model.words.log_odds.tolist()))
+    hashes = Words.of(Texts.of(pa.array(vocabulary))).hashes.tolist()
+    log_odds = {word: learned.get(key, model.words.background) for word, key in zip(vocabulary, hashes)}
+    assert min(log_odds[word] for word in INSULTS) > 0 > log_odds["kalo"]
+
+    texts = [" ".join(dice.choices(vocabulary, [1, 1, 1, 60, 60], k=dice.randint(1, 200))) for _ in range(25)]
+    for row in model.score(documents(spark, enumerate(texts)), significance=1).collect():
+        segments = by_definition([log_odds[word] for word in row.text.split(" ")])
+        chances = [-math.expm1(-model.rate * row.n_words * math.exp(-model.decay * total)) for *_, total in segments]
+        evidence = math.log1p(-sum(map(math.log, chances)))
+        assert [(passage.start, passage.end) for passage in row.passages] == [segment[:2] for segment in segments]
+        assert row.toxicity == pytest.approx(1 / (1 + math.exp(-model.intercept - model.slope * evidence)))
+
+
 def test_clean_null_and_empty_texts_get_the_lowest_score_whatever_their_id(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (None, prose(random.Random(10), 5000)), (4, "bystander")]
     scored = model.score(documents(spark, rows))
