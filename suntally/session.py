@@ -37,8 +37,14 @@ TUNING = {
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# A local disk is listed faster by the driver than by a job with a task per folder.
-LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+LOCAL_TUNING = {
+    # A local disk is listed faster by the driver than by a job with a task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # On a local disk, the default manager starts several processes for each file that a stream renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 STREAM_SETTINGS = {
     # State lies on the executors' disks instead of in their heaps, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
