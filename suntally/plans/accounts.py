@@ -67,11 +67,11 @@ def _files_in_the_same_parts(run: Run, files: DataFrame) -> DataFrame:
 
 
 def _kept_readings(run: Run, days: list[int]) -> DataFrame:
-    return _per_file(run.store("meter_facts").read().where(F.col("date_id").isin(days)))
+    return _per_file(run.store("meter_facts").read(date_id=days))
 
 
 def _kept_samples(run: Run, days: list[int]) -> DataFrame:
-    polls = run.store("telemetry").read().where(F.col("polled_day").isin(days))
+    polls = run.store("telemetry").read(polled_day=days)
     return _per_file(overlay_telemetry(run.input("telemetry"), polls).where(F.isnotnull("file_id")))
 
 

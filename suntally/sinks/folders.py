@@ -12,6 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def size(spark: SparkSession, file_uri: str) -> int:
     file_system, location = _resolve(spark, spark._jvm.java.net.URI(file_uri))
     return file_system.getFileStatus(location).getLen()

@@ -1,15 +1,15 @@
 """Partitioned Parquet tables that jobs can merge into, since ``MERGE INTO`` does not work on plain Parquet.
 
-A merge reads and rewrites only the partitions that its changes touch. Each table has one writer at a time.
+A merge lists, reads and rewrites only the partitions that its changes touch. Each table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from suntally.session import checkpoint
 from suntally.sinks import folders
@@ -55,15 +55,23 @@ class StoredTable:
     def exists(self) -> bool:
         return self._is_marked(self.path, CREATED)
 
-    def read(self) -> DataFrame:
-        """The current rows. Partitions of a merge that was interrupted are read from its staged copy."""
-        if not self.exists():
-            nothing = self.spark.range(1).select(*self._null_columns(keep=[])).where(F.lit(False))
-            return nothing.unionByName(self.opening(), allowMissingColumns=True) if self.opening else nothing
-        rows = self._scan(self.path)
-        for staged in map(self._scan, self._unfinished_swaps()):
-            rows = rows.where(~self._within(self._partitions(staged))).unionByName(staged.where(~self._is_blank))
-        return rows.select(*self.schema.names)
+    def read(self, **chosen: Collection) -> DataFrame:
+        """The current rows, or those whose partition columns have one of the ``chosen`` values.
+
+        Unlike a filter, a choice spares listing the other partitions, so its cost does not grow with the table.
+        Partitions of a merge that was interrupted are read from its staged copy.
+        """
+        if self.exists():
+            rows = self._scan_folders(chosen)
+            for staged in map(self._scan, self._unfinished_swaps()):
+                rows = rows.where(~self._within(self._partitions(staged))).unionByName(staged.where(~self._is_blank))
+            rows = rows.select(*self.schema.names)
+        else:
+            rows = self._no_rows()
+            rows = rows.unionByName(self.opening(), allowMissingColumns=True) if self.opening else rows
+        for name, values in chosen.items():
+            rows = rows.where(F.col(name).isin(set(values)))
+        return rows
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of any stored rows with the same key."""
@@ -89,9 +97,8 @@ class StoredTable:
             self._create(_substitute(self.read(), groups, rows.select(*self.schema.names), key))
             return
         self._finish_swaps()
-        stored, known = self.read(), [name for name in self.partition_by if name in groups.columns]
-        for name, values in zip(known, groups.agg(*map(F.collect_set, known)).first()):
-            stored = stored.where(F.col(name).isin(values))
+        known = (F.collect_set(name).alias(name) for name in self.partition_by if name in groups.columns)
+        stored = self.read(**groups.agg(*known).first().asDict())
         differences = checkpoint(self._differences(rows, stored.join(groups.select(*key), list(key), "semi")))
         new, gone = (differences.where(F.col("_is_new") == side).drop("_is_new") for side in (True, False))
 
@@ -114,9 +121,9 @@ class StoredTable:
         changes = checkpoint(changes)
         filled = self._partitions(changes)
         may_empty = set() if also_touch is None else self._partitions(also_touch) - filled
-        if not filled and not may_empty:
+        if not (touched := filled | may_empty):
             return
-        stored = self.read().where(self._within(filled | may_empty))
+        stored = self.read(**dict(zip(self.partition_by, zip(*touched)))).where(self._within(touched))
         merged = combine(stored, changes).select(*self.schema.names)
         if stored.isEmpty():
             self._write(merged, self.path)
@@ -158,6 +165,21 @@ class StoredTable:
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _scan_folders(self, chosen: dict[str, Collection]) -> DataFrame:
+        """Spark escapes text in folder names, so only numbers and dates narrow the listing."""
+        plain = [name for name in chosen if not isinstance(self.schema[name].dataType, StringType)]
+        if not plain:
+            return self._scan(self.path)
+        choices = {name: "{" + ",".join(sorted(set(map(str, chosen[name])))) + "}" for name in plain}
+        levels = self.partition_by[: max(map(self.partition_by.index, plain)) + 1]
+        pattern = "/".join([self.path, *(f"{name}={choices.get(name, '*')}" for name in levels)])
+        if not folders.any_match(self.spark, pattern):
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(1).select(*self._null_columns(keep=[])).where(F.lit(False))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         self._writer(rows.hint("rebalance", *self.partition_by) if self.compact else rows).parquet(folder)
 

@@ -52,7 +52,7 @@ class LiveMart:
 
     def _all_totals(self, run: Run, device_days: DataFrame, dates: list) -> DataFrame:
         """The totals of the telemetry, plus the ``n_landed`` polled samples at times for which it has none."""
-        given = run.store(self.totals_table).read().where(F.col("local_date").isin(dates))
+        given = run.store(self.totals_table).read(local_date=dates)
         polled = run.store("telemetry").read().where(Scope(min(dates), max(dates)).instants("time_metric"))
         polled = polled.select(
             *DEVICE,

@@ -122,8 +122,12 @@ class Warehouse:
         return reader.parquet(self.archive_folder(load)) if self._has_archived(load) else reader.parquet().limit(0)
 
     def pending(self, load: str, files: DataFrame) -> DataFrame:
-        """Those of the files that a load has not archived yet."""
-        return files.join(self.archived(load), "file_id", "anti") if self._has_archived(load) else files
+        """Those of the files that a load has not archived yet. Entries older than all of them are not read."""
+        if not self._has_archived(load):
+            return files
+        (oldest,) = files.agg(F.unix_micros(F.min("modified_utc"))).first()
+        since = self.archived(load).where(F.col("modified_utc") >= F.timestamp_micros(F.lit(oldest)))
+        return files.join(since, "file_id", "anti")
 
     def archive(self, load: str, files: DataFrame, rows: DataFrame) -> None:
         """Record that a load has finished with the files, which stay where they are.

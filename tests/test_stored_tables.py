@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,26 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows, tmp_path
     assert not any((tmp_path / "_staging").iterdir())
 
 
+def test_a_choice_of_partitions_equals_a_filter(table, tmp_path):
+    unwritten = StoredTable(table.spark, str(tmp_path / "new"), table.schema, ["part"], table.opening)
+    assert [values(table.read(part=parts), "value") for parts in ([2, 7], [7], [])] == [["c"], [], []]
+    assert [values(unwritten.read(part=parts), "value") for parts in ([1], [2])] == [["a", "b"], []]
+
+
+def test_changing_one_day_lists_no_file_of_the_others(spark, tmp_path):
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    schema, days = "id int, value string, kind string, day date", [date(2024, 3, day) for day in range(1, 31)]
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(schema), ["kind", "day"])
+    table.upsert(spark.createDataFrame([(day.day, "old", "a {b,c}/d", day) for day in days], schema), ["id"])
+
+    before = listed.getCount()
+    first, second = (spark.createDataFrame([(day.day, "new", "a {b,c}/d", day)], schema) for day in days[:2])
+    table.upsert(first, ["id"])
+    table.replace(second, second, ["id"])
+    assert 0 < listed.getCount() - before < len(days)
+    assert [value for _, value in values(table.read(), "id", "value")] == ["new"] * 2 + ["old"] * 28
+
+
 def test_a_group_can_be_replaced_by_nothing_even_if_that_empties_its_partition(table, rows):
     table.replace(rows(), groups=rows((1, None, 1), (3, None, 2)), key=["id"])
     assert content(table) == "b"
