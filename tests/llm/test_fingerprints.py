@@ -91,7 +91,8 @@ def spark_hash(*parts: str | int) -> int:
 def test_every_signature_equals_one_worked_out_term_by_term(docs, lexicon):
     band = {row.term for row in lexicon.collect()}
     for text, fingerprint in values(with_fingerprints(docs, lexicon), "text", "fingerprint"):
-        terms, subsets = sorted(map(spark_hash, band & set(re.findall(r"\w+", (text or "").lower())))), defaultdict(list)
+        terms = sorted(map(spark_hash, band & set(re.findall(r"\w+", (text or "").lower()))))
+        subsets = defaultdict(list)
         for term in terms:
             subsets[next((n for n in range(1, 96) if 0.5 - term / 2**64 > 0.93**n), 96)].append(term)
         whole = spark_hash(*terms or [text or ""]) % 2**64
