@@ -56,11 +56,15 @@ def as_landed_files(files: DataFrame) -> DataFrame:
 def as_vintages(logbook: DataFrame, archive_dir: str) -> DataFrame:
     """A logbook of supplier issues with the ``body`` of each, from an archive that has a folder per supplier.
 
-    The body of a missing file is null. Spark's scan skips empty files, so those are told from the listing.
+    The body of a missing file is null. Spark's scan skips empty files, so those are told from the listing. The
+    listing also gives the times of the oldest and the newest file that the logbook names; none outside them is opened.
     """
     root = folders.qualified(logbook.sparkSession, archive_dir)
     files, key = _scan(logbook.sparkSession, root), ["supplier", "file_name"]
-    bodies = files.select(*_folder_and_name(_below(root)), _text()).toDF(*key, "text")
+    named = _deliveries(files, root).withColumnRenamed("folder", "supplier")
+    span = named.join(logbook, key, "semi").agg(*(F.unix_micros(end("modified_utc")) for end in (F.min, F.max))).first()
+    in_span = F.col("modified_utc").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+    bodies = named.where(in_span).select(*key, _text().alias("text"))
     listed = _listed_paths(files).select(*_folder_and_name(_below(root)), F.lit("")).toDF(*key, "if_empty")
     found = logbook.join(bodies, key, "left").join(listed, key, "left")
     return found.select(*logbook.columns, F.coalesce("text", "if_empty").alias("body"))

@@ -59,6 +59,23 @@ def test_a_logbook_is_joined_to_the_archived_files(spark, tmp_path):
     assert values(vintages, "vintage_id", "body") == [(1, "text"), (2, None), (3, "")]
 
 
+def test_archived_files_from_before_and_after_the_logged_ones_are_not_opened(spark, tmp_path):
+    for number, content in enumerate([b"too long to open", b"text", b"more", b"too long to open"]):
+        put(file := tmp_path / f"sunny/{number}.csv", content)
+        os.utime(file, (number, number))
+
+    def bodies(*numbers: int) -> list:
+        logbook = make.table(spark, "vintages", [make.vintage(n, make.utc("2024-03-15"), None) for n in numbers])
+        return values(as_vintages(logbook.drop("body"), str(tmp_path)), "vintage_id", "body")
+
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 4)
+    try:
+        assert bodies(1, 2) == [(1, "text"), (2, "more")]
+        assert bodies(9) == [(9, None)]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_the_command_line_runs_a_job(spark, messy_fleet, tmp_path, capsys):
     folders = ["--data", messy_fleet, "--out", str(tmp_path), "--save", str(tmp_path / "saved")]
     main(["metered_yield", *folders, "--year", "2023", "--sites", "Oak", "Alder", "--revisions", "3", "--show", "1"])
