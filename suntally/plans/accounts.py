@@ -58,7 +58,9 @@ def update_account(run: Run, files: DataFrame) -> None:
 
 def _files_in_the_same_parts(run: Run, files: DataFrame) -> DataFrame:
     """The archived files with rows in a part of a store in which one of these has. Parts are named like yyyymmdd."""
-    archived = stack(*(run.archived(load).withColumn("store", F.lit(store)) for load, store in STORE_OF_LOAD.items()))
+    archived = stack(
+        *(run.archived(load, beside=files).withColumn("store", F.lit(store)) for load, store in STORE_OF_LOAD.items())
+    )
     polled = F.when(F.col("store") == "telemetry", F.array(telemetry_json.polled_day("file_name")))
     archived = archived.where("n_rows > 0").withColumn("parts", polled.otherwise(F.transform("days", clock.date_id)))
     seats = archived.withColumn("part", F.explode("parts"))

@@ -86,5 +86,5 @@ class LiveMart:
 
 def _polled_days(run: Run, polls: DataFrame) -> DataFrame:
     """The device-days on which any poll of these names has had samples, since those of a replaced one are withdrawn."""
-    versions = run.archived("telemetry").join(polls.select("file_name"), "file_name", "semi")
+    versions = run.archived("telemetry", beside=polls).join(polls.select("file_name"), "file_name", "semi")
     return versions.select(*polled_device("file_name"), F.explode("days").alias("local_date"))

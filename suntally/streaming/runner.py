@@ -31,7 +31,8 @@ def read_stream(run: Run, table: str, files_per_batch: int | None = None) -> Dat
 
 def read_archive_stream(run: Run, load: str) -> DataFrame:
     """The files that a load finishes with, whichever job runs it. That makes the archive its store's change feed."""
-    return file_reader(run).schema(ARCHIVE_SCHEMA).parquet(_as_pattern(run.archive_folder(load)))
+    reader = file_reader(run).schema(ARCHIVE_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(_as_pattern(run.archive_folder(load)))
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,12 +32,16 @@ from suntally.operators.telemetry import overlay_telemetry
 from suntally.session import bucket_count, fresh_folder
 from suntally.sinks import folders
 from suntally.sinks.layouts import LAYOUTS
-from suntally.sinks.tables import StoredTable, partition_writer
+from suntally.sinks.tables import StoredTable, distinct_values, partition_writer
 from suntally.sources.schemas import INPUT_SCHEMAS
+from suntally.sources.telemetry_json import polled_day
 
 ARCHIVE_SCHEMA = """
     file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP, n_rows BIGINT, days ARRAY<DATE>"""
 
+# There is a poll per device and day, so their archive has a shelf for each day that a name states. Others have one.
+SHELVES = {"telemetry": polled_day}
+
 OVERLAYS = {
     "forecasts": overlay_forecasts,
     "meter_points": stack,
@@ -116,17 +120,24 @@ class Warehouse:
     def findings(self, job: str) -> DataFrame:
         return self.spark.read.schema(f"{FINDINGS_SCHEMA}, run STRING").parquet(f"{self.out_dir}/findings/{job}")
 
-    def archived(self, load: str) -> DataFrame:
-        """The files that a load has finished with, each with the ``n_rows`` it gave and the ``days`` they are for."""
-        reader = self.spark.read.schema(ARCHIVE_SCHEMA)
-        return reader.parquet(self.archive_folder(load)) if self._has_archived(load) else reader.parquet().limit(0)
+    def archived(self, load: str, beside: DataFrame | None = None) -> DataFrame:
+        """The files that a load has finished with, each with the ``n_rows`` it gave and the ``days`` they are for.
+
+        With ``beside``, only the shelves on which files of its ``file_name`` belong are listed and read.
+        """
+        pattern = self.archive_folder(load)
+        if beside is not None and load in SHELVES and self._has_archived(load):
+            shelves = distinct_values(beside.select(_shelf(load)), "shelf")
+            pattern += "/shelf={" + ",".join(map(str, shelves)) + "}"
+        reader = self.spark.read.schema(ARCHIVE_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(pattern) if folders.any_match(self.spark, pattern) else reader.parquet().limit(0)
 
     def pending(self, load: str, files: DataFrame) -> DataFrame:
         """Those of the files that a load has not archived yet. Entries older than all of them are not read."""
         if not self._has_archived(load):
             return files
         (oldest,) = files.agg(F.unix_micros(F.min("modified_utc"))).first()
-        since = self.archived(load).where(F.col("modified_utc") >= F.timestamp_micros(F.lit(oldest)))
+        since = self.archived(load, beside=files).where(F.col("modified_utc") >= F.timestamp_micros(F.lit(oldest)))
         return files.join(since, "file_id", "anti")
 
     def archive(self, load: str, files: DataFrame, rows: DataFrame) -> None:
@@ -138,10 +149,14 @@ class Warehouse:
         entries = stack(files.select("file_id", *about_file), rows).groupBy("file_id")
         figures = F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.collect_set("day").alias("days")
         entries = entries.agg(*(F.max(name).alias(name) for name in about_file), *figures)
-        entries.write.mode("append").parquet(self.archive_folder(load))
+        entries.select("*", _shelf(load)).write.mode("append").partitionBy("shelf").parquet(self.archive_folder(load))
 
     def archive_folder(self, load: str) -> str:
         return f"{self.out_dir}/archived_files/{load}"
 
     def _has_archived(self, load: str) -> bool:
         return folders.exists(self.spark, self.archive_folder(load))
+
+
+def _shelf(load: str) -> Column:
+    return (F.zeroifnull(SHELVES[load]("file_name")) if load in SHELVES else F.lit(0)).alias("shelf")
