@@ -32,6 +32,13 @@ GRAMS_PER_STEP = 1024
 CELLS_PER_SLICE = 2**17
 MIN_TABLE_BITS = 21
 
+# A counter has 16 bits. They hold a small count exactly, and one up to 2 ** 47 to within 0.04%.
+EXACT_COUNTS = 2**15
+CODES_PER_DOUBLING = 1024
+COUNT_OF_CODE = np.append(
+    np.arange(EXACT_COUNTS), EXACT_COUNTS * np.exp2(np.arange(2**16 - EXACT_COUNTS) / CODES_PER_DOUBLING)
+).astype(np.float32)
+
 COUNT_PRIOR = np.float32(0.2)
 CONFIDENCE_LEVELS = 5
 N_GATES = 8 * (ORDERS + 1) * CONFIDENCE_LEVELS**2
@@ -61,7 +68,7 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The counters are broadcast; an order has up to ``2 ** table_bits`` pairs of them."""
+    """The counters are broadcast as ``count_codes``; an order has up to ``2 ** table_bits`` pairs of them."""
 
     counters: Broadcast
     table_bits: int
@@ -89,7 +96,7 @@ class ContextMixingModel:
 
 
 def fit_context_mixing(
-    docs: DataFrame, *, table_bits: int | None = None, max_table_bytes: int = 128 * 2**20
+    docs: DataFrame, *, table_bits: int | None = None, max_table_bytes: int = 64 * 2**20
 ) -> ContextMixingModel:
     """Learn from every byte of every row; a null text is an empty one. Without rows, each byte costs 8 bits.
 
@@ -112,9 +119,9 @@ def fit_context_mixing(
     tallies = shares.applyInArrow(lambda rows: _tally_bits(table_bits, rows), "slice INT, cells BINARY, counts BINARY")
     slices = tallies.groupBy("slice").applyInArrow(_sum_slice, "slice INT, counts BINARY")
     n_cells = 2 * _table_offsets(table_bits)[-1]
-    cells = np.zeros((-(-n_cells // CELLS_PER_SLICE), CELLS_PER_SLICE), np.float32)
+    cells = np.zeros((-(-n_cells // CELLS_PER_SLICE), CELLS_PER_SLICE), np.uint16)
     for number, counts in materialize(slices).toLocalIterator():
-        cells[number] = np.frombuffer(counts, np.float32)
+        cells[number] = np.frombuffer(counts, np.uint16)
     counters = docs.sparkSession.sparkContext.broadcast(cells.reshape(-1, 2))
 
     learned = shares.applyInArrow(
@@ -130,6 +137,12 @@ def fit_context_mixing(
     return ContextMixingModel(counters, table_bits, Mixer(weights.reshape(start.weights.shape), corrections))
 
 
+def count_codes(counts: np.ndarray) -> np.ndarray:
+    """The place of each count's nearest value in ``COUNT_OF_CODE``."""
+    steps = np.rint(CODES_PER_DOUBLING * np.log2(np.maximum(counts / EXACT_COUNTS, 1)))
+    return np.minimum(np.minimum(counts, EXACT_COUNTS) + steps, len(COUNT_OF_CODE) - 1).astype(np.uint16)
+
+
 class _Step:
     """The predictions for the bits of some grams, as arrays of [bit, gram] with the order in front where there is one.
 
@@ -139,7 +152,7 @@ class _Step:
     def __init__(self, mixer: Mixer, counters: np.ndarray, table_bits: int, grams: np.ndarray, seen: int):
         prefixes, bits = _bit_paths(grams)
         self.bits = bits.astype(np.float32)
-        pairs = counters.take(_slots(grams, table_bits), axis=0)
+        pairs = COUNT_OF_CODE.take(counters.take(_slots(grams, table_bits), axis=0))
         zeros = pairs[..., 0] + (COUNT_PRIOR - seen * (1 - self.bits))
         ones = pairs[..., 1] + (COUNT_PRIOR - seen * self.bits)
         self.inputs = np.log(ones / zeros)
@@ -190,7 +203,7 @@ def _table_offsets(table_bits: int) -> np.ndarray:
 def _table_bits_for(n_grams: int, max_bytes: int) -> int:
     wanted = max(MIN_TABLE_BITS, (8 * n_grams - 1).bit_length())
     for table_bits in range(wanted, 3, -1):
-        if 2 * _table_offsets(table_bits)[-1] * np.dtype(np.float32).itemsize <= max_bytes:
+        if 2 * _table_offsets(table_bits)[-1] * np.dtype(np.uint16).itemsize <= max_bytes:
             return table_bits
     raise ValueError(f"{max_bytes} bytes cannot hold the counters")
 
@@ -237,7 +250,7 @@ def _sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         np.add.at(total, unpack(batch["cells"], np.int32)[0], unpack(batch["counts"], np.int64)[0])
     yield pa.record_batch(
-        [pa.repeat(key[0], 1), pack(total.astype(np.float32), np.array([0, len(total)]))], ["slice", "counts"]
+        [pa.repeat(key[0], 1), pack(count_codes(total), np.array([0, len(total)]))], ["slice", "counts"]
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from suntally.llm import queries, statements
-from suntally.llm.context_mixing import MAP_BUCKETS, Mixer, fit_context_mixing
+from suntally.llm.context_mixing import COUNT_OF_CODE, MAP_BUCKETS, Mixer, count_codes, fit_context_mixing
 from suntally.llm.word_baseline import unigram_scores
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpora import assert_other_columns_kept, documents, from_sql, prose, words_of
@@ -93,11 +93,18 @@ def test_the_counters_grow_with_the_distinct_grams_up_to_their_bound(spark):
     # Made-up noise, in which nearly every gram is new.
     docs = documents(spark, [(number, dice.randbytes(5000).hex()) for number in range(30)])
     grown, bounded = fit_context_mixing(docs), fit_context_mixing(docs, max_table_bytes=2**24)
-    assert (grown.table_bits, bounded.table_bits) == (22, 19)
+    assert (grown.table_bits, bounded.table_bits) == (22, 20)
     assert bounded.counters.value.nbytes <= 2**24 < grown.counters.value.nbytes
     assert grown.counters.value.sum(dtype=float) == bounded.counters.value.sum(dtype=float) == 5 * 8 * 30 * 10_001
 
 
+def test_small_counts_are_held_exactly_and_large_ones_closely():
+    small, large = np.arange(2**15 + 1), np.geomspace(2**15, 1.4e14, 100_000).astype(np.int64)
+    assert np.array_equal(COUNT_OF_CODE[count_codes(small)], small)
+    assert np.abs(COUNT_OF_CODE[count_codes(large)] / large - 1).max() < 4e-4
+    assert COUNT_OF_CODE[count_codes(np.array([2**62]))] == COUNT_OF_CODE.max()
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     untrained = fit_context_mixing(nothing, table_bits=16)
