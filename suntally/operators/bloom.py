@@ -12,7 +12,7 @@ BITS_PER_KEY = 4
 
 
 def mark_possible_partners(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], name: str, address_bits: int = ADDRESS_BITS
+    rows: DataFrame, others: DataFrame, key: Sequence[Column | str], name: str, address_bits: int = ADDRESS_BITS
 ) -> DataFrame:
     """Add a flag that is true for every row whose key is among those of ``others``, and false for nearly all the rest.
 

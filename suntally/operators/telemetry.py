@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from suntally.functions import clock
 from suntally.functions.numbers import nearest_whole
+from suntally.operators.bloom import mark_possible_partners
 from suntally.operators.joins import stack
 from suntally.session import is_small
 
@@ -47,9 +48,15 @@ def latest_polls(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def overlay_telemetry(given: DataFrame, landed: DataFrame) -> DataFrame:
-    """The given samples, and with their ``file_id`` the landed ones of a device and time that is not given."""
+    """The given samples, and with their ``file_id`` the landed ones of a device and time that is not given.
+
+    Only given samples that pass a Bloom filter of the landed device-days are joined, so the rest are never shuffled.
+    """
     first, last = (landed.agg(bound("time_metric")).scalar() for bound in (F.min, F.max))
-    added = landed.join(given.where(F.col("time_metric").between(first, last)), [*DEVICE, "time_metric"], "anti")
+    in_span = given.where(F.col("time_metric").between(first, last))
+    device_day = [*DEVICE, clock.utc_date("time_metric")]
+    rivals = mark_possible_partners(in_span, landed, device_day, "may_be_landed").where("may_be_landed")
+    added = landed.join(rivals, [*DEVICE, "time_metric"], "anti")
     return stack(given, added).select(*given.columns, "file_id")
 
 

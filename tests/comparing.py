@@ -78,3 +78,16 @@ def _sorted(table: pa.Table) -> pa.Table:
         if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
     ]
     return table.sort_by([(name, "ascending") for name in exact])
+
+
+def rows_shuffled(rows) -> int:
+    """Run a plan that is not adaptive, and count the rows that its exchanges write."""
+
+    def below(node) -> int:
+        counter, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = counter.get().value() if counter.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())

@@ -7,7 +7,7 @@ from suntally.operators.bloom import mark_possible_partners
 from suntally.plans import loads
 from suntally.plans.run import Run
 from tests.builders import REAL
-from tests.comparing import assert_same_rows, data_files, values
+from tests.comparing import assert_same_rows, data_files, rows_shuffled, values
 
 
 @pytest.fixture(scope="module")
@@ -18,17 +18,6 @@ def session(spark):
     return static
 
 
-def rows_shuffled(rows) -> int:
-    def below(node) -> int:
-        counter, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = counter.get().value() if counter.isDefined() else 0
-        return own + sum(below(children.apply(number)) for number in range(children.size()))
-
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
-    return below(execution.executedPlan())
-
-
 def test_the_filter_misses_no_key_and_lets_few_others_through_until_it_is_full(spark):
     rows, keys = spark.range(200_000), spark.range(0, 200_000, 32)
 
