@@ -180,7 +180,7 @@ def _find_keys(rules: _Rules, shard: pa.Table) -> Occurrences:
     owners = np.searchsorted(words.offsets, probes, "right") - 1
     inside = probes + rules.probe_words <= words.offsets[owners + 1]
     probes, owners = probes[inside], owners[inside]
-    hashes = _phrase_hashes(words, probes, probes + rules.probe_words)
+    hashes = words.ngrams_at(probes, rules.probe_words)
     weights = np.zeros(len(probes), np.uint64)
     weights[np.unique(hashes + mix(owners), return_index=True)[1]] = 1
 
@@ -236,7 +236,7 @@ def _find_windows(rules: _Rules, excerpts: pa.Table) -> Occurrences:
     texts = Texts.of(excerpts["text"])
     words = Words.of(texts)
     windows = _windows(rules, words)
-    hashes = words.ngrams(rules.min_words)[windows]
+    hashes = words.ngrams_at(windows, rules.min_words)
     steps = np.flatnonzero(np.diff(windows) == 1)
     keys = np.concatenate([hashes, mix(hashes[steps] * GOLDEN + hashes[steps + 1])])
     return Occurrences(keys, 1, (excerpts, texts, words, windows, hashes, steps))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +88,23 @@ class Words:
 
     def ngrams(self, width: int) -> np.ndarray:
         """For every word, a hash of the ``width`` words that begin there, or of as many as its text has left."""
-        left = np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.hashes))
-        combined = self.hashes.copy()
-        for ahead in range(1, width):
-            combined *= GOLDEN
-            combined[:-ahead] += self.hashes[ahead:] * (left[:-ahead] > ahead)
-        return mix(combined)
+        sums, powers = self._running_sums
+        ahead = np.empty_like(powers)
+        ahead[: len(sums[width:])] = sums[width:]
+        n_short = np.minimum(self.counts, width - 1)
+        ahead[ranges(self.offsets[1:] - n_short, n_short)] = np.repeat(sums[self.offsets[1:]], n_short)
+        return mix((ahead - sums[:-1]) * powers * _golden_power(width - 1))
+
+    def ngrams_at(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """``ngrams(width)[firsts]`` for words that have ``width`` words left in their text."""
+        sums, powers = self._running_sums
+        return mix((sums[firsts + width] - sums[firsts]) * powers[firsts] * _golden_power(width - 1))
+
+    @cached_property
+    def _running_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """A polynomial hash of any range is a difference of two sums times a power, whatever its width."""
+        powers, inverses = (np.cumprod(np.full(len(self.hashes), _golden_power(sign))) for sign in (1, -1))
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * inverses)]), powers
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every shingle. A text of fewer words is one shingle, and one without has none."""
@@ -119,16 +131,26 @@ def sliding(data: np.ndarray, dtype: str) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each non-empty span: the sum of its 8-byte lanes, each scrambled with its distance from the end."""
     lanes, hashes = sliding(data, "<u8"), np.empty(len(starts), np.uint64)
-    counts = (ends - starts + 7) >> 3
-    for part in bounded_slices(counts, 2**15):
-        firsts = offsets_of(counts[part])
-        positions = np.repeat(starts[part] - 8 * firsts[:-1], counts[part]) + np.arange(0, 8 * firsts[-1], 8)
-        left = np.repeat(ends[part], counts[part]) - positions
-        scrambled = mix((lanes[positions] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
-        hashes[part] = np.diff(np.cumsum(scrambled)[firsts[1:] - 1], prepend=np.uint64(0))
+    for part in bounded_slices(ends - starts, 2**17):
+        begins, lengths = starts[part], ends[part] - starts[part]
+        hashes[part] = _scrambled(lanes[begins], lengths)
+        # Most words fit in one lane, so only the others pay for a ragged array.
+        long = np.flatnonzero(lengths > 8)
+        counts = (lengths[long] - 1) >> 3
+        depths = 8 * ranges(1, counts)
+        rest = _scrambled(lanes[np.repeat(begins[long], counts) + depths], np.repeat(lengths[long], counts) - depths)
+        hashes[part][long] += np.diff(np.cumsum(rest)[np.cumsum(counts) - 1], prepend=np.uint64(0))
     return hashes
 
 
+def _scrambled(lanes: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+    return mix((lanes & _LOW_BYTES.take(n_left, mode="clip")) + n_left.astype(np.uint64) * GOLDEN)
+
+
+def _golden_power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(GOLDEN), exponent, 2**64))
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A ragged array of numbers as a binary column, which Spark moves without looking inside."""
     return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow()

@@ -6,11 +6,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from suntally.llm.arrays import landmarks, owners_of
+from suntally.llm.arrays import GOLDEN, landmarks, mix, owners_of
 from suntally.llm.components import connected_components, lowest_connected
 from suntally.llm.corpus_totals import Occurrences, map_with_totals
 from suntally.llm.frames import STEP_SETTINGS, keyed_texts, materialize
-from suntally.llm.texts import Texts, Words
+from suntally.llm.texts import Texts, Words, span_hashes
 from tests.comparing import values
 from tests.llm.corpora import documents, lowest_reachable, prose, shingle_set, words_of
 
@@ -24,6 +24,26 @@ def test_shingle_hashes_are_equal_exactly_where_the_shingles_are(texts, width):
     assert [[len(a & b) for b in hashed] for a in hashed] == [[len(a & b) for b in plain] for a in plain]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("abc"), max_size=50), min_size=1, max_size=4), st.integers(1, 40))
+def test_ngram_hashes_are_the_polynomials_of_their_words_at_any_width(texts, width):
+    words = Words.of(Texts.of(pa.array([" ".join(text) for text in texts])))
+    left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.hashes))
+    grams = (words.hashes[at : at + min(width, n_left)].tolist() for at, n_left in enumerate(left))
+    sums = [sum(word * int(GOLDEN) ** (width - 1 - at) for at, word in enumerate(gram)) % 2**64 for gram in grams]
+    expected, whole = mix(np.array(sums, np.uint64)), np.flatnonzero(left >= width)
+    assert words.ngrams(width).tolist() == expected.tolist()
+    assert words.ngrams_at(whole, width).tolist() == expected[whole].tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("a\x00", min_size=1, max_size=30), max_size=12))
+def test_span_hashes_depend_on_the_bytes_of_the_span_alone(spans):
+    texts = Texts.of(pa.array(spans + spans[::-1], pa.string()))
+    hashes = span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]).tolist()
+    assert len(set(zip(spans + spans[::-1], hashes))) == len(set(spans)) == len(set(hashes))
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 20), max_size=80), st.integers(1, 12))
 def test_landmarks_follow_their_definition_and_leave_no_long_gap(hashes, gap):
