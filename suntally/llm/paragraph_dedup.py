@@ -113,7 +113,7 @@ def remove_repeated_paragraphs(
     if not shingle_words < min_words <= passage_words:
         raise ValueError("Expected shingle_words < min_words <= passage_words")
     rules = _Rules(shingle_words, min_words, passage_words, wrap_bytes, Banding.tuned(threshold, recall, max_hashes))
-    classed = materialize(similarity_classes(_paragraphs(docs, rules), exact_share(threshold)))
+    classed = _classes(_paragraphs(docs, rules), threshold)
 
     key = F.struct(*DOC_KEY)
     holders = classed.select("class_id", key.alias("key")).distinct()
@@ -136,9 +136,20 @@ def _paragraphs(docs: DataFrame, rules: _Rules) -> DataFrame:
     found = materialize(found)
     excerpts = found.where(F.isnotnull("text")).select(*DOC_KEY, "start", "first_word", "doc_words", "text")
     find, finish = partial(_find_windows, rules), partial(_stretches, rules)
-    stretches = materialize(map_with_totals(excerpts, find, finish, PARAGRAPH_SCHEMA, total_type=np.uint32))
+    schema = f"{PARAGRAPH_SCHEMA}, first_window BIGINT"
+    stretches = materialize(map_with_totals(excerpts, find, finish, schema, total_type=np.uint32))
     banded = found.where(F.isnotnull("signatures")).drop("text").withColumn("is_banded", F.lit(True))
-    return banded.unionByName(stretches.withColumn("is_banded", F.lit(False)))
+    return banded.unionByName(stretches.withColumn("is_banded", F.lit(False)), allowMissingColumns=True)
+
+
+def _classes(paragraphs: DataFrame, threshold: float) -> DataFrame:
+    """Each paragraph with its ``class_id``. Short stretches are the majority, and need no join to find their equals.
+
+    Their class is the hash of their first window, made negative because the join's classes never are.
+    """
+    joined = materialize(similarity_classes(paragraphs.drop("first_window"), exact_share(threshold)))
+    short = paragraphs.where(F.isnotnull("first_window"))
+    return joined.union(short.withColumn("class_id", F.col("first_window").bitwiseOR(-(2**63))).select(joined.columns))
 
 
 def _cuts(repeated: DataFrame) -> DataFrame:
@@ -246,7 +257,7 @@ def _stretches(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
     """The runs of repeated windows that only ever occur together, and so have the same ends wherever they stand.
 
     A run under ``passage_words`` is mostly its overlap with its neighbours. Likeness would chain it to them and on into
-    text that no earlier document has, so its one token is its first window, which links it to its equals alone.
+    text that no earlier document has, so it is not signed. Its ``first_window`` links it to its equals alone.
     """
     excerpts, texts, words, windows, hashes, steps = context
     counts, step_counts = np.split(totals, [len(windows)])
@@ -260,13 +271,12 @@ def _stretches(rules: _Rules, context: tuple, totals: np.ndarray) -> pa.Table:
 
     repeated, is_long = counts[firsts] > 1, lengths + rules.min_words > rules.passage_words
     long, short = stretches[repeated & is_long], stretches[repeated & ~is_long]
-    names = list_array(hashes[firsts[repeated & ~is_long]], np.arange(len(short)), len(short))
     locate = partial(_locate, excerpts, texts, words, is_line=False)
     parts = [
         pa.table(locate(long) | _sign(rules, words.ngrams(rules.shingle_words), long)),
-        pa.table(locate(short) | {"tokens": names, "signatures": names}),
+        pa.table(locate(short) | {"first_window": hashes[firsts[repeated & ~is_long]].view(np.int64)}),
     ]
-    return pa.concat_tables(parts)
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _windows(rules: _Rules, words: Words) -> np.ndarray:
