@@ -13,7 +13,7 @@ may have ``n_shared``, an upper bound on how many of a set's tokens any other se
    a few times, and what those blocks connect to a large component leaves it as a connected cell of its own.
 5. Cells that share a signature are compared, and so is a loose cell with itself. Large cells are cut into blocks in
    order of set size for this, a set goes only to the blocks whose sizes it could match, and a task returns only a
-   spanning forest.
+   spanning forest. Most cells hold only a few sets, so many of those are pooled into one block.
 
 So every pair with a common signature is verified, ruled out by its sizes, or already known to be connected.
 """
@@ -35,6 +35,9 @@ from suntally.session import broadcast_if_small
 BLOCK_WEIGHT = 250_000
 SET_OVERHEAD = 128
 CROWD_DEALS = 3
+# A pool weighs an eighth of a block on average, and takes only grids of up to a quarter of that.
+POOLS_PER_BLOCK = 8
+LEAST_GRIDS_PER_POOL = 4
 SET_COLUMNS = ("tokens", "signatures", "n_shared")
 
 
@@ -177,7 +180,8 @@ def _seats(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFr
     """Where each set sits in the grid of a ``host`` cell: its ``host_block`` and its range of ``guest_blocks``.
 
     The sets of a host are laid out by size, each size on a stretch as long as its weight, and cut into blocks. A guest
-    visits the blocks of the sizes that it would match if they held all of its shared tokens.
+    visits the blocks of the sizes that it would match if they held all of its shared tokens. A negative ``host`` is a
+    pool of light grids.
     """
 
     def block_at(position: Column) -> Column:
@@ -187,15 +191,17 @@ def _seats(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFr
     hosts = members.select("set_id", F.col("cell").alias("host"), F.col("size").alias("host_size"))
     stretches = hosts.groupBy("host", "host_size").agg(_weight("host_size")).join(visits, "host", "semi")
     end = F.sum("weight").over(Window.partitionBy("host").orderBy("host_size"))
-    stretches = materialize(stretches.withColumns({"start": end - F.col("weight"), "end": end}).drop("weight"))
+    layout = {"start": end - F.col("weight"), "end": end, "whole": F.sum("weight").over(Window.partitionBy("host"))}
+    stretches = materialize(stretches.withColumns(layout).drop("weight"))
 
     kind, block = ["cell", "size", "n_shared"], ["host", "host_block"]
     may_match = _similar(F.least("n_shared", "host_size"), F.col("size"), F.col("host_size"), threshold)
     reachable = members.groupBy(*kind).agg(_weight()).join(visits, "cell").join(stretches, "host").where(may_match)
     blocks = F.sequence(block_at(F.min("start")), block_at(F.max("end") - 1)).alias("host_block")
-    calls = reachable.groupBy("host", *kind, "weight").agg(blocks)
+    calls = reachable.groupBy("host", "whole", *kind, "weight").agg(blocks)
     calls = materialize(calls.withColumn("host_block", F.explode("host_block")))
-    grids = materialize(calls.groupBy(*block).agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
+    n_blocks, weight = F.ceil(F.sum("weight") / block_weight), F.sum("weight") + F.max("whole")
+    grids = materialize(calls.groupBy(*block).agg(n_blocks.alias("n_blocks"), weight.alias("weight")))
 
     draw = F.xxhash64("set_id", "host")
     own_block = block_at(F.col("start") + F.pmod(draw, F.col("end") - F.col("start")))
@@ -205,7 +211,19 @@ def _seats(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFr
         guests.select("set_id", *block, F.lit(False).alias("is_host"))
     )
     every, own = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(F.pmod(draw, F.col("n_blocks")))
-    return seats.join(grids, block).withColumn("guest_blocks", F.when(F.col("is_host"), every).otherwise(own))
+    place = {"host": _host_or_pool(grids, block_weight), "guest_blocks": F.when(F.col("is_host"), every).otherwise(own)}
+    return seats.join(grids, block).withColumns(place).drop("weight")
+
+
+def _host_or_pool(grids: DataFrame, block_weight: int) -> Column:
+    """Handing a block to Python costs as much as comparing a hundred sets, so light grids share one.
+
+    Sets of different grids then meet too, which changes no result, since every link is verified.
+    """
+    pool_weight = block_weight / POOLS_PER_BLOCK
+    is_light = F.col("weight") * LEAST_GRIDS_PER_POOL <= pool_weight
+    (n_pools,) = grids.where(is_light).agg(F.ceil(F.sum("weight") / pool_weight)).first()
+    return F.when(is_light, -1 - F.pmod(F.xxhash64("host"), F.lit(n_pools or 1))).otherwise(F.col("host"))
 
 
 def _compare_cells(

@@ -140,6 +140,22 @@ def test_edited_copies_that_match_only_their_original_do_not_meet_each_other(spa
     assert compared.value < len(texts)
 
 
+def test_many_small_groups_share_a_few_blocks_and_keep_their_links(spark, monkeypatch):
+    n_blocks, links = spark.sparkContext.accumulator(0), set_join._links
+
+    def counted_links(block, threshold):
+        n_blocks.add(1)
+        return links(block, threshold)
+
+    monkeypatch.setattr(set_join, "_links", counted_links)
+    dice = random.Random(8)
+    originals = [prose(dice, 40) for _ in range(200)]
+    texts = [f"{edited(dice, text, n_edits)} end{n_edits}" for text in originals for n_edits in range(3)]
+    found = jaccard_links(documents(spark, enumerate(texts)), shingle_words=3)
+    assert values(found, "first_id", "second_id") == brute_force_links(texts) != []
+    assert n_blocks.value < len(originals) / 5
+
+
 def test_no_link_between_different_sets_is_lost(spark, texts):
     sets = [shingle_set(text, 3) for text in texts]
     first = [sets.index(each) for each in sets]
