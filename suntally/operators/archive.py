@@ -1,10 +1,11 @@
 """The suppliers' archive of forecast files, as text in ``vintages`` or already loaded as a packed row per file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.functions import clock
-from suntally.operators.joins import SITE_HOUR
+from suntally.operators.joins import SITE_HOUR, SITE_MONTH, stack
+from suntally.session import spread
 from suntally.sources.vendor_hourly import ingest_vendor_hourly
 
 LOGBOOK = ["vintage_id", "site_id", "supplier", "file_name", "from_date", "issued_utc"]
@@ -49,7 +50,9 @@ def archived_values(vintages: DataFrame, loaded: DataFrame | None, wanted: DataF
     ids = wanted.select("vintage_id")
 
     def parsed(chosen: DataFrame) -> DataFrame:
-        files = vintages.where(within).join(chosen.hint("shuffle_hash"), "vintage_id", "semi")
+        # The join's own partitions would be merged by their size as compressed text, before the files fan out.
+        files, chosen = (spread(side, "vintage_id") for side in (vintages.where(within), chosen))
+        files = files.join(chosen.hint("shuffle_hash"), "vintage_id", "semi")
         return ingest_vendor_hourly(files).rows.select("vintage_id", "ts_utc", "value_kwh")
 
     if loaded is None:
@@ -61,18 +64,14 @@ def archived_values(vintages: DataFrame, loaded: DataFrame | None, wanted: DataF
 
 def accuracy_by_lead(entries: DataFrame, values: DataFrame, metered: DataFrame) -> DataFrame:
     """Errors per plant, supplier and whole hours from the issue to the stamp. A file logged twice counts once."""
-    ahead = values.dropna().join(entries, "vintage_id").where(F.col("ts_utc") >= F.col("issued_utc"))
-    forecasts = (
-        ahead.withColumn("month_start", clock.month_of(clock.local_date("ts_utc")))
-        .repartition(*SITE_HOUR)
-        .groupBy(*SITE_HOUR, "supplier", "issued_utc")
-        .agg(F.max_by("value_kwh", "vintage_id").alias("forecast_kwh"))
-    )
+    # Spark takes the values to be as small as the compressed files they come from, and would broadcast them.
+    ahead = values.dropna().join(entries.hint("merge"), "vintage_id").where(F.col("ts_utc") >= F.col("issued_utc"))
+    forecasts = ahead.withColumn("month_start", clock.month_of(clock.local_date("ts_utc")))
     lead = F.unix_micros("ts_utc") - F.unix_micros("issued_utc")
     lead_hours = F.call_function("div", lead, F.lit(clock.HOUR * 1_000_000)).cast("int")
     error = F.col("yield_kwh") - F.col("forecast_kwh")
     return (
-        forecasts.join(metered, SITE_HOUR)
+        _pair_with_yield(forecasts, metered)
         .groupBy("site_id", "supplier", lead_hours.alias("lead_hours"))
         .agg(
             F.count("*").alias("n_pairs"),
@@ -84,3 +83,20 @@ def accuracy_by_lead(entries: DataFrame, values: DataFrame, metered: DataFrame)
             F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"),
         )
     )
+
+
+def _pair_with_yield(forecasts: DataFrame, metered: DataFrame) -> DataFrame:
+    """Per hour and issue, ``forecast_kwh`` of the highest ``vintage_id`` beside the hour's ``yield_kwh``.
+
+    Both sides are sorted together by plant and month. Unlike a join on the hour, that leaves a plant's pairs side by
+    side, so they are totalled before the next shuffle.
+    """
+    issue = ["supplier", "issued_utc"]
+    forecasts = forecasts.select(*SITE_HOUR, *issue, "vintage_id", F.col("value_kwh").alias("forecast_kwh"))
+    rows = spread(stack(forecasts, metered.select(*SITE_HOUR, "yield_kwh")).dropna(subset=SITE_HOUR), *SITE_MONTH)
+    by_issue = Window.partitionBy(*SITE_HOUR).orderBy(*issue, "vintage_id")
+    whole_hour = by_issue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_supplier, same_time = (F.lead(name).over(by_issue).eqNullSafe(F.col(name)) for name in issue)
+    marks = {"yields": F.collect_list("yield_kwh").over(whole_hour), "is_logged_again": same_supplier & same_time}
+    counting = rows.withColumns(marks).where(F.isnotnull("forecast_kwh") & ~F.col("is_logged_again"))
+    return counting.select(*SITE_HOUR, *issue, "forecast_kwh", F.explode("yields").alias("yield_kwh"))
