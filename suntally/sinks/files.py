@@ -6,12 +6,18 @@ dates rather than by plant names, which not every file system can hold.
 Such an export always goes to a new folder, so it holds nothing from an earlier run and destroys nothing that was sent.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import os
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suntally.session import spread
+from suntally.sinks import folders
 
 CSV_OPTIONS = {
     "header": True,
@@ -21,6 +27,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# As Spark's writer has them: the marker of a finished export, and a null key in a folder's name.
+COMPLETE = "_SUCCESS"
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: Sequence[str]) -> None:
@@ -40,7 +49,49 @@ def read_csv_like(written: DataFrame, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: str, text: str) -> None:
     lines = _in_file_order(rows, file_per, [order_by]).select(*file_per, text)
-    lines.write.partitionBy(*file_per).text(folder, lineSep="\r\n")
+    if folders.mounted_path(rows.sparkSession, folder):
+        _write_mounted(lines, folder, file_per, F.col(text), "txt", line_end="\r\n")
+    else:
+        lines.write.partitionBy(*file_per).text(folder, lineSep="\r\n")
+
+
+def _write_mounted(
+    rows: DataFrame, folder: str, file_per: Sequence[str], line: Column, suffix: str, line_end: str, opening: str = ""
+) -> None:
+    """Have the tasks write rows that are in file order to a local or mounted disk.
+
+    There, Spark's writer starts several processes for each file and then has the driver move the files one by one,
+    which takes far longer than writing a short file. Here a file gets its name once it is whole, and always the same
+    name, so a repeated task leaves neither half a file nor a second one.
+    """
+    root = folders.mounted_path(rows.sparkSession, folder)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["folder"])
+            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(lines, b"")))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hidden = f".{uuid.uuid4().hex}"
+        for name, texts in groupby(pieces(batches), key=lambda piece: piece[0]):
+            os.makedirs(f"{root}/{name}", exist_ok=True)
+            with open(f"{root}/{name}/{hidden}", "xb") as file:
+                file.write(opening.encode())
+                file.writelines(text for _, text in texts)
+            os.replace(file.name, f"{root}/{name}/part-00000.{suffix}")
+        return iter(())
+
+    os.makedirs(root)
+    ended = F.concat_ws("", line, F.lit(line_end)).cast("binary")
+    rows.select(_key_folder(file_per).alias("folder"), ended.alias("line")).mapInArrow(write, "folder STRING").collect()
+    folders.touch(rows.sparkSession, f"{folder}/{COMPLETE}")
+
+
+def _key_folder(keys: Sequence[str]) -> Column:
+    """The ``key=value`` folders for ids and dates, which need no escaping."""
+    values = (F.coalesce(F.col(key).cast("string"), F.lit(NULL_KEY)) for key in keys)
+    return F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in zip(keys, values)))
 
 
 def _in_file_order(rows: DataFrame, file_per: Sequence[str], order_by: Sequence[str]) -> DataFrame:

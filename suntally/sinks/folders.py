@@ -28,6 +28,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in a store that only Hadoop reaches."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
