@@ -101,9 +101,9 @@ def upsert_forecast(given: DataFrame, hours: DataFrame, data_type: str, updated_
     An updated row keeps its ``units``.
     """
     old = F.struct("units", _row_version(given).alias("version")).alias("old")
-    matched = hours.select("site_id", "ts_utc", "forecast_kwh").join(
-        given.where(F.col("data_type") == data_type).select("site_id", "ts_utc", old), ["site_id", "ts_utc"], "left"
-    )
+    # Hourly rows compress so well that Spark would take millions of them to be small enough to broadcast.
+    current = given.where(F.col("data_type") == data_type).select("site_id", "ts_utc", old).hint("merge")
+    matched = hours.select("site_id", "ts_utc", "forecast_kwh").join(current, ["site_id", "ts_utc"], "left")
     return matched.withColumn("local_date", clock.local_date("ts_utc")).select(
         "site_id",
         F.lit(data_type).alias("data_type"),

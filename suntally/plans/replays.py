@@ -18,7 +18,7 @@ from suntally.operators.sites import enrich_sites
 from suntally.plans.loads import DEFAULT_UPDATE_TIME, apply_correction_requests, apply_forecast
 from suntally.plans.run import Run
 from suntally.scope import period
-from suntally.session import checkpoint
+from suntally.session import checkpoint, small_tasks
 from suntally.sinks.files import write_csv
 from suntally.sinks.schedule import write_schedules
 
@@ -85,7 +85,11 @@ def produce_forecast(
     The result is stored as the proposed forecast, and ``change_kwh`` is its distance from the real one, which stays as
     it is. Where corrections overlap, the one recorded last counts.
     """
-    run = Run(spark, data_dir, out_dir, (first_date, last_date), sites)
+    with small_tasks(spark):
+        return _propose_forecast(Run(spark, data_dir, out_dir, (first_date, last_date), sites), updated_utc)
+
+
+def _propose_forecast(run: Run, updated_utc: datetime) -> DataFrame:
     run.concurrently(lambda: _rebuild_raw_forecast(run, updated_utc), lambda: apply_correction_requests(run))
     windows = run.store("corrections").read().where(run.scope.instants("from_utc") & run.scope.plants())
     hours = align(run.forecast("real", "raw"), corrections_in_force(windows)).dropna(subset=["raw_kwh"])

@@ -16,9 +16,11 @@ from suntally.sinks import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 BUCKETS_SETTING = "spark.suntally.buckets"
 SHUFFLE_PARTITIONS_PER_BUCKET = 64
 BROADCAST_LIMIT_BYTES = 8 * 2**20
+SMALL_TASK_BYTES = 16 * 2**20
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -88,6 +90,21 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, adaptive execution aims at ``SMALL_TASK_BYTES`` a task, or at the session's size if smaller.
+
+    It goes by compressed bytes, and hourly rows take many times as much in the memory of a task that sorts them.
+    """
+    before = spark.conf.get(TASK_SIZE_SETTING)
+    usual_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(TASK_SIZE_SETTING, min(SMALL_TASK_BYTES, usual_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(TASK_SIZE_SETTING, before)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """The configured number of buckets for new tables, or else one that grows with the shuffle partitions."""
     return int(spark.conf.get(BUCKETS_SETTING, None) or -(-_shuffle_partitions(spark) // SHUFFLE_PARTITIONS_PER_BUCKET))
