@@ -91,3 +91,18 @@ def rows_shuffled(rows) -> int:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return below(execution.executedPlan())
+
+
+def plans_run_by(spark, job) -> list[str]:
+    """The operator trees of all queries that a call runs, as they were in the end."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    job()
+    found = (store.execution(number) for number in range(before + 1, last_id() + 1))
+    described = (each.get().physicalPlanDescription() for each in found if each.isDefined())
+    return [text.partition("\n\n")[0].partition("== Initial Plan ==")[0] for text in described]
