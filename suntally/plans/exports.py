@@ -61,6 +61,7 @@ def export_curtailment(spark, data_dir, out_dir=None, *, year=None, month=None,
     run = Run(spark, data_dir, out_dir, period(year, month), sites)
     series = densify(run.curtailment("export_curtailment"), run.prices(), "curtailed_kwh")
     rows = enrich_sites(series, run.sites()).select("site_id", "ts_utc", "site", "curtailed_kwh", "month_start")
+    rows = checkpoint(rows)
     write_csv(rows, run.new_export("curtailment"), file_per=["month_start", "site_id"], order_by=["ts_utc"])
     return rows.drop("month_start")
 

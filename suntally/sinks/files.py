@@ -33,7 +33,13 @@ NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: Sequence[str]) -> None:
-    _in_file_order(rows, file_per, order_by).write.partitionBy(*file_per).options(**CSV_OPTIONS).csv(folder)
+    ordered, shown = _in_file_order(rows, file_per, order_by), rows.drop(*file_per).columns
+    if folders.mounted_path(rows.sparkSession, folder):
+        header, line = (F.to_csv(F.struct(*map(part, shown)), CSV_OPTIONS) for part in (F.lit, F.col))
+        (names,) = rows.sparkSession.range(1, numPartitions=1).select(header).first()
+        _write_mounted(ordered, folder, file_per, line, "csv", line_end="\n", opening=f"{names}\n")
+    else:
+        ordered.write.partitionBy(*file_per).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_csv_parts(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

@@ -49,3 +49,13 @@ def test_an_export_that_fails_is_not_marked_complete_and_is_not_written_over(row
     with pytest.raises(FileExistsError):
         files.write_lines(rows, f"{tmp_path}/disk", KEYS, order_by="place", text="text")
     assert not any((tmp_path / "disk").iterdir())
+
+
+def test_a_csv_on_a_mounted_disk_is_a_single_file_with_the_same_bytes(rows, tmp_path):
+    place = F.col("place")
+    typed = {"at": F.timestamp_seconds(place), "kwh, net": (place / 3).cast("decimal(9,3)"), "is_last": place == 0}
+    rows = rows.withColumns(typed | {"share": place / 7e9, "again": F.col("text")})
+    for folder in (f"{tmp_path}/disk", "viewfs://store/out/store"):
+        files.write_csv(rows, folder, KEYS, order_by=["place"])
+    assert content(tmp_path / "disk") == content(tmp_path / "store")
+    assert [file.name for file in tmp_path.glob("disk/*/*/*")] == ["part-00000.csv"] * 6
