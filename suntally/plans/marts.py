@@ -12,7 +12,7 @@ from suntally.operators.telemetry import INVERTER, POWER_METER
 from suntally.plans.coverage import real_spans
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import month_end, period
-from suntally.session import checkpoint
+from suntally.session import checkpoint, small_tasks
 from suntally.sinks.files import write_csv_parts
 
 DAYS_PAST_MONTH_END = 7
@@ -49,7 +49,8 @@ def mart_today(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, si
 
     mart = run.store("mart", opening=lambda: run.with_bucket(metered_mart_rows(Run(spark, data_dir, run.out_dir))))
     rows = operations_mart(trim_to_forecast_start(hours, forecast_spans(coming)), run.sites())
-    mart.refresh(run.with_bucket(rows), MART_KEY, ahead.days() & ahead.plants() & run.in_own_buckets)
+    with small_tasks(spark):
+        mart.refresh(run.with_bucket(rows), MART_KEY, ahead.days() & ahead.plants() & run.in_own_buckets)
     return mart.read().select(*MART_COLUMNS)
 
 
@@ -69,7 +70,8 @@ def live_mart_rows(run: Run, kind: str) -> DataFrame:
 def _refresh(run: Run, rows: DataFrame) -> DataFrame:
     """Only the days and buckets in which a row changes are rewritten. The CSV copy holds the run's own rows."""
     mart, own_rows = run.store("mart"), run.scope.days() & run.scope.plants() & run.in_own_buckets
-    mart.refresh(run.with_bucket(rows), MART_KEY, own_rows)
+    with small_tasks(run.spark):
+        mart.refresh(run.with_bucket(rows), MART_KEY, own_rows)
     stored = mart.read()
     refreshed = stored.where(own_rows).select(*MART_COLUMNS, clock.month_of("local_date").alias("month_start"))
     write_csv_parts(refreshed, run.new_export("mart"), ["month_start"])

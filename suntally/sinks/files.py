@@ -43,8 +43,16 @@ def write_csv(rows: DataFrame, folder: str, file_per: Sequence[str], order_by: S
 
 
 def write_csv_parts(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """A CSV copy of a table. It grows with the fleet, so every task writes its own part."""
-    rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS).csv(folder)
+    """A CSV copy of a stored table. It grows with the fleet, so every task writes its own part.
+
+    A partitioned write would sort all that a task reads, which is many times the size of its Parquet files. So the
+    folders are written in turn, straight from the scan. They should be few and follow from the table's partitions.
+    """
+    names = rows.select(*partition_by).distinct().select(_key_folder(partition_by))
+    for (name,) in names.collect():
+        part = rows.where(_key_folder(partition_by) == name).drop(*partition_by)
+        part.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+    folders.touch(rows.sparkSession, f"{folder}/{COMPLETE}")
 
 
 def read_csv_like(written: DataFrame, folder: str) -> DataFrame:
