@@ -11,7 +11,7 @@ from tests.builders import DAY
 from tests.comparing import plans_run_by, values
 
 
-@pytest.mark.parametrize("job", ["mart_inverter", "mart_metered"])
+@pytest.mark.parametrize("job", ["mart_inverter", "mart_metered", "mart_power_meter"])
 def test_the_mart_is_stored_by_small_tasks_and_copied_without_a_sort(spark, tmp_path, monkeypatch, job):
     forecasts = make.forecast(1, DAY, [5, 6]) + make.forecast(1, date(2024, 4, 1), [7])
     data = make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")], forecasts=forecasts)
