@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suntally.operators.timelines import sweep_ranges
-from suntally.session import spread
+from suntally.session import partitions_for, spread
 
 SITE_MONTH = ["site_id", "month_start"]
 SITE_HOUR = [*SITE_MONTH, "ts_utc"]
@@ -24,8 +24,11 @@ def align(*series: DataFrame) -> DataFrame:
     A series has the ``SITE_HOUR`` columns and at most one value per hour in each of its other columns. The result is
     partitioned by plant and month, which the calendar limits to 745 hours, so no key can be hot. Joins on
     ``SITE_MONTH`` and aggregates whose keys include it run on those partitions as they are.
+
+    A task holds all hours of its partition at once, so larger tables are cut into more partitions.
     """
-    rows = spread(stack(*series), *SITE_MONTH)
+    rows = stack(*series)
+    rows = rows.repartition(partitions_for(rows), *SITE_MONTH)
     return rows.groupBy(*SITE_HOUR).agg(*(F.max(name).alias(name) for name in rows.columns if name not in SITE_HOUR))
 
 

@@ -17,10 +17,13 @@ from suntally.sinks import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+UNSORTED_SHUFFLE_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 BUCKETS_SETTING = "spark.suntally.buckets"
 SHUFFLE_PARTITIONS_PER_BUCKET = 64
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 SMALL_TASK_BYTES = 16 * 2**20
+# Parquet stores an hourly value in a few bytes, so this is about a million of them.
+FILE_BYTES_PER_PARTITION = 4 * 2**20
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -147,6 +150,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """One partition for every ``FILE_BYTES_PER_PARTITION`` of the files behind the rows, or the session's if more.
+
+    Only the session can ask for more than Spark shuffles without a sort. Past that number, each task that feeds the
+    shuffle holds its whole output, which for unpacked hours is many times what it read.
+    """
+    spark = rows.sparkSession
+    by_size = -(-_scanned_bytes(rows) // FILE_BYTES_PER_PARTITION)
+    return max(_shuffle_partitions(spark), min(by_size, int(spark.conf.get(UNSORTED_SHUFFLE_SETTING, "200"))))
+
+
 def sorted_early(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort each partition while its rows are narrow. Hash joins keep the order, so a writer need not sort them again.
 
@@ -185,5 +199,12 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get(PARTITIONS_SETTING))
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files in all scans behind the rows. Spark has it from their listing, so nothing is read."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (source for source in map(sources.apply, range(sources.size())) if source.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

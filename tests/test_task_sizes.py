@@ -1,10 +1,21 @@
 """What a single task or the driver has to hold while hourly tables are written."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from suntally import session
 from suntally.operators.forecasts import upsert_forecast
+from suntally.operators.joins import align
+from suntally.plans import marts
+from suntally.plans.run import Run
 from tests import builders as make
-from tests.builders import DAY, RAW
-from tests.comparing import values
+from tests.builders import DAY, RAW, stamps
+from tests.comparing import assert_same_rows, from_sql, values
+
+
+def file_bytes(folder: Path, *tables: str) -> int:
+    return sum(file.stat().st_size for table in tables for file in (folder / f"{table}.parquet").iterdir())
 
 
 def test_an_upsert_does_not_broadcast_the_given_forecasts(spark, tmp_path):
@@ -22,3 +33,36 @@ def test_small_tasks_never_raise_the_size_and_put_it_back(spark):
         with session.small_tasks(own):
             assert own.conf.get(session.TASK_SIZE_SETTING) == str(inside)
         assert own.conf.get(session.TASK_SIZE_SETTING) == usual
+
+
+def test_a_larger_fleet_is_aligned_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    own, plants = spark.newSession(), range(160)
+    own.conf.set(session.PARTITIONS_SETTING, 1)
+    data = make.write_tables(tmp_path / "data", sites=[make.site(plant, f"Plant {plant}") for plant in plants])
+
+    def deliver(some: range) -> None:
+        make.deliver(data, "forecasts", [hour for plant in some for hour in make.forecast(plant, DAY, [5, 6])])
+        make.deliver(data, "metering_months", [make.metered(plant, stamps(DAY)[1:3], v1=[7, 8]) for plant in some])
+
+    def most_hours_in_a_task() -> int:
+        run = Run(own, data, tmp_path)
+        hours = align(run.metered(), run.forecast("real")).select(F.spark_partition_id().alias("task"))
+        return max(values(hours.groupBy("task").count(), "count"))
+
+    deliver(plants[::8])
+    few = most_hours_in_a_task()
+    one_share = file_bytes(tmp_path / "data", "forecasts", "metering_months")
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", one_share // 2, raising=False)
+    for first in range(1, 8):
+        deliver(plants[first::8])
+    assert most_hours_in_a_task() < 2 * few
+    assert_same_rows(marts.mart_metered(own, data, tmp_path), from_sql("mart_metered", data))
+
+
+def test_partitions_are_added_only_for_files_and_only_while_the_shuffle_needs_no_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 1)
+    own = spark.newSession()
+    forecasts = Run(own, make.write_tables(tmp_path, forecasts=make.forecast(1, DAY, [5]))).forecast("real")
+    for configured, rows, expected in [(3, own.range(10**9), 3), (3, forecasts, 200), (500, forecasts, 500)]:
+        own.conf.set(session.PARTITIONS_SETTING, configured)
+        assert session.partitions_for(rows) == expected
