@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from suntally.functions import clock
 from suntally.operators.forecasts import extend_forecast, forecast_spans
@@ -12,8 +12,9 @@ from suntally.operators.telemetry import INVERTER, POWER_METER
 from suntally.plans.coverage import real_spans
 from suntally.plans.run import DEFAULT_AS_OF, Run
 from suntally.scope import month_end, period
-from suntally.session import checkpoint, small_tasks
+from suntally.session import checkpoint, enough_partitions, small_tasks
 from suntally.sinks.files import write_csv_parts
+from suntally.sinks.tables import StoredTable
 
 DAYS_PAST_MONTH_END = 7
 
@@ -49,8 +50,7 @@ def mart_today(spark, data_dir, out_dir=None, *, as_of: date = DEFAULT_AS_OF, si
 
     mart = run.store("mart", opening=lambda: run.with_bucket(metered_mart_rows(Run(spark, data_dir, run.out_dir))))
     rows = operations_mart(trim_to_forecast_start(hours, forecast_spans(coming)), run.sites())
-    with small_tasks(spark):
-        mart.refresh(run.with_bucket(rows), MART_KEY, ahead.days() & ahead.plants() & run.in_own_buckets)
+    _upsert(mart, run.with_bucket(rows), ahead.days() & ahead.plants() & run.in_own_buckets)
     return mart.read().select(*MART_COLUMNS)
 
 
@@ -70,9 +70,13 @@ def live_mart_rows(run: Run, kind: str) -> DataFrame:
 def _refresh(run: Run, rows: DataFrame) -> DataFrame:
     """Only the days and buckets in which a row changes are rewritten. The CSV copy holds the run's own rows."""
     mart, own_rows = run.store("mart"), run.scope.days() & run.scope.plants() & run.in_own_buckets
-    with small_tasks(run.spark):
-        mart.refresh(run.with_bucket(rows), MART_KEY, own_rows)
+    _upsert(mart, run.with_bucket(rows), own_rows)
     stored = mart.read()
     refreshed = stored.where(own_rows).select(*MART_COLUMNS, clock.month_of("local_date").alias("month_start"))
     write_csv_parts(refreshed, run.new_export("mart"), ["month_start"])
     return stored.select(*MART_COLUMNS)
+
+
+def _upsert(mart: StoredTable, rows: DataFrame, own_rows: Column) -> None:
+    with small_tasks(mart.spark), enough_partitions(rows):
+        mart.refresh(rows, MART_KEY, own_rows)

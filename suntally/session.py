@@ -16,6 +16,7 @@ from suntally.sinks import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 UNSORTED_SHUFFLE_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 BUCKETS_SETTING = "spark.suntally.buckets"
@@ -108,6 +109,24 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(TASK_SIZE_SETTING, before)
 
 
+@contextmanager
+def enough_partitions(rows: DataFrame) -> Iterator[None]:
+    """Within the block, shuffles start with at least the ``partitions_for`` the rows.
+
+    Adaptive execution merges the small partitions of an aggregate or a window, but never splits a large one.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(INITIAL_PARTITIONS_SETTING, None)
+    conf.set(INITIAL_PARTITIONS_SETTING, max(partitions_for(rows), int(before or conf.get(PARTITIONS_SETTING))))
+    try:
+        yield
+    finally:
+        if before is None:
+            conf.unset(INITIAL_PARTITIONS_SETTING)
+        else:
+            conf.set(INITIAL_PARTITIONS_SETTING, before)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """The configured number of buckets for new tables, or else one that grows with the shuffle partitions."""
     return int(spark.conf.get(BUCKETS_SETTING, None) or -(-_shuffle_partitions(spark) // SHUFFLE_PARTITIONS_PER_BUCKET))
@@ -193,7 +212,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     """The configured number. On one machine, Spark's default of 200 would only multiply tasks and files."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
     if initial is None and spark.conf.get(PARTITIONS_SETTING, None) is None and _is_local(spark):
         return spark.sparkContext.defaultParallelism
     return int(initial or spark.conf.get(PARTITIONS_SETTING))

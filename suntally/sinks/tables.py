@@ -89,7 +89,7 @@ class StoredTable:
         """
         if self.exists():
             self._finish_swaps()
-            rows = self._differences(rows, self.read().where(where)).where("_is_new")
+            rows = self._differences(rows, self.read().where(where), row_key=key).where("_is_new")
         self.upsert(rows, key)
 
     def replace(self, rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> None:
@@ -156,10 +156,14 @@ class StoredTable:
         self._write(rows, self.path)
         self._write_nothing({partition for partition, _ in before & self._file_per_partition(where)})
 
-    def _differences(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows that only one side has, with ``_is_new`` to say which."""
+    def _differences(self, rows: DataFrame, stored: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
+        """The rows that only one side has, with ``_is_new`` to say which.
+
+        With a ``row_key`` they are shuffled by it first. Otherwise each scan holds all its rows to look for repeats.
+        """
         sides = (side.select(*self.schema.names, F.lit(side is rows).alias("_side")) for side in (rows, stored))
-        equals = DataFrame.union(*sides).groupBy(*self.schema.names)
+        both = DataFrame.union(*sides)
+        equals = (both.repartition(*row_key) if row_key else both).groupBy(*self.schema.names)
         compared = equals.agg(F.min("_side").alias("_is_new"), F.max("_side").alias("_side"))
         return compared.where("_is_new = _side").drop("_side")
 

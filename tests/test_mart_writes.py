@@ -4,11 +4,12 @@ import pytest
 
 from suntally import session
 from suntally.catalog import JOBS
+from suntally.operators.telemetry import POWER_METER
 from suntally.plans.run import Run
 from suntally.sinks.tables import StoredTable
 from tests import builders as make
-from tests.builders import DAY
-from tests.comparing import plans_run_by, values
+from tests.builders import DAY, stamps
+from tests.comparing import assert_same_rows, from_sql, plans_run_by, values
 
 
 @pytest.mark.parametrize("job", ["mart_inverter", "mart_metered", "mart_power_meter"])
@@ -29,3 +30,43 @@ def test_the_mart_is_stored_by_small_tasks_and_copied_without_a_sort(spark, tmp_
     copy = spark.read.csv(Run(spark, data, tmp_path).latest_export("mart"), header=True).where("forecast_kwh != '0'")
     months = copy.selectExpr("month(month_start) AS month", "forecast_kwh")
     assert values(months, "month", "forecast_kwh") == [(3, "5"), (3, "6"), (4, "7")]
+
+
+def test_many_power_meters_are_totalled_in_more_tasks_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
+    own, plants = spark.newSession(), range(40)
+    own.conf.set(session.PARTITIONS_SETTING, 1)
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 1024)
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 1024)
+    monkeypatch.setattr(session, "SHUFFLE_PARTITIONS_PER_BUCKET", 1)
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    data = make.write_tables(
+        tmp_path / "data",
+        sites=[make.site(plant, f"Plant {plant}", w_code=f"W{plant}") for plant in plants],
+        forecasts=[hour for plant in plants for hour in make.forecast(plant, DAY, [5])],
+        devices=[make.device(plant, "Meter out", f"W{plant}") for plant in plants],
+        telemetry=[make.sample(plant, at, 7.0) for plant in plants for at in stamps(DAY)[:10]],
+    )
+    device_hours_per_task, write = [], StoredTable._write
+
+    def note_device_hours(*arguments):
+        tasks = Run(own, data, tmp_path).device_hours(POWER_METER).selectExpr("spark_partition_id() AS task")
+        device_hours_per_task.extend(values(tasks.groupBy("task").count(), "count"))
+        write(*arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", note_device_hours)
+    assert_same_rows(JOBS["mart_power_meter"](own, data, tmp_path), from_sql("mart_power_meter", data))
+    assert sum(device_hours_per_task) == 400 and max(device_hours_per_task) <= 150
+    assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    assert Run(own, data, tmp_path).n_buckets == 1
+
+
+def test_a_second_run_compares_the_stored_rows_only_after_their_shuffle(spark, tmp_path):
+    data = make.write_tables(tmp_path / "data", sites=[make.site(1, "Alder")], forecasts=make.forecast(1, DAY, [5, 6]))
+    JOBS["mart_power_meter"](spark, data, tmp_path)
+    make.deliver(data, "metering_months", [make.metered(1, stamps(DAY)[:1], v1=[7])])
+    plans = plans_run_by(spark, lambda: JOBS["mart_power_meter"](spark, data, tmp_path))
+    comparison = next(plan for plan in plans if "Union" in plan)
+    after_shuffle, _, before_shuffle = comparison.partition("Union")[0].rpartition("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+    expected = from_sql("mart_power_meter", data)
+    assert_same_rows(Run(spark, data, tmp_path).store("mart").read().select(*expected.column_names), expected)
