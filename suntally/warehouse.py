@@ -39,7 +39,7 @@ from suntally.sources.telemetry_json import polled_day
 ARCHIVE_SCHEMA = """
     file_id BIGINT, folder STRING, file_name STRING, modified_utc TIMESTAMP, n_rows BIGINT, days ARRAY<DATE>"""
 
-# There is a poll per device and day, so their archive has a shelf for each day that a name states. Others have one.
+# There is a poll per device and day, so their archive has a shelf for each day that a name states. Others have none.
 SHELVES = {"telemetry": polled_day}
 
 OVERLAYS = {
@@ -152,7 +152,8 @@ class Warehouse:
         entries = stack(files.select("file_id", *about_file), rows).groupBy("file_id")
         figures = F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.collect_set("day").alias("days")
         entries = entries.agg(*(F.max(name).alias(name) for name in about_file), *figures)
-        entries.select("*", _shelf(load)).write.mode("append").partitionBy("shelf").parquet(self.archive_folder(load))
+        writer = entries.select("*", _shelf(load)).write.partitionBy("shelf") if load in SHELVES else entries.write
+        writer.mode("append").parquet(self.archive_folder(load))
 
     def archive_folder(self, load: str) -> str:
         return f"{self.out_dir}/archived_files/{load}"
@@ -162,4 +163,4 @@ class Warehouse:
 
 
 def _shelf(load: str) -> Column:
-    return (F.zeroifnull(SHELVES[load]("file_name")) if load in SHELVES else F.lit(0)).alias("shelf")
+    return F.zeroifnull(SHELVES[load]("file_name")).alias("shelf")
